@@ -1,0 +1,62 @@
+"""Every table that the jobs store, by layer."""
+
+from townledger.sources.feeds import OUTCOMES
+from townledger.warehouse import Table
+
+# Bronze: the published files as they came, and their records as text.
+LANDED_FILES = "bronze/files"
+LANDING_LOG = Table("bronze/landing_log", by=None)
+BENEFIT_RECORDS = Table("bronze/benefits", outcomes=OUTCOMES)
+INSTALMENT_RECORDS = Table("bronze/instalments", outcomes=OUTCOMES)
+JOB_RECORDS = Table("bronze/jobs", by="ano", outcomes=OUTCOMES)
+REGISTRY_RECORDS = Table("bronze/registry", outcomes=OUTCOMES)
+POPULATION_RECORDS = Table("bronze/population", by="year", outcomes=OUTCOMES)
+
+# Silver: one table per source, all on the canonical place code.
+PLACES = Table("silver/dim_municipio")
+POPULATION = Table("silver/populacao")
+BENEFIT_CROSSWALK = Table("silver/depara_inss")
+BENEFITS = Table("silver/inss")
+BENEFIT_LEDGER = Table("silver/inss_nao_alocado")
+WELFARE = Table("silver/bolsa_familia")
+REGISTRY = Table("silver/cadunico")
+PAYROLL = Table("silver/rais")
+SILVER = (PLACES, POPULATION, BENEFIT_CROSSWALK, BENEFITS, BENEFIT_LEDGER, WELFARE, REGISTRY, PAYROLL)
+
+# Gold: the panel and what is published from it.
+PANEL = Table("gold/panel")
+PANEL_CSV = Table("gold/panel_csv", format="csv")
+DICTIONARY = "gold/dictionary.md"
+INCOME_LINES = Table("gold/income_lines")
+VALIDATION = Table("gold/validation")
+VALIDATION_TEXT = Table("gold/validation_text", format="text")
+PLACE_INDEX = Table("site/index", format="json")
+PLACE_DOCUMENTS = Table("site/documents", format="json")
+MAP_LAYER = Table("site/map_layer")
+
+# Tables that outlast any one period.
+PLACE_LIST = Table("registers/places", by=None)
+CODE_REGISTER = "registers/benefit_codes"
+
+# Reports that the per-source jobs leave for whoever maintains them.
+BENEFIT_LINK_PROBLEMS = Table("reports/benefit_link_problems")
+UNREADABLE_BENEFITS = Table("reports/unreadable_benefits")
+WELFARE_LINK_PROBLEMS = Table("reports/welfare_link_problems")
+WELFARE_TOTALS = Table("reports/welfare_totals")
+REGISTRY_SUMMARY = Table("reports/registry_summary")
+JOB_EXCLUSIONS = Table("reports/job_exclusions")
+LEDGER = Table("reports/unallocated")
+UNRESOLVED_HEADERS = Table("reports/unresolved_job_headers", by=None)
+UNDECODABLE_SHAPES = Table("reports/undecodable_shapes", by=None)
+
+# Boundaries.
+REWOUND_VERTICES = Table("boundaries/vertices", by=None)
+SIMPLIFIED_ARCS = Table("boundaries/simplified_arcs", by=None)
+MESH_ARCS = Table("boundaries/mesh_arcs", by=None, format="json")
+MESH_SHAPES = Table("boundaries/mesh_shapes", by=None, format="json")
+
+# Sketches and fitted models.
+FAMILY_SKETCHES = Table("models/family_sketches")
+PAY_MODEL = "models/december_pay"
+PAY_MODEL_ERROR = Table("models/december_pay_error", by="ano")
+PROFILE_CENTRES = Table("models/profile_centres", by=None)

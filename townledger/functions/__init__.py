@@ -1,0 +1,23 @@
+"""Column expressions shared by the operators. An argument may be a column or the SQL text of one."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Expression = Column | str
+
+
+def column(expression: Expression) -> Column:
+    return F.expr(expression) if isinstance(expression, str) else expression
+
+
+def named(**expressions: Expression) -> list[Column]:
+    """Columns for ``select`` or ``agg``, each under its keyword's name."""
+    return [
+        F.expr(f"{expression} AS {name}") if isinstance(expression, str) else expression.alias(name)
+        for name, expression in expressions.items()
+    ]
+
+
+def rows_of(*rows: dict[str, Expression]) -> Column:
+    """A generator that turns each input row into ``rows``, which all have the same columns."""
+    return F.inline(F.array(*(F.struct(*named(**row)) for row in rows)))

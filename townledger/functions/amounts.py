@@ -1,0 +1,59 @@
+"""Reading and adding money.
+
+Records carry whole cents, which Spark sums as plain integers; summaries carry ``decimal(18,2)``. Both are
+exact, so no total depends on how the data happened to be partitioned. Unreadable text gives null.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from townledger.functions import Expression, column
+
+MONEY = DecimalType(18, 2).simpleString()
+
+_POINT_AMOUNT = r"\A *-?[0-9]{1,12}(?:\.[0-9]{1,2})? *\z"
+_COMMA_AMOUNT = r"\A-?[0-9]{1,12}(?:,[0-9]{1,2})?\z"
+_FRACTIONAL_NUMBER = r"\A *[0-9]+(?:\.[0-9]+)? *\z"
+
+
+def point_cents(text: Expression) -> Column:
+    """Cents of an amount with a decimal point and no grouping, like ``2417.35``."""
+    text = column(text)
+    return F.when(text.rlike(_POINT_AMOUNT), _cents(text))
+
+
+def locale_cents(text: Expression) -> Column:
+    """Cents of an amount with dots between thousands and a decimal comma, like ``1.518,00``."""
+    ungrouped = F.replace(F.trim(column(text)), F.lit("."))
+    return F.when(ungrouped.rlike(_COMMA_AMOUNT), _cents(F.replace(ungrouped, F.lit(","), F.lit("."))))
+
+
+def _cents(text: Column) -> Column:
+    # A double holds 15 digits and a readable amount has at most 14, so this is exact, at half a decimal's cost.
+    return F.rint(text.cast("double") * 100).cast("bigint")
+
+
+def whole_number(text: Expression, max_digits: int = 12) -> Column:
+    """A count written as bare digits."""
+    text = column(text)
+    return F.when(text.rlike(rf"\A *[0-9]{{1,{max_digits}}} *\z"), text.cast("bigint"))
+
+
+def fractional_number(text: Expression) -> Column:
+    """An unsigned number with an optional decimal point and fraction."""
+    text = column(text)
+    return F.when(text.rlike(_FRACTIONAL_NUMBER), text.cast("double"))
+
+
+def money(amount: str) -> Column:
+    """Narrow a decimal expression, which sums and differences widen, back to the money type."""
+    return F.expr(f"CAST({amount} AS {MONEY})")
+
+
+def money_or_zero(amount: str) -> Column:
+    return money(f"coalesce({amount}, 0)")
+
+
+def from_cents(cents: str) -> Column:
+    return money(f"({cents}) * 0.01")

@@ -1,0 +1,35 @@
+"""Splitting lines of delimited text whose number of fields is itself of interest."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from townledger.functions import Expression, column
+from townledger.functions.text import trimmed_or_null
+
+# Possessive, so that matching a very long field needs neither backtracking nor stack.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """A field separator, and whether double quotes enclose fields or are ordinary characters."""
+
+    separator: str
+    quoted: bool
+
+    def split(self, line: Expression) -> Column:
+        """The fields of a line, still padded and quoted."""
+        if not self.quoted:
+            return F.split(column(line), self.separator)
+        field = f'{self.separator}((?:"{_QUOTED_TEXT})?[^{self.separator}]*+)'
+        return F.regexp_extract_all(F.concat(F.lit(self.separator), column(line)), F.lit(field))
+
+    def value(self, field: Expression) -> Column:
+        """One of those fields, unquoted and trimmed; null if nothing is left."""
+        field = column(field)
+        if self.quoted:
+            inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
+            field = F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+        return trimmed_or_null(field)

@@ -1,0 +1,58 @@
+"""Display text in the Brazilian format: dots between thousands, a decimal comma, halves to even."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from townledger.functions import Expression, column
+
+# Portuguese month names.
+MONTHS = (
+    "janeiro",
+    "fevereiro",
+    "março",
+    "abril",
+    "maio",
+    "junho",
+    "julho",
+    "agosto",
+    "setembro",
+    "outubro",
+    "novembro",
+    "dezembro",
+)
+
+CURRENCY = "R$ "
+
+# The magnitudes in which large amounts are shown, largest first.
+MAGNITUDES = ((10**9, " bi"), (10**6, " mi"), (10**3, " mil"))
+
+
+def number_text(value: Expression, places: int = 0) -> Column:
+    """``1234567.8`` as ``1.234.567,8``. Pass an integer or a decimal, whose halves are exact."""
+    return F.translate(F.format_number(F.bround(column(value), places), places), ",.", ".,")
+
+
+def money_text(amount: Expression) -> Column:
+    return F.concat(F.lit(CURRENCY), number_text(amount))
+
+
+def compact_money_text(whole_amount: Expression) -> Column:
+    """``935800000`` as ``R$ 935,8 mi``; amounts under a thousand in full."""
+    amount = column(whole_amount).cast("decimal(19,0)")
+    scaled = [
+        F.when(F.abs(amount) >= size, F.concat(F.lit(CURRENCY), number_text(amount / size, 1), F.lit(suffix)))
+        for size, suffix in MAGNITUDES
+    ]
+    return F.coalesce(*scaled, money_text(amount))
+
+
+def share_text(fraction: Expression) -> Column:
+    """``0.2465`` as ``24,6%``."""
+    return F.concat(number_text(column(fraction).cast("decimal(30,10)") * 100, 1), F.lit("%"))
+
+
+def month_text(period: Expression) -> Column:
+    """``202512`` as ``dezembro de 2025``."""
+    period = column(period)
+    name = F.get(F.lit(list(MONTHS)), F.substring(period, 5, 2).try_cast("int") - 1)
+    return F.concat(name, F.lit(" de "), F.substring(period, 1, 4))

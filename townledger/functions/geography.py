@@ -1,0 +1,49 @@
+"""The Mercator projection and areas on the sphere. Longitudes and latitudes are in degrees."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from townledger.functions import Expression, column
+
+SPHERE_AREA = 4 * math.pi
+
+# About the area of a sheet of paper. Less than this is rounding noise, whose sign must not decide a ring's direction.
+_NO_AREA = 1e-15
+
+
+def mercator_x(lon: Expression) -> Column:
+    return F.radians(column(lon))
+
+
+def mercator_y(lat: Expression) -> Column:
+    """Grows southwards, as on a screen."""
+    return -F.log(F.tan(math.pi / 4 + F.radians(column(lat)) / 2))
+
+
+def array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def signed_ring_area(lon: Expression, lat: Expression) -> Column:
+    """Steradians in the smaller region that a ring of great-circle edges bounds; positive if it runs clockwise.
+
+    Each edge forms a triangle with the south pole, whose area follows from two sides and the angle between them.
+    """
+    lon, lat = column(lon), column(lat)
+
+    def half_side(position: Column) -> Column:
+        return F.tan(F.radians(lat[position] + 90) / 2)
+
+    def triangle(start_lon: Column, position: Column) -> Column:
+        following = (position + 1) % F.size(lon)
+        angle = F.radians(lon[following] - start_lon)
+        sides = half_side(position) * half_side(following)
+        return 2 * F.atan2(sides * F.sin(angle), 1 + sides * F.cos(angle))
+
+    def smaller_side(total: Column) -> Column:
+        area = total - SPHERE_AREA * F.rint(total / SPHERE_AREA)
+        return F.when(F.abs(area) > _NO_AREA, area).otherwise(0.0)
+
+    return F.aggregate(F.transform(lon, triangle), F.lit(0.0), lambda total, area: total + area, smaller_side)

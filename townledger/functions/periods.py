@@ -1,0 +1,32 @@
+"""Periods are months written ``YYYYMM``; a period's year is its first four characters."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from townledger.functions import Expression, column
+
+PERIOD_PATTERN = "[0-9]{4}(?:0[1-9]|1[0-2])"
+
+
+def is_period(text: Expression) -> Column:
+    """Whether the text is a valid period; false for null."""
+    return F.coalesce(column(text).rlike(rf"\A{PERIOD_PATTERN}\z"), F.lit(False))
+
+
+def year_of(period: Expression) -> Column:
+    return F.substring(column(period), 1, 4)
+
+
+def month_index(period: str) -> Column:
+    """Months since the start of the calendar, for a valid period."""
+    return F.expr(f"int(substring({period}, 1, 4)) * 12 + int(substring({period}, 5, 2))")
+
+
+def earliest(period: str) -> Column:
+    """The least valid period of a group. Compared as numbers, since a minimum of text makes Spark sort."""
+    return F.expr(f"lpad(string(min(int({period}))), 6, '0')")
+
+
+def latest(period: str) -> Column:
+    """The greatest valid period of a group."""
+    return F.expr(f"lpad(string(max(int({period}))), 6, '0')")

@@ -1,0 +1,100 @@
+"""Delta-coded lines: a first point ``[x, y]`` followed by the steps from point to point.
+
+Running sums and recursive splitting have no linear-time form among Spark's array functions, so they run in
+NumPy, on all the lines of an Arrow batch at once.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from townledger.functions import Expression, column
+
+
+def coordinates(deltas: Expression, axis: int, scale: Expression, translate: Expression) -> Column:
+    """One coordinate (axis 0 or 1) of all the line's points, scaled and shifted."""
+
+    def decode(lines: pa.Array, scales: pa.Array, shifts: pa.Array) -> pa.Array:
+        offsets = _offsets(lines)
+        per_point = partial(np.repeat, repeats=np.diff(offsets))
+        values = _running_sums(lines, offsets, axis) * per_point(scales.to_numpy()) + per_point(shifts.to_numpy())
+        return pa.ListArray.from_arrays(offsets, values)
+
+    return F.arrow_udf(decode, "array<double>")(column(deltas), column(scale), column(translate))
+
+
+def simplified(
+    deltas: Expression, scale_x: Expression, scale_y: Expression, tolerance: float, forced_splits: Expression = "0"
+) -> Column:
+    """Douglas-Peucker simplification, as a struct of the ``kept`` positions and the new ``deltas``.
+
+    The first ``forced_splits`` levels ignore the tolerance, which keeps a small closed line from collapsing.
+    """
+
+    def simplify(lines: pa.Array, x_scales: pa.Array, y_scales: pa.Array, forced: pa.Array) -> pa.Array:
+        offsets = _offsets(lines)
+        points = np.stack([_running_sums(lines, offsets, axis) for axis in (0, 1)])
+        scales = np.stack([x_scales.to_numpy(), y_scales.to_numpy()])
+        kept = _douglas_peucker(points.astype(float), scales, offsets, tolerance, forced.to_numpy())
+        kept_offsets = np.searchsorted(kept, offsets).astype(np.int32)
+        steps = np.diff(points[:, kept], prepend=0)
+        steps[:, kept_offsets[:-1]] = points[:, offsets[:-1]]
+        pairs = pa.ListArray.from_arrays(np.arange(len(kept) + 1) * 2, pa.array(steps.T.ravel(), pa.int32()))
+        positions = pa.array(kept - np.repeat(offsets[:-1], np.diff(kept_offsets)), pa.int32())
+        lists = [pa.ListArray.from_arrays(kept_offsets, values) for values in (positions, pairs)]
+        return pa.StructArray.from_arrays(lists, ["kept", "deltas"])
+
+    function = F.arrow_udf(simplify, "struct<kept: array<int>, deltas: array<array<int>>>")
+    return function(column(deltas), column(scale_x), column(scale_y), column(forced_splits))
+
+
+def _offsets(lines: pa.Array) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(pc.list_value_length(lines).to_numpy())]).astype(np.int32)
+
+
+def _running_sums(lines: pa.Array, offsets: np.ndarray, axis: int) -> np.ndarray:
+    steps = pc.list_element(lines.flatten(), axis).to_numpy().astype(np.int64)
+    sums = np.cumsum(steps)
+    return sums - np.repeat((sums - steps)[offsets[:-1]], np.diff(offsets))
+
+
+def _douglas_peucker(
+    points: np.ndarray, scales: np.ndarray, offsets: np.ndarray, tolerance: float, forced: np.ndarray
+) -> np.ndarray:
+    """The ascending indexes of the kept points. Each step splits every open span of every line."""
+    first, last, line = offsets[:-1], offsets[1:] - 1, np.arange(len(offsets) - 1)
+    kept = [first, last]
+    depth = 0
+    while (is_open := last - first > 1).any():
+        first, last, line = first[is_open], last[is_open], line[is_open]
+        inner = last - first - 1
+        starts = np.cumsum(inner) - inner
+        span = np.repeat(np.arange(len(first)), inner)
+        point = np.arange(len(span)) + (first + 1 - starts)[span]
+        origin = points[:, first[span]]
+        distance = _from_segment(points[:, point] - origin, points[:, last[span]] - origin, scales[:, line[span]])
+        greatest = np.maximum.reduceat(distance, starts)
+        farthest = np.minimum.reduceat(np.where(distance == greatest[span], point, offsets[-1]), starts)
+        split = greatest > np.where(depth < forced[line], 0, tolerance)
+        kept.append(farthest[split])
+        first, last = np.concatenate([first[split], kept[-1]]), np.concatenate([kept[-1], last[split]])
+        line = np.tile(line[split], 2)
+        depth += 1
+    return np.unique(np.concatenate(kept))
+
+
+def _from_segment(point: np.ndarray, end: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Scaled distances of grid points from the segments that run from the origin to ``end``."""
+    along = (point * end * scale**2).sum(axis=0)
+    squared_length = (end * end * scale**2).sum(axis=0)
+    # Taken on whole grid steps, so points that are equally far come out exactly equal.
+    across = np.abs((end[0] * point[1] - end[1] * point[0]) * (scale[0] * scale[1]))
+    return np.select(
+        [along <= 0, along >= squared_length],
+        [np.hypot(*(point * scale)), np.hypot(*((point - end) * scale))],
+        across / np.sqrt(np.where(squared_length > 0, squared_length, 1)),
+    )

@@ -1,0 +1,25 @@
+"""Guarded division: a ratio is null unless its denominator is positive."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from townledger.functions.amounts import MONEY
+
+
+def ratio(numerator: str, denominator: str) -> Column:
+    return F.expr(f"CASE WHEN ({denominator}) > 0 THEN double({numerator}) / double({denominator}) END")
+
+
+def percent(part: str, whole: str) -> Column:
+    return ratio(f"100 * ({part})", whole)
+
+
+def share(amount: str, total: str) -> Column:
+    """One amount of money over another. Dividing whole cents makes equal fractions compare as equal."""
+    return ratio(f"({amount}) * 100", f"({total}) * 100")
+
+
+def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
+    """The ratio to ``places`` decimals, half to even, decided on its decimal value and not on a binary one."""
+    quotient = f"CAST({numerator} AS {MONEY}) / CAST({denominator} AS {MONEY})"
+    return F.expr(f"CASE WHEN ({denominator}) > 0 THEN bround({quotient}, {places}) END")

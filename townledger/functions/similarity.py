@@ -1,0 +1,44 @@
+"""Jaro-Winkler similarity (Winkler, 1990), which Spark lacks, for candidate pairs of match keys."""
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from townledger.functions import Expression, column
+
+_BONUS_ABOVE = 0.7
+_BONUS_PER_CHARACTER = 0.1
+_BONUS_CHARACTERS = 4
+
+
+def jaro_winkler(left: Expression, right: Expression) -> Column:
+    """Similarity from 0 to 1. An empty text scores 0 and a null one gives null."""
+    # Declared non-deterministic only so that Catalyst does not copy the call into the joins that pick the pairs.
+    return F.arrow_udf(_score_pairs, DoubleType()).asNondeterministic()(column(left), column(right))
+
+
+def _score_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
+    pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
+    return pa.array([None if None in pair else _score(*pair) for pair in pairs], pa.float64())
+
+
+def _score(left: str, right: str) -> float:
+    reach = max(max(len(left), len(right)) // 2 - 1, 0)
+    matched: dict[int, str] = {}
+    for position, char in enumerate(left):
+        partner = right.find(char, max(position - reach, 0), position + reach + 1)
+        while partner in matched:
+            partner = right.find(char, partner + 1, position + reach + 1)
+        if partner >= 0:
+            matched[partner] = char
+    if not matched:
+        return 0.0
+    common = len(matched)
+    out_of_order = sum(right[at] != char for at, char in zip(sorted(matched), matched.values(), strict=True))
+    jaro = (common / len(left) + common / len(right) + (common - out_of_order // 2) / common) / 3
+    if jaro <= _BONUS_ABOVE:
+        return jaro
+    longest = min(_BONUS_CHARACTERS, len(left), len(right))
+    prefix = next((at for at in range(longest) if left[at] != right[at]), longest)
+    return jaro + prefix * _BONUS_PER_CHARACTER * (1 - jaro)

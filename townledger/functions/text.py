@@ -1,0 +1,57 @@
+"""Keys under which place names are matched and searched.
+
+Spark has no Unicode normalisation, so that one step runs in Python over Arrow batches. Apply these
+functions to distinct names, never to records.
+"""
+
+import unicodedata
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from townledger.functions import Expression, column
+
+# The pension agency cuts place names to this many characters.
+SHORT_KEY_LENGTH = 11
+
+
+def trimmed_or_null(text: Expression) -> Column:
+    return F.nullif(F.trim(column(text)), F.lit(""))
+
+
+def full_key(name: Expression) -> Column:
+    """The name in capital ASCII letters, digits and single spaces; empty for null."""
+    plain = F.arrow_udf(_without_marks, StringType())(column(name))
+    return F.upper(F.trim(F.regexp_replace(F.coalesce(plain, F.lit("")), "[^A-Za-z0-9]+", " ")))
+
+
+def short_key(name: Expression) -> Column:
+    """The part of the full key that survives the pension agency's cut."""
+    return F.rtrim(F.substring(full_key(name), 1, SHORT_KEY_LENGTH))
+
+
+def bare_key(name: Expression) -> Column:
+    """The full key of the name without its parenthesised remark, such as a former name."""
+    return full_key(F.regexp_replace(column(name), r"(?s)\(.*\)", ""))
+
+
+def search_key(text: Expression) -> Column:
+    """The text in lower case and without accents. Punctuation and spaces stay."""
+    decomposed = F.arrow_udf(_decomposed, StringType()).asNondeterministic()(column(text))
+    return F.lower(F.regexp_replace(decomposed, r"\p{InCombiningDiacriticalMarks}+", ""))
+
+
+def _without_marks(names: pa.Array) -> pa.Array:
+    distinct = pc.unique(names)
+    plain = [
+        "".join(char for char in unicodedata.normalize("NFKD", name or "") if not unicodedata.combining(char))
+        for name in distinct.to_pylist()
+    ]
+    return pa.array(plain, names.type).take(pc.index_in(names, distinct))
+
+
+def _decomposed(texts: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(texts, "NFD")

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks. Records are reduced before they are joined, linked or ranked."""

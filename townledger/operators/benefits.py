@@ -1,0 +1,112 @@
+"""Pension benefits: reading the agency's place labels and totalling by place of residence.
+
+Residence is used, never the place of payment, because small towns are paid through their neighbours' banks.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from townledger.functions import Expression, column, named
+from townledger.functions.amounts import from_cents, locale_cents, money
+
+# A label is the agency's five-digit code, the state and the start of the name: "05045-Ce-Fortaleza".
+_LABEL = r"\A *[0-9]{5}-[A-Z][a-z]-"
+
+NAME_KEY = ("period", "cod_inss", "uf", "nome_inss")
+
+
+def is_well_formed(label: Expression) -> Column:
+    return F.coalesce(column(label).rlike(_LABEL), F.lit(False))
+
+
+def label_code(label: Expression) -> Column:
+    return F.substring(F.trim(column(label)), 1, 5)
+
+
+def label_state(label: Expression) -> Column:
+    return F.upper(F.substring(F.trim(column(label)), 7, 2))
+
+
+def label_name(label: Expression) -> Column:
+    return F.trim(F.substr(F.trim(column(label)), F.lit(10)))
+
+
+def benefit_type(code: Expression) -> Column:
+    return F.coalesce(F.trim(column(code)), F.lit(""))
+
+
+def read_amounts(benefits: DataFrame) -> DataFrame:
+    """The records with ``period`` and their net amount in ``cents``."""
+    return benefits.withColumns({"period": F.col("competencia"), "cents": locale_cents("vl_liquido")})
+
+
+def place_labels(benefits: DataFrame) -> DataFrame:
+    """Each period's distinct residence labels, counted and, where well formed, split into their parts."""
+    labels = benefits.groupBy(*named(period="competencia", label="coalesce(trim(mun_resid), '')")).count()
+    well_formed = is_well_formed("label")
+    return labels.select(
+        "period",
+        "label",
+        *named(
+            well_formed=well_formed,
+            cod_inss=F.when(well_formed, label_code("label")),
+            uf=F.when(well_formed, label_state("label")),
+            nome_inss=F.when(well_formed, label_name("label")),
+            n_benefits="count",
+        ),
+    )
+
+
+def split_residence(rows: DataFrame) -> DataFrame:
+    """Replace ``mun_resid`` by ``cod_inss, uf, nome_inss``.
+
+    A malformed label keeps its code, so its records follow the well-formed labels of that code.
+    """
+    well_formed = is_well_formed("mun_resid")
+    parts = {
+        "cod_inss": label_code("mun_resid"),
+        "uf": F.when(well_formed, label_state("mun_resid")),
+        "nome_inss": F.when(well_formed, label_name("mun_resid")),
+    }
+    return rows.withColumns(parts).drop("mun_resid")
+
+
+def tally_labels(benefits: DataFrame, *by: Expression) -> DataFrame:
+    """The one pass over the records, grouping on raw text so that no label is parsed once per record."""
+    return (
+        read_amounts(benefits)
+        .groupBy("period", "mun_resid", *by)
+        .agg(*named(n="count(*)", n_readable="count(cents)", cents="sum(cents)"))
+    )
+
+
+def tally_names(labels: DataFrame) -> DataFrame:
+    """Reduce ``tally_labels`` to ``qtde, valor, n_unreadable`` per period and place name."""
+    return split_residence(labels).groupBy(*NAME_KEY).agg(*_name_totals())
+
+
+def tally_names_by_type(benefits: DataFrame) -> DataFrame:
+    """The same totals per benefit type too, with one of the type's spellings."""
+    labels = split_residence(tally_labels(benefits, "especie_cod", "especie_nome"))
+    return labels.groupBy(*NAME_KEY, benefit_type("especie_cod").alias("especie")).agg(
+        *named(especie_nome="min(trim(especie_nome))"), *_name_totals()
+    )
+
+
+def _name_totals() -> list[Column]:
+    return named(qtde="sum(n)", valor=from_cents("sum(cents)"), n_unreadable="sum(n - n_readable)")
+
+
+def benefits_by_type(linked: DataFrame) -> DataFrame:
+    """Count and amount per period, place and benefit type, from a linked tally. Unplaced records stay out."""
+    placed = linked.where("code_place IS NOT NULL")
+    return placed.groupBy("period", F.col("code_place").alias("cod_ibge"), "especie").agg(
+        *named(especie_nome="min(especie_nome)", qtde="sum(qtde)", valor=money("sum(valor)"))
+    )
+
+
+def benefits_by_place(rows: DataFrame, place: str = "cod_ibge") -> DataFrame:
+    """Count and amount per period and ``place``. A null place collects what is unallocated."""
+    return rows.groupBy("period", F.col(place).alias("cod_ibge")).agg(
+        *named(qtde="sum(qtde)", valor=money("sum(valor)"))
+    )

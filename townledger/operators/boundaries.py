@@ -1,0 +1,176 @@
+"""Place boundaries, stored as shapes whose rings list the shared arcs of their mesh.
+
+Work is keyed by arc or by shape, never by mesh, so one very large mesh spreads like many small ones.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from townledger.functions import Expression, named
+from townledger.functions.geography import SPHERE_AREA, array_sum, mercator_x, mercator_y, signed_ring_area
+from townledger.functions.polylines import coordinates, simplified
+
+SHAPE = ["mesh_id", "cod_ibge"]
+RING = [*SHAPE, "polygon_no", "ring_no"]
+ARC = ["mesh_id", "arc_no"]
+TRANSFORM = ["scale_x", "scale_y", "translate_x", "translate_y"]
+
+# In degrees: about 4 km, or half a pixel on a map of the whole country.
+SIMPLIFY_TOLERANCE = 0.04
+
+# In steradians. No municipality is this large, so a shape that measures as much is inside out.
+INSIDE_OUT_AREA = 0.01
+
+
+def _json_lists(depth: int) -> str:
+    """A pattern for JSON integers nested ``depth`` lists deep. Spark's own JSON reader forgives too much."""
+    pattern = r"-?(?:0|[1-9][0-9]{0,9})\s*+"
+    for _ in range(depth):
+        pattern = rf"\[\s*+(?:{pattern}(?:,\s*+{pattern})*+)?\]\s*+"
+    return rf"\A\s*+{pattern}\z"
+
+
+def _polygons() -> Column:
+    """A shape's arc indexes by polygon and ring; null if its type or text cannot be read."""
+    kind, text = F.col("shape_type"), F.col("arcs")
+    nested = F.when((kind == "Polygon") & text.rlike(_json_lists(2)), F.concat(F.lit("["), text, F.lit("]"))).when(
+        (kind == "MultiPolygon") & text.rlike(_json_lists(3)), text
+    )
+    return F.from_json(nested, "array<array<array<bigint>>>")
+
+
+def arc_uses(shapes: DataFrame) -> DataFrame:
+    """One row per arc of each ring, with its ``position`` there. A negative index ``i`` is arc ``-i-1`` reversed."""
+    return (
+        shapes.select(*SHAPE, F.posexplode(_polygons()).alias("polygon_no", "rings"))
+        .select(*SHAPE, "polygon_no", F.posexplode("rings").alias("ring_no", "indexes"))
+        .select(*RING, F.posexplode("indexes").alias("position", "i"))
+        .select(*RING, "position", *named(arc_no="if(i < 0, -i - 1, i)", is_reversed="i < 0"))
+    )
+
+
+def undecodable_shapes(shapes: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The shapes that give no rings, each with its ``problem``. No coordinates are read."""
+    problem = "if(shape_type IN ('Polygon', 'MultiPolygon'), 'unreadable_arcs', 'unsupported_type')"
+    unreadable = shapes.where(_polygons().isNull()).select(*SHAPE, *named(problem=problem))
+    dangling = arc_uses(shapes).join(arcs, ARC, "left_anti").select(*SHAPE, *named(problem="'missing_arc'"))
+    return unreadable.union(dangling.distinct())
+
+
+def ring_pieces(shapes: DataFrame, arcs: DataFrame) -> DataFrame:
+    """What each arc adds to each ring, as arrays ``lon`` and ``lat``; both are null if the arc is missing.
+
+    An arc after a ring's first starts where the one before it ended, so it loses its first point.
+    """
+    decoded = arcs.select(
+        *ARC,
+        coordinates("deltas", 0, "scale_x", "translate_x").alias("lon"),
+        coordinates("deltas", 1, "scale_y", "translate_y").alias("lat"),
+    )
+    oriented = {
+        axis: F.expr(f"slice(if(is_reversed, reverse({axis}), {axis}), least(position, 1) + 1, array_size({axis}))")
+        for axis in ("lon", "lat")
+    }
+    return arc_uses(shapes).join(decoded, ARC, "left").withColumns(oriented).select(*RING, "position", "lon", "lat")
+
+
+def decode_rings(shapes: DataFrame, arcs: DataFrame) -> DataFrame:
+    """One row per ring of each decodable shape, with arrays ``lon`` and ``lat``.
+
+    A ring is gathered from the arcs that a single row of ``shapes`` lists, so it does not grow with the table.
+    """
+    rings = (
+        ring_pieces(shapes, arcs)
+        .repartition(*SHAPE)
+        .groupBy(*RING)
+        .agg(*named(pieces="sort_array(collect_list(struct(position, lon, lat)))", has_gap="bool_or(lon IS NULL)"))
+    )
+    whole = rings.withColumn("broken", F.bool_or("has_gap").over(Window.partitionBy(*SHAPE))).where("NOT broken")
+    return whole.select(*RING, *named(lon="flatten(pieces.lon)", lat="flatten(pieces.lat)"))
+
+
+def ring_vertices(rings: DataFrame) -> DataFrame:
+    """One row per vertex, numbered by ``seq`` within its ring."""
+    vertices = rings.select(*RING, F.posexplode(F.arrays_zip("lon", "lat")).alias("seq", "point"))
+    return vertices.select(*RING, "seq", "point.lon", "point.lat")
+
+
+def shape_extents(rings: DataFrame) -> DataFrame:
+    """The projected bounding box of each decodable shape, from its rings or their pieces."""
+    boxes = rings.groupBy(*SHAPE).agg(
+        *named(
+            min_x=mercator_x("min(array_min(lon))"),
+            min_y=mercator_y("max(array_max(lat))"),
+            max_x=mercator_x("max(array_max(lon))"),
+            max_y=mercator_y("min(array_min(lat))"),
+            broken="bool_or(lon IS NULL)",
+        )
+    )
+    return boxes.where("NOT broken").drop("broken")
+
+
+def representative_points(pieces: DataFrame) -> DataFrame:
+    """A marker for each shape: the mean of the projected vertices of its most detailed ring. Not a centroid."""
+    n_vertices = F.sum(F.array_size("lon"))
+    rings = pieces.groupBy(*RING).agg(
+        *named(
+            n_vertices=n_vertices,
+            x=mercator_x(F.sum(array_sum(F.col("lon"))) / n_vertices),
+            y=F.sum(array_sum(F.transform("lat", lambda lat: mercator_y(lat)))) / n_vertices,
+            has_gap="bool_or(lon IS NULL)",
+        )
+    )
+    most_detailed = "min(struct(-n_vertices AS brevity, polygon_no, ring_no, n_vertices, x, y))"
+    shapes = rings.groupBy(*SHAPE).agg(*named(ring=most_detailed, broken="bool_or(has_gap)"))
+    return shapes.where("NOT broken").select(*SHAPE, "ring.*").drop("brevity")
+
+
+def check_winding(rings: DataFrame) -> DataFrame:
+    """Add each ring's signed ``area``, its shape's ``area_before``, and ``flip``: whether to reverse the ring.
+
+    On a sphere, an outer ring that runs the wrong way encloses everything but the place.
+    """
+    shape = Window.partitionBy(*SHAPE)
+    measured = rings.withColumn("area", signed_ring_area("lon", "lat"))
+    return (
+        measured.withColumn("polygon_area", _polygon_area("area"))
+        .withColumn("area_before", F.sum("polygon_area").over(shape))
+        .withColumn("flip", F.expr(f"area_before >= {INSIDE_OUT_AREA} AND ring_no = 0"))
+        .drop("polygon_area")
+    )
+
+
+def _polygon_area(ring_area: str) -> Column:
+    """A polygon's area on the row of its first ring, and null on the others."""
+    polygon = Window.partitionBy(*SHAPE, "polygon_no")
+    total = F.sum(F.expr(ring_area)).over(polygon)
+    area = F.when(total < 0, total + SPHERE_AREA).otherwise(total)
+    return F.when(F.col("ring_no") == F.min("ring_no").over(polygon), area)
+
+
+def rewound_rings(checked: DataFrame) -> DataFrame:
+    """The rings of ``check_winding``, with those that it flagged reversed."""
+    return checked.select(*RING, *named(lon="if(flip, reverse(lon), lon)", lat="if(flip, reverse(lat), lat)"))
+
+
+def winding_report(checked: DataFrame) -> DataFrame:
+    """Each shape's area before and after the repair."""
+    rings = checked.withColumn("polygon_area", _polygon_area("if(flip, -area, area)"))
+    return rings.groupBy(*SHAPE).agg(
+        *named(
+            area_before="max(area_before)",
+            repaired=f"max(area_before) >= {INSIDE_OUT_AREA}",
+            rings_reversed="count_if(flip)",
+            area_after="sum(polygon_area)",
+        )
+    )
+
+
+def simplify_arcs(arcs: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE, forced_splits: Expression = "0") -> DataFrame:
+    """Thin each arc's ``deltas``, adding ``n_points, n_kept, kept``. Ends stay, so neighbours still fit together."""
+    thinned = arcs.withColumn("thin", simplified("deltas", "scale_x", "scale_y", tolerance, forced_splits))
+    return thinned.select(
+        *ARC,
+        *named(n_points="size(deltas)", n_kept="size(thin.kept)", kept="thin.kept", deltas="thin.deltas"),
+        *TRANSFORM,
+    )

@@ -1,0 +1,42 @@
+"""Putting undated and yearly rows onto the months of the panel."""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from townledger.errors import UnfitInputError
+
+# Five centuries of months. More distinct values than this can only mean that the column holds something else.
+MAX_PERIODS = 6_000
+
+Calendar = Mapping[str, str]
+
+
+def calendar_of(periods: Iterable[str], year: str | None = None) -> Calendar:
+    """Each period with the year of the jobs and population that go with it; by default, its own."""
+    return {period: year or period[:4] for period in periods}
+
+
+def periods_in(*tables: DataFrame) -> list[str]:
+    """The distinct values of ``period`` in the tables, ascending."""
+    periods = reduce(DataFrame.union, (table.select("period") for table in tables)).dropna().distinct()
+    found = [row.period for row in periods.orderBy("period").limit(MAX_PERIODS + 1).collect()]
+    if len(found) > MAX_PERIODS:
+        raise UnfitInputError(f"more than {MAX_PERIODS} distinct periods, from {found[0]!r} on")
+    return found
+
+
+def in_every_period(rows: DataFrame, periods: Iterable[str]) -> DataFrame:
+    """Repeat undated rows, such as the place dimension, under each period."""
+    return rows.select(F.explode(F.lit(list(periods)).cast("array<string>")).alias("period"), "*")
+
+
+def in_periods_of_year(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """Repeat yearly rows under each period that uses their ``ano``."""
+    periods = F.lit(None).cast("array<string>")
+    for year in sorted(set(calendar.values())):
+        months = [period for period in calendar if calendar[period] == year]
+        periods = F.when(F.col("ano") == year, F.lit(months)).otherwise(periods)
+    return rows.select(F.explode(periods).alias("period"), "*")

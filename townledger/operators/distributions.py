@@ -1,0 +1,115 @@
+"""How amounts are spelled and distributed, and mergeable estimates for questions that exact totals cannot answer."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from townledger.domain import EVERYWHERE
+from townledger.execution import materialize
+from townledger.functions import named
+from townledger.functions.amounts import from_cents, locale_cents
+from townledger.functions.ratios import ratio
+from townledger.operators.jobs import IN_A_WAGE_LINE, active_jobs, with_sector
+from townledger.operators.places import attach_place
+
+FREQUENT_SHARE = "0.002"
+WAGE_PERCENTILES = (10, 25, 50, 75, 90, 99)
+
+# A quantile's rank is off by at most one part in this many.
+_QUANTILE_ACCURACY = 2_000
+
+# 2 ** 15 registers: a standard error of 0.6% in at most 32 KiB.
+_SKETCH_BITS = 15
+
+
+def amount_spellings(benefits: DataFrame, instalments: DataFrame, *by: str) -> DataFrame:
+    """Each feed's distinct amount texts, counted (per ``period`` too, if asked) and then read, once each."""
+    texts = benefits.select(*named(feed="'benefits'", period="competencia", raw_text="vl_liquido")).union(
+        instalments.select(*named(feed="'instalments'", period="mes_competencia", raw_text="valor"))
+    )
+    return _read_once_each(texts, "feed", *by)
+
+
+def _read_once_each(texts: DataFrame, *by: str) -> DataFrame:
+    counted = texts.where("raw_text IS NOT NULL").groupBy(*by, "raw_text").agg(F.count("*").alias("n_rows"))
+    return counted.withColumn("cents", locale_cents("raw_text")).select(
+        *by, "raw_text", from_cents("cents").alias("amount"), "n_rows"
+    )
+
+
+def _readable_counts(spellings: DataFrame, *by: str) -> DataFrame:
+    # Filtering on the sum keeps Catalyst from moving the parsing down to the records.
+    counts = spellings.groupBy(*by, "amount").agg(*named(n="sum(n_rows) FILTER (WHERE amount IS NOT NULL)"))
+    return counts.where("n > 0")
+
+
+def frequent_amounts(benefits: DataFrame, instalments: DataFrame) -> DataFrame:
+    """The amounts on which a feed's payments pile up in a period, such as legal floors and ceilings.
+
+    Each task sends one count per distinct amount, however often it occurs, so exact counts cost little.
+    """
+    group = ["feed", "period"]
+    counts = materialize(_readable_counts(amount_spellings(benefits, instalments, "period"), *group))
+    totals = counts.groupBy(*group).agg(F.sum("n").alias("n_readable"))
+    # Two rows for each of a bounded number of periods.
+    frequent = counts.join(F.broadcast(totals), group).where(f"n >= {FREQUENT_SHARE} * n_readable")
+    return frequent.select(*group, "amount", "n_readable", F.col("n").alias("n_estimate"))
+
+
+def modal_values(benefits: DataFrame, job_records: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The commonest benefit amount, which should be the minimum wage, and each region's commonest public legal form."""
+    spellings = _read_once_each(benefits.select(*named(period="competencia", raw_text="vl_liquido")), "period")
+    amounts = _readable_counts(spellings, "period").withColumn("area", F.lit(EVERYWHERE))
+    public_jobs = with_sector(active_jobs(job_records)).where("setor = 'publico'")
+    forms = (
+        attach_place(public_jobs.groupBy("ano", "cod_mun6", "nat_jur").count(), dimension, "cod_mun6")
+        .where("regiao IS NOT NULL")
+        .groupBy(*named(period="ano", area="regiao"), "nat_jur")
+        .agg(F.sum("count").alias("n"))
+    )
+    return _mode(amounts, "amount", "benefit_amount").union(_mode(forms, "nat_jur", "public_legal_form"))
+
+
+def _mode(counts: DataFrame, value: str, measure: str) -> DataFrame:
+    return counts.groupBy(F.lit(measure).alias("measure"), "period", "area").agg(
+        *named(
+            modal_value=f"string(min_by({value}, struct(-n, {value})))", n_rows="max(n)", part=ratio("max(n)", "sum(n)")
+        )
+    )
+
+
+def wage_quantiles(
+    job_records: DataFrame, dimension: DataFrame, percentiles: Sequence[int] = WAGE_PERCENTILES
+) -> DataFrame:
+    """Estimated percentiles of positive December pay per year and sector, for each state and the country."""
+    paid = with_sector(active_jobs(job_records)).where(f"{IN_A_WAGE_LINE} AND december_cents > 0")
+    areas = F.explode(F.array_compact(F.array(F.lit(EVERYWHERE), "uf")))
+    fractions = [percentile / 100 for percentile in percentiles]
+    groups = (
+        attach_place(paid, dimension, "cod_mun6")
+        .withColumn("area", areas)
+        .groupBy("ano", "area", "setor")
+        .agg(*named(n_jobs="count(*)", cents=F.percentile_approx("december_cents", fractions, _QUANTILE_ACCURACY)))
+    )
+    points = F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "cents"))
+    return groups.select("ano", "area", "setor", "n_jobs", points).select(
+        "ano", "area", "setor", "percentile", "n_jobs", from_cents("cents").alias("pay")
+    )
+
+
+def family_sketches(cleaned: DataFrame) -> DataFrame:
+    """A HyperLogLog sketch of the families paid in each period and state, from cleaned instalments."""
+    return (
+        cleaned.where("nis IS NOT NULL")
+        .groupBy("period", *named(uf="coalesce(uf, '')"))
+        .agg(*named(n_instalments="count(*)", families=F.hll_sketch_agg("nis", _SKETCH_BITS)))
+    )
+
+
+def families_across(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct families per period and state and across either, where adding counts would count twice."""
+    merged = sketches.cube("period", "uf").agg(
+        *named(n_instalments="sum(n_instalments)", n_families="hll_sketch_estimate(hll_union_agg(families))")
+    )
+    return merged.fillna(EVERYWHERE, ["period", "uf"])

@@ -1,0 +1,186 @@
+"""Which income line leads in each place, and how often. All of it reads the panel with its indicators."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from townledger.domain import CIRCLE, LINES, PENSION, PRIVATE, PUBLIC, WELFARE, IncomeLine
+from townledger.functions import named, rows_of
+from townledger.functions.amounts import money, money_or_zero
+from townledger.functions.periods import year_of
+from townledger.functions.ratios import percent, ratio
+from townledger.operators.panel import KEY, counted_amount, counted_share, in_areas, long_panel
+
+_EVEN_SHARE = 1 / len(CIRCLE)
+_SECTOR_DEGREES = 360 / len(CIRCLE)
+
+# The ways of measuring public payroll that are set against each other.
+_METHOD_COMPARISONS = (("december", "annual"), ("annual", "hybrid"), ("december", "hybrid"))
+
+
+def largest_first(values: Mapping[IncomeLine, str]) -> Column:
+    """The lines as an array of ``(value, linha)`` by descending value; ties keep the order of ``values``."""
+    entries = [
+        F.expr(f"struct({value} AS value, {-order} AS precedence, '{line.key}' AS linha)")
+        for order, (line, value) in enumerate(values.items())
+    ]
+    return F.sort_array(F.array(*entries), asc=False)
+
+
+def lines_by_amount() -> Column:
+    return largest_first({line: counted_amount(line) for line in LINES})
+
+
+def lines_by_share() -> Column:
+    return largest_first({line: counted_share(line) for line in CIRCLE})
+
+
+def transfers_lead() -> Column:
+    """Whether pensions and welfare together bring in more than private wages."""
+    return F.expr(f"{counted_amount(PENSION)} + {counted_amount(WELFARE)} > {counted_amount(PRIVATE)}")
+
+
+def town_hall_leads() -> Column:
+    """Whether the municipal payroll alone exceeds each line other than the public one."""
+    others = ", ".join(counted_amount(line) for line in LINES if line != PUBLIC)
+    return F.expr(f"salario_publico_municipal_massa > greatest({others})")
+
+
+def with_income(panel: DataFrame) -> DataFrame:
+    return panel.where("massa_total != 0")
+
+
+def dominant_line(panel: DataFrame, *keep: str) -> DataFrame:
+    """For each place with income: the line that brings the most money, and its lead over the next."""
+    ranked = with_income(panel).withColumn("lines", lines_by_amount())
+    return ranked.select(
+        *KEY,
+        *named(
+            linha="lines[0].linha",
+            massa="lines[0].value",
+            runner_up="lines[1].linha",
+            margin=money("lines[0].value - lines[1].value"),
+        ),
+        *keep,
+    )
+
+
+def rank_lines(panel: DataFrame) -> DataFrame:
+    """Every place's four lines, numbered by share."""
+    ranked = panel.select(*KEY, F.posexplode(lines_by_share()).alias("position", "line"))
+    return ranked.select(*KEY, *named(linha="line.linha", part="line.value", rank_no="position + 1"))
+
+
+def composition_features(panel: DataFrame) -> DataFrame:
+    """Each place's position on a circle with a sector per line.
+
+    The leading line picks the sector. ``strength`` is the distance from the centre, 0 for an even split and 1
+    for a single source. ``lean`` is the position within the sector, from the previous line's side to the next's.
+    """
+    shares = F.array(*(F.expr(counted_share(line)) for line in CIRCLE))
+    circle = panel.where("massa_total > 0").select(*KEY, shares.alias("shares"))
+    leading = circle.withColumn("sector", F.expr("int(array_position(shares, array_max(shares))) - 1"))
+    before, after = (f"shares[pmod(sector {step}, {len(CIRCLE)})]" for step in ("- 1", "+ 1"))
+    sector = F.col("sector")
+    lean = F.coalesce(ratio(after, f"{before} + {after}"), F.lit(0.5))
+    strength = (F.array_max("shares") - _EVEN_SHARE) / (1 - _EVEN_SHARE)
+    return leading.select(
+        *KEY,
+        *named(
+            linha=F.get(F.lit([line.key for line in CIRCLE]), sector),
+            strength=F.least(F.greatest(strength, F.lit(0.0)), F.lit(1.0)),
+            lean=lean,
+            angle=_SECTOR_DEGREES * sector + _SECTOR_DEGREES * lean,
+        ),
+    )
+
+
+def transfers_exceed_wages(panel: DataFrame) -> DataFrame:
+    """By size band, how many places live more on transfers than on private wages."""
+    return _how_many(panel, "porte", transfers_lead(), "n_transfers_lead")
+
+
+def local_payroll_leads(panel: DataFrame) -> DataFrame:
+    """By region, how many places have the town hall as their largest single source of income."""
+    return _how_many(panel, "regiao", town_hall_leads(), "n_payroll_leads")
+
+
+def _how_many(panel: DataFrame, group: str, condition: Column, name: str) -> DataFrame:
+    groups = with_income(panel).dropna(subset=group).groupBy("period", group)
+    counts = groups.agg(F.count("*").alias("n_places"), F.count_if(condition).alias(name))
+    return counts.withColumn("pct", percent(name, "n_places"))
+
+
+def lines_by_places_led() -> Column:
+    """An aggregate over places with a dominant ``linha``: all four lines, by the number of places they lead."""
+    return largest_first({line: f"count_if(linha = '{line.key}')" for line in LINES})
+
+
+def dominance_distribution(panel: DataFrame) -> DataFrame:
+    """The places that each line leads, per state, region and country, lines that lead nowhere included."""
+    area = ["period", "escopo", "area"]
+    places = in_areas(dominant_line(panel, "uf", "regiao"))
+    counts = places.groupBy(*area).agg(*named(total="count(*)", lines=lines_by_places_led()))
+    return counts.select(*area, "total", F.posexplode("lines").alias("position", "line")).select(
+        *area,
+        *named(linha="line.linha", n_places="line.value", pct=percent("line.value", "total"), rank_no="position + 1"),
+    )
+
+
+def method_sensitivity(panel: DataFrame, payroll: DataFrame) -> DataFrame:
+    """How the public total and places' dominant lines move between the three measures of public payroll."""
+    variants = (
+        payroll.where("setor = 'publico'")
+        .groupBy("ano", "cod_ibge")
+        .agg(*named(december="sum(massa_salarial)", annual="sum(massa_media_anual)"))
+    )
+    places = (
+        panel.withColumn("ano", year_of("period"))
+        .join(variants, ["ano", "cod_ibge"], "left")
+        .withColumns(
+            {"december": money_or_zero("december"), "annual": money_or_zero("annual"), "hybrid": F.col(PUBLIC.amount)}
+        )
+    )
+
+    def leader(method: str) -> Column:
+        amounts = {line: method if line == PUBLIC else counted_amount(line) for line in LINES}
+        has_income = F.expr(f"massa_total - hybrid + {method} != 0")
+        return F.when(has_income, largest_first(amounts)[0]["linha"]).otherwise("none")
+
+    comparisons = (
+        {
+            "from_method": F.lit(old),
+            "to_method": F.lit(new),
+            "from_line": leader(old),
+            "to_line": leader(new),
+            "from_amount": old,
+            "to_amount": new,
+        }
+        for old, new in _METHOD_COMPARISONS
+    )
+    return (
+        places.select("period", rows_of(*comparisons))
+        .groupBy("period", "from_method", "to_method", "from_line", "to_line")
+        .agg(*named(n_places="count(*)", from_amount=money("sum(from_amount)"), to_amount=money("sum(to_amount)")))
+    )
+
+
+def period_comparison(panel: DataFrame) -> DataFrame:
+    """Each line's change since the period before. A line that is absent in either has no change, not a zero."""
+    led = panel.withColumn("leader", F.when(F.col("massa_total") != 0, lines_by_amount()[0]["linha"]))
+    history = Window.partitionBy("cod_ibge", "linha").orderBy("period")
+    paired = long_panel(led, "leader").withColumn("was", F.lag(F.struct("period", "n", "massa", "leader")).over(history))
+    in_both = F.expr("n > 0 AND was.n > 0")
+    return paired.where("was IS NOT NULL").select(
+        *KEY,
+        "linha",
+        *named(
+            previous_period="was.period",
+            status="if(n > 0, if(was.n > 0, 'both', 'appeared'), if(was.n > 0, 'vanished', 'neither'))",
+            n_change=F.when(in_both, F.expr("n - was.n")),
+            massa_change=F.when(in_both, money("massa - was.massa")),
+            massa_change_pct=F.when(in_both, percent("massa - was.massa", "was.massa")),
+            dominant_changed="leader != was.leader",
+        ),
+    )

@@ -1,0 +1,83 @@
+"""Iterative graph jobs as joins and aggregates. Each pass is checkpointed, and each loop runs until it is done."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from townledger.execution import materialize
+from townledger.functions import named
+
+
+def follow_to_roots(parents: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Find the ``root`` of each ``node`` of a forest, and the ``hops`` to it.
+
+    ``parents`` has one row per node within each ``scope``, with a null ``parent`` for roots. Every pass makes
+    each node point to its ancestor's ancestor, so a chain of length n takes log2(n) passes.
+    """
+    reach = parents.select(
+        *scope, "node", *named(root="coalesce(parent, node)", hops="nvl2(parent, 1, 0)", arrived="parent IS NULL")
+    )
+    reach = materialize(reach)
+    while not reach.where("NOT arrived").isEmpty():
+        ahead = reach.select(*scope, *named(via="node", root="root", more_hops="hops", arrived="arrived"))
+        travelling = reach.where("NOT arrived").select(*scope, "node", "hops", F.col("root").alias("via"))
+        jumped = travelling.join(ahead, [*scope, "via"]).withColumn("hops", F.expr("hops + more_hops"))
+        reach = materialize(reach.where("arrived").unionByName(jumped.drop("via", "more_hops")))
+    return reach.drop("arrived")
+
+
+def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Label each ``node`` with its ``component``, the lowest node connected to it. That node itself gets no row.
+
+    ``edges`` holds ``node`` and ``neighbour`` within each ``scope``. They are rewired towards lower nodes until
+    only stars remain, by the alternating method of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). The number of edges never grows, and the number of passes grows with the logarithm of a chain.
+    """
+    star = Window.partitionBy(*scope, "node")
+    lowest = F.least("node", F.min("neighbour").over(star))
+    downward = edges.where("node != neighbour").select(
+        *scope, *named(node="greatest(node, neighbour)", neighbour="least(node, neighbour)")
+    )
+    while True:
+        both_ways = downward.select(*scope, _edges(("node", "neighbour"), ("neighbour", "node")))
+        higher_moved = (
+            both_ways.withColumn("lowest", lowest)
+            .where("neighbour > node")
+            .select(*scope, *named(node="neighbour", neighbour="lowest"))
+        )
+        lower_moved = higher_moved.withColumn("lowest", lowest).select(
+            *scope, *named(node="if(neighbour = lowest, node, neighbour)", neighbour="lowest")
+        )
+        downward = materialize(lower_moved.distinct())
+        if _only_stars(downward, scope):
+            return downward.withColumnRenamed("neighbour", "component")
+
+
+def _edges(*pairs: tuple[str, str]) -> Column:
+    return F.inline(F.array(*(F.struct(*named(node=node, neighbour=neighbour)) for node, neighbour in pairs)))
+
+
+def _only_stars(downward: DataFrame, scope: Sequence[str]) -> bool:
+    """Whether every node that points to a lower one has no other edge."""
+    ends = downward.select(*scope, _edges(("node", "neighbour"), ("neighbour", "node")))
+    degrees = ends.groupBy(*scope, "node").agg(*named(n="count(*)", points_down="bool_or(neighbour < node)"))
+    return degrees.where("points_down AND n > 1").isEmpty()
+
+
+def greedy_matching(pairs: DataFrame, left: list[str], right: list[str], priority: Column) -> DataFrame:
+    """The pairs accepted by going through all in ascending ``priority`` and skipping those with a side taken.
+
+    A pair that comes first for both of its sides is accepted whatever happens elsewhere, so each pass accepts
+    all such pairs at once. ``priority`` must tell apart any two pairs that share a side.
+    """
+    pending = pairs.withColumn("priority", priority)
+    accepted = pending.limit(0)
+    while not pending.isEmpty():
+        winners = pending
+        for side in (left, right):
+            firsts = pending.groupBy(*side).agg(F.min("priority").alias("priority"))
+            winners = winners.join(firsts, [*side, "priority"], "left_semi")
+        accepted = materialize(accepted.unionByName(winners))
+        pending = materialize(pending.join(accepted, left, "left_anti").join(accepted, right, "left_anti"))
+    return accepted.drop("priority")

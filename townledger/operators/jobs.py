@@ -1,0 +1,156 @@
+"""The yearly employment register: cleaning, classifying employers, and payroll per place.
+
+Totals count every job in full. The wage band applies to means only.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from townledger.domain import LEGAL_FORMS_BY_LEVEL, MINIMUM_WAGE, UNKNOWN_LEGAL_FORMS, WAGE_BAND
+from townledger.functions import named
+from townledger.functions.amounts import from_cents, money, money_or_zero, point_cents
+from townledger.operators.places import attach_place
+
+# How the register has spelled "employed on 31 December" over the years.
+ACTIVE_FLAGS = ("1", "SIM", "Sim")
+
+# Conditions on cleaned jobs and on their tally.
+KEPT = "is_active AND NOT is_abandoned"
+NO_DECEMBER_PAY = "coalesce(december_cents, 0) = 0"
+IN_A_WAGE_LINE = "setor IN ('privado', 'publico')"
+
+# December pay where it was reported, and the year's mean where it was not.
+HYBRID_PAY = "massa_salarial + coalesce(massa_media_gap, 0)"
+
+PAYROLL_MEASURES = (
+    "vinculos",
+    "massa_salarial",
+    "base_media_vinculos",
+    "base_media_massa",
+    "massa_media_anual",
+    "vinculos_sem_dezembro",
+    "massa_media_gap",
+)
+
+
+def clean_jobs(records: DataFrame, *keep: str) -> DataFrame:
+    """Every record with padded codes, parsed flags and pay in cents, plus the raw columns in ``keep``."""
+    return records.select(
+        "ano",
+        *named(
+            cod_mun6="lpad(trim(municipio), 6, '0')",
+            nat_jur="lpad(trim(nat_jur), 4, '0')",
+            is_active=F.coalesce(F.trim("ativo").isin(*ACTIVE_FLAGS), F.lit(False)),
+            is_abandoned="trim(abandonado) <=> '1'",
+            december_cents=point_cents("remun_dez"),
+            mean_cents=point_cents("remun_med"),
+        ),
+        *keep,
+    )
+
+
+def active_jobs(records: DataFrame, *keep: str) -> DataFrame:
+    """The jobs held on 31 December, with pay as money too.
+
+    Jobs that the worker walked away from stay "active" in the register with no pay. They are dropped, since
+    they would inflate the counts that means and rates divide by.
+    """
+    kept = clean_jobs(records, *keep).where(KEPT).drop("is_active", "is_abandoned")
+    return kept.withColumns({"remun_dez": from_cents("december_cents"), "remun_med": from_cents("mean_cents")})
+
+
+def with_sector(jobs: DataFrame) -> DataFrame:
+    """Add the employer's ``setor`` and level of government, ``esfera``, from its legal form."""
+    form = F.col("nat_jur")
+    is_public = form.startswith("1")
+    sector = (
+        F.when(form.isin(*UNKNOWN_LEGAL_FORMS), "ignorado").when(is_public, "publico").when(form.isNotNull(), "privado")
+    )
+    level = F.when(form.isNull() | ~is_public, "")
+    for name, forms in LEGAL_FORMS_BY_LEVEL.items():
+        level = level.when(form.isin(*forms), name)
+    return jobs.withColumns({"setor": sector, "esfera": level.otherwise("outros")})
+
+
+def with_wage_band(jobs: DataFrame) -> DataFrame:
+    """Add ``in_band``: whether December pay lies in the year's wage band, both ends included."""
+    floor, ceiling = WAGE_BAND
+    by_year = " ".join(
+        f"WHEN '{year}' THEN december_cents BETWEEN {int(100 * floor * wage)} AND {int(100 * ceiling * wage)}"
+        for year, wage in MINIMUM_WAGE.items()
+    )
+    return jobs.withColumn("in_band", F.expr(f"CASE ano {by_year} END"))
+
+
+def year_with_minimum_wage() -> Column:
+    """``ano``, failing the job if that year's wage band is unknown, which would silently empty every mean."""
+    year = F.col("ano")
+    unknown = F.raise_error(F.concat(F.lit("no minimum wage is known for the year "), year))
+    return F.when(year.isin(*MINIMUM_WAGE), year).otherwise(unknown).alias("ano")
+
+
+def employer_classes(records: DataFrame) -> DataFrame:
+    """Each legal form in use, with its sector, level and number of active jobs."""
+    forms = active_jobs(records).where("nat_jur IS NOT NULL").groupBy("nat_jur").agg(F.count("*").alias("n_jobs"))
+    return with_sector(forms).select("nat_jur", "setor", "esfera", "n_jobs")
+
+
+def tally_jobs(records: DataFrame) -> DataFrame:
+    """The one pass over the register: counts and sums per year, status, place code, sector and level.
+
+    Nothing is filtered out, so payroll and every account of what was excluded follow from this small table.
+    """
+    jobs = with_wage_band(with_sector(clean_jobs(records)))
+    return jobs.groupBy("ano", "is_active", "is_abandoned", "cod_mun6", "setor", "esfera").agg(
+        *named(
+            vinculos="count(*)",
+            massa_salarial=from_cents("coalesce(sum(december_cents), 0)"),
+            base_media_vinculos="count_if(in_band)",
+            base_media_massa=from_cents("sum(december_cents) FILTER (WHERE in_band)"),
+            massa_media_anual=from_cents("coalesce(sum(mean_cents), 0)"),
+            vinculos_sem_dezembro="count_if(december_cents IS NULL)",
+            massa_media_gap=from_cents(f"sum(mean_cents) FILTER (WHERE {NO_DECEMBER_PAY})"),
+            n_zero="count_if(december_cents = 0)",
+            n_recoverable=f"count_if({NO_DECEMBER_PAY} AND mean_cents > 0)",
+            n_paid="count_if(december_cents > 0)",
+            paid_amount=from_cents("sum(december_cents) FILTER (WHERE december_cents > 0)"),
+        )
+    )
+
+
+def payroll_by_sector(tally: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The kept jobs of known places, per year, place, sector and level of government."""
+    placed = attach_place(tally.where(f"{KEPT} AND setor IS NOT NULL"), dimension, "cod_mun6")
+    return placed.select(year_with_minimum_wage(), "cod_ibge", "setor", "esfera", *PAYROLL_MEASURES)
+
+
+def hybrid_payroll(payroll: DataFrame, by: str = "ano") -> DataFrame:
+    """Pivot payroll to one row per ``by`` and place: the panel's two wage lines.
+
+    Many public employers leave December pay empty, so their jobs fall back on the year's mean. Private jobs
+    do not.
+    """
+
+    def total(measure: str, sector: str, level: str | None = None) -> str:
+        at_level = f" AND esfera = '{level}'" if level else ""
+        return f"sum({measure}) FILTER (WHERE setor = '{sector}'{at_level})"
+
+    def jobs(sector: str, level: str | None = None) -> str:
+        return f"coalesce({total('vinculos', sector, level)}, 0)"
+
+    return payroll.groupBy(by, "cod_ibge").agg(
+        *named(
+            salario_privado_n=jobs("privado"),
+            salario_privado_massa=money_or_zero(total("massa_salarial", "privado")),
+            salario_privado_base_n=total("base_media_vinculos", "privado"),
+            salario_privado_base_massa=money(total("base_media_massa", "privado")),
+            salario_publico_n=jobs("publico"),
+            salario_publico_massa=money_or_zero(total(HYBRID_PAY, "publico")),
+            salario_publico_base_n=total("base_media_vinculos", "publico"),
+            salario_publico_base_massa=money(total("base_media_massa", "publico")),
+            salario_publico_municipal_n=jobs("publico", "municipal"),
+            salario_publico_municipal_massa=money_or_zero(total(HYBRID_PAY, "publico", "municipal")),
+            salario_publico_estadual_n=jobs("publico", "estadual"),
+            salario_publico_federal_n=jobs("publico", "federal"),
+        )
+    )

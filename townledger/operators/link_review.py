@@ -1,0 +1,173 @@
+"""Tools for the person who maintains the crosswalks: what failed to link, what linked badly, what to add."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from townledger.execution import materialize
+from townledger.functions import named
+from townledger.functions.periods import year_of
+from townledger.functions.ratios import percent
+from townledger.functions.text import short_key
+from townledger.operators.calendar import in_every_period, periods_in
+from townledger.operators.graphs import greedy_matching
+from townledger.operators.linkage import BENEFIT_CODES, CodeScheme
+
+# A place is suspect when it lies this many root mean squared residuals off the fitted line.
+OUTLIER_RESIDUALS = 3
+_ROUNDING_NOISE = 1e-6
+
+_CONFLICTING = "cod_ibge IS NOT NULL AND code_place IS NULL"
+
+
+def link_problems(crosswalk: DataFrame, scheme: CodeScheme) -> DataFrame:
+    """The names that need attention: those without a place, and those whose code links to several."""
+    problem = F.expr(f"CASE WHEN cod_ibge IS NULL THEN 'unlinked' WHEN {_CONFLICTING} THEN 'conflicting' END")
+    return crosswalk.select(*scheme.name_key, "cod_ibge", problem.alias("problem")).where("problem IS NOT NULL")
+
+
+def unclaimed_places(crosswalk: DataFrame, dimension: DataFrame) -> DataFrame:
+    """For each period of the crosswalk, the places that no name links to."""
+    places = in_every_period(dimension, periods_in(crosswalk))
+    return places.join(crosswalk, ["period", "cod_ibge"], "left_anti")
+
+
+def link_residuals(crosswalk: DataFrame, dimension: DataFrame, scheme: CodeScheme) -> DataFrame:
+    """Both sides of what linking left over."""
+    sources = crosswalk.where("cod_ibge IS NULL").select(
+        "period", *named(side="'source'", uf="uf", code=scheme.code, nome=scheme.name)
+    )
+    targets = unclaimed_places(crosswalk, dimension).select(
+        "period", *named(side="'target'", uf="coalesce(uf, '')", code="cod_ibge", nome="nome")
+    )
+    return sources.unionByName(targets).select(F.lit(scheme.feed).alias("feed"), "*")
+
+
+def crosswalk_audit(crosswalk: DataFrame, scheme: CodeScheme) -> DataFrame:
+    """Per period: the match rate, links per tier, codes with several places and places with several codes."""
+    code = ", ".join(scheme.code_key)
+    names = crosswalk.groupBy("period").agg(
+        *named(
+            n_names="count(*)",
+            n_linked="count(cod_ibge)",
+            linked_pct=percent("count(cod_ibge)", "count(*)"),
+            n_direct="count_if(origem IN ('ordinal', 'exato'))",
+            n_fuzzy="count_if(origem = 'aproximado')",
+            n_alias="count_if(origem = 'alias')",
+            conflicting_codes=f"count(DISTINCT {code}) FILTER (WHERE {_CONFLICTING})",
+        )
+    )
+    places = (
+        crosswalk.groupBy("period", "cod_ibge")
+        .agg(F.count_distinct(*scheme.code_key).alias("n_codes"))
+        .groupBy("period")
+        .agg(*named(shared_places="count(cod_ibge) FILTER (WHERE n_codes > 1)"))
+    )
+    return names.join(places, "period").select(F.lit(scheme.feed).alias("feed"), "*")
+
+
+def weakest_links(crosswalk: DataFrame, dimension: DataFrame, per_period: int = 5) -> DataFrame:
+    """The least certain similarity links of a welfare crosswalk, with their rank and the place's name."""
+    weakest_first = Window.partitionBy("period").orderBy("sim", "uf", "siafi", "municipio")
+    ranked = crosswalk.where("origem = 'aproximado'").withColumn("rank_no", F.row_number().over(weakest_first))
+    return ranked.where(F.col("rank_no") <= per_period).join(dimension.select("cod_ibge", "nome"), "cod_ibge")
+
+
+def alias_suggestions(crosswalk: DataFrame, dimension: DataFrame, per_name: int = 3) -> DataFrame:
+    """For each unlinked benefit name, the unclaimed places of its state that are the fewest edits away."""
+    key = BENEFIT_CODES.name_key
+    unlinked = crosswalk.where("cod_ibge IS NULL").select(*key, short_key("nome_inss").alias("key"))
+    free = unclaimed_places(crosswalk, dimension.withColumn("place_key", short_key("nome")))
+    candidates = unlinked.join(free, ["period", "uf"]).withColumn("distance", F.levenshtein("key", "place_key"))
+    choice = F.row_number().over(Window.partitionBy(*key).orderBy("distance", "cod_ibge"))
+    ranked = candidates.select(*key, choice.alias("choice"), "cod_ibge", "nome", "distance")
+    return ranked.where(F.col("choice") <= per_name)
+
+
+def one_to_one_links(similar: DataFrame) -> DataFrame:
+    """Settle ``similar_places`` so that no two welfare codes share a place, the closest pairs choosing first."""
+    code = ["period", "uf", "siafi"]
+    pairs = materialize(similar.groupBy(*code, "cod_ibge").agg(F.max("sim").alias("sim")))
+    priority = F.struct(-F.col("sim"), "uf", "siafi", "cod_ibge")
+    accepted = greedy_matching(pairs, left=code, right=["period", "cod_ibge"], priority=priority)
+    wishes = pairs.groupBy(*code).agg(F.min_by("cod_ibge", priority).alias("best_cod_ibge"))
+    return wishes.join(accepted, code, "left").withColumn("displaced", F.expr("NOT cod_ibge <=> best_cod_ibge"))
+
+
+def merge_into_register(register: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Fold one period's benefit crosswalk into the lasting register of codes.
+
+    A code keeps its last known place through months in which it is absent or fails to link. A period that a
+    code has already seen changes nothing, so periods go in ascending order and may be repeated.
+    """
+    arrivals = (
+        crosswalk.select("cod_inss", "period", "code_place")
+        .distinct()
+        .select(
+            "cod_inss",
+            *named(
+                first_period="period",
+                last_period="period",
+                n_periods="1L",
+                cod_ibge="code_place",
+                linked_period="nvl2(code_place, period, NULL)",
+                n_changes="0L",
+            ),
+        )
+    )
+    seen = register.select("cod_inss", F.col("last_period").alias("seen_until"))
+    news = arrivals.join(seen, "cod_inss", "left").where("seen_until IS NULL OR last_period > seen_until")
+    return (
+        register.unionByName(news.drop("seen_until"))
+        .groupBy("cod_inss")
+        .agg(
+            *named(
+                first_period="min(first_period)",
+                last_period="max(last_period)",
+                n_periods="sum(n_periods)",
+                cod_ibge="max_by(cod_ibge, linked_period)",
+                linked_period="max(linked_period)",
+                n_changes="sum(n_changes) + if(min(cod_ibge) != max(cod_ibge), 1, 0)",
+            )
+        )
+    )
+
+
+def benefits_against_population(benefits: DataFrame, population: DataFrame) -> DataFrame:
+    """Each linked place's number of benefits beside its population, which is null unless positive."""
+    counts = benefits.where("cod_ibge IS NOT NULL").withColumn("ano", year_of("period"))
+    paired = counts.join(population.where("pop_total > 0"), ["ano", "cod_ibge"], "left")
+    return paired.select("period", "cod_ibge", "pop_total", F.col("qtde").alias("n_benefits"))
+
+
+def link_plausibility(paired: DataFrame) -> DataFrame:
+    """Correlate benefits with population, raw and in logarithms. Swapped links would make both collapse."""
+    usable = paired.withColumn("n_benefits", F.expr("nvl2(pop_total, n_benefits, NULL)"))
+    both_vary = F.expr("min(pop_total) < max(pop_total) AND min(n_benefits) < max(n_benefits)")
+
+    def pearson(x: Column, y: Column) -> Column:
+        # Spelled out because corr() raises on a constant column in ANSI mode, even behind a guard.
+        return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+    return usable.groupBy("period").agg(
+        *named(
+            n_places="count(pop_total)",
+            r_raw=pearson(F.col("pop_total"), F.col("n_benefits")),
+            r_log=pearson(F.log("pop_total"), F.log("n_benefits")),
+        )
+    )
+
+
+def link_outliers(paired: DataFrame) -> DataFrame:
+    """Fit log benefits to log population in each period and flag the places far off the line."""
+    period = Window.partitionBy("period")
+    x, y = F.log("pop_total"), F.log("n_benefits")
+    can_fit = (F.count("*").over(period) >= 3) & (F.min("pop_total").over(period) < F.max("pop_total").over(period))
+    slope = F.when(can_fit, F.regr_slope(y, x).over(period))
+    fitted = paired.where("pop_total IS NOT NULL").withColumns(
+        {"slope": slope, "expected_n": F.exp(F.avg(y).over(period) + slope * (x - F.avg(x).over(period)))}
+    )
+    residual = F.log("ratio")
+    limit = F.greatest(OUTLIER_RESIDUALS * F.sqrt(F.avg(residual * residual).over(period)), F.lit(_ROUNDING_NOISE))
+    return fitted.withColumn("ratio", F.try_divide("n_benefits", "expected_n")).withColumn(
+        "suspect", F.coalesce(F.abs(residual) > limit, F.lit(False))
+    )

@@ -1,0 +1,143 @@
+"""Linking the agencies' own place codes to canonical places through their names.
+
+Every function works on distinct names, never on records, and carries further columns along. A tier fills
+``cod_ibge`` and ``origem`` only where the tiers before it left them null.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from townledger.execution import materialize
+from townledger.functions import named
+from townledger.functions.similarity import jaro_winkler
+from townledger.functions.text import bare_key, full_key, short_key
+
+MIN_SIMILARITY = 0.85
+
+
+@dataclass(frozen=True)
+class CodeScheme:
+    """How a feed identifies places: its code and name columns, and the columns that make a code unique."""
+
+    feed: str
+    code: str
+    name: str
+    code_key: tuple[str, ...]
+
+    @property
+    def name_key(self) -> list[str]:
+        return ["period", "uf", self.code, self.name]
+
+
+BENEFIT_CODES = CodeScheme("benefits", "cod_inss", "nome_inss", code_key=("cod_inss",))
+WELFARE_CODES = CodeScheme("instalments", "siafi", "municipio", code_key=("uf", "siafi"))
+
+
+def link_benefit_names(names: DataFrame, dimension: DataFrame, aliases: DataFrame | None) -> DataFrame:
+    """Link the pension agency's cut names by position, then by alias, and settle each code's place."""
+    linked = link_by_position(names, dimension, BENEFIT_CODES)
+    if aliases is not None:
+        linked = link_by_alias(linked, aliases, BENEFIT_CODES)
+    return with_code_place(linked, BENEFIT_CODES)
+
+
+def benefit_crosswalk(linked: DataFrame) -> DataFrame:
+    """One row per well-formed name of ``link_benefit_names``, without the measures that it carried."""
+    columns = ["period", "cod_inss", "uf", "nome_inss", "block_size", "cod_ibge", "origem", "code_place"]
+    return linked.where("nome_inss IS NOT NULL").select(columns).distinct()
+
+
+def link_welfare_names(names: DataFrame, dimension: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Link the treasury's full names exactly, then by similarity, then by alias, and settle each code's place."""
+    exact = materialize(link_by_exact_name(names, dimension, WELFARE_CODES))
+    linked = link_by_alias(link_by_similarity(exact, dimension, WELFARE_CODES), aliases, WELFARE_CODES)
+    scored = linked.withColumn("sim", F.expr("CASE WHEN cod_ibge IS NOT NULL THEN coalesce(sim, 1D) END"))
+    return with_code_place(scored.select(*names.columns, "cod_ibge", "origem", "sim"), WELFARE_CODES)
+
+
+def link_by_position(names: DataFrame, dimension: DataFrame, scheme: CodeScheme) -> DataFrame:
+    """Link names that were cut short and so may collide. Adds ``block_size`` too.
+
+    Codes were handed out alphabetically, so within a block of equal short keys the n-th code is the n-th
+    place. That holds only if the block has as many names as places; otherwise none of it is linked.
+    """
+    place_block = Window.partitionBy("uf", "block")
+    targets = dimension.select("uf", "cod_ibge", *named(block=short_key("nome"), key=full_key("nome"))).select(
+        "uf",
+        "block",
+        "cod_ibge",
+        F.row_number().over(place_block.orderBy("key", "cod_ibge")).alias("position"),
+        F.count("*").over(place_block).alias("block_size"),
+        F.lit("ordinal").alias("origem"),
+    )
+    # Rows without a name have no state and match nothing; their codes keep them from piling into one block.
+    block = F.when(F.col(scheme.name).isNotNull(), short_key(scheme.name)).otherwise(F.col(scheme.code))
+    name_block = Window.partitionBy("period", "uf", "block")
+    sources = (
+        names.withColumn("block", block)
+        .withColumn("position", F.dense_rank().over(name_block.orderBy(scheme.code, scheme.name)))
+        .withColumn("block_size", F.max("position").over(name_block).cast("bigint"))
+    )
+    return sources.join(targets, ["uf", "block", "position", "block_size"], "left").drop("block", "position")
+
+
+def link_by_exact_name(names: DataFrame, dimension: DataFrame, scheme: CodeScheme) -> DataFrame:
+    """Link names that equal a place's of the same state, but for accents, case, punctuation and remarks."""
+    targets = (
+        dimension.withColumn("key", full_key("nome"))
+        .groupBy("uf", "key")
+        .agg(*named(cod_ibge="min(cod_ibge)", origem="'exato'"))
+    )
+    return names.withColumn("key", bare_key(scheme.name)).join(targets, ["uf", "key"], "left").drop("key")
+
+
+def similar_places(linked: DataFrame, dimension: DataFrame, scheme: CodeScheme) -> DataFrame:
+    """For each unlinked name, the unclaimed places of its state that resemble it, numbered by ``choice``.
+
+    A name meets only its own state's places, so the work grows with the unlinked names and no faster.
+    """
+    unlinked = linked.where("cod_ibge IS NULL").select(*scheme.name_key, full_key(scheme.name).alias("key"))
+    places = dimension.select("uf", "cod_ibge", full_key("nome").alias("place_key"))
+    claimed = linked.select("period", "cod_ibge")
+    candidates = unlinked.join(places, "uf").join(claimed, ["period", "cod_ibge"], "left_anti")
+    scored = candidates.withColumn("sim", F.round(jaro_winkler("key", "place_key"), 9))
+    best_first = Window.partitionBy(*scheme.name_key).orderBy(F.desc("sim"), "cod_ibge")
+    return scored.where(F.col("sim") >= MIN_SIMILARITY).select(
+        *scheme.name_key, "cod_ibge", "sim", F.row_number().over(best_first).alias("choice")
+    )
+
+
+def link_by_similarity(linked: DataFrame, dimension: DataFrame, scheme: CodeScheme) -> DataFrame:
+    """Give each unlinked name its first choice among ``similar_places``. Adds that choice's ``sim`` too."""
+    best = similar_places(linked, dimension, scheme).where("choice = 1").drop("choice")
+    return _fill(linked, best, scheme.name_key, "aproximado")
+
+
+def link_by_alias(linked: DataFrame, aliases: DataFrame, scheme: CodeScheme) -> DataFrame:
+    """Look unlinked names up, exactly as the feed writes them, in the hand-kept list of former names."""
+    entries = aliases.where(F.col("feed") == scheme.feed).select("uf", F.col("nome").alias(scheme.name), "cod_ibge")
+    return _fill(linked, entries, ["uf", scheme.name], "alias")
+
+
+def _fill(linked: DataFrame, offers: DataFrame, on: list[str], method: str) -> DataFrame:
+    offered = linked.join(offers.withColumnRenamed("cod_ibge", "offer"), on, "left")
+    filled = {
+        "cod_ibge": F.coalesce("cod_ibge", "offer"),
+        "origem": F.coalesce("origem", F.when(F.isnotnull("offer"), method)),
+    }
+    return offered.withColumns(filled).drop("offer")
+
+
+def with_code_place(linked: DataFrame, scheme: CodeScheme) -> DataFrame:
+    """Add ``code_place``, where the code's records go: null if its spellings link to no place, or to several."""
+    code = Window.partitionBy("period", *scheme.code_key)
+    lowest, highest = F.min("cod_ibge").over(code), F.max("cod_ibge").over(code)
+    return linked.withColumn("code_place", F.when(lowest == highest, lowest))
+
+
+def code_places(crosswalk: DataFrame, scheme: CodeScheme) -> DataFrame:
+    """One row per period and placed code, so that joining it to records can never double them."""
+    placed = crosswalk.where("code_place IS NOT NULL")
+    return placed.select("period", *scheme.code_key, F.col("code_place").alias("cod_ibge")).distinct()

@@ -1,0 +1,102 @@
+"""The map of dominant income lines: frames, the layer to draw, and the belts that it shows."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from townledger.domain import EVERYWHERE
+from townledger.execution import lookup_side
+from townledger.functions import named, rows_of
+from townledger.functions.amounts import money
+from townledger.functions.geography import mercator_x, mercator_y
+from townledger.operators.boundaries import ARC, RING, SHAPE, arc_uses, shape_extents, undecodable_shapes
+from townledger.operators.graphs import connected_components
+
+# Width and height in pixels, and the margin that stays free on every side.
+COUNTRY_FRAME = (900, 500)
+STATE_FRAME = (700, 560)
+FRAME_MARGIN = 4
+
+
+def fit_frames(extents: DataFrame, places: DataFrame) -> DataFrame:
+    """The scale and offsets that centre each mesh, and each state within it, in its frame.
+
+    ``places`` says which ``cod_ibge`` are drawn in each ``period``, and their ``uf``.
+    """
+    frames = rows_of(
+        {"area": F.lit(EVERYWHERE), "width": F.lit(COUNTRY_FRAME[0]), "height": F.lit(COUNTRY_FRAME[1])},
+        {"area": "uf", "width": F.lit(STATE_FRAME[0]), "height": F.lit(STATE_FRAME[1])},
+    )
+    boxes = (
+        extents.join(lookup_side(places.select("period", "cod_ibge", "uf")), "cod_ibge")
+        .select("*", frames)
+        .where("area IS NOT NULL")
+        .groupBy("period", "mesh_id", "area", "width", "height")
+        .agg(*named(n_places="count(*)", min_x="min(min_x)", min_y="min(min_y)", max_x="max(max_x)", max_y="max(max_y)"))
+    )
+    tightest = f"least((width - {2 * FRAME_MARGIN}) / (max_x - min_x), (height - {2 * FRAME_MARGIN}) / (max_y - min_y))"
+    scaled = boxes.withColumn("frame_scale", F.expr(f"if(max_x > min_x AND max_y > min_y, {tightest}, NULL)"))
+    offsets = named(
+        offset_x="width / 2 - frame_scale * (min_x + max_x) / 2",
+        offset_y="height / 2 - frame_scale * (min_y + max_y) / 2",
+    )
+    return scaled.select("*", *offsets).drop("width", "height")
+
+
+def map_layer(rings: DataFrame, dominant: DataFrame) -> DataFrame:
+    """Per period, each ring of a place with income, as pixel arrays ``px, py``, with the place's dominant line."""
+    frames = fit_frames(shape_extents(rings), dominant).where(F.col("area") == EVERYWHERE)
+    placed = rings.join(lookup_side(dominant.select("period", "cod_ibge", "linha")), "cod_ibge").join(
+        lookup_side(frames.select("period", "mesh_id", "frame_scale", "offset_x", "offset_y")), ["period", "mesh_id"]
+    )
+    scale = F.col("frame_scale")
+    return placed.select(
+        "period",
+        *RING,
+        "linha",
+        F.transform("lon", lambda lon: mercator_x(lon) * scale + F.col("offset_x")).alias("px"),
+        F.transform("lat", lambda lat: mercator_y(lat) * scale + F.col("offset_y")).alias("py"),
+    )
+
+
+def layer_shapes(layer: DataFrame) -> DataFrame:
+    """The size and pixel bounds of each shape of a map layer."""
+    return layer.groupBy("period", *SHAPE, "linha").agg(
+        *named(
+            n_rings="count(*)",
+            n_vertices="sum(size(px))",
+            min_px="min(array_min(px))",
+            min_py="min(array_min(py))",
+            max_px="max(array_max(px))",
+            max_py="max(array_max(py))",
+        )
+    )
+
+
+def shared_borders(shapes: DataFrame, arcs: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The distinct sets of known ``places`` that share an arc. A set is never larger than the list of places."""
+    uses = (
+        arc_uses(shapes)
+        .join(dimension, "cod_ibge", "left_semi")
+        .join(undecodable_shapes(shapes, arcs), SHAPE, "left_anti")
+    )
+    sides = uses.groupBy(*ARC).agg(*named(places="sort_array(collect_set(cod_ibge))"))
+    return sides.where("size(places) > 1").select("places").distinct()
+
+
+def dominant_line_belts(dominant: DataFrame, borders: DataFrame) -> DataFrame:
+    """Group places into belts: the largest sets with one dominant line that are connected through shared borders."""
+    scope = ["period", "linha"]
+    alike = Window.partitionBy("places", *scope)
+    # Joining the places of a border to the lowest of them connects them all without listing every pair.
+    edges = (
+        borders.withColumn("cod_ibge", F.explode("places"))
+        .join(dominant, "cod_ibge")
+        .select(*scope, *named(node="cod_ibge", neighbour=F.min("cod_ibge").over(alike)))
+    )
+    components = connected_components(edges, scope).withColumnRenamed("node", "cod_ibge")
+    members = dominant.join(components, [*scope, "cod_ibge"], "left").withColumn(
+        "belt_id", F.coalesce("component", "cod_ibge")
+    )
+    belt = Window.partitionBy("period", "belt_id")
+    totals = members.withColumns({"belt_places": F.count("*").over(belt), "total": F.sum("massa").over(belt)})
+    return totals.select("period", "cod_ibge", "linha", "belt_id", "belt_places", money("total").alias("belt_massa"))

@@ -1,0 +1,132 @@
+"""Building a compact mesh from plain rings: snap to a grid, store each shared border once, then thin it.
+
+Borders are thinned after they are shared, so two neighbours always get the same line and no gap opens.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from townledger.execution import lookup_side, materialize
+from townledger.functions import named
+from townledger.operators.boundaries import ARC, RING, SHAPE, SIMPLIFY_TOLERANCE, simplify_arcs
+
+GRID_STEPS = 20_000
+
+# A mesh's arcs are numbered in this many independent parts, so that no task has to sort a whole mesh.
+_NUMBERING_PARTS = 256
+
+
+class Mesh(NamedTuple):
+    """Arcs and shapes in the layout of the raw boundary tables, so that they decode the same way."""
+
+    arcs: DataFrame
+    shapes: DataFrame
+
+
+def build_mesh(rings: DataFrame, steps: int = GRID_STEPS, tolerance: float = SIMPLIFY_TOLERANCE) -> Mesh:
+    """Turn rings with arrays ``lon, lat`` into a mesh. Every ring stays, in its own direction."""
+    rings = materialize(rings)
+    transforms = lookup_side(_grid_transforms(rings, steps))
+    snapped = materialize(_snap(rings.join(transforms, "mesh_id"), steps))
+    uses = materialize(_number_arcs(_cut(snapped, _junctions(snapped))))
+    return Mesh(_arcs(uses, transforms, steps, tolerance), _shapes(uses))
+
+
+def _grid_transforms(rings: DataFrame, steps: int) -> DataFrame:
+    def step(axis: str) -> str:
+        return f"coalesce(nullif(max(array_max({axis})) - min(array_min({axis})), 0) / {steps - 1}, 1)"
+
+    return rings.groupBy("mesh_id").agg(
+        *named(
+            scale_x=step("lon"),
+            scale_y=step("lat"),
+            translate_x="min(array_min(lon))",
+            translate_y="min(array_min(lat))",
+        )
+    )
+
+
+def _snap(rings: DataFrame, steps: int) -> DataFrame:
+    """Each ring as a cycle of grid ``cells``, numbered ``x * steps + y``, without immediate repeats."""
+
+    def grid(degrees: Column, axis: str) -> Column:
+        return F.rint((degrees - F.col(f"translate_{axis}")) / F.col(f"scale_{axis}")).cast("bigint")
+
+    visited = F.zip_with("lon", "lat", lambda lon, lat: grid(lon, "x") * steps + grid(lat, "y"))
+    moves = F.expr("filter(visited, (cell, i) -> cell != visited[(i + 1) % size(visited)])")
+    cycles = rings.select(*RING, visited.alias("visited")).withColumn("moves", moves)
+    return cycles.select(*RING, *named(cells="if(size(moves) > 0, moves, slice(visited, 1, 1))"))
+
+
+def _junctions(snapped: DataFrame) -> DataFrame:
+    """Per ring, the positions at which borders meet or part: cells not always passed between the same two others."""
+    passages = F.expr(
+        "transform(cells, (cell, i) ->"
+        " struct(cell, i, cells[pmod(i - 1, size(cells))] AS behind, cells[(i + 1) % size(cells)] AS ahead))"
+    )
+    cell = Window.partitionBy("mesh_id", "cell")
+    between = F.struct(F.least("behind", "ahead"), F.greatest("behind", "ahead"))
+    return (
+        snapped.select(*RING, F.inline(passages))
+        .withColumn("is_junction", F.min(between).over(cell) != F.max(between).over(cell))
+        .where("is_junction")
+        .groupBy(*RING)
+        .agg(*named(junctions="sort_array(collect_list(i))"))
+    )
+
+
+def _cut(snapped: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Cut rings at their junctions. Each piece's ``path`` runs in the direction that sorts first."""
+    # A ring that meets no other starts at its lowest cell, so an enclave and the hole around it give one arc.
+    lowest = "array(int(array_position(cells, array_min(cells))) - 1)"
+    laps = snapped.join(junctions, RING, "left").select(
+        *RING, *named(cuts=f"coalesce(junctions, {lowest})", two_laps="concat(cells, cells)", lap="size(cells)")
+    )
+    pieces = "transform(cuts, (cut, i) -> slice(two_laps, cut + 1, coalesce(get(cuts, i + 1), cuts[0] + lap) - cut + 1))"
+    cut = laps.select(*RING, F.size("cuts").alias("ring_arcs"), F.posexplode(F.expr(pieces)).alias("position", "piece"))
+    return cut.select(
+        *RING, "ring_arcs", "position", *named(path="least(piece, reverse(piece))", is_reversed="reverse(piece) < piece")
+    )
+
+
+def _number_arcs(uses: DataFrame) -> DataFrame:
+    """Give equal paths of a mesh the same ``arc_no``, from 0 and without gaps."""
+    part = ["mesh_id", "part"]
+    ranked = materialize(
+        uses.withColumn("part", F.pmod(F.hash("path"), _NUMBERING_PARTS)).withColumn(
+            "rank", F.dense_rank().over(Window.partitionBy(*part).orderBy("path"))
+        )
+    )
+    so_far = F.sum("n").over(Window.partitionBy("mesh_id").orderBy("part"))
+    offsets = ranked.groupBy(*part).agg(F.max("rank").alias("n")).select(*part, (so_far - F.col("n")).alias("before"))
+    return ranked.join(offsets, part).withColumn("arc_no", F.expr("int(before + rank - 1)")).drop("part", "rank", "before")
+
+
+def _arcs(uses: DataFrame, transforms: DataFrame, steps: int, tolerance: float) -> DataFrame:
+    previous = "coalesce(get(path, i - 1), 0)"
+    step = f"array(int(cell div {steps} - {previous} div {steps}), int(cell % {steps} - {previous} % {steps}))"
+    arcs = (
+        uses.groupBy(*ARC, "path")
+        .agg(F.min("ring_arcs").alias("ring_arcs"))
+        .withColumn("deltas", F.expr(f"transform(path, (cell, i) -> {step})"))
+        .join(transforms, "mesh_id")
+    )
+    # A ring of one or two arcs needs points between its junctions to keep any area.
+    return simplify_arcs(arcs, tolerance, forced_splits="greatest(3 - ring_arcs, 0)")
+
+
+def _shapes(uses: DataFrame) -> DataFrame:
+    nested = uses.select(*RING, "position", *named(item="if(is_reversed, -arc_no - 1, arc_no)")).repartition(*SHAPE)
+    levels = [*RING, "position"]
+    while levels != SHAPE:
+        *levels, order = levels
+        nested = nested.groupBy(*levels).agg(*named(item=f"sort_array(collect_list(struct({order}, item))).item"))
+    return nested.select(
+        *SHAPE,
+        *named(
+            shape_type="if(size(item) = 1, 'Polygon', 'MultiPolygon')",
+            arcs="if(size(item) = 1, to_json(item[0]), to_json(item))",
+        ),
+    )

@@ -1,0 +1,123 @@
+"""Models fitted with Spark ML: pay for jobs that report none, and typical income profiles of places."""
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from townledger.domain import LINES, MINIMUM_WAGE
+from townledger.execution import materialize
+from townledger.functions import named
+from townledger.functions.amounts import whole_number
+from townledger.operators.jobs import active_jobs, with_sector
+from townledger.operators.panel import KEY
+from townledger.operators.places import attach_place
+from townledger.sources.tables import JOB_TRAITS
+
+PROFILES = 5
+SHARES = [line.share for line in LINES]
+
+Centre = list[float]
+
+# The most coefficients that Spark solves for in a single pass. Rarer traits are covered by the coarser ones.
+_MAX_TRAITS = 4_000
+
+# The ridge penalty, as the number of average jobs that every trait is taken to have been seen with already.
+_PRIOR_JOBS = 5
+
+
+def jobs_with_traits(records: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The active jobs, each with the ``traits`` that pay is learned from. Neither pay column is among them."""
+    jobs = attach_place(with_sector(active_jobs(records, *JOB_TRAITS)), dimension, "cod_mun6", "left")
+    traits = {
+        "occupation": F.trim("ocupacao"),
+        "occupation_group": F.substring(F.trim("ocupacao"), 1, 1),
+        "schooling": F.trim("escolaridade"),
+        "age": F.floor(whole_number("idade") / 5),
+        "hours": F.trim("horas"),
+        "legal_form": F.col("nat_jur"),
+        "level": F.concat("setor", "esfera"),
+        "state": F.col("uf"),
+    }
+    return jobs.withColumn("traits", F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items())))
+
+
+def _wage_level() -> Column:
+    """The minimum wage of the job's year, or of the nearest year for which it is known."""
+    year = F.least(F.greatest("ano", F.lit(min(MINIMUM_WAGE))), F.lit(max(MINIMUM_WAGE)))
+    return F.map_from_arrays(F.lit(list(MINIMUM_WAGE)), F.lit(list(MINIMUM_WAGE.values())))[year]
+
+
+def fit_pay_model(jobs: DataFrame) -> PipelineModel | None:
+    """A ridge regression of log December pay on traits; ``None`` if no job has pay.
+
+    Pay is taken in minimum wages, so that what is learned in one year carries over to the next. Jobs with the
+    same traits are merged into one weighted row, which leaves the fit unchanged.
+    """
+    profiles = materialize(
+        jobs.where("december_cents > 0")
+        .groupBy("traits")
+        .agg(*named(weight="count(*)", label=F.avg(F.log(F.col("december_cents") / 100 / _wage_level()))))
+    )
+    [(n_jobs,)] = profiles.agg(F.sum("weight")).collect()
+    if not n_jobs:
+        return None
+    stages = [
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS),
+        LinearRegression(weightCol="weight", solver="normal", standardization=False, regParam=_PRIOR_JOBS / n_jobs),
+    ]
+    return Pipeline(stages=stages).fit(profiles)
+
+
+def predict_pay(jobs: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add ``predicted_pay``; null without a model."""
+    if model is None:
+        return jobs.withColumn("predicted_pay", F.lit(None).cast("double"))
+    return model.transform(jobs).select(*jobs.columns, (F.exp("prediction") * _wage_level()).alias("predicted_pay"))
+
+
+def pay_error(predicted: DataFrame) -> DataFrame:
+    """Per year, how far the predictions are from the pay of the jobs that do report it."""
+    return (
+        predicted.where("remun_dez > 0")
+        .groupBy("ano")
+        .agg(*named(n_labelled="count(*)", mean_abs_log_error="avg(abs(ln(predicted_pay / remun_dez)))"))
+    )
+
+
+def income_shares(panel: DataFrame) -> DataFrame:
+    """The four shares of every place with a positive total."""
+    return panel.where("massa_total > 0").select(*KEY, *SHARES)
+
+
+def fit_profiles(shares: DataFrame, n_profiles: int = PROFILES, seed: int = 1) -> list[Centre]:
+    """The k-means centres of ``income_shares``, in ascending order; fewer if there are fewer distinct points."""
+    if shares.isEmpty():
+        return []
+    points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(shares)
+    model = KMeans(k=n_profiles, seed=seed, tol=1e-3).fit(points)
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
+def assign_profiles(shares: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add the number of the nearest centre, ``profile``, and the ``distance`` to it."""
+
+    def option(centre: Column, profile: Column) -> Column:
+        squares = sum((F.col(share) - centre[axis]) ** 2 for axis, share in enumerate(SHARES))
+        return F.struct(*named(distance=F.sqrt(squares), profile=profile))
+
+    nearest = F.array_min(F.transform(_as_array(centres), option))
+    return shares.withColumn("nearest", nearest).select(*shares.columns, "nearest.profile", "nearest.distance")
+
+
+def profile_sizes(assigned: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Each profile's centre and the number of rows assigned to it."""
+    centre = _as_array(centres)[F.col("profile")]
+    sizes = assigned.groupBy("profile").agg(F.count("*").alias("n_places"))
+    return sizes.withColumns({share: centre[axis] for axis, share in enumerate(SHARES)})
+
+
+def _as_array(centres: list[Centre]) -> Column:
+    return F.lit(centres).cast("array<array<double>>")

@@ -1,0 +1,156 @@
+"""The income panel: one row per period and place, with the four lines side by side."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from townledger.domain import EVERYWHERE, LARGEST_SIZE_BAND, LINES, SIZE_BANDS, IncomeLine
+from townledger.functions import named, rows_of
+from townledger.functions.amounts import money, money_or_zero
+from townledger.functions.ratios import percent, ratio, share
+
+KEY = ["period", "cod_ibge"]
+
+# Where a source has nothing for a place these become 0. Denominators and side figures stay null: unknown.
+_ZERO_COUNTS = (
+    *(line.count for line in LINES),
+    "salario_publico_municipal_n",
+    "salario_publico_estadual_n",
+    "salario_publico_federal_n",
+)
+_ZERO_AMOUNTS = (*(line.amount for line in LINES), "salario_publico_municipal_massa")
+
+_POPULATION_COLUMNS = ("pop_total", "pop_adulta")
+
+# The panel's names for the columns of the per-source tables.
+_BENEFIT_COLUMNS = {"previdencia_n": "qtde", "previdencia_massa": "valor"}
+_WELFARE_COLUMNS = {
+    "bolsa_familia_n": "familias_ref",
+    "bolsa_familia_massa": "valor_ref",
+    "bolsa_familia_n_competencia": "familias_comp",
+    "bolsa_familia_massa_competencia": "valor_comp",
+}
+_REGISTRY_COLUMNS = {
+    "tam_medio_familia": "tam_medio_familia",
+    "media_pessoas_pbf": "media_pessoas_pbf",
+    "bolsa_familia_pessoas": "pessoas_pbf",
+    "cadunico_familias": "familias",
+    "cadunico_pessoas": "pessoas",
+}
+
+
+def assemble_panel(
+    places: DataFrame,
+    wages: DataFrame,
+    benefits: DataFrame,
+    welfare: DataFrame,
+    population: DataFrame | None = None,
+    registry: DataFrame | None = None,
+) -> DataFrame:
+    """Join the source summaries, each with at most one row per period and place, to ``places``.
+
+    Every place stays. Without ``population`` it is unknown everywhere; without ``registry`` those columns are
+    left out.
+    """
+    if population is None:
+        panel = places.withColumns({name: F.lit(None).cast("bigint") for name in _POPULATION_COLUMNS})
+    else:
+        panel = places.join(population.select(*KEY, *_POPULATION_COLUMNS), KEY, "left")
+    panel = panel.join(wages, KEY, "left")
+    for summary, columns in ((benefits, _BENEFIT_COLUMNS), (welfare, _WELFARE_COLUMNS), (registry, _REGISTRY_COLUMNS)):
+        if summary is not None:
+            panel = panel.join(summary.select(*KEY, *named(**columns)), KEY, "left")
+    return panel.fillna(0, list(_ZERO_COUNTS)).withColumns({name: money_or_zero(name) for name in _ZERO_AMOUNTS})
+
+
+def size_band(population: str) -> Column:
+    """The size band of a population; null where that is unknown."""
+    bands = " ".join(f"WHEN {population} < {limit} THEN '{band}'" for band, limit in SIZE_BANDS)
+    return F.expr(f"CASE {bands} WHEN {population} IS NOT NULL THEN '{LARGEST_SIZE_BAND}' END")
+
+
+def with_indicators(panel: DataFrame) -> DataFrame:
+    """Add the total, the amount per inhabitant, each line's share, mean and rate, and the size band, unrounded."""
+    indicators = {"massa_per_capita": ratio("massa_total", "pop_total")}
+    for line in LINES:
+        indicators[line.share] = share(line.amount, "massa_total")
+        indicators[line.mean] = ratio(line.base_amount, line.base_count)
+        indicators[line.rate] = percent(line.count, "pop_adulta")
+    indicators["porte"] = size_band("pop_total")
+    return panel.withColumn("massa_total", money(" + ".join(line.amount for line in LINES))).withColumns(indicators)
+
+
+def counted_amount(line: IncomeLine) -> str:
+    """SQL for the amount that a line brings to a comparison: 0 if the line is absent."""
+    return f"if({line.count} > 0, {line.amount}, 0)"
+
+
+def counted_share(line: IncomeLine) -> str:
+    """SQL for the share that a line brings to a comparison: 0 if the line is absent or the share undefined."""
+    return f"if({line.count} > 0, coalesce({line.share}, 0), 0)"
+
+
+def long_panel(panel: DataFrame, *keep: str) -> DataFrame:
+    """Four rows per place, one per line, with ``linha, unidade, n, massa, part, medio, por100`` and ``keep``."""
+    lines = (
+        {
+            "linha": f"'{line.key}'",
+            "unidade": f"'{line.unit}'",
+            "n": line.count,
+            "massa": line.amount,
+            "part": line.share,
+            "medio": line.mean,
+            "por100": line.rate,
+        }
+        for line in LINES
+    )
+    return panel.select(*KEY, *keep, rows_of(*lines))
+
+
+def in_areas(places: DataFrame) -> DataFrame:
+    """Repeat each row under ``escopo, area`` for the country, its region and its state, where those are known."""
+    areas = rows_of(
+        {"escopo": F.lit(EVERYWHERE), "area": F.lit(EVERYWHERE)},
+        {"escopo": F.lit("regiao"), "area": "regiao"},
+        {"escopo": F.lit("estado"), "area": "uf"},
+    )
+    return places.select("*", areas).where("area IS NOT NULL")
+
+
+def composition_rollup(panel: DataFrame) -> DataFrame:
+    """The four lines per state, region and country. Ratios come from summed parts, never from averaged ratios."""
+    parts = (
+        {
+            "linha": f"'{line.key}'",
+            "n": line.count,
+            "massa": line.amount,
+            "base_n": line.base_count,
+            "base_massa": line.base_amount,
+        }
+        for line in LINES
+    )
+    area = ["period", "escopo", "area"]
+    lines = in_areas(panel).select(*area, "pop_adulta", rows_of(*parts))
+    totals = lines.groupBy(*area, "linha").agg(
+        *named(
+            n_places="count_if(n > 0)",
+            n="sum(n)",
+            massa=money("sum(massa)"),
+            medio=ratio("sum(base_massa)", "sum(base_n)"),
+            por100=percent("sum(n) FILTER (WHERE pop_adulta > 0)", "sum(pop_adulta) FILTER (WHERE pop_adulta > 0)"),
+        )
+    )
+    return totals.withColumn("area_massa", F.sum("massa").over(Window.partitionBy(*area))).select(
+        *area, "linha", "n_places", "n", "massa", share("massa", "area_massa").alias("part"), "medio", "por100"
+    )
+
+
+def national_composition(panel: DataFrame) -> DataFrame:
+    """Per period, each line's count, amount and share over all places."""
+    totals = (
+        long_panel(panel)
+        .groupBy("linha", "period", "unidade")
+        .agg(*named(n="sum(n)", massa=money("sum(massa)"), n_places="count_if(n > 0)"))
+    )
+    return totals.withColumn("total", F.sum("massa").over(Window.partitionBy("period"))).select(
+        "linha", "period", "unidade", "n", "massa", share("massa", "total").alias("part"), "n_places"
+    )

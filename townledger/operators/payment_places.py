@@ -1,0 +1,100 @@
+"""Where benefits are paid, as against where their holders live: the evidence for counting them at home."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from townledger.execution import lookup_side, materialize
+from townledger.functions import named, rows_of
+from townledger.functions.amounts import from_cents
+from townledger.functions.ratios import percent
+from townledger.operators.benefits import (
+    NAME_KEY,
+    is_well_formed,
+    label_code,
+    label_state,
+    split_residence,
+    tally_labels,
+)
+from townledger.operators.graphs import follow_to_roots
+from townledger.operators.linkage import BENEFIT_CODES, code_places, link_benefit_names
+
+
+def location_mismatch(benefits: DataFrame) -> DataFrame:
+    """Per period, how many benefits are paid in another place, and in another state."""
+    flagged = benefits.select(
+        *named(
+            period="competencia",
+            comparable=is_well_formed("mun_resid") & is_well_formed("mun_pagto"),
+            other_code=label_code("mun_resid") != label_code("mun_pagto"),
+            other_state=label_state("mun_resid") != label_state("mun_pagto"),
+        )
+    )
+    counts = flagged.groupBy("period").agg(
+        *named(
+            n_benefits="count(*)",
+            n_comparable="count_if(comparable)",
+            n_differ="count_if(comparable AND other_code)",
+            n_other_state="count_if(comparable AND other_code AND other_state)",
+        )
+    )
+    return counts.withColumn("differ_pct", percent("n_differ", "n_benefits"))
+
+
+def payment_place_bias(benefits: DataFrame, dimension: DataFrame, aliases: DataFrame) -> DataFrame:
+    """What each place would gain or lose if benefits were counted where they are paid."""
+    labels = tally_labels(benefits, label_code("mun_pagto").alias("paid_code"))
+    flows = materialize(split_residence(labels).fillna(0, "cents"))
+    crosswalk = link_benefit_names(flows.select(*NAME_KEY).distinct(), dimension, aliases)
+    places = lookup_side(code_places(crosswalk, BENEFIT_CODES))
+    placed = flows.join(places.toDF("period", "cod_inss", "home"), ["period", "cod_inss"]).join(
+        places.toDF("period", "paid_code", "bank"), ["period", "paid_code"]
+    )
+    roles = rows_of({"cod_ibge": "home", "resident": "true"}, {"cod_ibge": "bank", "resident": "false"})
+    totals = (
+        placed.select("*", roles)
+        .groupBy("period", "cod_ibge")
+        .agg(
+            *named(
+                resident_n="sum(if(resident, n, 0))",
+                resident_amount=from_cents("sum(if(resident, cents, 0))"),
+                paid_n="sum(if(resident, 0, n))",
+                paid_amount=from_cents("sum(if(resident, 0, cents))"),
+                local_n="sum(if(resident AND home = bank, n, 0))",
+            )
+        )
+    )
+    return totals.withColumn("bias_pct", percent("paid_n - resident_n", "resident_n"))
+
+
+def payment_hub_catchments(benefits: DataFrame) -> DataFrame:
+    """Follow payments from each place to ever larger paying places, and group places by where the chain ends.
+
+    A place points to the other place that pays most of its residents, if that one pays more benefits in all.
+    Volume grows strictly along a chain, so the pointers form a forest.
+    """
+    flows = (
+        benefits.where(is_well_formed("mun_resid") & is_well_formed("mun_pagto"))
+        .groupBy(*named(period="competencia", home=label_code("mun_resid"), bank=label_code("mun_pagto")))
+        .agg(F.count("*").alias("n"))
+    )
+    roles = rows_of(
+        {"cod_inss": "bank", "paid": "n", "outflow": "NULL"},
+        {"cod_inss": "home", "paid": "0L", "outflow": "if(bank != home, struct(-n AS fewest, bank), NULL)"},
+    )
+    places = materialize(
+        flows.select("period", roles)
+        .groupBy("period", "cod_inss")
+        .agg(*named(paid_n="sum(paid)", candidate="min(outflow).bank"))
+    )
+    candidates = places.select("period", *named(candidate="cod_inss", candidate_paid_n="paid_n"))
+    links = places.join(candidates, ["period", "candidate"], "left").select(
+        "period", "cod_inss", "paid_n", *named(next_code="if(candidate_paid_n > paid_n, candidate, NULL)")
+    )
+    roots = follow_to_roots(links.select("period", *named(node="cod_inss", parent="next_code")), ["period"])
+    hubs = roots.select("period", *named(cod_inss="node", hub_code="root"), "hops")
+    sizes = hubs.groupBy("period", "hub_code").agg(F.count("*").alias("catchment_places"))
+    return (
+        links.join(hubs, ["period", "cod_inss"])
+        .join(sizes, ["period", "hub_code"])
+        .select(*links.columns, "hub_code", "hops", "catchment_places")
+    )

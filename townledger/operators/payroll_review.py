@@ -1,0 +1,105 @@
+"""What the rules of the employment job leave out, and how far the gaps in reported pay reach."""
+
+from pyspark.sql import DataFrame
+
+from townledger.functions import named, rows_of
+from townledger.functions.amounts import money, money_or_zero
+from townledger.functions.ratios import percent, ratio
+from townledger.operators.jobs import HYBRID_PAY, IN_A_WAGE_LINE, KEPT, year_with_minimum_wage
+from townledger.operators.places import attach_place
+
+
+def _count(measure: str, condition: str) -> str:
+    return f"coalesce(sum({measure}) FILTER (WHERE {condition}), 0)"
+
+
+def exclusion_funnel(tally: DataFrame) -> DataFrame:
+    """Per year, the records that each rule removes or sets aside, from the raw register to the mean's base."""
+    counts = tally.groupBy("ano").agg(
+        *named(
+            n_records="sum(vinculos)",
+            n_active=_count("vinculos", "is_active"),
+            n_abandoned=_count("vinculos", "is_active AND is_abandoned"),
+            n_kept=_count("vinculos", KEPT),
+            n_no_december=_count("vinculos_sem_dezembro + n_zero", KEPT),
+            n_in_band=_count("base_media_vinculos", KEPT),
+            n_unclassified=_count("vinculos", f"{KEPT} AND coalesce(setor, 'ignorado') = 'ignorado'"),
+        )
+    )
+    return counts.select(
+        year_with_minimum_wage(),
+        "n_records",
+        "n_active",
+        "n_abandoned",
+        percent("n_abandoned", "n_active").alias("abandoned_pct"),
+        "n_kept",
+        "n_no_december",
+        percent("n_no_december", "n_kept").alias("no_december_pct"),
+        "n_in_band",
+        percent("n_in_band", "n_kept").alias("in_band_pct"),
+        "n_unclassified",
+    )
+
+
+def payroll_completeness(tally: DataFrame) -> DataFrame:
+    """How often each sector and level leaves December pay out, and how often the annual mean can stand in."""
+    counts = (
+        tally.where(f"{KEPT} AND setor IS NOT NULL")
+        .groupBy("ano", "setor", "esfera")
+        .agg(
+            *named(
+                n_jobs="sum(vinculos)",
+                n_null="sum(vinculos_sem_dezembro)",
+                n_zero="sum(n_zero)",
+                n_recoverable="sum(n_recoverable)",
+            )
+        )
+    )
+    return counts.withColumns(
+        {"null_pct": percent("n_null", "n_jobs"), "missing_pct": percent("n_null + n_zero", "n_jobs")}
+    )
+
+
+def public_payroll_shortfall(payroll: DataFrame) -> DataFrame:
+    """Each place's reported public payroll against jobs times mean pay. A low ratio means it is only a floor."""
+    places = (
+        payroll.where("setor = 'publico'")
+        .groupBy("ano", "cod_ibge")
+        .agg(
+            *named(
+                n_jobs="sum(vinculos)",
+                expected_amount=ratio("sum(vinculos) * double(sum(base_media_massa))", "sum(base_media_vinculos)"),
+                december_amount=money("sum(massa_salarial)"),
+                hybrid_amount=money(f"sum({HYBRID_PAY})"),
+            )
+        )
+    )
+    return places.withColumns(
+        {
+            "december_ratio": ratio("december_amount", "expected_amount"),
+            "hybrid_ratio": ratio("hybrid_amount", "expected_amount"),
+        }
+    )
+
+
+def wage_mean_sensitivity(tally: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The mean wage per state and sector on four ever narrower bases."""
+    bases = {
+        "active": ("vinculos", "massa_salarial", "is_active"),
+        "kept": ("vinculos", "massa_salarial", KEPT),
+        "paid": ("n_paid", "paid_amount", KEPT),
+        "band": ("base_media_vinculos", "base_media_massa", KEPT),
+    }
+    per_basis = rows_of(
+        *(
+            {"basis": f"'{basis}'", "n": f"if({member}, {n}, 0)", "amount": f"if({member}, {amount}, 0)"}
+            for basis, (n, amount, member) in bases.items()
+        )
+    )
+    jobs = attach_place(tally.where(f"is_active AND {IN_A_WAGE_LINE}"), dimension, "cod_mun6").where("uf IS NOT NULL")
+    return (
+        jobs.select(year_with_minimum_wage(), "uf", "setor", per_basis)
+        .groupBy("ano", "uf", "setor", "basis")
+        .agg(*named(n_jobs="sum(n)", amount=money_or_zero("sum(amount)")))
+        .withColumn("mean_pay", ratio("amount", "n_jobs"))
+    )

@@ -1,0 +1,154 @@
+"""Where a place stands among comparable places. Every line is ranked alike; there is no composite index.
+
+Questions are never paired with peers. Each peer group is ranked once, in a window no larger than the list
+of places, and the questions then look their answers up.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from townledger.domain import EVERYWHERE, LINES
+from townledger.execution import lookup_side
+from townledger.functions import named, rows_of
+from townledger.functions.ratios import percent, share
+from townledger.operators.dominance import lines_by_share, with_income
+from townledger.operators.panel import KEY, counted_share, in_areas, long_panel
+
+SHORT_RANKING = 10
+LONG_RANKING = 50
+
+# A filter is held as an array: empty for "any", so that no value a reader may send can be mistaken for that.
+_PEER_GROUP = ["period", "linha", "escopo", "area", "band_filter"]
+_RANKED_GROUP = [*_PEER_GROUP, "focus_filter"]
+
+
+def national_percentile(panel: DataFrame) -> DataFrame:
+    """For every place with income and every line, the percentage of such places with a strictly lower share."""
+    lines = rows_of(*({"linha": F.lit(line.key), "part": counted_share(line)} for line in LINES))
+    country = Window.partitionBy("period", "linha")
+    standing = {
+        "n_below": (F.rank().over(country.orderBy("part")) - 1).cast("bigint"),
+        "n_places": F.count("*").over(country),
+    }
+    shares = with_income(panel).select(*KEY, lines)
+    return shares.withColumns(standing).withColumn("percentile", percent("n_below", "n_places"))
+
+
+def exposure_by_size_band(panel: DataFrame, top: int = LONG_RANKING) -> DataFrame:
+    """Within each size band, the places most exposed to each line and to the town hall's payroll."""
+    measures = [*(line.key for line in LINES), "salario_publico_municipal"]
+    amounts = rows_of(*({"measure": F.lit(key), "n": f"{key}_n", "massa": f"{key}_massa"} for key in measures))
+    exposures = (
+        panel.where("massa_total > 0 AND porte IS NOT NULL")
+        .select(*KEY, "porte", "nome", "uf", "massa_total", amounts)
+        .where("n > 0")
+        .withColumn("part", share("massa", "massa_total"))
+    )
+    group = Window.partitionBy("period", "porte", "measure")
+    ranked = exposures.select(
+        "period",
+        "porte",
+        "measure",
+        _rank_by_share(group).alias("rank_no"),
+        *("cod_ibge", "nome", "uf", "massa", "part"),
+        F.count("*").over(group).alias("n_ranked"),
+        F.median("part").over(group).alias("median_part"),
+    )
+    return ranked.where(F.col("rank_no") <= top)
+
+
+def peer_comparison(panel: DataFrame, lookups: DataFrame) -> DataFrame:
+    """For each question: the number of peers, their median share, and the chosen place's share and percentile.
+
+    A chosen place may lie outside its peer group, so each distinct question is sorted in among the peers as a
+    row that counts for nothing.
+    """
+    questions = _questions(lookups)
+    question_key = ["period", "cod_ibge", "linha", "escopo", "band_filter"]
+    lines = long_panel(panel, "uf", "regiao", "porte").withColumn("part", F.expr("if(n > 0, coalesce(part, 0), NULL)"))
+    probes = questions.select(question_key).distinct().join(lines, [*KEY, "linha"]).withColumn("area", _area_asked())
+    rows = probes.select(*_PEER_GROUP, "part", "cod_ibge").unionByName(
+        _peers(lines).select(*_PEER_GROUP, "part", F.col("part").alias("peer_part")), allowMissingColumns=True
+    )
+    group = Window.partitionBy(*_PEER_GROUP)
+    standing = rows.withColumns(
+        {
+            "n_peers": F.count("peer_part").over(group),
+            "median_part": F.median("peer_part").over(group),
+            "n_not_below": F.count("peer_part").over(group.orderBy(F.desc("part"))),
+        }
+    )
+    answers = standing.where("cod_ibge IS NOT NULL").select(
+        *question_key,
+        "n_peers",
+        "median_part",
+        *named(target_part="part", percentile=F.when(F.isnotnull("part"), percent("n_peers - n_not_below", "n_peers"))),
+    )
+    answered = questions.join(lookup_side(answers), question_key)
+    return answered.select("lookup_id", "n_peers", "median_part", "target_part", "percentile")
+
+
+def exposure_ranking(panel: DataFrame, lookups: DataFrame) -> DataFrame:
+    """For each question: the peers with the largest share of its line, and the chosen place wherever it ranks."""
+    places = lookup_side(panel.select(*KEY, "uf", "regiao"))
+    questions = (
+        _questions(lookups)
+        .join(places, KEY)
+        .withColumn("area", _area_asked())
+        .select("lookup_id", *_RANKED_GROUP, "cut", F.col("cod_ibge").alias("target"))
+    )
+    shown = ["nome", "uf", "pop_total", "part", "massa", "massa_per_capita"]
+    led = panel.withColumn("leader", lines_by_share()[0]["linha"])
+    lines = long_panel(led, "nome", "uf", "regiao", "porte", "pop_total", "massa_per_capita", "leader")
+    members = (
+        _peers(lines.fillna(0, "part"))
+        .withColumn("focus_filter", _filters_passed("uf", "regiao", "leader"))
+        .join(questions.select(_RANKED_GROUP).distinct(), _RANKED_GROUP, "left_semi")
+    )
+    group = Window.partitionBy(*_RANKED_GROUP)
+    ranking = members.select(
+        *_RANKED_GROUP, "cod_ibge", *shown, *named(rank_no=_rank_by_share(group), n_ranked=F.count("*").over(group))
+    )
+    # The head of a ranking sits in one slot and every later place in its own, so a question fetches two slots.
+    slotted = ranking.withColumn("slot", F.expr(f"if(rank_no <= {LONG_RANKING}, array(), array(cod_ibge))"))
+    fetches = questions.withColumn("slot", F.explode(F.expr("array(array(), array(target))")))
+    return (
+        fetches.join(lookup_side(slotted), [*_RANKED_GROUP, "slot"])
+        .withColumn("is_target", F.expr("cod_ibge = target"))
+        .where("rank_no <= cut OR is_target")
+        .select("lookup_id", "cod_ibge", "rank_no", "is_target", "n_ranked", *shown)
+    )
+
+
+def _questions(lookups: DataFrame) -> DataFrame:
+    return lookups.select(
+        "lookup_id",
+        "cod_ibge",
+        "linha",
+        *named(
+            period="competencia",
+            escopo=f"if(escopo IN ('estado', 'regiao'), escopo, '{EVERYWHERE}')",
+            band_filter="nvl2(porte, array(porte), array())",
+            focus_filter="nvl2(foco, array(foco), array())",
+            cut=f"if(expandido, {LONG_RANKING}, {SHORT_RANKING})",
+        ),
+    )
+
+
+def _area_asked() -> Column:
+    return F.expr(f"CASE escopo WHEN 'estado' THEN uf WHEN 'regiao' THEN regiao ELSE '{EVERYWHERE}' END")
+
+
+def _peers(lines: DataFrame) -> DataFrame:
+    """Each present line of each place, once for every peer group that it belongs to."""
+    return in_areas(lines.where("n > 0")).withColumn("band_filter", _filters_passed("porte"))
+
+
+def _filters_passed(*traits: str) -> Column:
+    """A generator of the filters that let a place through: "any", and one for each of its ``traits``."""
+    values = F.array_distinct(F.array_compact(F.array(*traits)))
+    return F.explode(F.array_append(F.transform(values, lambda value: F.array(value)), F.array().cast("array<string>")))
+
+
+def _rank_by_share(group: WindowSpec) -> Column:
+    return F.row_number().over(group.orderBy(F.desc("part"), "nome", "cod_ibge"))

@@ -1,0 +1,30 @@
+"""The place dimension that every source is linked to, and the population that rates are taken over."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from townledger.domain import ADULT_AGE
+from townledger.functions import named
+
+
+def place_dimension(places: DataFrame) -> DataFrame:
+    """Flatten the official list to ``cod_ibge, nome, uf, regiao``.
+
+    Places created after micro-regions were abolished have none, and name their state through the newer hierarchy.
+    """
+    state = F.expr("nvl2(microrregiao, microrregiao.mesorregiao.uf, regiao_imediata.regiao_intermediaria.uf)")
+    return places.select(*named(cod_ibge="id", nome="nome", uf=state["sigla"], regiao=state["regiao"]["sigla"]))
+
+
+def attach_place(rows: DataFrame, dimension: DataFrame, short_code: str, how: str = "inner") -> DataFrame:
+    """Add ``cod_ibge, uf, regiao`` to rows whose ``short_code`` is the canonical code without its check digit."""
+    places = dimension.select(F.substring("cod_ibge", 1, 6).alias(short_code), "cod_ibge", "uf", "regiao")
+    return rows.join(places, short_code, how)
+
+
+def population_by_place(population: DataFrame, dimension: DataFrame) -> DataFrame:
+    """All residents, and adult ones, per year and known place."""
+    totals = population.groupBy("ano", F.col("cod_mun").alias("cod_ibge")).agg(
+        *named(pop_total="sum(pop)", pop_adulta=f"sum(pop) FILTER (WHERE idade >= {ADULT_AGE})")
+    )
+    return totals.join(dimension, "cod_ibge", "left_semi").select("ano", "cod_ibge", "pop_total", "pop_adulta")

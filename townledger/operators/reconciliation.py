@@ -1,0 +1,175 @@
+"""Checks that stand between the raw records and publication. Unlinked money is reported, never spread over places."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from townledger.domain import LINES, PENSION, PRIVATE, PUBLIC, WELFARE
+from townledger.functions import named
+from townledger.functions.amounts import from_cents, money, money_or_zero, point_cents, whole_number
+from townledger.functions.periods import year_of
+from townledger.functions.ratios import percent
+from townledger.operators.benefits import benefit_type, read_amounts
+from townledger.operators.jobs import KEPT
+from townledger.operators.places import attach_place
+from townledger.operators.welfare import clean_instalments
+
+MAX_DEVIATION_PCT = 1
+SHARE_TOLERANCE = 0.001
+
+# The agency's summary sheets open with four rows of titles, which may look numeric.
+_FIRST_CONTROL_ROW = 5
+
+
+def ingest_gate(
+    benefits: DataFrame,
+    instalments: DataFrame,
+    job_records: DataFrame,
+    population: DataFrame,
+    registry: DataFrame,
+    year: str | None = None,
+) -> DataFrame:
+    """Whether each period is fit to process: all five sources present and every benefit amount readable.
+
+    ``population`` is per year and place. ``year`` names the yearly sources' year where it is not the period's.
+    """
+    payments = (
+        read_amounts(benefits)
+        .select("period", "cents", F.lit(True).alias("is_benefit"))
+        .union(clean_instalments(instalments).select("period", "cents", F.lit(False)))
+    )
+    counts = (
+        payments.groupBy("period")
+        .agg(
+            *named(
+                benefit_rows="count_if(is_benefit)",
+                cents="sum(cents) FILTER (WHERE is_benefit)",
+                unreadable_benefits="count_if(is_benefit AND cents IS NULL)",
+                instalment_rows="count_if(NOT is_benefit)",
+                unreadable_instalments="count_if(NOT is_benefit AND cents IS NULL)",
+            )
+        )
+        .withColumn("ano", F.lit(year) if year else year_of("period"))
+        .join(registry.groupBy(*named(period="competencia")).agg(*named(registry_rows="count(*)")), "period", "left")
+        .join(job_records.groupBy("ano").agg(*named(job_rows="count(*)")), "ano", "left")
+        .join(population.groupBy("ano").agg(*named(population_places="count(*)")), "ano", "left")
+        .fillna(0)
+    )
+    all_present = "least(benefit_rows, instalment_rows, job_rows, population_places, registry_rows) > 0"
+    return counts.select(
+        "period",
+        "benefit_rows",
+        from_cents("cents").alias("benefit_amount"),
+        "unreadable_benefits",
+        "instalment_rows",
+        "unreadable_instalments",
+        "job_rows",
+        "population_places",
+        "registry_rows",
+        *named(passed=f"unreadable_benefits = 0 AND {all_present}"),
+    )
+
+
+def benefit_ledger(by_place: DataFrame) -> DataFrame:
+    """The benefits that reach no place."""
+    return _ledger(by_place, "benefits", n="qtde", amount="valor", unallocated="cod_ibge IS NULL")
+
+
+def welfare_ledger(by_place: DataFrame) -> DataFrame:
+    """The instalments that reach no place, arrears included."""
+    return _ledger(by_place, "instalments", n="n_instalments", amount="valor_comp", unallocated="cod_ibge IS NULL")
+
+
+def job_ledger(tally: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The kept jobs that have no known place or no legal form. Their period is the year."""
+    jobs = attach_place(tally.where(KEPT), dimension, "cod_mun6", "left").withColumnRenamed("ano", "period")
+    return _ledger(jobs, "jobs", n="vinculos", amount="massa_salarial", unallocated="cod_ibge IS NULL OR setor IS NULL")
+
+
+def _ledger(totals: DataFrame, feed: str, n: str, amount: str, unallocated: str) -> DataFrame:
+    ledger = totals.groupBy(F.lit(feed).alias("feed"), "period").agg(
+        *named(
+            total_rows=f"sum({n})",
+            total_amount=money_or_zero(f"sum({amount})"),
+            unallocated_rows=f"coalesce(sum({n}) FILTER (WHERE {unallocated}), 0)",
+            unallocated_amount=money_or_zero(f"sum({amount}) FILTER (WHERE {unallocated})"),
+        )
+    )
+    return ledger.withColumn("unallocated_pct", percent("unallocated_rows", "total_rows"))
+
+
+def official_figures(control_totals: DataFrame, *by: str) -> DataFrame:
+    """The agency's own totals per period, and per ``especie`` if asked. A row with a bad cell is skipped whole."""
+    rows = control_totals.where(F.col("row_no") >= _FIRST_CONTROL_ROW).select(
+        *named(
+            period="competencia",
+            especie=F.regexp_extract(benefit_type("especie"), "^[0-9]*", 0),
+            n=whole_number("quantidade"),
+            cents=point_cents("valor"),
+        )
+    )
+    usable = rows.where("n != 0 AND cents != 0")
+    return usable.groupBy("period", *by).agg(*named(official_n="sum(n)", official_amount=from_cents("sum(cents)")))
+
+
+def reconcile_control_total(ledger: DataFrame, control_totals: DataFrame) -> DataFrame:
+    """Allocated plus unallocated benefits against the official total, with a warning beyond the tolerance."""
+
+    def deviation(ours: str, official: str) -> Column:
+        return F.expr(f"try_divide(double(100 * ({ours} - {official})), double({official}))")
+
+    compared = ledger.join(official_figures(control_totals), "period", "left").fillna(0)
+    too_far = f"100 * abs(total_amount - official_amount) > {MAX_DEVIATION_PCT} * abs(official_amount)"
+    return compared.select(
+        "period",
+        *named(allocated_n="total_rows - unallocated_rows", allocated_amount=money("total_amount - unallocated_amount")),
+        F.col("unallocated_rows").alias("unallocated_n"),
+        "unallocated_amount",
+        "official_n",
+        "official_amount",
+        *named(
+            count_deviation_pct=deviation("total_rows", "official_n"),
+            amount_deviation_pct=deviation("total_amount", "official_amount"),
+            status=f"CASE WHEN official_amount = 0 THEN 'no_control' WHEN {too_far} THEN 'warn' ELSE 'ok' END",
+        ),
+    )
+
+
+def reconcile_by_category(benefits: DataFrame, control_totals: DataFrame) -> DataFrame:
+    """Records against official figures for each benefit type found on either side."""
+    records = (
+        read_amounts(benefits)
+        .groupBy("period", benefit_type("especie_cod").alias("especie"))
+        .agg(*named(record_n="count(*)", record_amount=from_cents("sum(cents)")))
+    )
+    sides = records.join(official_figures(control_totals, "especie"), ["period", "especie"], "full").fillna(0)
+    differences = sides.select("*", *named(n_diff="record_n - official_n", amount_diff=money("record_amount - official_amount")))
+    status = (
+        F.when(F.col("official_n") == 0, "records_only")
+        .when(F.col("record_n") == 0, "official_only")
+        .when(F.expr("n_diff = 0 AND amount_diff = 0"), "equal")
+        .otherwise("differs")
+    )
+    return differences.withColumn("status", status)
+
+
+def validation_report(panel: DataFrame, reconciliation: DataFrame) -> DataFrame:
+    """Per period of the panel: grand totals, places that each source misses, broken shares, and the reconciliation."""
+    all_shares = " + ".join(f"coalesce({line.share}, 0)" for line in LINES)
+    checks = panel.groupBy("period").agg(
+        *named(
+            n_places="count(*)",
+            private_jobs=f"sum({PRIVATE.count})",
+            public_jobs=f"sum({PUBLIC.count})",
+            n_benefits=f"sum({PENSION.count})",
+            n_families=f"sum({WELFARE.count})",
+            massa_total=money("sum(massa_total)"),
+            without_jobs=f"count_if({PRIVATE.count} = 0 AND {PUBLIC.count} = 0)",
+            without_benefits=f"count_if({PENSION.count} = 0)",
+            without_welfare=f"count_if({WELFARE.count} = 0)",
+            without_population="count_if(pop_adulta IS NULL)",
+            without_registry="count_if(tam_medio_familia IS NULL)",
+            bad_shares=f"count_if(massa_total > 0 AND abs({all_shares} - 1) > {SHARE_TOLERANCE})",
+        )
+    )
+    verdicts = reconciliation.select("period", "amount_deviation_pct", "status")
+    return checks.join(verdicts, "period", "left").fillna("no_control", "status")

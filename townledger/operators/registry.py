@@ -1,0 +1,65 @@
+"""The household registry: families and people per place, and the published welfare headcount."""
+
+from pyspark.sql import Column, DataFrame
+
+from townledger.functions import named
+from townledger.functions.amounts import fractional_number, whole_number
+from townledger.functions.ratios import ratio
+from townledger.operators.places import attach_place
+from townledger.sources.tables import REGISTRY_FIELDS
+
+
+def registry_figures() -> dict[str, Column]:
+    """The registry's four figures read from their text fields; null where unreadable."""
+    return {
+        "familias": whole_number(REGISTRY_FIELDS["familias"]),
+        "pessoas": whole_number(REGISTRY_FIELDS["pessoas"]),
+        "pessoas_pbf": whole_number(REGISTRY_FIELDS["pessoas_pbf"]),
+        "media_pessoas_pbf": fractional_number(REGISTRY_FIELDS["media_pessoas_pbf"]),
+    }
+
+
+def household_profile(registry: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The registry's figures per period and known place, with the mean family size.
+
+    The welfare headcount passes through as published. Welfare families are larger than the registry's mean,
+    so estimating it from that mean would understate it.
+    """
+    figures = registry.select("codigo_ibge", *named(period="competencia", **registry_figures()))
+    return attach_place(figures, dimension, "codigo_ibge").select(
+        "period",
+        "cod_ibge",
+        "familias",
+        "pessoas",
+        ratio("pessoas", "familias").alias("tam_medio_familia"),
+        "pessoas_pbf",
+        "media_pessoas_pbf",
+    )
+
+
+def registry_summary(profile: DataFrame) -> DataFrame:
+    """Per period: places, both mean family sizes (each place weighing the same) and the welfare headcount."""
+    return profile.groupBy("period").agg(
+        *named(
+            n_places="count(*)",
+            n_unreadable="count_if(familias IS NULL OR pessoas IS NULL)",
+            mean_family_size="avg(tam_medio_familia)",
+            mean_welfare_family_size="avg(media_pessoas_pbf)",
+            welfare_people="sum(pessoas_pbf)",
+        )
+    )
+
+
+def headcount_check(welfare: DataFrame, profile: DataFrame) -> DataFrame:
+    """How far paid families times the registry's mean family size falls from the published headcount."""
+    return welfare.join(profile, ["period", "cod_ibge"]).select(
+        "period",
+        "cod_ibge",
+        "familias_ref",
+        *named(
+            published_people="pessoas_pbf",
+            estimated_people="familias_ref * tam_medio_familia",
+            estimate_ratio=ratio("familias_ref * tam_medio_familia", "pessoas_pbf"),
+            size_ratio=ratio("tam_medio_familia", "media_pessoas_pbf"),
+        ),
+    )

@@ -1,0 +1,53 @@
+"""Substring search of place names for a whole table of typed terms."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from townledger.execution import lookup_side
+from townledger.functions import named
+from townledger.functions.periods import year_of
+from townledger.functions.text import search_key
+
+MIN_TERM_LENGTH = 2
+MAX_HITS = 8
+
+# Names are indexed by their pieces up to this length. Longer pieces select better but make the index larger.
+_PIECE_LENGTH = 5
+
+
+def search_places(lookups: DataFrame, dimension: DataFrame, population: DataFrame) -> DataFrame:
+    """The best hits of each question's term: names that start with it first, then larger places.
+
+    Each distinct term is answered once. It meets only the places whose name holds its opening piece, through
+    an equi-join with an index of name pieces, and is then tested against them in full.
+    """
+    asked = lookups.select("lookup_id", *named(ano=year_of("competencia"), typed="trim(termo)"))
+    terms = (
+        asked.select("ano", "typed")
+        .distinct()
+        .withColumn("term", search_key("typed"))
+        .where(F.length("term") >= MIN_TERM_LENGTH)
+        .withColumn("piece", F.substring("term", 1, _PIECE_LENGTH))
+    )
+    hits = (
+        terms.join(lookup_side(_name_pieces(dimension)), "piece")
+        .where("contains(name_key, term)")
+        .join(population, ["ano", "cod_ibge"], "left")
+        .withColumn("is_prefix", F.startswith("name_key", "term"))
+    )
+    best_first = Window.partitionBy("ano", "typed").orderBy(
+        F.desc("is_prefix"), F.expr("coalesce(pop_total, 0)").desc(), "nome", "cod_ibge"
+    )
+    shown = ["rank_no", "cod_ibge", "nome", "uf", "is_prefix"]
+    best = hits.withColumn("rank_no", F.row_number().over(best_first)).where(F.col("rank_no") <= MAX_HITS)
+    return asked.join(lookup_side(best.select("ano", "typed", *shown)), ["ano", "typed"]).select("lookup_id", *shown)
+
+
+def _name_pieces(dimension: DataFrame) -> DataFrame:
+    def pieces_from(start):
+        lengths = range(MIN_TERM_LENGTH, _PIECE_LENGTH + 1)
+        return F.array(*(F.substring("name_key", start, length) for length in lengths))
+
+    pieces = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length("name_key")), pieces_from)))
+    keyed = dimension.select("cod_ibge", "nome", "uf", search_key("nome").alias("name_key"))
+    return keyed.withColumn("piece", F.explode(pieces))

@@ -1,0 +1,160 @@
+"""What the public site is fed, and what it says. Values are rounded here and nowhere earlier.
+
+A line without records is listed as suppressed and never shown as zero. No field adds up people, because the
+lines count different things.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from townledger.domain import LEGAL_FORMS_BY_LEVEL, LINES, PUBLIC, SIZE_BANDS, WELFARE, IncomeLine
+from townledger.errors import UnfitInputError
+from townledger.functions import named, rows_of
+from townledger.functions.display import compact_money_text, money_text, month_text, number_text, share_text
+from townledger.functions.ratios import percent, rounded_ratio
+from townledger.operators.dominance import (
+    lines_by_amount,
+    lines_by_places_led,
+    town_hall_leads,
+    transfers_lead,
+    with_income,
+)
+from townledger.operators.panel import KEY
+
+ABSENT_TEXT = "—"
+
+_SMALLEST_BAND = SIZE_BANDS[0][0]
+_NORTH = "N"
+
+# The fields that only one line of a document has: their line, and their path within it.
+_OWN_FIELDS = {
+    "municipal": (PUBLIC, "esferas.municipal"),
+    "estadual": (PUBLIC, "esferas.estadual"),
+    "federal": (PUBLIC, "esferas.federal"),
+    "massa_municipal": (PUBLIC, "massa_municipal"),
+    "pessoas": (WELFARE, "pessoas"),
+    "pessoas_por_familia": (WELFARE, "pessoas_por_familia"),
+    "pessoas_por100": (WELFARE, "pessoas_por100"),
+}
+
+
+def place_index(panel: DataFrame) -> DataFrame:
+    """The light list of places that search and filters run on: one partition per period, sorted by name."""
+    by_name = Window.partitionBy("period").orderBy("nome", "cod_ibge")
+    entries = panel.repartition("period").select(
+        "period",
+        *named(id="cod_ibge", seq=F.row_number().over(by_name)),
+        *("nome", "uf", "regiao"),
+        *named(pop="pop_total", pop18="pop_adulta"),
+        "porte",
+    )
+    return entries.sortWithinPartitions("period", "seq")
+
+
+def place_documents(panel: DataFrame) -> DataFrame:
+    """A nested document per period and place."""
+    suppressed = F.array(*(F.when(F.col(line.count) == 0, line.key) for line in LINES))
+    return panel.select(
+        *KEY,
+        *named(
+            ref="concat(substring(period, 1, 4), '-', substring(period, 5))",
+            linhas=F.struct(*named(**{line.key: _line_document(line) for line in LINES})),
+            massa_total=_whole("massa_total"),
+            massa_per_capita=_published_ratio("massa_total", "pop_total", 0),
+            supressoes=F.array_compact(suppressed),
+        ),
+    )
+
+
+def _line_document(line: IncomeLine) -> Column:
+    fields = {
+        "n": line.count,
+        "unidade": F.lit(line.unit),
+        "massa": _whole(line.amount),
+        "medio": _published_ratio(line.base_amount, line.base_count, 0),
+        "part": _published_ratio(line.amount, "massa_total", 4),
+        "por100": _published_ratio(f"100 * {line.count}", "pop_adulta", 1),
+    }
+    if line == PUBLIC:
+        levels = {level: f"{PUBLIC.key}_{level}_n" for level in LEGAL_FORMS_BY_LEVEL}
+        fields["esferas"] = F.struct(*named(**levels))
+        fields["massa_municipal"] = _whole("salario_publico_municipal_massa")
+    if line == WELFARE:
+        people = "nullif(bolsa_familia_pessoas, 0)"
+        fields["pessoas"] = people
+        fields["pessoas_por_familia"] = f"nvl2({people}, bround(nullif(media_pessoas_pbf, 0), 2), NULL)"
+        fields["pessoas_por100"] = rounded_ratio(f"100 * {people}", "pop_adulta", 1).cast("double")
+    return F.when(F.col(line.count) > 0, F.struct(*named(**fields)))
+
+
+def _whole(amount: str) -> Column:
+    return F.bround(amount).cast("bigint")
+
+
+def _published_ratio(numerator: str, denominator: str, places: int) -> Column:
+    return F.zeroifnull(rounded_ratio(numerator, denominator, places)).cast("double" if places else "bigint")
+
+
+def document_lines(documents: DataFrame) -> DataFrame:
+    """Flatten documents to four rows each. A suppressed line's figures are null."""
+
+    def row(line: IncomeLine) -> dict[str, str]:
+        common = {name: f"linhas.{line.key}.{name}" for name in ("n", "unidade", "massa", "medio", "part", "por100")}
+        own = {
+            name: f"linhas.{line.key}.{path}" if owner == line else "NULL" for name, (owner, path) in _OWN_FIELDS.items()
+        }
+        place = {name: name for name in ("ref", "massa_total", "massa_per_capita")}
+        suppressed = f"array_contains(supressoes, '{line.key}')"
+        return {"linha": f"'{line.key}'", **place, "suppressed": suppressed, **common, **own}
+
+    return documents.select(*KEY, rows_of(*map(row, LINES)))
+
+
+def place_statements(documents: DataFrame) -> DataFrame:
+    """Each document as the four rows of a statement, in display text."""
+
+    def shown(text: Column, if_absent: str = ABSENT_TEXT) -> Column:
+        return F.when(F.col("suppressed"), if_absent).otherwise(text)
+
+    seq = F.array_position(F.lit([line.key for line in LINES]), F.col("linha")).cast("int")
+    return document_lines(documents).select(
+        *KEY,
+        seq.alias("seq"),
+        "linha",
+        *named(
+            month_text=month_text("period"),
+            unit_text=shown(F.element_at(F.lit([line.unit_text for line in LINES]), seq), if_absent=""),
+            count_text=shown(number_text("n")),
+            mean_text=shown(money_text("medio")),
+            amount_text=shown(compact_money_text("massa")),
+            share_text=shown(share_text("part")),
+        ),
+    )
+
+
+def site_headlines(index: DataFrame, documents: DataFrame) -> DataFrame:
+    """The front page's figures, taken from what was published so that text and data cannot drift apart."""
+    public = f"linhas.{PUBLIC.key}"
+    if not documents.where(f"{public}.n IS NOT NULL AND {public}.massa_municipal IS NULL").isEmpty():
+        raise UnfitInputError("a published public line has no massa_municipal; publish the documents again")
+    figures = {"salario_publico_municipal_massa": f"coalesce({public}.massa_municipal, 0)"}
+    for line in LINES:
+        figures |= {line.count: f"linhas.{line.key}.n", line.amount: f"linhas.{line.key}.massa"}
+    places = (
+        with_income(documents)
+        .select(*KEY, *named(**figures))
+        .join(index.withColumnRenamed("id", "cod_ibge"), KEY)
+        .withColumn("linha", lines_by_amount()[0]["linha"])
+    )
+    is_small, is_north = F.col("porte") == _SMALLEST_BAND, F.col("regiao") == _NORTH
+    counts = places.groupBy("period").agg(
+        *named(
+            n_places="count(*)",
+            small_places=F.count_if(is_small),
+            small_transfers_lead=F.count_if(is_small & transfers_lead()),
+            north_places=F.count_if(is_north),
+            north_payroll_leads=F.count_if(is_north & town_hall_leads()),
+            top=lines_by_places_led()[0],
+        )
+    )
+    return counts.select("*", *named(top_line="top.linha", top_line_pct=percent("top.value", "n_places"))).drop("top")

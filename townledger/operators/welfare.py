@@ -1,0 +1,149 @@
+"""Welfare instalments: families and money per place, arrears, and how families come, go and repeat.
+
+A family (``nis``) is counted by grouping on it first, which spreads even the largest city over all tasks.
+"""
+
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from townledger.execution import lookup_side
+from townledger.functions import named
+from townledger.functions.amounts import from_cents, locale_cents, money
+from townledger.functions.periods import earliest, is_period, latest, month_index
+from townledger.functions.ratios import ratio
+from townledger.functions.text import trimmed_or_null
+from townledger.operators.calendar import periods_in
+
+BASES = ("familias_ref", "valor_ref", "familias_comp", "valor_comp")
+
+
+def clean_instalments(instalments: DataFrame) -> DataFrame:
+    """Trimmed fields, the amount in ``cents`` and a null ``nis`` where it is blank. Personal names are left behind."""
+    return instalments.select(
+        *named(
+            period="mes_competencia",
+            mes_referencia="trim(mes_referencia)",
+            uf="upper(trim(uf))",
+            siafi="trim(cod_siafi)",
+            municipio="trim(nome_municipio)",
+            nis=trimmed_or_null("nis"),
+            cents=locale_cents("valor"),
+        )
+    )
+
+
+def tally_names(cleaned: DataFrame) -> DataFrame:
+    """The place names that each period spells out in full, with the instalments and money under each."""
+    key = ["period", "uf", "siafi", "municipio"]
+    totals = named(n_instalments="count(*)", valor=from_cents("coalesce(sum(cents), 0)"))
+    return cleaned.dropna(subset=key).groupBy(*key).agg(*totals)
+
+
+def welfare_by_place(cleaned: DataFrame, code_places: DataFrame) -> DataFrame:
+    """Families and money per period and place, on two bases. A null place collects what is unallocated.
+
+    ``_ref`` covers the instalments for the period itself; ``_comp`` all that were paid in it, arrears included.
+    Several codes may lead to one place, so records take their place before families are counted.
+    """
+    placed = cleaned.join(lookup_side(code_places), ["period", "uf", "siafi"], "left")
+    families = placed.groupBy("period", "cod_ibge", "nis").agg(
+        *named(
+            n="count(*)",
+            cents="sum(cents)",
+            paid_on_time="bool_or(mes_referencia = period)",
+            cents_on_time="sum(cents) FILTER (WHERE mes_referencia = period)",
+        )
+    )
+    return families.groupBy("period", "cod_ibge").agg(
+        *named(
+            familias_ref="count(nis) FILTER (WHERE paid_on_time)",
+            valor_ref=from_cents("coalesce(sum(cents_on_time), 0)"),
+            familias_comp="count(nis)",
+            valor_comp=from_cents("sum(cents)"),
+            n_instalments="sum(n)",
+        )
+    )
+
+
+def two_bases(by_place: DataFrame) -> DataFrame:
+    """The welfare table: the allocated part of ``welfare_by_place``."""
+    return by_place.where("cod_ibge IS NOT NULL").select("period", "cod_ibge", *BASES)
+
+
+def national_totals(welfare: DataFrame) -> DataFrame:
+    """The welfare table summed per period, on both bases."""
+    return welfare.groupBy("period").agg(
+        *named(
+            n_places="count(*)",
+            familias_ref="sum(familias_ref)",
+            valor_ref=money("sum(valor_ref)"),
+            familias_comp="sum(familias_comp)",
+            valor_comp=money("sum(valor_comp)"),
+        )
+    )
+
+
+def arrears_profile(cleaned: DataFrame) -> DataFrame:
+    """Each period's payments per state and number of months late; -1 where that cannot be told."""
+    delay = F.when(is_period("mes_referencia"), month_index("period") - month_index("mes_referencia"))
+    groups = cleaned.groupBy("period", *named(uf="coalesce(uf, '')", months_late=F.greatest(delay, F.lit(-1)))).agg(
+        *named(n_instalments="count(*)", n_families="count(DISTINCT nis)", cents="coalesce(sum(cents), 0)")
+    )
+    return (
+        groups.withColumn("state_cents", F.sum("cents").over(Window.partitionBy("period", "uf")))
+        .withColumns({"amount": from_cents("cents"), "part": ratio("cents", "state_cents")})
+        .drop("cents", "state_cents")
+    )
+
+
+def recipient_turnover(cleaned: DataFrame) -> DataFrame:
+    """Per location, the families that stayed, joined, moved or left since the period before."""
+    steps = cleaned.sparkSession.createDataFrame(
+        [(seen_in, now, before) for before, now in pairwise(periods_in(cleaned)) for seen_in in (before, now)],
+        "seen_in string, period string, previous_period string",
+    )
+    sightings = cleaned.where("mes_referencia = period AND nis IS NOT NULL AND uf != '' AND siafi != ''")
+    # At most two rows for each of a bounded number of periods.
+    compared = sightings.withColumnRenamed("period", "seen_in").join(F.broadcast(steps), "seen_in")
+    presence = compared.groupBy("period", "previous_period", "nis", "uf", "siafi").agg(
+        *named(here_now="bool_or(seen_in = period)", here_before="bool_or(seen_in = previous_period)")
+    )
+    family = Window.partitionBy("period", "nis")
+    moves = presence.withColumns(
+        {"anywhere_now": F.bool_or("here_now").over(family), "anywhere_before": F.bool_or("here_before").over(family)}
+    )
+    return moves.groupBy("period", "uf", "siafi", "previous_period").agg(
+        *named(
+            stayed="count_if(here_now AND here_before)",
+            joined="count_if(NOT anywhere_before)",
+            moved_in="count_if(NOT here_before AND anywhere_before)",
+            moved_out="count_if(NOT here_now AND anywhere_now)",
+            departed="count_if(NOT anywhere_now)",
+        )
+    )
+
+
+def multiple_instalment_families(cleaned: DataFrame) -> DataFrame:
+    """Families paid more than once for one month, with where and when.
+
+    Most are paid once. A narrow count finds the others, and only they get the costly distinct counts.
+    """
+    key = ["nis", "mes_referencia"]
+    dated = cleaned.where(F.col("nis").isNotNull() & is_period("mes_referencia"))
+    repeated = dated.groupBy(*key).count().where("count > 1").drop("count")
+    return (
+        dated.join(lookup_side(repeated), key, "left_semi")
+        .groupBy(*key)
+        .agg(
+            *named(
+                n_instalments="count(*)",
+                n_locations="count(DISTINCT uf, siafi)",
+                n_periods="count(DISTINCT period)",
+                first_period=earliest("period"),
+                last_period=latest("period"),
+                amount=from_cents("coalesce(sum(cents), 0)"),
+            )
+        )
+    )

@@ -1,0 +1 @@
+"""The jobs: operators composed over the raw tables and a warehouse, from landed files to the published panel."""

@@ -1,0 +1,73 @@
+"""The raw layer: land the published files, then turn each feed's files into a table of text records."""
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from townledger import catalog
+from townledger.execution import concurrently, materialize
+from townledger.functions import named
+from townledger.operators.calendar import periods_in
+from townledger.sources import feeds
+from townledger.sources.landing import copy_held_files, landing_log
+from townledger.sources.tables import RawTables
+from townledger.warehouse import Table, Warehouse
+
+
+@dataclass(frozen=True)
+class Feed:
+    """How a feed's deliveries are read, where the records are stored, and which raw table they stand for."""
+
+    read: Callable[[DataFrame], DataFrame]
+    table: Table
+    raw_table: str
+
+
+FEEDS = {
+    "benefits": Feed(feeds.benefit_records, catalog.BENEFIT_RECORDS, "benefits"),
+    "instalments": Feed(feeds.instalment_records, catalog.INSTALMENT_RECORDS, "instalments"),
+    "jobs": Feed(feeds.job_records, catalog.JOB_RECORDS, "job_records"),
+    "registry": Feed(feeds.registry_records, catalog.REGISTRY_RECORDS, "household_registry"),
+    "population": Feed(feeds.population_records, catalog.POPULATION_RECORDS, "population"),
+}
+
+
+def land(deliveries: DataFrame, warehouse: Warehouse, force: bool = False) -> DataFrame:
+    """Copy the held deliveries into the warehouse; store and return the landing log, with each held copy's ``path``."""
+    log = materialize(landing_log(deliveries, force))
+    receipts = copy_held_files(deliveries, log, warehouse.path(catalog.LANDED_FILES), force)
+    return warehouse.store({catalog.LANDING_LOG: log.join(receipts, "file_id", "left")})
+
+
+def held_copies(log: DataFrame) -> DataFrame:
+    """The copies that a landing log holds, as deliveries that are read from the landed files."""
+    held = log.where("is_held")
+    return held.select("file_id", "feed", "n_bytes", "path", *named(competencia="period", declared_bytes="n_bytes"))
+
+
+def read_feed(deliveries: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
+    """Store a feed's records, quarantine and unusable deliveries, replacing their periods; return the records."""
+    table = FEEDS[feed].table
+    periods = periods_in(deliveries.where(F.col("feed") == feed).select(F.col("competencia").alias("period")))
+    replaced = periods if table.by == "period" else {period[:4] for period in periods}
+    warehouse.write(table, FEEDS[feed].read(deliveries), replaced)
+    return feeds.accepted(warehouse.read(table))
+
+
+def ingest(deliveries: DataFrame, warehouse: Warehouse, chosen: Collection[str] = FEEDS, force: bool = False) -> None:
+    """Land the deliveries, then read the held copies of the ``chosen`` feeds."""
+    copies = held_copies(land(deliveries, warehouse, force))
+    concurrently(warehouse.spark, *(partial(read_feed, copies, feed, warehouse) for feed in chosen))
+
+
+def with_ingested_records(raw: RawTables, warehouse: Warehouse) -> RawTables:
+    """``raw`` with the stored records of each ingested feed in place of its raw table."""
+    tables = {
+        feed.raw_table: feeds.accepted(warehouse.read(feed.table)).withColumnRenamed("period", "competencia")
+        for feed in FEEDS.values()
+        if warehouse.has(feed.table)
+    }
+    return raw.replacing(**tables)

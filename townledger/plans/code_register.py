@@ -1,0 +1,25 @@
+"""The lasting register of the pension agency's place codes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from townledger import catalog
+from townledger.operators.link_review import merge_into_register
+from townledger.snapshots import SnapshotTable
+from townledger.warehouse import Warehouse
+
+_SCHEMA = (
+    "cod_inss string, first_period string, last_period string, n_periods bigint,"
+    " cod_ibge string, linked_period string, n_changes bigint"
+)
+
+
+class CodeRegister(SnapshotTable):
+    """Every code ever seen, with its last known place and how often that changed."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.path(catalog.CODE_REGISTER), _SCHEMA)
+
+    def merge(self, crosswalk: DataFrame, period: str) -> None:
+        """Insert the period's new codes and update the known ones."""
+        self.replace(merge_into_register(self.read(), crosswalk.where(F.col("period") == period)))

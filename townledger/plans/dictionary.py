@@ -1,0 +1,63 @@
+"""The data dictionary that is published with the panel."""
+
+from collections.abc import Sequence
+
+from townledger.domain import ADULT_AGE, LARGEST_SIZE_BAND, LINES, PUBLIC, SIZE_BANDS, WAGE_BAND
+
+_MONEY = "R$"
+_NO_UNIT = "-"
+
+_CAVEATS = """\
+Amounts may be added across lines. Counts may not: one person can hold a job, draw a benefit and belong to a
+welfare family, so the panel has no total of people, and the rates may add up to more than 100.
+
+A count of 0 means that the source has no record for the place, which is not the same as no income.
+"""
+
+
+def column_meanings() -> dict[str, tuple[str, str]]:
+    """Each panel column's meaning and unit."""
+    bands = ", ".join(f"`{band}` under {limit:,}" for band, limit in SIZE_BANDS)
+    in_band = f"December pay of {WAGE_BAND[0]} to {WAGE_BAND[1]} minimum wages"
+    meanings = {
+        "period": ("Month, as YYYYMM", _NO_UNIT),
+        "cod_ibge": ("Canonical seven-digit place code", _NO_UNIT),
+        "nome": ("Place name", _NO_UNIT),
+        "uf": ("State", _NO_UNIT),
+        "regiao": ("Region", _NO_UNIT),
+        "pop_total": ("Residents", "people"),
+        "pop_adulta": (f"Residents aged {ADULT_AGE} or more", "people"),
+        "porte": (f"Size band by residents: {bands}, else `{LARGEST_SIZE_BAND}`", _NO_UNIT),
+        "massa_total": ("Sum of the four lines' amounts", _MONEY),
+        "massa_per_capita": ("Total amount per resident", f"{_MONEY} per person"),
+        "salario_publico_municipal_n": ("Public jobs at the municipal level", PUBLIC.unit),
+        "salario_publico_municipal_massa": ("Public payroll at the municipal level", _MONEY),
+        "salario_publico_estadual_n": ("Public jobs at the state level", PUBLIC.unit),
+        "salario_publico_federal_n": ("Public jobs at the federal level", PUBLIC.unit),
+        "bolsa_familia_n_competencia": ("Families paid in the month, arrears included", "familias"),
+        "bolsa_familia_massa_competencia": ("Welfare paid in the month, arrears included", _MONEY),
+        "bolsa_familia_pessoas": ("People in welfare families, as published", "people"),
+        "media_pessoas_pbf": ("Mean size of welfare families, as published", "people per family"),
+        "tam_medio_familia": ("Mean size of all registered families", "people per family"),
+        "cadunico_familias": ("Families in the household registry", "familias"),
+        "cadunico_pessoas": ("People in the household registry", "people"),
+    }
+    for line in LINES:
+        fallback = ", with the year's mean pay for jobs that report none for December" if line == PUBLIC else ""
+        base = f" over jobs with {in_band}" if line.has_wage_band else ""
+        if line.has_wage_band:
+            meanings[line.base_count] = (f"{line.title}: jobs with {in_band}", line.unit)
+            meanings[line.base_amount] = (f"{line.title}: pay of the jobs with {in_band}", _MONEY)
+        meanings[line.count] = (f"{line.title}: count", line.unit)
+        meanings[line.amount] = (f"{line.title}: amount in the month{fallback}", _MONEY)
+        meanings[line.share] = (f"{line.title}: share of the total amount", "fraction")
+        meanings[line.mean] = (f"{line.title}: mean{base}", f"{_MONEY} each")
+        meanings[line.rate] = (f"{line.title}: count relative to adults", f"{line.unit} per 100 adults")
+    return meanings
+
+
+def data_dictionary(columns: Sequence[str]) -> str:
+    """Markdown that explains ``columns``. A column without an explanation is an error."""
+    meanings = column_meanings()
+    rows = [f"| `{name}` | {' | '.join(meanings[name])} |" for name in columns]
+    return "\n".join(["# Income panel", "", "| Column | Meaning | Unit |", "|---|---|---|", *rows, "", _CAVEATS])

@@ -1,0 +1,69 @@
+"""The published layer: the panel joined from the stored per-source tables, its validation and the site's files."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from townledger import catalog
+from townledger.execution import materialize
+from townledger.operators import site
+from townledger.operators.benefits import benefits_by_place
+from townledger.operators.jobs import hybrid_payroll
+from townledger.operators.panel import assemble_panel, with_indicators
+from townledger.operators.reconciliation import MAX_DEVIATION_PCT, reconcile_control_total, validation_report
+from townledger.plans.dictionary import data_dictionary
+from townledger.warehouse import Warehouse
+
+_log = logging.getLogger(__name__)
+
+_VERDICTS = {
+    "ok": "Benefits agree with the official total.",
+    "warn": f"WARNING: benefits are more than {MAX_DEVIATION_PCT}% off the official total. Investigate before use.",
+    "no_control": "There is no official total to compare benefits with.",
+}
+
+
+def panel_from_silver(warehouse: Warehouse, periods: Sequence[str], lines_only: bool = False) -> DataFrame:
+    """The panel of ``periods``, stopping if a table is missing. ``lines_only`` does without population and registry."""
+    panel = assemble_panel(
+        warehouse.read(catalog.PLACES, periods),
+        hybrid_payroll(warehouse.read(catalog.PAYROLL, periods), by="period"),
+        benefits_by_place(warehouse.read(catalog.BENEFITS, periods)),
+        warehouse.read(catalog.WELFARE, periods),
+        None if lines_only else warehouse.read(catalog.POPULATION, periods),
+        None if lines_only else warehouse.read(catalog.REGISTRY, periods),
+    )
+    return with_indicators(panel)
+
+
+def publish_panel(warehouse: Warehouse, periods: Sequence[str]) -> None:
+    """Write the panel of ``periods`` as Parquet and as CSV, one file each per period, and its data dictionary."""
+    panel = materialize(panel_from_silver(warehouse, periods).repartition("period"))
+    warehouse.write_all({catalog.PANEL: panel, catalog.PANEL_CSV: panel}, periods)
+    warehouse.files.write_text(warehouse.path(catalog.DICTIONARY), data_dictionary(panel.columns))
+
+
+def publish_validation(
+    warehouse: Warehouse, panel: DataFrame, benefit_ledger: DataFrame, control_totals: DataFrame
+) -> DataFrame:
+    """Write each period's checks as a table and as text, and return them. A deviation warns; it does not stop."""
+    report = materialize(validation_report(panel, reconcile_control_total(benefit_ledger, control_totals)))
+    warehouse.write_all({catalog.VALIDATION: report, catalog.VALIDATION_TEXT: _as_text(report)})
+    for row in report.where("status = 'warn'").select("period", "amount_deviation_pct").collect():
+        _log.warning("benefits of %s are %+.2f%% off the official total", row.period, row.amount_deviation_pct)
+    return report
+
+
+def _as_text(report: DataFrame) -> DataFrame:
+    verdict = F.map_from_arrays(F.lit(list(_VERDICTS)), F.lit(list(_VERDICTS.values())))[F.col("status")]
+    figures = (F.expr(f"concat_ws(': ', '{name}', string({name}))") for name in report.columns)
+    return report.select("period", F.concat_ws("\n", verdict, F.lit(""), *figures).alias("value"))
+
+
+def publish_site(warehouse: Warehouse, panel: DataFrame) -> None:
+    """Write the place index and the place documents of the panel's periods as JSON Lines."""
+    warehouse.write_all(
+        {catalog.PLACE_INDEX: site.place_index(panel), catalog.PLACE_DOCUMENTS: site.place_documents(panel)}
+    )

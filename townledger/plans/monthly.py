@@ -1,0 +1,115 @@
+"""A month from raw records to published files, and many months in order. Both can be stopped and started again."""
+
+import logging
+import re
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from townledger import catalog
+from townledger.errors import ConfigurationError
+from townledger.functions import named
+from townledger.functions.amounts import money
+from townledger.functions.periods import PERIOD_PATTERN
+from townledger.operators.calendar import calendar_of, in_every_period
+from townledger.operators.reconciliation import ingest_gate
+from townledger.plans import gold, summaries
+from townledger.plans.silver import SilverLayer
+from townledger.sources.tables import RawTables
+from townledger.warehouse import Warehouse
+
+STAGES = ("silver", "panel", "validation", "site")
+
+_JOURNAL = "journal"
+
+_log = logging.getLogger(__name__)
+
+
+def gate(raw: RawTables, year: str | None = None) -> DataFrame:
+    """Every period's verdict on whether its raw inputs are fit to process."""
+    tables = (raw["benefits"], raw["instalments"], raw["job_records"], summaries.population(raw))
+    return ingest_gate(*tables, raw["household_registry"], year)
+
+
+class Journal:
+    """The last stage that each period has finished. It is noted after the stage's files, so it never runs ahead."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._files = warehouse.files
+        self._folder = warehouse.path(_JOURNAL)
+
+    def finished(self, period: str) -> tuple[str, ...]:
+        last = self._files.read_text(f"{self._folder}/{period}")
+        return STAGES[: STAGES.index(last) + 1] if last in STAGES else ()
+
+    def note(self, period: str, stage: str) -> None:
+        self._files.write_text(f"{self._folder}/{period}", stage)
+
+    def published(self) -> list[str]:
+        return [period for period in self._files.names(self._folder) if self.finished(period) == STAGES]
+
+
+class MonthlyJob:
+    """Takes periods through the gate and then through ``STAGES``, never repeating a finished one."""
+
+    def __init__(self, raw: RawTables, warehouse: Warehouse):
+        self._raw = raw
+        self._warehouse = warehouse
+        self._silver = SilverLayer(raw, warehouse)
+        self.journal = Journal(warehouse)
+
+    def run(self, period: str, year: str | None = None, until: str = STAGES[-1], rebuild: bool = False) -> bool:
+        """Bring ``period`` up to the stage ``until``, from the start if ``rebuild``.
+
+        Returns false, having written nothing, if the period does not pass the gate.
+        """
+        if not re.fullmatch(PERIOD_PATTERN, period) or until not in STAGES:
+            raise ConfigurationError(f"need a period as YYYYMM and one of {STAGES}, not {period!r} and {until!r}")
+        finished = () if rebuild else self.journal.finished(period)
+        if not finished and gate(self._raw.within(calendar_of([period], year)), year).where("passed").isEmpty():
+            _log.warning("%s does not pass the ingest gate", period)
+            return False
+        self._advance(period, year, STAGES[len(finished) : STAGES.index(until) + 1])
+        return True
+
+    def backfill(self, limit: int | None = None) -> list[str]:
+        """Publish the unpublished periods in ascending order, at most ``limit``; return those that fail the gate."""
+        open_periods = gate(self._raw).where(~F.col("period").isin(self.journal.published()))
+        verdicts = sorted(open_periods.select("period", "passed").collect())
+        for period in [period for period, passed in verdicts if passed][:limit]:
+            self._advance(period, None, STAGES[len(self.journal.finished(period)) :])
+        return [period for period, passed in verdicts if not passed]
+
+    def status(self, refused: list[str]) -> DataFrame:
+        """A row for each published period, counted from what is stored, and one for each ``refused`` period."""
+        stopped = in_every_period(self._raw.spark.range(1), refused).select(
+            "period", *named(status="'stopped'", n_places="bigint(NULL)", massa_total=money("NULL"))
+        )
+        published = self.journal.published()
+        if not published:
+            return stopped
+        totals = (
+            self._warehouse.read(catalog.PANEL, published)
+            .groupBy("period")
+            .agg(*named(n_places="count(*)", massa_total=money("sum(massa_total)")))
+        )
+        verdicts = self._warehouse.read(catalog.VALIDATION, published).select(
+            "period", *named(status="if(status = 'ok', 'published', 'published_with_warning')")
+        )
+        return verdicts.join(totals, "period").union(stopped)
+
+    def _advance(self, period: str, year: str | None, stages: tuple[str, ...]) -> None:
+        warehouse = self._warehouse
+        for stage in stages:
+            _log.info("%s: %s", period, stage)
+            if stage == "silver":
+                self.journal.note(period, "started")
+                self._silver.build([period], year)
+            elif stage == "panel":
+                gold.publish_panel(warehouse, [period])
+            elif stage == "validation":
+                panel, ledger = (warehouse.read(table, [period]) for table in (catalog.PANEL, catalog.BENEFIT_LEDGER))
+                gold.publish_validation(warehouse, panel, ledger, self._raw["control_totals"])
+            else:
+                gold.publish_site(warehouse, warehouse.read(catalog.PANEL, [period]))
+            self.journal.note(period, stage)

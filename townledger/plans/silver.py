@@ -1,0 +1,150 @@
+"""The per-source layer: each source cleaned, linked and reduced to places, with its reports. No two sources meet here."""
+
+from collections.abc import Collection, Sequence
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from townledger import catalog
+from townledger.errors import ConfigurationError, UnfitInputError
+from townledger.execution import concurrently, materialize
+from townledger.functions import named
+from townledger.operators import benefits, jobs, linkage, reconciliation, welfare
+from townledger.operators.calendar import Calendar, calendar_of, in_every_period, in_periods_of_year
+from townledger.operators.link_review import link_problems
+from townledger.operators.payroll_review import exclusion_funnel
+from townledger.operators.registry import registry_summary
+from townledger.plans import summaries
+from townledger.sources.tables import RawTables
+from townledger.warehouse import Table, Warehouse
+
+SOURCES = ("benefits", "welfare", "registry", "jobs")
+
+Tables = dict[Table, DataFrame]
+
+
+def population_table(raw: RawTables, required: bool = True) -> DataFrame:
+    """Population per year and place. If ``required``, codes in a form that matches no place stop the job."""
+    population = materialize(summaries.population(raw))
+    if required and population.isEmpty():
+        raise UnfitInputError("no population code matches a place")
+    return population
+
+
+def benefit_tables(raw: RawTables, strict: bool = False, use_aliases: bool = True) -> Tables:
+    """The pension job's tables, from one pass over the records. If ``strict``, an unreadable amount stops it."""
+    aliases = raw["place_aliases"] if use_aliases else None
+    names = benefits.tally_names_by_type(raw["benefits"])
+    linked = materialize(linkage.link_benefit_names(names, summaries.dimension(raw), aliases))
+    unreadable = linked.groupBy("period").agg(*named(n_unreadable="sum(n_unreadable)"))
+    if strict:
+        _stop_on_unreadable(unreadable, "benefit amounts")
+    crosswalk = linkage.benefit_crosswalk(linked)
+    return {
+        catalog.BENEFITS: benefits.benefits_by_type(linked),
+        catalog.BENEFIT_CROSSWALK: crosswalk,
+        catalog.BENEFIT_LEDGER: reconciliation.benefit_ledger(benefits.benefits_by_place(linked, "code_place")),
+        catalog.BENEFIT_LINK_PROBLEMS: link_problems(crosswalk, linkage.BENEFIT_CODES),
+        catalog.UNREADABLE_BENEFITS: unreadable,
+    }
+
+
+def welfare_tables(raw: RawTables) -> Tables:
+    """The welfare job's tables: a narrow pass for the place names, then one for families and money."""
+    crosswalk = materialize(summaries.welfare_crosswalk(raw))
+    by_place = materialize(summaries.welfare_by_place(raw, crosswalk))
+    table = welfare.two_bases(by_place)
+    ledger = reconciliation.welfare_ledger(by_place).drop("feed")
+    return {
+        catalog.WELFARE: table,
+        catalog.WELFARE_TOTALS: ledger.join(welfare.national_totals(table), "period", "left"),
+        catalog.WELFARE_LINK_PROBLEMS: link_problems(crosswalk, linkage.WELFARE_CODES),
+    }
+
+
+def registry_tables(raw: RawTables, strict: bool = False, required: bool = True) -> Tables:
+    """The registry job's tables. If ``required``, an empty extract stops it; if ``strict``, an unreadable count."""
+    if required and raw["household_registry"].isEmpty():
+        raise UnfitInputError("the household registry extract is empty; it is usually published late")
+    profile = summaries.households(raw)
+    summary = registry_summary(profile)
+    if strict:
+        _stop_on_unreadable(summary, "registry counts")
+    return {catalog.REGISTRY: profile, catalog.REGISTRY_SUMMARY: summary}
+
+
+def job_tables(raw: RawTables) -> Tables:
+    """The employment job's tables by year, from one pass. A year without a minimum wage stops it."""
+    tally, dimension = materialize(jobs.tally_jobs(raw["job_records"])), summaries.dimension(raw)
+    ledger = reconciliation.job_ledger(tally, dimension).drop("feed").withColumnRenamed("period", "ano")
+    return {
+        catalog.PAYROLL: materialize(jobs.payroll_by_sector(tally, dimension)),
+        catalog.JOB_EXCLUSIONS: exclusion_funnel(tally).join(ledger, "ano", "left"),
+    }
+
+
+def _stop_on_unreadable(counts: DataFrame, what: str) -> None:
+    if first := counts.where("n_unreadable > 0").orderBy("period").first():
+        raise UnfitInputError(f"{first.n_unreadable} unreadable {what} in {first.period}")
+
+
+class SilverLayer:
+    """Builds the per-source tables under their periods. If ``strict``, empty or unreadable input stops a build.
+
+    The yearly sources are reduced once per year and reused for each further month that this object builds.
+    """
+
+    def __init__(self, raw: RawTables, warehouse: Warehouse, strict: bool = False):
+        self._raw = raw
+        self._warehouse = warehouse
+        self._strict = strict
+        self._yearly: dict[tuple[str, frozenset[str]], Tables] = {}
+
+    def build(
+        self,
+        periods: Sequence[str],
+        year: str | None = None,
+        sources: Collection[str] = SOURCES,
+        skip_jobs: bool = False,
+        with_population: bool = True,
+    ) -> list[Table]:
+        """Write the places, their population and the chosen ``sources``; return the tables written.
+
+        Other sources and other periods stay as they are. Nothing is written until every source has been reduced.
+        """
+        if unknown := set(sources) - set(SOURCES):
+            raise ConfigurationError(f"unknown sources {sorted(unknown)}; choose from {', '.join(SOURCES)}")
+        calendar = calendar_of(periods, year)
+        chosen = [source for source in SOURCES if source in sources and not (skip_jobs and source == "jobs")]
+        chosen += ["population"] if with_population else []
+        tables = {catalog.PLACES: in_every_period(summaries.dimension(self._raw), calendar)}
+        for more in concurrently(self._raw.spark, *(partial(self._reduce, source, calendar) for source in chosen)):
+            tables |= more
+        self._warehouse.write_all(tables, periods)
+        return list(tables)
+
+    def _reduce(self, source: str, calendar: Calendar) -> Tables:
+        raw = self._raw.within(calendar)
+        if source == "benefits":
+            return benefit_tables(raw, self._strict)
+        if source == "welfare":
+            return welfare_tables(raw)
+        if source == "registry":
+            return registry_tables(raw, self._strict, required=self._strict)
+        key = (source, frozenset(calendar.values()))
+        if key not in self._yearly:
+            self._yearly[key] = (
+                job_tables(raw) if source == "jobs" else {catalog.POPULATION: population_table(raw, self._strict)}
+            )
+        return {table: in_periods_of_year(rows, calendar) for table, rows in self._yearly[key].items()}
+
+    def inventory(self, period: str) -> DataFrame:
+        """The rows and places that each per-source table now stored for ``period`` holds."""
+        counts = []
+        for table in catalog.SILVER:
+            if table == catalog.PLACES or self._warehouse.has(table, period):
+                rows = self._warehouse.read(table, [period])
+                n_places = "count(DISTINCT cod_ibge)" if "cod_ibge" in rows.columns else "0L"
+                counts.append(rows.agg(*named(table_name=F.lit(table.name), n_rows="count(*)", n_places=n_places)))
+        return materialize(reduce(DataFrame.union, counts))

@@ -1,0 +1,88 @@
+"""Each source reduced to places, and the panel straight from the raw tables, for questions that store nothing."""
+
+from pyspark.sql import DataFrame
+
+from townledger.execution import concurrently, materialize
+from townledger.operators import benefits, jobs, linkage, places, registry, welfare
+from townledger.operators.calendar import calendar_of, in_every_period, in_periods_of_year, periods_in
+from townledger.operators.panel import assemble_panel, with_indicators
+from townledger.sources.tables import RawTables
+
+
+def payment_periods(raw: RawTables) -> list[str]:
+    """The periods that have benefits or instalments."""
+    return periods_in(benefits.read_amounts(raw["benefits"]), welfare.clean_instalments(raw["instalments"]))
+
+
+def dimension(raw: RawTables) -> DataFrame:
+    return places.place_dimension(raw["places"])
+
+
+def population(raw: RawTables) -> DataFrame:
+    return places.population_by_place(raw["population"], dimension(raw))
+
+
+def households(raw: RawTables) -> DataFrame:
+    return registry.household_profile(raw["household_registry"], dimension(raw))
+
+
+def payroll(raw: RawTables) -> DataFrame:
+    return jobs.payroll_by_sector(jobs.tally_jobs(raw["job_records"]), dimension(raw))
+
+
+def linked_benefits(raw: RawTables) -> DataFrame:
+    """The benefit totals per place name, each name with its link."""
+    names = benefits.tally_names(benefits.tally_labels(raw["benefits"]))
+    return linkage.link_benefit_names(names, dimension(raw), raw["place_aliases"])
+
+
+def benefit_crosswalk(raw: RawTables) -> DataFrame:
+    return materialize(linkage.benefit_crosswalk(linked_benefits(raw)))
+
+
+def benefits_by_place(raw: RawTables) -> DataFrame:
+    return benefits.benefits_by_place(linked_benefits(raw), "code_place")
+
+
+def welfare_names(raw: RawTables) -> DataFrame:
+    return welfare.tally_names(welfare.clean_instalments(raw["instalments"]))
+
+
+def welfare_crosswalk(raw: RawTables) -> DataFrame:
+    names = welfare_names(raw).select(linkage.WELFARE_CODES.name_key)
+    return linkage.link_welfare_names(names, dimension(raw), raw["place_aliases"])
+
+
+def welfare_by_place(raw: RawTables, crosswalk: DataFrame | None = None) -> DataFrame:
+    codes = linkage.code_places(welfare_crosswalk(raw) if crosswalk is None else crosswalk, linkage.WELFARE_CODES)
+    return welfare.welfare_by_place(welfare.clean_instalments(raw["instalments"]), codes)
+
+
+class IncomeSources:
+    """The three record tables, reduced side by side and checkpointed. No later step reads a record again."""
+
+    def __init__(self, raw: RawTables):
+        self._raw = raw
+        self.welfare, self.benefits, self.payroll = concurrently(
+            raw.spark,
+            lambda: materialize(welfare_by_place(raw)),
+            lambda: materialize(benefits_by_place(raw)),
+            lambda: materialize(payroll(raw)),
+        )
+
+    def assemble(self, with_population: bool = False, with_registry: bool = False) -> DataFrame:
+        """A row for every place in every period that has benefits or instalments."""
+        calendar = calendar_of(periods_in(self.benefits, self.welfare))
+        return assemble_panel(
+            in_every_period(dimension(self._raw), calendar),
+            jobs.hybrid_payroll(in_periods_of_year(self.payroll, calendar), by="period"),
+            self.benefits,
+            self.welfare,
+            in_periods_of_year(population(self._raw), calendar) if with_population else None,
+            households(self._raw) if with_registry else None,
+        )
+
+
+def income_panel(raw: RawTables, with_population: bool = False, with_registry: bool = False) -> DataFrame:
+    """The panel with its indicators. Population and registry are read only for questions that need them."""
+    return with_indicators(IncomeSources(raw).assemble(with_population, with_registry))

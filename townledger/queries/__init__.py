@@ -1,0 +1,5 @@
+"""Ready-made questions. Each takes a session and the folder of raw tables, and returns a DataFrame.
+
+Those that store something also take ``output_dir``, the warehouse to write to; by default, a new folder under
+``spark.checkpoint.dir``. The SQL in ``sql/`` states the same results independently, for the tests.
+"""

@@ -1,0 +1,46 @@
+"""What the cleaning rules make of the raw text."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from townledger.functions import named
+from townledger.functions.text import bare_key, full_key, short_key
+from townledger.operators import jobs
+from townledger.operators.benefits import place_labels
+from townledger.operators.distributions import amount_spellings
+from townledger.operators.welfare import clean_instalments
+from townledger.sources.tables import RawTables
+
+
+def clean_locale_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct amount text of the two payment feeds, with what it reads as; null if it cannot be read."""
+    raw = RawTables(spark, data_dir)
+    return amount_spellings(raw["benefits"], raw["instalments"])
+
+
+def filter_active_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned jobs that were held on 31 December and not abandoned."""
+    active = jobs.active_jobs(RawTables(spark, data_dir)["job_records"])
+    return active.select("ano", "cod_mun6", "nat_jur", "remun_dez", "remun_med")
+
+
+def classify_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employer legal form as private, public or unknown, and the public ones by level of government."""
+    return jobs.employer_classes(RawTables(spark, data_dir)["job_records"])
+
+
+def split_place_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pension agency's residence labels, split into code, state and name, with the malformed ones flagged."""
+    return place_labels(RawTables(spark, data_dir)["benefits"])
+
+
+def build_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place name of every source, with the three keys on which names are matched."""
+    raw = RawTables(spark, data_dir)
+    names = (
+        raw["places"]
+        .select("nome")
+        .union(place_labels(raw["benefits"]).select("nome_inss"))
+        .union(clean_instalments(raw["instalments"]).select("municipio"))
+    )
+    keys = named(full_key=full_key("nome"), short_key=short_key("nome"), bare_key=bare_key("nome"))
+    return names.dropna().distinct().select("nome", *keys)

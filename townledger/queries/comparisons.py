@@ -1,0 +1,77 @@
+"""Findings drawn from the panel, and answers to readers' questions about it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from townledger.execution import materialize
+from townledger.operators import dominance, peers, search
+from townledger.operators.panel import with_indicators
+from townledger.plans import summaries
+from townledger.sources.tables import RawTables
+
+
+def _panel(spark: SparkSession, data_dir: str, with_population: bool = False) -> DataFrame:
+    return summaries.income_panel(RawTables(spark, data_dir), with_population)
+
+
+def transfers_exceed_wages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By size band, in how many places pensions plus welfare exceed private wages."""
+    return dominance.transfers_exceed_wages(_panel(spark, data_dir, with_population=True))
+
+
+def local_payroll_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By region, in how many places the town hall's payroll is the largest single source of income."""
+    return dominance.local_payroll_leads(_panel(spark, data_dir))
+
+
+def dominant_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line that brings each place the most money, and its lead over the next."""
+    return dominance.dominant_line(_panel(spark, data_dir))
+
+
+def rank_lines_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's four lines in order of share."""
+    return dominance.rank_lines(_panel(spark, data_dir))
+
+
+def composition_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which line dominates each place, how strongly, and towards which neighbouring line it leans."""
+    return dominance.composition_features(_panel(spark, data_dir))
+
+
+def dominance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many places each line dominates in the country, each region and each state."""
+    return dominance.dominance_distribution(_panel(spark, data_dir))
+
+
+def method_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How totals and dominant lines move between December-only, annual-mean and hybrid public payroll."""
+    sources = summaries.IncomeSources(RawTables(spark, data_dir))
+    return dominance.method_sensitivity(with_indicators(sources.assemble()), sources.payroll)
+
+
+def national_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every place and line, the percentage of the country's places with a lower share."""
+    return peers.national_percentile(_panel(spark, data_dir))
+
+
+def exposure_by_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each size band, the 50 places most exposed to each line and to the town hall's payroll."""
+    return peers.exposure_by_size_band(_panel(spark, data_dir, with_population=True))
+
+
+def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reader's question: the chosen place's peers, their median share, and its percentile among them."""
+    panel = materialize(_panel(spark, data_dir, with_population=True))
+    return peers.peer_comparison(panel, RawTables(spark, data_dir)["place_lookups"])
+
+
+def exposure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reader's question: the peers most exposed to a line, with the chosen place always in view."""
+    panel = materialize(_panel(spark, data_dir, with_population=True))
+    return peers.exposure_ranking(panel, RawTables(spark, data_dir)["place_lookups"])
+
+
+def search_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to eight places for each typed term, ignoring case and accents; prefix hits and larger places first."""
+    raw = RawTables(spark, data_dir)
+    return search.search_places(raw["place_lookups"], summaries.dimension(raw), summaries.population(raw))

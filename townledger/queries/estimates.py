@@ -1,0 +1,61 @@
+"""Sketches and fitted models."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from townledger import catalog
+from townledger.execution import concurrently, materialize
+from townledger.operators import distributions, models
+from townledger.operators.welfare import clean_instalments
+from townledger.plans import summaries
+from townledger.sources.tables import JOB_TRAITS, RawTables
+from townledger.warehouse import Warehouse
+
+
+def approx_welfare_families(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimated distinct families by state and period and across them, merged from stored sketches."""
+    sketches = distributions.family_sketches(clean_instalments(RawTables(spark, data_dir)["instalments"]))
+    stored = Warehouse(spark, output_dir).store({catalog.FAMILY_SKETCHES: sketches})
+    return distributions.families_across(stored)
+
+
+def approx_wage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated percentiles of December pay by state and sector, to set beside the band-trimmed mean."""
+    raw = RawTables(spark, data_dir)
+    return distributions.wage_quantiles(raw["job_records"], summaries.dimension(raw))
+
+
+def frequent_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts that make up at least 0.2% of a feed's payments in a period."""
+    raw = RawTables(spark, data_dir)
+    return distributions.frequent_amounts(raw["benefits"], raw["instalments"])
+
+
+def impute_december_pay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predicted December pay for the latest year's public jobs, learned from the traits of earlier years' jobs."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
+    [(latest,)] = raw["job_records"].select("ano").distinct().agg(F.max("ano")).collect()
+    jobs = models.jobs_with_traits(raw["job_records"], summaries.dimension(raw))
+    model = models.fit_pay_model(jobs.where(F.col("ano") < latest))
+    public_jobs = jobs.where((F.col("ano") == latest) & (F.col("setor") == "publico"))
+    shown = ["ano", "cod_mun6", "nat_jur", *JOB_TRAITS, "remun_dez", "predicted_pay"]
+
+    def predict() -> DataFrame:
+        predicted = materialize(models.predict_pay(public_jobs, model).select(shown))
+        warehouse.write(catalog.PAY_MODEL_ERROR, models.pay_error(predicted))
+        return predicted
+
+    def save() -> None:
+        if model is not None:
+            model.write().overwrite().save(warehouse.path(catalog.PAY_MODEL))
+
+    return concurrently(spark, predict, save)[0]
+
+
+def composition_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Places grouped into five contrasting income profiles, learned from their four shares."""
+    shares = materialize(models.income_shares(summaries.income_panel(RawTables(spark, data_dir))))
+    centres = models.fit_profiles(shares)
+    assigned = models.assign_profiles(shares, centres)
+    Warehouse(spark, output_dir).write(catalog.PROFILE_CENTRES, models.profile_sizes(assigned, centres))
+    return assigned

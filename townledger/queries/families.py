@@ -1,0 +1,33 @@
+"""Welfare families across months and places."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from townledger.operators import welfare
+from townledger.operators.registry import headcount_check
+from townledger.plans import summaries
+from townledger.sources.tables import RawTables
+
+
+def _instalments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return welfare.clean_instalments(RawTables(spark, data_dir)["instalments"])
+
+
+def arrears_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period's payments by how many months late they are, which explains the gap between the two bases."""
+    return welfare.arrears_profile(_instalments(spark, data_dir))
+
+
+def recipient_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, the families that stayed, joined, moved or left since the period before."""
+    return welfare.recipient_turnover(_instalments(spark, data_dir))
+
+
+def multiple_instalment_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families with several instalments for one month; those paid in two locations count twice in place totals."""
+    return welfare.multiple_instalment_families(_instalments(spark, data_dir))
+
+
+def welfare_headcount_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far an estimate of people from paid families falls from the published headcount."""
+    raw = RawTables(spark, data_dir)
+    return headcount_check(welfare.two_bases(summaries.welfare_by_place(raw)), summaries.households(raw))

@@ -1,0 +1,82 @@
+"""From deliveries of published files to records."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from townledger import catalog
+from townledger.execution import materialize
+from townledger.functions import named
+from townledger.functions.amounts import from_cents, locale_cents, point_cents
+from townledger.operators.panel import long_panel
+from townledger.operators.registry import registry_figures
+from townledger.plans import bronze, gold, summaries
+from townledger.plans.silver import SilverLayer
+from townledger.sources import feeds
+from townledger.sources.tables import INSTALMENT_FIELDS, RawTables
+from townledger.warehouse import Warehouse
+
+
+def _read_feed(spark: SparkSession, data_dir: str, output_dir: str | None, feed: str) -> DataFrame:
+    return bronze.read_feed(RawTables(spark, data_dir)["landed_files"], feed, Warehouse(spark, output_dir))
+
+
+def bronze_land_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False) -> DataFrame:
+    """Keep a faithful copy of each published file, and tell what became of every delivery."""
+    log = bronze.land(RawTables(spark, data_dir)["landed_files"], Warehouse(spark, output_dir), force)
+    return log.drop("path", "copied")
+
+
+def read_benefit_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The records of all zipped benefit files, with malformed lines and unusable deliveries set aside."""
+    records = _read_feed(spark, data_dir, output_dir, "benefits").withColumn("cents", locale_cents("vl_liquido"))
+    return records.withColumn("valor", from_cents("cents")).select(
+        *("file_id", "member_name", "line_no", "period"),
+        *("banco", "mun_pagto", "mun_resid", "valor", "especie_cod", "especie_nome"),
+    )
+
+
+def read_instalment_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The records of all zipped welfare files, with malformed lines and unusable deliveries set aside."""
+    records = _read_feed(spark, data_dir, output_dir, "instalments").withColumn("cents", locale_cents("valor"))
+    return records.withColumn("valor", from_cents("cents")).select("file_id", "member_name", "line_no", *INSTALMENT_FIELDS)
+
+
+def resolve_job_headers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Where each job file keeps the six needed fields. Files that lack one are reported with the headers they have."""
+    headers = materialize(feeds.job_headers(RawTables(spark, data_dir)["landed_files"]))
+    unresolved = headers.where("size(missing) > 0").select("file_id", "missing", "headers")
+    Warehouse(spark, output_dir).write(catalog.UNRESOLVED_HEADERS, unresolved)
+    return feeds.job_header_positions(headers)
+
+
+def read_job_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All job files stacked into one table, their columns aligned by meaning and not by position."""
+    pay = ("remun_dez", "remun_med")
+    return (
+        _read_feed(spark, data_dir, output_dir, "jobs")
+        .withColumns({field: point_cents(field) for field in pay})
+        .withColumns({field: from_cents(field) for field in pay})
+        .select("file_id", "line_no", "ano", "municipio", "nat_jur", "ativo", "abandonado", *pay)
+    )
+
+
+def read_population_dbf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The records of all zipped dBASE population tables, but for those marked deleted."""
+    records = _read_feed(spark, data_dir, output_dir, "population")
+    return records.select("file_id", *named(record_no="line_no"), "cod_mun", "ano", "sexo", "idade", "pop")
+
+
+def read_registry_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The rows of the registry extracts whose required counts are all readable."""
+    records = _read_feed(spark, data_dir, output_dir, "registry")
+    return records.select("file_id", "line_no", "period", "codigo_ibge", *named(**registry_figures()))
+
+
+def income_from_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each place's four income lines, from the published files themselves: landed, read, linked and joined."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
+    bronze.ingest(raw["landed_files"], warehouse, ("benefits", "instalments", "jobs"))
+    landed = bronze.with_ingested_records(raw, warehouse)
+    periods = summaries.payment_periods(landed)
+    SilverLayer(landed, warehouse).build(periods, sources=("benefits", "welfare", "jobs"), with_population=False)
+    lines = long_panel(gold.panel_from_silver(warehouse, periods, lines_only=True)).drop("unidade", "por100")
+    return warehouse.store({catalog.INCOME_LINES: lines})

@@ -1,0 +1,83 @@
+"""Place boundaries, and the map of dominant income lines."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from townledger import catalog
+from townledger.execution import concurrently, materialize
+from townledger.operators import boundaries, maps
+from townledger.operators.dominance import dominant_line
+from townledger.operators.mesh import build_mesh
+from townledger.plans import summaries
+from townledger.sources.tables import RawTables
+from townledger.warehouse import Warehouse
+
+
+def _rings(raw: RawTables) -> DataFrame:
+    return boundaries.decode_rings(raw["boundary_shapes"], raw["boundary_arcs"])
+
+
+def _pieces(raw: RawTables) -> DataFrame:
+    return boundaries.ring_pieces(raw["boundary_shapes"], raw["boundary_arcs"])
+
+
+def _beside_dominant_lines(raw: RawTables, geometry: DataFrame) -> list[DataFrame]:
+    """Compute ``geometry`` while the places' dominant lines are being worked out, and return both."""
+    return concurrently(
+        raw.spark, lambda: materialize(geometry), lambda: materialize(dominant_line(summaries.income_panel(raw), "uf"))
+    )
+
+
+def boundary_vertices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The ordered vertices of every place's rings, in degrees. Shapes that cannot be decoded are reported."""
+    raw = RawTables(spark, data_dir)
+    undecodable = boundaries.undecodable_shapes(raw["boundary_shapes"], raw["boundary_arcs"])
+    Warehouse(spark, output_dir).write(catalog.UNDECODABLE_SHAPES, undecodable)
+    return boundaries.ring_vertices(_rings(raw))
+
+
+def representative_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A projected marker point for every shape."""
+    return boundaries.representative_points(_pieces(RawTables(spark, data_dir)))
+
+
+def repair_ring_winding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each shape's area on the sphere, before and after reversing the outer rings of those that are inside out."""
+    checked = materialize(boundaries.check_winding(_rings(RawTables(spark, data_dir))))
+    vertices = boundaries.ring_vertices(boundaries.rewound_rings(checked))
+    Warehouse(spark, output_dir).write(catalog.REWOUND_VERTICES, vertices)
+    return boundaries.winding_report(checked)
+
+
+def simplify_boundary_arcs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The points of each shared border that survive thinning to 0.04 degrees."""
+    thinned = boundaries.simplify_arcs(RawTables(spark, data_dir)["boundary_arcs"])
+    stored = Warehouse(spark, output_dir).store({catalog.SIMPLIFIED_ARCS: thinned})
+    return stored.select(*boundaries.ARC, "n_points", "n_kept", "kept")
+
+
+def build_boundary_mesh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild all rings into compact meshes and publish their arcs and shapes as JSON; return the arcs as read back."""
+    mesh = build_mesh(_rings(RawTables(spark, data_dir)))
+    tables = {catalog.MESH_ARCS: mesh.arcs.drop("kept"), catalog.MESH_SHAPES: mesh.shapes}
+    return Warehouse(spark, output_dir).store(tables)
+
+
+def projected_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scale and offsets that fit each mesh's places with income, and each state's, into the map frame."""
+    raw = RawTables(spark, data_dir)
+    return maps.fit_frames(*_beside_dominant_lines(raw, boundaries.shape_extents(_pieces(raw))))
+
+
+def dominant_line_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the map layer, rings in pixels with their dominant line, and return each shape's size and bounds."""
+    raw = RawTables(spark, data_dir)
+    layer = maps.map_layer(*_beside_dominant_lines(raw, _rings(raw)))
+    return maps.layer_shapes(Warehouse(spark, output_dir).store({catalog.MAP_LAYER: layer}))
+
+
+def dominant_line_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contiguous belts of places that share a dominant line."""
+    raw = RawTables(spark, data_dir)
+    shared = maps.shared_borders(raw["boundary_shapes"], raw["boundary_arcs"], summaries.dimension(raw))
+    borders, dominant = _beside_dominant_lines(raw, shared)
+    return maps.dominant_line_belts(dominant, borders)

@@ -1,0 +1,105 @@
+"""The two crosswalks, and what their maintainer needs to know about them."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from townledger import catalog
+from townledger.execution import concurrently, materialize
+from townledger.operators import link_review, linkage
+from townledger.operators.calendar import periods_in
+from townledger.operators.linkage import BENEFIT_CODES, WELFARE_CODES, CodeScheme
+from townledger.plans import summaries
+from townledger.plans.code_register import CodeRegister
+from townledger.sources.tables import RawTables
+from townledger.warehouse import Warehouse
+
+
+def _for_both_feeds(raw: RawTables, review: Callable[[DataFrame, CodeScheme], DataFrame]) -> DataFrame:
+    benefits, welfare = concurrently(
+        raw.spark,
+        lambda: review(summaries.benefit_crosswalk(raw), BENEFIT_CODES),
+        lambda: review(materialize(summaries.welfare_crosswalk(raw)), WELFARE_CODES),
+    )
+    return benefits.unionByName(welfare)
+
+
+def _benefits_against_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return link_review.benefits_against_population(summaries.benefits_by_place(raw), summaries.population(raw))
+
+
+def benefit_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The pension agency's place codes and cut names, linked to canonical places by position and then by alias."""
+    crosswalk = summaries.benefit_crosswalk(RawTables(spark, data_dir))
+    problems = link_review.link_problems(crosswalk, BENEFIT_CODES)
+    tables = {catalog.BENEFIT_CROSSWALK: crosswalk, catalog.BENEFIT_LINK_PROBLEMS: problems}
+    return Warehouse(spark, output_dir).store(tables)
+
+
+def welfare_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The treasury's place codes, linked by exact name, similar name or alias, with the method and its score."""
+    crosswalk = materialize(summaries.welfare_crosswalk(RawTables(spark, data_dir)))
+    Warehouse(spark, output_dir).write(catalog.WELFARE_LINK_PROBLEMS, link_review.link_problems(crosswalk, WELFARE_CODES))
+    return crosswalk
+
+
+def link_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For welfare names without an exact match, the unclaimed places of their state that resemble them."""
+    raw = RawTables(spark, data_dir)
+    names, dimension = summaries.welfare_names(raw).select(WELFARE_CODES.name_key), summaries.dimension(raw)
+    exact = materialize(linkage.link_by_exact_name(names, dimension, WELFARE_CODES))
+    return linkage.similar_places(exact, dimension, WELFARE_CODES)
+
+
+def link_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The similarity links settled so that no two codes share a place, and the codes that this displaces."""
+    return link_review.one_to_one_links(link_by_similarity(spark, data_dir))
+
+
+def link_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What linking left over in each feed: names without a place, and places that no name claims."""
+    raw = RawTables(spark, data_dir)
+    dimension = summaries.dimension(raw)
+    return _for_both_feeds(raw, lambda crosswalk, scheme: link_review.link_residuals(crosswalk, dimension, scheme))
+
+
+def crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and period: the match rate, links per tier, conflicting codes and shared places."""
+    return _for_both_feeds(RawTables(spark, data_dir), link_review.crosswalk_audit)
+
+
+def weakest_fuzzy_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period's five least certain similarity links, with the money that rides on them."""
+    raw = RawTables(spark, data_dir)
+    dimension = summaries.dimension(raw)
+    crosswalk = linkage.link_welfare_names(summaries.welfare_names(raw), dimension, raw["place_aliases"])
+    return link_review.weakest_links(crosswalk, dimension).select(
+        "period", "rank_no", "uf", "siafi", "municipio", "cod_ibge", "nome", "sim", "n_instalments", "valor"
+    )
+
+
+def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate alias entries: the three free places nearest to each unlinked benefit name."""
+    raw = RawTables(spark, data_dir)
+    return link_review.alias_suggestions(summaries.benefit_crosswalk(raw), summaries.dimension(raw))
+
+
+def crosswalk_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The register of benefit codes after merging every period in order, the last twice as a retried job would."""
+    crosswalk = summaries.benefit_crosswalk(RawTables(spark, data_dir))
+    register = CodeRegister(Warehouse(spark, output_dir))
+    periods = periods_in(crosswalk)
+    for period in periods + periods[-1:]:
+        register.merge(crosswalk, period)
+    return register.read()
+
+
+def link_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period, how closely linked benefits follow population; swapped links would break the correlation."""
+    return link_review.link_plausibility(_benefits_against_population(spark, data_dir))
+
+
+def link_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's benefits against what its population predicts, flagging links that are probably wrong."""
+    return link_review.link_outliers(_benefits_against_population(spark, data_dir))

@@ -1,0 +1,118 @@
+"""The income panel, and the runs that build, check and publish it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from townledger import catalog
+from townledger.execution import materialize
+from townledger.operators import dominance, panel, site
+from townledger.operators.calendar import calendar_of, in_every_period, in_periods_of_year
+from townledger.operators.reconciliation import benefit_ledger
+from townledger.plans import gold, summaries
+from townledger.plans.monthly import MonthlyJob
+from townledger.plans.silver import SilverLayer
+from townledger.sources.tables import RawTables
+from townledger.warehouse import Warehouse
+
+_COMPOSITION_SCHEMA = (
+    "linha string, period string, unidade string, n bigint, massa decimal(18,2), part double, n_places bigint"
+)
+
+
+def _full_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.income_panel(RawTables(spark, data_dir), with_population=True, with_registry=True)
+
+
+def assemble_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five source summaries joined to the list of places, so that every place appears in every period."""
+    return summaries.IncomeSources(RawTables(spark, data_dir)).assemble(with_population=True, with_registry=True)
+
+
+def line_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel in long form: each line's share, mean and rate per 100 adults, beside the place's total."""
+    place, totals = ("uf", "regiao", "pop_total", "porte"), ("massa_total", "massa_per_capita")
+    wide = summaries.income_panel(RawTables(spark, data_dir), with_population=True)
+    return panel.long_panel(wide, *place, *totals).select(
+        *panel.KEY, "linha", *place, "unidade", "n", "massa", *totals, "part", "medio", "por100"
+    )
+
+
+def composition_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four lines per state, region and country, with shares, means and rates recomputed from their parts."""
+    return panel.composition_rollup(summaries.IncomeSources(RawTables(spark, data_dir)).assemble(with_population=True))
+
+
+def gold_income_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The wide panel of all periods, built from stored per-source tables and published as Parquet and CSV."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
+    periods = summaries.payment_periods(raw)
+    SilverLayer(raw, warehouse).build(periods)
+    gold.publish_panel(warehouse, periods)
+    return warehouse.read(catalog.PANEL, periods)
+
+
+def validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each period's checks before publication: totals, coverage, shares adding to one and the official total."""
+    raw = RawTables(spark, data_dir)
+    sources = summaries.IncomeSources(raw)
+    wide = panel.with_indicators(sources.assemble(with_population=True, with_registry=True))
+    ledger = benefit_ledger(sources.benefits)
+    return gold.publish_validation(Warehouse(spark, output_dir), wide, ledger, raw["control_totals"])
+
+
+def publish_place_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The JSON index of places that search and filters run on, as read back. It needs no income figures."""
+    raw = RawTables(spark, data_dir)
+    calendar = calendar_of(summaries.payment_periods(raw))
+    population = in_periods_of_year(summaries.population(raw), calendar)
+    places = in_every_period(summaries.dimension(raw), calendar).join(population, panel.KEY, "left")
+    index = site.place_index(places.withColumn("porte", panel.size_band("pop_total")))
+    return Warehouse(spark, output_dir).store({catalog.PLACE_INDEX: index})
+
+
+def publish_place_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The rounded JSON document of each place, as read back, one row per line."""
+    tables = {catalog.PLACE_DOCUMENTS: site.place_documents(_full_panel(spark, data_dir))}
+    return site.document_lines(Warehouse(spark, output_dir).store(tables))
+
+
+def place_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place's four-line income statement, as display text."""
+    return site.place_statements(site.place_documents(_full_panel(spark, data_dir)))
+
+
+def site_headlines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The front page's figures, computed from the published JSON so that any correction reaches the text."""
+    warehouse = Warehouse(spark, output_dir)
+    gold.publish_site(warehouse, materialize(_full_panel(spark, data_dir)))
+    return site.site_headlines(warehouse.read(catalog.PLACE_INDEX), warehouse.read(catalog.PLACE_DOCUMENTS))
+
+
+def period_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each stored panel against the one before it. Panels are built only if the warehouse has none."""
+    warehouse = Warehouse(spark, output_dir)
+    if not warehouse.has(catalog.PANEL):
+        warehouse.write(catalog.PANEL, _full_panel(spark, data_dir))
+    return dominance.period_comparison(warehouse.read(catalog.PANEL))
+
+
+def monthly_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "202512") -> DataFrame:
+    """Publish one period and return its national composition of income; no rows if it fails the gate.
+
+    The run stops after the per-source tables, and a second one takes over from the journal.
+    """
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
+    if not MonthlyJob(raw, warehouse).run(period, until="silver"):
+        return spark.createDataFrame([], _COMPOSITION_SCHEMA)
+    MonthlyJob(raw, warehouse).run(period)
+    return panel.national_composition(warehouse.read(catalog.PANEL, [period]))
+
+
+def backfill_periods_with_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish every period that passes the gate, in order, and tell what became of each.
+
+    The backfill stops after its first period, and a second one takes over from the journal.
+    """
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
+    MonthlyJob(raw, warehouse).backfill(limit=1)
+    resumed = MonthlyJob(raw, warehouse)
+    return resumed.status(refused=resumed.backfill())

@@ -1,0 +1,81 @@
+"""The per-source jobs, each on its own over all periods, and the layer that runs a choice of them for one."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from townledger import catalog
+from townledger.functions import named
+from townledger.functions.amounts import money
+from townledger.operators import jobs
+from townledger.operators.calendar import calendar_of, periods_in
+from townledger.plans import silver, summaries
+from townledger.sources.tables import RawTables
+from townledger.warehouse import Warehouse
+
+
+def place_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The official list of places, flattened to code, name, state and region."""
+    dimension = summaries.dimension(RawTables(spark, data_dir))
+    return Warehouse(spark, output_dir).store({catalog.PLACE_LIST: dimension})
+
+
+def population_by_place(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Residents and adults per year and place: the denominators of the panel."""
+    table = catalog.POPULATION.yearly()
+    return Warehouse(spark, output_dir).store({table: silver.population_table(RawTables(spark, data_dir))})
+
+
+def benefits_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Benefits and their amount per period, place of residence and type."""
+    tables = silver.benefit_tables(RawTables(spark, data_dir), strict)
+    return Warehouse(spark, output_dir).store(tables)
+
+
+def welfare_two_bases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Welfare families and money per period and place: for the month itself, and as paid in it with arrears."""
+    return Warehouse(spark, output_dir).store(silver.welfare_tables(RawTables(spark, data_dir)))
+
+
+def household_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Registered families and people per period and place, with mean family sizes."""
+    tables = silver.registry_tables(RawTables(spark, data_dir), strict)
+    return Warehouse(spark, output_dir).store(tables)
+
+
+def payroll_by_sector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Jobs, payroll and the base of the mean wage per year, place, sector and level of government."""
+    tables = {table.yearly(): rows for table, rows in silver.job_tables(RawTables(spark, data_dir)).items()}
+    return Warehouse(spark, output_dir).store(tables)
+
+
+def hybrid_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two wage lines per year and place, public jobs without December pay counting with their annual mean."""
+    return jobs.hybrid_payroll(summaries.payroll(RawTables(spark, data_dir)))
+
+
+def silver_run_selected_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "202512"
+) -> DataFrame:
+    """Build a period in two runs, as when its sources arrive apart, and list the stored tables after each."""
+    layer = silver.SilverLayer(RawTables(spark, data_dir), Warehouse(spark, output_dir))
+
+    def run(run_no: int, *sources: str) -> DataFrame:
+        written = [table.name for table in layer.build([period], sources=sources)]
+        stored = layer.inventory(period)
+        return stored.select(F.lit(run_no).alias("run_no"), "*", F.col("table_name").isin(written).alias("written"))
+
+    return run(1, "benefits", "registry").union(run(2, "welfare", "jobs"))
+
+
+def rerun_period_with_aliases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all benefits without aliases, then rerun only the latest period with them; return the stored totals.
+
+    The rerun happens twice, since it must replace its period whole however often it is repeated.
+    """
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
+    warehouse.write_all(silver.benefit_tables(raw, use_aliases=False))
+    latest = periods_in(warehouse.read(catalog.BENEFIT_LEDGER))[-1:]
+    for _ in range(2):
+        warehouse.write_all(silver.benefit_tables(raw.within(calendar_of(latest))), latest)
+    stored = warehouse.read(catalog.BENEFITS).groupBy("period", "cod_ibge")
+    return stored.agg(*named(n_types="count(*)", qtde="sum(qtde)", valor=money("sum(valor)")))

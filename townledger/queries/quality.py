@@ -1,0 +1,82 @@
+"""Whether the inputs are fit, whether money is conserved, and how much the method's choices matter."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from townledger import catalog
+from townledger.operators import distributions, payment_places, payroll_review, reconciliation
+from townledger.operators.jobs import tally_jobs
+from townledger.plans import monthly, summaries
+from townledger.sources.tables import RawTables
+from townledger.warehouse import Warehouse
+
+
+def ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each period's raw inputs are fit to process, with the counts behind the verdict."""
+    return monthly.gate(RawTables(spark, data_dir))
+
+
+def unallocated_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The records and money of each source that reach no place, beside the grand totals."""
+    raw = RawTables(spark, data_dir)
+    ledger = (
+        reconciliation.benefit_ledger(summaries.benefits_by_place(raw))
+        .union(reconciliation.welfare_ledger(summaries.welfare_by_place(raw)))
+        .union(reconciliation.job_ledger(tally_jobs(raw["job_records"]), summaries.dimension(raw)))
+    )
+    return Warehouse(spark, output_dir).store({catalog.LEDGER: ledger})
+
+
+def reconcile_control_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocated plus unallocated benefits against the agency's official total, warning beyond 1%."""
+    raw = RawTables(spark, data_dir)
+    ledger = reconciliation.benefit_ledger(summaries.benefits_by_place(raw))
+    return reconciliation.reconcile_control_total(ledger, raw["control_totals"])
+
+
+def reconcile_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benefit records against the official figures type by type, to locate a discrepancy."""
+    raw = RawTables(spark, data_dir)
+    return reconciliation.reconcile_by_category(raw["benefits"], raw["control_totals"])
+
+
+def exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many job records each rule removes or sets aside, from the raw register to the mean's base."""
+    return payroll_review.exclusion_funnel(tally_jobs(RawTables(spark, data_dir)["job_records"]))
+
+
+def payroll_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often December pay is missing in each sector and level, and how often the annual mean can stand in."""
+    return payroll_review.payroll_completeness(tally_jobs(RawTables(spark, data_dir)["job_records"]))
+
+
+def public_payroll_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's reported public payroll against jobs times mean pay, to find where it is only a floor."""
+    return payroll_review.public_payroll_shortfall(summaries.payroll(RawTables(spark, data_dir)))
+
+
+def wage_mean_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the mean wage moves as abandoned, unpaid and out-of-band jobs leave its base."""
+    raw = RawTables(spark, data_dir)
+    return payroll_review.wage_mean_sensitivity(tally_jobs(raw["job_records"]), summaries.dimension(raw))
+
+
+def modal_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commonest benefit amount, which confirms the minimum wage, and each region's commonest public legal form."""
+    raw = RawTables(spark, data_dir)
+    return distributions.modal_values(raw["benefits"], raw["job_records"], summaries.dimension(raw))
+
+
+def location_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a benefit is paid somewhere other than where its holder lives."""
+    return payment_places.location_mismatch(RawTables(spark, data_dir)["benefits"])
+
+
+def payment_place_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each place would gain or lose if benefits were counted where paid and not where their holders live."""
+    raw = RawTables(spark, data_dir)
+    return payment_places.payment_place_bias(raw["benefits"], summaries.dimension(raw), raw["place_aliases"])
+
+
+def payment_hub_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The banking hub at which each place's chain of benefit payments ends, and the size of its catchment."""
+    return payment_places.payment_hub_catchments(RawTables(spark, data_dir)["benefits"])

@@ -1,0 +1,46 @@
+"""A summary table that is updated in place, safely, on plain Parquet."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from townledger.execution import materialize
+from townledger.filesystem import FileSystem
+
+_COMMITTED = "_committed"
+
+
+class SnapshotTable:
+    """Each change writes a new numbered folder, and the highest committed one is the table.
+
+    A change that fails half-way is invisible, and the next attempt writes over it. Earlier snapshots stay as
+    history. Every change copies the table, so this suits summaries, not records.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+        self._files = FileSystem(spark, folder)
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first change."""
+        version = self._current_version()
+        if version == 0:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(self._path(version))
+
+    def replace(self, rows: DataFrame) -> None:
+        path = self._path(self._current_version() + 1)
+        rows.hint("rebalance").write.mode("overwrite").parquet(path)
+        self._files.write_text(f"{path}/{_COMMITTED}", "")
+
+    def upsert(self, changes: DataFrame, key: list[str]) -> None:
+        """Put ``changes`` in place of the rows that share their ``key``. Doing so twice changes nothing."""
+        changes = materialize(changes)
+        self.replace(self.read().join(changes, key, "left_anti").unionByName(changes))
+
+    def _current_version(self) -> int:
+        versions = sorted((int(name) for name in self._files.names(self._folder) if name.isdigit()), reverse=True)
+        return next((version for version in versions if self._files.exists(f"{self._path(version)}/{_COMMITTED}")), 0)
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:08d}"

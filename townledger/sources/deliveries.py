@@ -1,0 +1,67 @@
+"""Deliveries of published files, and access to their bytes from inside a task.
+
+A delivery has ``file_id, feed, competencia, file_name, landed_at, declared_bytes`` and either its bytes, in
+``content``, or a ``path`` and ``n_bytes``. Files given by path are streamed and may have any size.
+"""
+
+import io
+import re
+from typing import BinaryIO
+from urllib.parse import quote
+
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from townledger.functions import named
+
+# Hadoop's URI schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+_QUALIFIED_PATH = re.compile(r"(?s)([a-z0-9]+):(?://([^/]*))?(.*)")
+
+
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under ``<folder>/<feed>/<period>/`` as deliveries. Only the listing is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    parts = F.split("path", "/")
+    return files.select(
+        *named(
+            file_id=F.xxhash64("path", "modificationTime"),
+            feed=F.element_at(parts, -3),
+            competencia=F.element_at(parts, -2),
+            file_name=F.element_at(parts, -1),
+            landed_at="CAST(modificationTime AS timestamp_ntz)",
+            declared_bytes="length",
+            n_bytes="length",
+        ),
+        "path",
+    )
+
+
+def describe(deliveries: DataFrame) -> DataFrame:
+    """Bring deliveries of either kind to one shape, with ``period``, ``is_sized`` and ``is_complete``."""
+    if "content" in deliveries.columns:
+        absent = {"path": F.lit(None).cast("string"), "n_bytes": F.length("content").cast("bigint")}
+    else:
+        absent = {"content": F.lit(None).cast("binary")}
+    flags = {
+        "period": F.col("competencia"),
+        "is_sized": F.expr("coalesce(declared_bytes, 0) != 0"),
+        "is_complete": F.expr("coalesce(declared_bytes, 0) IN (0, n_bytes)"),
+    }
+    return deliveries.withColumns(absent).withColumns(flags)
+
+
+def locate(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for a path with a scheme. Python workers have no Hadoop client."""
+    scheme, authority, path = _QUALIFIED_PATH.fullmatch(qualified_path).groups("")
+    return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+
+
+def open_delivery(delivery: dict) -> BinaryIO:
+    """A seekable stream of the bytes of one described delivery."""
+    if delivery["content"] is not None:
+        return io.BytesIO(delivery["content"])
+    files, path = locate(delivery["path"])
+    return io.BufferedReader(files.open_input_file(path))

@@ -1,0 +1,127 @@
+"""The raw tables and their declared schemas. Codes are text throughout, because leading zeros matter."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The fields of the agencies' files, in file order.
+BENEFIT_FIELDS = (
+    "despacho",
+    "sexo",
+    "clientela",
+    "tipo_benef",
+    "uf",
+    "meio_pagto",
+    "banco",
+    "mun_pagto",
+    "mun_resid",
+    "vl_liquido",
+    "ramo_ativ",
+    "dt_ini_valid",
+    "especie_cod",
+    "especie_nome",
+)
+INSTALMENT_FIELDS = (
+    "mes_competencia",
+    "mes_referencia",
+    "uf",
+    "cod_siafi",
+    "nome_municipio",
+    "cpf",
+    "nis",
+    "nome",
+    "valor",
+)
+JOB_FIELDS = ("municipio", "nat_jur", "ativo", "abandonado", "remun_dez", "remun_med")
+JOB_TRAITS = ("ocupacao", "escolaridade", "idade", "horas")
+
+# The household registry's fields, by the name they have in the panel's tables.
+REGISTRY_FIELDS = {
+    "codigo_ibge": "codigo_ibge",
+    "familias": "cadun_qtd_familias_cadastradas_i",
+    "pessoas": "cadun_qtd_pessoas_cadastradas_i",
+    "pessoas_pbf": "cadunico_tot_pes_pbf_i",
+    "media_pessoas_pbf": "pbf_media_pessoas_benef_f",
+}
+
+STATE_NODE = "struct<sigla: string, regiao: struct<sigla: string>>"
+
+
+def text_schema(*names: str) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
+
+SCHEMAS = {
+    "job_records": text_schema("ano", "arquivo", *JOB_FIELDS, *JOB_TRAITS),
+    "benefits": text_schema("competencia", *BENEFIT_FIELDS),
+    "instalments": text_schema(*INSTALMENT_FIELDS),
+    "household_registry": text_schema("competencia", *REGISTRY_FIELDS.values()),
+    "population": "cod_mun string, ano string, sexo string, idade int, pop int",
+    "places": (
+        f"id string, nome string, microrregiao struct<nome: string, mesorregiao: struct<nome: string, uf: {STATE_NODE}>>,"
+        f" regiao_imediata struct<nome: string, regiao_intermediaria: struct<nome: string, uf: {STATE_NODE}>>"
+    ),
+    "place_aliases": text_schema("feed", "uf", "nome", "cod_ibge"),
+    "control_totals": "sheet_id bigint, competencia string, row_no int, especie string, quantidade string, valor string",
+    "landed_files": (
+        "file_id bigint, feed string, competencia string, file_name string, landed_at timestamp_ntz,"
+        " declared_bytes bigint, content binary"
+    ),
+    "boundary_arcs": (
+        "mesh_id bigint, arc_no int, deltas array<array<int>>,"
+        " scale_x double, scale_y double, translate_x double, translate_y double"
+    ),
+    "boundary_shapes": "mesh_id bigint, cod_ibge string, shape_type string, arcs string",
+    "place_lookups": (
+        "lookup_id bigint, competencia string, termo string, cod_ibge string, linha string, escopo string,"
+        " porte string, foco string, expandido boolean"
+    ),
+}
+
+_PERIOD_COLUMNS = {
+    "benefits": "competencia",
+    "instalments": "mes_competencia",
+    "household_registry": "competencia",
+    "control_totals": "competencia",
+    "landed_files": "competencia",
+}
+_YEARLY_TABLES = ("job_records", "population")
+
+
+class RawTables:
+    """The raw tables by name: ``<folder>/<name>.parquet``, unless ``given`` holds a DataFrame in its place.
+
+    A ``calendar`` maps periods to the years whose jobs and population go with them; with one, every dated
+    table is filtered to it at the scan.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        given: Mapping[str, DataFrame] | None = None,
+        calendar: Mapping[str, str] | None = None,
+    ):
+        self.spark = spark
+        self._folder = folder
+        self._opened = dict(given or {})
+        self._calendar = calendar
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            if self._folder is None:
+                raise KeyError(f"table {name} was not given, and there is no folder to read it from")
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        rows = self._opened[name]
+        if self._calendar is not None and name in _PERIOD_COLUMNS:
+            return rows.where(F.col(_PERIOD_COLUMNS[name]).isin(list(self._calendar)))
+        if self._calendar is not None and name in _YEARLY_TABLES:
+            return rows.where(F.col("ano").isin(list(self._calendar.values())))
+        return rows
+
+    def within(self, calendar: Mapping[str, str]) -> "RawTables":
+        return RawTables(self.spark, self._folder, self._opened, calendar)
+
+    def replacing(self, **tables: DataFrame) -> "RawTables":
+        return RawTables(self.spark, self._folder, {**self._opened, **tables}, self._calendar)

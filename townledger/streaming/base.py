@@ -1,0 +1,51 @@
+"""What the streaming jobs share: a folder of arriving Parquet files, a checkpoint, and a stored table of totals."""
+
+from abc import ABC, abstractmethod
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from townledger.snapshots import SnapshotTable
+from townledger.sources.tables import SCHEMAS
+
+
+class StreamJob(ABC):
+    """A job whose state and output all live under ``folder``; a new object on the same folder carries on.
+
+    Batches store absolute values, never increments, so one that Spark replays after a failure does no harm.
+    """
+
+    source: ClassVar[str]
+    totals_schema: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.totals = SnapshotTable(spark, f"{folder}/totals", self.totals_schema)
+
+    @abstractmethod
+    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's outputs for a stream of the ``source`` table's rows, by the name of their checkpoint."""
+
+    def start(self, inbox: str, files_per_batch: int | None = None, interval: str | None = None) -> list[StreamingQuery]:
+        """Look for new files every ``interval``; without one, stop once the files now in ``inbox`` are done."""
+        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return [
+            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
+            for name, writer in self.writers(reader.parquet(inbox)).items()
+        ]
+
+    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        """Process the files that have not been seen yet, and return the totals."""
+        queries = self.start(inbox, files_per_batch)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+        return self.totals.read()

@@ -1,0 +1,75 @@
+"""Benefit totals kept current, from records or from the zipped files themselves."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from townledger.functions import named
+from townledger.functions.amounts import from_cents, locale_cents, money, money_or_zero
+from townledger.operators.benefits import benefit_type, tally_labels, tally_names
+from townledger.operators.linkage import link_benefit_names
+from townledger.snapshots import SnapshotTable
+from townledger.sources.feeds import accepted, benefit_records
+from townledger.streaming.base import StreamJob
+
+UNALLOCATED = "nao_alocado"
+
+
+class BenefitAllocationStream(StreamJob):
+    """Benefits per period and place.
+
+    A new label changes the size of its block, which can make or break other labels' links. So the state holds
+    totals per label, a few thousand a month, and every batch links them afresh; no record is read twice.
+    """
+
+    source = "benefits"
+    totals_schema = "period string, cod_ibge string, qtde bigint, valor decimal(18,2)"
+
+    def __init__(self, spark: SparkSession, folder: str, dimension: DataFrame, aliases: DataFrame):
+        super().__init__(spark, folder)
+        self._dimension = dimension
+        self._aliases = aliases
+
+    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"totals": tally_labels(arrivals).writeStream.outputMode("complete").foreachBatch(self._store)}
+
+    def _store(self, labels: DataFrame, _batch_id: int) -> None:
+        linked = link_benefit_names(tally_names(labels), self._dimension, self._aliases)
+        places = linked.groupBy("period", F.coalesce("code_place", F.lit(UNALLOCATED)).alias("cod_ibge"))
+        self.totals.replace(places.agg(*named(qtde="sum(qtde)", valor=money_or_zero("sum(valor)"))))
+
+
+class BenefitDeliveryStream(StreamJob):
+    """Benefits per period and type, counting only the latest usable delivery of each file.
+
+    What each such delivery adds is stored, so it can be withdrawn without opening any archive again.
+    """
+
+    source = "landed_files"
+    totals_schema = "period string, especie string, n_files bigint, qtde bigint, valor decimal(18,2)"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.contributions = SnapshotTable(
+            spark,
+            f"{folder}/contributions",
+            "period string, file_name string, landed_at timestamp_ntz, file_id bigint,"
+            " especie string, qtde bigint, valor decimal(18,2)",
+        )
+
+    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"totals": arrivals.where("feed = 'benefits'").writeStream.foreachBatch(self._store)}
+
+    def _store(self, deliveries: DataFrame, _batch_id: int) -> None:
+        arrived = (
+            accepted(benefit_records(deliveries))
+            .withColumn("cents", locale_cents("vl_liquido"))
+            .groupBy("period", "file_id", benefit_type("especie_cod").alias("especie"))
+            .agg(*named(qtde="count(*)", valor=from_cents("coalesce(sum(cents), 0)")))
+            .join(deliveries.select("file_id", "file_name", "landed_at"), "file_id")
+        )
+        latest_first = Window.partitionBy("period", "file_name").orderBy(F.desc("landed_at"), F.desc("file_id"))
+        known = self.contributions.read().unionByName(arrived).withColumn("age", F.rank().over(latest_first))
+        self.contributions.replace(known.where("age = 1").drop("age").distinct())
+        types = self.contributions.read().groupBy("period", "especie")
+        self.totals.replace(types.agg(*named(n_files="count(*)", qtde="sum(qtde)", valor=money("sum(valor)"))))

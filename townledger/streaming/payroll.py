@@ -1,0 +1,43 @@
+"""Private and public payroll per place, built up as the employment register's files arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from townledger.functions import named
+from townledger.functions.amounts import from_cents
+from townledger.functions.ratios import ratio
+from townledger.operators import jobs
+from townledger.operators.places import attach_place
+from townledger.streaming.base import StreamJob
+
+
+class PayrollStream(StreamJob):
+    """Jobs, hybrid amount and mean pay per year, place and sector. The state has a row per place code and sector."""
+
+    source = "job_records"
+    totals_schema = "ano string, cod_ibge string, setor string, n bigint, massa decimal(18,2), medio double"
+
+    def __init__(self, spark: SparkSession, folder: str, dimension: DataFrame):
+        super().__init__(spark, folder)
+        self._dimension = dimension
+
+    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        pay = f"if(setor = 'publico' AND {jobs.NO_DECEMBER_PAY}, mean_cents, december_cents)"
+        running = (
+            jobs.with_wage_band(jobs.with_sector(jobs.active_jobs(arrivals)))
+            .where(jobs.IN_A_WAGE_LINE)
+            .groupBy("ano", "cod_mun6", "setor")
+            .agg(
+                *named(
+                    n="count(*)",
+                    massa=from_cents(f"coalesce(sum({pay}), 0)"),
+                    medio=ratio("sum(december_cents) FILTER (WHERE in_band)", "100 * count_if(in_band)"),
+                )
+            )
+        )
+        return {"totals": running.writeStream.outputMode("update").foreachBatch(self._store)}
+
+    def _store(self, changed: DataFrame, _batch_id: int) -> None:
+        placed = attach_place(changed, self._dimension, "cod_mun6")
+        rows = placed.select(jobs.year_with_minimum_wage(), "cod_ibge", "setor", "n", "massa", "medio")
+        self.totals.upsert(rows, ["ano", "cod_ibge", "setor"])

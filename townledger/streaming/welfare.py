@@ -1,0 +1,66 @@
+"""Each month's welfare families and money, restated as instalments in arrears keep arriving."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from townledger.functions import named
+from townledger.functions.amounts import from_cents
+from townledger.functions.periods import is_period, latest
+from townledger.operators.welfare import clean_instalments
+from townledger.sources.tables import SCHEMAS
+from townledger.streaming.base import StreamJob
+
+_GROUP = ["mes_referencia", "uf", "siafi"]
+
+
+class WelfareRestatementStream(StreamJob):
+    """Families and money per month due and place code, and how much of both came late.
+
+    Families are counted exactly by two marks that each can earn only once: "paid" and "paid on time". The
+    state that remembers the marks is keyed by family, so the largest city spreads over all of its partitions.
+    """
+
+    source = "instalments"
+    totals_schema = (
+        "mes_referencia string, uf string, siafi string, n_families bigint, late_families bigint,"
+        " amount decimal(18,2), late_amount decimal(18,2), last_period string"
+    )
+
+    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        is_dated = is_period("trim(mes_referencia)")
+        payments = (
+            clean_instalments(arrivals.where(is_dated))
+            .fillna("", ["uf", "siafi"])
+            .withColumn("is_late", F.expr("period > mes_referencia"))
+        )
+        earned = F.explode(F.expr("if(is_late, array('paid'), array('paid', 'on_time'))"))
+        marks = payments.where("nis IS NOT NULL").select(*_GROUP, "nis", earned.alias("mark")).dropDuplicates()
+        running = (
+            payments.unionByName(marks, allowMissingColumns=True)
+            .groupBy(*_GROUP)
+            .agg(
+                *named(
+                    n_families="count_if(mark = 'paid')",
+                    late_families="count_if(mark = 'paid') - count_if(mark = 'on_time')",
+                    amount=from_cents("coalesce(sum(cents), 0)"),
+                    late_amount=from_cents("coalesce(sum(cents) FILTER (WHERE is_late), 0)"),
+                    last_period=latest("period"),
+                )
+            )
+        )
+        return {
+            "totals": running.writeStream.outputMode("update").foreachBatch(self._store),
+            "quarantine": arrivals.where(~is_dated).writeStream.format("parquet").option("path", self._quarantine),
+        }
+
+    def quarantined(self) -> DataFrame:
+        """The instalments that name no valid month, as they came."""
+        return self.spark.read.schema(SCHEMAS[self.source]).parquet(self._quarantine)
+
+    @property
+    def _quarantine(self) -> str:
+        return f"{self.folder}/quarantine"
+
+    def _store(self, restated: DataFrame, _batch_id: int) -> None:
+        self.totals.upsert(restated, _GROUP)

@@ -1,0 +1,110 @@
+"""Stored tables: folders partitioned by period, in which a rerun replaces only the periods it builds."""
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from townledger.errors import MissingTableError
+from townledger.execution import concurrently, new_run_folder
+from townledger.filesystem import FileSystem
+
+_FORMAT_OPTIONS = {
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+}
+
+
+@dataclass(frozen=True)
+class Table:
+    """Where and how a table is stored.
+
+    ``by`` is the column, a month or a year, that names its partitions; ``None`` for a table written whole.
+    ``outcomes`` lists the values of an ``outcome`` column that splits each partition further.
+    """
+
+    folder: str
+    by: str | None = "period"
+    format: str = "parquet"
+    outcomes: tuple[str, ...] = ()
+
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
+    def yearly(self) -> "Table":
+        """The same table as a yearly job stores it when it runs on its own, outside any month."""
+        return replace(self, folder=f"yearly/{self.name}", by="ano")
+
+    def partitions(self, period: str) -> list[str]:
+        """The folders that hold one period's files."""
+        top = f"{self.folder}/{self.by}={period}"
+        return [f"{top}/outcome={outcome}" for outcome in self.outcomes] or [top]
+
+
+class Warehouse:
+    """A root folder of stored tables. Without ``root``, a new folder under the session's shared one."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        root = root or new_run_folder(spark)
+        self.spark = spark
+        self.files = FileSystem(spark, root)
+        self.root = self.files.qualified(root)
+
+    def path(self, relative: str) -> str:
+        return f"{self.root}/{relative}"
+
+    def has(self, table: Table, period: str | None = None) -> bool:
+        """Whether the table, or that period of it, has been written, be it without rows."""
+        folders = table.partitions(period) if period else []
+        return all(self.files.exists(path) for path in [self._schema_path(table), *map(self.path, folders)])
+
+    def write(self, table: Table, rows: DataFrame, periods: Iterable[str] = ()) -> None:
+        """Replace the periods that occur in ``rows``, and empty those of ``periods`` that do not.
+
+        Spark stages the files and swaps each partition in when the job commits, so a failed write leaves
+        what was there before.
+        """
+        named = [self.path(folder) for period in periods for folder in table.partitions(period)]
+        files_before = {folder: self.files.names(folder) for folder in named}
+        keys = [table.by] if table.by else []
+        keys += ["outcome"] if table.outcomes else []
+        writer = _overwriting(rows, table).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*keys).save(self.path(table.folder))
+        for folder in named:
+            if self.files.names(folder) == files_before[folder]:
+                _overwriting(rows.limit(0).drop(*keys), table).save(folder)
+        # With the schema at hand, a table without rows can be read, and codes are never mistaken for numbers.
+        if self.files.read_text(self._schema_path(table)) != rows.schema.json():
+            self.files.write_text(self._schema_path(table), rows.schema.json())
+
+    def write_all(self, tables: Mapping[Table, DataFrame], periods: Sequence[str] = ()) -> None:
+        """Write independent tables side by side."""
+        concurrently(self.spark, *(partial(self.write, table, rows, periods) for table, rows in tables.items()))
+
+    def read(self, table: Table, periods: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows of ``periods``, all of which must have been written; by default, of every period."""
+        schema = self.files.read_text(self._schema_path(table))
+        missing = [period for period in periods or () if not self.has(table, period)]
+        if schema is None or missing:
+            which = f" for {', '.join(missing)}" if missing else ""
+            raise MissingTableError(f"{table.folder} has not been built{which} in {self.root}")
+        reader = self.spark.read.format(table.format).options(**_FORMAT_OPTIONS.get(table.format, {}))
+        columns = StructType.fromJson(json.loads(schema))
+        rows = reader.schema(columns).load(self.path(table.folder)).selectExpr(*columns.names)
+        return rows if periods is None else rows.where(F.col(table.by).isin(list(periods)))
+
+    def store(self, tables: Mapping[Table, DataFrame]) -> DataFrame:
+        """Write a job's ``tables`` and return the first, its main one, as stored."""
+        self.write_all(tables)
+        return self.read(next(iter(tables)))
+
+    def _schema_path(self, table: Table) -> str:
+        return self.path(f"{table.folder}/_schema.json")
+
+
+def _overwriting(rows: DataFrame, table: Table) -> DataFrameWriter:
+    return rows.write.mode("overwrite").format(table.format).options(**_FORMAT_OPTIONS.get(table.format, {}))
