@@ -1,4 +1,4 @@
-"""Splitting lines of delimited text whose number of fields is itself of interest."""
+"""Splitting lines of delimited text whose number of fields is itself of interest, and may vary by file."""
 
 from dataclasses import dataclass
 
@@ -6,7 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from townledger.functions import Expression, column
-from townledger.functions.text import trimmed_or_null
+
+LATIN_1 = "ISO-8859-1"
+UTF_8 = "UTF-8"
+
+_BYTE_ORDER_MARK = chr(0xFEFF)
 
 # Possessive, so that matching a very long field needs neither backtracking nor stack.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -14,22 +18,42 @@ _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 @dataclass(frozen=True)
 class Dialect:
-    """A field separator, and whether double quotes enclose fields or are ordinary characters."""
+    """A field separator, whether double quotes enclose fields or are ordinary characters, and the encoding."""
 
     separator: str
     quoted: bool
-
-    def split(self, line: Expression) -> Column:
-        """The fields of a line, still padded and quoted."""
+    encoding: str = LATIN_1
+
+    @property
+    def csv_options(self) -> dict[str, str]:
+        """The same dialect, for Spark's own CSV reader and writer."""
+        quoting = {"quote": '"', "escape": '"'} if self.quoted else {"quote": ""}
+        return {"sep": self.separator, "encoding": self.encoding, "header": "true", **quoting}
+
+    def text(self, content: Expression) -> Column:
+        """Bytes as text with line feeds for line ends. Invalid UTF-8 becomes the replacement character."""
+        content = column(content)
+        is_utf8 = self.encoding == UTF_8
+        text = F.make_valid_utf8(content.cast("string")) if is_utf8 else F.decode(content, self.encoding)
+        return F.replace(text, F.lit("\r\n"), F.lit("\n"))
+
+    def header(self, content: Expression) -> Column:
+        """The first line of some bytes, without a byte order mark."""
+        return F.ltrim(F.substring_index(self.text(content), "\n", 1), F.lit(_BYTE_ORDER_MARK))
+
+    def fields(self, line: Expression) -> Column:
+        """The fields of a line, unquoted but still padded. Inside quotes, a doubled quote is one quote."""
+        line, separator = column(line), self.separator
         if not self.quoted:
-            return F.split(column(line), self.separator)
-        field = f'{self.separator}((?:"{_QUOTED_TEXT})?[^{self.separator}]*+)'
-        return F.regexp_extract_all(F.concat(F.lit(self.separator), column(line)), F.lit(field))
-
-    def value(self, field: Expression) -> Column:
-        """One of those fields, unquoted and trimmed; null if nothing is left."""
-        field = column(field)
-        if self.quoted:
-            inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-            field = F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-        return trimmed_or_null(field)
+            return F.split(line, separator)
+        # Nearly every line has no separator or quote inside a field, and can do without the slow general way.
+        plain = f'(?:"[^"{separator}]*+"|[^"{separator}]*+)'
+        is_plain = line.rlike(rf"\A{plain}(?:{separator}{plain})*+\z")
+        any_field = F.lit(f'{separator}((?:"{_QUOTED_TEXT})?[^{separator}]*+)')
+        general = F.transform(F.regexp_extract_all(F.concat(F.lit(separator), line), any_field), _unquoted)
+        return F.when(is_plain, F.split(F.replace(line, F.lit('"')), separator)).otherwise(general)
+
+
+def _unquoted(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)

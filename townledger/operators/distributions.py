@@ -16,8 +16,8 @@ from townledger.operators.places import attach_place
 FREQUENT_SHARE = "0.002"
 WAGE_PERCENTILES = (10, 25, 50, 75, 90, 99)
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+# The size of a KLL sketch; at this one a quantile's rank is off by less than 0.04%.
+_QUANTILE_SKETCH_SIZE = 8_192
 
 # 2 ** 15 registers: a standard error of 0.6% in at most 32 KiB.
 _SKETCH_BITS = 15
@@ -82,15 +82,20 @@ def _mode(counts: DataFrame, value: str, measure: str) -> DataFrame:
 def wage_quantiles(
     job_records: DataFrame, dimension: DataFrame, percentiles: Sequence[int] = WAGE_PERCENTILES
 ) -> DataFrame:
-    """Estimated percentiles of positive December pay per year and sector, for each state and the country."""
+    """Estimated percentiles of positive December pay per year and sector, for each state and the country.
+
+    Each job enters only its state's sketch; the country's is merged from those.
+    """
     paid = with_sector(active_jobs(job_records)).where(f"{IN_A_WAGE_LINE} AND december_cents > 0")
-    areas = F.explode(F.array_compact(F.array(F.lit(EVERYWHERE), "uf")))
-    fractions = [percentile / 100 for percentile in percentiles]
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
     groups = (
         attach_place(paid, dimension, "cod_mun6")
-        .withColumn("area", areas)
+        .groupBy("ano", "uf", "setor")
+        .agg(*named(n="count(*)", sketch=F.kll_sketch_agg_bigint("december_cents", _QUANTILE_SKETCH_SIZE)))
+        .withColumn("area", F.explode(F.array_compact(F.array(F.lit(EVERYWHERE), "uf"))))
         .groupBy("ano", "area", "setor")
-        .agg(*named(n_jobs="count(*)", cents=F.percentile_approx("december_cents", fractions, _QUANTILE_ACCURACY)))
+        .agg(*named(n_jobs="sum(n)", sketch=F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)))
+        .withColumn("cents", F.kll_sketch_get_quantile_bigint("sketch", fractions))
     )
     points = F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "cents"))
     return groups.select("ano", "area", "setor", "n_jobs", points).select(

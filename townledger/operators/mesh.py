@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from townledger.execution import lookup_side, materialize
 from townledger.functions import named
-from townledger.operators.boundaries import ARC, RING, SHAPE, SIMPLIFY_TOLERANCE, simplify_arcs
+from townledger.functions.geography import signed_ring_area
+from townledger.functions.ratios import ratio
+from townledger.operators.boundaries import ARC, RING, SHAPE, SIMPLIFY_TOLERANCE, decode_rings, simplify_arcs
 
 GRID_STEPS = 20_000
 
@@ -26,14 +28,35 @@ class Mesh(NamedTuple):
 
 
 def build_mesh(rings: DataFrame, steps: int = GRID_STEPS, tolerance: float = SIMPLIFY_TOLERANCE) -> Mesh:
-    """Turn rings with arrays ``lon, lat`` into a mesh. Every ring stays, in its own direction."""
-    rings = materialize(rings)
+    """Turn rings with arrays ``lon, lat``, which are read twice, into a mesh. Every ring stays, in its direction."""
     transforms = lookup_side(_grid_transforms(rings, steps))
     snapped = materialize(_snap(rings.join(transforms, "mesh_id"), steps))
     uses = materialize(_number_arcs(_cut(snapped, _junctions(snapped))))
     return Mesh(_arcs(uses, transforms, steps, tolerance), _shapes(uses))
 
 
+def mesh_fidelity(rings: DataFrame, mesh: Mesh) -> DataFrame:
+    """What each shape of ``rings`` looks like once decoded from ``mesh``: vertices, area, and rings that turned over."""
+
+    def measured(source: DataFrame, when: str) -> DataFrame:
+        sizes = {f"n_{when}": F.size("lon"), f"area_{when}": signed_ring_area("lon", "lat")}
+        return source.select(*RING, *named(**sizes))
+
+    both = measured(rings, "before").join(measured(decode_rings(mesh.shapes, mesh.arcs), "after"), RING, "left")
+    shapes = both.groupBy(*SHAPE).agg(
+        *named(
+            n_rings="count(*)",
+            rings_collapsed="count_if(area_before != 0 AND coalesce(area_after, 0) = 0)",
+            rings_inverted="count_if(sign(area_before) * sign(area_after) < 0)",
+            vertices_before="sum(n_before)",
+            vertices_after="sum(n_after)",
+            area_before="abs(sum(area_before))",
+            area_after="abs(sum(area_after))",
+        )
+    )
+    return shapes.withColumn("area_ratio", ratio("area_after", "area_before"))
+
+
 def _grid_transforms(rings: DataFrame, steps: int) -> DataFrame:
     def step(axis: str) -> str:
         return f"coalesce(nullif(max(array_max({axis})) - min(array_min({axis})), 0) / {steps - 1}, 1)"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from townledger.domain import LINES, MINIMUM_WAGE
 from townledger.execution import materialize
 from townledger.functions import named
-from townledger.functions.amounts import whole_number
+from townledger.functions.amounts import from_cents, whole_number
+from townledger.functions.ratios import share
 from townledger.operators.jobs import active_jobs, with_sector
 from townledger.operators.panel import KEY
 from townledger.operators.places import attach_place
@@ -87,6 +88,24 @@ def pay_error(predicted: DataFrame) -> DataFrame:
     )
 
 
+def estimated_public_payroll(predicted: DataFrame) -> DataFrame:
+    """Per place, the public payroll as reported, and with predicted pay for the jobs that report none at all."""
+    reported = "coalesce(nullif(december_cents, 0), mean_cents, 0)"
+    places = (
+        predicted.where("setor = 'publico' AND cod_ibge IS NOT NULL")
+        .groupBy("ano", "cod_ibge")
+        .agg(
+            *named(
+                n_jobs="count(*)",
+                n_unreported=f"count_if({reported} = 0)",
+                reported_amount=from_cents(f"sum({reported})"),
+                imputed_amount=from_cents(f"coalesce(sum(bigint(round(100 * predicted_pay))) FILTER (WHERE {reported} = 0), 0)"),
+            )
+        )
+    )
+    return places.withColumn("reported_part", share("reported_amount", "reported_amount + imputed_amount"))
+
+
 def income_shares(panel: DataFrame) -> DataFrame:
     """The four shares of every place with a positive total."""
     return panel.where("massa_total > 0").select(*KEY, *SHARES)
@@ -105,7 +124,7 @@ def assign_profiles(shares: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add the number of the nearest centre, ``profile``, and the ``distance`` to it."""
 
     def option(centre: Column, profile: Column) -> Column:
-        squares = sum((F.col(share) - centre[axis]) ** 2 for axis, share in enumerate(SHARES))
+        squares = sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(SHARES))
         return F.struct(*named(distance=F.sqrt(squares), profile=profile))
 
     nearest = F.array_min(F.transform(_as_array(centres), option))
@@ -116,7 +135,7 @@ def profile_sizes(assigned: DataFrame, centres: list[Centre]) -> DataFrame:
     """Each profile's centre and the number of rows assigned to it."""
     centre = _as_array(centres)[F.col("profile")]
     sizes = assigned.groupBy("profile").agg(F.count("*").alias("n_places"))
-    return sizes.withColumns({share: centre[axis] for axis, share in enumerate(SHARES)})
+    return sizes.withColumns({name: centre[axis] for axis, name in enumerate(SHARES)})
 
 
 def _as_array(centres: list[Centre]) -> Column:

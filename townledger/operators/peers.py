@@ -34,6 +34,25 @@ def national_percentile(panel: DataFrame) -> DataFrame:
     return shares.withColumns(standing).withColumn("percentile", percent("n_below", "n_places"))
 
 
+def share_distribution(panel: DataFrame, n_bins: int = 20) -> DataFrame:
+    """How places and their residents spread over equal bins of each line's share: the backdrop of a ranking.
+
+    Only places that have the line count. A share outside 0 to 1, which refunds can cause, falls in the end bin.
+    """
+    shares = long_panel(panel.where("massa_total > 0 AND porte IS NOT NULL"), "porte", "pop_total", "massa_total")
+    group = ["period", "porte", "linha"]
+    bins = (
+        shares.where("n > 0")
+        .groupBy(*group, *named(bin_no=f"int(least(greatest(massa * {n_bins} div massa_total, 0), {n_bins - 1}))"))
+        .agg(*named(n_places="count(*)", population="sum(pop_total)"))
+    )
+    whole = Window.partitionBy(*group)
+    so_far = F.sum("n_places").over(whole.orderBy("bin_no"))
+    return bins.withColumns(
+        {"from_part": F.col("bin_no") / n_bins, "cumulative_pct": 100 * so_far / F.sum("n_places").over(whole)}
+    )
+
+
 def exposure_by_size_band(panel: DataFrame, top: int = LONG_RANKING) -> DataFrame:
     """Within each size band, the places most exposed to each line and to the town hall's payroll."""
     measures = [*(line.key for line in LINES), "salario_publico_municipal"]

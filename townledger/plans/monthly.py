@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from townledger.functions.periods import PERIOD_PATTERN
 from townledger.operators.calendar import calendar_of, in_every_period
 from townledger.operators.reconciliation import ingest_gate
 from townledger.plans import gold, summaries
-from townledger.plans.silver import SilverLayer
+from townledger.plans.silver import SOURCES, SilverLayer, Tables
 from townledger.sources.tables import RawTables
 from townledger.warehouse import Warehouse
 
@@ -63,8 +64,7 @@ class MonthlyJob:
 
         Returns false, having written nothing, if the period does not pass the gate.
         """
-        if not re.fullmatch(PERIOD_PATTERN, period) or until not in STAGES:
-            raise ConfigurationError(f"need a period as YYYYMM and one of {STAGES}, not {period!r} and {until!r}")
+        _check_period(period)
         finished = () if rebuild else self.journal.finished(period)
         if not finished and gate(self._raw.within(calendar_of([period], year)), year).where("passed").isEmpty():
             _log.warning("%s does not pass the ingest gate", period)
@@ -72,6 +72,21 @@ class MonthlyJob:
         self._advance(period, year, STAGES[len(finished) : STAGES.index(until) + 1])
         return True
 
+    def refresh(
+        self,
+        period: str,
+        year: str | None = None,
+        sources: Collection[str] = SOURCES,
+        skip_jobs: bool = False,
+        strict: bool = True,
+    ) -> None:
+        """Rebuild only ``sources``, as after new aliases or a corrected file. The next run redoes the later stages."""
+        _check_period(period)
+        silver = SilverLayer(self._raw, self._warehouse, strict)
+        self._store_silver(period, silver.reduce([period], year, sources, skip_jobs))
+        if all(self._warehouse.has(table, period) for table in catalog.SILVER):
+            self.journal.note(period, "silver")
+
     def backfill(self, limit: int | None = None) -> list[str]:
         """Publish the unpublished periods in ascending order, at most ``limit``; return those that fail the gate."""
         open_periods = gate(self._raw).where(~F.col("period").isin(self.journal.published()))
@@ -103,8 +118,7 @@ class MonthlyJob:
         for stage in stages:
             _log.info("%s: %s", period, stage)
             if stage == "silver":
-                self.journal.note(period, "started")
-                self._silver.build([period], year)
+                self._store_silver(period, self._silver.reduce([period], year))
             elif stage == "panel":
                 gold.publish_panel(warehouse, [period])
             elif stage == "validation":
@@ -113,3 +127,12 @@ class MonthlyJob:
             else:
                 gold.publish_site(warehouse, warehouse.read(catalog.PANEL, [period]))
             self.journal.note(period, stage)
+
+    def _store_silver(self, period: str, tables: Tables) -> None:
+        self.journal.note(period, "unfinished")
+        self._warehouse.write_all(tables, [period])
+
+
+def _check_period(period: str) -> None:
+    if not re.fullmatch(PERIOD_PATTERN, period):
+        raise ConfigurationError(f"a period is written YYYYMM, not {period!r}")

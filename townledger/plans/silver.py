@@ -1,7 +1,7 @@
 """The per-source layer: each source cleaned, linked and reduced to places, with its reports. No two sources meet here."""
 
+import functools
 from collections.abc import Collection, Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,16 +102,24 @@ class SilverLayer:
         self._yearly: dict[tuple[str, frozenset[str]], Tables] = {}
 
     def build(
+        self, periods: Sequence[str], year: str | None = None, sources: Collection[str] = SOURCES, skip_jobs: bool = False
+    ) -> list[Table]:
+        """Write the tables of ``reduce`` and return which they are. Other sources and periods stay as they are."""
+        tables = self.reduce(periods, year, sources, skip_jobs)
+        self._warehouse.write_all(tables, periods)
+        return list(tables)
+
+    def reduce(
         self,
         periods: Sequence[str],
         year: str | None = None,
         sources: Collection[str] = SOURCES,
         skip_jobs: bool = False,
         with_population: bool = True,
-    ) -> list[Table]:
-        """Write the places, their population and the chosen ``sources``; return the tables written.
+    ) -> Tables:
+        """The tables of the places, their population and the chosen ``sources``, checked but not yet written.
 
-        Other sources and other periods stay as they are. Nothing is written until every source has been reduced.
+        ``year`` is that of the jobs and population; by default, each period's own.
         """
         if unknown := set(sources) - set(SOURCES):
             raise ConfigurationError(f"unknown sources {sorted(unknown)}; choose from {', '.join(SOURCES)}")
@@ -119,12 +127,11 @@ class SilverLayer:
         chosen = [source for source in SOURCES if source in sources and not (skip_jobs and source == "jobs")]
         chosen += ["population"] if with_population else []
         tables = {catalog.PLACES: in_every_period(summaries.dimension(self._raw), calendar)}
-        for more in concurrently(self._raw.spark, *(partial(self._reduce, source, calendar) for source in chosen)):
+        for more in concurrently(self._raw.spark, *(functools.partial(self._tables_of, source, calendar) for source in chosen)):
             tables |= more
-        self._warehouse.write_all(tables, periods)
-        return list(tables)
+        return tables
 
-    def _reduce(self, source: str, calendar: Calendar) -> Tables:
+    def _tables_of(self, source: str, calendar: Calendar) -> Tables:
         raw = self._raw.within(calendar)
         if source == "benefits":
             return benefit_tables(raw, self._strict)
@@ -147,4 +154,4 @@ class SilverLayer:
                 rows = self._warehouse.read(table, [period])
                 n_places = "count(DISTINCT cod_ibge)" if "cod_ibge" in rows.columns else "0L"
                 counts.append(rows.agg(*named(table_name=F.lit(table.name), n_rows="count(*)", n_places=n_places)))
-        return materialize(reduce(DataFrame.union, counts))
+        return materialize(functools.reduce(DataFrame.union, counts))

@@ -3,3 +3,33 @@
 Those that store something also take ``output_dir``, the warehouse to write to; by default, a new folder under
 ``spark.checkpoint.dir``. The SQL in ``sql/`` states the same results independently, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from townledger.queries import (
+    cleaning,
+    comparisons,
+    estimates,
+    families,
+    files,
+    geography,
+    linking,
+    panel,
+    per_source,
+    quality,
+)
+
+_TOPICS = (files, cleaning, per_source, linking, panel, comparisons, quality, families, geography, estimates)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every query, under the name of its function."""
+    return {
+        name: member
+        for topic in _TOPICS
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
+    }

@@ -54,6 +54,11 @@ def national_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.national_percentile(_panel(spark, data_dir))
 
 
+def share_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each size band, how places and their residents spread over each line's share, in steps of 5%."""
+    return peers.share_distribution(_panel(spark, data_dir, with_population=True))
+
+
 def exposure_by_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each size band, the 50 places most exposed to each line and to the town hall's payroll."""
     return peers.exposure_by_size_band(_panel(spark, data_dir, with_population=True))

@@ -1,5 +1,6 @@
 """Sketches and fitted models."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,14 @@ from townledger.sources.tables import JOB_TRAITS, RawTables
 from townledger.warehouse import Warehouse
 
 
+def _latest_public_jobs_and_model(raw: RawTables) -> tuple[DataFrame, PipelineModel | None]:
+    """The latest year's public jobs, and a pay model that has seen only the years before it."""
+    [(latest,)] = raw["job_records"].select("ano").distinct().agg(F.max("ano")).collect()
+    jobs = models.jobs_with_traits(raw["job_records"], summaries.dimension(raw))
+    public_jobs = jobs.where((F.col("ano") == latest) & (F.col("setor") == "publico"))
+    return public_jobs, models.fit_pay_model(jobs.where(F.col("ano") < latest))
+
+
 def approx_welfare_families(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated distinct families by state and period and across them, merged from stored sketches."""
     sketches = distributions.family_sketches(clean_instalments(RawTables(spark, data_dir)["instalments"]))
@@ -33,11 +42,8 @@ def frequent_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_december_pay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predicted December pay for the latest year's public jobs, learned from the traits of earlier years' jobs."""
-    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
-    [(latest,)] = raw["job_records"].select("ano").distinct().agg(F.max("ano")).collect()
-    jobs = models.jobs_with_traits(raw["job_records"], summaries.dimension(raw))
-    model = models.fit_pay_model(jobs.where(F.col("ano") < latest))
-    public_jobs = jobs.where((F.col("ano") == latest) & (F.col("setor") == "publico"))
+    warehouse = Warehouse(spark, output_dir)
+    public_jobs, model = _latest_public_jobs_and_model(RawTables(spark, data_dir))
     shown = ["ano", "cod_mun6", "nat_jur", *JOB_TRAITS, "remun_dez", "predicted_pay"]
 
     def predict() -> DataFrame:
@@ -52,6 +58,12 @@ def impute_december_pay(spark: SparkSession, data_dir: str, output_dir: str | No
     return concurrently(spark, predict, save)[0]
 
 
+def estimated_public_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each place's public payroll is probably missing, where jobs report neither of the two pay figures."""
+    public_jobs, model = _latest_public_jobs_and_model(RawTables(spark, data_dir))
+    return models.estimated_public_payroll(models.predict_pay(public_jobs, model))
+
+
 def composition_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Places grouped into five contrasting income profiles, learned from their four shares."""
     shares = materialize(models.income_shares(summaries.income_panel(RawTables(spark, data_dir))))

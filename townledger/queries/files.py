@@ -77,6 +77,7 @@ def income_from_landed_files(spark: SparkSession, data_dir: str, output_dir: str
     bronze.ingest(raw["landed_files"], warehouse, ("benefits", "instalments", "jobs"))
     landed = bronze.with_ingested_records(raw, warehouse)
     periods = summaries.payment_periods(landed)
-    SilverLayer(landed, warehouse).build(periods, sources=("benefits", "welfare", "jobs"), with_population=False)
+    silver = SilverLayer(landed, warehouse)
+    warehouse.write_all(silver.reduce(periods, sources=("benefits", "welfare", "jobs"), with_population=False), periods)
     lines = long_panel(gold.panel_from_silver(warehouse, periods, lines_only=True)).drop("unidade", "por100")
     return warehouse.store({catalog.INCOME_LINES: lines})

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townledger import catalog
 from townledger.execution import concurrently, materialize
-from townledger.operators import boundaries, maps
+from townledger.operators import boundaries, maps, mesh
 from townledger.operators.dominance import dominant_line
-from townledger.operators.mesh import build_mesh
 from townledger.plans import summaries
 from townledger.sources.tables import RawTables
 from townledger.warehouse import Warehouse
@@ -57,11 +56,17 @@ def simplify_boundary_arcs(spark: SparkSession, data_dir: str, output_dir: str |
 
 def build_boundary_mesh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild all rings into compact meshes and publish their arcs and shapes as JSON; return the arcs as read back."""
-    mesh = build_mesh(_rings(RawTables(spark, data_dir)))
-    tables = {catalog.MESH_ARCS: mesh.arcs.drop("kept"), catalog.MESH_SHAPES: mesh.shapes}
+    arcs, shapes = mesh.build_mesh(materialize(_rings(RawTables(spark, data_dir))))
+    tables = {catalog.MESH_ARCS: arcs.drop("kept"), catalog.MESH_SHAPES: shapes}
     return Warehouse(spark, output_dir).store(tables)
 
 
+def mesh_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the compact mesh costs each shape: vertices saved, area kept, and rings that collapsed or turned over."""
+    rings = materialize(_rings(RawTables(spark, data_dir)))
+    return mesh.mesh_fidelity(rings, mesh.build_mesh(rings))
+
+
 def projected_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scale and offsets that fit each mesh's places with income, and each state's, into the map frame."""
     raw = RawTables(spark, data_dir)

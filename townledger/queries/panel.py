@@ -36,6 +36,11 @@ def line_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def national_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's count, amount and share in the whole country, for every period."""
+    return panel.national_composition(summaries.income_panel(RawTables(spark, data_dir)))
+
+
 def composition_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four lines per state, region and country, with shares, means and rates recomputed from their parts."""
     return panel.composition_rollup(summaries.IncomeSources(RawTables(spark, data_dir)).assemble(with_population=True))

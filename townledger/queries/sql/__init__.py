@@ -1,0 +1,36 @@
+"""The queries' results stated again in plain, record-by-record DuckDB SQL, to test the Spark jobs against.
+
+Each file is one ``SELECT`` over the raw tables and over the other files, which it names like tables.
+"""
+
+import re
+from graphlib import TopologicalSorter
+from importlib.resources import files
+
+DEFINITIONS = {
+    entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
+    for entry in files(__name__).iterdir()
+    if entry.name.endswith(".sql")
+}
+
+
+def statement(name: str) -> str:
+    """A self-contained statement for the result of that name."""
+    return with_definitions(f"SELECT * FROM {name}")
+
+
+def with_definitions(select: str) -> str:
+    """``select`` behind a ``WITH`` clause of all the definitions that it needs."""
+    needs: dict[str, list[str]] = {}
+    pending = _uses(select)
+    while pending:
+        name = pending.pop()
+        if name not in needs:
+            needs[name] = _uses(DEFINITIONS[name])
+            pending += needs[name]
+    clauses = [f"{name} AS MATERIALIZED (\n{DEFINITIONS[name]})" for name in TopologicalSorter(needs).static_order()]
+    return "WITH " + ",\n".join(clauses) + "\n" + select if clauses else select
+
+
+def _uses(select: str) -> list[str]:
+    return [name for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", select) if name in DEFINITIONS]

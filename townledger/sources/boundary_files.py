@@ -1,0 +1,78 @@
+"""GeoJSON and TopoJSON, the forms in which boundaries are published and in which browsers load them.
+
+Such a document cannot be split, so each is one task's work, and many are read or written side by side. The
+boundary tables themselves have no such limit.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from townledger.functions import Expression, named
+from townledger.operators.boundaries import RING, SHAPE
+from townledger.operators.mesh import Mesh
+
+_GEOJSON = "features array<struct<properties: map<string, string>, geometry: struct<type: string, coordinates: string>>>"
+_TOPOJSON = (
+    "transform struct<scale: array<double>, translate: array<double>>, arcs array<array<array<int>>>, objects"
+    " map<string, struct<geometries: array<struct<type: string, arcs: string, properties: struct<id: string>>>>>"
+)
+
+
+def _documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A row per file. A document that does not state its ``mesh_id`` gets one from its path."""
+    documents = spark.read.schema(f"mesh_id bigint, {schema}").json(path, multiLine=True, mode="FAILFAST")
+    return documents.withColumn("mesh_id", F.coalesce("mesh_id", F.xxhash64("_metadata.file_path")))
+
+
+def read_geojson(spark: SparkSession, path: str, code_property: str) -> DataFrame:
+    """The rings of feature collections, with arrays ``lon, lat``. ``code_property`` holds each place's code."""
+    nested = "if(geometry.type = 'Polygon', concat('[', geometry.coordinates, ']'), geometry.coordinates)"
+    polygons = F.from_json(F.expr(nested), "array<array<array<array<double>>>>")
+    return (
+        _documents(spark, path, _GEOJSON)
+        .select("mesh_id", F.inline("features"))
+        .where("geometry.type IN ('Polygon', 'MultiPolygon')")
+        .withColumn("cod_ibge", F.col("properties")[code_property])
+        .repartition(*SHAPE)
+        .select(*SHAPE, F.posexplode(polygons).alias("polygon_no", "rings"))
+        .select(*SHAPE, "polygon_no", F.posexplode("rings").alias("ring_no", "points"))
+        .where("size(points) > 0")
+        .select(*RING, *named(lon="transform(points, point -> point[0])", lat="transform(points, point -> point[1])"))
+    )
+
+
+def read_topojson(spark: SparkSession, path: str) -> Mesh:
+    """Quantised topologies as the raw ``boundary_arcs`` and ``boundary_shapes`` tables."""
+    documents = _documents(spark, path, _TOPOJSON)
+    arcs = documents.select(
+        "mesh_id",
+        F.posexplode("arcs").alias("arc_no", "deltas"),
+        *named(scale_x="transform.scale[0]", scale_y="transform.scale[1]"),
+        *named(translate_x="transform.translate[0]", translate_y="transform.translate[1]"),
+    )
+    geometries = documents.select("mesh_id", F.inline(F.expr("flatten(array_compact(map_values(objects).geometries))")))
+    return Mesh(arcs, geometries.select("mesh_id", *named(cod_ibge="properties.id", shape_type="type"), "arcs"))
+
+
+def write_topojson(mesh: Mesh, folder: str) -> None:
+    """Write each mesh as one document under ``<folder>/mesh_id=<id>/``, a line at a time. ``folder`` must be new."""
+    transform = "to_json(struct(array(scale_x, scale_y) AS scale, array(translate_x, translate_y) AS translate))"
+    geometry = F.format_string(
+        '{"type":"%s","arcs":%s,"properties":%s}', "shape_type", "arcs", F.expr("to_json(struct(cod_ibge AS id))")
+    )
+    once = mesh.arcs.where("arc_no = 0")
+    lines = (
+        _section(once, 0, "0", F.concat(F.lit('{"type":"Topology","transform":'), F.expr(transform), F.lit(',"arcs":[')))
+        .union(_section(mesh.arcs, 1, "arc_no", "to_json(deltas)"))
+        .union(_section(once, 2, "0", F.lit('],"objects":{"data":{"type":"GeometryCollection","geometries":[')))
+        .union(_section(mesh.shapes, 3, "0", geometry))
+        .union(_section(once, 4, "0", F.lit("]}}}")))
+    )
+    in_order = ["section", "position", "text"]
+    continues_list = F.lag("section").over(Window.partitionBy("mesh_id").orderBy(*in_order)) == F.col("section")
+    separated = lines.withColumn("value", F.concat(F.when(continues_list, ",").otherwise(""), "text"))
+    separated.sortWithinPartitions("mesh_id", *in_order).select("mesh_id", "value").write.partitionBy("mesh_id").text(folder)
+
+
+def _section(rows: DataFrame, section: int, position: str, text: Expression) -> DataFrame:
+    return rows.select("mesh_id", *named(section=F.lit(section), position=position, text=text))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from townledger.execution import lookup_side, materialize
 from townledger.functions import named, rows_of
 from townledger.functions.amounts import whole_number
-from townledger.functions.delimited import Dialect
+from townledger.functions.delimited import LATIN_1, UTF_8, Dialect
 from townledger.functions.periods import year_of
-from townledger.functions.text import trimmed_or_null
 from townledger.sources.deliveries import describe
 from townledger.sources.tables import BENEFIT_FIELDS, INSTALMENT_FIELDS, REGISTRY_FIELDS
 from townledger.sources.unpack import Cutter, cut_into_blocks, text_blocks, zipped_dbase_blocks, zipped_text_blocks
@@ -37,14 +36,13 @@ JOB_HEADERS = {
     "abandonado": ("ind vínculo abandonado - código", "ind vinculo abandonado - codigo"),
 }
 
-_POPULATION_CODES = ("cod_mun", "ano", "sexo")
-_POPULATION_NUMBERS = ("idade", "pop")
+_POPULATION_FIELDS = ("cod_mun", "ano", "sexo", "idade", "pop")
 _DELETED_RECORD = "*"
 
-_BENEFIT_DIALECT = Dialect(";", quoted=False)
-_INSTALMENT_DIALECT = Dialect(";", quoted=True)
-_JOB_DIALECT = Dialect(",", quoted=True)
-_REGISTRY_DIALECT = Dialect(",", quoted=False)
+BENEFIT_DIALECT = Dialect(";", quoted=False)
+INSTALMENT_DIALECT = Dialect(";", quoted=True)
+JOB_DIALECT = Dialect(",", quoted=True)
+REGISTRY_DIALECT = Dialect(",", quoted=False, encoding=UTF_8)
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -60,25 +58,24 @@ def set_aside(records: DataFrame) -> DataFrame:
 
 def benefit_records(deliveries: DataFrame) -> DataFrame:
     """Zipped, unquoted benefit files, read by position because their header repeats a name."""
-    return _positional_records(deliveries, "benefits", _BENEFIT_DIALECT, BENEFIT_FIELDS)
+    return _positional_records(deliveries, "benefits", BENEFIT_DIALECT, BENEFIT_FIELDS)
 
 
 def instalment_records(deliveries: DataFrame) -> DataFrame:
     """Zipped, quoted welfare files, read by position."""
-    return _positional_records(deliveries, "instalments", _INSTALMENT_DIALECT, INSTALMENT_FIELDS)
+    return _positional_records(deliveries, "instalments", INSTALMENT_DIALECT, INSTALMENT_FIELDS)
 
 
 def job_records(deliveries: DataFrame) -> DataFrame:
     """Job files, each read through its own header, so that files of any layout stack. Adds the year, ``ano``."""
-    blocks = _blocks(deliveries, "jobs", partial(text_blocks, encoding="latin-1"))
-    return _headed_records(blocks, _JOB_DIALECT, JOB_HEADERS).withColumn("ano", year_of("period"))
+    blocks = _blocks(deliveries, "jobs", text_blocks)
+    return _headed_records(blocks, JOB_DIALECT, JOB_HEADERS).withColumn("ano", year_of("period"))
 
 
 def job_headers(deliveries: DataFrame) -> DataFrame:
     """The ``headers`` of each complete job delivery, the ``columns`` that hold its fields, and the ``missing`` ones."""
     files = describe(deliveries).where("feed = 'jobs' AND is_complete")
-    first_line = F.regexp_replace(F.substring_index(F.decode("content", "ISO-8859-1"), "\n", 1), r"\r\z", "")
-    return _resolve(files.select("file_id", first_line.alias("header")), _JOB_DIALECT, JOB_HEADERS)
+    return _resolve(files.select("file_id", F.col("content").alias("header")), JOB_DIALECT, JOB_HEADERS)
 
 
 def job_header_positions(headers: DataFrame) -> DataFrame:
@@ -89,8 +86,8 @@ def job_header_positions(headers: DataFrame) -> DataFrame:
 
 def registry_records(deliveries: DataFrame) -> DataFrame:
     """Registry extracts. One bad line rejects the whole extract, since a partial one would pass for complete."""
-    blocks = materialize(_blocks(deliveries, "registry", partial(text_blocks, encoding="utf-8-sig")))
-    records = _headed_records(blocks, _REGISTRY_DIALECT, {field: (field,) for field in REGISTRY_FIELDS.values()})
+    blocks = materialize(_blocks(deliveries, "registry", text_blocks))
+    records = _headed_records(blocks, REGISTRY_DIALECT, {field: (field,) for field in REGISTRY_FIELDS.values()})
     problem = F.col("problem")
     for required in (REGISTRY_FIELDS["familias"], REGISTRY_FIELDS["pessoas"]):
         problem = F.coalesce(problem, F.when(F.isnotnull(required) & whole_number(required).isNull(), "unreadable_count"))
@@ -104,7 +101,7 @@ def registry_records(deliveries: DataFrame) -> DataFrame:
     )
     empty = (
         blocks.groupBy(*delivery)
-        .agg(F.bool_or(F.col("text").rlike(r"[^\n]")).alias("has_lines"))
+        .agg(F.bool_or(REGISTRY_DIALECT.text("data").rlike(r"[^\n]")).alias("has_lines"))
         .where("NOT has_lines")
         .select(*delivery, F.lit("empty").alias("problem"))
     )
@@ -118,20 +115,20 @@ def population_records(deliveries: DataFrame) -> DataFrame:
 
     ``year`` is the record's own if that is one, and otherwise the delivery's.
     """
-    fields = _POPULATION_CODES + _POPULATION_NUMBERS
-    blocks = _blocks(deliveries, "population", partial(zipped_dbase_blocks, fields=fields)).withColumn(
-        "layout", F.from_json("header", "record_length int, fields map<string, array<int>>")
+    spans = ", ".join(f"{field}: array<int>" for field in _POPULATION_FIELDS)
+    blocks = _blocks(deliveries, "population", partial(zipped_dbase_blocks, fields=_POPULATION_FIELDS)).withColumn(
+        "layout", F.from_json(F.col("header").cast("string"), f"record_length int, fields struct<{spans}>")
     )
-    records = _numbered(blocks, F.regexp_extract_all("text", F.format_string("(?s).{%d}", "layout.record_length"), 0))
-
-    def text(field: str) -> Column:
-        return F.expr(f"substring(line, layout.fields.{field}[0], layout.fields.{field}[1])")
-
-    values = {field: trimmed_or_null(text(field)) for field in _POPULATION_CODES}
-    values |= {field: whole_number(text(field), max_digits=9).cast("int") for field in _POPULATION_NUMBERS}
+    one_record = F.format_string("(?s).{%d}", F.coalesce("layout.record_length", F.lit(1)))
+    records = _numbered(blocks, F.regexp_extract_all(F.decode("data", LATIN_1), one_record, 0))
     live = records.where(F.isnotnull("problem") | ~F.col("line").startswith(_DELETED_RECORD))
+    texts = {
+        field: F.expr(f"trim(substring(line, layout.fields.{field}[0], layout.fields.{field}[1]))")
+        for field in _POPULATION_FIELDS
+    }
+    numbers = {field: whole_number(field, max_digits=9).cast("int") for field in ("idade", "pop")}
     year = F.when(F.col("ano").rlike(r"\A[0-9]{4}\z"), F.col("ano")).otherwise(year_of("period"))
-    return _with_outcome(live, values, is_whole=F.lit(True)).withColumn("year", year)
+    return _with_outcome(live, texts, is_whole=F.lit(True)).withColumns({**numbers, "year": year})
 
 
 def _blocks(deliveries: DataFrame, feed: str, cutter: Cutter) -> DataFrame:
@@ -140,26 +137,22 @@ def _blocks(deliveries: DataFrame, feed: str, cutter: Cutter) -> DataFrame:
 
 
 def _positional_records(deliveries: DataFrame, feed: str, dialect: Dialect, fields: Sequence[str]) -> DataFrame:
-    lines = _lines(_blocks(deliveries, feed, partial(zipped_text_blocks, encoding="latin-1")), dialect)
-    values = {field: dialect.value(F.get("fields", position)) for position, field in enumerate(fields)}
+    lines = _lines(_blocks(deliveries, feed, zipped_text_blocks), dialect)
+    values = {field: F.trim(F.get("fields", position)) for position, field in enumerate(fields)}
     return _with_outcome(lines, values, is_whole=F.size("fields") == len(fields))
 
 
 def _headed_records(blocks: DataFrame, dialect: Dialect, spellings: Mapping[str, Sequence[str]]) -> DataFrame:
     lacks_fields = F.isnull("problem") & (F.size("missing") > 0)
     # A file that lacks a field is reported once, by its first block, and its lines are not read.
-    resolved = (
-        _resolve(blocks, dialect, spellings)
-        .where(~lacks_fields | (F.col("first_no") == 2))
-        .withColumns(
-            {
-                "detail": F.when(lacks_fields, F.to_json(F.struct("missing", "headers"))),
-                "text": F.when(~lacks_fields, F.col("text")),
-                "problem": F.when(lacks_fields, "missing_fields").otherwise(F.col("problem")),
-            }
-        )
+    resolved = _resolve(blocks, dialect, spellings).withColumns(
+        {
+            "detail": F.when(lacks_fields, F.to_json(F.struct("missing", "headers"))),
+            "data": F.when(~lacks_fields, F.col("data")),
+            "problem": F.when(lacks_fields & (F.col("first_no") == 2), "missing_fields").otherwise(F.col("problem")),
+        }
     )
-    values = {field: dialect.value(f"get(fields, columns.{field} - 1)") for field in spellings}
+    values = {field: F.expr(f"trim(get(fields, columns.{field} - 1))") for field in spellings}
     lines = _lines(resolved.withColumn("width", F.size("headers")), dialect)
     return _with_outcome(lines, values, is_whole=F.size("fields") == F.col("width"))
 
@@ -173,7 +166,8 @@ def _resolve(files: DataFrame, dialect: Dialect, spellings: Mapping[str, Sequenc
 
     missing = (F.when(F.isnull(f"columns.{field}"), field) for field in spellings)
     return (
-        files.withColumn("headers", F.transform(dialect.split("header"), lambda name: F.lower(dialect.value(name))))
+        files.withColumn("header", dialect.header("header"))
+        .withColumn("headers", F.transform(dialect.fields("header"), lambda name: F.lower(F.trim(name))))
         .withColumn("last_first", F.reverse("headers"))
         .withColumn("columns", F.struct(*named(**{field: position(names) for field, names in spellings.items()})))
         .withColumn("missing", F.array_compact(F.array(*missing)))
@@ -187,16 +181,18 @@ def _numbered(blocks: DataFrame, lines: Column) -> DataFrame:
 
 
 def _lines(blocks: DataFrame, dialect: Dialect) -> DataFrame:
-    lines = _numbered(blocks, F.split("text", "\n")).where("problem IS NOT NULL OR line != ''")
-    return lines.withColumn("fields", dialect.split("line"))
+    lines = _numbered(blocks, F.split(dialect.text("data"), "\n")).where("problem IS NOT NULL OR line != ''")
+    return lines.withColumn("fields", dialect.fields("line"))
 
 
-def _with_outcome(lines: DataFrame, values: Mapping[str, Column], is_whole: Column) -> DataFrame:
+def _with_outcome(lines: DataFrame, texts: Mapping[str, Column], is_whole: Column) -> DataFrame:
+    """The feed's table: an accepted line's fields are the non-empty ``texts``."""
     outcome = F.when(F.isnotnull("problem"), UNUSABLE).when(is_whole, ACCEPTED).otherwise(QUARANTINED)
-    is_accepted, is_quarantined = F.col("outcome") == ACCEPTED, F.col("outcome") == QUARANTINED
-    return lines.withColumn("outcome", outcome).select(
+    return lines.withColumns({"outcome": outcome, **texts}).select(
         *("file_id", "period", "member_name", "line_no", "outcome"),
-        F.when(is_quarantined, "field_count").otherwise(F.col("problem")).alias("problem"),
-        F.when(is_quarantined, F.col("line")).otherwise(F.col("detail")).alias("detail"),
-        *(F.when(is_accepted, value).alias(field) for field, value in values.items()),
+        *named(
+            problem=f"if(outcome = '{QUARANTINED}', 'field_count', problem)",
+            detail=f"if(outcome = '{QUARANTINED}', line, detail)",
+            **{field: f"if(outcome = '{ACCEPTED}' AND {field} != '', {field}, NULL)" for field in texts},
+        ),
     )

@@ -1,0 +1,42 @@
+"""Files that Spark's own readers can open: unpacked records, hand-kept lists and the official list of places."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from townledger.errors import UnfitInputError
+from townledger.functions.delimited import Dialect
+from townledger.sources.tables import SCHEMAS, STATE_NODE, text_schema
+
+MALFORMED = "malformed_line"
+
+
+def read_positional_csv(spark: SparkSession, path: str, dialect: Dialect, fields: Sequence[str]) -> DataFrame:
+    """Unpacked records as text, by position. Unlike an archive, a file of any size is split among tasks.
+
+    A line with another number of fields is also kept whole, in ``malformed_line``; do not trust its fields.
+    """
+    reader = spark.read.schema(text_schema(*fields, MALFORMED)).options(**dialect.csv_options)
+    # Spark notices a wrong number of fields only when it looks at all of them.
+    return reader.option("columnPruning", False).csv(path, columnNameOfCorruptRecord=MALFORMED)
+
+
+def read_headed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A UTF-8 comma CSV, such as the alias list or a summary sheet, as the raw ``table``. Columns go by name."""
+    rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    schema = StructType.fromDDL(SCHEMAS[table])
+    if missing := [name for name in schema.names if name not in rows.columns]:
+        raise UnfitInputError(f"{path} lacks the columns {', '.join(missing)}; it has {', '.join(rows.columns)}")
+    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+
+
+def read_places_json(spark: SparkSession, path: str) -> DataFrame:
+    """The official list of municipalities, a JSON array, as the raw ``places`` table."""
+    published = (
+        f"id string, nome string, microrregiao struct<nome: string, mesorregiao: struct<nome: string, UF: {STATE_NODE}>>,"
+        f" `regiao-imediata` struct<nome: string, `regiao-intermediaria`: struct<nome: string, UF: {STATE_NODE}>>"
+    )
+    places = spark.read.schema(published).json(path, multiLine=True, mode="FAILFAST")
+    return places.select(F.struct("*").cast(StructType.fromDDL(SCHEMAS["places"])).alias("place")).select("place.*")

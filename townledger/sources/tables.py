@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townledger.errors import ConfigurationError
+
 # The fields of the agencies' files, in file order.
 BENEFIT_FIELDS = (
     "despacho",
@@ -111,7 +113,7 @@ class RawTables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             if self._folder is None:
-                raise KeyError(f"table {name} was not given, and there is no folder to read it from")
+                raise ConfigurationError(f"table {name} was not given, and there is no folder to read it from")
             self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
         rows = self._opened[name]
         if self._calendar is not None and name in _PERIOD_COLUMNS:

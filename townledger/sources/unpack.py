@@ -1,7 +1,7 @@
 """Cutting delivered files into blocks of whole records, which Spark then splits and parses.
 
 Spark cannot open ZIP archives or dBASE tables, so that much happens in Python: streaming, a block at a time,
-and without touching single records.
+and without decoding anything.
 """
 
 import io
@@ -23,9 +23,10 @@ from townledger.sources.deliveries import describe, open_delivery
 
 BLOCK_BYTES = 256 * 1024
 
-# The blocks of a delivery beyond this size are spread over the cluster, since it cannot itself be split.
-LARGE_DELIVERY_BYTES = 4 * 1024 * 1024
+# The delivered bytes that one task should take on; text unpacks to some twenty times as much.
+TASK_BYTES = 8 * 1024 * 1024
 
+_LEAST_TASK_BYTES = 128 * 1024
 _BATCH_BYTES = 8 * 1024 * 1024
 
 _BLOCKS = pa.schema(
@@ -33,9 +34,9 @@ _BLOCKS = pa.schema(
         "file_id": pa.int64(),
         "period": pa.string(),
         "member_name": pa.string(),
-        "header": pa.string(),
+        "header": pa.binary(),
         "first_no": pa.int64(),
-        "text": pa.string(),
+        "data": pa.binary(),
         "problem": pa.string(),
     }
 )
@@ -54,9 +55,9 @@ class Block(NamedTuple):
     """Consecutive records, the number of the first, and the ``header`` that says how to read them."""
 
     member_name: str | None
-    header: str
+    header: bytes
     first_no: int
-    text: str
+    data: bytes
 
 
 class UnusableFileError(Exception):
@@ -66,16 +67,23 @@ class UnusableFileError(Exception):
 Cutter = Callable[[BinaryIO], Iterator[Block]]
 
 
-def cut_into_blocks(deliveries: DataFrame, cutter: Cutter, large_bytes: int = LARGE_DELIVERY_BYTES) -> DataFrame:
+def cut_into_blocks(deliveries: DataFrame, cutter: Cutter, task_bytes: int = TASK_BYTES) -> DataFrame:
     """The blocks of every delivery, with its ``file_id`` and ``period``; for an unusable one, only a ``problem``.
 
-    Small deliveries are balanced over tasks while still packed, and large ones once unpacked.
+    Tasks are sized by the bytes that they will open, which Spark cannot tell from a row that holds a path.
+    A delivery too large for one task still has to be unpacked by one, but its blocks are parsed by many.
     """
     files = describe(deliveries).select("file_id", "period", "is_complete", "n_bytes", "content", "path")
-    cut, schema = partial(_cut_batches, cutter=cutter), from_arrow_schema(_BLOCKS)
-    is_large = F.col("n_bytes") > large_bytes
-    small = files.where(~is_large).hint("rebalance").mapInArrow(cut, schema)
-    return small.union(files.where(is_large).mapInArrow(cut, schema).hint("rebalance"))
+    is_large = F.col("n_bytes") > task_bytes
+    [(n_large, small_bytes)] = files.agg(F.count_if(is_large), F.sum(F.when(~is_large, F.col("n_bytes")))).collect()
+
+    def blocks(chosen: DataFrame) -> DataFrame:
+        return chosen.mapInArrow(partial(_cut_batches, cutter=cutter), from_arrow_schema(_BLOCKS))
+
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    n_tasks = 1 + max((small_bytes or 0) // task_bytes, min((small_bytes or 0) // _LEAST_TASK_BYTES, cores - 1))
+    small = blocks(files.where(~is_large).repartition(n_tasks, "file_id"))
+    return small.union(blocks(files.where(is_large).repartition(n_large)).hint("rebalance")) if n_large else small
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch], cutter: Cutter) -> Iterator[pa.RecordBatch]:
@@ -84,7 +92,7 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], cutter: Cutter) -> Iterator[
         for delivery in batch.to_pylist():
             for block in _blocks_or_problem(delivery, cutter):
                 rows.append({"file_id": delivery["file_id"], "period": delivery["period"], **block})
-                size += len(block.get("text", ""))
+                size += len(block.get("data", b""))
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
                     rows, size = [], 0
@@ -101,27 +109,21 @@ def _blocks_or_problem(delivery: dict, cutter: Cutter) -> Iterator[dict]:
         yield {"problem": str(problem)}
 
 
-def text_blocks(
-    stream: BinaryIO, encoding: str, member_name: str | None = None, block_bytes: int = BLOCK_BYTES
-) -> Iterator[Block]:
-    """The lines after the header, joined by line feeds. A file without any still gives one empty block."""
-
-    def decoded(lines: bytes) -> str:
-        return lines.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(encoding, errors="replace")
-
-    header, line_no = decoded(stream.readline()), 2
+def text_blocks(stream: BinaryIO, member_name: str | None = None, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+    """The lines after the header. A file without any still gives one empty block."""
+    header, line_no = stream.readline(), 2
     lines = stream.read(block_bytes) + stream.readline()
     while True:
-        yield Block(member_name, header, line_no, decoded(lines))
+        yield Block(member_name, header, line_no, lines)
         line_no += lines.count(b"\n")
         if not (lines := stream.read(block_bytes) + stream.readline()):
             return
 
 
-def zipped_text_blocks(stream: BinaryIO, encoding: str, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+def zipped_text_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """The lines of every CSV member of a ZIP archive."""
     for name, member in _sound_members(stream, ".csv"):
-        yield from text_blocks(member, encoding, name, block_bytes)
+        yield from text_blocks(member, name, block_bytes)
 
 
 def zipped_dbase_blocks(stream: BinaryIO, fields: Sequence[str], block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
@@ -133,12 +135,12 @@ def zipped_dbase_blocks(stream: BinaryIO, fields: Sequence[str], block_bytes: in
         n_records, record_length, layout = _dbase_layout(table)
         if not layout.keys() >= set(fields):
             raise UnusableFileError("missing_fields")
-        header = json.dumps({"record_length": record_length, "fields": layout})
+        header = json.dumps({"record_length": record_length, "fields": layout}).encode()
         per_block = max(block_bytes // record_length, 1)
         for done in range(0, n_records, per_block):
             if not (records := table.read(min(per_block, n_records - done) * record_length)):
                 return
-            yield Block(name, header, done + 1, records.decode("latin-1"))
+            yield Block(name, header, done + 1, records)
 
 
 def _dbase_layout(table: BinaryIO) -> tuple[int, int, dict[str, tuple[int, int]]]:

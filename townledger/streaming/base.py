@@ -39,9 +39,9 @@ class StreamJob(ABC):
             for name, writer in self.writers(reader.parquet(inbox)).items()
         ]
 
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-        """Process the files that have not been seen yet, and return the totals."""
-        queries = self.start(inbox, files_per_batch)
+    def run(self, inbox: str, files_per_batch: int | None = None, interval: str | None = None) -> DataFrame:
+        """``start`` the job, wait until it stops, and return the totals."""
+        queries = self.start(inbox, files_per_batch, interval)
         try:
             for query in queries:
                 query.awaitTermination()

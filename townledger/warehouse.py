@@ -1,6 +1,7 @@
 """Stored tables: folders partitioned by period, in which a rerun replaces only the periods it builds."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,6 +18,10 @@ _FORMAT_OPTIONS = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
 
+# Spark's own rules for naming a partition's folder. They also keep a period from the data inside its table.
+_UNSAFE_IN_FOLDER_NAME = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+_NO_VALUE_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -41,7 +46,8 @@ class Table:
 
     def partitions(self, period: str) -> list[str]:
         """The folders that hold one period's files."""
-        top = f"{self.folder}/{self.by}={period}"
+        escaped = _UNSAFE_IN_FOLDER_NAME.sub(lambda match: f"%{ord(match[0]):02X}", period)
+        top = f"{self.folder}/{self.by}={escaped or _NO_VALUE_FOLDER_NAME}"
         return [f"{top}/outcome={outcome}" for outcome in self.outcomes] or [top]
 
 
