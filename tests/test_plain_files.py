@@ -1,0 +1,43 @@
+"""Files that Spark's own readers open."""
+
+import json
+
+import pytest
+
+from tests.comparing import assert_rows
+from townledger.errors import UnfitInputError
+from townledger.operators.places import place_dimension
+from townledger.sources import plain
+from townledger.sources.feeds import BENEFIT_DIALECT, INSTALMENT_DIALECT
+
+
+def test_malformed_lines_are_noticed_even_if_few_fields_are_used(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('x;x;x\r\n01;"São ;3\r\n1;2\r\n1;2;3;4\r\n'.encode("latin-1"))
+    rows = plain.read_positional_csv(spark, str(tmp_path), BENEFIT_DIALECT, ["a", "b", "c"])
+    assert_rows(rows.where(f"{plain.MALFORMED} IS NULL").select("b"), [('"São ',)])
+    assert_rows(rows.select("a", plain.MALFORMED), [("01", None), ("1", "1;2"), ("1", "1;2;3;4")])
+
+
+def test_quoted_fields_may_hold_separators_and_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"A";"B"\n"x;y";"d""Oeste"\n')
+    rows = plain.read_positional_csv(spark, str(tmp_path), INSTALMENT_DIALECT, ["a", "b"])
+    assert_rows(rows, [("x;y", 'd"Oeste', None)])
+
+
+def test_headed_files_are_read_by_name(spark, tmp_path):
+    path = tmp_path / "sheet.csv"
+    path.write_text("valor,note,quantidade,especie,row_no,competencia,sheet_id\n1.50,x,007,41,5,202512,9\n")
+    assert_rows(plain.read_headed_csv(spark, str(path), "control_totals"), [(9, "202512", 5, "41", "007", "1.50")])
+    with pytest.raises(UnfitInputError, match="lacks the columns feed, uf"):
+        plain.read_headed_csv(spark, str(path), "place_aliases")
+
+
+def test_the_official_list_of_places(spark, tmp_path):
+    state = {"UF": {"id": 11, "sigla": "RO", "regiao": {"sigla": "N"}}}
+    places = [
+        {"id": 1100011, "nome": "São Alfa", "microrregiao": {"mesorregiao": state}},
+        {"id": 1100022, "nome": "Beta", "microrregiao": None, "regiao-imediata": {"regiao-intermediaria": state}},
+    ]
+    (tmp_path / "places.json").write_text(json.dumps(places, indent=1))
+    dimension = place_dimension(plain.read_places_json(spark, str(tmp_path / "places.json")))
+    assert_rows(dimension, [("1100011", "São Alfa", "RO", "N"), ("1100022", "Beta", "RO", "N")])
