@@ -25,7 +25,20 @@ _STATES = (("RO", "N"), ("SE", "NE"), ("RJ", "SE"), ("XX", None), (None, None))
 _LOCALE_AMOUNTS = ("100,00", "100,00", "200,00", " 1.000,5 ", "0,00", "-100,00", "-300", "0,50", "2.500.000.000,00")
 _UNREADABLE_AMOUNTS = (None, "", "R$ 1", "1,000,00", "+1,00", "1,00\n")
 _PAY = ("100.00", "200", " 1062.6", "988.40", "45540.00", "45540.01", "0", "-100.00", "", None, "1.518,00", "1e3")
-_TERMS = ("san", " SANTA MAR ", "agua", "A\N{COMBINING ACUTE ACCENT}gua b", "a", "é", "%_", "a ", "d'á", "", None, "ta" * 500)
+_TERMS = (
+    "san",
+    " SANTA MAR ",
+    "agua",
+    "A\N{COMBINING ACUTE ACCENT}gua b",
+    "a",
+    "é",
+    "%_",
+    "a ",
+    "d'á",
+    "",
+    None,
+    "ta" * 500,
+)
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:

@@ -32,7 +32,9 @@ def table(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
 
 def raw_tables(spark: SparkSession, **tables: Rows) -> RawTables:
     """The given raw tables, and no aliases unless they are given."""
-    return RawTables(spark, given={name: table(spark, name, rows) for name, rows in {"place_aliases": [], **tables}.items()})
+    return RawTables(
+        spark, given={name: table(spark, name, rows) for name, rows in {"place_aliases": [], **tables}.items()}
+    )
 
 
 def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
@@ -96,7 +98,7 @@ def lookup(lookup_id: int, code: str | None = None, line: str = "previdencia", s
 
 
 def delivery(file_id: int, content: bytes, feed="benefits", name="a.zip", minute=None, period=PERIOD, **more) -> dict:
-    """A complete delivery that announces its size and lands ``minute`` minutes into the year, by default in id order."""
+    """A complete delivery that announces its size. It lands at ``minute``; by default, in the order of ids."""
     landed_at = datetime(2026, 1, 1) + timedelta(minutes=file_id if minute is None else minute)
     file = {"feed": feed, "competencia": period, "file_name": name, "content": content}
     return {"file_id": file_id, "landed_at": landed_at, "declared_bytes": len(content), **file, **more}

@@ -38,8 +38,11 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [repr(value) if isinstance(value, (str, list, bytes)) else f"{value:.2f}" for value in row
-             if value is not None and not isinstance(value, float)]
+    exact = [
+        repr(value) if isinstance(value, str | list | bytes) else f"{value:.2f}"
+        for value in row
+        if value is not None and not isinstance(value, float)
+    ]
     return exact, [value is None for value in row], [value for value in row if isinstance(value, float)]
 
 

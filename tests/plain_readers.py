@@ -92,7 +92,10 @@ def population_rows(deliveries: list[dict]) -> Iterator[tuple]:
     for delivery in complete(deliveries, "population"):
         for _, content in members(delivery, ".dbf")[:1]:
             count, start = int.from_bytes(content[4:8], "little"), int.from_bytes(content[8:10], "little")
-            fields = [(content[at : at + 11].strip(b"\0").decode().lower(), content[at + 16]) for at in range(32, start - 31, 32)]
+            fields = [
+                (content[at : at + 11].strip(b"\0").decode().lower(), content[at + 16])
+                for at in range(32, start - 31, 32)
+            ]
             body = io.StringIO(content[start:].decode("latin-1"))
             for record_no in range(1, count + 1):
                 mark, record = body.read(1), {name: text(body.read(width)) for name, width in fields}

@@ -75,7 +75,9 @@ def test_areas_on_the_sphere(spark, lon, lat, area):
 
 def test_an_inside_out_shape_has_only_its_outer_ring_reversed(spark):
     lake = arc(2, (1, 1), (2, 1), (2, 2), (1, 1), scale=0.5)
-    rings = boundaries.decode_rings(*geometry(spark, [shape("wrong", "[[0,-2],[2]]"), shape("right", "[[1,-1],[2]]")], [*SQUARE, lake]))
+    rings = boundaries.decode_rings(
+        *geometry(spark, [shape("wrong", "[[0,-2],[2]]"), shape("right", "[[1,-1],[2]]")], [*SQUARE, lake])
+    )
     checked = boundaries.check_winding(rings)
     right, wrong = boundaries.winding_report(checked).orderBy("cod_ibge").collect()
     assert (right.repaired, wrong.repaired, wrong.rings_reversed) == (False, True, 1)
@@ -103,4 +105,6 @@ def test_sample_arcs_thin_as_the_recursive_definition_does(spark, data_dir, tmp_
         expected.append((row["mesh_id"], row["arc_no"], len(grid), len(kept), kept))
         recoded.append((row["mesh_id"], row["arc_no"], arc(0, *(grid[position] for position in kept))["deltas"]))
     assert_rows(geography.simplify_boundary_arcs(spark, data_dir, str(tmp_path)), expected)
-    assert_rows(Warehouse(spark, str(tmp_path)).read(catalog.SIMPLIFIED_ARCS).select(*boundaries.ARC, "deltas"), recoded)
+    assert_rows(
+        Warehouse(spark, str(tmp_path)).read(catalog.SIMPLIFIED_ARCS).select(*boundaries.ARC, "deltas"), recoded
+    )

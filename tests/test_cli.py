@@ -18,13 +18,19 @@ pytestmark = pytest.mark.usefixtures("spark")
 # Made-up downloads for one town and one family.
 DOWNLOADS = {
     "inbox/benefits/202512/b.zip": zipped({"b.csv": "h\n;;;;;;;;00001-Ro-São Alfa;1.000,00;;;41;Idade\n"}),
-    "inbox/instalments/202512/i.zip": zipped({"i.csv": 'h\n"202512";"202512";"RO";"0001";"SAO ALFA";;"7";"ANA";"600,00"'}),
+    "inbox/instalments/202512/i.zip": zipped(
+        {"i.csv": 'h\n"202512";"202512";"RO";"0001";"SAO ALFA";;"7";"ANA";"600,00"'}
+    ),
     "inbox/jobs/202512/j.comt": (
         ",".join(names[0] for names in JOB_HEADERS.values()) + "\n110001,2062,2400.00,2000.00,1,0\n"
     ).encode("latin-1"),
     "inbox/registry/202512/r.csv": (",".join(REGISTRY_FIELDS.values()) + "\n110001,10,25,3,3.0\n").encode(),
     "inbox/population/202512/p.zip": zipped(
-        {"p.dbf": dbase({"cod_mun": 7, "ano": 4, "sexo": 1, "idade": 3, "pop": 5}, [["1100011", "2025", "1", "30", "80"]])}
+        {
+            "p.dbf": dbase(
+                {"cod_mun": 7, "ano": 4, "sexo": 1, "idade": 3, "pop": 5}, [["1100011", "2025", "1", "30", "80"]]
+            )
+        }
     ),
     "places.json": json.dumps(
         [{"id": 1100011, "nome": "São Alfa", "microrregiao": {"mesorregiao": {"UF": {"sigla": "RO"}}}}]
@@ -44,12 +50,16 @@ def test_from_downloads_to_a_published_month(spark, tmp_path):
     assert main(["run", "--period=202512", "--ingested", f"--warehouse={tmp_path}/out", *lists]) == 0
     warehouse = Warehouse(spark, f"{tmp_path}/out")
     panel = warehouse.read(catalog.PANEL)
-    assert_rows(panel.select("nome", "massa_total", "massa_per_capita", "tam_medio_familia"), [("São Alfa", 4000, 50.0, 2.5)])
+    assert_rows(
+        panel.select("nome", "massa_total", "massa_per_capita", "tam_medio_familia"), [("São Alfa", 4000, 50.0, 2.5)]
+    )
     assert warehouse.read(catalog.VALIDATION).first().status == "ok"
 
 
 def test_a_refused_month_exits_with_its_reason(tmp_path, capsys):
-    assert main(["run", "--period=202401", f"--data={write_tables(tmp_path, TABLES)}", f"--warehouse={tmp_path}/out"]) == 1
+    assert main(
+        ["run", "--period=202401", f"--data={write_tables(tmp_path, TABLES)}", f"--warehouse={tmp_path}/out"]
+    ) == 1
     assert "202401 does not pass the ingest gate" in capsys.readouterr().err
 
 

@@ -53,9 +53,15 @@ def test_wage_quantiles_are_real_values_of_nearly_the_right_rank(spark, large_di
 
 def test_predicted_pay_beats_the_median_on_the_held_out_year(spark, data_dir, tmp_path):
     predicted = estimates.impute_december_pay(spark, data_dir, str(tmp_path))
-    public_jobs = "SELECT ano, cod_mun6, nat_jur, remun_dez FROM filter_active_jobs WHERE ano = '2025' AND nat_jur LIKE '1%'"
-    assert_matches_sql(predicted.select("ano", "cod_mun6", "nat_jur", "remun_dez"), sql.with_definitions(public_jobs), data_dir)
-    pay, guess = np.log(np.array(predicted.where("remun_dez > 0").select("remun_dez", "predicted_pay").collect(), float)).T
+    public_jobs = (
+        "SELECT ano, cod_mun6, nat_jur, remun_dez FROM filter_active_jobs WHERE ano = '2025' AND nat_jur LIKE '1%'"
+    )
+    assert_matches_sql(
+        predicted.select("ano", "cod_mun6", "nat_jur", "remun_dez"), sql.with_definitions(public_jobs), data_dir
+    )
+    pay, guess = np.log(
+        np.array(predicted.where("remun_dez > 0").select("remun_dez", "predicted_pay").collect(), float)
+    ).T
     error = np.abs(guess - pay).mean()
     assert error < 0.7 * np.abs(np.median(pay) - pay).mean()
     warehouse = Warehouse(spark, str(tmp_path))
@@ -64,8 +70,12 @@ def test_predicted_pay_beats_the_median_on_the_held_out_year(spark, data_dir, tm
 
 
 def test_predictions_ignore_the_latest_pay_and_cope_with_unseen_traits(spark, tmp_path):
-    training = [job("110001", "1244", pay, year="2024", ocupacao=code) for pay, code in [("1412", "1"), ("14120", "2")] * 50]
-    latest = [job("110001", "1244", pay, ocupacao="2") for pay in ("1", "999999", None)] + [job(None, "1999", None, idade="?")]
+    training = [
+        job("110001", "1244", pay, year="2024", ocupacao=code) for pay, code in [("1412", "1"), ("14120", "2")] * 50
+    ]
+    latest = [
+        job("110001", "1244", pay, ocupacao="2") for pay in ("1", "999999", None)
+    ] + [job(None, "1999", None, idade="?")]
     folder = write_tables(tmp_path, {"places": [place("1100011", "Alfa")], "job_records": training + latest})
     guesses = estimates.impute_december_pay(spark, folder).select("ocupacao", "predicted_pay").distinct().collect()
     assert len(guesses) == 2

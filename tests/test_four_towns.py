@@ -69,9 +69,13 @@ def test_a_place_without_data_stays_with_nothing_made_up(panel):
 
 
 def test_money_is_conserved_and_agrees_with_the_official_total(published, folder):
-    assert_rows(published.read(catalog.BENEFIT_LEDGER), [("benefits", "202512", 5, Decimal("3447.40"), 2, Decimal(110), 40.0)])
     assert_rows(
-        published.read(catalog.VALIDATION), [("202512", 4, 4, 4, 3, 1, Decimal("103080.01"), 1, 2, 3, 1, 3, 0, 0.0, "ok")]
+        published.read(catalog.BENEFIT_LEDGER), [("benefits", "202512", 5, Decimal("3447.40"), 2, Decimal(110), 40.0)]
+    )
+    assert_rows(
+        published.read(catalog.VALIDATION), [
+            ("202512", 4, 4, 4, 3, 1, Decimal("103080.01"), 1, 2, 3, 1, 3, 0, 0.0, "ok")
+        ]
     )
     assert lines_of(folder, "gold/validation_text")[0] == "Benefits agree with the official total."
 
@@ -79,7 +83,9 @@ def test_money_is_conserved_and_agrees_with_the_official_total(published, folder
 def test_each_source_reports_what_it_left_out(published):
     jobs = published.read(catalog.JOB_EXCLUSIONS)
     assert_rows(jobs.select("n_abandoned", "n_no_december", "n_unclassified", "unallocated_rows"), [(1, 2, 1, 1)])
-    assert_rows(published.read(catalog.WELFARE_TOTALS).select("valor_ref", "valor_comp"), [(Decimal(600), Decimal(1250))])
+    assert_rows(
+        published.read(catalog.WELFARE_TOTALS).select("valor_ref", "valor_comp"), [(Decimal(600), Decimal(1250))]
+    )
     assert_rows(published.read(catalog.REGISTRY_SUMMARY), [("202512", 1, 0, 2.5, 3.0, 3)])
 
 
@@ -93,7 +99,9 @@ def test_the_csv_holds_the_same_values_and_the_dictionary_explains_them(publishe
 
 def test_the_index_is_sorted_by_name(folder):
     entries = list(map(json.loads, lines_of(folder, "site/index")))
-    assert [(entry["seq"], entry["nome"]) for entry in entries] == list(enumerate(["Alfa", "Delta", "Gama", "São Beta"], 1))
+    assert [(entry["seq"], entry["nome"]) for entry in entries] == list(
+        enumerate(["Alfa", "Delta", "Gama", "São Beta"], 1)
+    )
 
 
 def test_an_absent_line_is_suppressed_and_not_zero(folder):
@@ -135,7 +143,12 @@ def test_composition_features(panel):
 def test_places_without_a_line_count_nationally_but_not_among_peers(spark, panel):
     national = peers.national_percentile(panel).where(f"linha = 'previdencia' AND cod_ibge = '{BETA}'")
     assert_rows(national.select("n_below", "n_places"), [(2, 3)])
-    questions = [lookup(1, BETA), lookup(2, BETA, porte="ate_5k"), lookup(3, GAMA, scope="estado"), lookup(4, "unknown")]
+    questions = [
+        lookup(1, BETA),
+        lookup(2, BETA, porte="ate_5k"),
+        lookup(3, GAMA, scope="estado"),
+        lookup(4, "unknown"),
+    ]
     assert_rows(
         peers.peer_comparison(panel, table(spark, "place_lookups", questions)),
         [(1, 2, (0.24 + 0.4687) / 2, 0.4687, 50.0), (2, 1, 0.24, 0.4687, 100.0), (3, 0, None, None, None)],

@@ -77,7 +77,9 @@ def test_rounding_is_half_to_even_on_the_exact_value(spark, fractions):
 
 
 def test_periods(spark):
-    assert_maps(spark, is_period("v"), {"202512": True, "202513": False, "000000": False, "202512\n": False, None: False})
+    assert_maps(
+        spark, is_period("v"), {"202512": True, "202513": False, "000000": False, "202512\n": False, None: False}
+    )
 
 
 def test_match_keys(spark):
@@ -154,4 +156,9 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 def test_only_line_feeds_and_crlf_end_lines(spark):
     assert_maps(spark, Dialect(";", False).text("v"), {b"a\r\n\xe9\x85\rb": "a\né\x85\rb"}, "v binary")
-    assert_maps(spark, Dialect(",", False, UTF_8).header("v"), {b"\xef\xbb\xbfa,\xff\r\nb": "a,\N{REPLACEMENT CHARACTER}"}, "v binary")
+    assert_maps(
+        spark,
+        Dialect(",", False, UTF_8).header("v"),
+        {b"\xef\xbb\xbfa,\xff\r\nb": "a,\N{REPLACEMENT CHARACTER}"},
+        "v binary",
+    )

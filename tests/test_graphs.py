@@ -43,7 +43,9 @@ def test_components_of_chains_a_hub_and_a_random_graph(spark):
             component |= dict.fromkeys(merged, merged)
         expected += [(name, node, min(members)) for node, members in component.items() if node != min(members)]
     rows = [(name, *edge) for name, edges in edge_lists.items() for edge in edges]
-    assert_rows(graphs.connected_components(frame(spark, "graph string, node int, neighbour int", rows), ["graph"]), expected)
+    assert_rows(
+        graphs.connected_components(frame(spark, "graph string, node int, neighbour int", rows), ["graph"]), expected
+    )
 
 
 def test_matching_equals_taking_pairs_one_by_one(spark):
@@ -54,4 +56,6 @@ def test_matching_equals_taking_pairs_one_by_one(spark):
     for pair in pairs:
         if all(pair[0] != taken[0] and pair[1] != taken[1] for taken in expected):
             expected.append(pair)
-    assert_rows(graphs.greedy_matching(frame(spark, "a int, b int, turn int", pairs), ["a"], ["b"], F.col("turn")), expected)
+    assert_rows(
+        graphs.greedy_matching(frame(spark, "a int, b int, turn int", pairs), ["a"], ["b"], F.col("turn")), expected
+    )

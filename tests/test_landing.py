@@ -7,6 +7,7 @@ from tests.building import delivery, table, write_tables
 from tests.comparing import assert_matches_sql
 from townledger.plans import bronze
 from townledger.queries import files, sql
+from townledger.session import overriding
 from townledger.sources.deliveries import list_deliveries, locate
 from townledger.sources.landing import landing_log
 
@@ -45,7 +46,7 @@ def test_force_replaces_whatever_is_held(spark):
     assert outcomes(log) == [("incomplete", False), ("stored", False), ("replaced", True)]
 
 
-def test_long_histories_are_carried_from_hour_to_hour(spark, tmp_path):
+def test_long_histories_are_carried_from_task_to_task(spark, tmp_path):
     random = Random(3)
     deliveries = [
         delivery(
@@ -58,7 +59,10 @@ def test_long_histories_are_carried_from_hour_to_hour(spark, tmp_path):
         for number in range(150)
     ]
     folder = write_tables(tmp_path, {"landed_files": deliveries})
-    assert_matches_sql(files.bronze_land_files(spark, folder), sql.statement("bronze_land_files"), folder)
+    with overriding(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "30"}
+    ):
+        assert_matches_sql(files.bronze_land_files(spark, folder), sql.statement("bronze_land_files"), folder)
 
 
 def test_only_held_copies_are_written_and_only_once(spark, warehouse):

@@ -14,7 +14,9 @@ CUT_NAMES = [benefit("00001-Ro-Santa Maria"), benefit("00002-Ro-Santa Maria")]
 
 def test_colliding_names_link_in_alphabetical_order(spark):
     crosswalk = summaries.benefit_crosswalk(raw_tables(spark, places=SANTA_MARIAS, benefits=CUT_NAMES))
-    assert_rows(crosswalk.select("cod_inss", "cod_ibge", "block_size"), [("00001", "1000022", 2), ("00002", "1000011", 2)])
+    assert_rows(
+        crosswalk.select("cod_inss", "cod_ibge", "block_size"), [("00001", "1000022", 2), ("00002", "1000011", 2)]
+    )
 
 
 def test_a_block_of_another_size_is_left_to_the_aliases(spark):

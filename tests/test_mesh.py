@@ -42,7 +42,11 @@ def rings(spark):
         for polygon_no, polygon in enumerate(polygons)
         for ring_no, ring in enumerate(polygon)
     ]
-    return frame(spark, "mesh_id bigint, cod_ibge string, polygon_no int, ring_no int, lon array<double>, lat array<double>", rows)
+    return frame(
+        spark,
+        "mesh_id bigint, cod_ibge string, polygon_no int, ring_no int, lon array<double>, lat array<double>",
+        rows,
+    )
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +77,10 @@ def test_topojson_round_trip(spark, mesh, tmp_path):
 
 def test_geojson_gives_rings(spark, rings, tmp_path):
     geometries = {code: {"type": "MultiPolygon", "coordinates": polygons} for code, polygons in PLACES.items()}
-    geometries |= {"west": {"type": "Polygon", "coordinates": [WEST, HOLE]}, "pin": {"type": "Point", "coordinates": [1, 2]}}
+    geometries |= {
+        "west": {"type": "Polygon", "coordinates": [WEST, HOLE]},
+        "pin": {"type": "Point", "coordinates": [1, 2]},
+    }
     features = [{"properties": {"code": code}, "geometry": geometry} for code, geometry in geometries.items()]
     (tmp_path / "places.json").write_text(json.dumps({"mesh_id": 1, "features": features}))
     assert_rows(boundary_files.read_geojson(spark, str(tmp_path), "code"), rings.collect())
@@ -85,7 +92,9 @@ def test_sample_rings_come_back_on_their_grid(spark, samples):
     arcs, shapes = build_mesh(original, tolerance=-1)
     snapped = original.join(arcs.where("arc_no = 0"), "mesh_id").withColumns(
         {
-            axis: F.expr(f"transform({axis}, v -> rint((v - translate_{xy}) / scale_{xy}) * scale_{xy} + translate_{xy})")
+            axis: F.expr(
+                f"transform({axis}, v -> rint((v - translate_{xy}) / scale_{xy}) * scale_{xy} + translate_{xy})"
+            )
             for axis, xy in (("lon", "x"), ("lat", "y"))
         }
     )

@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,29 +10,19 @@ from townledger import queries
 from townledger.execution import BROADCAST_LIMIT_SETTING, lookup_side
 from townledger.operators.calendar import calendar_of
 from townledger.plans import summaries
+from townledger.session import overriding
 from townledger.sources.tables import RawTables
 
 RECORD_SCAN = re.compile(r"FileScan parquet .*?(benefits|instalments|job_records|place_lookups)\.parquet")
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(autouse=True)
 def full_plan_text(spark):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 
@@ -61,14 +50,17 @@ def steps_after_record_scans(plan: str) -> list[list[str]]:
     for line in plan.splitlines():
         operator = line.lstrip(" :+-")
         depth = len(line) - len(operator)
-        ancestors = [*(entry for entry in ancestors if entry[0] < depth), (depth, operator.partition(" ")[0].partition("(")[0])]
+        ancestors = [entry for entry in ancestors if entry[0] < depth]
+        ancestors.append((depth, re.match(r"\w*", operator)[0]))
         if RECORD_SCAN.match(operator):
             upward = [name for _, name in reversed(ancestors)]
             paths.append(upward[: upward.index("Exchange") + 1] if "Exchange" in upward else upward)
     return paths
 
 
-@pytest.mark.parametrize("name", ["build_match_keys", "link_residuals", "search_places", "exposure_ranking", "modal_values"])
+@pytest.mark.parametrize(
+    "name", ["build_match_keys", "link_residuals", "search_places", "exposure_ranking", "modal_values"]
+)
 def test_records_are_reduced_before_any_shuffle_and_never_reach_python(plans_of, name):
     plans = plans_of(name)
     paths = [path for plan in plans for path in steps_after_record_scans(plan)]
@@ -99,7 +91,7 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with session_settings(spark, small_thresholds):
+    with overriding(spark, small_thresholds):
         total = records.join(lookup_side(keys), "key").agg(F.count("id"), F.sum("id"))
         assert total.collect()[0][0] == 300_000
         assert "SortMergeJoin(skew=true)" in plan_of(total)

@@ -67,7 +67,9 @@ def test_sources_can_arrive_apart_and_a_refresh_reopens_the_period(spark, wareho
     assert monthly.run("202603", year="2025", until="panel")
     assert monthly.journal.finished("202603") == STAGES[:2]
     assert data_files(tmp_path, "silver/inss/*") == benefits
-    assert_rows(warehouse.read(catalog.PANEL).groupBy("period").sum("salario_privado_n", "pop_total"), [("202603", 4, 109_000)])
+    assert_rows(
+        warehouse.read(catalog.PANEL).groupBy("period").sum("salario_privado_n", "pop_total"), [("202603", 4, 109_000)]
+    )
     monthly.refresh("202603", year="2025", sources=["registry"])
     assert monthly.journal.finished("202603") == STAGES[:1]
 

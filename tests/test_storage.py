@@ -20,7 +20,9 @@ def failing(rows):
 
 
 def test_a_rerun_replaces_only_its_periods(spark, warehouse):
-    warehouse.write(CODES, frame(spark, SCHEMA, [("000110", "01"), ("202511", "02"), ("202512", "03"), ("202512", "04")]))
+    warehouse.write(
+        CODES, frame(spark, SCHEMA, [("000110", "01"), ("202511", "02"), ("202512", "03"), ("202512", "04")])
+    )
     warehouse.write(CODES, frame(spark, SCHEMA, [("202512", "05")]), periods=["202511", "202512", "202601"])
     assert_rows(warehouse.read(CODES), [("000110", "01"), ("202512", "05")])
     assert warehouse.read(CODES, ["202511", "202601"]).isEmpty()

@@ -80,7 +80,9 @@ def test_a_republished_file_withdraws_the_earlier_one(spark, tmp_path):
     first = feed.deliver([delivery(2, archive("41", "87")), delivery(3, archive("41"), name="b.zip")])
     assert_rows(first.drop("period"), [("41", 2, 2, 20), ("87", 1, 1, 10)])
     useless = [delivery(5, archive()), delivery(6, b"error"), delivery(7, archive("99"), declared_bytes=1)]
-    totals = feed.deliver([delivery(4, archive("41", "41", ""))], [delivery(1, archive("01")), *useless], crash_first=True)
+    totals = feed.deliver(
+        [delivery(4, archive("41", "41", ""))], [delivery(1, archive("01")), *useless], crash_first=True
+    )
     assert_rows(totals.drop("period"), [("41", 2, 3, 30), ("", 1, 1, 10)])
 
 

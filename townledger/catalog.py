@@ -27,6 +27,7 @@ SILVER = (PLACES, POPULATION, BENEFIT_CROSSWALK, BENEFITS, BENEFIT_LEDGER, WELFA
 PANEL = Table("gold/panel")
 PANEL_CSV = Table("gold/panel_csv", format="csv")
 DICTIONARY = "gold/dictionary.md"
+DRAFT_PANEL = Table("gold/draft_panel")
 INCOME_LINES = Table("gold/income_lines")
 VALIDATION = Table("gold/validation")
 VALIDATION_TEXT = Table("gold/validation_text", format="text")
@@ -58,5 +59,6 @@ MESH_SHAPES = Table("boundaries/mesh_shapes", by=None, format="json")
 # Sketches and fitted models.
 FAMILY_SKETCHES = Table("models/family_sketches")
 PAY_MODEL = "models/december_pay"
+PREDICTED_PAY = Table("models/predicted_pay", by="ano")
 PAY_MODEL_ERROR = Table("models/december_pay_error", by="ano")
 PROFILE_CENTRES = Table("models/profile_centres", by=None)

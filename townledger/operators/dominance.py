@@ -170,7 +170,8 @@ def period_comparison(panel: DataFrame) -> DataFrame:
     """Each line's change since the period before. A line that is absent in either has no change, not a zero."""
     led = panel.withColumn("leader", F.when(F.col("massa_total") != 0, lines_by_amount()[0]["linha"]))
     history = Window.partitionBy("cod_ibge", "linha").orderBy("period")
-    paired = long_panel(led, "leader").withColumn("was", F.lag(F.struct("period", "n", "massa", "leader")).over(history))
+    before = F.lag(F.struct("period", "n", "massa", "leader")).over(history)
+    paired = long_panel(led, "leader").withColumn("was", before)
     in_both = F.expr("n > 0 AND was.n > 0")
     return paired.where("was IS NOT NULL").select(
         *KEY,

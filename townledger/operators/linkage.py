@@ -94,40 +94,42 @@ def link_by_exact_name(names: DataFrame, dimension: DataFrame, scheme: CodeSchem
 
 
 def similar_places(linked: DataFrame, dimension: DataFrame, scheme: CodeScheme) -> DataFrame:
-    """For each unlinked name, the unclaimed places of its state that resemble it, numbered by ``choice``.
+    """Each unlinked name once for every unclaimed place of its state that resembles it, with the score, ``sim``.
 
     A name meets only its own state's places, so the work grows with the unlinked names and no faster.
     """
-    unlinked = linked.where("cod_ibge IS NULL").select(*scheme.name_key, full_key(scheme.name).alias("key"))
+    unlinked = linked.where("cod_ibge IS NULL").drop("cod_ibge").withColumn("key", full_key(scheme.name))
     places = dimension.select("uf", "cod_ibge", full_key("nome").alias("place_key"))
     claimed = linked.select("period", "cod_ibge")
     candidates = unlinked.join(places, "uf").join(claimed, ["period", "cod_ibge"], "left_anti")
-    scored = candidates.withColumn("sim", F.round(jaro_winkler("key", "place_key"), 9))
-    best_first = Window.partitionBy(*scheme.name_key).orderBy(F.desc("sim"), "cod_ibge")
-    return scored.where(F.col("sim") >= MIN_SIMILARITY).select(
-        *scheme.name_key, "cod_ibge", "sim", F.row_number().over(best_first).alias("choice")
-    )
+    # Rounded, so that scores that are equal on paper tie and the threshold does not hang on binary noise.
+    score = F.round(jaro_winkler("key", "place_key"), 9)
+    scored = candidates.withColumns({"origem": F.lit("aproximado"), "sim": score})
+    return scored.where(F.col("sim") >= MIN_SIMILARITY).drop("key", "place_key")
+
+
+def with_choice(similar: DataFrame, scheme: CodeScheme) -> DataFrame:
+    """Number each name's places from the most similar on."""
+    best_first = Window.partitionBy(*scheme.name_key).orderBy(F.desc_nulls_last("sim"), "cod_ibge")
+    return similar.withColumn("choice", F.row_number().over(best_first))
 
 
 def link_by_similarity(linked: DataFrame, dimension: DataFrame, scheme: CodeScheme) -> DataFrame:
-    """Give each unlinked name its first choice among ``similar_places``. Adds that choice's ``sim`` too."""
-    best = similar_places(linked, dimension, scheme).where("choice = 1").drop("choice")
-    return _fill(linked, best, scheme.name_key, "aproximado")
+    """Give each unlinked name the first of its ``similar_places``, if it has any. Adds ``sim`` too."""
+    options = linked.unionByName(similar_places(linked, dimension, scheme), allowMissingColumns=True)
+    # Partitioned by code, so that settling each code's place later needs no shuffle of its own.
+    return with_choice(options.repartition("period", *scheme.code_key), scheme).where("choice = 1").drop("choice")
 
 
 def link_by_alias(linked: DataFrame, aliases: DataFrame, scheme: CodeScheme) -> DataFrame:
     """Look unlinked names up, exactly as the feed writes them, in the hand-kept list of former names."""
-    entries = aliases.where(F.col("feed") == scheme.feed).select("uf", F.col("nome").alias(scheme.name), "cod_ibge")
-    return _fill(linked, entries, ["uf", scheme.name], "alias")
-
-
-def _fill(linked: DataFrame, offers: DataFrame, on: list[str], method: str) -> DataFrame:
-    offered = linked.join(offers.withColumnRenamed("cod_ibge", "offer"), on, "left")
+    own = aliases.where(F.col("feed") == scheme.feed)
+    entries = own.select("uf", F.col("nome").alias(scheme.name), F.col("cod_ibge").alias("meant"))
     filled = {
-        "cod_ibge": F.coalesce("cod_ibge", "offer"),
-        "origem": F.coalesce("origem", F.when(F.isnotnull("offer"), method)),
+        "cod_ibge": F.coalesce("cod_ibge", "meant"),
+        "origem": F.coalesce("origem", F.when(F.isnotnull("meant"), "alias")),
     }
-    return offered.withColumns(filled).drop("offer")
+    return linked.join(entries, ["uf", scheme.name], "left").withColumns(filled).drop("meant")
 
 
 def with_code_place(linked: DataFrame, scheme: CodeScheme) -> DataFrame:

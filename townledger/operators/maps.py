@@ -31,7 +31,9 @@ def fit_frames(extents: DataFrame, places: DataFrame) -> DataFrame:
         .select("*", frames)
         .where("area IS NOT NULL")
         .groupBy("period", "mesh_id", "area", "width", "height")
-        .agg(*named(n_places="count(*)", min_x="min(min_x)", min_y="min(min_y)", max_x="max(max_x)", max_y="max(max_y)"))
+        .agg(
+            *named(n_places="count(*)", min_x="min(min_x)", min_y="min(min_y)", max_x="max(max_x)", max_y="max(max_y)")
+        )
     )
     tightest = f"least((width - {2 * FRAME_MARGIN}) / (max_x - min_x), (height - {2 * FRAME_MARGIN}) / (max_y - min_y))"
     scaled = boxes.withColumn("frame_scale", F.expr(f"if(max_x > min_x AND max_y > min_y, {tightest}, NULL)"))

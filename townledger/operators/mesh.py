@@ -36,7 +36,7 @@ def build_mesh(rings: DataFrame, steps: int = GRID_STEPS, tolerance: float = SIM
 
 
 def mesh_fidelity(rings: DataFrame, mesh: Mesh) -> DataFrame:
-    """What each shape of ``rings`` looks like once decoded from ``mesh``: vertices, area, and rings that turned over."""
+    """Each shape of ``rings`` as decoded from ``mesh``: its vertices, its area, and rings that turned over."""
 
     def measured(source: DataFrame, when: str) -> DataFrame:
         sizes = {f"n_{when}": F.size("lon"), f"area_{when}": signed_ring_area("lon", "lat")}
@@ -107,10 +107,13 @@ def _cut(snapped: DataFrame, junctions: DataFrame) -> DataFrame:
     laps = snapped.join(junctions, RING, "left").select(
         *RING, *named(cuts=f"coalesce(junctions, {lowest})", two_laps="concat(cells, cells)", lap="size(cells)")
     )
-    pieces = "transform(cuts, (cut, i) -> slice(two_laps, cut + 1, coalesce(get(cuts, i + 1), cuts[0] + lap) - cut + 1))"
+    next_cut = "coalesce(get(cuts, i + 1), cuts[0] + lap)"
+    pieces = f"transform(cuts, (cut, i) -> slice(two_laps, cut + 1, {next_cut} - cut + 1))"
     cut = laps.select(*RING, F.size("cuts").alias("ring_arcs"), F.posexplode(F.expr(pieces)).alias("position", "piece"))
     return cut.select(
-        *RING, "ring_arcs", "position", *named(path="least(piece, reverse(piece))", is_reversed="reverse(piece) < piece")
+        *RING, "ring_arcs", "position", *named(
+            path="least(piece, reverse(piece))", is_reversed="reverse(piece) < piece"
+        )
     )
 
 
@@ -124,7 +127,7 @@ def _number_arcs(uses: DataFrame) -> DataFrame:
     )
     so_far = F.sum("n").over(Window.partitionBy("mesh_id").orderBy("part"))
     offsets = ranked.groupBy(*part).agg(F.max("rank").alias("n")).select(*part, (so_far - F.col("n")).alias("before"))
-    return ranked.join(offsets, part).withColumn("arc_no", F.expr("int(before + rank - 1)")).drop("part", "rank", "before")
+    return ranked.join(offsets, part).select(*uses.columns, *named(arc_no="int(before + rank - 1)"))
 
 
 def _arcs(uses: DataFrame, transforms: DataFrame, steps: int, tolerance: float) -> DataFrame:

@@ -99,7 +99,7 @@ def estimated_public_payroll(predicted: DataFrame) -> DataFrame:
                 n_jobs="count(*)",
                 n_unreported=f"count_if({reported} = 0)",
                 reported_amount=from_cents(f"sum({reported})"),
-                imputed_amount=from_cents(f"coalesce(sum(bigint(round(100 * predicted_pay))) FILTER (WHERE {reported} = 0), 0)"),
+                imputed_amount=from_cents(f"sum(if({reported} = 0, bigint(round(100 * predicted_pay)), 0))"),
             )
         )
     )

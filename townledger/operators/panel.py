@@ -19,9 +19,8 @@ _ZERO_COUNTS = (
 )
 _ZERO_AMOUNTS = (*(line.amount for line in LINES), "salario_publico_municipal_massa")
 
-_POPULATION_COLUMNS = ("pop_total", "pop_adulta")
-
 # The panel's names for the columns of the per-source tables.
+_POPULATION_COLUMNS = {"pop_total": "pop_total", "pop_adulta": "pop_adulta"}
 _BENEFIT_COLUMNS = {"previdencia_n": "qtde", "previdencia_massa": "valor"}
 _WELFARE_COLUMNS = {
     "bolsa_familia_n": "familias_ref",
@@ -36,6 +35,7 @@ _REGISTRY_COLUMNS = {
     "cadunico_familias": "familias",
     "cadunico_pessoas": "pessoas",
 }
+_MEANS = ("tam_medio_familia", "media_pessoas_pbf")
 
 
 def assemble_panel(
@@ -48,20 +48,21 @@ def assemble_panel(
 ) -> DataFrame:
     """Join the source summaries, each with at most one row per period and place, to ``places``.
 
-    Every place stays. Without ``population`` it is unknown everywhere; without ``registry`` those columns are
-    left out.
+    Every place stays. Without ``population`` or ``registry``, their figures are unknown everywhere.
     """
-    if population is None:
-        panel = places.withColumns({name: F.lit(None).cast("bigint") for name in _POPULATION_COLUMNS})
-    else:
-        panel = places.join(population.select(*KEY, *_POPULATION_COLUMNS), KEY, "left")
-    panel = panel.join(wages, KEY, "left")
-    for summary, columns in ((benefits, _BENEFIT_COLUMNS), (welfare, _WELFARE_COLUMNS), (registry, _REGISTRY_COLUMNS)):
-        if summary is not None:
-            panel = panel.join(summary.select(*KEY, *named(**columns)), KEY, "left")
+    panel = _with_source(places, population, _POPULATION_COLUMNS).join(wages, KEY, "left")
+    panel = _with_source(panel, benefits, _BENEFIT_COLUMNS)
+    panel = _with_source(panel, welfare, _WELFARE_COLUMNS)
+    panel = _with_source(panel, registry, _REGISTRY_COLUMNS)
     return panel.fillna(0, list(_ZERO_COUNTS)).withColumns({name: money_or_zero(name) for name in _ZERO_AMOUNTS})
 
 
+def _with_source(panel: DataFrame, summary: DataFrame | None, columns: dict[str, str]) -> DataFrame:
+    if summary is None:
+        return panel.withColumns({name: F.lit(None).cast("double" if name in _MEANS else "bigint") for name in columns})
+    return panel.join(summary.select(*KEY, *named(**columns)), KEY, "left")
+
+
 def size_band(population: str) -> Column:
     """The size band of a population; null where that is unknown."""
     bands = " ".join(f"WHEN {population} < {limit} THEN '{band}'" for band, limit in SIZE_BANDS)

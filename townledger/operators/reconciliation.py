@@ -121,7 +121,9 @@ def reconcile_control_total(ledger: DataFrame, control_totals: DataFrame) -> Dat
     too_far = f"100 * abs(total_amount - official_amount) > {MAX_DEVIATION_PCT} * abs(official_amount)"
     return compared.select(
         "period",
-        *named(allocated_n="total_rows - unallocated_rows", allocated_amount=money("total_amount - unallocated_amount")),
+        *named(
+            allocated_n="total_rows - unallocated_rows", allocated_amount=money("total_amount - unallocated_amount")
+        ),
         F.col("unallocated_rows").alias("unallocated_n"),
         "unallocated_amount",
         "official_n",
@@ -142,7 +144,9 @@ def reconcile_by_category(benefits: DataFrame, control_totals: DataFrame) -> Dat
         .agg(*named(record_n="count(*)", record_amount=from_cents("sum(cents)")))
     )
     sides = records.join(official_figures(control_totals, "especie"), ["period", "especie"], "full").fillna(0)
-    differences = sides.select("*", *named(n_diff="record_n - official_n", amount_diff=money("record_amount - official_amount")))
+    differences = sides.select(
+        "*", *named(n_diff="record_n - official_n", amount_diff=money("record_amount - official_amount"))
+    )
     status = (
         F.when(F.col("official_n") == 0, "records_only")
         .when(F.col("record_n") == 0, "official_only")

@@ -101,7 +101,8 @@ def document_lines(documents: DataFrame) -> DataFrame:
     def row(line: IncomeLine) -> dict[str, str]:
         common = {name: f"linhas.{line.key}.{name}" for name in ("n", "unidade", "massa", "medio", "part", "por100")}
         own = {
-            name: f"linhas.{line.key}.{path}" if owner == line else "NULL" for name, (owner, path) in _OWN_FIELDS.items()
+            name: f"linhas.{line.key}.{path}" if owner == line else "NULL"
+            for name, (owner, path) in _OWN_FIELDS.items()
         }
         place = {name: name for name in ("ref", "massa_total", "massa_per_capita")}
         suppressed = f"array_contains(supressoes, '{line.key}')"

@@ -1,4 +1,4 @@
-"""The per-source layer: each source cleaned, linked and reduced to places, with its reports. No two sources meet here."""
+"""The per-source layer: each source cleaned, linked and reduced to places, with its reports."""
 
 import functools
 from collections.abc import Collection, Sequence
@@ -102,7 +102,9 @@ class SilverLayer:
         self._yearly: dict[tuple[str, frozenset[str]], Tables] = {}
 
     def build(
-        self, periods: Sequence[str], year: str | None = None, sources: Collection[str] = SOURCES, skip_jobs: bool = False
+        self, periods: Sequence[str], year: str | None = None, sources: Collection[
+            str
+        ] = SOURCES, skip_jobs: bool = False
     ) -> list[Table]:
         """Write the tables of ``reduce`` and return which they are. Other sources and periods stay as they are."""
         tables = self.reduce(periods, year, sources, skip_jobs)
@@ -127,7 +129,8 @@ class SilverLayer:
         chosen = [source for source in SOURCES if source in sources and not (skip_jobs and source == "jobs")]
         chosen += ["population"] if with_population else []
         tables = {catalog.PLACES: in_every_period(summaries.dimension(self._raw), calendar)}
-        for more in concurrently(self._raw.spark, *(functools.partial(self._tables_of, source, calendar) for source in chosen)):
+        steps = (functools.partial(self._tables_of, source, calendar) for source in chosen)
+        for more in concurrently(self._raw.spark, *steps):
             tables |= more
         return tables
 

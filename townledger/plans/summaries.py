@@ -59,30 +59,35 @@ def welfare_by_place(raw: RawTables, crosswalk: DataFrame | None = None) -> Data
 
 
 class IncomeSources:
-    """The three record tables, reduced side by side and checkpointed. No later step reads a record again."""
+    """The sources reduced side by side and checkpointed, so that no later step reads a record again.
 
-    def __init__(self, raw: RawTables):
-        self._raw = raw
-        self.welfare, self.benefits, self.payroll = concurrently(
+    Population and registry are read only for the questions that need them.
+    """
+
+    def __init__(self, raw: RawTables, with_population: bool = False, with_registry: bool = False):
+        self.welfare, self.benefits, self.payroll, self.population = concurrently(
             raw.spark,
             lambda: materialize(welfare_by_place(raw)),
             lambda: materialize(benefits_by_place(raw)),
             lambda: materialize(payroll(raw)),
+            lambda: materialize(population(raw)) if with_population else None,
         )
+        self.places = dimension(raw)
+        self.registry = households(raw) if with_registry else None
 
-    def assemble(self, with_population: bool = False, with_registry: bool = False) -> DataFrame:
+    def assemble(self) -> DataFrame:
         """A row for every place in every period that has benefits or instalments."""
         calendar = calendar_of(periods_in(self.benefits, self.welfare))
         return assemble_panel(
-            in_every_period(dimension(self._raw), calendar),
+            in_every_period(self.places, calendar),
             jobs.hybrid_payroll(in_periods_of_year(self.payroll, calendar), by="period"),
             self.benefits,
             self.welfare,
-            in_periods_of_year(population(self._raw), calendar) if with_population else None,
-            households(self._raw) if with_registry else None,
+            None if self.population is None else in_periods_of_year(self.population, calendar),
+            self.registry,
         )
 
 
 def income_panel(raw: RawTables, with_population: bool = False, with_registry: bool = False) -> DataFrame:
-    """The panel with its indicators. Population and registry are read only for questions that need them."""
-    return with_indicators(IncomeSources(raw).assemble(with_population, with_registry))
+    """The panel with its indicators."""
+    return with_indicators(IncomeSources(raw, with_population, with_registry).assemble())

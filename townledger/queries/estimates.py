@@ -47,7 +47,7 @@ def impute_december_pay(spark: SparkSession, data_dir: str, output_dir: str | No
     shown = ["ano", "cod_mun6", "nat_jur", *JOB_TRAITS, "remun_dez", "predicted_pay"]
 
     def predict() -> DataFrame:
-        predicted = materialize(models.predict_pay(public_jobs, model).select(shown))
+        predicted = warehouse.store({catalog.PREDICTED_PAY: models.predict_pay(public_jobs, model).select(shown)})
         warehouse.write(catalog.PAY_MODEL_ERROR, models.pay_error(predicted))
         return predicted
 

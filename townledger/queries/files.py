@@ -19,7 +19,9 @@ def _read_feed(spark: SparkSession, data_dir: str, output_dir: str | None, feed:
     return bronze.read_feed(RawTables(spark, data_dir)["landed_files"], feed, Warehouse(spark, output_dir))
 
 
-def bronze_land_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False) -> DataFrame:
+def bronze_land_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
+) -> DataFrame:
     """Keep a faithful copy of each published file, and tell what became of every delivery."""
     log = bronze.land(RawTables(spark, data_dir)["landed_files"], Warehouse(spark, output_dir), force)
     return log.drop("path", "copied")
@@ -37,7 +39,9 @@ def read_benefit_archives(spark: SparkSession, data_dir: str, output_dir: str |
 def read_instalment_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all zipped welfare files, with malformed lines and unusable deliveries set aside."""
     records = _read_feed(spark, data_dir, output_dir, "instalments").withColumn("cents", locale_cents("valor"))
-    return records.withColumn("valor", from_cents("cents")).select("file_id", "member_name", "line_no", *INSTALMENT_FIELDS)
+    return records.withColumn("valor", from_cents("cents")).select(
+        "file_id", "member_name", "line_no", *INSTALMENT_FIELDS
+    )
 
 
 def resolve_job_headers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -40,7 +40,8 @@ def benefit_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None
 def welfare_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The treasury's place codes, linked by exact name, similar name or alias, with the method and its score."""
     crosswalk = materialize(summaries.welfare_crosswalk(RawTables(spark, data_dir)))
-    Warehouse(spark, output_dir).write(catalog.WELFARE_LINK_PROBLEMS, link_review.link_problems(crosswalk, WELFARE_CODES))
+    problems = link_review.link_problems(crosswalk, WELFARE_CODES)
+    Warehouse(spark, output_dir).write(catalog.WELFARE_LINK_PROBLEMS, problems)
     return crosswalk
 
 
@@ -49,7 +50,8 @@ def link_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     names, dimension = summaries.welfare_names(raw).select(WELFARE_CODES.name_key), summaries.dimension(raw)
     exact = materialize(linkage.link_by_exact_name(names, dimension, WELFARE_CODES))
-    return linkage.similar_places(exact, dimension, WELFARE_CODES)
+    similar = linkage.similar_places(exact, dimension, WELFARE_CODES).select(*WELFARE_CODES.name_key, "cod_ibge", "sim")
+    return linkage.with_choice(similar, WELFARE_CODES)
 
 
 def link_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def _full_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five source summaries joined to the list of places, so that every place appears in every period."""
-    return summaries.IncomeSources(RawTables(spark, data_dir)).assemble(with_population=True, with_registry=True)
+    return summaries.IncomeSources(RawTables(spark, data_dir), with_population=True, with_registry=True).assemble()
 
 
 def line_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def national_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composition_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four lines per state, region and country, with shares, means and rates recomputed from their parts."""
-    return panel.composition_rollup(summaries.IncomeSources(RawTables(spark, data_dir)).assemble(with_population=True))
+    return panel.composition_rollup(summaries.income_panel(RawTables(spark, data_dir), with_population=True))
 
 
 def gold_income_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,8 +58,8 @@ def gold_income_panel(spark: SparkSession, data_dir: str, output_dir: str | None
 def validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each period's checks before publication: totals, coverage, shares adding to one and the official total."""
     raw = RawTables(spark, data_dir)
-    sources = summaries.IncomeSources(raw)
-    wide = panel.with_indicators(sources.assemble(with_population=True, with_registry=True))
+    sources = summaries.IncomeSources(raw, with_population=True, with_registry=True)
+    wide = panel.with_indicators(sources.assemble())
     ledger = benefit_ledger(sources.benefits)
     return gold.publish_validation(Warehouse(spark, output_dir), wide, ledger, raw["control_totals"])
 
@@ -82,7 +82,7 @@ def publish_place_documents(spark: SparkSession, data_dir: str, output_dir: str
 
 def place_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place's four-line income statement, as display text."""
-    return site.place_statements(site.place_documents(_full_panel(spark, data_dir)))
+    return site.place_statements(site.place_documents(summaries.income_panel(RawTables(spark, data_dir))))
 
 
 def site_headlines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,11 +93,12 @@ def site_headlines(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def period_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each stored panel against the one before it. Panels are built only if the warehouse has none."""
+    """Each month's published panel against the one before. If none is published, the four lines are stored first."""
     warehouse = Warehouse(spark, output_dir)
-    if not warehouse.has(catalog.PANEL):
-        warehouse.write(catalog.PANEL, _full_panel(spark, data_dir))
-    return dominance.period_comparison(warehouse.read(catalog.PANEL))
+    if warehouse.has(catalog.PANEL):
+        return dominance.period_comparison(warehouse.read(catalog.PANEL))
+    lines = summaries.income_panel(RawTables(spark, data_dir))
+    return dominance.period_comparison(warehouse.store({catalog.DRAFT_PANEL: lines}))
 
 
 def monthly_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "202512") -> DataFrame:

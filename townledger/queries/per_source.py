@@ -25,7 +25,9 @@ def population_by_place(spark: SparkSession, data_dir: str, output_dir: str | No
     return Warehouse(spark, output_dir).store({table: silver.population_table(RawTables(spark, data_dir))})
 
 
-def benefits_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def benefits_by_type(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Benefits and their amount per period, place of residence and type."""
     tables = silver.benefit_tables(RawTables(spark, data_dir), strict)
     return Warehouse(spark, output_dir).store(tables)
@@ -36,7 +38,9 @@ def welfare_two_bases(spark: SparkSession, data_dir: str, output_dir: str | None
     return Warehouse(spark, output_dir).store(silver.welfare_tables(RawTables(spark, data_dir)))
 
 
-def household_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def household_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Registered families and people per period and place, with mean family sizes."""
     tables = silver.registry_tables(RawTables(spark, data_dir), strict)
     return Warehouse(spark, output_dir).store(tables)

@@ -1,4 +1,5 @@
-SELECT lookup_id, cod_ibge, row_number() OVER (PARTITION BY lookup_id ORDER BY part DESC, nome, cod_ibge)::INT AS rank_no,
+SELECT lookup_id, cod_ibge, row_number() OVER (PARTITION BY lookup_id ORDER BY part DESC, nome, cod_ibge)::INT
+           AS rank_no,
        cod_ibge = target AS is_target, count(*) OVER (PARTITION BY lookup_id) AS n_ranked,
        nome, uf, pop_total, part, massa, massa_per_capita
 FROM lookup_peers

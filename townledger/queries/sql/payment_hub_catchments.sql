@@ -3,7 +3,8 @@ WITH RECURSIVE flows AS (
 ), codes AS (
     SELECT period, cod_inss,
            (SELECT coalesce(sum(n), 0)::BIGINT FROM flows WHERE period = c.period AND bank = cod_inss) AS paid_n,
-           (SELECT first(bank ORDER BY n DESC, bank) FROM flows WHERE period = c.period AND home = cod_inss AND bank != home)
+           (SELECT first(bank ORDER BY n DESC, bank)
+               FROM flows WHERE period = c.period AND home = cod_inss AND bank != home)
                AS candidate
     FROM (SELECT DISTINCT period, unnest([home, bank]) AS cod_inss FROM flows) c
 ), links AS (

@@ -7,7 +7,8 @@ WITH scaled AS (
         [
             format('{:,}', n), format('R$ {:,}', medio),
             if(magnitude = 0, format('R$ {:,}', massa),
-               format('R$ {:,.1f} {}', round_even(massa / (1000 ** magnitude / 10), 0) / 10, ['mil', 'mi', 'bi'][magnitude])),
+               format('R$ {:,.1f} {}', round_even(massa / (1000 ** magnitude / 10), 0) / 10,
+                   ['mil', 'mi', 'bi'][magnitude])),
             format('{:,.1f}%', round_even(round(part * 10000) / 10, 0)::BIGINT / 10)
         ],
         lambda s: if(suppressed, '—', translate(s, ',.', '.,'))

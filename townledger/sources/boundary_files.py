@@ -11,7 +11,9 @@ from townledger.functions import Expression, named
 from townledger.operators.boundaries import RING, SHAPE
 from townledger.operators.mesh import Mesh
 
-_GEOJSON = "features array<struct<properties: map<string, string>, geometry: struct<type: string, coordinates: string>>>"
+_GEOJSON = (
+    "features array<struct<properties: map<string, string>, geometry: struct<type: string, coordinates: string>>>"
+)
 _TOPOJSON = (
     "transform struct<scale: array<double>, translate: array<double>>, arcs array<array<array<int>>>, objects"
     " map<string, struct<geometries: array<struct<type: string, arcs: string, properties: struct<id: string>>>>>"
@@ -62,7 +64,7 @@ def write_topojson(mesh: Mesh, folder: str) -> None:
     )
     once = mesh.arcs.where("arc_no = 0")
     lines = (
-        _section(once, 0, "0", F.concat(F.lit('{"type":"Topology","transform":'), F.expr(transform), F.lit(',"arcs":[')))
+        _section(once, 0, "0", F.format_string('{"type":"Topology","transform":%s,"arcs":[', F.expr(transform)))
         .union(_section(mesh.arcs, 1, "arc_no", "to_json(deltas)"))
         .union(_section(once, 2, "0", F.lit('],"objects":{"data":{"type":"GeometryCollection","geometries":[')))
         .union(_section(mesh.shapes, 3, "0", geometry))
@@ -71,7 +73,8 @@ def write_topojson(mesh: Mesh, folder: str) -> None:
     in_order = ["section", "position", "text"]
     continues_list = F.lag("section").over(Window.partitionBy("mesh_id").orderBy(*in_order)) == F.col("section")
     separated = lines.withColumn("value", F.concat(F.when(continues_list, ",").otherwise(""), "text"))
-    separated.sortWithinPartitions("mesh_id", *in_order).select("mesh_id", "value").write.partitionBy("mesh_id").text(folder)
+    ordered = separated.sortWithinPartitions("mesh_id", *in_order).select("mesh_id", "value")
+    ordered.write.partitionBy("mesh_id").text(folder)
 
 
 def _section(rows: DataFrame, section: int, position: str, text: Expression) -> DataFrame:

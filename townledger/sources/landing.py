@@ -9,7 +9,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from townledger.execution import lookup_side, materialize
@@ -45,41 +45,29 @@ def _with_held_bytes(arrivals: DataFrame) -> DataFrame:
     """Add the length of the copy held when each delivery arrives.
 
     That is the length of the last complete delivery that announced its size, or else of the first complete one.
-    A file that is delivered very often is not sorted in one task: its history is cut into hours, and only a
-    summary of each hour is carried forward.
+    A file that is delivered very often is not sorted in one task: all histories are cut into ranges of about
+    equal length, and only a summary of each range is carried forward.
     """
-    hour = [*_FILE, "hour"]
-    lengths = arrivals.withColumns(
-        {
-            "hour": F.date_format("landed_at", "yyyyMMddHH"),
-            "whole": F.expr("if(is_complete, n_bytes, NULL)"),
-            "sized": F.expr("if(is_complete AND is_sized, n_bytes, NULL)"),
-        }
+    ranged = arrivals.repartitionByRange(*_FILE, "landed_at", "file_id").withColumn("range", F.spark_partition_id())
+    lengths = materialize(ranged).select(
+        "*", *named(whole="if(is_complete, n_bytes, NULL)", sized="if(is_complete AND is_sized, n_bytes, NULL)")
     )
-    earlier_hours = Window.partitionBy(*_FILE).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        lengths.groupBy(*hour)
-        .agg(
-            *named(
-                whole=f"min_by(whole, {_ARRIVAL}) FILTER (WHERE whole IS NOT NULL)",
-                sized=f"max_by(sized, {_ARRIVAL}) FILTER (WHERE sized IS NOT NULL)",
-            )
+    stretch = [*_FILE, "range"]
+    summaries = lengths.groupBy(*stretch).agg(
+        *named(
+            whole=f"min_by(whole, {_ARRIVAL}) FILTER (WHERE whole IS NOT NULL)",
+            sized=f"max_by(sized, {_ARRIVAL}) FILTER (WHERE sized IS NOT NULL)",
         )
-        .select(
-            *hour,
-            F.coalesce(
-                F.last("sized", ignorenulls=True).over(earlier_hours),
-                F.first("whole", ignorenulls=True).over(earlier_hours),
-            ).alias("held_on_the_hour"),
-        )
-    )
-    earlier = Window.partitionBy(*hour).orderBy("landed_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
-    held_bytes = F.coalesce(
-        F.last("sized", ignorenulls=True).over(earlier),
-        "held_on_the_hour",
-        F.first("whole", ignorenulls=True).over(earlier),
     )
-    return lengths.join(carried, hour).select(*arrivals.columns, held_bytes.alias("held_bytes"))
+    carried = summaries.select(*stretch, _held_before(Window.partitionBy(*_FILE).orderBy("range")).alias("carried"))
+    held_bytes = _held_before(Window.partitionBy(*stretch).orderBy("landed_at", "file_id"), "carried")
+    return lengths.join(carried, stretch).select(*arrivals.columns, held_bytes.alias("held_bytes"))
+
+
+def _held_before(history: WindowSpec, *held_at_start: str) -> Column:
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    last_sized, first_whole = F.last("sized", ignorenulls=True), F.first("whole", ignorenulls=True)
+    return F.coalesce(last_sized.over(earlier), *held_at_start, first_whole.over(earlier))
 
 
 def copy_held_files(deliveries: DataFrame, log: DataFrame, folder: str, force: bool = False) -> DataFrame:

@@ -35,7 +35,8 @@ def read_headed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def read_places_json(spark: SparkSession, path: str) -> DataFrame:
     """The official list of municipalities, a JSON array, as the raw ``places`` table."""
     published = (
-        f"id string, nome string, microrregiao struct<nome: string, mesorregiao: struct<nome: string, UF: {STATE_NODE}>>,"
+        "id string, nome string,"
+        f" microrregiao struct<nome: string, mesorregiao: struct<nome: string, UF: {STATE_NODE}>>,"
         f" `regiao-imediata` struct<nome: string, `regiao-intermediaria`: struct<nome: string, UF: {STATE_NODE}>>"
     )
     places = spark.read.schema(published).json(path, multiLine=True, mode="FAILFAST")

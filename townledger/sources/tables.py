@@ -61,11 +61,14 @@ SCHEMAS = {
     "household_registry": text_schema("competencia", *REGISTRY_FIELDS.values()),
     "population": "cod_mun string, ano string, sexo string, idade int, pop int",
     "places": (
-        f"id string, nome string, microrregiao struct<nome: string, mesorregiao: struct<nome: string, uf: {STATE_NODE}>>,"
+        "id string, nome string,"
+        f" microrregiao struct<nome: string, mesorregiao: struct<nome: string, uf: {STATE_NODE}>>,"
         f" regiao_imediata struct<nome: string, regiao_intermediaria: struct<nome: string, uf: {STATE_NODE}>>"
     ),
     "place_aliases": text_schema("feed", "uf", "nome", "cod_ibge"),
-    "control_totals": "sheet_id bigint, competencia string, row_no int, especie string, quantidade string, valor string",
+    "control_totals": (
+        "sheet_id bigint, competencia string, row_no int, especie string, quantidade string, valor string"
+    ),
     "landed_files": (
         "file_id bigint, feed string, competencia string, file_name string, landed_at timestamp_ntz,"
         " declared_bytes bigint, content binary"

@@ -6,6 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from townledger.session import overriding
 from townledger.snapshots import SnapshotTable
 from townledger.sources.tables import SCHEMAS
 
@@ -18,6 +19,7 @@ class StreamJob(ABC):
 
     source: ClassVar[str]
     totals_schema: ClassVar[str]
+    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -28,16 +30,20 @@ class StreamJob(ABC):
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's outputs for a stream of the ``source`` table's rows, by the name of their checkpoint."""
 
-    def start(self, inbox: str, files_per_batch: int | None = None, interval: str | None = None) -> list[StreamingQuery]:
+    def start(
+        self, inbox: str, files_per_batch: int | None = None, interval: str | None = None
+    ) -> list[StreamingQuery]:
         """Look for new files every ``interval``; without one, stop once the files now in ``inbox`` are done."""
         reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(reader.parquet(inbox)).items()
-        ]
+        # A query copies the session's settings when it starts.
+        with overriding(self.spark, self.settings):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in self.writers(reader.parquet(inbox)).items()
+            ]
 
     def run(self, inbox: str, files_per_batch: int | None = None, interval: str | None = None) -> DataFrame:
         """``start`` the job, wait until it stops, and return the totals."""

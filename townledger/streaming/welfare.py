@@ -1,5 +1,8 @@
 """Each month's welfare families and money, restated as instalments in arrears keep arriving."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,6 +29,14 @@ class WelfareRestatementStream(StreamJob):
         "mes_referencia string, uf string, siafi string, n_families bigint, late_families bigint,"
         " amount decimal(18,2), late_amount decimal(18,2), last_period string"
     )
+    # The marks grow with the families, so they are kept on disk and not in the executors' heaps.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         is_dated = is_period("trim(mes_referencia)")
@@ -35,7 +46,12 @@ class WelfareRestatementStream(StreamJob):
             .withColumn("is_late", F.expr("period > mes_referencia"))
         )
         earned = F.explode(F.expr("if(is_late, array('paid'), array('paid', 'on_time'))"))
-        marks = payments.where("nis IS NOT NULL").select(*_GROUP, "nis", earned.alias("mark")).dropDuplicates()
+        families = payments.where("nis IS NOT NULL").select(*_GROUP, "nis", "is_late")
+        marks = (
+            families.mapInArrow(_without_nearby_repeats, families.schema)
+            .select(*_GROUP, "nis", earned.alias("mark"))
+            .dropDuplicates()
+        )
         running = (
             payments.unionByName(marks, allowMissingColumns=True)
             .groupBy(*_GROUP)
@@ -64,3 +80,9 @@ class WelfareRestatementStream(StreamJob):
 
     def _store(self, restated: DataFrame, _batch_id: int) -> None:
         self.totals.upsert(restated, _GROUP)
+
+
+def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` shuffles every row, so a placeholder id on a third of them would swamp one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
