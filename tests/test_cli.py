@@ -40,10 +40,14 @@ DOWNLOADS = {
 }
 
 
+def download(folder, files: dict[str, bytes]) -> None:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
 def test_from_downloads_to_a_published_month(spark, tmp_path):
-    for name, content in DOWNLOADS.items():
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_bytes(content)
+    download(tmp_path, DOWNLOADS)
     assert main(["ingest", f"--inbox={tmp_path}/inbox", f"--warehouse={tmp_path}/out"]) == 0
     lists = [f"--places={tmp_path}/places.json", f"--place-aliases={tmp_path}/aliases.csv"]
     lists += [f"--control-totals={tmp_path}/control.csv"]
@@ -56,6 +60,34 @@ def test_from_downloads_to_a_published_month(spark, tmp_path):
     assert warehouse.read(catalog.VALIDATION).first().status == "ok"
 
 
+def test_a_yearly_file_fetched_twice_counts_once_and_the_lists_are_optional(spark, tmp_path, caplog):
+    again = {name.replace("202512", "202511"): content for name, content in DOWNLOADS.items()}
+    download(tmp_path, {**DOWNLOADS, **again, "inbox/benefits/202511/error.zip": b"<html>"})
+    assert main(["ingest", f"--inbox={tmp_path}/inbox", f"--warehouse={tmp_path}/out"]) == 0
+    assert "benefits: 1 unusable (unreadable_archive)" in caplog.text
+    inputs = ["--ingested", f"--warehouse={tmp_path}/out", f"--places={tmp_path}/places.json"]
+    assert main(["run", "--period=202512", *inputs]) == 0
+    warehouse = Warehouse(spark, f"{tmp_path}/out")
+    assert_rows(warehouse.read(catalog.PANEL).select("salario_privado_n", "pop_total"), [(1, 80)])
+    assert warehouse.read(catalog.VALIDATION).first().status == "no_control"
+
+
+def test_a_misplaced_download_is_not_ignored(tmp_path, capsys):
+    download(tmp_path, {"inbox/benefit/202512/b.zip": b"x"})
+    assert main(["ingest", f"--inbox={tmp_path}/inbox", f"--warehouse={tmp_path}/out"]) == 1
+    assert "benefit/202512/b.zip is not under" in capsys.readouterr().err
+
+
+def test_a_mesh_needs_place_codes(tmp_path, capsys):
+    triangle = {"type": "Polygon", "coordinates": [[[0, 0], [0, 1], [1, 0], [0, 0]]]}
+    features = {"features": [{"properties": {"code": "1"}, "geometry": triangle}]}
+    download(tmp_path, {"places.json": json.dumps(features).encode()})
+    command = ["mesh", f"--geojson={tmp_path}/places.json", f"--output={tmp_path}/out"]
+    assert main(command) == 1
+    assert "a feature has no property codarea" in capsys.readouterr().err
+    assert main([*command, "--code-property=code"]) == 0
+
+
 def test_a_refused_month_exits_with_its_reason(tmp_path, capsys):
     assert main(
         ["run", "--period=202401", f"--data={write_tables(tmp_path, TABLES)}", f"--warehouse={tmp_path}/out"]

@@ -73,9 +73,8 @@ def test_predictions_ignore_the_latest_pay_and_cope_with_unseen_traits(spark, tm
     training = [
         job("110001", "1244", pay, year="2024", ocupacao=code) for pay, code in [("1412", "1"), ("14120", "2")] * 50
     ]
-    latest = [
-        job("110001", "1244", pay, ocupacao="2") for pay in ("1", "999999", None)
-    ] + [job(None, "1999", None, idade="?")]
+    latest = [job("110001", "1244", pay, ocupacao="2") for pay in ("1", "999999", None)]
+    latest.append(job(None, "1999", None, idade="?"))
     folder = write_tables(tmp_path, {"places": [place("1100011", "Alfa")], "job_records": training + latest})
     guesses = estimates.impute_december_pay(spark, folder).select("ocupacao", "predicted_pay").distinct().collect()
     assert len(guesses) == 2

@@ -80,6 +80,7 @@ def test_sources_can_arrive_apart_and_a_refresh_reopens_the_period(spark, wareho
         ("benefits", {"benefits": [benefit("26001-Ro-Alfa", "x")]}, "1 unreadable benefit amounts in 202512"),
         ("registry", {"household_registry": [registry_row("110001", "n/d", "2", "1", "1")]}, "unreadable registry"),
         ("registry", {"household_registry": []}, "extract is empty"),
+        ("welfare", {"instalments": []}, "the welfare extract is empty"),
         ("registry", {"population": [residents("110001", 20, 5)]}, "no population code"),
     ],
 )

@@ -35,6 +35,9 @@ PLACE_INDEX = Table("site/index", format="json")
 PLACE_DOCUMENTS = Table("site/documents", format="json")
 MAP_LAYER = Table("site/map_layer")
 
+# The stage that each period has reached.
+JOURNAL = "journal"
+
 # Tables that outlast any one period.
 PLACE_LIST = Table("registers/places", by=None)
 CODE_REGISTER = "registers/benefit_codes"

@@ -6,11 +6,12 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from townledger import queries
 from townledger.errors import TownLedgerError, UnfitInputError
-from townledger.execution import materialize
+from townledger.execution import empty_frame, materialize
 from townledger.operators.mesh import build_mesh
 from townledger.plans import bronze
 from townledger.plans.monthly import STAGES, MonthlyJob
@@ -19,7 +20,7 @@ from townledger.plans.summaries import dimension
 from townledger.session import build_session
 from townledger.sources import boundary_files, plain
 from townledger.sources.deliveries import list_deliveries
-from townledger.sources.tables import RawTables
+from townledger.sources.tables import SCHEMAS, RawTables
 from townledger.streaming.base import StreamJob
 from townledger.streaming.benefits import BenefitAllocationStream, BenefitDeliveryStream
 from townledger.streaming.payroll import PayrollStream
@@ -37,13 +38,13 @@ _STREAMS: dict[str, Callable[[RawTables, str], StreamJob]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1, after saying why, if the job stopped on purpose."""
+    """Run one command. Returns 1, after saying why, if the job cannot go on."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("townledger").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(args.master), args)
-    except TownLedgerError as error:
+    except (TownLedgerError, PySparkException) as error:
         print(f"stopped: {error}", file=sys.stderr)
         return 1
     return 0
@@ -62,7 +63,7 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take one period from records to published files, going on from its last finished stage."""
     if not _monthly_job(spark, args).run(args.period, args.year, args.until, args.rebuild):
-        raise UnfitInputError(f"{args.period} does not pass the ingest gate; the query ingest_gate tells why")
+        raise UnfitInputError(f"{args.period} does not pass the ingest gate")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,6 +101,8 @@ def _monthly_job(spark: SparkSession, args: argparse.Namespace) -> MonthlyJob:
     for table in ("place_aliases", "control_totals"):
         if path := getattr(args, table):
             given[table] = plain.read_headed_csv(spark, path, table)
+        elif not args.data:
+            given[table] = empty_frame(spark, SCHEMAS[table])
     raw = RawTables(spark, args.data, given)
     return MonthlyJob(bronze.with_ingested_records(raw, warehouse) if args.ingested else raw, warehouse)
 

@@ -45,6 +45,11 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/townledger-{uuid.uuid4().hex}"
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that Catalyst knows to be empty and so never starts a task for."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint that outlives the executors that made it."""
     shared_folder(rows.sparkSession)

@@ -1,21 +1,26 @@
 """The raw layer: land the published files, then turn each feed's files into a table of text records."""
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger import catalog
+from townledger.errors import UnfitInputError
 from townledger.execution import concurrently, materialize
 from townledger.functions import named
-from townledger.operators.calendar import periods_in
+from townledger.functions.periods import is_period, year_of
+from townledger.operators.calendar import calendar_of, periods_in
 from townledger.sources import feeds
 from townledger.sources.landing import copy_held_files, landing_log
-from townledger.sources.tables import RawTables
+from townledger.sources.tables import YEARLY_TABLES, RawTables
 from townledger.warehouse import Table, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -25,6 +30,10 @@ class Feed:
     table: Table
     raw_table: str
 
+    @property
+    def is_yearly(self) -> bool:
+        return self.raw_table in YEARLY_TABLES
+
 
 FEEDS = {
     "benefits": Feed(feeds.benefit_records, catalog.BENEFIT_RECORDS, "benefits"),
@@ -44,23 +53,44 @@ def land(deliveries: DataFrame, warehouse: Warehouse, force: bool = False) -> Da
 
 def held_copies(log: DataFrame) -> DataFrame:
     """The copies that a landing log holds, as deliveries that are read from the landed files."""
-    held = log.where("is_held")
-    return held.select("file_id", "feed", "n_bytes", "path", *named(competencia="period", declared_bytes="n_bytes"))
+    delivered = named(competencia="period", declared_bytes="n_bytes")
+    return log.where("is_held").select("file_id", "feed", "file_name", "n_bytes", "path", *delivered)
+
+
+def once_per_year(copies: DataFrame) -> DataFrame:
+    """Keep only the latest copy of a yearly file that was fetched for several months, so that it counts once."""
+    yearly = F.col("feed").isin([name for name, feed in FEEDS.items() if feed.is_yearly])
+    edition = F.when(yearly, year_of("competencia")).otherwise(F.col("competencia"))
+    latest_first = Window.partitionBy("feed", "file_name", edition).orderBy(F.desc("competencia"))
+    return copies.withColumn("age", F.rank().over(latest_first)).where("age = 1").drop("age")
 
 
 def read_feed(deliveries: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
     """Store a feed's records, quarantine and unusable deliveries, replacing their periods; return the records."""
     table = FEEDS[feed].table
     periods = periods_in(deliveries.where(F.col("feed") == feed).select(F.col("competencia").alias("period")))
-    replaced = periods if table.by == "period" else {period[:4] for period in periods}
+    replaced = set(calendar_of(periods).values()) if FEEDS[feed].is_yearly else periods
     warehouse.write(table, FEEDS[feed].read(deliveries), replaced)
     return feeds.accepted(warehouse.read(table))
 
 
+def read_feeds(deliveries: DataFrame, chosen: Collection[str], warehouse: Warehouse) -> None:
+    """``read_feed`` for several feeds, side by side."""
+    concurrently(warehouse.spark, *(partial(read_feed, deliveries, feed, warehouse) for feed in chosen))
+
+
 def ingest(deliveries: DataFrame, warehouse: Warehouse, chosen: Collection[str] = FEEDS, force: bool = False) -> None:
-    """Land the deliveries, then read the held copies of the ``chosen`` feeds."""
-    copies = held_copies(land(deliveries, warehouse, force))
-    concurrently(warehouse.spark, *(partial(read_feed, copies, feed, warehouse) for feed in chosen))
+    """Land a folder of downloads, read the ``chosen`` feeds, and log what had to be set aside."""
+    if stray := deliveries.where(~F.col("feed").isin(*FEEDS) | ~is_period("competencia")).drop("content").first():
+        raise UnfitInputError(
+            f"{stray.feed}/{stray.competencia}/{stray.file_name} is not under <feed>/<YYYYMM>/;"
+            f" the feeds are {', '.join(FEEDS)}"
+        )
+    read_feeds(once_per_year(held_copies(land(deliveries, warehouse, force))), chosen, warehouse)
+    for feed in chosen:
+        problems = feeds.set_aside(warehouse.read(FEEDS[feed].table)).groupBy("outcome", "problem").count()
+        for outcome, problem, count in problems.collect():
+            _log.warning("%s: %d %s (%s)", feed, count, outcome, problem)
 
 
 def with_ingested_records(raw: RawTables, warehouse: Warehouse) -> RawTables:

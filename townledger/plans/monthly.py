@@ -12,7 +12,7 @@ from townledger.errors import ConfigurationError
 from townledger.functions import named
 from townledger.functions.amounts import money
 from townledger.functions.periods import PERIOD_PATTERN
-from townledger.operators.calendar import calendar_of, in_every_period
+from townledger.operators.calendar import calendar_of
 from townledger.operators.reconciliation import ingest_gate
 from townledger.plans import gold, summaries
 from townledger.plans.silver import SOURCES, SilverLayer, Tables
@@ -21,7 +21,7 @@ from townledger.warehouse import Warehouse
 
 STAGES = ("silver", "panel", "validation", "site")
 
-_JOURNAL = "journal"
+_STATUS = "period string, status string, n_places bigint, massa_total decimal(18,2)"
 
 _log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ class Journal:
 
     def __init__(self, warehouse: Warehouse):
         self._files = warehouse.files
-        self._folder = warehouse.path(_JOURNAL)
+        self._folder = warehouse.path(catalog.JOURNAL)
 
     def finished(self, period: str) -> tuple[str, ...]:
         last = self._files.read_text(f"{self._folder}/{period}")
@@ -66,8 +66,7 @@ class MonthlyJob:
         """
         _check_period(period)
         finished = () if rebuild else self.journal.finished(period)
-        if not finished and gate(self._raw.within(calendar_of([period], year)), year).where("passed").isEmpty():
-            _log.warning("%s does not pass the ingest gate", period)
+        if not finished and not self._passes_gate(period, year):
             return False
         self._advance(period, year, STAGES[len(finished) : STAGES.index(until) + 1])
         return True
@@ -97,9 +96,7 @@ class MonthlyJob:
 
     def status(self, refused: list[str]) -> DataFrame:
         """A row for each published period, counted from what is stored, and one for each ``refused`` period."""
-        stopped = in_every_period(self._raw.spark.range(1), refused).select(
-            "period", *named(status="'stopped'", n_places="bigint(NULL)", massa_total=money("NULL"))
-        )
+        stopped = self._raw.spark.createDataFrame([(period, "stopped", None, None) for period in refused], _STATUS)
         published = self.journal.published()
         if not published:
             return stopped
@@ -113,6 +110,13 @@ class MonthlyJob:
         )
         return verdicts.join(totals, "period").union(stopped)
 
+    def _passes_gate(self, period: str, year: str | None) -> bool:
+        verdict = gate(self._raw.within(calendar_of([period], year)), year).first()
+        if verdict and verdict.passed:
+            return True
+        _log.warning("%s is refused: %s", period, verdict.asDict() if verdict else "it has no payments")
+        return False
+
     def _advance(self, period: str, year: str | None, stages: tuple[str, ...]) -> None:
         warehouse = self._warehouse
         for stage in stages:

@@ -19,11 +19,23 @@ from townledger.plans import summaries
 from townledger.sources.tables import RawTables
 from townledger.warehouse import Table, Warehouse
 
-SOURCES = ("benefits", "welfare", "registry", "jobs")
+_RAW_TABLES = {
+    "benefits": "benefits",
+    "welfare": "instalments",
+    "registry": "household_registry",
+    "jobs": "job_records",
+}
+SOURCES = tuple(_RAW_TABLES)
 
 Tables = dict[Table, DataFrame]
 
 
+def require_records(raw: RawTables, source: str) -> None:
+    """Stop if a source is empty, as the household registry is until it is published, some weeks late."""
+    if raw[_RAW_TABLES[source]].isEmpty():
+        raise UnfitInputError(f"the {source} extract is empty")
+
+
 def population_table(raw: RawTables, required: bool = True) -> DataFrame:
     """Population per year and place. If ``required``, codes in a form that matches no place stop the job."""
     population = materialize(summaries.population(raw))
@@ -63,10 +75,8 @@ def welfare_tables(raw: RawTables) -> Tables:
     }
 
 
-def registry_tables(raw: RawTables, strict: bool = False, required: bool = True) -> Tables:
-    """The registry job's tables. If ``required``, an empty extract stops it; if ``strict``, an unreadable count."""
-    if required and raw["household_registry"].isEmpty():
-        raise UnfitInputError("the household registry extract is empty; it is usually published late")
+def registry_tables(raw: RawTables, strict: bool = False) -> Tables:
+    """The registry job's tables. If ``strict``, an unreadable count of families or people stops it."""
     profile = summaries.households(raw)
     summary = registry_summary(profile)
     if strict:
@@ -102,9 +112,11 @@ class SilverLayer:
         self._yearly: dict[tuple[str, frozenset[str]], Tables] = {}
 
     def build(
-        self, periods: Sequence[str], year: str | None = None, sources: Collection[
-            str
-        ] = SOURCES, skip_jobs: bool = False
+        self,
+        periods: Sequence[str],
+        year: str | None = None,
+        sources: Collection[str] = SOURCES,
+        skip_jobs: bool = False,
     ) -> list[Table]:
         """Write the tables of ``reduce`` and return which they are. Other sources and periods stay as they are."""
         tables = self.reduce(periods, year, sources, skip_jobs)
@@ -136,12 +148,14 @@ class SilverLayer:
 
     def _tables_of(self, source: str, calendar: Calendar) -> Tables:
         raw = self._raw.within(calendar)
+        if self._strict and source in SOURCES:
+            require_records(raw, source)
         if source == "benefits":
             return benefit_tables(raw, self._strict)
         if source == "welfare":
             return welfare_tables(raw)
         if source == "registry":
-            return registry_tables(raw, self._strict, required=self._strict)
+            return registry_tables(raw, self._strict)
         key = (source, frozenset(calendar.values()))
         if key not in self._yearly:
             self._yearly[key] = (

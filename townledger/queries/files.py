@@ -78,7 +78,8 @@ def read_registry_extracts(spark: SparkSession, data_dir: str, output_dir: str |
 def income_from_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each place's four income lines, from the published files themselves: landed, read, linked and joined."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
-    bronze.ingest(raw["landed_files"], warehouse, ("benefits", "instalments", "jobs"))
+    copies = bronze.held_copies(bronze.land(raw["landed_files"], warehouse))
+    bronze.read_feeds(copies, ("benefits", "instalments", "jobs"), warehouse)
     landed = bronze.with_ingested_records(raw, warehouse)
     periods = summaries.payment_periods(landed)
     silver = SilverLayer(landed, warehouse)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from townledger import catalog
-from townledger.execution import materialize
+from townledger.execution import empty_frame, materialize
 from townledger.operators import dominance, panel, site
 from townledger.operators.calendar import calendar_of, in_every_period, in_periods_of_year
 from townledger.operators.reconciliation import benefit_ledger
@@ -108,7 +108,7 @@ def monthly_run(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
     if not MonthlyJob(raw, warehouse).run(period, until="silver"):
-        return spark.createDataFrame([], _COMPOSITION_SCHEMA)
+        return empty_frame(spark, _COMPOSITION_SCHEMA)
     MonthlyJob(raw, warehouse).run(period)
     return panel.national_composition(warehouse.read(catalog.PANEL, [period]))
 

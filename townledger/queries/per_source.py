@@ -42,8 +42,9 @@ def household_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Registered families and people per period and place, with mean family sizes."""
-    tables = silver.registry_tables(RawTables(spark, data_dir), strict)
-    return Warehouse(spark, output_dir).store(tables)
+    raw = RawTables(spark, data_dir)
+    silver.require_records(raw, "registry")
+    return Warehouse(spark, output_dir).store(silver.registry_tables(raw, strict))
 
 
 def payroll_by_sector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townledger.execution import materialize
+from townledger.execution import empty_frame, materialize
 from townledger.filesystem import FileSystem
 
 _COMMITTED = "_committed"
@@ -25,7 +25,7 @@ class SnapshotTable:
         """The current rows; none before the first change."""
         version = self._current_version()
         if version == 0:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(self._path(version))
 
     def replace(self, rows: DataFrame) -> None:

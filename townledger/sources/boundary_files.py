@@ -30,11 +30,12 @@ def read_geojson(spark: SparkSession, path: str, code_property: str) -> DataFram
     """The rings of feature collections, with arrays ``lon, lat``. ``code_property`` holds each place's code."""
     nested = "if(geometry.type = 'Polygon', concat('[', geometry.coordinates, ']'), geometry.coordinates)"
     polygons = F.from_json(F.expr(nested), "array<array<array<array<double>>>>")
+    no_code = F.raise_error(f"a feature has no property {code_property}")
     return (
         _documents(spark, path, _GEOJSON)
         .select("mesh_id", F.inline("features"))
         .where("geometry.type IN ('Polygon', 'MultiPolygon')")
-        .withColumn("cod_ibge", F.col("properties")[code_property])
+        .withColumn("cod_ibge", F.coalesce(F.col("properties")[code_property], no_code))
         .repartition(*SHAPE)
         .select(*SHAPE, F.posexplode(polygons).alias("polygon_no", "rings"))
         .select(*SHAPE, "polygon_no", F.posexplode("rings").alias("ring_no", "points"))

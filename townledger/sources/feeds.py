@@ -90,9 +90,8 @@ def registry_records(deliveries: DataFrame) -> DataFrame:
     records = _headed_records(blocks, REGISTRY_DIALECT, {field: (field,) for field in REGISTRY_FIELDS.values()})
     problem = F.col("problem")
     for required in (REGISTRY_FIELDS["familias"], REGISTRY_FIELDS["pessoas"]):
-        problem = F.coalesce(
-            problem, F.when(F.isnotnull(required) & whole_number(required).isNull(), "unreadable_count")
-        )
+        is_unreadable = F.isnotnull(required) & whole_number(required).isNull()
+        problem = F.coalesce(problem, F.when(is_unreadable, "unreadable_count"))
     delivery = ["file_id", "period"]
     flawed = (
         records.withColumn("problem", problem)

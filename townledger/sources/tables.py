@@ -91,7 +91,7 @@ _PERIOD_COLUMNS = {
     "control_totals": "competencia",
     "landed_files": "competencia",
 }
-_YEARLY_TABLES = ("job_records", "population")
+YEARLY_TABLES = ("job_records", "population")
 
 
 class RawTables:
@@ -121,7 +121,7 @@ class RawTables:
         rows = self._opened[name]
         if self._calendar is not None and name in _PERIOD_COLUMNS:
             return rows.where(F.col(_PERIOD_COLUMNS[name]).isin(list(self._calendar)))
-        if self._calendar is not None and name in _YEARLY_TABLES:
+        if self._calendar is not None and name in YEARLY_TABLES:
             return rows.where(F.col("ano").isin(list(self._calendar.values())))
         return rows
 
