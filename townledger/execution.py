@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="townledger-")
-        if in_use is None:
+        if in_use is None or urlsplit(folder).path.rstrip("/") not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -17,7 +17,7 @@ from townledger.operators.panel import KEY, counted_share, in_areas, long_panel
 SHORT_RANKING = 10
 LONG_RANKING = 50
 
-# A filter is held as an array: empty for "any", so that no value a reader may send can be mistaken for that.
+# A filter is "=value" or, for none, "any", which no value that a reader sends can be mistaken for.
 _PEER_GROUP = ["period", "linha", "escopo", "area", "band_filter"]
 _RANKED_GROUP = [*_PEER_GROUP, "focus_filter"]
 
@@ -129,10 +129,10 @@ def exposure_ranking(panel: DataFrame, lookups: DataFrame) -> DataFrame:
         *_RANKED_GROUP, "cod_ibge", *shown, *named(rank_no=_rank_by_share(group), n_ranked=F.count("*").over(group))
     )
     # The head of a ranking sits in one slot and every later place in its own, so a question fetches two slots.
-    slotted = ranking.withColumn("slot", F.expr(f"if(rank_no <= {LONG_RANKING}, array(), array(cod_ibge))"))
-    fetches = questions.withColumn("slot", F.explode(F.expr("array(array(), array(target))")))
+    slotted = ranking.withColumn("slot", _filter_for(f"if(rank_no > {LONG_RANKING}, cod_ibge, NULL)"))
     return (
-        fetches.join(lookup_side(slotted), [*_RANKED_GROUP, "slot"])
+        questions.withColumn("slot", _filters_passed("target"))
+        .join(lookup_side(slotted), [*_RANKED_GROUP, "slot"])
         .withColumn("is_target", F.expr("cod_ibge = target"))
         .where("rank_no <= cut OR is_target")
         .select("lookup_id", "cod_ibge", "rank_no", "is_target", "n_ranked", *shown)
@@ -147,8 +147,8 @@ def _questions(lookups: DataFrame) -> DataFrame:
         *named(
             period="competencia",
             escopo=f"if(escopo IN ('estado', 'regiao'), escopo, '{EVERYWHERE}')",
-            band_filter="nvl2(porte, array(porte), array())",
-            focus_filter="nvl2(foco, array(foco), array())",
+            band_filter=_filter_for("porte"),
+            focus_filter=_filter_for("foco"),
             cut=f"if(expandido, {LONG_RANKING}, {SHORT_RANKING})",
         ),
     )
@@ -163,10 +163,13 @@ def _peers(lines: DataFrame) -> DataFrame:
     return in_areas(lines.where("n > 0")).withColumn("band_filter", _filters_passed("porte"))
 
 
+def _filter_for(value: str) -> Column:
+    return F.expr(f"coalesce(concat('=', {value}), 'any')")
+
+
 def _filters_passed(*traits: str) -> Column:
     """A generator of the filters that let a place through: "any", and one for each of its ``traits``."""
-    values = F.array_distinct(F.array_compact(F.array(*traits)))
-    return F.explode(F.array_append(F.transform(values, lambda value: F.array(value)), F.array().cast("array<string>")))
+    return F.explode(F.array_distinct(F.array(F.lit("any"), *map(_filter_for, traits))))
 
 
 def _rank_by_share(group: WindowSpec) -> Column:

@@ -3,13 +3,11 @@
 A family (``nis``) is counted by grouping on it first, which spreads even the largest city over all tasks.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger.execution import lookup_side
-from townledger.functions import named
+from townledger.functions import named, rows_of
 from townledger.functions.amounts import from_cents, locale_cents, money
 from townledger.functions.periods import earliest, is_period, latest, month_index
 from townledger.functions.ratios import ratio
@@ -100,13 +98,19 @@ def arrears_profile(cleaned: DataFrame) -> DataFrame:
 
 def recipient_turnover(cleaned: DataFrame) -> DataFrame:
     """Per location, the families that stayed, joined, moved or left since the period before."""
-    steps = cleaned.sparkSession.createDataFrame(
-        [(seen_in, now, before) for before, now in pairwise(periods_in(cleaned)) for seen_in in (before, now)],
-        "seen_in string, period string, previous_period string",
+    periods = F.lit(periods_in(cleaned)).cast("array<string>")
+    position = F.array_position(periods, F.col("seen_in")).cast("int") - 1
+    # A sighting takes part in two comparisons: with the period before it, and as the past of the one after it.
+    comparisons = rows_of(
+        {"period": "seen_in", "previous_period": F.get(periods, position - 1)},
+        {"period": F.get(periods, position + 1), "previous_period": "seen_in"},
+    )
+    compared = (
+        cleaned.where("mes_referencia = period AND nis IS NOT NULL AND uf != '' AND siafi != ''")
+        .withColumnRenamed("period", "seen_in")
+        .select("nis", "uf", "siafi", "seen_in", comparisons)
+        .dropna(subset=["period", "previous_period"])
     )
-    sightings = cleaned.where("mes_referencia = period AND nis IS NOT NULL AND uf != '' AND siafi != ''")
-    # At most two rows for each of a bounded number of periods.
-    compared = sightings.withColumnRenamed("period", "seen_in").join(F.broadcast(steps), "seen_in")
     presence = compared.groupBy("period", "previous_period", "nis", "uf", "siafi").agg(
         *named(here_now="bool_or(seen_in = period)", here_before="bool_or(seen_in = previous_period)")
     )

@@ -12,7 +12,7 @@ from townledger.errors import ConfigurationError
 from townledger.functions import named
 from townledger.functions.amounts import money
 from townledger.functions.periods import PERIOD_PATTERN
-from townledger.operators.calendar import calendar_of
+from townledger.operators.calendar import calendar_of, in_every_period
 from townledger.operators.reconciliation import ingest_gate
 from townledger.plans import gold, summaries
 from townledger.plans.silver import SOURCES, SilverLayer, Tables
@@ -21,8 +21,6 @@ from townledger.warehouse import Warehouse
 
 STAGES = ("silver", "panel", "validation", "site")
 
-_STATUS = "period string, status string, n_places bigint, massa_total decimal(18,2)"
-
 _log = logging.getLogger(__name__)
 
 
@@ -96,7 +94,9 @@ class MonthlyJob:
 
     def status(self, refused: list[str]) -> DataFrame:
         """A row for each published period, counted from what is stored, and one for each ``refused`` period."""
-        stopped = self._raw.spark.createDataFrame([(period, "stopped", None, None) for period in refused], _STATUS)
+        stopped = in_every_period(self._raw.spark.range(0, 1, numPartitions=1), refused).select(
+            "period", *named(status="'stopped'", n_places="bigint(NULL)", massa_total=money("NULL"))
+        )
         published = self.journal.published()
         if not published:
             return stopped
