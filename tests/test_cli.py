@@ -47,8 +47,9 @@ def download(folder, files: dict[str, bytes]) -> None:
 
 
 def test_from_downloads_to_a_published_month(spark, tmp_path):
-    download(tmp_path, DOWNLOADS)
-    assert main(["ingest", f"--inbox={tmp_path}/inbox", f"--warehouse={tmp_path}/out"]) == 0
+    download(tmp_path, {**DOWNLOADS, "inbox/benefits/202511/other_month.zip": b""})
+    assert main(["ingest", "--period=202512", f"--inbox={tmp_path}/inbox", f"--warehouse={tmp_path}/out"]) == 0
+    assert not list((tmp_path / "out").rglob("*202511*"))
     lists = [f"--places={tmp_path}/places.json", f"--place-aliases={tmp_path}/aliases.csv"]
     lists += [f"--control-totals={tmp_path}/control.csv"]
     assert main(["run", "--period=202512", "--ingested", f"--warehouse={tmp_path}/out", *lists]) == 0

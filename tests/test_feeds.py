@@ -2,6 +2,7 @@
 
 import zipfile
 from functools import partial
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -119,6 +120,16 @@ def test_nothing_of_a_damaged_archive_is_accepted(spark):
     assert records.where("line_no = 4").first().detail == "short"
 
 
+def test_no_damage_to_an_archive_fails_the_job_or_alters_a_record(spark):
+    random, contents = Random(1), []
+    for method in [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2] * 300:
+        content = bytearray(zipped({"a.csv": f"h\n{BENEFIT_LINE}"}, method))
+        content[random.randrange(len(content))] ^= random.randrange(1, 256)
+        contents.append(bytes(content))
+    records = feeds.accepted(read(spark, "benefits", contents))
+    assert records.select("line_no", *BENEFIT_FIELDS).distinct().count() == 1
+
+
 def test_job_files_are_aligned_by_their_own_headers(spark):
     reordered = ",".join(f'" {names[-1].upper()} "' for names in reversed(feeds.JOB_HEADERS.values()))
     contents = [

@@ -5,7 +5,7 @@ from townledger.warehouse import Table
 
 # Bronze: the published files as they came, and their records as text.
 LANDED_FILES = "bronze/files"
-LANDING_LOG = Table("bronze/landing_log", by=None)
+LANDING_LOG = Table("bronze/landing_log")
 BENEFIT_RECORDS = Table("bronze/benefits", outcomes=OUTCOMES)
 INSTALMENT_RECORDS = Table("bronze/instalments", outcomes=OUTCOMES)
 JOB_RECORDS = Table("bronze/jobs", by="ano", outcomes=OUTCOMES)

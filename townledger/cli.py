@@ -52,7 +52,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a copy of the published files and read them into tables of records."""
-    bronze.ingest(list_deliveries(spark, args.inbox), Warehouse(spark, args.warehouse), args.feeds, args.force)
+    deliveries = list_deliveries(spark, args.inbox)
+    if args.period:
+        deliveries = bronze.needed_for(deliveries, args.period)
+    bronze.ingest(deliveries, Warehouse(spark, args.warehouse), args.feeds, args.force)
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(_ingest, stored)
     options.add_argument("--inbox", required=True, help="a folder of <feed>/<period>/<file>")
+    options.add_argument("--period", help="take only this month's files and its year's, leaving the rest as stored")
     options.add_argument("--feeds", nargs="+", choices=bronze.FEEDS, default=list(bronze.FEEDS))
     options.add_argument("--force", action="store_true", help="replace the copies that are already held")
 

@@ -18,6 +18,9 @@ from townledger.errors import ConfigurationError
 BROADCAST_LIMIT_SETTING = "spark.townledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# What a field takes up in one of Spark's rows, beside its text.
+_BYTES_PER_FIELD = 8
+
 Result = TypeVar("Result")
 
 _checkpoint_setup = threading.Lock()
@@ -65,7 +68,8 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """
     stored = materialize(rows)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    [(size,)] = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
+    row_bytes = f"octet_length(string(struct(*))) + {_BYTES_PER_FIELD * len(stored.columns)}"
+    [(size,)] = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
     return F.broadcast(stored) if size <= limit else stored.hint("merge")
 
 

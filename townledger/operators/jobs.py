@@ -16,7 +16,6 @@ ACTIVE_FLAGS = ("1", "SIM", "Sim")
 
 # Conditions on cleaned jobs and on their tally.
 KEPT = "is_active AND NOT is_abandoned"
-NO_DECEMBER_PAY = "coalesce(december_cents, 0) = 0"
 IN_A_WAGE_LINE = "setor IN ('privado', 'publico')"
 
 # December pay where it was reported, and the year's mean where it was not.
@@ -34,19 +33,26 @@ PAYROLL_MEASURES = (
 
 
 def clean_jobs(records: DataFrame, *keep: str) -> DataFrame:
-    """Every record with padded codes, parsed flags and pay in cents, plus the raw columns in ``keep``."""
-    return records.select(
+    """Every record with padded codes, parsed flags and pay in cents, plus the raw columns in ``keep``.
+
+    ``fallback_cents`` is the year's mean pay of a job whose December pay is missing or zero. Most questions need
+    the mean for those few jobs only, and are spared parsing it for all.
+    """
+    cleaned = records.select(
         "ano",
+        "remun_med",
         *named(
             cod_mun6="lpad(trim(municipio), 6, '0')",
             nat_jur="lpad(trim(nat_jur), 4, '0')",
             is_active=F.coalesce(F.trim("ativo").isin(*ACTIVE_FLAGS), F.lit(False)),
             is_abandoned="trim(abandonado) <=> '1'",
             december_cents=point_cents("remun_dez"),
-            mean_cents=point_cents("remun_med"),
         ),
         *keep,
     )
+    mean = point_cents("remun_med")
+    fallback = F.when(F.zeroifnull("december_cents") == 0, mean)
+    return cleaned.withColumns({"mean_cents": mean, "fallback_cents": fallback}).drop("remun_med")
 
 
 def active_jobs(records: DataFrame, *keep: str) -> DataFrame:
@@ -109,9 +115,9 @@ def tally_jobs(records: DataFrame) -> DataFrame:
             base_media_massa=from_cents("sum(december_cents) FILTER (WHERE in_band)"),
             massa_media_anual=from_cents("coalesce(sum(mean_cents), 0)"),
             vinculos_sem_dezembro="count_if(december_cents IS NULL)",
-            massa_media_gap=from_cents(f"sum(mean_cents) FILTER (WHERE {NO_DECEMBER_PAY})"),
+            massa_media_gap=from_cents("sum(fallback_cents)"),
             n_zero="count_if(december_cents = 0)",
-            n_recoverable=f"count_if({NO_DECEMBER_PAY} AND mean_cents > 0)",
+            n_recoverable="count_if(fallback_cents > 0)",
             n_paid="count_if(december_cents > 0)",
             paid_amount=from_cents("sum(december_cents) FILTER (WHERE december_cents > 0)"),
         )

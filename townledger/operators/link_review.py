@@ -99,36 +99,22 @@ def merge_into_register(register: DataFrame, crosswalk: DataFrame) -> DataFrame:
     A code keeps its last known place through months in which it is absent or fails to link. A period that a
     code has already seen changes nothing, so periods go in ascending order and may be repeated.
     """
-    arrivals = (
-        crosswalk.select("cod_inss", "period", "code_place")
-        .distinct()
-        .select(
-            "cod_inss",
-            *named(
-                first_period="period",
-                last_period="period",
-                n_periods="1L",
-                cod_ibge="code_place",
-                linked_period="nvl2(code_place, period, NULL)",
-                n_changes="0L",
-            ),
-        )
+    arrivals = crosswalk.select("cod_inss", "period", "code_place").distinct()
+    codes = (
+        register.join(arrivals, "cod_inss", "full")
+        .withColumn("is_news", F.expr("coalesce(period > last_period, last_period IS NULL)"))
+        .withColumn("new_link", F.expr("if(is_news, code_place, NULL)"))
     )
-    seen = register.select("cod_inss", F.col("last_period").alias("seen_until"))
-    news = arrivals.join(seen, "cod_inss", "left").where("seen_until IS NULL OR last_period > seen_until")
-    return (
-        register.unionByName(news.drop("seen_until"))
-        .groupBy("cod_inss")
-        .agg(
-            *named(
-                first_period="min(first_period)",
-                last_period="max(last_period)",
-                n_periods="sum(n_periods)",
-                cod_ibge="max_by(cod_ibge, linked_period)",
-                linked_period="max(linked_period)",
-                n_changes="sum(n_changes) + if(min(cod_ibge) != max(cod_ibge), 1, 0)",
-            )
-        )
+    return codes.select(
+        "cod_inss",
+        *named(
+            first_period="coalesce(first_period, period)",
+            last_period="greatest(last_period, period)",
+            n_periods="coalesce(n_periods, 0) + if(is_news, 1, 0)",
+            cod_ibge="coalesce(new_link, cod_ibge)",
+            linked_period="nvl2(new_link, period, linked_period)",
+            n_changes="coalesce(n_changes, 0) + if(new_link != cod_ibge, 1, 0)",
+        ),
     )
 
 

@@ -90,7 +90,7 @@ def pay_error(predicted: DataFrame) -> DataFrame:
 
 def estimated_public_payroll(predicted: DataFrame) -> DataFrame:
     """Per place, the public payroll as reported, and with predicted pay for the jobs that report none at all."""
-    reported = "coalesce(nullif(december_cents, 0), mean_cents, 0)"
+    reported = "coalesce(fallback_cents, december_cents, 0)"
     places = (
         predicted.where("setor = 'publico' AND cod_ibge IS NOT NULL")
         .groupBy("ano", "cod_ibge")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townledger import catalog
@@ -48,23 +48,34 @@ def land(deliveries: DataFrame, warehouse: Warehouse, force: bool = False) -> Da
     """Copy the held deliveries into the warehouse; store and return the landing log, with each held copy's ``path``."""
     log = materialize(landing_log(deliveries, force))
     receipts = copy_held_files(deliveries, log, warehouse.path(catalog.LANDED_FILES), force)
-    return warehouse.store({catalog.LANDING_LOG: log.join(receipts, "file_id", "left")})
+    located = log.join(receipts, "file_id", "left")
+    warehouse.write(catalog.LANDING_LOG, located)
+    return located
 
 
 def held_copies(log: DataFrame) -> DataFrame:
     """The copies that a landing log holds, as deliveries that are read from the landed files."""
     delivered = named(competencia="period", declared_bytes="n_bytes")
-    return log.where("is_held").select("file_id", "feed", "file_name", "n_bytes", "path", *delivered)
+    return materialize(log.where("is_held").select("file_id", "feed", "file_name", "n_bytes", "path", *delivered))
 
 
 def once_per_year(copies: DataFrame) -> DataFrame:
     """Keep only the latest copy of a yearly file that was fetched for several months, so that it counts once."""
-    yearly = F.col("feed").isin([name for name, feed in FEEDS.items() if feed.is_yearly])
-    edition = F.when(yearly, year_of("competencia")).otherwise(F.col("competencia"))
-    latest_first = Window.partitionBy("feed", "file_name", edition).orderBy(F.desc("competencia"))
+    period = F.col("competencia")
+    latest_first = Window.partitionBy("feed", "file_name", _edition(period)).orderBy(period.desc())
     return copies.withColumn("age", F.rank().over(latest_first)).where("age = 1").drop("age")
 
 
+def needed_for(deliveries: DataFrame, period: str) -> DataFrame:
+    """The monthly files of ``period`` and the yearly files of its year."""
+    return deliveries.where(_edition(F.col("competencia")) == _edition(F.lit(period)))
+
+
+def _edition(period: Column) -> Column:
+    is_yearly = F.col("feed").isin([name for name, feed in FEEDS.items() if feed.is_yearly])
+    return F.when(is_yearly, year_of(period)).otherwise(period)
+
+
 def read_feed(deliveries: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
     """Store a feed's records, quarantine and unusable deliveries, replacing their periods; return the records."""
     table = FEEDS[feed].table

@@ -61,15 +61,22 @@ def welfare_by_place(raw: RawTables, crosswalk: DataFrame | None = None) -> Data
 class IncomeSources:
     """The sources reduced side by side and checkpointed, so that no later step reads a record again.
 
-    Population and registry are read only for the questions that need them.
+    Population and registry are read only for the questions that need them. A caller that has already stored the
+    payroll by sector passes it as ``sectors``.
     """
 
-    def __init__(self, raw: RawTables, with_population: bool = False, with_registry: bool = False):
-        self.welfare, self.benefits, self.payroll, self.population = concurrently(
+    def __init__(
+        self,
+        raw: RawTables,
+        with_population: bool = False,
+        with_registry: bool = False,
+        sectors: DataFrame | None = None,
+    ):
+        self.welfare, self.benefits, self.wages, self.population = concurrently(
             raw.spark,
             lambda: materialize(welfare_by_place(raw)),
             lambda: materialize(benefits_by_place(raw)),
-            lambda: materialize(payroll(raw)),
+            lambda: materialize(jobs.hybrid_payroll(payroll(raw) if sectors is None else sectors)),
             lambda: materialize(population(raw)) if with_population else None,
         )
         self.places = dimension(raw)
@@ -80,7 +87,7 @@ class IncomeSources:
         calendar = calendar_of(periods_in(self.benefits, self.welfare))
         return assemble_panel(
             in_every_period(self.places, calendar),
-            jobs.hybrid_payroll(in_periods_of_year(self.payroll, calendar), by="period"),
+            in_periods_of_year(self.wages, calendar).drop("ano"),
             self.benefits,
             self.welfare,
             None if self.population is None else in_periods_of_year(self.population, calendar),

@@ -12,7 +12,7 @@ class SnapshotTable:
     """Each change writes a new numbered folder, and the highest committed one is the table.
 
     A change that fails half-way is invisible, and the next attempt writes over it. Earlier snapshots stay as
-    history. Every change copies the table, so this suits summaries, not records.
+    history until the folder's owner expires them. Every change copies the table, so this suits summaries only.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):

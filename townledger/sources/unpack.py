@@ -10,7 +10,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
@@ -44,6 +44,9 @@ _BLOCKS = pa.schema(
 # What a damaged archive raises. Errors of the file system are not among them: those fail the task, to be retried.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError, struct.error)
 
+# The bzip2 codec reports damage with the same class as the file system does its errors, and this text.
+_BZIP2_DAMAGE = "Invalid data stream"
+
 # A dBASE III file opens with its record count, header length and record length; each field has a name and a width.
 _DBASE_HEADER = "<4xIHH20x"
 _DBASE_FIELD = "<11s5xB15x"
@@ -160,16 +163,14 @@ def _dbase_layout(table: BinaryIO) -> tuple[int, int, dict[str, tuple[int, int]]
     return n_records, record_length, layout
 
 
-def _sound_members(stream: BinaryIO, suffix: str, only_first: bool = False) -> Iterable[tuple[str, BinaryIO]]:
+def _sound_members(stream: BinaryIO, suffix: str, only_first: bool = False) -> Iterator[tuple[str, BinaryIO]]:
     """Open the members with that suffix. All are read through first, so a damaged archive gives no rows at all."""
     try:
         archive = zipfile.ZipFile(stream)
         members = [member for member in archive.infolist() if member.filename.lower().endswith(suffix)]
         members = members[:1] if only_first else members
         for member in members:
-            with archive.open(member) as data:
-                while data.read(BLOCK_BYTES):
-                    pass
+            _read_through(archive, member)
     except _DAMAGE as error:
         raise UnusableFileError("unreadable_archive") from error
     if not members:
@@ -177,3 +178,14 @@ def _sound_members(stream: BinaryIO, suffix: str, only_first: bool = False) -> I
     for member in members:
         with io.BufferedReader(archive.open(member)) as data:
             yield member.filename, data
+
+
+def _read_through(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
+    try:
+        with archive.open(member) as data:
+            while data.read(BLOCK_BYTES):
+                pass
+    except OSError as error:
+        if str(error) != _BZIP2_DAMAGE:
+            raise
+        raise zipfile.BadZipFile(member.filename) from error

@@ -22,7 +22,7 @@ class PayrollStream(StreamJob):
         self._dimension = dimension
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        pay = f"if(setor = 'publico' AND {jobs.NO_DECEMBER_PAY}, mean_cents, december_cents)"
+        pay = "coalesce(if(setor = 'publico', fallback_cents, NULL), december_cents)"
         running = (
             jobs.with_wage_band(jobs.with_sector(jobs.active_jobs(arrivals)))
             .where(jobs.IN_A_WAGE_LINE)
