@@ -84,6 +84,7 @@ def test_a_newly_held_copy_of_the_old_length_is_written(spark, warehouse):
     bronze.land(table(spark, "landed_files", history[:1]), warehouse)
     bronze.land(table(spark, "landed_files", history), warehouse)
     assert landed(warehouse)["benefits/202512/a.zip"].read_bytes() == b"new"
+    assert [path.read_bytes() for name, path in landed(warehouse).items() if name.endswith(".replaced")] == [b"old"]
 
 
 def test_names_from_the_data_stay_inside_their_folder(spark, warehouse):

@@ -30,6 +30,16 @@ def test_a_rerun_replaces_only_its_periods(spark, warehouse):
         warehouse.read(CODES, ["202512", "202602"])
 
 
+@pytest.mark.parametrize("table", [CODES, Table("codes", by=())])
+def test_what_is_replaced_is_kept_and_nothing_else_is_left_behind(spark, warehouse, tmp_path, table):
+    for code in ("old", "new"):
+        warehouse.write(table, frame(spark, SCHEMA, [("202512", code)]))
+    assert_rows(warehouse.read(table), [("202512", "new")])
+    [kept] = tmp_path.glob("warehouse/_replaced/*/codes")
+    assert_rows(spark.read.parquet(str(kept)).select("code"), [("old",)])
+    assert warehouse.files.names(warehouse.root) == ["_replaced", "codes"]
+
+
 def test_a_period_from_the_data_cannot_lead_out_of_its_table(spark, warehouse, tmp_path):
     # A made-up hostile period.
     hostile = "x/../../other"

@@ -1,16 +1,15 @@
 """Every table that the jobs store, by layer."""
 
-from townledger.sources.feeds import OUTCOMES
 from townledger.warehouse import Table
 
 # Bronze: the published files as they came, and their records as text.
 LANDED_FILES = "bronze/files"
 LANDING_LOG = Table("bronze/landing_log")
-BENEFIT_RECORDS = Table("bronze/benefits", outcomes=OUTCOMES)
-INSTALMENT_RECORDS = Table("bronze/instalments", outcomes=OUTCOMES)
-JOB_RECORDS = Table("bronze/jobs", by="ano", outcomes=OUTCOMES)
-REGISTRY_RECORDS = Table("bronze/registry", outcomes=OUTCOMES)
-POPULATION_RECORDS = Table("bronze/population", by="year", outcomes=OUTCOMES)
+BENEFIT_RECORDS = Table("bronze/benefits", by=("period", "outcome"))
+INSTALMENT_RECORDS = Table("bronze/instalments", by=("period", "outcome"))
+JOB_RECORDS = Table("bronze/jobs", by=("ano", "outcome"))
+REGISTRY_RECORDS = Table("bronze/registry", by=("period", "outcome"))
+POPULATION_RECORDS = Table("bronze/population", by=("year", "outcome"))
 
 # Silver: one table per source, all on the canonical place code.
 PLACES = Table("silver/dim_municipio")
@@ -39,7 +38,7 @@ MAP_LAYER = Table("site/map_layer")
 JOURNAL = "journal"
 
 # Tables that outlast any one period.
-PLACE_LIST = Table("registers/places", by=None)
+PLACE_LIST = Table("registers/places", by=())
 CODE_REGISTER = "registers/benefit_codes"
 
 # Reports that the per-source jobs leave for whoever maintains them.
@@ -50,18 +49,18 @@ WELFARE_TOTALS = Table("reports/welfare_totals")
 REGISTRY_SUMMARY = Table("reports/registry_summary")
 JOB_EXCLUSIONS = Table("reports/job_exclusions")
 LEDGER = Table("reports/unallocated")
-UNRESOLVED_HEADERS = Table("reports/unresolved_job_headers", by=None)
-UNDECODABLE_SHAPES = Table("reports/undecodable_shapes", by=None)
+UNRESOLVED_HEADERS = Table("reports/unresolved_job_headers", by=())
+UNDECODABLE_SHAPES = Table("reports/undecodable_shapes", by=())
 
 # Boundaries.
-REWOUND_VERTICES = Table("boundaries/vertices", by=None)
-SIMPLIFIED_ARCS = Table("boundaries/simplified_arcs", by=None)
-MESH_ARCS = Table("boundaries/mesh_arcs", by=None, format="json")
-MESH_SHAPES = Table("boundaries/mesh_shapes", by=None, format="json")
+REWOUND_VERTICES = Table("boundaries/vertices", by=())
+SIMPLIFIED_ARCS = Table("boundaries/simplified_arcs", by=())
+MESH_ARCS = Table("boundaries/mesh_arcs", by=(), format="json")
+MESH_SHAPES = Table("boundaries/mesh_shapes", by=(), format="json")
 
 # Sketches and fitted models.
 FAMILY_SKETCHES = Table("models/family_sketches")
 PAY_MODEL = "models/december_pay"
-PREDICTED_PAY = Table("models/predicted_pay", by="ano")
-PAY_MODEL_ERROR = Table("models/december_pay_error", by="ano")
-PROFILE_CENTRES = Table("models/profile_centres", by=None)
+PREDICTED_PAY = Table("models/predicted_pay", by=("ano",))
+PAY_MODEL_ERROR = Table("models/december_pay_error", by=("ano",))
+PROFILE_CENTRES = Table("models/profile_centres", by=())

@@ -1,4 +1,8 @@
-"""Listings and small control files, on whatever file system Spark resolves a path to."""
+"""Listings, renames and small control files, on whatever file system Spark resolves a path to."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +27,24 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
 
+    def make_folder(self, folder: str) -> None:
+        self._hadoop.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename ``source`` to ``target``, which must not exist yet."""
+        self.make_folder(target.rpartition("/")[0])
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot rename {source} to {target}")
+
+    @contextmanager
+    def scratch_folder(self, parent: str) -> Iterator[str]:
+        """A new, hidden path under ``parent``. Whatever the block leaves there is removed."""
+        folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str | None:
         """The text of a small file; ``None`` if it does not exist."""
         if not self.exists(path):

@@ -38,14 +38,19 @@ class Journal:
         self._folder = warehouse.path(catalog.JOURNAL)
 
     def finished(self, period: str) -> tuple[str, ...]:
-        last = self._files.read_text(f"{self._folder}/{period}")
+        last = self._files.read_text(self._entry(period))
         return STAGES[: STAGES.index(last) + 1] if last in STAGES else ()
 
     def note(self, period: str, stage: str) -> None:
-        self._files.write_text(f"{self._folder}/{period}", stage)
+        self._files.write_text(self._entry(period), stage)
 
     def published(self) -> list[str]:
-        return [period for period in self._files.names(self._folder) if self.finished(period) == STAGES]
+        periods = [name for name in self._files.names(self._folder) if re.fullmatch(PERIOD_PATTERN, name)]
+        return [period for period in periods if self.finished(period) == STAGES]
+
+    def _entry(self, period: str) -> str:
+        _check_period(period)
+        return f"{self._folder}/{period}"
 
 
 class MonthlyJob:

@@ -53,7 +53,7 @@ def impute_december_pay(spark: SparkSession, data_dir: str, output_dir: str | No
 
     def save() -> None:
         if model is not None:
-            model.write().overwrite().save(warehouse.path(catalog.PAY_MODEL))
+            warehouse.save(catalog.PAY_MODEL, model.save)
 
     return concurrently(spark, predict, save)[0]
 

@@ -11,8 +11,8 @@ _COMMITTED = "_committed"
 class SnapshotTable:
     """Each change writes a new numbered folder, and the highest committed one is the table.
 
-    A change that fails half-way is invisible, and the next attempt writes over it. Earlier snapshots stay as
-    history until the folder's owner expires them. Every change copies the table, so this suits summaries only.
+    A change that fails half-way is invisible. Earlier snapshots stay as history until the folder's owner expires
+    them. Every change copies the table, so this suits summaries only.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
@@ -23,14 +23,14 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first change."""
-        version = self._current_version()
-        if version == 0:
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._path(version))
+        for path in map(self._path, self._versions()):
+            if self._files.exists(f"{path}/{_COMMITTED}"):
+                return self._spark.read.schema(self._schema).parquet(path)
+        return empty_frame(self._spark, self._schema)
 
     def replace(self, rows: DataFrame) -> None:
-        path = self._path(self._current_version() + 1)
-        rows.hint("rebalance").write.mode("overwrite").parquet(path)
+        path = self._path(max(self._versions(), default=0) + 1)
+        rows.hint("rebalance").write.parquet(path)
         self._files.write_text(f"{path}/{_COMMITTED}", "")
 
     def upsert(self, changes: DataFrame, key: list[str]) -> None:
@@ -38,9 +38,8 @@ class SnapshotTable:
         changes = materialize(changes)
         self.replace(self.read().join(changes, key, "left_anti").unionByName(changes))
 
-    def _current_version(self) -> int:
-        versions = sorted((int(name) for name in self._files.names(self._folder) if name.isdigit()), reverse=True)
-        return next((version for version in versions if self._files.exists(f"{self._path(version)}/{_COMMITTED}")), 0)
+    def _versions(self) -> list[int]:
+        return sorted((int(name) for name in self._files.names(self._folder) if name.isdigit()), reverse=True)
 
     def _path(self, version: int) -> str:
         return f"{self._folder}/{version:08d}"

@@ -19,7 +19,7 @@ from townledger.sources.deliveries import describe
 from townledger.sources.tables import BENEFIT_FIELDS, INSTALMENT_FIELDS, REGISTRY_FIELDS
 from townledger.sources.unpack import Cutter, cut_into_blocks, text_blocks, zipped_dbase_blocks, zipped_text_blocks
 
-OUTCOMES = ACCEPTED, QUARANTINED, UNUSABLE = ("accepted", "quarantined", "unusable")
+ACCEPTED, QUARANTINED, UNUSABLE = "accepted", "quarantined", "unusable"
 
 # The headers under which the employment register has published each field, in order of preference.
 JOB_HEADERS = {

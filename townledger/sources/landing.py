@@ -75,6 +75,7 @@ def copy_held_files(deliveries: DataFrame, log: DataFrame, folder: str, force: b
 
     ``folder`` needs its scheme. Each task writes its own files under a hidden name and renames them when whole,
     so a lost executor or a stopped run exposes nothing, and running again copies only what is still missing.
+    A copy that is replaced stays beside its successor, under a hidden name.
     """
     held = describe(deliveries).join(lookup_side(log.where("is_held").select("file_id")), "file_id", "left_semi")
     copy = partial(_copy_batches, folder=folder, force=force)
@@ -116,9 +117,11 @@ def _holds(files: pyarrow.fs.FileSystem, target: str, delivery: dict) -> bool:
 
 
 def _write_whole(files: pyarrow.fs.FileSystem, target: str, delivery: dict) -> None:
-    folder = target.rpartition("/")[0]
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.partial"
+    folder, _, name = target.rpartition("/")
+    hidden = f"{folder}/.{name}.{uuid.uuid4().hex}"
     files.create_dir(folder)
-    with open_delivery(delivery) as source, files.open_output_stream(unfinished, compression=None) as sink:
+    with open_delivery(delivery) as source, files.open_output_stream(f"{hidden}.partial", compression=None) as sink:
         shutil.copyfileobj(source, sink)
-    files.move(unfinished, target)
+    if files.get_file_info(target).is_file:
+        files.move(target, f"{hidden}.replaced")
+    files.move(f"{hidden}.partial", target)

@@ -1,12 +1,17 @@
-"""Stored tables: folders partitioned by period, in which a rerun replaces only the periods it builds."""
+"""Stored tables: folders partitioned by period, in which a rerun replaces only the periods it builds.
+
+Nothing that was stored is ever deleted. What a rerun replaces is kept under ``_replaced/``, by time.
+"""
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,28 +32,30 @@ _NO_VALUE_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """Where and how a table is stored.
 
-    ``by`` is the column, a month or a year, that names its partitions; ``None`` for a table written whole.
-    ``outcomes`` lists the values of an ``outcome`` column that splits each partition further.
+    ``by`` lists the columns that partition it. The first, a month or a year, is the unit in which it is replaced;
+    a table without any is replaced whole.
     """
 
     folder: str
-    by: str | None = "period"
+    by: tuple[str, ...] = ("period",)
     format: str = "parquet"
-    outcomes: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
         return self.folder.rpartition("/")[2]
 
+    @property
+    def options(self) -> dict:
+        return _FORMAT_OPTIONS.get(self.format, {})
+
     def yearly(self) -> "Table":
         """The same table as a yearly job stores it when it runs on its own, outside any month."""
-        return replace(self, folder=f"yearly/{self.name}", by="ano")
+        return replace(self, folder=f"yearly/{self.name}", by=("ano",))
 
-    def partitions(self, period: str) -> list[str]:
-        """The folders that hold one period's files."""
+    def partition(self, period: str) -> str:
+        """The name of the folder that holds one period."""
         escaped = _UNSAFE_IN_FOLDER_NAME.sub(lambda match: f"%{ord(match[0]):02X}", period)
-        top = f"{self.folder}/{self.by}={escaped or _NO_VALUE_FOLDER_NAME}"
-        return [f"{top}/outcome={outcome}" for outcome in self.outcomes] or [top]
+        return f"{self.by[0]}={escaped or _NO_VALUE_FOLDER_NAME}"
 
 
 class Warehouse:
@@ -60,37 +67,48 @@ class Warehouse:
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
 
-    def path(self, relative: str) -> str:
-        return f"{self.root}/{relative}"
+    def path(self, *relative: str) -> str:
+        return "/".join((self.root, *relative))
 
     def has(self, table: Table, period: str | None = None) -> bool:
         """Whether the table, or that period of it, has been written, be it without rows."""
-        folders = table.partitions(period) if period else []
-        return all(self.files.exists(path) for path in [self._schema_path(table), *map(self.path, folders)])
+        has_period = period is None or self.files.exists(self.path(table.folder, table.partition(period)))
+        return has_period and self.files.exists(self._schema_path(table))
 
     def write(self, table: Table, rows: DataFrame, periods: Iterable[str] = ()) -> None:
         """Replace the periods that occur in ``rows``, and empty those of ``periods`` that do not.
 
-        Spark stages the files and swaps each partition in when the job commits, so a failed write leaves
-        what was there before.
+        The files are written aside and swapped in a period at a time, so a failed job changes nothing.
         """
-        named = [self.path(folder) for period in periods for folder in table.partitions(period)]
-        files_before = {folder: self.files.names(folder) for folder in named}
-        keys = [table.by] if table.by else []
-        keys += ["outcome"] if table.outcomes else []
-        writer = _overwriting(rows, table).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*keys).save(self.path(table.folder))
-        for folder in named:
-            if self.files.names(folder) == files_before[folder]:
-                _overwriting(rows.limit(0).drop(*keys), table).save(folder)
+        writer = rows.write.format(table.format).options(**table.options).partitionBy(*table.by)
+        if table.by:
+            with self.files.scratch_folder(self.root) as staged:
+                writer.save(staged)
+                for period in periods:
+                    self.files.make_folder(f"{staged}/{table.partition(period)}")
+                partitions = [name for name in self.files.names(staged) if name.startswith(f"{table.by[0]}=")]
+                self._swap_in({f"{table.folder}/{name}": f"{staged}/{name}" for name in partitions})
+        else:
+            self.save(table.folder, writer.save)
         # With the schema at hand, a table without rows can be read, and codes are never mistaken for numbers.
         if self.files.read_text(self._schema_path(table)) != rows.schema.json():
             self.files.write_text(self._schema_path(table), rows.schema.json())
 
+    def save(self, folder: str, write: Callable[[str], None]) -> None:
+        """Replace ``folder`` whole with what ``write`` creates at the new path that it is given."""
+        with self.files.scratch_folder(self.root) as staged:
+            write(staged)
+            self._swap_in({folder: staged})
+
     def write_all(self, tables: Mapping[Table, DataFrame], periods: Sequence[str] = ()) -> None:
         """Write independent tables side by side."""
         concurrently(self.spark, *(partial(self.write, table, rows, periods) for table, rows in tables.items()))
 
+    def store(self, tables: Mapping[Table, DataFrame]) -> DataFrame:
+        """Write a job's ``tables`` and return the first, its main one, as stored."""
+        self.write_all(tables)
+        return self.read(next(iter(tables)))
+
     def read(self, table: Table, periods: Sequence[str] | None = None) -> DataFrame:
         """The stored rows of ``periods``, all of which must have been written; by default, of every period."""
         schema = self.files.read_text(self._schema_path(table))
@@ -98,19 +116,17 @@ class Warehouse:
         if schema is None or missing:
             which = f" for {', '.join(missing)}" if missing else ""
             raise MissingTableError(f"{table.folder} has not been built{which} in {self.root}")
-        reader = self.spark.read.format(table.format).options(**_FORMAT_OPTIONS.get(table.format, {}))
         columns = StructType.fromJson(json.loads(schema))
-        rows = reader.schema(columns).load(self.path(table.folder)).selectExpr(*columns.names)
-        return rows if periods is None else rows.where(F.col(table.by).isin(list(periods)))
+        reader = self.spark.read.format(table.format).options(**table.options).schema(columns)
+        rows = reader.load(self.path(table.folder)).selectExpr(*columns.names)
+        return rows if periods is None else rows.where(F.col(table.by[0]).isin(list(periods)))
 
-    def store(self, tables: Mapping[Table, DataFrame]) -> DataFrame:
-        """Write a job's ``tables`` and return the first, its main one, as stored."""
-        self.write_all(tables)
-        return self.read(next(iter(tables)))
+    def _swap_in(self, staged_by_folder: Mapping[str, str]) -> None:
+        kept = self.path("_replaced", f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+        for folder, staged in staged_by_folder.items():
+            if self.files.exists(self.path(folder)):
+                self.files.move(self.path(folder), f"{kept}/{folder}")
+            self.files.move(staged, self.path(folder))
 
     def _schema_path(self, table: Table) -> str:
-        return self.path(f"{table.folder}/_schema.json")
-
-
-def _overwriting(rows: DataFrame, table: Table) -> DataFrameWriter:
-    return rows.write.mode("overwrite").format(table.format).options(**_FORMAT_OPTIONS.get(table.format, {}))
+        return self.path(table.folder, "_schema.json")
