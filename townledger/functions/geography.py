@@ -1,6 +1,7 @@
 """The Mercator projection and areas on the sphere. Longitudes and latitudes are in degrees."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,19 +32,21 @@ def signed_ring_area(lon: Expression, lat: Expression) -> Column:
 
     Each edge forms a triangle with the south pole, whose area follows from two sides and the angle between them.
     """
-    lon, lat = column(lon), column(lat)
-
-    def half_side(position: Column) -> Column:
-        return F.tan(F.radians(lat[position] + 90) / 2)
-
-    def triangle(start_lon: Column, position: Column) -> Column:
-        following = (position + 1) % F.size(lon)
-        angle = F.radians(lon[following] - start_lon)
-        sides = half_side(position) * half_side(following)
-        return 2 * F.atan2(sides * F.sin(angle), 1 + sides * F.cos(angle))
+    half_sides = F.transform(column(lat), lambda degrees: F.tan(F.radians(degrees + 90) / 2))
+    triangles = F.zip_with(
+        _per_edge(half_sides, lambda start, end: start * end),
+        _per_edge(column(lon), lambda start, end: F.radians(end - start)),
+        lambda sides, angle: 2 * F.atan2(sides * F.sin(angle), 1 + sides * F.cos(angle)),
+    )
 
     def smaller_side(total: Column) -> Column:
         area = total - SPHERE_AREA * F.rint(total / SPHERE_AREA)
         return F.when(F.abs(area) > _NO_AREA, area).otherwise(0.0)
 
-    return F.aggregate(F.transform(lon, triangle), F.lit(0.0), lambda total, area: total + area, smaller_side)
+    return F.aggregate(triangles, F.lit(0.0), lambda total, area: total + area, smaller_side)
+
+
+def _per_edge(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each vertex's value with the next one's, the last vertex being followed by the first."""
+    following = F.filter(values, lambda _, position: position > 0)
+    return F.zip_with(values, following, lambda start, end: combine(start, F.coalesce(end, values[0])))

@@ -118,7 +118,7 @@ def representative_points(pieces: DataFrame) -> DataFrame:
         *named(
             n_vertices=n_vertices,
             x=mercator_x(F.sum(array_sum(F.col("lon"))) / n_vertices),
-            y=F.sum(array_sum(F.transform("lat", lambda lat: mercator_y(lat)))) / n_vertices,
+            y=F.sum(array_sum(F.transform("lat", mercator_y))) / n_vertices,
             has_gap="bool_or(lon IS NULL)",
         )
     )

@@ -47,17 +47,15 @@ def fit_frames(extents: DataFrame, places: DataFrame) -> DataFrame:
 def map_layer(rings: DataFrame, dominant: DataFrame) -> DataFrame:
     """Per period, each ring of a place with income, as pixel arrays ``px, py``, with the place's dominant line."""
     frames = fit_frames(shape_extents(rings), dominant).where(F.col("area") == EVERYWHERE)
-    placed = rings.join(lookup_side(dominant.select("period", "cod_ibge", "linha")), "cod_ibge").join(
+    projected = rings.select(*RING, *named(x=F.transform("lon", mercator_x), y=F.transform("lat", mercator_y)))
+    placed = projected.join(lookup_side(dominant.select("period", "cod_ibge", "linha")), "cod_ibge").join(
         lookup_side(frames.select("period", "mesh_id", "frame_scale", "offset_x", "offset_y")), ["period", "mesh_id"]
     )
-    scale = F.col("frame_scale")
-    return placed.select(
-        "period",
-        *RING,
-        "linha",
-        F.transform("lon", lambda lon: mercator_x(lon) * scale + F.col("offset_x")).alias("px"),
-        F.transform("lat", lambda lat: mercator_y(lat) * scale + F.col("offset_y")).alias("py"),
+    pixels = named(
+        px="transform(x, value -> value * frame_scale + offset_x)",
+        py="transform(y, value -> value * frame_scale + offset_y)",
     )
+    return placed.select("period", *RING, "linha", *pixels)
 
 
 def layer_shapes(layer: DataFrame) -> DataFrame:
