@@ -1,13 +1,14 @@
 """The command line, from a folder of downloads to a published month."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.building import dbase, job, write_table, write_tables, zipped
 from tests.comparing import assert_rows
 from tests.four_towns import TABLES
-from townledger import catalog
+from townledger import catalog, queries
 from townledger.cli import main
 from townledger.sources.feeds import JOB_HEADERS
 from townledger.sources.tables import REGISTRY_FIELDS
@@ -110,3 +111,8 @@ def test_a_stream_catches_up(tmp_path, capsys):
     folders = [f"--data={write_tables(tmp_path, TABLES)}", f"--inbox={tmp_path}/inbox", f"--state={tmp_path}/state"]
     assert main(["stream", "payroll", *folders]) == 0
     assert "|1100011 |privado|1  |2000.00|" in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert [name for name in queries.by_name() if f"| `{name}`" not in documented] == []

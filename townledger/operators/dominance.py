@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from townledger.domain import CIRCLE, LINES, PENSION, PRIVATE, PUBLIC, WELFARE, IncomeLine
 from townledger.functions import named, rows_of
 from townledger.functions.amounts import money, money_or_zero
-from townledger.functions.periods import year_of
 from townledger.functions.ratios import percent, ratio
 from townledger.operators.panel import KEY, counted_amount, counted_share, in_areas, long_panel
 
@@ -128,19 +127,13 @@ def dominance_distribution(panel: DataFrame) -> DataFrame:
     )
 
 
-def method_sensitivity(panel: DataFrame, payroll: DataFrame) -> DataFrame:
-    """How the public total and places' dominant lines move between the three measures of public payroll."""
-    variants = (
-        payroll.where("setor = 'publico'")
-        .groupBy("ano", "cod_ibge")
-        .agg(*named(december="sum(massa_salarial)", annual="sum(massa_media_anual)"))
-    )
-    places = (
-        panel.withColumn("ano", year_of("period"))
-        .join(variants, ["ano", "cod_ibge"], "left")
-        .withColumns(
-            {"december": money_or_zero("december"), "annual": money_or_zero("annual"), "hybrid": F.col(PUBLIC.amount)}
-        )
+def method_sensitivity(panel: DataFrame) -> DataFrame:
+    """How the public total and places' dominant lines move between the three measures of public payroll.
+
+    The panel must hold the alternatives of ``hybrid_payroll``.
+    """
+    places = panel.withColumns(
+        {"december": money_or_zero("december"), "annual": money_or_zero("annual"), "hybrid": F.col(PUBLIC.amount)}
     )
 
     def leader(method: str) -> Column:

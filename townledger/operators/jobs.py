@@ -130,11 +130,11 @@ def payroll_by_sector(tally: DataFrame, dimension: DataFrame) -> DataFrame:
     return placed.select(year_with_minimum_wage(), "cod_ibge", "setor", "esfera", *PAYROLL_MEASURES)
 
 
-def hybrid_payroll(payroll: DataFrame, by: str = "ano") -> DataFrame:
+def hybrid_payroll(payroll: DataFrame, by: str = "ano", with_alternatives: bool = False) -> DataFrame:
     """Pivot payroll to one row per ``by`` and place: the panel's two wage lines.
 
     Many public employers leave December pay empty, so their jobs fall back on the year's mean. Private jobs
-    do not.
+    do not. The alternatives are the public amount by ``december`` pay alone and by the ``annual`` mean alone.
     """
 
     def total(measure: str, sector: str, level: str | None = None) -> str:
@@ -144,6 +144,7 @@ def hybrid_payroll(payroll: DataFrame, by: str = "ano") -> DataFrame:
     def jobs(sector: str, level: str | None = None) -> str:
         return f"coalesce({total('vinculos', sector, level)}, 0)"
 
+    alternatives = {"december": "massa_salarial", "annual": "massa_media_anual"} if with_alternatives else {}
     return payroll.groupBy(by, "cod_ibge").agg(
         *named(
             salario_privado_n=jobs("privado"),
@@ -158,5 +159,6 @@ def hybrid_payroll(payroll: DataFrame, by: str = "ano") -> DataFrame:
             salario_publico_municipal_massa=money_or_zero(total(HYBRID_PAY, "publico", "municipal")),
             salario_publico_estadual_n=jobs("publico", "estadual"),
             salario_publico_federal_n=jobs("publico", "federal"),
+            **{name: money(total(measure, "publico")) for name, measure in alternatives.items()},
         )
     )

@@ -73,10 +73,11 @@ def fit_pay_model(jobs: DataFrame) -> PipelineModel | None:
 
 
 def predict_pay(jobs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``predicted_pay``; null without a model."""
+    """Add ``predicted_pay``, rounded to the cent but never to zero; null without a model."""
     if model is None:
         return jobs.withColumn("predicted_pay", F.lit(None).cast("double"))
-    return model.transform(jobs).select(*jobs.columns, (F.exp("prediction") * _wage_level()).alias("predicted_pay"))
+    pay = F.greatest(F.rint(100 * F.exp("prediction") * _wage_level()), F.lit(1)) / 100
+    return model.transform(jobs).select(*jobs.columns, pay.alias("predicted_pay"))
 
 
 def pay_error(predicted: DataFrame) -> DataFrame:

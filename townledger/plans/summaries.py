@@ -61,8 +61,7 @@ def welfare_by_place(raw: RawTables, crosswalk: DataFrame | None = None) -> Data
 class IncomeSources:
     """The sources reduced side by side and checkpointed, so that no later step reads a record again.
 
-    Population and registry are read only for the questions that need them. A caller that has already stored the
-    payroll by sector passes it as ``sectors``.
+    Population, registry and the alternative measures of public payroll are read only for questions that need them.
     """
 
     def __init__(
@@ -70,13 +69,13 @@ class IncomeSources:
         raw: RawTables,
         with_population: bool = False,
         with_registry: bool = False,
-        sectors: DataFrame | None = None,
+        with_alternatives: bool = False,
     ):
         self.welfare, self.benefits, self.wages, self.population = concurrently(
             raw.spark,
             lambda: materialize(welfare_by_place(raw)),
             lambda: materialize(benefits_by_place(raw)),
-            lambda: materialize(jobs.hybrid_payroll(payroll(raw) if sectors is None else sectors)),
+            lambda: materialize(jobs.hybrid_payroll(payroll(raw), with_alternatives=with_alternatives)),
             lambda: materialize(population(raw)) if with_population else None,
         )
         self.places = dimension(raw)

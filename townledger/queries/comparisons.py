@@ -45,10 +45,8 @@ def dominance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def method_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How totals and dominant lines move between December-only, annual-mean and hybrid public payroll."""
-    raw = RawTables(spark, data_dir)
-    payroll = materialize(summaries.payroll(raw))
-    panel = with_indicators(summaries.IncomeSources(raw, sectors=payroll).assemble())
-    return dominance.method_sensitivity(panel, payroll)
+    sources = summaries.IncomeSources(RawTables(spark, data_dir), with_alternatives=True)
+    return dominance.method_sensitivity(with_indicators(sources.assemble()))
 
 
 def national_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
