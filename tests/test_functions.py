@@ -162,3 +162,4 @@ def test_only_line_feeds_and_crlf_end_lines(spark):
         {b"\xef\xbb\xbfa,\xff\r\nb": "a,\N{REPLACEMENT CHARACTER}"},
         "v binary",
     )
+    assert_maps(spark, Dialect(",", True).header("v"), {b"\xe9,\xf3\n\xe9": "é,ó", b"a": "a", b"": ""}, "v binary")

@@ -38,8 +38,9 @@ class Dialect:
         return F.replace(text, F.lit("\r\n"), F.lit("\n"))
 
     def header(self, content: Expression) -> Column:
-        """The first line of some bytes, without a byte order mark."""
-        return F.ltrim(F.substring_index(self.text(content), "\n", 1), F.lit(_BYTE_ORDER_MARK))
+        """The first line of some bytes, without a byte order mark. The rest is not decoded."""
+        first_line = F.concat(F.substring_index(column(content).cast("string"), "\n", 1), F.lit("\n"))
+        return F.btrim(self.text(first_line.cast("binary")), F.lit(f"{_BYTE_ORDER_MARK}\n"))
 
     def fields(self, line: Expression) -> Column:
         """The fields of a line, unquoted but still padded. Inside quotes, a doubled quote is one quote."""
