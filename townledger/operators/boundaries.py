@@ -71,7 +71,7 @@ def ring_pieces(shapes: DataFrame, arcs: DataFrame) -> DataFrame:
         axis: F.expr(f"slice(if(is_reversed, reverse({axis}), {axis}), least(position, 1) + 1, array_size({axis}))")
         for axis in ("lon", "lat")
     }
-    # Decoded arcs are many times the size of their file, by which Spark would otherwise judge a broadcast.
+    # Decoded arcs are many times the size of their file, by which Spark would otherwise size a broadcast.
     pieces = arc_uses(shapes).join(decoded.hint("merge"), ARC, "left")
     return pieces.withColumns(oriented).select(*RING, "position", "lon", "lat")
 
