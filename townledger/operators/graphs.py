@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townledger.execution import materialize
-from townledger.functions import named
 
 
 def follow_to_roots(parents: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -15,15 +14,21 @@ def follow_to_roots(parents: DataFrame, scope: Sequence[str]) -> DataFrame:
     ``parents`` has one row per node within each ``scope``, with a null ``parent`` for roots. Every pass makes
     each node point to its ancestor's ancestor, so a chain of length n takes log2(n) passes.
     """
-    reach = parents.select(
-        *scope, "node", *named(root="coalesce(parent, node)", hops="nvl2(parent, 1, 0)", arrived="parent IS NULL")
+    arrived = F.col("arrived")
+    reach = materialize(
+        parents.select(
+            *scope,
+            "node",
+            F.coalesce("parent", "node").alias("root"),
+            F.col("parent").isNotNull().cast("int").alias("hops"),
+            F.col("parent").isNull().alias("arrived"),
+        )
     )
-    reach = materialize(reach)
-    while not reach.where("NOT arrived").isEmpty():
-        ahead = reach.select(*scope, *named(via="node", root="root", more_hops="hops", arrived="arrived"))
-        travelling = reach.where("NOT arrived").select(*scope, "node", "hops", F.col("root").alias("via"))
-        jumped = travelling.join(ahead, [*scope, "via"]).withColumn("hops", F.expr("hops + more_hops"))
-        reach = materialize(reach.where("arrived").unionByName(jumped.drop("via", "more_hops")))
+    while not reach.where(~arrived).isEmpty():
+        ahead = reach.withColumnsRenamed({"node": "via", "hops": "more_hops"})
+        travelling = reach.where(~arrived).select(*scope, "node", "hops", F.col("root").alias("via"))
+        jumped = travelling.join(ahead, [*scope, "via"]).withColumn("hops", F.col("hops") + F.col("more_hops"))
+        reach = materialize(reach.where(arrived).unionByName(jumped.drop("via", "more_hops")))
     return reach.drop("arrived")
 
 
@@ -33,36 +38,39 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     ``edges`` holds ``node`` and ``neighbour`` within each ``scope``. They are rewired towards lower nodes until
     only stars remain, by the alternating method of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). The number of edges never grows, and the number of passes grows with the logarithm of a chain.
+    A node's lowest neighbour is aggregated and joined back, so that the edges of a hub never meet in one task.
     """
-    star = Window.partitionBy(*scope, "node")
-    lowest = F.least("node", F.min("neighbour").over(star))
-    downward = edges.where("node != neighbour").select(
-        *scope, *named(node="greatest(node, neighbour)", neighbour="least(node, neighbour)")
+    node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
+    key = [*scope, "node"]
+
+    # Every edge points from its higher end to its lower one.
+    downward = materialize(
+        edges.where(node != neighbour)
+        .select(*scope, F.greatest(node, neighbour).alias("node"), F.least(node, neighbour).alias("neighbour"))
+        .distinct()
     )
-    while True:
-        both_ways = downward.select(*scope, _edges(("node", "neighbour"), ("neighbour", "node")))
-        higher_moved = (
-            both_ways.withColumn("lowest", lowest)
-            .where("neighbour > node")
-            .select(*scope, *named(node="neighbour", neighbour="lowest"))
+    while not _only_stars(downward, scope):
+        # Large star: an edge moves its lower end on to that end's own lowest neighbour.
+        onward = materialize(downward.groupBy(*key).agg(F.min(neighbour).alias("lowest")))
+        moved = materialize(
+            downward.join(onward.withColumnRenamed("node", "neighbour"), [*scope, "neighbour"], "left").select(
+                *key, F.coalesce(lowest, neighbour).alias("neighbour")
+            )
         )
-        lower_moved = higher_moved.withColumn("lowest", lowest).select(
-            *scope, *named(node="if(neighbour = lowest, node, neighbour)", neighbour="lowest")
+        # Small star: a node and all its lower neighbours are tied to the lowest of them.
+        lowest_below = materialize(moved.groupBy(*key).agg(F.min(neighbour).alias("lowest")))
+        tied = F.when(neighbour == lowest, node).otherwise(neighbour)
+        downward = materialize(
+            moved.join(lowest_below, key).select(*scope, tied.alias("node"), lowest.alias("neighbour")).distinct()
         )
-        downward = materialize(lower_moved.distinct())
-        if _only_stars(downward, scope):
-            return downward.withColumnRenamed("neighbour", "component")
-
-
-def _edges(*pairs: tuple[str, str]) -> Column:
-    return F.inline(F.array(*(F.struct(*named(node=node, neighbour=neighbour)) for node, neighbour in pairs)))
+    return downward.withColumnRenamed("neighbour", "component")
 
 
 def _only_stars(downward: DataFrame, scope: Sequence[str]) -> bool:
     """Whether every node that points to a lower one has no other edge."""
-    ends = downward.select(*scope, _edges(("node", "neighbour"), ("neighbour", "node")))
-    degrees = ends.groupBy(*scope, "node").agg(*named(n="count(*)", points_down="bool_or(neighbour < node)"))
-    return degrees.where("points_down AND n > 1").isEmpty()
+    ends = downward.select(*scope, F.posexplode(F.array("node", "neighbour")).alias("side", "node"))
+    degrees = ends.groupBy(*scope, "node").agg(F.count("*").alias("n"), F.bool_or(F.col("side") == 0).alias("is_upper"))
+    return degrees.where(F.col("is_upper") & (F.col("n") > 1)).isEmpty()
 
 
 def greedy_matching(pairs: DataFrame, left: list[str], right: list[str], priority: Column) -> DataFrame:
