@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from townledger.sources.tables import REGISTRY_FIELDS, SCHEMAS, RawTables
+from townledger.income.monthly import Inputs
+from townledger.schemas import BY_TABLE, REGISTRY_FIELDS
 
 PERIOD = "202512"
 
@@ -27,26 +28,31 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 
 def table(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
     """A raw table from rows that give only some of its columns."""
-    return spark.createDataFrame(_arrow(SCHEMAS[name], rows), SCHEMAS[name])
+    return spark.createDataFrame(_arrow(BY_TABLE[name], rows), BY_TABLE[name])
 
 
-def raw_tables(spark: SparkSession, **tables: Rows) -> RawTables:
-    """The given raw tables, and no aliases unless they are given."""
-    return RawTables(
-        spark, given={name: table(spark, name, rows) for name, rows in {"place_aliases": [], **tables}.items()}
-    )
+def inputs_of(spark: SparkSession, tables: Mapping[str, Rows]) -> Inputs:
+    """The raw tables of a monthly run; those not given are empty."""
+    return Inputs(*(table(spark, name, tables.get(name, [])) for name in Inputs._fields))
 
 
 def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
     """Write all raw tables to a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in BY_TABLE:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
 def write_table(path: Path, name: str, rows: Rows) -> None:
-    pq.write_table(_arrow(SCHEMAS[name], rows), path)
+    pq.write_table(_arrow(BY_TABLE[name], rows), path)
+
+
+def download(folder: Path, files: Mapping[str, bytes]) -> None:
+    """Put files into a folder, by their relative paths."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
 
 
 def _arrow(schema: str, rows: Rows) -> pa.Table:

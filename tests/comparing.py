@@ -7,15 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from townledger.sources.tables import SCHEMAS
+from townledger import schemas
 
-_SPARK_TYPES = {"varchar": "string", "integer": "int"}
+_SPARK_TYPES = {"varchar": "string", "varchar[]": "array<string>", "integer": "int"}
 
 
 def duckdb_over(data_dir: str):
     """An in-process connection with a view of each raw table, be it one Parquet file or a folder of them."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in schemas.BY_TABLE:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")

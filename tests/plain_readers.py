@@ -7,8 +7,8 @@ import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
 
+from townledger.schemas import REGISTRY_FIELDS
 from townledger.sources.feeds import JOB_HEADERS
-from townledger.sources.tables import REGISTRY_FIELDS
 
 
 def complete(deliveries: list[dict], feed: str) -> list[dict]:
@@ -102,3 +102,17 @@ def population_rows(deliveries: list[dict]) -> Iterator[tuple]:
                 if mark != "*" and record.keys() >= {"cod_mun", "ano", "sexo", "idade", "pop"}:
                     numbers = (number(record[name], r"\d{1,9}", int) for name in ("idade", "pop"))
                     yield delivery["file_id"], record_no, record["cod_mun"], record["ano"], record["sexo"], *numbers
+
+
+def land(deliveries: list[dict], held: dict, force: bool = False) -> Iterator[tuple[dict, str, dict | None]]:
+    """Each delivery with its outcome and the copy held before it. ``held`` is kept up to date."""
+    for delivery in sorted(deliveries, key=lambda file: (file["landed_at"], file["file_id"])):
+        file = (delivery["feed"], delivery["competencia"], delivery["file_name"])
+        before = held.get(file)
+        if not complete([delivery], delivery["feed"]):
+            yield delivery, "incomplete", before
+        elif before and not force and delivery["declared_bytes"] in (None, 0, len(before["content"])):
+            yield delivery, "skipped", before
+        else:
+            held[file] = delivery
+            yield delivery, "replaced" if before else "stored", before

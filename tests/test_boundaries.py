@@ -1,24 +1,23 @@
-"""Decoding, measuring and thinning boundaries."""
+"""Reading, decoding, measuring and thinning boundaries."""
 
+import json
 import math
 from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import arc, frame, shape, table
+from tests.building import arc, frame, shape, table, write_tables
 from tests.comparing import assert_rows
-from townledger import catalog
-from townledger.functions.geography import signed_ring_area
-from townledger.operators import boundaries
-from townledger.queries import geography
-from townledger.warehouse import Warehouse
+from townledger.geometry import boundaries, mesh
+from townledger.storage import read_current
 
 SQUARE = [arc(0, (0, 0), (2, 0), (2, 2)), arc(1, (0, 0), (0, 2), (2, 2))]
 
 
-def geometry(spark, shapes, arcs=SQUARE):
-    return table(spark, "boundary_shapes", shapes), table(spark, "boundary_arcs", arcs)
+def geometry(folder, shapes, arcs=SQUARE) -> str:
+    return write_tables(folder, {"boundary_shapes": shapes, "boundary_arcs": arcs})
 
 
 def grid_points(deltas) -> list[tuple[int, int]]:
@@ -37,21 +36,21 @@ def douglas_peucker(points: list[complex], first: int, last: int) -> list[int]:
     return douglas_peucker(points, first, farthest) + douglas_peucker(points, farthest, last)[1:]
 
 
-def test_a_ring_chains_its_arcs(spark):
-    vertices = boundaries.ring_vertices(boundaries.decode_rings(*geometry(spark, [shape("a", " [ [0, -2] ] ")])))
+def test_a_ring_chains_its_arcs(spark, tmp_path):
+    vertices = boundaries.boundary_vertices(spark, geometry(tmp_path, [shape("a", " [ [0, -2] ] ")]))
     corners = [(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0), (0.0, 0.0)]
     assert_rows(vertices.select("seq", "lon", "lat"), [(seq, *corner) for seq, corner in enumerate(corners)])
 
 
-def test_a_shape_is_decoded_whole_or_reported(spark):
+def test_a_shape_is_decoded_whole_or_reported(spark, warehouse, tmp_path):
     unreadable = [None, "", "[[0", "[[0]] x", "[0]", "[[[0]]]", "[[0.5]]", "[[null]]", '[["0"]]', "[[00]]"]
     shapes = [shape(f"bad {text}", text) for text in unreadable]
     shapes += [shape("gap", "[[0,-2],[7]]"), shape("elsewhere", "[[0]]", mesh=2), shape("line", "[0]", "LineString")]
-    tables = geometry(spark, shapes)
-    assert boundaries.decode_rings(*tables).isEmpty()
-    assert boundaries.representative_points(boundaries.ring_pieces(*tables)).isEmpty()
+    folder = geometry(tmp_path, shapes)
+    assert boundaries.boundary_vertices(spark, folder, warehouse).isEmpty()
+    assert boundaries.representative_points(spark, folder).isEmpty()
     assert_rows(
-        boundaries.undecodable_shapes(*tables).drop("mesh_id"),
+        read_current(spark, f"{warehouse}/reports/undecodable_shapes").drop("mesh_id"),
         [(f"bad {text}", "unreadable_arcs") for text in unreadable]
         + [("gap", "missing_arc"), ("elsewhere", "missing_arc"), ("line", "unsupported_type")],
     )
@@ -70,19 +69,26 @@ def test_a_shape_is_decoded_whole_or_reported(spark):
 )
 def test_areas_on_the_sphere(spark, lon, lat, area):
     ring = frame(spark, "lon array<double>, lat array<double>", [(lon, lat)])
-    assert ring.select(signed_ring_area("lon", "lat")).first()[0] == pytest.approx(area, rel=1e-4, abs=0)
+    [(measured,)] = ring.select(boundaries.signed_ring_area(F.col("lon"), F.col("lat"))).collect()
+    assert measured == pytest.approx(area, rel=1e-4, abs=0)
 
 
-def test_an_inside_out_shape_has_only_its_outer_ring_reversed(spark):
+def test_an_inside_out_shape_has_only_its_outer_ring_reversed(spark, warehouse, tmp_path):
     lake = arc(2, (1, 1), (2, 1), (2, 2), (1, 1), scale=0.5)
-    rings = boundaries.decode_rings(
-        *geometry(spark, [shape("wrong", "[[0,-2],[2]]"), shape("right", "[[1,-1],[2]]")], [*SQUARE, lake])
-    )
-    checked = boundaries.check_winding(rings)
-    right, wrong = boundaries.winding_report(checked).orderBy("cod_ibge").collect()
+    folder = geometry(tmp_path, [shape("wrong", "[[0,-2],[2]]"), shape("right", "[[1,-1],[2]]")], [*SQUARE, lake])
+    right, wrong = boundaries.repair_ring_winding(spark, folder, warehouse).orderBy("cod_ibge").collect()
     assert (right.repaired, wrong.repaired, wrong.rings_reversed) == (False, True, 1)
     assert wrong.area_after == pytest.approx(right.area_before)
-    assert boundaries.rewound_rings(checked).drop("cod_ibge").distinct().count() == 2
+    assert read_current(spark, f"{warehouse}/boundaries/vertices").drop("cod_ibge").distinct().count() == 5 + 4
+
+
+def test_a_marker_is_the_mean_of_the_most_detailed_ring_with_its_closing_vertex(spark, tmp_path):
+    arcs = [arc(0, (0, 0), (4, 45), (8, 0), (0, 0)), arc(1, (10, 0), (20, 30), (30, 0), (20, -30), (10, 0))]
+    shapes = [shape("hole wins", "[[0],[1]]"), shape("tie", "[[[0]],[[-1]]]", "MultiPolygon")]
+    assert_rows(
+        boundaries.representative_points(spark, geometry(tmp_path, shapes, arcs)).drop("mesh_id"),
+        [("hole wins", 0, 1, 5, math.radians(18), 0.0), ("tie", 0, 0, 4, math.radians(3), -math.asinh(1) / 4)],
+    )
 
 
 def test_thinning_ties_ends_and_closed_lines(spark):
@@ -93,7 +99,7 @@ def test_thinning_ties_ends_and_closed_lines(spark):
         arc(3, (5, 5), (5, 15), (5, 5), scale=0.01),
         arc(4, (5, 5), (5, 5)),
     ]
-    thinned = boundaries.simplify_arcs(table(spark, "boundary_arcs", arcs).coalesce(1))
+    thinned = mesh.simplify_arcs(table(spark, "boundary_arcs", arcs).coalesce(1))
     assert_rows(thinned.select("arc_no", "kept"), enumerate([[0, 1, 3], [0, 2], [0, 1, 2], [0, 1, 2], [0, 1]]))
 
 
@@ -104,7 +110,60 @@ def test_sample_arcs_thin_as_the_recursive_definition_does(spark, data_dir, tmp_
         kept = douglas_peucker([complex(x * row["scale_x"], y * row["scale_y"]) for x, y in grid], 0, len(grid) - 1)
         expected.append((row["mesh_id"], row["arc_no"], len(grid), len(kept), kept))
         recoded.append((row["mesh_id"], row["arc_no"], arc(0, *(grid[position] for position in kept))["deltas"]))
-    assert_rows(geography.simplify_boundary_arcs(spark, data_dir, str(tmp_path)), expected)
+    assert_rows(mesh.simplify_boundary_arcs(spark, data_dir, str(tmp_path)), expected)
+    stored = read_current(spark, f"{tmp_path}/boundaries/simplified_arcs")
+    assert_rows(stored.select(*boundaries.ARC, "deltas"), recoded)
+
+
+def test_sample_geojson_against_the_json_module(spark, samples):
+    expected = []
+    for file in pq.read_table(samples / "sf0.1" / "boundary_files.parquet").to_pylist():
+        try:
+            features = json.loads(file["content"])["features"]
+        except ValueError:
+            continue
+        for feature_no, feature in enumerate(features):
+            code, outline = (feature.get("properties") or {}).get("codarea"), feature.get("geometry") or {}
+            if code is None or outline.get("type") not in ("Polygon", "MultiPolygon"):
+                continue
+            polygons = [outline["coordinates"]] if outline["type"] == "Polygon" else outline["coordinates"]
+            if all(len(ring) >= 4 and ring[0][:2] == ring[-1][:2] for polygon in polygons for ring in polygon):
+                expected += [
+                    (file["file_id"], feature_no, polygon_no, ring_no, seq, code, *position[:2])
+                    for polygon_no, polygon in enumerate(polygons)
+                    for ring_no, ring in enumerate(polygon)
+                    for seq, position in enumerate(ring)
+                ]
+    vertices = boundaries.read_boundary_geojson(spark, str(samples / "sf0.1")).toArrow()
+    assert sorted(zip(*vertices.to_pydict().values())) == sorted(expected)
+
+
+def test_unusable_files_and_rejected_features_are_reported_with_the_reason(spark, warehouse, tmp_path):
+    def feature(coordinates, kind="Polygon", **properties):
+        return {"geometry": {"coordinates": coordinates, "type": kind}, "properties": {"codarea": "7", **properties}}
+
+    # Deliberately corrupted for the test.
+    triangle = [[0, 0, 5], [0, 1.5], [1, 0], [0.0, 0.0, 9]]
+    features = [
+        feature([triangle], codarea=None),
+        feature([1, 2], "Point"),
+        feature([[triangle], [triangle[1:]]], "MultiPolygon"),
+        feature([[*triangle, [2, 2]]]),
+        feature("none"),
+        feature([triangle], note={"nested": [1]}),
+        None,
+    ]
+    whole = json.dumps({"features": features, "type": "FeatureCollection"}, indent=1).encode()
+    broken = [b"", b"<html>", whole[:-1], whole + b"x", whole + b"," + whole, whole.replace(b"7", b"\xff")]
+    broken += [whole.replace(b"FeatureCollection", b"Feature"), b'{"type":"FeatureCollection"}', b"[" + whole + b"]"]
+    contents = [whole, b'{"type":"FeatureCollection","features":[]}', *broken]
+    files = [{"file_id": file_id, "content": content} for file_id, content in enumerate(contents)]
+
+    vertices = boundaries.read_boundary_geojson(spark, write_tables(tmp_path, {"boundary_files": files}), warehouse)
+    assert_rows(vertices, [(0, 5, 0, 0, seq, "7", float(x), float(y)) for seq, (x, y, *_) in enumerate(triangle)])
+    reasons = ["no_code", "unsupported_geometry", "short_ring", "open_ring", "unreadable_coordinates", None, "no_code"]
     assert_rows(
-        Warehouse(spark, str(tmp_path)).read(catalog.SIMPLIFIED_ARCS).select(*boundaries.ARC, "deltas"), recoded
+        read_current(spark, f"{warehouse}/reports/rejected_boundaries").drop("cod_ibge"),
+        [(0, feature_no, reason) for feature_no, reason in enumerate(reasons) if reason]
+        + [(file_id, None, "not_a_feature_collection") for file_id in range(2, len(contents))],
     )

@@ -5,14 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import dbase, job, write_table, write_tables, zipped
+from tests.building import dbase, download, job, write_table, write_tables, zipped
 from tests.comparing import assert_rows
 from tests.four_towns import TABLES
-from townledger import catalog, queries
-from townledger.cli import main
+from townledger import schemas
+from townledger.cli import main, read_headed_csv, read_places_json
+from townledger.errors import UnfitInputError
+from townledger.queries import QUERIES
+from townledger.records.places import flatten_places
 from townledger.sources.feeds import JOB_HEADERS
-from townledger.sources.tables import REGISTRY_FIELDS
-from townledger.warehouse import Warehouse
+from townledger.storage import read_current
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -25,7 +27,7 @@ DOWNLOADS = {
     "inbox/jobs/202512/j.comt": (
         ",".join(names[0] for names in JOB_HEADERS.values()) + "\n110001,2062,2400.00,2000.00,1,0\n"
     ).encode("latin-1"),
-    "inbox/registry/202512/r.csv": (",".join(REGISTRY_FIELDS.values()) + "\n110001,10,25,3,3.0\n").encode(),
+    "inbox/registry/202512/r.csv": (",".join(schemas.REGISTRY_FIELDS.values()) + "\n110001,10,25,3,3.0\n").encode(),
     "inbox/population/202512/p.zip": zipped(
         {
             "p.dbf": dbase(
@@ -41,25 +43,20 @@ DOWNLOADS = {
 }
 
 
-def download(folder, files: dict[str, bytes]) -> None:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-
-
-def test_from_downloads_to_a_published_month(spark, tmp_path):
+def test_from_downloads_to_a_published_month_and_its_answers(spark, tmp_path, capsys):
     download(tmp_path, {**DOWNLOADS, "inbox/benefits/202511/other_month.zip": b""})
     assert main(["ingest", "--period=202512", f"--inbox={tmp_path}/inbox", f"--warehouse={tmp_path}/out"]) == 0
     assert not list((tmp_path / "out").rglob("*202511*"))
     lists = [f"--places={tmp_path}/places.json", f"--place-aliases={tmp_path}/aliases.csv"]
     lists += [f"--control-totals={tmp_path}/control.csv"]
     assert main(["run", "--period=202512", "--ingested", f"--warehouse={tmp_path}/out", *lists]) == 0
-    warehouse = Warehouse(spark, f"{tmp_path}/out")
-    panel = warehouse.read(catalog.PANEL)
+    panel = read_current(spark, f"{tmp_path}/out/gold/panel")
     assert_rows(
         panel.select("nome", "massa_total", "massa_per_capita", "tam_medio_familia"), [("São Alfa", 4000, 50.0, 2.5)]
     )
-    assert warehouse.read(catalog.VALIDATION).first().status == "ok"
+    assert read_current(spark, f"{tmp_path}/out/gold/validation").first().status == "ok"
+    assert main(["query", "dominant_line", f"--warehouse={tmp_path}/out"]) == 0
+    assert "|202512|1100011 |salario_privado|2400.00|previdencia|1400.00|" in capsys.readouterr().out
 
 
 def test_a_yearly_file_fetched_twice_counts_once_and_the_lists_are_optional(spark, tmp_path, caplog):
@@ -69,9 +66,8 @@ def test_a_yearly_file_fetched_twice_counts_once_and_the_lists_are_optional(spar
     assert "benefits: 1 unusable (unreadable_archive)" in caplog.text
     inputs = ["--ingested", f"--warehouse={tmp_path}/out", f"--places={tmp_path}/places.json"]
     assert main(["run", "--period=202512", *inputs]) == 0
-    warehouse = Warehouse(spark, f"{tmp_path}/out")
-    assert_rows(warehouse.read(catalog.PANEL).select("salario_privado_n", "pop_total"), [(1, 80)])
-    assert warehouse.read(catalog.VALIDATION).first().status == "no_control"
+    assert_rows(read_current(spark, f"{tmp_path}/out/gold/panel").select("salario_privado_n", "pop_total"), [(1, 80)])
+    assert read_current(spark, f"{tmp_path}/out/gold/validation").first().status == "no_control"
 
 
 def test_a_misplaced_download_is_not_ignored(tmp_path, capsys):
@@ -82,11 +78,11 @@ def test_a_misplaced_download_is_not_ignored(tmp_path, capsys):
 
 def test_a_mesh_needs_place_codes(tmp_path, capsys):
     triangle = {"type": "Polygon", "coordinates": [[[0, 0], [0, 1], [1, 0], [0, 0]]]}
-    features = {"features": [{"properties": {"code": "1"}, "geometry": triangle}]}
+    features = {"type": "FeatureCollection", "features": [{"properties": {"code": "1"}, "geometry": triangle}]}
     download(tmp_path, {"places.json": json.dumps(features).encode()})
     command = ["mesh", f"--geojson={tmp_path}/places.json", f"--output={tmp_path}/out"]
     assert main(command) == 1
-    assert "a feature has no property codarea" in capsys.readouterr().err
+    assert "the property codarea" in capsys.readouterr().err
     assert main([*command, "--code-property=code"]) == 0
 
 
@@ -115,4 +111,23 @@ def test_a_stream_catches_up(tmp_path, capsys):
 
 def test_every_query_is_documented():
     documented = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
-    assert [name for name in queries.by_name() if f"| `{name}`" not in documented] == []
+    assert [name for name in QUERIES if f"| `{name}`" not in documented] == []
+
+
+def test_headed_files_are_read_by_name(spark, tmp_path):
+    path = tmp_path / "sheet.csv"
+    path.write_text("valor,note,quantidade,especie,row_no,competencia,sheet_id\n1.50,x,007,41,5,202512,9\n")
+    assert_rows(read_headed_csv(spark, str(path), schemas.CONTROL_TOTALS), [(9, "202512", 5, "41", "007", "1.50")])
+    with pytest.raises(UnfitInputError, match="lacks the columns feed, uf"):
+        read_headed_csv(spark, str(path), schemas.PLACE_ALIASES)
+
+
+def test_the_official_list_of_places(spark, tmp_path):
+    state = {"UF": {"id": 11, "sigla": "RO", "regiao": {"sigla": "N"}}}
+    places = [
+        {"id": 1100011, "nome": "São Alfa", "microrregiao": {"mesorregiao": state}},
+        {"id": 1100022, "nome": "Beta", "microrregiao": None, "regiao-imediata": {"regiao-intermediaria": state}},
+    ]
+    (tmp_path / "places.json").write_text(json.dumps(places, indent=1))
+    dimension = flatten_places(read_places_json(spark, str(tmp_path / "places.json")))
+    assert_rows(dimension, [("1100011", "São Alfa", "RO", "N"), ("1100022", "Beta", "RO", "N")])

@@ -10,15 +10,26 @@ import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.building import frame
-from townledger.functions import display
-from townledger.functions.amounts import fractional_number, from_cents, locale_cents, point_cents, whole_number
-from townledger.functions.delimited import UTF_8, Dialect
-from townledger.functions.periods import is_period
-from townledger.functions.ratios import ratio, rounded_ratio, share
-from townledger.functions.similarity import jaro_winkler
-from townledger.functions.text import bare_key, full_key, search_key, short_key
+from townledger.columns import (
+    CENT,
+    MONEY,
+    WHOLE_PERIOD,
+    bare_key,
+    full_key,
+    locale_cents,
+    point_cents,
+    ratio,
+    share,
+    short_key,
+    whole_number,
+)
+from townledger.income import website
+from townledger.income.rankings import search_key
+from townledger.records.welfare import jaro_winkler
+from townledger.sources import feeds
 
 in_batches = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
@@ -39,54 +50,52 @@ def assert_maps(spark, expression, cases, schema="v string"):
 def test_locale_amounts(spark):
     readable = {"1.518,00": 151800, " -0,50 ": -50, "3009.56": 30095600, "7,5": 750, "999.999.999.999,99": 10**14 - 1}
     unreadable = ["", None, "R$ 600", "1,518,00", "1,005", ",5", "+1", "1e3", "1,00\n", "\t1", ". 5", "٣", "1" * 13]
-    assert_maps(spark, locale_cents("v"), readable | dict.fromkeys(unreadable))
+    assert_maps(spark, locale_cents(F.col("v")), readable | dict.fromkeys(unreadable))
 
 
 def test_point_amounts(spark):
     unreadable = ["1.518,00", "n/d", "", None, "1.", ".5", "1d", "NaN", "1.234"]
-    assert_maps(spark, point_cents("v"), {" 2417.35 ": 241735, "-3": -300, "0.1": 10} | dict.fromkeys(unreadable))
+    assert_maps(spark, point_cents(F.col("v")), {" 2417.35 ": 241735, "-3": -300, "0.1": 10} | dict.fromkeys(unreadable))
 
 
-def test_counts_and_means(spark):
-    assert_maps(spark, whole_number("v"), {" 007 ": 7, "1.0": None, "-1": None, "1" * 13: None})
-    assert_maps(spark, fractional_number("v"), {" 2.5916": 2.5916, "3": 3.0, ".5": None, "2,5": None})
+def test_counts(spark):
+    assert_maps(spark, whole_number(F.col("v")), {" 007 ": 7, "1.0": None, "-1": None, "1" * 13: None})
 
 
 @in_batches
 @given(batches_of(st.integers(1 - 10**14, 10**14 - 1)))
 def test_every_readable_amount_is_exact_to_the_cent(spark, cents):
     amounts = [Decimal(value).scaleb(-2) for value in cents]
-    assert evaluate(spark, point_cents("v"), [f"{amount:f}" for amount in amounts]) == cents
-    assert evaluate(spark, from_cents("v"), cents, "v bigint") == amounts
+    assert evaluate(spark, point_cents(F.col("v")), [f"{amount:f}" for amount in amounts]) == cents
+    assert evaluate(spark, (F.col("v") * CENT).cast(MONEY), cents, "v bigint") == amounts
 
 
 def test_a_ratio_needs_a_positive_denominator(spark):
-    assert_maps(spark, ratio("a", "b"), {(1, 4): 0.25, (1, 0): None, (1, -4): None, (1, None): None}, "a int, b int")
+    assert_maps(spark, ratio(F.col("a"), F.col("b")), {(1, 4): 0.25, (1, 0): None, (1, -4): None, (1, None): None}, "a int, b int")
 
 
 def test_equal_fractions_of_money_are_equal_shares(spark):
     thirds = [(Decimal(cents) / 100, Decimal(3 * cents) / 100) for cents in (10, 70, 110, 151_800)]
-    assert set(evaluate(spark, share("a", "b"), thirds, "a decimal(18,2), b decimal(18,2)")) == {1 / 3}
+    assert set(evaluate(spark, share(F.col("a"), F.col("b")), thirds, "a decimal(18,2), b decimal(18,2)")) == {1 / 3}
 
 
 @in_batches
 @given(batches_of(st.tuples(st.integers(-(10**7), 10**7), st.sampled_from([3, 8, 40, 200, 1_000, 10**12 + 1]))))
 def test_rounding_is_half_to_even_on_the_exact_value(spark, fractions):
-    rounded = evaluate(spark, rounded_ratio("a", "b", 2), fractions, "a bigint, b bigint")
-    assert list(map(Fraction, rounded)) == [round(Fraction(*pair), 2) for pair in fractions]
+    rounded = evaluate(spark, website.rounded_ratio(F.col("a"), F.col("b"), 2), fractions, "a bigint, b bigint")
+    assert rounded == [float(round(Fraction(*pair), 2)) for pair in fractions]
 
 
 def test_periods(spark):
-    assert_maps(
-        spark, is_period("v"), {"202512": True, "202513": False, "000000": False, "202512\n": False, None: False}
-    )
+    valid = {"202512": True, "202513": False, "000000": False, "202512\n": False}
+    assert_maps(spark, F.col("v").rlike(WHOLE_PERIOD), valid)
 
 
 def test_match_keys(spark):
     name = "Vila d'Água  (ex-Sul)"
-    assert_maps(spark, full_key("v"), {name: "VILA D AGUA EX SUL", "1º ﬁm": "1O FIM", "Łódź ß": "ODZ", None: ""})
-    assert_maps(spark, short_key("v"), {name: "VILA D AGUA", "Armação de Búzios": "ARMACAO DE"})
-    assert_maps(spark, bare_key("v"), {name: "VILA D AGUA", "a(b)c(d)e": "AE", "a) (b": "A B"})
+    assert_maps(spark, full_key(F.col("v")), {name: "VILA D AGUA EX SUL", "1º ﬁm": "1O FIM", "Łódź ß": "ODZ", None: ""})
+    assert_maps(spark, short_key(F.col("v")), {name: "VILA D AGUA", "Armação de Búzios": "ARMACAO DE"})
+    assert_maps(spark, bare_key(F.col("v")), {name: "VILA D AGUA", "a(b)c(d)e": "AE", "a) (b": "A B"})
 
 
 @in_batches
@@ -99,13 +108,13 @@ def test_keys_follow_unicode(spark, names):
     def expected_search(name):
         return "".join(char for char in unicodedata.normalize("NFD", name) if not 0x300 <= ord(char) <= 0x36F).lower()
 
-    keys = evaluate(spark, full_key("v"), names)
+    keys = evaluate(spark, full_key(F.col("v")), names)
     assert keys == list(map(expected_full, names))
-    assert evaluate(spark, full_key("v"), keys) == keys
-    assert evaluate(spark, search_key("v"), names) == list(map(expected_search, names))
+    assert evaluate(spark, full_key(F.col("v")), keys) == keys
+    assert evaluate(spark, search_key(F.col("v")), names) == list(map(expected_search, names))
 
 
-def test_similarity_of_known_pairs(spark):
+def test_similarity_of_known_pairs():
     scores = {
         ("MARTHA", "MARHTA"): 0.961111,
         ("DIXON", "DICKSONX"): 0.813333,
@@ -114,17 +123,16 @@ def test_similarity_of_known_pairs(spark):
         ("ABCDXXXXXX", "ABCDYYYYYY"): 0.6,
         ("ABCDEF", "BCADEF"): 0.944444,
         ("", ""): 0.0,
-        ("A", None): None,
     }
-    found = evaluate(spark, jaro_winkler("a", "b"), scores, "a string, b string")
+    found = [jaro_winkler(*pair) for pair in scores]
     assert found == pytest.approx(list(scores.values()), abs=1e-6)
 
 
 @in_batches
 @given(batches_of(st.tuples(st.text("ABC ", max_size=12), st.text("ABC ", max_size=12))))
-def test_similarity_agrees_with_duckdb(spark, pairs):
+def test_similarity_agrees_with_duckdb(pairs):
     expected = [duckdb.sql(f"SELECT jaro_winkler_similarity('{a}', '{b}')").fetchall()[0][0] for a, b in pairs]
-    assert evaluate(spark, jaro_winkler("a", "b"), pairs, "a string, b string") == pytest.approx(expected)
+    assert [jaro_winkler(*pair) for pair in pairs] == pytest.approx(expected)
 
 
 def test_display_text(spark):
@@ -137,29 +145,29 @@ def test_display_text(spark):
         935_800_000: "R$ 935,8 mi",
         2_050_000_001: "R$ 2,1 bi",
     }
-    assert_maps(spark, display.compact_money_text("v"), amounts, "v bigint")
-    assert_maps(spark, display.share_text("v"), {0.2465: "24,6%", 0.0035: "0,4%", 1.0: "100,0%"}, "v double")
-    assert_maps(spark, display.month_text("v"), {"202503": "março de 2025", "202513": None})
+    assert_maps(spark, website.compact_money_text(F.col("v")), amounts, "v bigint")
+    assert_maps(spark, website.share_text(F.col("v")), {0.2465: "24,6%", 0.0035: "0,4%", 1.0: "100,0%"}, "v double")
+    assert_maps(spark, website.month_text(F.col("v")), {"202503": "março de 2025", "202513": None})
 
 
 @in_batches
 @given(batches_of(st.text('ab;" ', min_size=1, max_size=12)))
 def test_quoted_fields_agree_with_the_csv_module(spark, lines):
     expected = [next(csv.reader([line], delimiter=";")) for line in lines]
-    assert evaluate(spark, Dialect(";", quoted=True).fields("v"), lines) == expected
+    assert evaluate(spark, feeds.split_fields(F.col("v"), feeds.INSTALMENT_DIALECT), lines) == expected
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     line = '"' + 'x;""' * 200_000 + '";end'
-    assert evaluate(spark, Dialect(";", quoted=True).fields("v"), [line]) == [['x;"' * 200_000, "end"]]
+    assert evaluate(spark, feeds.split_fields(F.col("v"), feeds.INSTALMENT_DIALECT), [line]) == [['x;"' * 200_000, "end"]]
 
 
 def test_only_line_feeds_and_crlf_end_lines(spark):
-    assert_maps(spark, Dialect(";", False).text("v"), {b"a\r\n\xe9\x85\rb": "a\né\x85\rb"}, "v binary")
+    assert_maps(spark, feeds.decode_text(F.col("v"), feeds.BENEFIT_DIALECT), {b"a\r\n\xe9\x85\rb": "a\né\x85\rb"}, "v binary")
     assert_maps(
         spark,
-        Dialect(",", False, UTF_8).header("v"),
+        feeds.first_line(F.col("v"), feeds.REGISTRY_DIALECT),
         {b"\xef\xbb\xbfa,\xff\r\nb": "a,\N{REPLACEMENT CHARACTER}"},
         "v binary",
     )
-    assert_maps(spark, Dialect(",", True).header("v"), {b"\xe9,\xf3\n\xe9": "é,ó", b"a": "a", b"": ""}, "v binary")
+    assert_maps(spark, feeds.first_line(F.col("v"), feeds.JOB_DIALECT), {b"\xe9,\xf3\n\xe9": "é,ó", b"a": "a", b"": ""}, "v binary")

@@ -1,64 +1,209 @@
-"""Ties, cuts and ordering in rankings and search, on panels small enough to check by eye."""
+"""Findings, rankings, search and maps, on published panels small enough to work out by hand."""
 
+import math
 from decimal import Decimal
 
-from tests.building import frame, lookup, place, raw_tables, residents, table
+import pytest
+from pyspark.sql import functions as F
+
+from tests.building import arc, frame, instalment, job, lookup, place, residents, shape, write_tables
 from tests.comparing import assert_rows
 from townledger.domain import LINES
-from townledger.operators import dominance, peers
-from townledger.operators.panel import with_indicators
-from townledger.operators.search import search_places
-from townledger.plans import summaries
+from townledger.geometry import maps
+from townledger.income import findings, panel, rankings
+from townledger.storage import new_version, read_current
+
+PRIVATE, PUBLIC, PENSION, WELFARE = (line.key for line in LINES)
+
+
+def town(code, amounts, municipal=0, uf="RO", region="N", population=10, period="202512") -> tuple:
+    """A made-up place with its four amounts, in line order."""
+    return (period, code, uf, region, population, Decimal(municipal), *map(Decimal, amounts))
+
+
+@pytest.fixture
+def publish(spark, warehouse, tmp_path):
+    """Publishes towns as a panel in which a line with money has two records; gives the arguments of a query."""
+
+    def publish_towns(*towns: tuple, **raw_tables):
+        amounts = ["salario_publico_municipal_massa", *(line.amount for line in LINES)]
+        schema = "period string, cod_ibge string, uf string, regiao string, pop_total bigint, "
+        places = frame(spark, schema + ", ".join(f"{amount} decimal(18,2)" for amount in amounts), towns)
+        rows = panel.with_indicators(
+            places.withColumns({"nome": F.col("cod_ibge"), "pop_adulta": F.col("pop_total")})
+            .withColumns({amount.replace("_massa", "_n"): 2 * (F.col(amount) != 0).cast("bigint") for amount in amounts})
+            .withColumns({line.base_count: F.col(line.count) for line in LINES})
+            .withColumns({line.base_amount: F.col(line.amount) for line in LINES})
+        )
+        with new_version(rows, f"{warehouse}/gold/panel") as folder:
+            rows.write.partitionBy("period").parquet(folder)
+        return spark, write_tables(tmp_path / "raw", raw_tables), warehouse
+
+    return publish_towns
+
+
+def test_transfers_must_strictly_exceed_wages(publish):
+    tables = publish(
+        town("tie", (10, 99, 6, 4)),
+        town("a cent more", (10, 0, 6, "4.01")),
+        town("no wages", (0, 0, 1, 0)),
+        town("no income", (-5, 0, 5, 0)),
+        town("no size", (0, 0, 1, 0), population=None),
+        town("larger", (10, 0, 1, 0), population=5000),
+    )
+    assert_rows(findings.transfers_exceed_wages(*tables).drop("period"), [("ate_5k", 3, 2, 200 / 3), ("5k_20k", 1, 0, 0.0)])
 
 
-def panel_of(spark, amounts: dict[str, tuple[int, int, int, int]]):
-    """A panel from each place's four amounts, in line order. A line with no money is absent."""
-    schema = "cod_ibge string, " + ", ".join(f"{line.amount} decimal(18,2)" for line in LINES)
-    places = frame(spark, schema, [(code, *map(Decimal, values)) for code, values in amounts.items()])
-    fixed = ["'202512' AS period", "cod_ibge AS nome", "'RO' AS uf", "'N' AS regiao", "9L AS pop_total"]
-    counts = [f"bigint({line.amount} > 0) AS {line.count}" for line in LINES]
-    bases = [f"0L AS {name}" for line in LINES if line.has_wage_band for name in (line.base_count, line.base_amount)]
-    return with_indicators(places.selectExpr("*", *fixed, "9L AS pop_adulta", *counts, *bases))
+def test_the_town_hall_must_strictly_exceed_each_other_line(publish):
+    tables = publish(
+        town("tie", (1, 50, 10, 1), municipal=10),
+        town("a cent more", (10, 11, 10, 10), municipal="10.01"),
+        town("state payroll only", (0, 50, 0, 0), region="S"),
+        town("no region", (0, 5, 0, 0), municipal=5, region=None),
+    )
+    assert_rows(findings.local_payroll_leads(*tables).drop("period"), [("N", 2, 1, 50.0), ("S", 1, 0, 0.0)])
+
+
+def test_amounts_and_shares_break_ties_differently(publish):
+    tables = publish(town("even", (5, 5, 5, 5)))
+    assert_rows(findings.dominant_line(*tables), [("202512", "even", PRIVATE, 5, PUBLIC, 0)])
+    ranks = findings.rank_lines_in_place(*tables).select("rank_no", "linha")
+    assert_rows(ranks, enumerate([PENSION, PRIVATE, PUBLIC, WELFARE], 1))
 
 
-def test_amounts_and_shares_break_ties_differently(spark):
-    panel = panel_of(spark, {"even": (5, 5, 5, 5)})
-    assert dominance.dominant_line(panel).first().linha == "salario_privado"
-    assert dominance.rank_lines(panel).where("rank_no = 1").first().linha == "previdencia"
+def test_lines_that_lead_nowhere_are_counted_too(publish):
+    tables = publish(
+        town("a", (0, 0, 0, 9)), town("b", (0, 0, 1, 9)), town("c", (0, 9, 0, 0), uf="AC"), town("d", (0, 0, 9, 0), uf=None)
+    )
+    areas = findings.dominance_distribution(*tables).where(F.col("area").isin("N", "RO")).drop("period", "escopo")
+    north = [(WELFARE, 2, 50.0, 1), (PUBLIC, 1, 25.0, 2), (PENSION, 1, 25.0, 3), (PRIVATE, 0, 0.0, 4)]
+    state = [(WELFARE, 2, 100.0, 1), (PRIVATE, 0, 0.0, 2), (PUBLIC, 0, 0.0, 3), (PENSION, 0, 0.0, 4)]
+    assert_rows(areas, [("N", *row) for row in north] + [("RO", *row) for row in state])
+
 
+def test_rollups_divide_sums_and_never_average_ratios(publish):
+    tables = publish(town("a", (90, 0, 10, 0)), town("b", (0, 0, 300, 0), population=30), town("c", (0, 0, 50, 50), population=None))
+    assert_rows(
+        panel.national_composition(*tables).drop("period", "unidade"),
+        [(PRIVATE, 2, 90, 0.18, 1), (PUBLIC, 0, 0, 0.0, 0), (PENSION, 6, 360, 0.72, 3), (WELFARE, 2, 50, 0.1, 1)],
+    )
+    pensions = panel.composition_rollup(*tables).where(F.col("linha") == PENSION).drop("period", "escopo", "linha")
+    assert_rows(pensions, [(area, 3, 6, 360, 0.72, 60.0, 10.0) for area in ("todos", "N", "RO")])
 
-def test_equal_fractions_share_a_percentile(spark):
-    panel = panel_of(spark, {"a": (9, 0, 1, 0), "b": (4, 0, 1, 0), "c": (28, 0, 7, 0), "d": (7, 0, 3, 0)})
-    pensions = peers.national_percentile(panel).where("linha = 'previdencia'")
+
+def test_equal_fractions_tie_in_percentiles_bins_and_rankings(publish):
+    tables = publish(town("a", (9, 0, 1, 0)), town("c", (4, 0, 1, 0)), town("b", (28, 0, 7, 0)), town("d", (0, 0, 3, 0)))
+    pensions = rankings.national_percentile(*tables).where(F.col("linha") == PENSION)
     assert_rows(pensions.select("cod_ibge", "percentile"), [("a", 0.0), ("b", 25.0), ("c", 25.0), ("d", 75.0)])
 
+    bins = rankings.share_distribution(*tables).where(F.col("linha") == PENSION).drop("period", "porte", "linha")
+    assert_rows(bins, [(2, 1, 10, 0.1, 25.0), (4, 2, 20, 0.2, 75.0), (19, 1, 10, 0.95, 100.0)])
+
+    top = rankings.exposure_by_size_band(*tables, top=2).select("measure", "rank_no", "cod_ibge", "n_ranked", "median_part")
+    assert_rows(top, [(PRIVATE, 1, "a", 3, 0.8), (PRIVATE, 2, "b", 3, 0.8), (PENSION, 1, "d", 4, 0.2), (PENSION, 2, "b", 4, 0.2)])
+
 
-def test_the_chosen_place_is_shown_once_wherever_it_ranks(spark):
-    panel = panel_of(spark, {f"{rank:02}": (rank, 0, 55, 0) for rank in range(1, 61)})
-    questions = [
-        lookup(1, "03"),
-        lookup(2, "30"),
-        lookup(3, "60"),
-        lookup(4, "60", expandido=True),
-        lookup(5, "60", foco="previdencia"),
-    ]
+def test_a_line_that_is_absent_in_either_month_has_no_change(publish):
+    tables = publish(town("a", (40, 10, 0, 0), period="202509"), town("a", (30, 0, 35, 0)))
+    assert_rows(
+        findings.period_comparison(*tables).drop("period", "cod_ibge"),
+        [
+            (PRIVATE, "202509", "both", 0, -10, -25.0, True),
+            (PUBLIC, "202509", "vanished", None, None, None, True),
+            (PENSION, "202509", "appeared", None, None, None, True),
+            (WELFARE, "202509", "neither", None, None, None, True),
+        ],
+    )
+
+
+def test_the_measure_of_public_pay_can_change_the_dominant_line(spark, tmp_path):
+    raw = {
+        "places": [place("1100011", "Alfa"), place("1100022", "Beta")],
+        "instalments": [instalment("0001", "ALFA", "A", "600,00")],
+        "job_records": [job("110001", "1244", "500", "100"), job("110001", "1244", "0", "300"), job("110002", "1244", None, "50")],
+    }
+    assert_rows(
+        findings.method_sensitivity(spark, write_tables(tmp_path, raw)).drop("period", "n_places"),
+        [
+            ("december", "annual", WELFARE, WELFARE, 500, 400),
+            ("annual", "hybrid", WELFARE, PUBLIC, 400, 800),
+            ("december", "hybrid", WELFARE, PUBLIC, 500, 800),
+            ("december", "annual", "none", PUBLIC, 0, 50),
+            ("annual", "hybrid", PUBLIC, PUBLIC, 50, 50),
+            ("december", "hybrid", "none", PUBLIC, 0, 50),
+        ],
+    )
+
+
+def test_fewer_distinct_places_than_profiles(publish):
+    tables = publish(*(town(str(number), (number % 2, 1 - number % 2, 0, 0)) for number in range(6)))
+    assert_rows(findings.composition_clusters(*tables).groupBy("profile").agg(F.max("distance")), [(0, 0.0), (1, 0.0)])
+
+
+def test_the_chosen_place_is_shown_once_wherever_it_ranks(publish):
+    questions = [lookup(1, "03"), lookup(2, "30"), lookup(3, "60"), lookup(4, "60", expandido=True), lookup(5, "60", foco=PENSION)]
+    tables = publish(*(town(f"{rank:02}", (rank, 0, 55, 0)) for rank in range(1, 61)), place_lookups=questions)
     short, long = list(range(1, 11)), list(range(1, 51))
     shown = {1: short, 2: [*short, 30], 3: [*short, 60], 4: [*long, 60], 5: short}
-    ranking = peers.exposure_ranking(panel, table(spark, "place_lookups", questions))
+    ranking = rankings.exposure_ranking(*tables)
     assert_rows(ranking.select("lookup_id", "rank_no"), [(asked, rank) for asked in shown for rank in shown[asked]])
 
 
-def test_search_puts_prefix_hits_before_larger_places(spark):
-    raw = raw_tables(
-        spark,
-        places=[place("1", "São Beta"), place("2", "Missão"), place("3", "Santa Fé")],
-        population=[residents("1", 30, 5_000), residents("2", 30, 9_000)],
-        place_lookups=[
-            lookup(1, termo=" SAO "),
-            lookup(2, termo="s"),
-            lookup(3, termo="s_o"),
-            lookup(4, termo="santa fx"),
+def test_search_puts_prefix_hits_before_larger_places(spark, tmp_path):
+    raw = {
+        "places": [place("1", "São Beta"), place("2", "Missão"), place("3", "Santa Fé")],
+        "population": [residents("1", 30, 5_000), residents("2", 30, 9_000)],
+        "place_lookups": [lookup(number, termo=term) for number, term in enumerate([" SAO ", "s", "s_o", "santa fx"], 1)],
+    }
+    hits = rankings.search_places(spark, write_tables(tmp_path, raw))
+    assert_rows(hits.drop("cod_ibge", "uf"), [(1, 1, "São Beta", True), (1, 2, "Missão", False)])
+
+
+@pytest.fixture
+def two_states(publish):
+    """Four cells side by side on the equator, each 10 degrees wide and 2 high. The last has no income."""
+    arcs, shapes = [], []
+    for cell in range(5):
+        west, east = 10 * cell, 10 * cell + 10
+        arcs += [arc(3 * cell, (west, -1), (west, 1)), arc(3 * cell + 1, (west, 1), (east, 1))]
+        arcs.append(arc(3 * cell + 2, (east, -1), (west, -1)))
+    for cell, code in enumerate("abcd"):
+        shapes.append(shape(code, str([[3 * cell, 3 * cell + 1, ~(3 * cell + 3), 3 * cell + 2]])))
+    towns = [town("a", (1, 0, 0, 0)), town("b", (0, 0, 2, 0)), town("c", (0, 0, 3, 0), uf="AC"), town("d", (0, 0, 0, 0), uf="AC")]
+    return publish(*towns, boundary_arcs=arcs, boundary_shapes=shapes)
+
+
+def test_frames_leave_a_margin_and_centre_the_places_with_income(two_states):
+    assert_rows(
+        maps.projected_extents(*two_states).select("area", "n_places", "frame_scale", "offset_x", "offset_y"),
+        [
+            ("todos", 3, 892 / math.radians(30), 4.0, 250.0),
+            ("RO", 2, 692 / math.radians(20), 4.0, 280.0),
+            ("AC", 1, 692 / math.radians(10), 4.0 - 2 * 692, 280.0),
         ],
     )
-    hits = search_places(raw["place_lookups"], summaries.dimension(raw), summaries.population(raw))
-    assert_rows(hits.drop("cod_ibge", "uf"), [(1, 1, "São Beta", True), (1, 2, "Missão", False)])
+
+
+def test_each_state_has_its_own_frame_markers_and_legend(spark, two_states, warehouse):
+    # Three of a cell's five vertices lie on its western side, so its marker is two fifths of the way across.
+    layer = maps.state_map_layer(*two_states)
+    assert_rows(
+        layer.select("cod_ibge", "uf", "linha", "min_px", "max_px", "marker_px", "national_px", "line_pct"),
+        [
+            ("a", "RO", PRIVATE, 4.0, 350.0, 4 + 0.4 * 346, 4 + 892 * 4 / 30, 50.0),
+            ("b", "RO", PENSION, 350.0, 696.0, 350 + 0.4 * 346, 4 + 892 * 14 / 30, 50.0),
+            ("c", "AC", PENSION, 4.0, 696.0, 4 + 0.4 * 692, 4 + 892 * 24 / 30, 100.0),
+        ],
+    )
+    stored = read_current(spark, f"{warehouse}/site/state_map_layer").where(F.col("cod_ibge") == "c").first()
+    half_height = math.atanh(math.sin(math.radians(1))) * 692 / math.radians(10)
+    assert stored.rings[0].px == pytest.approx([4, 4, 696, 696, 4])
+    assert stored.rings[0].py == pytest.approx([280 + side * half_height for side in (1, -1, -1, 1, 1)])
+    assert stored.marker_py == pytest.approx(280 + half_height / 5)
+
+
+def test_a_belt_crosses_a_state_border_but_not_a_change_of_line(two_states):
+    assert_rows(
+        maps.dominant_line_regions(*two_states).drop("period"),
+        [("a", PRIVATE, "a", 1, 1), ("b", PENSION, "b", 2, 5), ("c", PENSION, "b", 2, 5)],
+    )

@@ -2,15 +2,14 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.building import frame, job, place, write_tables
+from tests.building import job, place, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, duckdb_over
-from townledger import catalog
-from townledger.operators import distributions, models
-from townledger.queries import estimates, sql
-from townledger.warehouse import Warehouse
+from townledger.income.findings import SHARES, composition_clusters
+from townledger.records import pay_model, payroll, welfare
+from townledger.statements import with_definitions
+from townledger.storage import read_current
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +19,7 @@ def large_dir(samples) -> str:
 
 
 def exact(data_dir: str, select: str) -> list[tuple]:
-    return duckdb_over(data_dir).execute(sql.with_definitions(select)).fetchall()
+    return duckdb_over(data_dir).execute(with_definitions(select)).fetchall()
 
 
 def test_family_estimates_are_close_in_every_cell(spark, large_dir):
@@ -30,7 +29,7 @@ def test_family_estimates_are_close_in_every_cell(spark, large_dir):
            FROM (SELECT *, coalesce(uf, '') AS state FROM cleaned_instalments WHERE nis IS NOT NULL)
            GROUP BY CUBE (period, state)""",
     )
-    found = {row[:3]: row.n_families for row in estimates.approx_welfare_families(spark, large_dir).collect()}
+    found = {row[:3]: row.n_families for row in welfare.approx_welfare_families(spark, large_dir).collect()}
     assert found == pytest.approx({row[:3]: row[3] for row in cells}, rel=0.02, abs=3)
 
 
@@ -42,8 +41,8 @@ def test_wage_quantiles_are_real_values_of_nearly_the_right_rank(spark, large_di
            WHERE kept AND setor != 'ignorado' AND remun_dez > 0 AND escopo != 'regiao' GROUP BY ALL""",
     )
     pays = {row[:3]: row[3] for row in groups}
-    rows = estimates.approx_wage_quantiles(spark, large_dir).collect()
-    assert sorted(row[:4] for row in rows) == sorted((*key, p) for key in pays for p in distributions.WAGE_PERCENTILES)
+    rows = payroll.approx_wage_quantiles(spark, large_dir).collect()
+    assert sorted(row[:4] for row in rows) == sorted((*key, p) for key in pays for p in payroll.WAGE_PERCENTILES)
     for row in rows:
         ordered = pays[row[:3]]
         target, slack = len(ordered) * row.percentile / 100, 0.001 * len(ordered) + 1
@@ -52,21 +51,29 @@ def test_wage_quantiles_are_real_values_of_nearly_the_right_rank(spark, large_di
 
 
 def test_predicted_pay_beats_the_median_on_the_held_out_year(spark, data_dir, tmp_path):
-    predicted = estimates.impute_december_pay(spark, data_dir, str(tmp_path))
+    predicted = pay_model.impute_december_pay(spark, data_dir, str(tmp_path))
     public_jobs = (
         "SELECT ano, cod_mun6, nat_jur, remun_dez FROM filter_active_jobs WHERE ano = '2025' AND nat_jur LIKE '1%'"
     )
     assert_matches_sql(
-        predicted.select("ano", "cod_mun6", "nat_jur", "remun_dez"), sql.with_definitions(public_jobs), data_dir
+        predicted.select("ano", "cod_mun6", "nat_jur", "remun_dez"), with_definitions(public_jobs), data_dir
     )
     pay, guess = np.log(
-        np.array(predicted.where("remun_dez > 0").select("remun_dez", "predicted_pay").collect(), float)
+        np.array(predicted.where(F.col("remun_dez") > 0).select("remun_dez", "predicted_pay").collect(), float)
     ).T
     error = np.abs(guess - pay).mean()
     assert error < 0.7 * np.abs(np.median(pay) - pay).mean()
-    warehouse = Warehouse(spark, str(tmp_path))
-    assert_rows(warehouse.read(catalog.PAY_MODEL_ERROR), [("2025", len(pay), error)])
-    assert len(PipelineModel.load(warehouse.path(catalog.PAY_MODEL)).stages) == 2
+    assert_rows(read_current(spark, f"{tmp_path}/models/december_pay_error"), [("2025", len(pay), error)])
+    assert {row.trait for row in read_current(spark, f"{tmp_path}/models/december_pay").collect()} == set(pay_model.TRAITS)
+
+
+def test_the_pay_of_each_of_thousands_of_occupations_reaches_its_prediction(spark, tmp_path, caplog):
+    pays = {str(code): 1000 + code * 7919 % 20_000 for code in range(6000)}
+    jobs = [job("110001", "1244", str(pay), ocupacao=code) for code, pay in pays.items()] * 3
+    jobs += [job("110001", "1244", None, year="2031", ocupacao=code) for code in pays]
+    predicted = pay_model.impute_december_pay(spark, write_tables(tmp_path, {"job_records": jobs}))
+    assert dict(predicted.select("ocupacao", "predicted_pay").collect()) == pytest.approx(pays, rel=0.001)
+    assert "no minimum wage is known for 2031" in caplog.text
 
 
 def test_predictions_ignore_the_latest_pay_and_cope_with_unseen_traits(spark, tmp_path):
@@ -76,7 +83,7 @@ def test_predictions_ignore_the_latest_pay_and_cope_with_unseen_traits(spark, tm
     latest = [job("110001", "1244", pay, ocupacao="2") for pay in ("1", "999999", None)]
     latest.append(job(None, "1999", None, idade="?"))
     folder = write_tables(tmp_path, {"places": [place("1100011", "Alfa")], "job_records": training + latest})
-    guesses = estimates.impute_december_pay(spark, folder).select("ocupacao", "predicted_pay").distinct().collect()
+    guesses = pay_model.impute_december_pay(spark, folder).select("ocupacao", "predicted_pay").distinct().collect()
     assert len(guesses) == 2
     assert 1518 < dict(guesses)[None] < 10_000 < dict(guesses)["2"] < 15_180
 
@@ -84,7 +91,7 @@ def test_predictions_ignore_the_latest_pay_and_cope_with_unseen_traits(spark, tm
 @pytest.mark.parametrize(("earlier_pay", "expected"), [("0", None), ("2824.00", 3036.0)])
 def test_little_or_nothing_to_learn_from(spark, tmp_path, earlier_pay, expected):
     jobs = [job("110001", "2062", earlier_pay, year="2024"), job("110001", "1244", "5000")]
-    predicted = estimates.impute_december_pay(spark, write_tables(tmp_path, {"job_records": jobs}))
+    predicted = pay_model.impute_december_pay(spark, write_tables(tmp_path, {"job_records": jobs}))
     assert_rows(predicted.select("predicted_pay"), [(expected,)])
 
 
@@ -93,21 +100,15 @@ def test_only_jobs_that_report_no_pay_at_all_are_imputed(spark, tmp_path):
     jobs = [job("110001", "1244", "1412", year="2024"), job("110001", "2062", None)]
     jobs += [job("110001", "1244", *pay) for pay in pays]
     folder = write_tables(tmp_path, {"places": [place("1100011", "Alfa")], "job_records": jobs})
-    assert_rows(estimates.estimated_public_payroll(spark, folder), [("2025", "1100011", 4, 2, 1518, 3036, 1 / 3)])
+    assert_rows(pay_model.estimated_public_payroll(spark, folder), [("2025", "1100011", 4, 2, 1518, 3036, 1 / 3)])
 
 
 def test_profiles_explain_most_of_the_spread(spark, data_dir, tmp_path):
-    places = estimates.composition_clusters(spark, data_dir, str(tmp_path)).toPandas()
-    stored = Warehouse(spark, str(tmp_path)).read(catalog.PROFILE_CENTRES).orderBy("profile").toPandas()
-    points, centres = places[models.SHARES].to_numpy(), stored[models.SHARES].to_numpy()
+    places = composition_clusters(spark, data_dir, str(tmp_path)).toPandas()
+    stored = read_current(spark, f"{tmp_path}/models/profile_centres").orderBy("profile").toPandas()
+    points, centres = places[SHARES].to_numpy(), stored[SHARES].to_numpy()
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     assert list(stored.n_places) == list(np.bincount(places.profile, minlength=5))
     assert (distances.argmin(axis=1) == places.profile).all()
     assert distances.min(axis=1) == pytest.approx(places.distance.to_numpy())
     assert (places.distance**2).sum() < 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
-
-
-def test_fewer_distinct_points_than_profiles(spark):
-    shares = frame(spark, ", ".join(f"{name} double" for name in models.SHARES), [(1, 0, 0, 0), (0, 1, 0, 0)] * 3)
-    assigned = models.assign_profiles(shares, models.fit_profiles(shares))
-    assert_rows(assigned.groupBy("profile").agg(F.max("distance")), [(0, 0.0), (1, 0.0)])

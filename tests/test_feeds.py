@@ -1,7 +1,7 @@
 """The file readers, against plain Python on the sample deliveries and on made-up, deliberately damaged files."""
 
+import io
 import zipfile
-from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
@@ -9,15 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_readers
-from tests.building import dbase, delivery, table, write_tables, zipped
-from tests.comparing import assert_matches_sql, assert_rows, duckdb_over
+from tests.building import dbase, delivery, download, table, write_tables, zipped
+from tests.comparing import assert_rows
 from tests.plain_readers import amount, pay
-from townledger import catalog
-from townledger.plans import bronze
-from townledger.queries import files, sql
+from townledger.execution import new_run_folder
+from townledger.schemas import BENEFIT_FIELDS, REGISTRY_FIELDS
 from townledger.sources import feeds, unpack
-from townledger.sources.tables import BENEFIT_FIELDS, INSTALMENT_FIELDS, REGISTRY_FIELDS
-from townledger.warehouse import Warehouse
+from townledger.sources.landing import list_deliveries
+from townledger.storage import read_current
 
 BENEFIT_LINE = 'a;b;c;d;e;f;Banco "Um;01-Ro-X ;02-Ro-São ; 1.518,00;g;h; 41;'
 JOB_HEADER = ",".join(names[0] for names in feeds.JOB_HEADERS.values())
@@ -31,11 +30,15 @@ def deliveries(data_dir) -> list[dict]:
 
 def read(spark, feed: str, contents: list[bytes], *more: dict):
     rows = [delivery(number, content, feed) for number, content in enumerate(contents, 1)]
-    return bronze.FEEDS[feed].read(table(spark, "landed_files", [*rows, *more]))
+    return feeds.READERS[feed](table(spark, "landed_files", [*rows, *more]), new_run_folder(spark))
+
+
+def accepted(records):
+    return records.where(F.col("outcome") == feeds.ACCEPTED)
 
 
 def problems(records):
-    return feeds.set_aside(records).select("file_id", "line_no", "problem")
+    return records.where(F.col("outcome") != feeds.ACCEPTED).select("file_id", "line_no", "problem")
 
 
 def test_sample_benefit_archives(spark, data_dir, deliveries):
@@ -43,7 +46,7 @@ def test_sample_benefit_archives(spark, data_dir, deliveries):
         (file["file_id"], member, line_no, file["competencia"], *fields[6:9], amount(fields[9]), *fields[12:])
         for file, member, line_no, fields in plain_readers.benefit_rows(deliveries)
     ]
-    assert_rows(files.read_benefit_archives(spark, data_dir), expected)
+    assert_rows(feeds.read_benefit_archives(spark, data_dir), expected)
 
 
 def test_sample_instalment_archives(spark, data_dir, deliveries):
@@ -51,7 +54,7 @@ def test_sample_instalment_archives(spark, data_dir, deliveries):
         (file["file_id"], member, line_no, *fields[:8], amount(fields[8]))
         for file, member, line_no, fields in plain_readers.instalment_rows(deliveries)
     ]
-    assert_rows(files.read_instalment_archives(spark, data_dir), expected)
+    assert_rows(feeds.read_instalment_archives(spark, data_dir), expected)
 
 
 def test_sample_job_headers(spark, data_dir, deliveries, tmp_path):
@@ -60,8 +63,8 @@ def test_sample_job_headers(spark, data_dir, deliveries, tmp_path):
         for file in plain_readers.complete(deliveries, "jobs")
         for position in plain_readers.job_columns(file).items()
     ]
-    assert_rows(files.resolve_job_headers(spark, data_dir, str(tmp_path)), expected)
-    reported = Warehouse(spark, str(tmp_path)).read(catalog.UNRESOLVED_HEADERS).select("file_id", F.explode("missing"))
+    assert_rows(feeds.resolve_job_headers(spark, data_dir, str(tmp_path)), expected)
+    reported = read_current(spark, f"{tmp_path}/reports/unresolved_job_headers").select("file_id", F.explode("missing"))
     assert_rows(reported, [row[:2] for row in expected if row[2] is None])
 
 
@@ -71,30 +74,15 @@ def test_sample_job_shards(spark, data_dir, deliveries):
         + (job["abandonado"], pay(job["remun_dez"]), pay(job["remun_med"]))
         for file, line_no, job in plain_readers.job_rows(deliveries)
     ]
-    assert_rows(files.read_job_shards(spark, data_dir), expected)
+    assert_rows(feeds.read_job_shards(spark, data_dir), expected)
 
 
 def test_sample_registry_extracts(spark, data_dir, deliveries):
-    assert_rows(files.read_registry_extracts(spark, data_dir), plain_readers.registry_rows(deliveries))
+    assert_rows(feeds.read_registry_extracts(spark, data_dir), plain_readers.registry_rows(deliveries))
 
 
 def test_sample_population_tables(spark, data_dir, deliveries):
-    assert_rows(files.read_population_dbf(spark, data_dir), plain_readers.population_rows(deliveries))
-
-
-def test_income_from_files_equals_income_from_their_records(spark, data_dir, deliveries, tmp_path):
-    held_ids = duckdb_over(data_dir).sql(sql.with_definitions("SELECT file_id FROM bronze_land_files WHERE is_held"))
-    held_ids = {file_id for (file_id,) in held_ids.fetchall()}
-    held = [file for file in deliveries if file["file_id"] in held_ids]
-    tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in ("places", "place_aliases")}
-    tables["benefits"] = [
-        {"competencia": file["competencia"], **dict(zip(BENEFIT_FIELDS, fields))}
-        for file, _, _, fields in plain_readers.benefit_rows(held)
-    ]
-    tables["instalments"] = [dict(zip(INSTALMENT_FIELDS, row[-1])) for row in plain_readers.instalment_rows(held)]
-    tables["job_records"] = [{"ano": file["competencia"][:4], **job} for file, _, job in plain_readers.job_rows(held)]
-    expected = sql.with_definitions("SELECT period, cod_ibge, linha, n, massa, part, medio FROM line_indicators")
-    assert_matches_sql(files.income_from_landed_files(spark, data_dir), expected, write_tables(tmp_path, tables))
+    assert_rows(feeds.read_population_dbf(spark, data_dir), plain_readers.population_rows(deliveries))
 
 
 def test_nothing_of_a_damaged_archive_is_accepted(spark):
@@ -103,7 +91,7 @@ def test_nothing_of_a_damaged_archive_is_accepted(spark):
     contents = [good, b"<html>", zipped({"leiame.txt": "x"}), stored.replace(b"flip", b"flop"), zipped({"a.csv": ""})]
     records = read(spark, "benefits", contents, delivery(6, good, declared_bytes=1))
     assert_rows(
-        feeds.accepted(records).select("file_id", "member_name", "line_no", "banco", "mun_resid", "especie_nome"),
+        accepted(records).select("file_id", "member_name", "line_no", "banco", "mun_resid", "especie_nome"),
         [(1, "A.CSV", 3, 'Banco "Um', "02-Ro-São", None)],
     )
     assert_rows(
@@ -117,7 +105,7 @@ def test_nothing_of_a_damaged_archive_is_accepted(spark):
             (6, None, "cut_off"),
         ],
     )
-    assert records.where("line_no = 4").first().detail == "short"
+    assert records.where(F.col("line_no") == 4).first().detail == "short"
 
 
 def test_no_damage_to_an_archive_fails_the_job_or_alters_a_record(spark):
@@ -126,7 +114,7 @@ def test_no_damage_to_an_archive_fails_the_job_or_alters_a_record(spark):
         content = bytearray(zipped({"a.csv": f"h\n{BENEFIT_LINE}"}, method))
         content[random.randrange(len(content))] ^= random.randrange(1, 256)
         contents.append(bytes(content))
-    records = feeds.accepted(read(spark, "benefits", contents))
+    records = accepted(read(spark, "benefits", contents))
     assert records.select("line_no", *BENEFIT_FIELDS).distinct().count() == 1
 
 
@@ -140,62 +128,112 @@ def test_job_files_are_aligned_by_their_own_headers(spark):
     ]
     records = read(spark, "jobs", [content.encode("latin-1") for content in contents])
     assert_rows(
-        feeds.accepted(records).select(*feeds.JOB_HEADERS),
+        accepted(records).select(*feeds.JOB_HEADERS),
         [("110001", "2062", "1.00", "2.00", "1", "0"), ("110002", "1244", "3.00", "4.00", "SIM", None)],
     )
     assert_rows(problems(records), [(1, 3, "field_count"), (3, None, "missing_fields"), (4, None, "missing_fields")])
-    assert '"headers":["municipio","idade"]' in records.where("file_id = 3").first().detail
+    assert '"headers":["municipio","idade"]' in records.where(F.col("file_id") == 3).first().detail
 
 
 def test_one_bad_line_rejects_a_registry_extract(spark):
     bodies = ["\n1,10,25,n/d,2.5\n\n2,,,,", "\n1,10,25,3,2\n2,x,25,3,2", "\n1,10,25,3,2\n2,10", "\n", "x\n1,10,25,3,2"]
     records = read(spark, "registry", [(REGISTRY_HEADER + body).encode() for body in bodies])
-    assert_rows(feeds.accepted(records).select("file_id", "line_no"), [(1, 2), (1, 4)])
+    assert_rows(accepted(records).select("file_id", "line_no"), [(1, 2), (1, 4)])
     assert_rows(
         problems(records),
         [(2, 3, "unreadable_count"), (3, 3, "field_count"), (4, None, "empty"), (5, None, "missing_fields")],
     )
 
 
-def test_dbase_fields_are_found_by_name(spark):
+def test_dbase_fields_are_found_by_name_and_a_short_table_is_reported(spark):
     widths = {"POP": 10, "obs": 3, "Idade": 3, "sexo": 1, "ano": 4, "COD_MUN": 8}
     people = [["12", "é\n", "007", "1", "2025", "1100011"], ["1"] * 6, ["1234567890", "", "-1", "", "?", ""]]
     whole = dbase(widths, people, deleted=[2])
-    tables = [whole, whole[:-5], dbase({"pop": 3}, [["1"]]), b"junk"]
+    tables = [whole, whole[:-5], whole[:-31], dbase({"pop": 3}, [["1"]]), b"junk"]
     records = read(spark, "population", [zipped({"first.DBF": content, "second.dbf": whole}) for content in tables])
     assert_rows(
-        feeds.accepted(records).select("file_id", "line_no", "cod_mun", "ano", "sexo", "idade", "pop", "year"),
-        [
-            (1, 1, "1100011", "2025", "1", 7, 12, "2025"),
-            (1, 3, None, "?", None, None, None, "2025"),
-            (2, 1, "1100011", "2025", "1", 7, 12, "2025"),
-        ],
+        accepted(records).select("file_id", "line_no", "cod_mun", "ano", "sexo", "idade", "pop"),
+        [(1, 1, "1100011", "2025", "1", 7, 12), (1, 3, None, "?", None, None, None)],
     )
-    assert_rows(problems(records), [(3, None, "missing_fields"), (4, None, "unreadable_table")])
+    assert_rows(
+        problems(records).drop("line_no"),
+        [(2, "short_table"), (3, "short_table"), (4, "missing_fields"), (5, "unreadable_table")],
+    )
+
 
+def test_a_stray_record_leaves_the_population_of_its_year_intact(spark, warehouse, tmp_path):
+    widths = {"cod_mun": 7, "ano": 4, "sexo": 1, "idade": 2, "pop": 2}
+    for file_id, (period, years) in enumerate({"202412": ["2024"] * 50, "202512": ["2025", "2024"]}.items()):
+        content = zipped({"p.dbf": dbase(widths, [["1100011", year, "1", "30", "9"] for year in years])})
+        files = {"landed_files": [delivery(file_id, content, "population", period=period)]}
+        stored = feeds.read_population_dbf(spark, write_tables(tmp_path / period, files), warehouse)
+    assert_rows(stored.groupBy("file_id", "ano").count(), [(0, "2024", 50), (1, "2024", 1), (1, "2025", 1)])
+
+
+def test_a_member_is_inflated_once_and_cut_at_line_ends():
+    class CountingStream(io.BytesIO):
+        n_read = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            self.n_read += len(data)
+            return data
+
+    body = "".join(f"line {number}\r\n" for number in range(1, 200_001))
+    archive = CountingStream(zipped({"a.csv": body}))
+    blocks = list(unpack.zipped_blocks(archive, ".csv", unpack.text_blocks))
+    assert archive.n_read < 1.01 * len(archive.getvalue())
+    assert len(blocks) > 5
+    assert all(block.data.startswith(f"line {block.first_no}\r\n".encode()) for block in blocks)
+    assert blocks[0].header + b"".join(block.data for block in blocks) == body.encode()
+
+
+@pytest.mark.parametrize("step", range(1, 14))
+def test_byte_ranges_give_every_line_once_wherever_they_are_cut(step):
+    content = b"header\n\na\r\nbb\n\n\na much longer line\nlast"
+    ranges = [unpack.text_blocks(io.BytesIO(content), start, start + step) for start in range(0, len(content), step)]
+    assert b"header\n" + b"".join(block.data for blocks in ranges for block in blocks) == content
+
+
+def test_a_plain_file_is_read_by_several_tasks_with_exact_line_numbers(spark, tmp_path, configure):
+    lines = [JOB_HEADER, *("" if number % 7 == 0 else f"{number},2062,1,1,1,0" for number in range(2, 600))]
+    download(tmp_path, {"jobs/202512/big.comt": "\r\n".join(lines).encode("latin-1"), "jobs/202512/odd.comt": b"a\n" * 999})
+    configure(unpack.TASK_BYTES_SETTING, 1500)
+    files = list_deliveries(spark, str(tmp_path))
+    assert unpack.share_out(files, splittable=True).select(F.spark_partition_id()).distinct().count() > 5
+    records = feeds.job_records(files, new_run_folder(spark))
+    assert_rows(accepted(records).select("line_no", "municipio"), [(n, str(n)) for n in range(2, 600) if n % 7])
+    assert_rows(problems(records).select("problem"), [("missing_fields",)])
+    assert_rows(feeds.job_headers(files).select("columns.remun_dez", F.size("missing")), [(3, 0), (None, 6)])
+
+
+def test_each_large_archive_has_a_task_of_its_own_and_small_ones_share(spark):
+    # Made-up paths, which are never opened.
+    size = F.when(F.col("id") < 7, 10**9).otherwise(10**6).cast("bigint")
+    listed = spark.range(0, 400, numPartitions=3).withColumns(
+        {"file_id": F.col("id"), "competencia": F.lit("202512"), "declared_bytes": size, "n_bytes": size, "path": F.lit("file:/x")}
+    )
+    tasks = unpack.share_out(listed, splittable=False).groupBy(F.spark_partition_id()).sum("n_bytes")
+    loads = sorted(load for _, load in tasks.collect())
+    assert loads[-7:] == [10**9] * 7
+    assert loads[-8] < 2 * unpack.DEFAULT_TASK_BYTES and len(loads) < 25
 
-def test_a_large_delivery_is_cut_at_line_ends_and_keeps_its_line_numbers(spark):
-    body = "".join(f"line {number}\r\n" for number in range(1, 1_001))
-    rows = table(spark, "landed_files", [delivery(1, zipped({"a.csv": body})), delivery(2, b"tiny")])
-    blocks = unpack.cut_into_blocks(rows, partial(unpack.zipped_text_blocks, block_bytes=100), task_bytes=50)
-    cut = blocks.where("file_id = 1").orderBy("first_no").collect()
-    assert len(cut) > 50
-    assert all(block.data.startswith(f"line {block.first_no}\r\n".encode()) for block in cut)
-    assert cut[0].header + b"".join(block.data for block in cut) == body.encode()
-    assert blocks.where("file_id = 2").first().problem == "unreadable_archive"
 
+def test_reading_a_period_again_clears_its_quarantine(spark, warehouse, tmp_path):
+    for n_set_aside, body in reversed(list(enumerate([f"h\n{BENEFIT_LINE}", f"h\n{BENEFIT_LINE}\nshort"]))):
+        folder = write_tables(tmp_path / str(n_set_aside), {"landed_files": [delivery(1, zipped({"a.csv": body}))]})
+        assert feeds.read_benefit_archives(spark, folder, warehouse).count() == 1
+        assert problems(read_current(spark, f"{warehouse}/delivered/benefits")).count() == n_set_aside
 
-def test_files_given_by_path_are_shared_out_by_their_size(spark):
-    # The files are announced as cut off, so their made-up paths are never opened.
-    listed = spark.range(0, 400, numPartitions=1).selectExpr(
-        "id AS file_id", "'202512' AS competencia", "1L AS declared_bytes", "1000000L AS n_bytes", "'file:/x' AS path"
-    )
-    blocks = unpack.cut_into_blocks(listed, unpack.text_blocks)
-    assert blocks.select(F.spark_partition_id()).distinct().count() >= 40
+
+def test_malformed_lines_of_an_unpacked_file_are_noticed_even_if_few_fields_are_used(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('x;x;x\r\n01;"São ;3\r\n1;2\r\n1;2;3;4\r\n'.encode("latin-1"))
+    rows = feeds.read_positional_csv(spark, [str(tmp_path)], feeds.BENEFIT_DIALECT, ["a", "b", "c"])
+    assert_rows(rows.where(F.col("malformed_line").isNull()).select("b"), [('"São ',)])
+    assert_rows(rows.select("a", "malformed_line"), [("01", None), ("1", "1;2"), ("1", "1;2;3;4")])
 
 
-def test_reading_a_period_again_clears_its_quarantine(spark, warehouse):
-    for body, n_set_aside in ((f"h\n{BENEFIT_LINE}\nshort", 1), (f"h\n{BENEFIT_LINE}", 0)):
-        rows = table(spark, "landed_files", [delivery(1, zipped({"a.csv": body}))])
-        assert bronze.read_feed(rows, "benefits", warehouse).count() == 1
-        assert feeds.set_aside(warehouse.read(catalog.BENEFIT_RECORDS)).count() == n_set_aside
+def test_quoted_fields_of_an_unpacked_file_may_hold_separators_and_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"A";"B"\n"x;y";"d""Oeste"\n')
+    rows = feeds.read_positional_csv(spark, [str(tmp_path)], feeds.INSTALMENT_DIALECT, ["a", "b"])
+    assert_rows(rows, [("x;y", 'd"Oeste', None)])

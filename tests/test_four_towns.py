@@ -2,48 +2,44 @@
 
 import csv
 import json
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import lookup, raw_tables, table
+from tests.building import inputs_of, lookup, table, write_tables
 from tests.comparing import assert_rows
 from tests.four_towns import ALFA, BETA, DELTA, GAMA, TABLES
-from townledger import catalog
 from townledger.errors import UnfitInputError
-from townledger.operators import dominance, peers, site
-from townledger.operators.panel import long_panel
-from townledger.plans.monthly import MonthlyJob
-from townledger.warehouse import Warehouse
+from townledger.income import findings, monthly, rankings, website
+from townledger.income.panel import long_panel
+from townledger.storage import new_version, read_current
 
-
-@pytest.fixture(scope="module")
-def folder(tmp_path_factory) -> Path:
-    return tmp_path_factory.mktemp("published")
+NO_RAW_TABLES = "/nowhere"
 
 
-@pytest.fixture(scope="module", autouse=True)
-def published(spark, folder) -> Warehouse:
-    warehouse = Warehouse(spark, str(folder))
-    assert MonthlyJob(raw_tables(spark, **TABLES), warehouse).run("202512")
+@pytest.fixture(scope="module")
+def published(spark, tmp_path_factory) -> str:
+    warehouse = str(tmp_path_factory.mktemp("published"))
+    assert monthly.run_month(inputs_of(spark, TABLES), warehouse, "202512")
     return warehouse
 
 
 @pytest.fixture(scope="module")
-def panel(published):
-    return published.read(catalog.PANEL)
+def panel(spark, published):
+    return read_current(spark, f"{published}/gold/panel")
 
 
-def lines_of(folder: Path, stored: str) -> list[str]:
-    parts = sorted((folder / stored / "period=202512").glob("part-*"))
-    return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+def lines_of(warehouse: str, stored: str) -> list[str]:
+    [part] = Path(warehouse, stored).glob("*/period=202512/part-*")
+    return part.read_text(encoding="utf-8").splitlines()
 
 
 def test_counts_amounts_and_means(panel):
     assert_rows(
-        long_panel(panel).where("n > 0").select("cod_ibge", "linha", "n", "massa", "medio"),
+        long_panel(panel).where(F.col("n") > 0).select("cod_ibge", "linha", "n", "massa", "medio"),
         [
             (ALFA, "salario_privado", 2, Decimal("2500.00"), 2000.0),
             (ALFA, "salario_publico", 3, Decimal("4500.00"), 3000.0),
@@ -68,44 +64,65 @@ def test_a_place_without_data_stays_with_nothing_made_up(panel):
     )
 
 
-def test_money_is_conserved_and_agrees_with_the_official_total(published, folder):
-    assert_rows(
-        published.read(catalog.BENEFIT_LEDGER), [("benefits", "202512", 5, Decimal("3447.40"), 2, Decimal(110), 40.0)]
-    )
-    assert_rows(
-        published.read(catalog.VALIDATION), [
-            ("202512", 4, 4, 4, 3, 1, Decimal("103080.01"), 1, 2, 3, 1, 3, 0, 0.0, "ok")
-        ]
-    )
-    assert lines_of(folder, "gold/validation_text")[0] == "Benefits agree with the official total."
+def test_money_is_conserved_and_agrees_with_the_official_total(spark, published):
+    ledger, report = (read_current(spark, f"{published}/{name}") for name in ("silver/inss_nao_alocado", "gold/validation"))
+    assert_rows(ledger, [("benefits", "202512", 5, Decimal("3447.40"), 2, Decimal(110), 40.0)])
+    assert_rows(report, [("202512", 4, 4, 4, 3, 1, Decimal("103080.01"), 1, 2, 3, 1, 3, 0, 0.0, "ok")])
+    assert lines_of(published, "gold/validation_text")[:5] == [
+        "Benefits agree with the official total.",
+        "In the records: 5 benefits, R$ 3447.40",
+        "Unallocated: 2 benefits (40.00%), R$ 110.00",
+        "Official total: 5 benefits, R$ 3447.40",
+        "Deviation: +0.0000% in count, +0.0000% in amount",
+    ]
 
 
-def test_each_source_reports_what_it_left_out(published):
-    jobs = published.read(catalog.JOB_EXCLUSIONS)
+def test_each_source_reports_what_it_left_out(spark, published):
+    jobs, welfare, registry = (
+        read_current(spark, f"{published}/reports/{name}") for name in ("job_exclusions", "welfare_totals", "registry_summary")
+    )
     assert_rows(jobs.select("n_abandoned", "n_no_december", "n_unclassified", "unallocated_rows"), [(1, 2, 1, 1)])
+    assert_rows(welfare.select("valor_ref", "valor_comp"), [(Decimal(600), Decimal(1250))])
+    assert_rows(registry, [("202512", 1, 0, 2.5, 3.0, 3)])
+
+
+def test_the_tie_out_explains_every_cent_and_notices_a_changed_panel(spark, published, panel, warehouse):
+    shutil.copytree(published, warehouse)
+    tampered = panel.withColumn("previdencia_massa", F.least("previdencia_massa", F.lit(2000)))
+    with new_version(tampered, f"{warehouse}/gold/panel") as folder:
+        tampered.write.partitionBy("period").parquet(folder)
+
+    traced = monthly.tie_out(table(spark, "control_totals", TABLES["control_totals"]), warehouse)
+    layers = ("total", "unallocated", "excluded", "filled", "panel", "published", "unexplained")
     assert_rows(
-        published.read(catalog.WELFARE_TOTALS).select("valor_ref", "valor_comp"), [(Decimal(600), Decimal(1250))]
+        traced.select("feed", *(F.col(f"{layer}_amount").cast("double") for layer in layers), "official_n"),
+        [
+            ("jobs", 99142.61, 800.0, 700.0, 1500.0, 99142.61, 99143.0, 0.0, None),
+            ("benefits", 3447.4, 110.0, 0.0, 0.0, 2937.4, 3337.0, 400.0, 5),
+            ("instalments", 1250.0, 0.0, 650.0, 0.0, 600.0, 600.0, 0.0, None),
+        ],
     )
-    assert_rows(published.read(catalog.REGISTRY_SUMMARY), [("202512", 1, 0, 2.5, 3.0, 3)])
+    warnings = [line for line in lines_of(warehouse, "reports/tie_out") if "WARNING" in line]
+    assert warnings == ["WARNING: R$ 400.00 is unexplained."]
 
 
-def test_the_csv_holds_the_same_values_and_the_dictionary_explains_them(published, panel, folder):
-    assert_rows(published.read(catalog.PANEL_CSV), panel.collect())
-    rows = {row["cod_ibge"]: row for row in csv.DictReader(lines_of(folder, "gold/panel_csv"))}
+def test_the_csv_holds_the_same_values_and_the_dictionary_explains_them(spark, published, panel):
+    assert_rows(read_current(spark, f"{published}/gold/panel_csv", format="csv", header=True), panel.collect())
+    rows = {row["cod_ibge"]: row for row in csv.DictReader(lines_of(published, "gold/panel_csv"))}
     assert (rows[BETA]["nome"], rows[BETA]["massa_total"], rows[DELTA]["pop_total"]) == ("São Beta", "2000.00", "")
-    dictionary = (folder / catalog.DICTIONARY).read_text(encoding="utf-8")
+    dictionary = Path(published, "gold/dictionary.md").read_text(encoding="utf-8")
     assert all(f"| `{column}` |" in dictionary for column in panel.columns)
 
 
-def test_the_index_is_sorted_by_name(folder):
-    entries = list(map(json.loads, lines_of(folder, "site/index")))
+def test_the_index_is_sorted_by_name(published):
+    entries = list(map(json.loads, lines_of(published, "site/index")))
     assert [(entry["seq"], entry["nome"]) for entry in entries] == list(
         enumerate(["Alfa", "Delta", "Gama", "São Beta"], 1)
     )
 
 
-def test_an_absent_line_is_suppressed_and_not_zero(folder):
-    documents = {document["cod_ibge"]: document for document in map(json.loads, lines_of(folder, "site/documents"))}
+def test_an_absent_line_is_suppressed_and_not_zero(published):
+    documents = {document["cod_ibge"]: document for document in map(json.loads, lines_of(published, "site/documents"))}
     assert documents[BETA]["supressoes"] == ["salario_privado", "bolsa_familia"]
     assert list(documents[BETA]["linhas"]) == ["salario_publico", "previdencia"]
     assert documents[DELTA]["linhas"] == {}
@@ -115,10 +132,10 @@ def test_an_absent_line_is_suppressed_and_not_zero(folder):
     assert alfa["linhas"]["bolsa_familia"]["pessoas"] == 3
 
 
-def test_a_statement(published):
-    statements = site.place_statements(published.read(catalog.PLACE_DOCUMENTS))
+def test_a_statement(spark, published):
+    statements = website.place_statements(spark, NO_RAW_TABLES, published)
     assert_rows(
-        statements.where(f"cod_ibge = '{BETA}' AND seq <= 2").drop("period", "cod_ibge", "linha"),
+        statements.where((F.col("cod_ibge") == BETA) & (F.col("seq") <= 2)).drop("period", "cod_ibge", "linha"),
         [
             (1, "dezembro de 2025", "", "—", "—", "—", "—"),
             (2, "dezembro de 2025", "vínculos", "1", "R$ 1.063", "R$ 1,1 mil", "53,1%"),
@@ -126,30 +143,45 @@ def test_a_statement(published):
     )
 
 
-def test_headlines_refuse_documents_without_the_municipal_payroll(published):
-    index, documents = published.read(catalog.PLACE_INDEX), published.read(catalog.PLACE_DOCUMENTS)
-    assert_rows(site.site_headlines(index, documents), [("202512", 3, 1, 1, 2, 2, "salario_publico", 200 / 3)])
-    outdated = F.col("linhas").withField("salario_publico.massa_municipal", F.lit(None).cast("bigint"))
+def test_headlines_refuse_documents_without_the_municipal_payroll(spark, published, warehouse):
+    headlines = website.site_headlines(spark, NO_RAW_TABLES, published)
+    assert_rows(headlines, [("202512", 3, 1, 1, 2, 2, "salario_publico", 200 / 3)])
+
+    shutil.copytree(published, warehouse)
+    without_it = F.col("linhas").withField("salario_publico.massa_municipal", F.lit(None).cast("bigint"))
+    outdated = read_current(spark, f"{warehouse}/site/documents", format="json").withColumn("linhas", without_it)
+    with new_version(outdated, f"{warehouse}/site/documents") as folder:
+        outdated.write.partitionBy("period").json(folder)
     with pytest.raises(UnfitInputError, match="massa_municipal"):
-        site.site_headlines(index, documents.withColumn("linhas", outdated))
+        website.site_headlines(spark, NO_RAW_TABLES, warehouse)
 
 
-def test_composition_features(panel):
-    alfa = dominance.composition_features(panel).where(F.col("cod_ibge") == ALFA).first()
+def test_composition_features(spark, published):
+    alfa = findings.composition_features(spark, NO_RAW_TABLES, published).where(F.col("cod_ibge") == ALFA).first()
     assert alfa.linha == "salario_publico"
     assert (alfa.strength, alfa.angle) == pytest.approx((0.266667, 197.419355), abs=1e-6)
 
 
-def test_places_without_a_line_count_nationally_but_not_among_peers(spark, panel):
-    national = peers.national_percentile(panel).where(f"linha = 'previdencia' AND cod_ibge = '{BETA}'")
-    assert_rows(national.select("n_below", "n_places"), [(2, 3)])
-    questions = [
-        lookup(1, BETA),
-        lookup(2, BETA, porte="ate_5k"),
-        lookup(3, GAMA, scope="estado"),
-        lookup(4, "unknown"),
-    ]
+def test_places_without_a_line_count_nationally_but_not_among_peers(spark, published, tmp_path):
+    national = rankings.national_percentile(spark, NO_RAW_TABLES, published).where(F.col("linha") == "previdencia")
+    assert_rows(national.where(F.col("cod_ibge") == BETA).select("n_below", "n_places"), [(2, 3)])
+    questions = [lookup(1, BETA), lookup(2, BETA, porte="ate_5k"), lookup(3, GAMA, scope="estado"), lookup(4, "unknown")]
     assert_rows(
-        peers.peer_comparison(panel, table(spark, "place_lookups", questions)),
+        rankings.peer_comparison(spark, write_tables(tmp_path, {"place_lookups": questions}), published),
         [(1, 2, (0.24 + 0.4687) / 2, 0.4687, 50.0), (2, 1, 0.24, 0.4687, 100.0), (3, 0, None, None, None)],
     )
+
+
+def test_whole_answers_need_only_the_site_and_the_questions(spark, published, warehouse):
+    shutil.copytree(f"{published}/site", f"{warehouse}/site")
+    questions = [lookup(1, ALFA), lookup(2, GAMA, scope="estado", porte="ate_5k"), lookup(3, None), lookup(4, ALFA)]
+    alfa = (True, "Alfa", 10_000, 2400, 0.24, 2, (0.24 + 0.4687) / 2, 0.0, [BETA, ALFA], 2, "salario_publico", 2)
+    assert_rows(
+        rankings.answer_questions(table(spark, "place_lookups", questions), warehouse),
+        [
+            (1, *alfa),
+            (2, True, "Gama", 91_080, None, None, 0, None, None, [], None, "salario_privado", 0),
+            (3, False, *[None] * 11),
+            (4, *alfa),
+        ],
+    )

@@ -3,11 +3,11 @@
 from itertools import pairwise
 from random import Random
 
-from pyspark.sql import functions as F
-
 from tests.building import frame
 from tests.comparing import assert_rows
-from townledger.operators import graphs
+from townledger import graphs
+from townledger.records.link_review import greedy_matching
+from townledger.records.pensions import follow_to_hubs
 
 
 def test_roots_of_a_long_chain_and_a_random_forest(spark):
@@ -24,7 +24,7 @@ def test_roots_of_a_long_chain_and_a_random_forest(spark):
                 root, hops = parents[root], hops + 1
             expected.append((name, node, root, hops))
     rows = [(name, *edge) for name, parents in forests.items() for edge in parents.items()]
-    assert_rows(graphs.follow_to_roots(frame(spark, "graph string, node int, parent int", rows), ["graph"]), expected)
+    assert_rows(follow_to_hubs(frame(spark, "period string, cod_inss int, next_code int", rows)), expected)
 
 
 def test_components_of_chains_a_hub_and_a_random_graph(spark):
@@ -56,6 +56,4 @@ def test_matching_equals_taking_pairs_one_by_one(spark):
     for pair in pairs:
         if all(pair[0] != taken[0] and pair[1] != taken[1] for taken in expected):
             expected.append(pair)
-    assert_rows(
-        graphs.greedy_matching(frame(spark, "a int, b int, turn int", pairs), ["a"], ["b"], F.col("turn")), expected
-    )
+    assert_rows(greedy_matching(frame(spark, "a int, b int, priority int", pairs), ["a"], ["b"]), expected)

@@ -1,105 +1,93 @@
-"""Landing: which delivery is held, and that held copies are whole, faithful and not copied twice."""
+"""Landing: which delivery is held, and that held copies are whole, faithful, remembered and not copied twice."""
 
 from pathlib import Path
 from random import Random
 
-from tests.building import delivery, table, write_tables
-from tests.comparing import assert_matches_sql
-from townledger.plans import bronze
-from townledger.queries import files, sql
-from townledger.session import overriding
-from townledger.sources.deliveries import list_deliveries, locate
-from townledger.sources.landing import landing_log
+import pytest
+
+from tests import plain_readers
+from tests.building import delivery, download, table
+from townledger.filesystem import FileSystem
+from townledger.sources.landing import land, list_deliveries
 
 HISTORY = [
     delivery(1, b"cut", declared_bytes=9),
     delivery(2, b"first", declared_bytes=None),
     delivery(3, b"other"),
     delivery(4, b"much longer", declared_bytes=0),
+    delivery(5, b"tied with 6"),
     delivery(6, b"second", minute=5),
-    delivery(5, b"tied with 6", minute=5),
 ]
 
 
-def landed(warehouse) -> dict[str, Path]:
-    root = Path(locate(warehouse.path("bronze/files"))[1])
-    return {str(path.relative_to(root)): path for path in root.rglob("*") if path.is_file()}
+def files_of(warehouse: str) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in Path(warehouse, "bronze/files").rglob("*") if path.is_file()}
 
 
-def outcomes(log) -> list[tuple[str, bool]]:
-    return [(row.outcome, row.is_held) for row in log.orderBy("file_id").collect()]
+def held_bytes(log, warehouse: str) -> list[bytes]:
+    return [Path(warehouse, "bronze/files", row.copy).read_bytes() for row in sorted(log.collect()) if row.is_held]
 
 
-def test_outcomes_follow_the_order_of_arrival(spark):
-    assert outcomes(landing_log(table(spark, "landed_files", HISTORY))) == [
-        ("incomplete", False),
-        ("stored", False),
-        ("skipped", False),
-        ("skipped", False),
-        ("replaced", False),
-        ("replaced", True),
-    ]
+def outcomes(log) -> list[str]:
+    return [row.outcome for row in sorted(log.collect())]
+
+
+def test_outcomes_follow_the_order_of_arrival_and_only_held_copies_are_written(spark, warehouse):
+    log = land(table(spark, "landed_files", [*reversed(HISTORY), delivery(7, b"\x00\xff", "jobs", "b.gz")]), warehouse)
+    assert outcomes(log) == ["incomplete", "stored", "skipped", "skipped", "replaced", "replaced", "stored"]
+    assert held_bytes(log, warehouse) == [b"second", b"\x00\xff"]
+    assert {"/".join(path.parts[-3:]) for path in files_of(warehouse)} == {"benefits/202512/6-a.zip", "jobs/202512/7-b.gz"}
 
 
-def test_force_replaces_whatever_is_held(spark):
-    log = landing_log(table(spark, "landed_files", HISTORY[:3]), force=True)
-    assert outcomes(log) == [("incomplete", False), ("stored", False), ("replaced", True)]
+def test_a_later_run_starts_from_the_held_copy_and_force_replaces_it(spark, warehouse):
+    land(table(spark, "landed_files", HISTORY[:2]), warehouse)
+    later = table(spark, "landed_files", HISTORY[2:4])
+    log = land(later, warehouse)
+    assert (outcomes(log), held_bytes(log, warehouse)) == (["incomplete", "stored", "skipped", "skipped"], [b"first"])
+    for _ in range(2):
+        log = land(later, warehouse, force=True)
+        assert (outcomes(log)[2:], held_bytes(log, warehouse)) == (["replaced", "replaced"], [b"much longer"])
 
 
-def test_long_histories_are_carried_from_task_to_task(spark, tmp_path):
+def test_a_long_history_cut_into_runs_and_tasks_lands_as_it_does_one_delivery_at_a_time(spark, tmp_path, configure):
     random = Random(3)
-    deliveries = [
+    history = [
         delivery(
             number,
-            b"x" * random.randrange(3),
+            bytes([number]) * random.randrange(3),
             name=random.choice("aaaaabcdefgh"),
-            minute=random.randrange(0, 400, 20),
+            minute=number // 7,
             declared_bytes=random.choice([None, 0, 1, 2]),
         )
         for number in range(150)
     ]
-    folder = write_tables(tmp_path, {"landed_files": deliveries})
-    with overriding(
-        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "30"}
-    ):
-        assert_matches_sql(files.bronze_land_files(spark, folder), sql.statement("bronze_land_files"), folder)
-
-
-def test_only_held_copies_are_written_and_only_once(spark, warehouse):
-    deliveries = table(spark, "landed_files", [*HISTORY, delivery(7, b"\x00\xff", feed="jobs", name="b.gz")])
-    assert bronze.land(deliveries, warehouse).where("copied").count() == 2
-    copies = landed(warehouse)
-    assert {name: path.read_bytes() for name, path in copies.items()} == {
-        "benefits/202512/a.zip": b"second",
-        "jobs/202512/b.gz": b"\x00\xff",
-    }
-    before = [path.stat().st_mtime_ns for path in copies.values()]
-    assert bronze.land(deliveries, warehouse).where("copied").count() == 0
-    assert [path.stat().st_mtime_ns for path in copies.values()] == before
-    assert bronze.land(deliveries, warehouse, force=True).where("copied").count() == 2
-
-
-def test_a_newly_held_copy_of_the_old_length_is_written(spark, warehouse):
-    history = [delivery(1, b"old"), delivery(2, b"longer"), delivery(3, b"new")]
-    bronze.land(table(spark, "landed_files", history[:1]), warehouse)
-    bronze.land(table(spark, "landed_files", history), warehouse)
-    assert landed(warehouse)["benefits/202512/a.zip"].read_bytes() == b"new"
-    assert [path.read_bytes() for name, path in landed(warehouse).items() if name.endswith(".replaced")] == [b"old"]
+    held = {}
+    expected = [outcome for _, outcome, _ in plain_readers.land(history, held)]
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    whole = land(table(spark, "landed_files", history), f"{tmp_path}/whole")
+    land(table(spark, "landed_files", history[:60]), f"{tmp_path}/cut")
+    cut = land(table(spark, "landed_files", history[40:]), f"{tmp_path}/cut")
+    assert outcomes(whole) == expected
+    assert sorted(cut.collect()) == sorted(whole.collect())
+    assert held_bytes(cut, f"{tmp_path}/cut") == [file["content"] for file in history if file in held.values()]
+
+
+def test_a_rerun_after_a_stop_opens_no_file_again(spark, warehouse, tmp_path, monkeypatch):
+    download(tmp_path / "in box", {"jobs/202512/north 100%.comt": b"abc"})
+    deliveries = list_deliveries(spark, str(tmp_path / "in box"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FileSystem, "move", lambda *_: 1 / 0)
+        land(deliveries, warehouse)
+    copied = files_of(warehouse)
+    unreadable = deliveries.replace(deliveries.first().path, "file:/nowhere", "path")
+    assert held_bytes(land(unreadable, warehouse), warehouse) == [b"abc"]
+    assert files_of(warehouse) == copied
 
 
 def test_names_from_the_data_stay_inside_their_folder(spark, warehouse):
     # Made-up hostile file names.
     names = ["../../escape", "/etc/x", "..", ".", "", "_hidden", "a b%20é", "A", "a", "n" * 400, "n" * 401]
     deliveries = [delivery(number, name.encode(), name=name) for number, name in enumerate(names)]
-    bronze.land(table(spark, "landed_files", deliveries), warehouse)
-    copies = landed(warehouse)
-    assert sorted(path.read_text(encoding="utf-8") for path in copies.values()) == sorted(names)
-    assert {name.rpartition("/")[0] for name in copies} == {"benefits/202512"}
-
-
-def test_a_folder_of_downloads_lands_by_path(spark, warehouse, tmp_path):
-    inbox = tmp_path / "in box" / "jobs" / "202512"
-    inbox.mkdir(parents=True)
-    (inbox / "north 100%.comt").write_bytes(b"abc")
-    bronze.land(list_deliveries(spark, str(tmp_path / "in box")), warehouse)
-    assert [path.read_bytes() for path in landed(warehouse).values()] == [b"abc"]
+    log = land(table(spark, "landed_files", deliveries), warehouse)
+    assert held_bytes(log, warehouse) == [name.encode() for name in names]
+    assert {path.parent for path in files_of(warehouse)} == {Path(warehouse, "bronze/files/benefits/202512")}

@@ -1,58 +1,61 @@
-"""The tiers of the two crosswalks, and that linking neither loses nor doubles a record."""
+"""The tiers of the two crosswalks, their review, and that linking neither loses nor doubles a record."""
 
 from decimal import Decimal
 
-from tests.building import alias, benefit, frame, instalment, place, raw_tables
+import pytest
+from pyspark.sql import functions as F
+
+from tests.building import alias, benefit, frame, instalment, place, residents, write_tables
 from tests.comparing import assert_rows
-from townledger.operators import link_review
-from townledger.plans import summaries
-from townledger.plans.code_register import CodeRegister
+from townledger.records import link_review, pensions, welfare
+from townledger.records.places import candidate_pairs
+from townledger.storage import read_current
 
 SANTA_MARIAS = [place("1000011", "Santa Maria do Sul"), place("1000022", "Santa Maria da Serra")]
 CUT_NAMES = [benefit("00001-Ro-Santa Maria"), benefit("00002-Ro-Santa Maria")]
 
 
-def test_colliding_names_link_in_alphabetical_order(spark):
-    crosswalk = summaries.benefit_crosswalk(raw_tables(spark, places=SANTA_MARIAS, benefits=CUT_NAMES))
-    assert_rows(
-        crosswalk.select("cod_inss", "cod_ibge", "block_size"), [("00001", "1000022", 2), ("00002", "1000011", 2)]
-    )
+def test_colliding_names_link_in_alphabetical_order(spark, tmp_path):
+    crosswalk = pensions.benefit_crosswalk(spark, write_tables(tmp_path, {"places": SANTA_MARIAS, "benefits": CUT_NAMES}))
+    assert_rows(crosswalk.select("cod_inss", "cod_ibge", "block_size"), [("00001", "1000022", 2), ("00002", "1000011", 2)])
 
 
-def test_a_block_of_another_size_is_left_to_the_aliases(spark):
-    raw = raw_tables(
-        spark,
-        places=SANTA_MARIAS,
-        benefits=[*CUT_NAMES, benefit("00003-Ro-SANTA MARIA")],
-        place_aliases=[alias("benefits", "SANTA MARIA", "1000011"), alias("instalments", "Santa Maria", "1000022")],
-    )
+def test_a_block_of_another_size_is_left_to_the_aliases(spark, tmp_path):
+    raw = {
+        "places": SANTA_MARIAS,
+        "benefits": [*CUT_NAMES, benefit("00003-Ro-SANTA MARIA")],
+        "place_aliases": [alias("benefits", "SANTA MARIA", "1000011"), alias("instalments", "Santa Maria", "1000022")],
+    }
     assert_rows(
-        summaries.benefit_crosswalk(raw).select("cod_inss", "cod_ibge", "origem"),
+        pensions.benefit_crosswalk(spark, write_tables(tmp_path, raw)).select("cod_inss", "cod_ibge", "origem"),
         [("00001", None, None), ("00002", None, None), ("00003", "1000011", "alias")],
     )
 
 
-def test_records_follow_their_code_once_unless_its_spellings_conflict(spark):
-    labels = ["00001-Ro-Alfa", "00001-Ro-Alpha", "00001 junk", "00002-Ro-Beta", "00002-Ro-Gama", None]
-    raw = raw_tables(
-        spark,
-        places=[place("1", "Alfa"), place("2", "Beta"), place("3", "Gama")],
-        benefits=map(benefit, labels),
-        place_aliases=[alias("benefits", "Alpha", "1")],
-    )
-    assert_rows(summaries.benefits_by_place(raw).drop("period"), [("1", 3, Decimal(300)), (None, 3, Decimal(300))])
+@pytest.fixture(scope="module")
+def misspelt(spark, tmp_path_factory):
+    """Five places, and both feeds' attempts at naming them; gives the arguments of a query."""
+    labels = ["00001-Ro-Assú", "00001-Ro-Açu", "00001 junk", "00002-Ro-Beta", "00002-Ro-Gama", "00003-Ro-Parati", None]
+    names = ["SERRA ALTA (EX-VILA)", "SERRA ALTO", "PARATI", "PARATE", "ACU"]
+    raw = {
+        "places": [place(str(code), name) for code, name in enumerate(["Serra Alta", "Paraty", "Assú", "Beta", "Gama"], 1)],
+        "benefits": map(benefit, labels),
+        "instalments": [instalment(str(code), name, "A") for code, name in enumerate(names, 1)]
+        + [instalment("3", "PARATI", "B", "x"), instalment("9", "PARATY", "A", uf="rj")],
+        "place_aliases": [alias("benefits", "Açu", "3"), alias("instalments", "ACU", "3"), alias("instalments", "PARATI", "3")],
+    }
+    return spark, write_tables(tmp_path_factory.mktemp("misspelt"), raw)
 
 
-def test_welfare_tiers(spark):
-    names = ["SERRA ALTA (EX-VILA)", "SERRA ALTO", "PARATI", "PARATE", "ACU"]
-    raw = raw_tables(
-        spark,
-        places=[place("1", "Serra Alta"), place("2", "Paraty"), place("3", "Assú")],
-        instalments=[instalment(name, name, "A") for name in names] + [instalment("9", "PARATY", "A", uf="rj")],
-        place_aliases=[alias("instalments", "ACU", "3"), alias("instalments", "PARATI", "3")],
-    )
+def test_records_follow_their_code_once_unless_its_spellings_conflict(spark, misspelt, warehouse):
+    assert_rows(pensions.benefits_by_type(*misspelt, warehouse), [("202512", "3", "41", "Idade", 3, Decimal(300))])
+    ledger = read_current(spark, f"{warehouse}/silver/inss_nao_alocado")
+    assert_rows(ledger.select("total_rows", "unallocated_rows", "unallocated_amount"), [(7, 4, Decimal(400))])
+
+
+def test_welfare_tiers(misspelt):
     assert_rows(
-        summaries.welfare_crosswalk(raw).select("municipio", "cod_ibge", "origem", "sim"),
+        welfare.welfare_crosswalk(*misspelt).select("municipio", "cod_ibge", "origem", "sim"),
         [
             ("SERRA ALTA (EX-VILA)", "1", "exato", 1.0),
             ("SERRA ALTO", None, None, None),
@@ -64,9 +67,57 @@ def test_welfare_tiers(spark):
     )
 
 
-def test_a_family_paid_under_two_codes_of_a_place_counts_once(spark):
+def test_residuals_list_both_sides(misspelt):
+    assert_rows(
+        link_review.link_residuals(*misspelt).drop("period"),
+        [
+            ("benefits", "source", "RO", "00003", "Parati"),
+            ("benefits", "target", "RO", "1", "Serra Alta"),
+            ("benefits", "target", "RO", "2", "Paraty"),
+            ("instalments", "source", "RO", "2", "SERRA ALTO"),
+            ("instalments", "source", "RJ", "9", "PARATY"),
+            ("instalments", "target", "RO", "4", "Beta"),
+            ("instalments", "target", "RO", "5", "Gama"),
+        ],
+    )
+
+
+def test_the_audit_tells_conflicting_codes_from_shared_places(misspelt):
+    assert_rows(
+        link_review.crosswalk_audit(*misspelt).drop("period"),
+        [("benefits", 5, 4, 80.0, 3, 0, 1, 1, 0), ("instalments", 6, 4, 400 / 6, 1, 2, 1, 0, 1)],
+    )
+
+
+def test_equally_similar_codes_go_in_order_of_code(misspelt):
+    weakest = link_review.weakest_fuzzy_links(*misspelt).select("rank_no", "municipio", "nome", "n_instalments", "valor")
+    assert_rows(weakest, [(1, "PARATI", "Paraty", 2, 600), (2, "PARATE", "Paraty", 1, 600)])
+    settled = link_review.link_one_to_one(*misspelt).drop("period", "uf")
+    assert_rows(settled, [("3", "2", "2", 0.933333333, False), ("4", "2", None, None, True)])
+
+
+def test_only_free_places_are_suggested_as_aliases(misspelt):
+    suggestions = link_review.alias_suggestions(*misspelt).select("nome_inss", "choice", "nome", "distance")
+    assert_rows(suggestions, [("Parati", 1, "Paraty", 1), ("Parati", 2, "Serra Alta", 7)])
+
+
+def test_a_state_full_of_junk_names_is_spread_and_each_pair_of_keys_comes_once(spark):
+    names = spark.range(0, 40_000, numPartitions=1).select(
+        (202511 + F.col("id") % 2).cast("string").alias("period"),
+        F.lit("RO").alias("uf"),
+        F.floor(F.col("id") / 2).cast("string").alias("key"),
+        F.lit(None).cast("string").alias("cod_ibge"),
+    )
+    places = frame(spark, "uf string, cod_ibge string, place_key string", [("RO", "1", "A"), ("RO", "2", "A"), ("RO", "3", "B")])
+    pairs = candidate_pairs(names, places).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.size("candidates")))
+    _, n_pairs, n_candidates = zip(*pairs.collect())
+    assert (sum(n_pairs), sum(n_candidates)) == (20_000 * 2, 40_000 * 3)
+    assert max(n_pairs) < 1.2 * sum(n_pairs) / spark.sparkContext.defaultParallelism
+
+
+def test_a_family_paid_under_two_codes_of_a_place_counts_once(spark, tmp_path):
     payments = [instalment("0001", "ALFA", "A"), instalment("0002", "ALFA", " A"), instalment("0002", None, " ")]
-    totals = summaries.welfare_by_place(raw_tables(spark, places=[place("1", "Alfa")], instalments=payments))
+    totals = welfare.welfare_two_bases(spark, write_tables(tmp_path, {"places": [place("1", "Alfa")], "instalments": payments}))
     assert_rows(totals.select("familias_ref", "valor_ref"), [(1, Decimal(1800))])
 
 
@@ -75,9 +126,9 @@ def test_the_register_keeps_the_last_known_place(spark, warehouse):
     history += [("202509", "b", None), ("202510", "c", "3"), ("202510", "c", "3"), ("202512", "c", "3")]
     crosswalk = frame(spark, "period string, cod_inss string, code_place string", history)
     for period in ("202509", "202510", "202510", "202511", "202512", "202511"):
-        CodeRegister(warehouse).merge(crosswalk, period)
+        link_review.merge_into_register(crosswalk, period, warehouse)
     assert_rows(
-        CodeRegister(warehouse).read(),
+        read_current(spark, warehouse),
         [
             ("a", "202509", "202512", 4, "2", "202511", 1),
             ("b", "202509", "202509", 1, None, None, 0),
@@ -86,15 +137,22 @@ def test_the_register_keeps_the_last_known_place(spark, warehouse):
     )
 
 
-def test_fits_need_variation_and_flag_a_swapped_link(spark):
-    rows = [("flat", str(n), 500, n) for n in (1, 2, 3)] + [("lonely", "1", 5, 5), ("empty", "1", None, 5)]
-    rows += [("exact", str(n), 100 * n, n) for n in range(1, 40)]
-    rows += [("swapped", str(n), 100 * n, 900 if n == 20 else n) for n in range(1, 40)]
-    paired = frame(spark, "period string, cod_ibge string, pop_total bigint, n_benefits bigint", rows)
+def test_fits_need_variation_and_flag_a_swapped_link(spark, tmp_path):
+    numbers = range(1, 40)
+    counts = {"202301": {1: 5}, "202401": {1: 1, 2: 2, 3: 3}, "202501": {1: 5}, "202502": {n: n for n in numbers}}
+    counts["202503"] = {**counts["202502"], 20: 900}
+    raw = {
+        "places": [place(str(n), f"Vila {n}") for n in numbers],
+        "population": [row for n in numbers for row in (residents(str(n), 30, 100 * n), residents(str(n), 30, 500, "2024"))],
+        "benefits": [
+            benefit(f"{n:05}-Ro-Vila {n}", period=period) for period in counts for n in counts[period] for _ in range(counts[period][n])
+        ],
+    }
+    folder = write_tables(tmp_path, raw)
     assert_rows(
-        link_review.link_plausibility(paired).where("period != 'swapped'"),
-        [("flat", 3, None, None), ("lonely", 1, None, None), ("empty", 0, None, None), ("exact", 39, 1.0, 1.0)],
+        link_review.link_plausibility(spark, folder).where(F.col("period") != "202503"),
+        [("202301", 0, None, None), ("202401", 3, None, None), ("202501", 1, None, None), ("202502", 39, 1.0, 1.0)],
     )
-    fitted = link_review.link_outliers(paired)
-    assert_rows(fitted.where("suspect").select("period", "cod_ibge"), [("swapped", "20")])
-    assert_rows(fitted.where("slope IS NULL").select("period").distinct(), [("flat",), ("lonely",)])
+    fitted = link_review.link_outliers(spark, folder).collect()
+    assert [(row.period, row.cod_ibge) for row in fitted if row.suspect] == [("202503", "20")]
+    assert {row.period for row in fitted if row.slope is None} == {"202401", "202501"}

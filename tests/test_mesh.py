@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_rows
-from townledger import catalog
 from townledger.execution import materialize
-from townledger.operators.boundaries import RING, decode_rings, undecodable_shapes
-from townledger.operators.mesh import build_mesh
-from townledger.queries import geography
-from townledger.sources import boundary_files
-from townledger.sources.tables import RawTables
-from townledger.warehouse import Warehouse
+from townledger.geometry.boundaries import RING, decode_rings, representative_points, undecodable_shapes
+from townledger.geometry.mesh import (
+    build_boundary_mesh,
+    build_mesh,
+    convert_geojson,
+    mesh_fidelity,
+    read_topojson,
+    write_topojson,
+)
+from townledger.storage import read_current
 
 WEST = [[0, 0], [0, 10], [5, 10], [6, 5], [5, 0], [0, 0]]
 EAST = [[10, 0], [5, 0], [6, 5], [6, 5], [5, 10], [10, 10], [10, 0]]
@@ -61,57 +64,61 @@ def test_rings_survive_and_shared_borders_are_stored_once(rings, mesh):
 
 def test_small_rings_keep_an_area_however_coarse_the_tolerance(rings):
     coarse = build_mesh(rings, steps=11, tolerance=100)
-    decoded = cycles(decode_rings(coarse.shapes, coarse.arcs).where("cod_ibge != 'speck'"))
+    decoded = cycles(decode_rings(coarse.shapes, coarse.arcs).where(F.col("cod_ibge") != "speck"))
     assert len(decoded) == 4
     assert all(len(ring) >= 3 for ring in decoded.values())
 
 
 def test_topojson_round_trip(spark, mesh, tmp_path):
-    boundary_files.write_topojson(mesh, str(tmp_path / "out"))
+    write_topojson(mesh, str(tmp_path / "out"))
     [document] = (tmp_path / "out" / "mesh_id=1").glob("part-*")
     assert json.loads(document.read_text())["transform"] == {"scale": [1, 1], "translate": [0, 0]}
-    arcs, shapes = boundary_files.read_topojson(spark, str(tmp_path / "out"))
+    arcs, shapes = read_topojson(spark, str(tmp_path / "out"))
     assert_rows(arcs, mesh.arcs.select(arcs.columns).collect())
     assert_rows(shapes, mesh.shapes.collect())
 
 
-def test_geojson_gives_rings(spark, rings, tmp_path):
+def test_geojson_becomes_topojson_of_the_same_rings(spark, rings, tmp_path):
     geometries = {code: {"type": "MultiPolygon", "coordinates": polygons} for code, polygons in PLACES.items()}
     geometries |= {
         "west": {"type": "Polygon", "coordinates": [WEST, HOLE]},
         "pin": {"type": "Point", "coordinates": [1, 2]},
     }
     features = [{"properties": {"code": code}, "geometry": geometry} for code, geometry in geometries.items()]
-    (tmp_path / "places.json").write_text(json.dumps({"mesh_id": 1, "features": features}))
-    assert_rows(boundary_files.read_geojson(spark, str(tmp_path), "code"), rings.collect())
+    (tmp_path / "places.json").write_text(json.dumps({"type": "FeatureCollection", "features": features}))
+    rejected = convert_geojson(spark, str(tmp_path / "places.json"), str(tmp_path / "out"), "code")
+    assert_rows(rejected.select("cod_ibge", "problem"), [("speck", "short_ring"), ("pin", "unsupported_geometry")])
+    arcs, shapes = read_topojson(spark, str(tmp_path / "out"))
+    whole_degrees = {axis: F.transform(axis, lambda degrees: F.round(degrees)) for axis in ("lon", "lat")}
+    decoded = decode_rings(shapes, arcs).withColumns({"mesh_id": F.lit(1), **whole_degrees})
+    assert cycles(decoded) == cycles(rings.where(F.col("cod_ibge") != "speck"))
 
 
 def test_sample_rings_come_back_on_their_grid(spark, samples):
-    raw = RawTables(spark, str(samples / "sf0.001"))
-    original = materialize(decode_rings(raw["boundary_shapes"], raw["boundary_arcs"]))
+    def on_grid(points: str, axis: str):
+        scale, shift = F.col(f"scale_{axis}"), F.col(f"translate_{axis}")
+        return F.transform(points, lambda degrees: F.rint((degrees - shift) / scale) * scale + shift)
+
+    given_arcs = spark.read.parquet(f"{samples}/sf0.001/boundary_arcs.parquet")
+    original = materialize(decode_rings(spark.read.parquet(f"{samples}/sf0.001/boundary_shapes.parquet"), given_arcs))
     arcs, shapes = build_mesh(original, tolerance=-1)
-    snapped = original.join(arcs.where("arc_no = 0"), "mesh_id").withColumns(
-        {
-            axis: F.expr(
-                f"transform({axis}, v -> rint((v - translate_{xy}) / scale_{xy}) * scale_{xy} + translate_{xy})"
-            )
-            for axis, xy in (("lon", "x"), ("lat", "y"))
-        }
+    snapped = original.join(arcs.where(F.col("arc_no") == 0), "mesh_id").withColumns(
+        {"lon": on_grid("lon", "x"), "lat": on_grid("lat", "y")}
     )
     assert cycles(decode_rings(shapes, arcs)) == cycles(snapped)
-    assert arcs.count() <= raw["boundary_arcs"].count()
+    assert arcs.count() <= given_arcs.count()
 
 
-def test_the_published_sample_mesh_is_whole(spark, data_dir, tmp_path):
-    arcs = geography.build_boundary_mesh(spark, data_dir, str(tmp_path))
-    shapes = Warehouse(spark, str(tmp_path)).read(catalog.MESH_SHAPES)
+def test_the_published_sample_mesh_is_whole(spark, data_dir, warehouse):
+    arcs = build_boundary_mesh(spark, data_dir, warehouse)
+    shapes = read_current(spark, f"{warehouse}/boundaries/mesh_shapes", format="json")
     assert undecodable_shapes(shapes, arcs).isEmpty()
-    assert shapes.count() == geography.representative_points(spark, data_dir).count()
-    assert arcs.groupBy("mesh_id").agg(F.expr("max(arc_no) + 1 = count(*) AS dense")).where("NOT dense").isEmpty()
+    assert shapes.count() == representative_points(spark, data_dir).count()
+    assert all(last + 1 == count for _, last, count in arcs.groupBy("mesh_id").agg(F.max("arc_no"), F.count("*")).collect())
 
 
 def test_the_sample_mesh_is_lighter_and_keeps_areas(spark, data_dir):
-    fidelity = geography.mesh_fidelity(spark, data_dir).toPandas()
+    fidelity = mesh_fidelity(spark, data_dir).toPandas()
     assert fidelity.rings_collapsed.sum() == 0
     assert fidelity.vertices_after.sum() < 0.6 * fidelity.vertices_before.sum()
     assert fidelity.area_ratio.between(0.8, 1.2).all()

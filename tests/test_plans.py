@@ -6,48 +6,42 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from townledger import queries
 from townledger.execution import BROADCAST_LIMIT_SETTING, lookup_side
-from townledger.operators.calendar import calendar_of
-from townledger.plans import summaries
-from townledger.session import overriding
-from townledger.sources.tables import RawTables
+from townledger.queries import QUERIES
 
-RECORD_SCAN = re.compile(r"FileScan parquet .*?(benefits|instalments|job_records|place_lookups)\.parquet")
+RECORD_SCAN = re.compile(r"FileScan parquet .*?(benefits|instalments|job_records|place_lookups)\.parquet.*")
 
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture(autouse=True)
-def full_plan_text(spark):
-    with overriding(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        yield
-
-
 @pytest.fixture
-def plans_of(spark, data_dir, monkeypatch):
-    """Gives the plans of a query's checkpoints and of its result."""
+def plans_of(spark, data_dir, monkeypatch, configure):
+    """Gives the plans of a query's checkpoints, of its writes and of its result."""
+    configure("spark.sql.maxMetadataStringLength", 2000)
     plans, frame_class = [], type(spark.range(0))
-    checkpoint = frame_class.checkpoint
 
-    def recording(rows):
-        plans.append(plan_of(rows))
-        return checkpoint(rows)
+    def recording(action):
+        def record_and_act(rows):
+            plans.append(plan_of(rows))
+            return action(rows)
 
-    def run(name: str) -> list[str]:
-        result = queries.by_name()[name](spark, data_dir)
-        return [*plans, plan_of(result)]
+        return record_and_act
 
-    monkeypatch.setattr(frame_class, "checkpoint", recording)
+    def run(name: str) -> str:
+        result = QUERIES[name](spark, data_dir)
+        return "\n".join([*plans, plan_of(result)])
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint))
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
     return run
 
 
-def steps_after_record_scans(plan: str) -> list[list[str]]:
+def steps_after_record_scans(plans: str) -> list[list[str]]:
     """For each scan of a record table, the operators that its rows pass through before they are shuffled."""
     paths, ancestors = [], []
-    for line in plan.splitlines():
+    for line in plans.splitlines():
         operator = line.lstrip(" :+-")
         depth = len(line) - len(operator)
         ancestors = [entry for entry in ancestors if entry[0] < depth]
@@ -59,39 +53,46 @@ def steps_after_record_scans(plan: str) -> list[list[str]]:
 
 
 @pytest.mark.parametrize(
-    "name", ["build_match_keys", "link_residuals", "search_places", "exposure_ranking", "modal_values"]
+    "name", ["build_match_keys", "link_residuals", "search_places", "exposure_ranking", "modal_values", "raw_feed_profile"]
 )
 def test_records_are_reduced_before_any_shuffle_and_never_reach_python(plans_of, name):
     plans = plans_of(name)
-    paths = [path for plan in plans for path in steps_after_record_scans(plan)]
+    paths = steps_after_record_scans(plans)
     assert paths
     for path in paths:
         assert not {"ArrowEvalPython", "BatchEvalPython", "BroadcastExchange", "SortAggregate"} & set(path)
         assert path[-1] != "Exchange" or path[-2] == "HashAggregate"
-    assert not re.search("CartesianProduct|NestedLoopJoin", "\n".join(plans))
+    assert not re.search("CartesianProduct|NestedLoopJoin", plans)
 
 
-def test_the_panel_reads_records_once_but_for_the_welfare_names(plans_of):
-    scans = Counter(RECORD_SCAN.findall("\n".join(plans_of("line_indicators"))))
-    assert scans == {"benefits": 1, "job_records": 1, "instalments": 2}
+@pytest.mark.parametrize("name", ["line_indicators", "monthly_run"])
+def test_records_are_read_once_but_for_the_welfare_names_and_only_for_the_years_in_use(plans_of, name):
+    scans = list(RECORD_SCAN.finditer(plans_of(name)))
+    assert Counter(scan[1] for scan in scans) == {"benefits": 1, "job_records": 1, "instalments": 2}
+    for scan in scans:
+        pushed, columns = re.search(r"PushedFilters: \[(.*)\], ReadSchema: (.*)", scan[0]).groups()
+        assert not re.search("banco|cpf|ocupacao", columns)
+        if scan[1] == "job_records":
+            assert "EqualTo(ano,2025)" in pushed
+        elif name == "monthly_run":
+            assert "competencia,202512)" in pushed
 
 
-def test_a_month_is_filtered_at_the_scan_and_unused_columns_are_not_read(spark, data_dir):
-    plan = plan_of(summaries.benefits_by_place(RawTables(spark, data_dir).within(calendar_of(["202512"]))))
-    assert "EqualTo(competencia,202512)" in plan
-    assert "ReadSchema: struct<competencia:string,mun_resid:string,vl_liquido:string>" in plan
+def test_delivered_bytes_are_read_once_and_unpacked_where_they_are_scanned(plans_of):
+    plans = plans_of("read_benefit_archives")
+    assert plans.count("landed_files.parquet") == 1
+    assert "Exchange" not in plans[plans.index("MapInArrow") : plans.index("landed_files.parquet")]
 
 
-def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark):
-    records = spark.range(0, 300_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id % 1000) AS key")
+def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, configure):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
+    records = spark.range(0, 300_000, numPartitions=8).withColumn("key", key)
     keys = spark.range(1000).withColumnRenamed("id", "key")
     assert "BroadcastHashJoin" in plan_of(records.join(lookup_side(keys), "key"))
-    small_thresholds = {
-        BROADCAST_LIMIT_SETTING: "100",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with overriding(spark, small_thresholds):
-        total = records.join(lookup_side(keys), "key").agg(F.count("id"), F.sum("id"))
-        assert total.collect()[0][0] == 300_000
-        assert "SortMergeJoin(skew=true)" in plan_of(total)
+
+    configure(BROADCAST_LIMIT_SETTING, 100)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    total = records.join(lookup_side(keys), "key").agg(F.count("id"), F.sum("id"))
+    assert total.collect()[0][0] == 300_000
+    assert "SortMergeJoin(skew=true)" in plan_of(total)

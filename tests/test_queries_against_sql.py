@@ -1,4 +1,7 @@
-"""Every query that SQL can state returns exactly what that SQL does, on ordinary tables and on awkward ones."""
+"""Every query that SQL can state returns exactly what that SQL does, on ordinary tables and on awkward ones.
+
+On the ordinary tables, questions about the panel get a published warehouse and a data folder without any records.
+"""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -8,22 +11,39 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
-from townledger import queries
-from townledger.queries import sql
+from townledger import statements
+from townledger.income import monthly, website
+from townledger.queries import QUERIES
+
+STATED_IN_SQL = [name for name in QUERIES if name in statements.DEFINITIONS]
 
-STATED_IN_SQL = [name for name in queries.by_name() if name in sql.DEFINITIONS]
+ABOUT_THE_PANEL = {"publication_tie_out"} | {
+    name
+    for name, query in QUERIES.items()
+    if query.__module__.endswith(("panel", "findings", "rankings", "website", "maps"))
+    and name not in ("assemble_panel", "publish_place_index")
+}
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected comparisons, running several at a time, since small queries mostly wait."""
     folders = {"sample": data_dir, "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))}
+    without_records, published = tmp_path_factory.mktemp("without_records"), str(tmp_path_factory.mktemp("published"))
+    for name in ("place_lookups", "boundary_arcs", "boundary_shapes", "control_totals"):
+        (without_records / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
 
     def compare(tables: str, name: str) -> None:
-        assert_matches_sql(queries.by_name()[name](spark, folders[tables]), sql.statement(name), folders[tables])
+        if tables == "sample" and name in ABOUT_THE_PANEL:
+            publishing.result()
+            result = QUERIES[name](spark, str(without_records), published)
+        else:
+            result = QUERIES[name](spark, folders[tables])
+        assert_matches_sql(result, statements.statement(name), folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=4) as pool:
+        publishing = pool.submit(lambda: website.write_site(monthly.gold_income_panel(spark, data_dir, published), published))
         yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -4,74 +4,74 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import benefit, control_row, job, raw_tables, registry_row, residents
+from tests.building import benefit, control_row, inputs_of, job, registry_row, residents, write_tables
 from tests.comparing import assert_rows
 from tests.four_towns import TABLES, in_months
-from townledger import catalog
 from townledger.errors import ConfigurationError, MissingTableError, UnfitInputError
-from townledger.plans import gold
-from townledger.plans.monthly import STAGES, MonthlyJob
-from townledger.plans.silver import SilverLayer
+from townledger.income import monthly
+from townledger.records import payroll, pensions, places
+from townledger.storage import read_current
 
 
-def data_files(tmp_path: Path, pattern: str = "*") -> set[Path]:
-    return {path for path in tmp_path.rglob("part-*") if path.parent.match(pattern)}
+def data_files(warehouse: str, pattern: str = "**") -> set[Path]:
+    return set(Path(warehouse).glob(f"{pattern}/part-*"))
 
 
-def test_a_period_that_fails_the_gate_writes_nothing(spark, warehouse, tmp_path):
+def test_a_period_that_fails_the_gate_writes_nothing(spark, warehouse):
     damaged = {**TABLES, "benefits": [*TABLES["benefits"], benefit("26001-Ro-Alfa", "R$ 1")]}
-    assert not MonthlyJob(raw_tables(spark, **damaged), warehouse).run("202512")
-    assert list(tmp_path.iterdir()) == []
+    assert not monthly.run_month(inputs_of(spark, damaged), warehouse, "202512")
+    assert not Path(warehouse).exists()
 
 
-def test_a_failed_run_is_not_published_and_resumes_where_it_failed(spark, warehouse, tmp_path, monkeypatch):
-    raw = raw_tables(spark, **TABLES)
+def test_a_failed_run_is_not_published_and_resumes_where_it_failed(spark, warehouse, monkeypatch):
+    inputs = inputs_of(spark, TABLES)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(gold, "data_dictionary", lambda columns: 1 / 0)
-        MonthlyJob(raw, warehouse).run("202512")
-    resumed, silver = MonthlyJob(raw, warehouse), data_files(tmp_path, "silver/*/*")
-    assert resumed.journal.finished("202512") == ("silver",)
-    assert resumed.status([]).isEmpty()
-    assert resumed.run("202512")
-    assert data_files(tmp_path, "silver/*/*") == silver
-    assert warehouse.read(catalog.PANEL).count() == 4
-    everything = data_files(tmp_path)
-    assert resumed.run("202512")
-    assert data_files(tmp_path) == everything
-
-
-def test_a_backfill_goes_past_a_damaged_month_and_skips_finished_ones(spark, warehouse, tmp_path):
+        patch.setattr(monthly, "data_dictionary", lambda columns: 1 / 0)
+        monthly.run_month(inputs, warehouse, "202512")
+    silver = data_files(warehouse, "silver/**")
+    assert monthly.finished_stages(spark, warehouse, "202512") == ("silver",)
+    assert monthly.published_periods(spark, warehouse) == []
+
+    assert monthly.run_month(inputs, warehouse, "202512")
+    assert data_files(warehouse, "silver/**") == silver
+    assert read_current(spark, f"{warehouse}/gold/panel").count() == 4
+    everything = data_files(warehouse)
+    assert monthly.run_month(inputs, warehouse, "202512")
+    assert data_files(warehouse) == everything
+
+
+def test_a_backfill_goes_past_a_damaged_month_and_skips_finished_ones(spark, warehouse):
     tables = in_months("202510", "202511", "202512")
     tables["benefits"].append(benefit("26001-Ro-Alfa", None, period="202511"))
     tables["control_totals"].append(control_row(6, "1", "100.00"))
-    raw = raw_tables(spark, **tables)
-    MonthlyJob(raw, warehouse).backfill(limit=1)
-    first = data_files(tmp_path)
-    resumed = MonthlyJob(raw, warehouse)
+    inputs = inputs_of(spark, tables)
+    monthly.backfill(inputs, warehouse, limit=1)
+    first = data_files(warehouse)
     assert_rows(
-        resumed.status(resumed.backfill()).drop("massa_total"),
+        monthly.backfill(inputs, warehouse).drop("massa_total"),
         [("202510", "published", 4), ("202511", "stopped", None), ("202512", "published_with_warning", 4)],
     )
-    assert data_files(tmp_path, "period=202510") == first
-    assert data_files(tmp_path, "period=202511") == set()
+    assert data_files(warehouse, "**/period=202510") == first
+    assert data_files(warehouse, "**/period=202511") == set()
 
 
-def test_sources_can_arrive_apart_and_a_refresh_reopens_the_period(spark, warehouse, tmp_path):
-    monthly = MonthlyJob(raw_tables(spark, **in_months("202603")), warehouse)
-    monthly.refresh("202603", year="2025", skip_jobs=True)
-    assert monthly.journal.finished("202603") == ()
+def test_sources_can_arrive_apart_and_a_refresh_reopens_the_period(spark, warehouse):
+    inputs = inputs_of(spark, in_months("202603"))
+    monthly.refresh_sources(inputs, warehouse, "202603", year="2025", skip_jobs=True)
+    assert monthly.finished_stages(spark, warehouse, "202603") == ()
     with pytest.raises(MissingTableError, match="silver/rais"):
-        gold.publish_panel(warehouse, ["202603"])
-    benefits = data_files(tmp_path, "silver/inss/*")
-    monthly.refresh("202603", year="2025", sources=["jobs"])
-    assert monthly.run("202603", year="2025", until="panel")
-    assert monthly.journal.finished("202603") == STAGES[:2]
-    assert data_files(tmp_path, "silver/inss/*") == benefits
-    assert_rows(
-        warehouse.read(catalog.PANEL).groupBy("period").sum("salario_privado_n", "pop_total"), [("202603", 4, 109_000)]
-    )
-    monthly.refresh("202603", year="2025", sources=["registry"])
-    assert monthly.journal.finished("202603") == STAGES[:1]
+        monthly.write_panel(spark, warehouse, ["202603"])
+
+    benefits = data_files(warehouse, "silver/inss/**")
+    monthly.refresh_sources(inputs, warehouse, "202603", year="2025", sources=["jobs"])
+    assert monthly.run_month(inputs, warehouse, "202603", year="2025", until="panel")
+    assert monthly.finished_stages(spark, warehouse, "202603") == ("silver", "panel")
+    assert data_files(warehouse, "silver/inss/**") == benefits
+    panel = read_current(spark, f"{warehouse}/gold/panel")
+    assert_rows(panel.groupBy("period").sum("salario_privado_n", "pop_total"), [("202603", 4, 109_000)])
+
+    monthly.refresh_sources(inputs, warehouse, "202603", year="2025", sources=["registry"])
+    assert monthly.finished_stages(spark, warehouse, "202603") == ("silver",)
 
 
 @pytest.mark.parametrize(
@@ -79,27 +79,41 @@ def test_sources_can_arrive_apart_and_a_refresh_reopens_the_period(spark, wareho
     [
         ("benefits", {"benefits": [benefit("26001-Ro-Alfa", "x")]}, "1 unreadable benefit amounts in 202512"),
         ("registry", {"household_registry": [registry_row("110001", "n/d", "2", "1", "1")]}, "unreadable registry"),
-        ("registry", {"household_registry": []}, "extract is empty"),
-        ("welfare", {"instalments": []}, "the welfare extract is empty"),
-        ("registry", {"population": [residents("110001", 20, 5)]}, "no population code"),
+        ("registry", {"household_registry": []}, "nothing usable in the registry extract"),
+        ("welfare", {"instalments": []}, "nothing usable in the welfare extract"),
+        ("registry", {"population": [residents("110001", 20, 5)]}, "nothing usable in the population extract"),
     ],
 )
-def test_a_strict_build_stops_before_writing(spark, warehouse, tmp_path, source, change, message):
+def test_a_strict_refresh_stops_before_writing(spark, warehouse, source, change, message):
     with pytest.raises(UnfitInputError, match=message):
-        SilverLayer(raw_tables(spark, **TABLES | change), warehouse, strict=True).build(["202512"], sources=[source])
-    assert list(tmp_path.iterdir()) == []
-
-
-def test_a_year_without_a_minimum_wage_stops_before_writing(spark, warehouse, tmp_path):
-    raw = raw_tables(spark, **TABLES | {"job_records": [job("110001", "2062", None, year="2031")]})
-    with pytest.raises(Exception, match="no minimum wage is known for the year 2031"):
-        SilverLayer(raw, warehouse).build(["203112"], sources=["jobs"])
-    assert list(tmp_path.iterdir()) == []
+        monthly.refresh_sources(inputs_of(spark, TABLES | change), warehouse, "202512", sources=[source])
+    assert not Path(warehouse).exists()
+
+
+def test_each_source_job_stops_before_writing_what_is_unfit(spark, warehouse, tmp_path):
+    unfit = {
+        "benefits": [benefit("26001-Ro-Alfa", "x")],
+        "household_registry": [],
+        "population": [residents("110001", 20, 5)],
+        "job_records": [*TABLES["job_records"], job("999999", "2062", None, year="2031")],
+    }
+    folder = write_tables(tmp_path / "raw", TABLES | unfit)
+    with pytest.raises(UnfitInputError, match="1 unreadable benefit amounts"):
+        pensions.benefits_by_type(spark, folder, warehouse, strict=True)
+    with pytest.raises(UnfitInputError, match="extract is empty"):
+        places.household_profile(spark, folder, warehouse)
+    with pytest.raises(UnfitInputError, match="no population code"):
+        places.population_by_place(spark, folder, warehouse)
+    with pytest.raises(UnfitInputError, match="no minimum wage is known for the year 2031"):
+        payroll.payroll_by_sector(spark, folder, warehouse)
+    with pytest.raises(UnfitInputError, match="no minimum wage is known for the year 2031"):
+        monthly.refresh_sources(inputs_of(spark, TABLES | unfit), warehouse, "203112", sources=["jobs"], strict=False)
+    assert not Path(warehouse).exists()
 
 
 def test_parameters_are_checked(spark, warehouse):
-    monthly = MonthlyJob(raw_tables(spark), warehouse)
+    inputs = inputs_of(spark, {})
     with pytest.raises(ConfigurationError, match="YYYYMM"):
-        monthly.run("../2025")
+        monthly.run_month(inputs, warehouse, "../2025")
     with pytest.raises(ConfigurationError, match="unknown sources"):
-        monthly.refresh("202512", sources=["pensions"])
+        monthly.refresh_sources(inputs, warehouse, "202512", sources=["pensions"])

@@ -1,70 +1,72 @@
-"""Stored tables, snapshots and the shared folder."""
+"""Stored tables and the shared folder."""
 
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_rows
 from townledger.errors import ConfigurationError, MissingTableError
-from townledger.execution import materialize, shared_folder
-from townledger.snapshots import SnapshotTable
-from townledger.warehouse import Table
+from townledger.execution import shared_folder
+from townledger.filesystem import FileSystem
+from townledger.storage import new_version, read_current, stored_periods
 
-CODES = Table("codes")
 SCHEMA = "period string, code string"
 
 
-def failing(rows):
-    return rows.selectExpr("period", "if(code = '', code, raise_error('lost executor')) AS code")
+def store(rows, table, periods=(), by=("period",)):
+    with new_version(rows, table, periods) as folder:
+        rows.write.partitionBy(*by).parquet(folder)
 
 
-def test_a_rerun_replaces_only_its_periods(spark, warehouse):
-    warehouse.write(
-        CODES, frame(spark, SCHEMA, [("000110", "01"), ("202511", "02"), ("202512", "03"), ("202512", "04")])
-    )
-    warehouse.write(CODES, frame(spark, SCHEMA, [("202512", "05")]), periods=["202511", "202512", "202601"])
-    assert_rows(warehouse.read(CODES), [("000110", "01"), ("202512", "05")])
-    assert warehouse.read(CODES, ["202511", "202601"]).isEmpty()
+def test_a_rerun_replaces_only_its_periods(spark, warehouse, tmp_path):
+    store(frame(spark, SCHEMA, [("000110", "01"), ("202511", "02"), ("202512", "03"), ("202512", "04")]), warehouse)
+    store(frame(spark, SCHEMA, [("202512", "05")]), warehouse, periods=["202511", "202512", "202601"])
+    assert_rows(read_current(spark, warehouse), [("000110", "01"), ("202512", "05")])
+    assert len(list(tmp_path.rglob("period=000110"))) == 1
+    assert stored_periods(spark, warehouse) == ["000110", "202511", "202512", "202601"]
+    assert read_current(spark, warehouse, ["202511", "202601"]).isEmpty()
+    assert read_current(spark, warehouse, ["202602"], empty_schema=SCHEMA).isEmpty()
     with pytest.raises(MissingTableError, match="for 202602"):
-        warehouse.read(CODES, ["202512", "202602"])
+        read_current(spark, warehouse, ["202512", "202602"])
 
 
-@pytest.mark.parametrize("table", [CODES, Table("codes", by=())])
-def test_what_is_replaced_is_kept_and_nothing_else_is_left_behind(spark, warehouse, tmp_path, table):
-    for code in ("old", "new"):
-        warehouse.write(table, frame(spark, SCHEMA, [("202512", code)]))
-    assert_rows(warehouse.read(table), [("202512", "new")])
-    [kept] = tmp_path.glob("warehouse/_replaced/*/codes")
-    assert_rows(spark.read.parquet(str(kept)).select("code"), [("old",)])
-    assert warehouse.files.names(warehouse.root) == ["_replaced", "codes"]
+@pytest.mark.parametrize("by", [("period",), ()])
+def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, warehouse, by):
+    readers = []
+    for code in "abcde":
+        store(frame(spark, SCHEMA, [("202512", code)]), warehouse, by=by)
+        readers.append(read_current(spark, warehouse))
+    assert [row.code for reader in readers for row in reader.collect()] == list("abcde")
 
 
-def test_a_period_from_the_data_cannot_lead_out_of_its_table(spark, warehouse, tmp_path):
+def test_a_period_from_the_data_cannot_lead_out_of_its_table(spark, warehouse):
     # A made-up hostile period.
-    hostile = "x/../../other"
-    warehouse.write(Table("other"), frame(spark, SCHEMA, [("202512", "kept")]))
-    warehouse.write(CODES, frame(spark, SCHEMA, [(hostile, "01")]), periods=[hostile])
-    assert_rows(warehouse.read(Table("other")), [("202512", "kept")])
-    assert_rows(warehouse.read(CODES, [hostile]), [(hostile, "01")])
+    hostile = "x/../../../other"
+    store(frame(spark, SCHEMA, [("202512", "kept")]), f"{warehouse}/other")
+    store(frame(spark, SCHEMA, [(hostile, "01")]), f"{warehouse}/codes", periods=[hostile])
+    assert_rows(read_current(spark, f"{warehouse}/other"), [("202512", "kept")])
+    assert_rows(read_current(spark, f"{warehouse}/codes", [hostile]), [(hostile, "01")])
 
 
 def test_a_failed_write_leaves_the_period_as_it_was(spark, warehouse):
-    warehouse.write(CODES, frame(spark, SCHEMA, [("202512", "01")]))
+    store(frame(spark, SCHEMA, [("202512", "01")]), warehouse)
     with pytest.raises(Exception, match="lost executor"):
-        warehouse.write(CODES, failing(materialize(warehouse.read(CODES))), ["202512"])
-    assert_rows(warehouse.read(CODES), [("202512", "01")])
-
-
-def test_an_upsert_is_repeatable_and_a_failed_change_invisible(spark, tmp_path):
-    snapshots = SnapshotTable(spark, str(tmp_path / "table"), SCHEMA)
-    assert snapshots.read().isEmpty()
-    snapshots.upsert(frame(spark, SCHEMA, [("1", "a"), ("2", "b")]), ["period"])
-    with pytest.raises(Exception, match="lost executor"):
-        snapshots.replace(failing(snapshots.read()))
-    for _ in range(2):
-        snapshots.upsert(frame(spark, SCHEMA, [("2", "c"), ("3", "d")]), ["period"])
-    assert_rows(snapshots.read(), [("1", "a"), ("2", "c"), ("3", "d")])
+        store(read_current(spark, warehouse).withColumn("code", F.raise_error("lost executor").cast("string")), warehouse)
+    assert_rows(read_current(spark, warehouse), [("202512", "01")])
+
+
+@pytest.mark.parametrize("step", ["write_text", "move"])
+def test_a_crash_during_the_commit_leaves_every_old_period_readable(spark, warehouse, monkeypatch, step):
+    old, new = [("202511", "old"), ("202512", "old")], [("202511", "new"), ("202512", "new")]
+    store(frame(spark, SCHEMA, old), warehouse)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FileSystem, step, lambda *_: 1 / 0)
+        store(frame(spark, SCHEMA, new), warehouse)
+    assert_rows(read_current(spark, warehouse), old)
+    store(frame(spark, SCHEMA, new), warehouse)
+    assert_rows(read_current(spark, warehouse), new)
 
 
 def session_like(master: str, settings: dict):

@@ -1,45 +1,50 @@
 """The streaming jobs, with late arrivals, restarts, and batches that fail after they were stored."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import benefit, delivery, instalment, job, place, raw_tables, write_table, zipped
+from tests.building import benefit, delivery, instalment, job, place, table, write_table, zipped
 from tests.comparing import assert_rows
 from tests.four_towns import ALFA, BETA, GAMA, TABLES
-from townledger.plans.summaries import dimension
-from townledger.streaming.benefits import UNALLOCATED, BenefitAllocationStream, BenefitDeliveryStream
-from townledger.streaming.payroll import PayrollStream
-from townledger.streaming.welfare import WelfareRestatementStream
+from townledger.filesystem import FileSystem
+from townledger.records.places import flatten_places
+from townledger.storage import read_current
+from townledger.streaming import totals
 
 
 class Feed:
-    """Delivers files to a job that is created anew for every run, as after a restart."""
+    """Delivers files to a job that is started anew for every delivery, as after a restart."""
 
-    def __init__(self, folder: Path, new_job):
-        self.inbox = folder / "inbox"
+    def __init__(self, spark, folder: Path, source: str, start_job):
+        self.spark, self.source, self.inbox, self.state = spark, source, folder / "inbox", folder / "state"
         self.inbox.mkdir()
-        self.new_job = lambda: new_job(str(folder / "state"))
+        self.start = partial(start_job, spark, str(self.inbox), str(self.state), files_per_batch=1)
+        self.periods_written = set()
 
     def deliver(self, *files: list[dict], crash_first: bool = False):
         for rows in files:
-            write_table(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet", self.new_job().source, rows)
+            write_table(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet", self.source, rows)
+        before = set(self.state.glob("*/version=*/*=*"))
         if crash_first:
             self._crash_after_storing()
-        return self.new_job().run(str(self.inbox), files_per_batch=1)
+        self.start().awaitTermination()
+        self.periods_written = {path.name.partition("=")[2] for path in set(self.state.glob("*/version=*/*=*")) - before}
+        return read_current(self.spark, f"{self.state}/totals")
 
     def _crash_after_storing(self) -> None:
-        doomed = self.new_job()
-        store = doomed.totals.replace
+        commit = FileSystem.move
 
-        def store_and_crash(rows):
-            store(rows)
-            raise OSError("power cut")
+        def commit_and_crash(files, source, target):
+            commit(files, source, target)
+            if "/totals/" in target:
+                raise OSError("power cut")
 
-        doomed.totals.replace = store_and_crash
-        with pytest.raises(StreamingQueryException, match="power cut"):
-            doomed.run(str(self.inbox), files_per_batch=1)
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+            patch.setattr(FileSystem, "move", commit_and_crash)
+            self.start().awaitTermination()
 
 
 def archive(*types: str) -> bytes:
@@ -47,49 +52,58 @@ def archive(*types: str) -> bytes:
 
 
 def test_payroll_adds_up_over_files(spark, tmp_path):
-    places = dimension(raw_tables(spark, places=TABLES["places"]))
-    feed = Feed(tmp_path, lambda folder: PayrollStream(spark, folder, places))
-    feed.deliver(TABLES["job_records"][::2])
-    totals = feed.deliver(TABLES["job_records"][1::2], [job("110002", "2062", None, "9")], crash_first=True)
+    dimension = flatten_places(table(spark, "places", TABLES["places"]))
+    feed = Feed(spark, tmp_path, "job_records", partial(totals.stream_payroll, dimension=dimension))
+    feed.deliver([*TABLES["job_records"][::2], job("110001", "2062", "7", year="2024")])
+    stored = feed.deliver(TABLES["job_records"][1::2], [job("110002", "2062", None, "9")], crash_first=True)
+    assert feed.periods_written == {"2025"}
     assert_rows(
-        totals.selectExpr("cod_ibge", "setor", "n", "double(massa)", "medio"),
+        stored.withColumn("massa", stored.massa.cast("double")),
         [
-            (ALFA, "privado", 2, 2500.0, 2000.0),
-            (ALFA, "publico", 3, 4500.0, 3000.0),
-            (BETA, "privado", 1, 0.0, None),
-            (BETA, "publico", 1, 1062.6, 1062.6),
-            (GAMA, "privado", 2, 91080.01, 45540.0),
+            ("2024", ALFA, "privado", 1, 7.0, None),
+            ("2025", ALFA, "privado", 2, 2500.0, 2000.0),
+            ("2025", ALFA, "publico", 3, 4500.0, 3000.0),
+            ("2025", BETA, "privado", 1, 0.0, None),
+            ("2025", BETA, "publico", 1, 1062.6, 1062.6),
+            ("2025", GAMA, "privado", 2, 91080.01, 45540.0),
         ],
     )
 
 
-def test_a_late_label_moves_earlier_records(spark, tmp_path):
-    raw = raw_tables(spark, places=[place("1", "Santa Maria da Serra"), place("2", "Santa Maria do Sul")])
-    feed = Feed(tmp_path, lambda folder: BenefitAllocationStream(spark, folder, dimension(raw), raw["place_aliases"]))
+def test_a_late_label_moves_earlier_records_of_its_month_only(spark, tmp_path):
+    dimension = flatten_places(table(spark, "places", [place("1", "Santa Maria da Serra"), place("2", "Santa Maria do Sul")]))
+    start = partial(totals.stream_benefit_allocation, dimension=dimension, aliases=table(spark, "place_aliases", []))
+    feed = Feed(spark, tmp_path, "benefits", start)
+    november = ("202511", totals.UNALLOCATED, 1)
 
-    def after(code: str, **options):
-        return feed.deliver([benefit(f"{code}-Ro-Santa Maria")] * int(code), **options).select("cod_ibge", "qtde")
+    def after(code: str, *more: dict, **options):
+        return feed.deliver([benefit(f"{code}-Ro-Santa Maria")] * int(code) + list(more), **options).drop("valor")
 
-    assert_rows(after("00002"), [(UNALLOCATED, 2)])
-    assert_rows(after("00001", crash_first=True), [("1", 1), ("2", 2)])
-    assert_rows(after("00003"), [(UNALLOCATED, 6)])
+    assert_rows(after("00002", benefit(None, period="202511")), [november, ("202512", totals.UNALLOCATED, 2)])
+    assert_rows(after("00001", crash_first=True), [november, ("202512", "1", 1), ("202512", "2", 2)])
+    assert_rows(after("00003"), [november, ("202512", totals.UNALLOCATED, 6)])
+    assert feed.periods_written == {"202512"}
 
 
 def test_a_republished_file_withdraws_the_earlier_one(spark, tmp_path):
-    feed = Feed(tmp_path, lambda folder: BenefitDeliveryStream(spark, folder))
-    first = feed.deliver([delivery(2, archive("41", "87")), delivery(3, archive("41"), name="b.zip")])
-    assert_rows(first.drop("period"), [("41", 2, 2, 20), ("87", 1, 1, 10)])
-    useless = [delivery(5, archive()), delivery(6, b"error"), delivery(7, archive("99"), declared_bytes=1)]
-    totals = feed.deliver(
-        [delivery(4, archive("41", "41", ""))], [delivery(1, archive("01")), *useless], crash_first=True
+    feed = Feed(spark, tmp_path, "landed_files", totals.stream_benefit_deliveries)
+    first = feed.deliver(
+        [delivery(2, archive("41", "87")), delivery(3, archive("41"), name="b.zip"), delivery(8, archive("07"), period="202511")]
     )
-    assert_rows(totals.drop("period"), [("41", 2, 3, 30), ("", 1, 1, 10)])
+    assert_rows(first.drop("period"), [("41", 2, 2, 20), ("87", 1, 1, 10), ("07", 1, 1, 10)])
+    useless = [delivery(5, archive()), delivery(6, b"error"), delivery(7, archive("99"), declared_bytes=1)]
+    stored = feed.deliver([delivery(4, archive("41", "41", ""))], [delivery(1, archive("01")), *useless], crash_first=True)
+    assert_rows(stored.drop("period"), [("41", 2, 3, 30), ("", 1, 1, 10), ("07", 1, 1, 10)])
+    assert feed.periods_written == {"202512"}
 
 
-def test_arrears_restate_their_month(spark, tmp_path):
-    feed = Feed(tmp_path, lambda folder: WelfareRestatementStream(spark, folder))
+def test_arrears_restate_their_month_and_no_other(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "instalments", totals.stream_welfare_restatement)
+    december = ("202512", 1, 0, 600, 0, "202512")
     arrears = [instalment("0001", "ALFA", nis, due="202510") for nis in ("A", "A", "B", " ")]
-    assert_rows(feed.deliver(arrears).drop("uf", "siafi"), [("202510", 2, 2, 2400, 2400, "202512")])
-    on_time = [instalment("0001", "ALFA", "A", period="202510"), instalment("0001", "ALFA", "C", due="000000")]
-    assert_rows(feed.deliver(on_time, crash_first=True).drop("uf", "siafi"), [("202510", 2, 1, 3000, 2400, "202512")])
-    assert_rows(feed.new_job().quarantined().select("nis"), [("C",)])
+    first = feed.deliver([*arrears, instalment("0001", "ALFA", "A"), instalment("0001", "ALFA", "C", due="000000")])
+    assert_rows(first.drop("uf", "siafi"), [("202510", 2, 2, 2400, 2400, "202512"), december])
+    restated = feed.deliver([instalment("0001", "ALFA", "A", period="202510")], crash_first=True)
+    assert_rows(restated.drop("uf", "siafi"), [("202510", 2, 1, 3000, 2400, "202512"), december])
+    assert feed.periods_written == {"202510"}
+    assert_rows(read_current(spark, f"{feed.state}/quarantine").select("nis"), [("C",)])

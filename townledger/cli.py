@@ -7,33 +7,33 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
-
-from townledger import queries
-from townledger.errors import TownLedgerError, UnfitInputError
-from townledger.execution import empty_frame, materialize
-from townledger.operators.mesh import build_mesh
-from townledger.plans import bronze
-from townledger.plans.monthly import STAGES, MonthlyJob
-from townledger.plans.silver import SOURCES
-from townledger.plans.summaries import dimension
-from townledger.session import build_session
-from townledger.sources import boundary_files, plain
-from townledger.sources.deliveries import list_deliveries
-from townledger.sources.tables import SCHEMAS, RawTables
-from townledger.streaming.base import StreamJob
-from townledger.streaming.benefits import BenefitAllocationStream, BenefitDeliveryStream
-from townledger.streaming.payroll import PayrollStream
-from townledger.streaming.welfare import WelfareRestatementStream
-from townledger.warehouse import Warehouse
-
-Command = Callable[[SparkSession, argparse.Namespace], None]
-
-_STREAMS: dict[str, Callable[[RawTables, str], StreamJob]] = {
-    "deliveries": lambda raw, folder: BenefitDeliveryStream(raw.spark, folder),
-    "benefits": lambda raw, folder: BenefitAllocationStream(raw.spark, folder, dimension(raw), raw["place_aliases"]),
-    "welfare": lambda raw, folder: WelfareRestatementStream(raw.spark, folder),
-    "payroll": lambda raw, folder: PayrollStream(raw.spark, folder, dimension(raw)),
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from townledger import schemas
+from townledger.errors import ConfigurationError, TownLedgerError, UnfitInputError
+from townledger.geometry.mesh import convert_geojson
+from townledger.income import monthly
+from townledger.queries import QUERIES
+from townledger.records.places import flatten_places
+from townledger.sources.feeds import READERS
+from townledger.sources.ingest import ingest_downloads, ingested_tables
+from townledger.storage import read_current
+from townledger.streaming import totals
+
+# The settings that the jobs are tuned for.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A monthly run generates more than the default 100 classes, and would compile many of them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -42,44 +42,85 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("townledger").setLevel(logging.INFO)
+
+    builder = SparkSession.builder.appName("townledger").config(map=SETTINGS)
+    spark = (builder.master(args.master) if args.master else builder).getOrCreate()
     try:
-        args.command(SparkSession.getActiveSession() or build_session(args.master), args)
+        args.command(spark, args)
     except (TownLedgerError, PySparkException) as error:
         print(f"stopped: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def read_places_json(spark: SparkSession, path: str) -> DataFrame:
+    """The official list of municipalities, a JSON array, as the raw ``places`` table."""
+    published = (
+        "id string, nome string,"
+        f" microrregiao struct<nome: string, mesorregiao: struct<nome: string, UF: {schemas.STATE_NODE}>>,"
+        " `regiao-imediata` struct<nome: string,"
+        f" `regiao-intermediaria`: struct<nome: string, UF: {schemas.STATE_NODE}>>"
+    )
+    places = spark.read.schema(published).json(path, multiLine=True, mode="FAILFAST")
+    return places.select(F.struct("*").cast(StructType.fromDDL(schemas.PLACES)).alias("place")).select("place.*")
+
+
+def read_headed_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """A UTF-8 comma CSV, such as the alias list or a summary sheet, as a raw table. Columns go by name."""
+    rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    schema = StructType.fromDDL(layout)
+    if missing := [name for name in schema.names if name not in rows.columns]:
+        raise UnfitInputError(f"{path} lacks the columns {', '.join(missing)}; it has {', '.join(rows.columns)}")
+    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+
+
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> monthly.Inputs:
+    """Each raw table from its own option, else from the ingested files, else from the data folder, else empty."""
+    tables = ingested_tables(spark, args.warehouse) if args.ingested else {}
+    if args.places:
+        tables["places"] = read_places_json(spark, args.places)
+    elif not args.data:
+        raise ConfigurationError("give the list of places, with --places or --data")
+    for name in ("place_aliases", "control_totals"):
+        if path := getattr(args, name):
+            tables[name] = read_headed_csv(spark, path, schemas.BY_TABLE[name])
+    for name in monthly.Inputs._fields - tables.keys():
+        if args.data:
+            tables[name] = spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{args.data}/{name}.parquet")
+        else:
+            tables[name] = spark.createDataFrame([], schemas.BY_TABLE[name]).limit(0)
+    return monthly.Inputs(**tables)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a copy of the published files and read them into tables of records."""
-    deliveries = list_deliveries(spark, args.inbox)
-    if args.period:
-        deliveries = bronze.needed_for(deliveries, args.period)
-    bronze.ingest(deliveries, Warehouse(spark, args.warehouse), args.feeds, args.force)
+    """Keep a copy of the published files and read the new ones into tables of records."""
+    ingest_downloads(spark, args.inbox, args.warehouse, args.period, args.feeds, args.force)
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the chosen sources of one period; the next run publishes it again."""
-    _monthly_job(spark, args).refresh(args.period, args.year, args.sources, args.skip_jobs, strict=not args.lenient)
+    inputs = _inputs(spark, args)
+    monthly.refresh_sources(inputs, args.warehouse, args.period, args.year, args.sources, args.skip_jobs, not args.lenient)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take one period from records to published files, going on from its last finished stage."""
-    if not _monthly_job(spark, args).run(args.period, args.year, args.until, args.rebuild):
+    if not monthly.run_month(_inputs(spark, args), args.warehouse, args.period, args.year, args.until, args.rebuild):
         raise UnfitInputError(f"{args.period} does not pass the ingest gate")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every period that is not published yet, in order."""
-    job = _monthly_job(spark, args)
-    job.status(refused=job.backfill(args.limit)).orderBy("period").show(args.rows, truncate=False)
+    monthly.backfill(_inputs(spark, args), args.warehouse, args.limit).orderBy("period").show(args.rows, truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer one of the ready-made questions."""
-    query = queries.by_name()[args.name]
-    options = {"output_dir": args.warehouse} if "output_dir" in inspect.signature(query).parameters else {}
-    result = query(spark, args.data, **options)
+    """Answer one of the ready-made questions, from raw tables or from a published warehouse."""
+    query = QUERIES[args.name]
+    options = {"warehouse": args.warehouse} if "warehouse" in inspect.signature(query).parameters else {}
+    if not (args.data or options.get("warehouse")):
+        raise ConfigurationError(f"{args.name} needs --data")
+    result = query(spark, args.data or args.warehouse, **options)
     if args.output:
         result.write.format(args.format).option("header", True).save(args.output)
     else:
@@ -88,26 +129,26 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep totals current as Parquet files arrive."""
-    job = _STREAMS[args.name](RawTables(spark, args.data), args.state)
-    job.run(args.inbox, args.files_per_batch, args.interval).show(args.rows, truncate=False)
+    trigger = {"processingTime": args.interval} if args.interval else totals.UNTIL_CAUGHT_UP
+    options = {"inbox": args.inbox, "folder": args.state, "files_per_batch": args.files_per_batch, "trigger": trigger}
+    if args.name == "deliveries":
+        query = totals.stream_benefit_deliveries(spark, **options)
+    elif args.name == "welfare":
+        query = totals.stream_welfare_restatement(spark, **options)
+    else:
+        dimension = flatten_places(spark.read.schema(schemas.PLACES).parquet(f"{args.data}/places.parquet"))
+        if args.name == "payroll":
+            query = totals.stream_payroll(spark, dimension=dimension, **options)
+        else:
+            aliases = spark.read.schema(schemas.PLACE_ALIASES).parquet(f"{args.data}/place_aliases.parquet")
+            query = totals.stream_benefit_allocation(spark, dimension=dimension, aliases=aliases, **options)
+    query.awaitTermination()
+    read_current(spark, f"{args.state}/totals").show(args.rows, truncate=False)
 
 
 def _mesh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn GeoJSON boundaries into compact TopoJSON."""
-    rings = boundary_files.read_geojson(spark, args.geojson, args.code_property)
-    boundary_files.write_topojson(build_mesh(materialize(rings)), args.output)
-
-
-def _monthly_job(spark: SparkSession, args: argparse.Namespace) -> MonthlyJob:
-    warehouse = Warehouse(spark, args.warehouse)
-    given = {"places": plain.read_places_json(spark, args.places)} if args.places else {}
-    for table in ("place_aliases", "control_totals"):
-        if path := getattr(args, table):
-            given[table] = plain.read_headed_csv(spark, path, table)
-        elif not args.data:
-            given[table] = empty_frame(spark, SCHEMAS[table])
-    raw = RawTables(spark, args.data, given)
-    return MonthlyJob(bronze.with_ingested_records(raw, warehouse) if args.ingested else raw, warehouse)
+    """Turn GeoJSON boundaries into compact TopoJSON, and list the files and features that had to be left out."""
+    convert_geojson(spark, args.geojson, args.output, args.code_property).show(args.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=40, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True)
 
-    def add(command: Command, *parents: argparse.ArgumentParser, epilog: str | None = None) -> argparse.ArgumentParser:
+    def add(command: Callable, *parents: argparse.ArgumentParser, epilog: str | None = None) -> argparse.ArgumentParser:
         options = commands.add_parser(
             command.__name__.removeprefix("_"),
             help=command.__doc__,
@@ -145,35 +186,35 @@ def _parser() -> argparse.ArgumentParser:
     options = add(_ingest, stored)
     options.add_argument("--inbox", required=True, help="a folder of <feed>/<period>/<file>")
     options.add_argument("--period", help="take only this month's files and its year's, leaving the rest as stored")
-    options.add_argument("--feeds", nargs="+", choices=bronze.FEEDS, default=list(bronze.FEEDS))
-    options.add_argument("--force", action="store_true", help="replace the copies that are already held")
+    options.add_argument("--feeds", nargs="+", choices=READERS, default=list(READERS))
+    options.add_argument("--force", action="store_true", help="let a new download replace a held copy of the same size")
 
     options = add(_silver, month)
-    options.add_argument("--sources", nargs="+", choices=SOURCES, default=SOURCES)
+    options.add_argument("--sources", nargs="+", choices=monthly.SOURCES, default=monthly.SOURCES)
     options.add_argument("--skip-jobs", action="store_true", help="leave out the employment register")
     options.add_argument("--lenient", action="store_true", help="go on despite unreadable or missing input")
 
     options = add(_run, month)
-    options.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to run")
+    options.add_argument("--until", choices=monthly.STAGES, default=monthly.STAGES[-1], help="the last stage to run")
     options.add_argument("--rebuild", action="store_true", help="redo the finished stages too")
 
     options = add(_backfill, inputs)
     options.add_argument("--limit", type=int, help="stop after publishing this many periods")
 
-    summaries = (f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in queries.by_name().items())
+    summaries = (f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
     options = add(_query, epilog="queries:\n" + "\n".join(summaries))
-    options.add_argument("name", choices=queries.by_name(), metavar="name")
-    options.add_argument("--data", required=True, help="the folder of raw Parquet tables")
-    options.add_argument("--warehouse", help="where the query stores its tables, if it stores any")
+    options.add_argument("name", choices=QUERIES, metavar="name")
+    options.add_argument("--data", help="the folder of raw Parquet tables; a published panel spares the record tables")
+    options.add_argument("--warehouse", help="where the query finds the published panel, and stores its own tables")
     options.add_argument("--output", help="a new folder for the result; without it, the first rows are printed")
     options.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
     options = add(_stream)
-    options.add_argument("name", choices=_STREAMS)
+    options.add_argument("name", choices=("deliveries", "benefits", "welfare", "payroll"))
     options.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     options.add_argument("--state", required=True, help="the job's own folder, for its checkpoint and totals")
     options.add_argument("--data", help="the folder that holds the places and aliases, if the job needs them")
-    options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--files-per-batch", type=int, default=totals.FILES_PER_BATCH)
     options.add_argument("--interval", help="such as '5 minutes'; without it, the job stops when it has caught up")
 
     options = add(_mesh)

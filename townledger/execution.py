@@ -1,5 +1,6 @@
 """How jobs keep intermediate results, size their broadcasts and overlap independent work."""
 
+import atexit
 import re
 import tempfile
 import threading
@@ -29,7 +30,7 @@ _checkpoint_setup = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may do without the setting; it gets a temporary folder.
+    Only a single-machine session may do without the setting. It gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
@@ -38,7 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
         if folder is None:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="townledger-")
+            temporary = tempfile.TemporaryDirectory(prefix="townledger-", ignore_cleanup_errors=True)
+            atexit.register(temporary.cleanup)
+            folder = temporary.name
         if in_use is None or urlsplit(folder).path.rstrip("/") not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -49,11 +52,6 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/townledger-{uuid.uuid4().hex}"
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that Catalyst knows to be empty and so never starts a task for."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint that outlives the executors that made it."""
     shared_folder(rows.sparkSession)
@@ -68,9 +66,9 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """
     stored = materialize(rows)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = f"octet_length(string(struct(*))) + {_BYTES_PER_FIELD * len(stored.columns)}"
-    [(size,)] = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(stored.columns)
+    [(size,)] = stored.agg(F.sum(row_bytes)).collect()
+    return F.broadcast(stored) if (size or 0) <= limit else stored.hint("merge")
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -1,11 +1,20 @@
 """Listings, renames and small control files, on whatever file system Spark resolves a path to."""
 
-import uuid
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+from townledger.execution import new_run_folder
+
+# Hadoop's URI schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+_QUALIFIED_PATH = re.compile(r"(?s)([a-z0-9]+):(?://([^/]*))?(.*)")
+
 
 class FileSystem:
     """The Hadoop file system that holds ``root``, with the session's configuration and credentials."""
@@ -36,15 +45,6 @@ class FileSystem:
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
-    @contextmanager
-    def scratch_folder(self, parent: str) -> Iterator[str]:
-        """A new, hidden path under ``parent``. Whatever the block leaves there is removed."""
-        folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
-        try:
-            yield folder
-        finally:
-            self._hadoop.delete(self._path(folder), True)
-
     def read_text(self, path: str) -> str | None:
         """The text of a small file; ``None`` if it does not exist."""
         if not self.exists(path):
@@ -61,3 +61,21 @@ class FileSystem:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new shared folder for a job's intermediate files, and remove it again when the block ends."""
+    folder = new_run_folder(spark)
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    try:
+        yield folder
+    finally:
+        files._hadoop.delete(files._path(folder), True)
+
+
+def locate(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for a path with a scheme. Python workers have no Hadoop client."""
+    scheme, authority, path = _QUALIFIED_PATH.fullmatch(qualified_path).groups("")
+    return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")

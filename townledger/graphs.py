@@ -1,37 +1,13 @@
-"""Iterative graph jobs as joins and aggregates. Each pass is checkpointed, and each loop runs until it is done."""
+"""Connected components as joins and aggregates. Each pass is checkpointed, and the loop runs until it is done."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townledger.execution import materialize
 
 
-def follow_to_roots(parents: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Find the ``root`` of each ``node`` of a forest, and the ``hops`` to it.
-
-    ``parents`` has one row per node within each ``scope``, with a null ``parent`` for roots. Every pass makes
-    each node point to its ancestor's ancestor, so a chain of length n takes log2(n) passes.
-    """
-    arrived = F.col("arrived")
-    reach = materialize(
-        parents.select(
-            *scope,
-            "node",
-            F.coalesce("parent", "node").alias("root"),
-            F.col("parent").isNotNull().cast("int").alias("hops"),
-            F.col("parent").isNull().alias("arrived"),
-        )
-    )
-    while not reach.where(~arrived).isEmpty():
-        ahead = reach.withColumnsRenamed({"node": "via", "hops": "more_hops"})
-        travelling = reach.where(~arrived).select(*scope, "node", "hops", F.col("root").alias("via"))
-        jumped = travelling.join(ahead, [*scope, "via"]).withColumn("hops", F.col("hops") + F.col("more_hops"))
-        reach = materialize(reach.where(arrived).unionByName(jumped.drop("via", "more_hops")))
-    return reach.drop("arrived")
-
-
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Label each ``node`` with its ``component``, the lowest node connected to it. That node itself gets no row.
 
@@ -71,21 +47,3 @@ def _only_stars(downward: DataFrame, scope: Sequence[str]) -> bool:
     ends = downward.select(*scope, F.posexplode(F.array("node", "neighbour")).alias("side", "node"))
     degrees = ends.groupBy(*scope, "node").agg(F.count("*").alias("n"), F.bool_or(F.col("side") == 0).alias("is_upper"))
     return degrees.where(F.col("is_upper") & (F.col("n") > 1)).isEmpty()
-
-
-def greedy_matching(pairs: DataFrame, left: list[str], right: list[str], priority: Column) -> DataFrame:
-    """The pairs accepted by going through all in ascending ``priority`` and skipping those with a side taken.
-
-    A pair that comes first for both of its sides is accepted whatever happens elsewhere, so each pass accepts
-    all such pairs at once. ``priority`` must tell apart any two pairs that share a side.
-    """
-    pending = pairs.withColumn("priority", priority)
-    accepted = pending.limit(0)
-    while not pending.isEmpty():
-        winners = pending
-        for side in (left, right):
-            firsts = pending.groupBy(*side).agg(F.min("priority").alias("priority"))
-            winners = winners.join(firsts, [*side, "priority"], "left_semi")
-        accepted = materialize(accepted.unionByName(winners))
-        pending = materialize(pending.join(accepted, left, "left_anti").join(accepted, right, "left_anti"))
-    return accepted.drop("priority")

@@ -1 +1 @@
-"""Getting data in: the raw tables, deliveries of published files, and the files' own formats."""
+"""From published files to tables of records: landing, unpacking, parsing and keeping the tables current."""

@@ -1,23 +1,27 @@
-"""The five feeds' file layouts, each read from deliveries into one table in a single pass.
+"""The five feeds' file layouts, each read from deliveries into one table of text records.
 
 Every row has an ``outcome``: an ``accepted`` record, a ``quarantined`` line (kept whole in ``detail``), or an
 ``unusable`` delivery (with its ``problem``). Nothing is dropped silently but empty lines.
+
+Python only cuts files into blocks. Decoding, splitting and finding each file's columns are Spark expressions, so
+files of any number of layouts are read in one pass.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townledger.execution import lookup_side, materialize
-from townledger.functions import named, rows_of
-from townledger.functions.amounts import whole_number
-from townledger.functions.delimited import LATIN_1, UTF_8, Dialect
-from townledger.functions.periods import year_of
-from townledger.sources.deliveries import describe
-from townledger.sources.tables import BENEFIT_FIELDS, INSTALMENT_FIELDS, REGISTRY_FIELDS
-from townledger.sources.unpack import Cutter, cut_into_blocks, text_blocks, zipped_dbase_blocks, zipped_text_blocks
+from townledger import schemas
+from townledger.columns import CENT, MONEY, locale_cents, point_cents, whole_number
+from townledger.execution import lookup_side, materialize, new_run_folder
+from townledger.filesystem import scratch_folder
+from townledger.records.places import registry_figures
+from townledger.sources.landing import describe, open_delivery
+from townledger.sources.unpack import cut_into_blocks, dbase_blocks, text_blocks, zipped_blocks
+from townledger.storage import new_version, read_current
 
 ACCEPTED, QUARANTINED, UNUSABLE = "accepted", "quarantined", "unusable"
 
@@ -39,161 +43,313 @@ JOB_HEADERS = {
 _POPULATION_FIELDS = ("cod_mun", "ano", "sexo", "idade", "pop")
 _DELETED_RECORD = "*"
 
+# Possessive, so that matching a very long field needs neither backtracking nor stack.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+
+
+class Dialect(NamedTuple):
+    """A field separator, whether double quotes enclose fields or are ordinary characters, and the encoding."""
+
+    separator: str
+    quoted: bool
+    encoding: str = "ISO-8859-1"
+
+
 BENEFIT_DIALECT = Dialect(";", quoted=False)
 INSTALMENT_DIALECT = Dialect(";", quoted=True)
 JOB_DIALECT = Dialect(",", quoted=True)
-REGISTRY_DIALECT = Dialect(",", quoted=False, encoding=UTF_8)
+REGISTRY_DIALECT = Dialect(",", quoted=False, encoding="UTF-8")
+
+
+def decode_text(content: Column, dialect: Dialect) -> Column:
+    """Bytes as text with line feeds for line ends. Invalid UTF-8 becomes the replacement character."""
+    is_utf8 = dialect.encoding == "UTF-8"
+    text = F.make_valid_utf8(content.cast("string")) if is_utf8 else F.decode(content, dialect.encoding)
+    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
+
+
+def first_line(content: Column, dialect: Dialect) -> Column:
+    """The first line of some bytes, without a byte order mark. The rest is not decoded."""
+    line = F.concat(F.substring_index(content.cast("string"), "\n", 1), F.lit("\n"))
+    return F.btrim(decode_text(line.cast("binary"), dialect), F.lit("\N{ZERO WIDTH NO-BREAK SPACE}\n"))
+
+
+def split_fields(line: Column, dialect: Dialect) -> Column:
+    """The fields of a line, however many, unquoted but still padded. Inside quotes, a doubled quote is one quote."""
+    separator = dialect.separator
+    if not dialect.quoted:
+        return F.split(line, separator)
+
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+        undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(undoubled, after)).otherwise(field)
+
+    # Nearly every line has no separator or quote inside a field, and can do without the slow general way.
+    plain = f'(?:"[^"{separator}]*+"|[^"{separator}]*+)'
+    is_plain = line.rlike(rf"\A{plain}(?:{separator}{plain})*+\z")
+    any_field = F.lit(f'{separator}((?:"{_QUOTED_TEXT})?[^{separator}]*+)')
+    general = F.transform(F.regexp_extract_all(F.concat(F.lit(separator), line), any_field), unquoted)
+    return F.when(is_plain, F.split(F.replace(line, F.lit('"')), separator)).otherwise(general)
 
 
-def accepted(records: DataFrame) -> DataFrame:
-    return records.where(F.col("outcome") == ACCEPTED).drop("outcome", "problem", "detail")
+def _split_lines(blocks: DataFrame, dialect: Dialect) -> DataFrame:
+    """Each non-empty ``line`` of the blocks, with its ``line_no`` and its ``fields``."""
+    return (
+        blocks.select("*", F.posexplode(F.split(decode_text(F.col("data"), dialect), "\n")).alias("offset", "line"))
+        .where(F.col("line") != "")
+        .withColumns({"line_no": F.col("first_no") + F.col("offset"), "fields": split_fields(F.col("line"), dialect)})
+    )
 
 
-def set_aside(records: DataFrame) -> DataFrame:
-    """The quarantined lines and unusable deliveries of a feed's table."""
-    return records.where(F.col("outcome") != ACCEPTED).select(
-        "file_id", "period", "member_name", "line_no", "outcome", "problem", "detail"
+def _feed_table(lines: DataFrame, texts: Mapping[str, Column], is_whole: Column, unusable: DataFrame) -> DataFrame:
+    """Accept the whole lines, with their trimmed, non-empty ``texts``; quarantine the others; add the unusable files."""
+    whole = F.col("is_whole")
+    trimmed = lines.withColumns({"is_whole": is_whole, **{field: F.trim(text) for field, text in texts.items()}})
+    records = trimmed.select(
+        "file_id",
+        "period",
+        "member_name",
+        "line_no",
+        F.when(whole, ACCEPTED).otherwise(QUARANTINED).alias("outcome"),
+        F.when(~whole, "field_count").alias("problem"),
+        F.when(~whole, F.col("line")).alias("detail"),
+        *(F.when(whole & (F.col(field) != ""), F.col(field)).alias(field) for field in texts),
     )
+    return records.unionByName(unusable.withColumn("outcome", F.lit(UNUSABLE)), allowMissingColumns=True)
 
 
-def benefit_records(deliveries: DataFrame) -> DataFrame:
-    """Zipped, unquoted benefit files, read by position because their header repeats a name."""
-    return _positional_records(deliveries, "benefits", BENEFIT_DIALECT, BENEFIT_FIELDS)
+def positional_records(deliveries: DataFrame, scratch: str, dialect: Dialect, fields: Sequence[str]) -> DataFrame:
+    """The CSV members of ZIP archives, read by position whatever their header says; the benefits' repeats a name."""
+    blocks, unusable = cut_into_blocks(deliveries, partial(zipped_blocks, suffix=".csv", cutter=text_blocks), scratch)
+    texts = {field: F.get("fields", position) for position, field in enumerate(fields)}
+    return _feed_table(_split_lines(blocks, dialect), texts, F.size("fields") == len(fields), unusable)
 
 
-def instalment_records(deliveries: DataFrame) -> DataFrame:
-    """Zipped, quoted welfare files, read by position."""
-    return _positional_records(deliveries, "instalments", INSTALMENT_DIALECT, INSTALMENT_FIELDS)
+def read_positional_csv(spark: SparkSession, paths: list[str], dialect: Dialect, fields: Sequence[str]) -> DataFrame:
+    """Unpacked records as text, by position. Unlike an archive, a file of any size is split among tasks.
 
+    A line with another number of fields is also kept whole, in ``malformed_line``; do not trust its fields.
+    """
+    return (
+        spark.read.schema(", ".join(f"{name} string" for name in (*fields, "malformed_line")))
+        # Spark notices a wrong number of fields only when it looks at all of them.
+        .option("columnPruning", False)
+        .csv(
+            paths,
+            sep=dialect.separator,
+            encoding=dialect.encoding,
+            quote='"' if dialect.quoted else "",
+            escape='"',
+            header=True,
+            columnNameOfCorruptRecord="malformed_line",
+        )
+    )
 
-def job_records(deliveries: DataFrame) -> DataFrame:
-    """Job files, each read through its own header, so that files of any layout stack. Adds the year, ``ano``."""
-    blocks = _blocks(deliveries, "jobs", text_blocks)
-    return _headed_records(blocks, JOB_DIALECT, JOB_HEADERS).withColumn("ano", year_of("period"))
 
+def _resolve_headers(files: DataFrame, dialect: Dialect, spellings: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Split ``header`` into ``headers``, and add the ``columns`` that hold each field and the ``missing`` fields.
 
-def job_headers(deliveries: DataFrame) -> DataFrame:
-    """The ``headers`` of each complete job delivery, the ``columns`` that hold its fields, and the ``missing`` ones."""
-    files = describe(deliveries).where("feed = 'jobs' AND is_complete")
-    return _resolve(files.select("file_id", F.col("content").alias("header")), JOB_DIALECT, JOB_HEADERS)
+    Case and padding are ignored. The earliest spelling wins, at its last position.
+    """
+    positions = []
+    for field, names in spellings.items():
+        from_end = F.coalesce(*(F.nullifzero(F.array_position("last_first", name)) for name in names))
+        positions.append((F.size("headers") + 1 - from_end).cast("int").alias(field))
+    missing = [F.when(F.col(f"columns.{field}").isNull(), field) for field in spellings]
+    return (
+        files.withColumn("header", first_line(F.col("header"), dialect))
+        .withColumn("headers", F.transform(split_fields(F.col("header"), dialect), lambda name: F.lower(F.trim(name))))
+        .withColumn("last_first", F.reverse("headers"))
+        .withColumn("columns", F.struct(*positions))
+        .withColumn("missing", F.array_compact(F.array(*missing)))
+    )
+
+
+def _headed_records(
+    blocks: DataFrame, unusable: DataFrame, dialect: Dialect, spellings: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Read each file through its own header. One that lacks a field is unusable, and its lines are not read."""
+    resolved = _resolve_headers(blocks, dialect, spellings)
+    lacks_fields = F.size("missing") > 0
+    lacking = (
+        resolved.where(lacks_fields)
+        .select("file_id", "period", F.to_json(F.struct("missing", "headers")).alias("detail"))
+        .distinct()
+        .withColumn("problem", F.lit("missing_fields"))
+    )
+    lines = _split_lines(resolved.where(~lacks_fields).withColumn("width", F.size("headers")), dialect)
+    texts = {field: F.get("fields", F.col(f"columns.{field}") - 1) for field in spellings}
+    is_whole = F.size("fields") == F.col("width")
+    return _feed_table(lines, texts, is_whole, unusable.unionByName(lacking, allowMissingColumns=True))
 
 
-def job_header_positions(headers: DataFrame) -> DataFrame:
-    """``job_headers`` as one row per file and field."""
-    fields = ({"field": F.lit(field), "column_no": f"columns.{field}"} for field in JOB_HEADERS)
-    return headers.select("file_id", rows_of(*fields))
+def job_records(deliveries: DataFrame, scratch: str) -> DataFrame:
+    """Job files, whose headers drift from year to year, stacked with their columns aligned by meaning."""
+    return _headed_records(*cut_into_blocks(deliveries, text_blocks, scratch), JOB_DIALECT, JOB_HEADERS)
 
 
-def registry_records(deliveries: DataFrame) -> DataFrame:
+def registry_records(deliveries: DataFrame, scratch: str) -> DataFrame:
     """Registry extracts. One bad line rejects the whole extract, since a partial one would pass for complete."""
-    blocks = materialize(_blocks(deliveries, "registry", text_blocks))
-    records = _headed_records(blocks, REGISTRY_DIALECT, {field: (field,) for field in REGISTRY_FIELDS.values()})
-    problem = F.col("problem")
-    for required in (REGISTRY_FIELDS["familias"], REGISTRY_FIELDS["pessoas"]):
-        is_unreadable = F.isnotnull(required) & whole_number(required).isNull()
-        problem = F.coalesce(problem, F.when(is_unreadable, "unreadable_count"))
-    delivery = ["file_id", "period"]
-    flawed = (
-        records.withColumn("problem", problem)
-        .where("problem IS NOT NULL")
-        .groupBy(*delivery)
-        .agg(*named(first="min(struct(line_no, problem, detail))"))
-        .select(*delivery, "first.*")
+    blocks, unusable = cut_into_blocks(deliveries, text_blocks, scratch)
+    spellings = {field: (field,) for field in schemas.REGISTRY_FIELDS.values()}
+    records = _headed_records(blocks, unusable, REGISTRY_DIALECT, spellings)
+
+    counts = [F.col(schemas.REGISTRY_FIELDS[required]) for required in ("familias", "pessoas")]
+    unreadable = [F.when(count.isNotNull() & whole_number(count).isNull(), "unreadable_count") for count in counts]
+    problem = F.coalesce("problem", *unreadable)
+    first_flaws = records.groupBy("file_id", "period").agg(
+        F.count("*").alias("n_rows"),
+        F.min(F.when(problem.isNotNull(), F.struct("line_no", problem.alias("problem"), "detail"))).alias("flaw"),
     )
-    empty = (
-        blocks.groupBy(*delivery)
-        .agg(F.bool_or(REGISTRY_DIALECT.text("data").rlike(r"[^\n]")).alias("has_lines"))
-        .where("NOT has_lines")
-        .select(*delivery, F.lit("empty").alias("problem"))
+    rejected = materialize(
+        blocks.select("file_id", "period")
+        .distinct()
+        .join(first_flaws, ["file_id", "period"], "full")
+        .where(F.col("n_rows").isNull() | F.col("flaw").isNotNull())
+        .select("file_id", "period", F.lit(UNUSABLE).alias("outcome"), "flaw.*")
+        .fillna("empty", "problem")
     )
-    rejected = materialize(flawed.unionByName(empty, allowMissingColumns=True)).withColumn("outcome", F.lit(UNUSABLE))
-    whole = records.join(lookup_side(rejected.select("file_id")), "file_id", "left_anti")
-    return whole.unionByName(rejected, allowMissingColumns=True)
+    sound = records.join(lookup_side(rejected.select("file_id")), "file_id", "left_anti")
+    return sound.unionByName(rejected, allowMissingColumns=True)
 
 
-def population_records(deliveries: DataFrame) -> DataFrame:
-    """Zipped dBASE population tables; ``line_no`` is the record's number.
+def population_records(deliveries: DataFrame, scratch: str) -> DataFrame:
+    """The first dBASE table of each ZIP archive, without its deleted records; ``line_no`` is the record's number."""
+    table_cutter = partial(dbase_blocks, fields=_POPULATION_FIELDS)
+    cutter = partial(zipped_blocks, suffix=".dbf", cutter=table_cutter, only_first=True)
+    blocks, unusable = cut_into_blocks(deliveries, cutter, scratch)
 
-    ``year`` is the record's own if that is one, and otherwise the delivery's.
-    """
     spans = ", ".join(f"{field}: array<int>" for field in _POPULATION_FIELDS)
-    blocks = _blocks(deliveries, "population", partial(zipped_dbase_blocks, fields=_POPULATION_FIELDS)).withColumn(
-        "layout", F.from_json(F.col("header").cast("string"), f"record_length int, fields struct<{spans}>")
+    one_record = F.format_string("(?s).{%d}", "layout.record_length")
+    records = (
+        blocks.withColumn("layout", F.from_json(F.col("header").cast("string"), f"record_length int, fields struct<{spans}>"))
+        .select("*", F.posexplode(F.regexp_extract_all(F.decode("data", "ISO-8859-1"), one_record, 0)).alias("offset", "line"))
+        .where(~F.col("line").startswith(_DELETED_RECORD))
+        .withColumn("line_no", F.col("first_no") + F.col("offset"))
     )
-    one_record = F.format_string("(?s).{%d}", F.coalesce("layout.record_length", F.lit(1)))
-    records = _numbered(blocks, F.regexp_extract_all(F.decode("data", LATIN_1), one_record, 0))
-    live = records.where(F.isnotnull("problem") | ~F.col("line").startswith(_DELETED_RECORD))
-    texts = {
-        field: F.expr(f"trim(substring(line, layout.fields.{field}[0], layout.fields.{field}[1]))")
-        for field in _POPULATION_FIELDS
-    }
-    numbers = {field: whole_number(field, max_digits=9).cast("int") for field in ("idade", "pop")}
-    year = F.when(F.col("ano").rlike(r"\A[0-9]{4}\z"), F.col("ano")).otherwise(year_of("period"))
-    return _with_outcome(live, texts, is_whole=F.lit(True)).withColumns({**numbers, "year": year})
-
-
-def _blocks(deliveries: DataFrame, feed: str, cutter: Cutter) -> DataFrame:
-    blocks = cut_into_blocks(deliveries.where(F.col("feed") == feed), cutter)
-    return blocks.withColumn("detail", F.lit(None).cast("string"))
-
-
-def _positional_records(deliveries: DataFrame, feed: str, dialect: Dialect, fields: Sequence[str]) -> DataFrame:
-    lines = _lines(_blocks(deliveries, feed, zipped_text_blocks), dialect)
-    values = {field: F.trim(F.get("fields", position)) for position, field in enumerate(fields)}
-    return _with_outcome(lines, values, is_whole=F.size("fields") == len(fields))
-
-
-def _headed_records(blocks: DataFrame, dialect: Dialect, spellings: Mapping[str, Sequence[str]]) -> DataFrame:
-    lacks_fields = F.isnull("problem") & (F.size("missing") > 0)
-    # A file that lacks a field is reported once, by its first block, and its lines are not read.
-    resolved = _resolve(blocks, dialect, spellings).withColumns(
-        {
-            "detail": F.when(lacks_fields, F.to_json(F.struct("missing", "headers"))),
-            "data": F.when(~lacks_fields, F.col("data")),
-            "problem": F.when(lacks_fields & (F.col("first_no") == 2), "missing_fields").otherwise(F.col("problem")),
-        }
-    )
-    values = {field: F.expr(f"trim(get(fields, columns.{field} - 1))") for field in spellings}
-    lines = _lines(resolved.withColumn("width", F.size("headers")), dialect)
-    return _with_outcome(lines, values, is_whole=F.size("fields") == F.col("width"))
+    layout = F.col("layout.fields")
+    texts = {field: F.substring("line", layout[field][0], layout[field][1]) for field in _POPULATION_FIELDS}
+    numbers = {field: whole_number(F.col(field), max_digits=9).cast("int") for field in ("idade", "pop")}
+    return _feed_table(records, texts, F.lit(True), unusable).withColumns(numbers)
+
+
+# Each reader takes the deliveries of its feed and a new scratch folder.
+READERS = {
+    "benefits": partial(positional_records, dialect=BENEFIT_DIALECT, fields=schemas.BENEFIT_FIELDS),
+    "instalments": partial(positional_records, dialect=INSTALMENT_DIALECT, fields=schemas.INSTALMENT_FIELDS),
+    "jobs": job_records,
+    "registry": registry_records,
+    "population": population_records,
+}
 
 
-def _resolve(files: DataFrame, dialect: Dialect, spellings: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Find each field in ``header``, ignoring case and padding. The earliest spelling wins, at its last position."""
+def read_benefit_archives(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The records of all zipped benefit files, with malformed lines and unusable deliveries set aside."""
+    deliveries = spark.read.schema(schemas.DELIVERIES).parquet(f"{data_dir}/landed_files.parquet")
+    archives = deliveries.where(F.col("feed") == "benefits")
+
+    table = f"{warehouse or new_run_folder(spark)}/delivered/benefits"
+    with scratch_folder(spark) as scratch:
+        records = positional_records(archives, f"{scratch}/blocks", BENEFIT_DIALECT, schemas.BENEFIT_FIELDS)
+        with new_version(records, table) as folder:
+            records.write.partitionBy("period", "outcome").parquet(folder)
+
+    amount = (locale_cents(F.col("vl_liquido")) * CENT).cast(MONEY).alias("valor")
+    fields = ["banco", "mun_pagto", "mun_resid", amount, "especie_cod", "especie_nome"]
+    accepted = read_current(spark, table).where(F.col("outcome") == ACCEPTED)
+    return accepted.select("file_id", "member_name", "line_no", "period", *fields)
 
-    def position(names: Sequence[str]) -> Column:
-        from_end = F.coalesce(*(F.nullifzero(F.array_position("last_first", name)) for name in names))
-        return (F.size("headers") + 1 - from_end).cast("int")
 
-    missing = (F.when(F.isnull(f"columns.{field}"), field) for field in spellings)
+def read_instalment_archives(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The records of all zipped welfare files, with malformed lines and unusable deliveries set aside."""
+    deliveries = spark.read.schema(schemas.DELIVERIES).parquet(f"{data_dir}/landed_files.parquet")
+    archives = deliveries.where(F.col("feed") == "instalments")
+
+    table = f"{warehouse or new_run_folder(spark)}/delivered/instalments"
+    with scratch_folder(spark) as scratch:
+        records = positional_records(archives, f"{scratch}/blocks", INSTALMENT_DIALECT, schemas.INSTALMENT_FIELDS)
+        with new_version(records, table) as folder:
+            records.write.partitionBy("period", "outcome").parquet(folder)
+
     return (
-        files.withColumn("header", dialect.header("header"))
-        .withColumn("headers", F.transform(dialect.fields("header"), lambda name: F.lower(F.trim(name))))
-        .withColumn("last_first", F.reverse("headers"))
-        .withColumn("columns", F.struct(*named(**{field: position(names) for field, names in spellings.items()})))
-        .withColumn("missing", F.array_compact(F.array(*missing)))
-        .drop("header", "last_first")
+        read_current(spark, table)
+        .where(F.col("outcome") == ACCEPTED)
+        .select("file_id", "member_name", "line_no", *schemas.INSTALMENT_FIELDS)
+        .withColumn("valor", (locale_cents(F.col("valor")) * CENT).cast(MONEY))
     )
 
 
-def _numbered(blocks: DataFrame, lines: Column) -> DataFrame:
-    exploded = blocks.select("*", F.posexplode_outer(lines).alias("offset", "line"))
-    return exploded.withColumn("line_no", F.expr("first_no + offset"))
+def job_headers(deliveries: DataFrame) -> DataFrame:
+    """The ``headers`` of each complete job file, the ``columns`` that hold its fields, and the ``missing`` ones."""
+
+    @F.udf("binary", useArrow=True)
+    def read_header(path: str) -> bytes:
+        with open_delivery(None, path) as stream:
+            return stream.readline()
+
+    header = F.col("content") if "content" in deliveries.columns else read_header("path")
+    files = describe(deliveries).where((F.col("feed") == "jobs") & F.col("is_complete")).withColumn("header", header)
+    return _resolve_headers(files, JOB_DIALECT, JOB_HEADERS).select("file_id", "headers", "columns", "missing")
 
 
-def _lines(blocks: DataFrame, dialect: Dialect) -> DataFrame:
-    lines = _numbered(blocks, F.split(dialect.text("data"), "\n")).where("problem IS NOT NULL OR line != ''")
-    return lines.withColumn("fields", dialect.fields("line"))
+def resolve_job_headers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Where each job file keeps the six needed fields. Files that lack one are reported with the headers they have."""
+    files = materialize(job_headers(spark.read.schema(schemas.DELIVERIES).parquet(f"{data_dir}/landed_files.parquet")))
 
+    unresolved = files.where(F.size("missing") > 0).select("file_id", "missing", "headers")
+    with new_version(unresolved, f"{warehouse or new_run_folder(spark)}/reports/unresolved_job_headers") as folder:
+        unresolved.write.parquet(folder)
+    return files.select("file_id", "columns.*").unpivot("file_id", list(JOB_HEADERS), "field", "column_no")
 
-def _with_outcome(lines: DataFrame, texts: Mapping[str, Column], is_whole: Column) -> DataFrame:
-    """The feed's table: an accepted line's fields are the non-empty ``texts``."""
-    outcome = F.when(F.isnotnull("problem"), UNUSABLE).when(is_whole, ACCEPTED).otherwise(QUARANTINED)
-    return lines.withColumns({"outcome": outcome, **texts}).select(
-        *("file_id", "period", "member_name", "line_no", "outcome"),
-        *named(
-            problem=f"if(outcome = '{QUARANTINED}', 'field_count', problem)",
-            detail=f"if(outcome = '{QUARANTINED}', line, detail)",
-            **{field: f"if(outcome = '{ACCEPTED}' AND {field} != '', {field}, NULL)" for field in texts},
-        ),
+
+def read_job_shards(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """All job files stacked into one table, their columns aligned by meaning and not by position."""
+    deliveries = spark.read.schema(schemas.DELIVERIES).parquet(f"{data_dir}/landed_files.parquet")
+    shards = deliveries.where(F.col("feed") == "jobs")
+
+    table = f"{warehouse or new_run_folder(spark)}/delivered/jobs"
+    with scratch_folder(spark) as scratch:
+        records = job_records(shards, f"{scratch}/blocks").withColumn("ano", F.substring("period", 1, 4))
+        with new_version(records, table) as folder:
+            records.write.partitionBy("ano", "outcome").parquet(folder)
+
+    return (
+        read_current(spark, table)
+        .where(F.col("outcome") == ACCEPTED)
+        .select("file_id", "line_no", "ano", *schemas.JOB_FIELDS)
+        .withColumns({pay: (point_cents(F.col(pay)) * CENT).cast(MONEY) for pay in ("remun_dez", "remun_med")})
     )
+
+
+def read_population_dbf(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The records of all zipped dBASE population tables, but for those marked deleted.
+
+    They are stored under their delivery's year, so a stray record can never replace another year's population.
+    """
+    deliveries = spark.read.schema(schemas.DELIVERIES).parquet(f"{data_dir}/landed_files.parquet")
+    archives = deliveries.where(F.col("feed") == "population")
+
+    table = f"{warehouse or new_run_folder(spark)}/delivered/population"
+    with scratch_folder(spark) as scratch:
+        records = population_records(archives, f"{scratch}/blocks").withColumn("year", F.substring("period", 1, 4))
+        with new_version(records, table) as folder:
+            records.write.partitionBy("year", "outcome").parquet(folder)
+
+    accepted = read_current(spark, table).where(F.col("outcome") == ACCEPTED)
+    return accepted.select("file_id", F.col("line_no").alias("record_no"), *_POPULATION_FIELDS)
+
+
+def read_registry_extracts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The rows of the registry extracts whose required counts are all readable."""
+    deliveries = spark.read.schema(schemas.DELIVERIES).parquet(f"{data_dir}/landed_files.parquet")
+    extracts = deliveries.where(F.col("feed") == "registry")
+
+    table = f"{warehouse or new_run_folder(spark)}/delivered/registry"
+    with scratch_folder(spark) as scratch:
+        records = registry_records(extracts, f"{scratch}/blocks")
+        with new_version(records, table) as folder:
+            records.write.partitionBy("period", "outcome").parquet(folder)
+
+    accepted = read_current(spark, table).where(F.col("outcome") == ACCEPTED)
+    return accepted.select("file_id", "line_no", "period", "codigo_ibge", *registry_figures())

@@ -1,102 +1,145 @@
-"""Keeping a faithful copy of every published file, so that a month can be rebuilt after the agency republishes."""
+"""Keeping a faithful copy of every published file, so that a month can be rebuilt after the agency republishes.
+
+A delivery has ``file_id, feed, competencia, file_name, landed_at, declared_bytes`` and either its bytes, in
+``content``, or a ``path`` and ``n_bytes``. Files given by path are streamed and may have any size.
+
+One log holds the deliveries of all runs and says which copy of each file is held. A copy is written once, under a
+name that starts with its ``file_id``, and never changes. The log is committed after the copies, so a run that stops
+half-way leaves the earlier ones held.
+"""
 
 import hashlib
+import io
 import shutil
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from townledger.execution import lookup_side, materialize
-from townledger.functions import named
-from townledger.sources.deliveries import describe, locate, open_delivery
+from townledger import schemas
+from townledger.execution import lookup_side, materialize, new_run_folder
+from townledger.filesystem import FileSystem, locate
+from townledger.storage import new_version, read_current
+
+FILE = ["feed", "period", "file_name"]
+TAKEN = ("stored", "replaced")
+
+LOG_SCHEMA = (
+    "file_id bigint, feed string, period string, file_name string, n_bytes bigint, outcome string, is_held boolean,"
+    " landed_at timestamp_ntz, copy string"
+)
+
+_LONGEST_NAME = 160
+
+
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under ``<folder>/<feed>/<period>/`` as deliveries. Only the listing is read."""
+    parts = F.split("path", "/")
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(folder)
+        .select(
+            F.xxhash64("path", "modificationTime", "length").bitwiseAND(2**63 - 1).alias("file_id"),
+            F.element_at(parts, -3).alias("feed"),
+            F.element_at(parts, -2).alias("competencia"),
+            F.element_at(parts, -1).alias("file_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+            F.col("length").alias("declared_bytes"),
+            F.col("length").alias("n_bytes"),
+            "path",
+        )
+    )
 
-_FILE = ["feed", "period", "file_name"]
-_ARRIVAL = "struct(landed_at, file_id)"
-_LONGEST_NAME = 200
 
+def describe(deliveries: DataFrame) -> DataFrame:
+    """Bring deliveries of either kind to one shape, with ``period`` and whether each ``is_complete``."""
+    if "content" in deliveries.columns:
+        absent = {"path": F.lit(None).cast("string"), "n_bytes": F.length("content").cast("bigint")}
+    else:
+        absent = {"content": F.lit(None).cast("binary")}
+    declared = F.zeroifnull("declared_bytes")
+    return deliveries.withColumns(absent).withColumns(
+        {"period": F.col("competencia"), "is_complete": (declared == 0) | (declared == F.col("n_bytes"))}
+    )
 
-def landing_log(deliveries: DataFrame, force: bool = False) -> DataFrame:
-    """Each delivery's ``outcome``, and whether it ``is_held`` once all have been taken in order of arrival.
 
-    A cut-off delivery changes nothing. A later one replaces the held copy only if it announces another size,
-    or with ``force``.
-    """
-    arrivals = describe(deliveries).select("file_id", *_FILE, "n_bytes", "landed_at", "is_sized", "is_complete")
-    replaces = F.lit(True) if force else F.expr("is_sized AND n_bytes != held_bytes")
-    outcome = (
-        F.when(~F.col("is_complete"), "incomplete")
-        .when(F.isnull("held_bytes"), "stored")
-        .when(replaces, "replaced")
-        .otherwise("skipped")
-    )
-    log = materialize(_with_held_bytes(materialize(arrivals)).withColumn("outcome", outcome))
-    taken = log.where("outcome IN ('stored', 'replaced')")
-    held = taken.groupBy(*_FILE).agg(*named(file_id=f"max({_ARRIVAL}).file_id", is_held="true")).drop(*_FILE)
-    return log.join(held, "file_id", "left").fillna(False).select("file_id", *_FILE, "n_bytes", "outcome", "is_held")
+def open_delivery(content: bytes | None, path: str | None) -> BinaryIO:
+    """A seekable stream of a delivery's bytes, for use inside a task."""
+    if content is not None:
+        return io.BytesIO(content)
+    files, location = locate(path)
+    return io.BufferedReader(files.open_input_file(location))
 
 
-def _with_held_bytes(arrivals: DataFrame) -> DataFrame:
-    """Add the length of the copy held when each delivery arrives.
+def with_latest_earlier(deliveries: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add, as ``name``, the last ``value`` that was not null among the earlier deliveries of the same file.
 
-    That is the length of the last complete delivery that announced its size, or else of the first complete one.
     A file that is delivered very often is not sorted in one task: all histories are cut into ranges of about
-    equal length, and only a summary of each range is carried forward.
+    equal length, and only the last value of each range is carried forward.
     """
-    ranged = arrivals.repartitionByRange(*_FILE, "landed_at", "file_id").withColumn("range", F.spark_partition_id())
-    lengths = materialize(ranged).select(
-        "*", *named(whole="if(is_complete, n_bytes, NULL)", sized="if(is_complete AND is_sized, n_bytes, NULL)")
+    ranged = materialize(
+        deliveries.withColumn("value", value)
+        .repartitionByRange(*FILE, "landed_at", "file_id")
+        .withColumn("range", F.spark_partition_id())
     )
-    stretch = [*_FILE, "range"]
-    summaries = lengths.groupBy(*stretch).agg(
-        *named(
-            whole=f"min_by(whole, {_ARRIVAL}) FILTER (WHERE whole IS NOT NULL)",
-            sized=f"max_by(sized, {_ARRIVAL}) FILTER (WHERE sized IS NOT NULL)",
-        )
+    last_value = F.last("value", ignorenulls=True)
+    earlier_ranges = Window.partitionBy(*FILE).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy(*FILE, "range")
+        .agg(F.max_by("value", F.when(F.col("value").isNotNull(), F.struct("landed_at", "file_id"))).alias("value"))
+        .select(*FILE, "range", last_value.over(earlier_ranges).alias("carried"))
+    )
+    earlier_in_range = (
+        Window.partitionBy(*FILE, "range").orderBy("landed_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return ranged.join(carried, [*FILE, "range"]).select(
+        *deliveries.columns, F.coalesce(last_value.over(earlier_in_range), "carried").alias(name)
     )
-    carried = summaries.select(*stretch, _held_before(Window.partitionBy(*_FILE).orderBy("range")).alias("carried"))
-    held_bytes = _held_before(Window.partitionBy(*stretch).orderBy("landed_at", "file_id"), "carried")
-    return lengths.join(carried, stretch).select(*arrivals.columns, held_bytes.alias("held_bytes"))
-
-
-def _held_before(history: WindowSpec, *held_at_start: str) -> Column:
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    last_sized, first_whole = F.last("sized", ignorenulls=True), F.first("whole", ignorenulls=True)
-    return F.coalesce(last_sized.over(earlier), *held_at_start, first_whole.over(earlier))
 
 
-def copy_held_files(deliveries: DataFrame, log: DataFrame, folder: str, force: bool = False) -> DataFrame:
-    """Write the held deliveries to ``<folder>/<feed>/<period>/``; return their ``file_id, path, copied``.
+def decide_outcomes(deliveries: DataFrame, log: DataFrame, force: bool = False) -> DataFrame:
+    """The ``outcome`` of each delivery that ``log`` does not know yet, taken in order of arrival.
 
-    ``folder`` needs its scheme. Each task writes its own files under a hidden name and renames them when whole,
-    so a lost executor or a stopped run exposes nothing, and running again copies only what is still missing.
-    A copy that is replaced stays beside its successor, under a hidden name.
+    A cut-off delivery changes nothing. A complete one replaces the held copy only if it announces another size, or
+    with ``force``. Force also gives a second chance to one that was skipped after the held copy had arrived.
     """
-    held = describe(deliveries).join(lookup_side(log.where("is_held").select("file_id")), "file_id", "left_semi")
-    copy = partial(_copy_batches, folder=folder, force=force)
-    receipts = held.select("file_id", *_FILE, "n_bytes", "content", "path").mapInArrow(
-        copy, "file_id bigint, path string, copied boolean"
+    arrival = F.struct("landed_at", "file_id")
+    held = log.where(F.col("is_held")).select(*FILE, F.col("n_bytes").alias("stored_bytes"), arrival.alias("held_since"))
+    arrivals = (
+        describe(deliveries)
+        .select("file_id", *FILE, "n_bytes", "landed_at", "declared_bytes", "is_complete")
+        .join(held, FILE, "left")
+        .join(log.select("file_id", F.col("outcome").alias("logged_as")), "file_id", "left")
+    )
+    is_retried = F.lit(force) & (F.col("logged_as") == "skipped") & (arrival > F.col("held_since"))
+    arrivals = materialize(arrivals.where(F.col("logged_as").isNull() | is_retried))
+
+    # Whether it is taken or skipped, a complete delivery that announces its size leaves a copy of that size held.
+    announced = F.when(F.col("is_complete") & (F.col("declared_bytes") != 0), F.col("n_bytes"))
+    firsts = (
+        arrivals.where(F.col("is_complete"))
+        .groupBy(FILE)
+        .agg(F.min(F.struct("landed_at", "file_id", "n_bytes")).alias("first"))
+    )
+    first_bytes = F.when(F.col("first.file_id") != F.col("file_id"), F.col("first.n_bytes"))
+    held_bytes = F.coalesce("announced_before", "stored_bytes", first_bytes)
+    outcome = (
+        F.when(~F.col("is_complete"), "incomplete")
+        .when(held_bytes.isNull(), "stored")
+        .when(F.lit(force) | (announced != held_bytes), "replaced")
+        .otherwise("skipped")
+    )
+    return (
+        with_latest_earlier(arrivals, "announced_before", announced)
+        .join(firsts, FILE, "left")
+        .select("file_id", *FILE, "n_bytes", outcome.alias("outcome"), "landed_at")
     )
-    return materialize(receipts)
-
-
-def _copy_batches(batches: Iterator[pa.RecordBatch], folder: str, force: bool) -> Iterator[pa.RecordBatch]:
-    files, root = locate(folder)
-    for batch in batches:
-        paths, copied = [], []
-        for delivery in batch.to_pylist():
-            relative = "/".join(_safe_name(delivery[part]) for part in _FILE)
-            paths.append(f"{folder}/{relative}")
-            copied.append(force or not _holds(files, f"{root}/{relative}", delivery))
-            if copied[-1]:
-                _write_whole(files, f"{root}/{relative}", delivery)
-        columns = [batch["file_id"], pa.array(paths, pa.string()), pa.array(copied, pa.bool_())]
-        yield pa.record_batch(columns, names=["file_id", "path", "copied"])
 
 
 def _safe_name(name: str) -> str:
@@ -109,19 +152,82 @@ def _safe_name(name: str) -> str:
     return escaped
 
 
-def _holds(files: pyarrow.fs.FileSystem, target: str, delivery: dict) -> bool:
-    if files.get_file_info(target).size != delivery["n_bytes"]:
-        return False
-    with files.open_input_file(target) as present, open_delivery(delivery) as wanted:
-        return hashlib.file_digest(present, "sha256").digest() == hashlib.file_digest(wanted, "sha256").digest()
+def _copy_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write each delivery under a hidden name and rename it when whole, unless an earlier attempt already has."""
+    files, root = locate(folder)
+    for batch in batches:
+        copies = []
+        for delivery in batch.to_pylist():
+            feed, period, name = (_safe_name(delivery[part]) for part in FILE)
+            copies.append(f"{feed}/{period}/{delivery['file_id']}-{name}")
+            if not files.get_file_info(f"{root}/{copies[-1]}").is_file:
+                partial_copy = f"{root}/{feed}/{period}/.{uuid.uuid4().hex}.partial"
+                files.create_dir(f"{root}/{feed}/{period}")
+                with (
+                    open_delivery(delivery["content"], delivery["path"]) as source,
+                    files.open_output_stream(partial_copy, compression=None) as sink,
+                ):
+                    shutil.copyfileobj(source, sink)
+                files.move(partial_copy, f"{root}/{copies[-1]}")
+        yield pa.record_batch({"file_id": batch["file_id"], "new_copy": pa.array(copies, pa.string())})
+
+
+def land(deliveries: DataFrame, warehouse: str, force: bool = False) -> DataFrame:
+    """Take ``deliveries`` into the warehouse, starting from what it holds, and return its log of all runs.
+
+    ``copy`` is a held file's place under ``bronze/files``. Deliveries that the log knows change nothing, so a run
+    may be repeated, and only the periods with new deliveries are written again.
+    """
+    spark, table = deliveries.sparkSession, f"{warehouse}/bronze/landing_log"
+    news = materialize(decide_outcomes(deliveries, read_current(spark, table, empty_schema=LOG_SCHEMA), force))
+    periods = [row.period for row in news.select("period").distinct().collect()]
+    if not periods:
+        return read_current(spark, table, empty_schema=LOG_SCHEMA)
+
+    entries = (
+        read_current(spark, table, periods, empty_schema=LOG_SCHEMA)
+        .join(news, "file_id", "left_anti")
+        .unionByName(news, allowMissingColumns=True)
+    )
+    held = materialize(
+        entries.where(F.col("outcome").isin(*TAKEN))
+        .groupBy(FILE)
+        .agg(F.max(F.struct("landed_at", "file_id", F.col("copy").alias("old_copy"))).alias("last"))
+        .select("last.file_id", "last.old_copy")
+    )
+
+    folder = FileSystem(spark, warehouse).qualified(f"{warehouse}/bronze/files")
+    copied = materialize(
+        describe(deliveries)
+        .join(lookup_side(held.where(F.col("old_copy").isNull())), "file_id", "left_semi")
+        .select("file_id", *FILE, "content", "path")
+        .mapInArrow(partial(_copy_files, folder=folder), "file_id bigint, new_copy string")
+    )
+
+    copy = F.coalesce("old_copy", "new_copy")
+    log = entries.join(held.join(copied, "file_id", "left"), "file_id", "left").select(
+        "file_id", *FILE, "n_bytes", "outcome", copy.isNotNull().alias("is_held"), "landed_at", copy.alias("copy")
+    )
+    with new_version(log, table) as version:
+        log.write.partitionBy("period").parquet(version)
+    return read_current(spark, table)
+
+
+def held_copies(log: DataFrame, warehouse: str) -> DataFrame:
+    """The copies that a warehouse's log holds, as deliveries that are read from the landed files."""
+    folder = FileSystem(log.sparkSession, warehouse).qualified(f"{warehouse}/bronze/files")
+    return log.where(F.col("is_held")).select(
+        "file_id",
+        "feed",
+        F.col("period").alias("competencia"),
+        "file_name",
+        F.col("n_bytes").alias("declared_bytes"),
+        "n_bytes",
+        F.concat(F.lit(f"{folder}/"), "copy").alias("path"),
+    )
 
 
-def _write_whole(files: pyarrow.fs.FileSystem, target: str, delivery: dict) -> None:
-    folder, _, name = target.rpartition("/")
-    hidden = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    files.create_dir(folder)
-    with open_delivery(delivery) as source, files.open_output_stream(f"{hidden}.partial", compression=None) as sink:
-        shutil.copyfileobj(source, sink)
-    if files.get_file_info(target).is_file:
-        files.move(target, f"{hidden}.replaced")
-    files.move(f"{hidden}.partial", target)
+def bronze_land_files(spark: SparkSession, data_dir: str, warehouse: str | None = None, force: bool = False) -> DataFrame:
+    """Keep a faithful copy of each published file, and tell what became of every delivery."""
+    deliveries = spark.read.schema(schemas.DELIVERIES).parquet(f"{data_dir}/landed_files.parquet")
+    return land(deliveries, warehouse or new_run_folder(spark), force).drop("landed_at", "copy")

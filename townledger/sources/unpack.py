@@ -1,13 +1,15 @@
-"""Cutting delivered files into blocks of whole records, which Spark then splits and parses.
+"""Cutting delivered files into blocks of whole records, which Spark then decodes, splits and parses.
 
-Spark cannot open ZIP archives or dBASE tables, so that much happens in Python: streaming, a block at a time,
-and without decoding anything.
+Spark cannot open ZIP archives or dBASE tables, so that much happens in Python: streaming, a block at a time, and
+without decoding anything. The blocks are staged as Parquet. A member is therefore inflated only once, however many
+tasks go on to parse it, and the blocks of an archive that turns out to be damaged at its very end can be dropped.
 """
 
 import io
 import json
 import lzma
 import struct
+import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
@@ -15,27 +17,31 @@ from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from townledger.sources.deliveries import describe, open_delivery
+from townledger.execution import lookup_side, materialize
+from townledger.sources.landing import describe, open_delivery
 
 BLOCK_BYTES = 256 * 1024
 
-# The delivered bytes that one task should take on; text unpacks to some twenty times as much.
-TASK_BYTES = 8 * 1024 * 1024
+# The bytes of files given by path that one task should take on. An archive unpacks to some twenty times as much.
+TASK_BYTES_SETTING = "spark.townledger.unpackTaskBytes"
+DEFAULT_TASK_BYTES = 32 * 1024 * 1024
 
-_LEAST_TASK_BYTES = 128 * 1024
 _BATCH_BYTES = 8 * 1024 * 1024
+_BLOCKS_PER_FILE = 128
 
 _BLOCKS = pa.schema(
     {
         "file_id": pa.int64(),
         "period": pa.string(),
+        "start": pa.int64(),
         "member_name": pa.string(),
         "header": pa.binary(),
         "first_no": pa.int64(),
+        "n_records": pa.int64(),
         "data": pa.binary(),
         "problem": pa.string(),
     }
@@ -57,97 +63,39 @@ _DBASE_END_OF_FIELDS = 0x0D
 class Block(NamedTuple):
     """Consecutive records, the number of the first, and the ``header`` that says how to read them."""
 
-    member_name: str | None
     header: bytes
     first_no: int
+    n_records: int
     data: bytes
+    member_name: str | None = None
 
 
 class UnusableFileError(Exception):
-    """Raised by a cutter, before its first block, with the name of the problem."""
+    """Raised by a cutter, at any point, with the name of the problem."""
 
 
-Cutter = Callable[[BinaryIO], Iterator[Block]]
+def text_blocks(stream: BinaryIO, start: int = 0, end: int = sys.maxsize) -> Iterator[Block]:
+    """The lines after the header that begin at a byte from ``start`` up to ``end``, numbered from 2.
 
-
-def cut_into_blocks(deliveries: DataFrame, cutter: Cutter, task_bytes: int = TASK_BYTES) -> DataFrame:
-    """The blocks of every delivery, with its ``file_id`` and ``period``; for an unusable one, only a ``problem``.
-
-    Tasks are sized by the bytes that they will open, which Spark cannot tell from a row that holds a path.
-    A delivery too large for one task still has to be unpacked by one, but its blocks are parsed by many.
+    A file without any lines gives one empty block, which still shows its header.
     """
-    files = describe(deliveries).select("file_id", "period", "is_complete", "n_bytes", "content", "path")
-    is_large = F.col("n_bytes") > task_bytes
-    [(n_large, small_bytes)] = files.agg(F.count_if(is_large), F.sum(F.when(~is_large, F.col("n_bytes")))).collect()
-
-    def blocks(chosen: DataFrame) -> DataFrame:
-        return chosen.mapInArrow(partial(_cut_batches, cutter=cutter), from_arrow_schema(_BLOCKS))
-
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    n_tasks = 1 + max((small_bytes or 0) // task_bytes, min((small_bytes or 0) // _LEAST_TASK_BYTES, cores - 1))
-    small = blocks(files.where(~is_large).repartition(n_tasks, "file_id"))
-    return small.union(blocks(files.where(is_large).repartition(n_large)).hint("rebalance")) if n_large else small
-
-
-def _cut_batches(batches: Iterator[pa.RecordBatch], cutter: Cutter) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, size = [], 0
-        for delivery in batch.to_pylist():
-            for block in _blocks_or_problem(delivery, cutter):
-                rows.append({"file_id": delivery["file_id"], "period": delivery["period"], **block})
-                size += len(block.get("data", b""))
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
-                    rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
-
-
-def _blocks_or_problem(delivery: dict, cutter: Cutter) -> Iterator[dict]:
-    try:
-        if not delivery["is_complete"]:
-            raise UnusableFileError("cut_off")
-        with open_delivery(delivery) as stream:
-            yield from (block._asdict() for block in cutter(stream))
-    except UnusableFileError as problem:
-        yield {"problem": str(problem)}
-
-
-def text_blocks(stream: BinaryIO, member_name: str | None = None, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The lines after the header. A file without any still gives one empty block."""
     header, line_no = stream.readline(), 2
-    lines = stream.read(block_bytes) + stream.readline()
-    while True:
-        yield Block(member_name, header, line_no, lines)
-        line_no += lines.count(b"\n")
-        if not (lines := stream.read(block_bytes) + stream.readline()):
-            return
-
+    position = len(header)
+    if start > position:
+        position = stream.seek(start - 1) + len(stream.readline())
+    while position < end and (lines := stream.read(min(BLOCK_BYTES, end - position) - 1) + stream.readline()):
+        n_lines = lines.count(b"\n")
+        yield Block(header, line_no, n_lines, lines)
+        line_no, position = line_no + n_lines, position + len(lines)
+    if position == len(header):
+        yield Block(header, line_no, 0, b"")
 
-def zipped_text_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The lines of every CSV member of a ZIP archive."""
-    for name, member in _sound_members(stream, ".csv"):
-        yield from text_blocks(member, name, block_bytes)
 
+def dbase_blocks(table: BinaryIO, fields: Sequence[str]) -> Iterator[Block]:
+    """The fixed-width records of a dBASE table, which must have ``fields`` and all the records that it announces.
 
-def zipped_dbase_blocks(stream: BinaryIO, fields: Sequence[str], block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The fixed-width records of an archive's first dBASE table, which must have ``fields``.
-
-    The header of each block is JSON: ``record_length``, and each field's ``[start, width]`` under ``fields``.
+    The header of each block is JSON: ``record_length``, and each field's start (from 1) and width under ``fields``.
     """
-    for name, table in _sound_members(stream, ".dbf", only_first=True):
-        n_records, record_length, layout = _dbase_layout(table)
-        if not layout.keys() >= set(fields):
-            raise UnusableFileError("missing_fields")
-        header = json.dumps({"record_length": record_length, "fields": layout}).encode()
-        per_block = max(block_bytes // record_length, 1)
-        for done in range(0, n_records, per_block):
-            if not (records := table.read(min(per_block, n_records - done) * record_length)):
-                return
-            yield Block(name, header, done + 1, records)
-
-
-def _dbase_layout(table: BinaryIO) -> tuple[int, int, dict[str, tuple[int, int]]]:
-    """The record count, the record length, and each lower-cased field's start (from 1) and width."""
     opening = table.read(_DBASE_ENTRY_BYTES).ljust(_DBASE_ENTRY_BYTES, b"\0")
     n_records, header_length, record_length = struct.unpack(_DBASE_HEADER, opening)
     if header_length <= _DBASE_ENTRY_BYTES or record_length == 0:
@@ -160,32 +108,109 @@ def _dbase_layout(table: BinaryIO) -> tuple[int, int, dict[str, tuple[int, int]]
         name, width = struct.unpack_from(_DBASE_FIELD, descriptors, offset)
         layout[name.partition(b"\0")[0].decode("latin-1").strip().lower()] = (start, width)
         start += width
-    return n_records, record_length, layout
-
-
-def _sound_members(stream: BinaryIO, suffix: str, only_first: bool = False) -> Iterator[tuple[str, BinaryIO]]:
-    """Open the members with that suffix. All are read through first, so a damaged archive gives no rows at all."""
+    if not layout.keys() >= set(fields):
+        raise UnusableFileError("missing_fields")
+
+    header = json.dumps({"record_length": record_length, "fields": layout}).encode()
+    per_block = max(BLOCK_BYTES // record_length, 1)
+    for done in range(0, n_records, per_block):
+        count = min(per_block, n_records - done)
+        if len(records := table.read(count * record_length)) < count * record_length:
+            raise UnusableFileError("short_table")
+        yield Block(header, done + 1, count, records)
+
+
+def zipped_blocks(
+    stream: BinaryIO, suffix: str, cutter: Callable[[BinaryIO], Iterator[Block]], only_first: bool = False
+) -> Iterator[Block]:
+    """The blocks of a ZIP archive's members with that suffix. Each is read to its end, where its checksum is tested."""
     try:
         archive = zipfile.ZipFile(stream)
         members = [member for member in archive.infolist() if member.filename.lower().endswith(suffix)]
-        members = members[:1] if only_first else members
-        for member in members:
-            _read_through(archive, member)
-    except _DAMAGE as error:
+        if not members:
+            raise UnusableFileError("no_data_member")
+        for member in members[:1] if only_first else members:
+            if not 0 <= member.header_offset <= archive.start_dir:
+                raise zipfile.BadZipFile(member.filename)
+            with io.BufferedReader(archive.open(member)) as data:
+                yield from (block._replace(member_name=member.filename) for block in cutter(data))
+                while data.read(BLOCK_BYTES):
+                    pass
+    except (*_DAMAGE, OSError) as error:
+        if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
+            raise
         raise UnusableFileError("unreadable_archive") from error
-    if not members:
-        raise UnusableFileError("no_data_member")
-    for member in members:
-        with io.BufferedReader(archive.open(member)) as data:
-            yield member.filename, data
 
 
-def _read_through(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
-    try:
-        with archive.open(member) as data:
-            while data.read(BLOCK_BYTES):
-                pass
-    except OSError as error:
-        if str(error) != _BZIP2_DAMAGE:
-            raise
-        raise zipfile.BadZipFile(member.filename) from error
+def _cut_batches(batches: Iterator[pa.RecordBatch], cutter: Callable) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, size = [], 0
+        for piece in batch.to_pylist():
+            origin = {name: piece[name] for name in ("file_id", "period", "start")}
+            byte_range = () if piece["end"] is None else (piece["start"], piece["end"])
+            try:
+                if not piece["is_complete"]:
+                    raise UnusableFileError("cut_off")
+                with open_delivery(piece["content"], piece["path"]) as stream:
+                    for block in cutter(stream, *byte_range):
+                        rows.append(origin | block._asdict())
+                        size += len(block.data)
+                        if size >= _BATCH_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
+                            rows, size = [], 0
+            except UnusableFileError as problem:
+                rows.append(origin | {"problem": str(problem)})
+        yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
+
+
+def share_out(deliveries: DataFrame, splittable: bool) -> DataFrame:
+    """The pieces to unpack, each from byte ``start`` to ``end``, in the partitions that should unpack them.
+
+    Bytes that lie in the table are unpacked by the tasks that scan it. Spark cannot tell the size behind a path, so
+    those files are dealt out here: plain text in byte ranges, each large piece to a task of its own, and the small
+    ones together.
+    """
+    files = describe(deliveries).select("file_id", "period", "is_complete", "n_bytes", "content", "path")
+    pieces = files.withColumns({"start": F.lit(0).cast("bigint"), "end": F.lit(None).cast("bigint")})
+    if "content" in deliveries.columns:
+        return pieces
+
+    task_bytes = int(deliveries.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    if splittable:
+        starts = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(task_bytes))
+        pieces = files.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + task_bytes)
+    pieces = materialize(pieces)
+
+    size = F.least("end", "n_bytes") - F.col("start")
+    is_large = size >= task_bytes
+    n_large, small_bytes = pieces.agg(F.count_if(is_large), F.zeroifnull(F.sum(F.when(~is_large, size)))).first()
+    small = pieces.where(~is_large).repartition(small_bytes // task_bytes + 1, "file_id")
+    return small.union(pieces.where(is_large).repartitionByRange(n_large, "file_id", "start")) if n_large else small
+
+
+def cut_into_blocks(deliveries: DataFrame, cutter: Callable, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The blocks of the sound deliveries, and ``file_id, period, problem`` for each of the others.
+
+    Both are read from a new folder ``scratch``, which must last as long as they are used.
+    """
+    schema = from_arrow_schema(_BLOCKS)
+    pieces = share_out(deliveries, splittable=cutter is text_blocks)
+    cut = pieces.mapInArrow(partial(_cut_batches, cutter=cutter), schema)
+    cut.write.option("maxRecordsPerFile", _BLOCKS_PER_FILE).parquet(scratch)
+    staged = deliveries.sparkSession.read.schema(schema).parquet(scratch)
+
+    # A byte range does not know how many lines precede it, and a block does not know whether damage follows it.
+    earlier_ranges = Window.partitionBy("file_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    corrections = (
+        staged.groupBy("file_id", "start")
+        .agg(F.sum("n_records").alias("n_records"), (F.count("problem") > 0).alias("is_damaged"))
+        .select("file_id", "start", "is_damaged", F.sum("n_records").over(earlier_ranges).alias("n_before"))
+        .where(F.col("is_damaged") | (F.col("n_before") > 0))
+    )
+    blocks = (
+        staged.join(lookup_side(corrections), ["file_id", "start"], "left")
+        .where(~F.col("is_damaged").eqNullSafe(True))
+        .withColumn("first_no", F.col("first_no") + F.zeroifnull("n_before"))
+        .select("file_id", "period", "member_name", "header", "first_no", "data")
+    )
+    return blocks, staged.where(F.col("problem").isNotNull() & (F.col("start") == 0)).select("file_id", "period", "problem")

@@ -1,6 +1,7 @@
 """The queries' results stated again in plain, record-by-record DuckDB SQL, to test the Spark jobs against.
 
-Each file is one ``SELECT`` over the raw tables and over the other files, which it names like tables.
+The files lie beside the jobs, in each package's ``sql`` folder. Each is one ``SELECT`` over the raw tables and over
+the other files, which it names like tables.
 """
 
 import re
@@ -9,8 +10,8 @@ from importlib.resources import files
 
 DEFINITIONS = {
     entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
-    for entry in files(__name__).iterdir()
-    if entry.name.endswith(".sql")
+    for package in ("sources", "records", "income", "geometry")
+    for entry in files("townledger").joinpath(package, "sql").iterdir()
 }
 
 
