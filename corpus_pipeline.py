@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result is written as
 Parquet to the shared folder and read again, so a lost executor never costs more than part of one stage.
 
+Every stage reads whole texts, however long, and gives no rows for no rows. All but the last return their input's
+columns, extra ones included whatever their names. Nulls stay unless a stage says otherwise.
+
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
@@ -19,28 +22,41 @@ from townledger.llm import bpe, decontamination, language, quality, simhash
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letters, or whose language is unclear among those that the corpus labels.
 
-    A missing ``lang`` is filled in. A corpus without any label teaches no language, so nothing of it stays.
+    A null text goes, a null ``lang`` is filled in, and repeated rows stay. A corpus without any label teaches no
+    language, so nothing of it stays.
     """
     return language.keep_identified(docs, language.train(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repetitive, or that the rules together take for junk."""
+    """Drop documents that are too short or repetitive, or that the rules together take for junk.
+
+    A null text is too short. Repeated rows share their verdict, and a row without an id is judged like any other.
+    """
     return quality.keep_good(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents whose fingerprints are linked."""
+    """Keep the lowest id of each group of documents whose fingerprints are linked.
+
+    Null and blank texts form one group. Of repeated rows one stays, and rows without an id all stay.
+    """
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text, and cut such text out of the others."""
+    """Drop documents of which a twentieth or more is benchmark text, and cut such text out of the others.
+
+    Null texts and repeated rows without such text stay as they are.
+    """
     return decontamination.decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed token ids, with checksums of them and of their decoded text for later audits."""
+    """Each document's packed token ids, with checksums of them and of their decoded text for later audits.
+
+    A null text has no tokens, repeated rows stay, and extra columns are left behind.
+    """
     vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return bpe.encode(docs, vocabulary, decode_again=True).select(
         "doc_id",
@@ -77,5 +93,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="new folder for the tokens")
     arguments = parser.parse_args()
-    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    session = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
     run(session, arguments.data_dir).write.parquet(arguments.output_dir)

@@ -41,7 +41,9 @@ def test_every_short_order_of_roles_gets_its_cheapest_repair(spark):
 
 
 def test_a_conversation_is_rendered_with_its_edits_and_loss_spans(spark):
-    turns = [("GPT", "Hi"), (" Human", "a"), ("user", "b<|im_end|>"), ("assistant", "é😀"), ("user", None), ("user", "c")]
+    turns = [
+        ("GPT", "Hi"), (" Human", "a"), ("user", "b<|im_end|>"), ("assistant", "é😀"), ("user", None), ("user", "c")
+    ]
     rows = [(1, turn, *fields) for turn, fields in enumerate(turns)]
     [row] = chat.repair_and_render(spark.createDataFrame(rows, TURNS)).collect()
     messages = ["user\n", "assistant\nHi", "user\na\n\nb< |im_end|>", "assistant\né😀", "user\n", "assistant\nc"]
@@ -80,5 +82,7 @@ def test_a_grammar_must_accept_something():
 
 
 def test_the_sample_conversations_all_become_legal(spark, data_dir):
-    turns, repaired = spark.read.parquet(f"{data_dir}/conversations.parquet"), chat.format_chats(spark, data_dir).collect()
+    turns, repaired = spark.read.parquet(
+        f"{data_dir}/conversations.parquet"
+    ), chat.format_chats(spark, data_dir).collect()
     assert sum(row.n_turns for row in repaired) == turns.count() and all(is_legal(row.roles) for row in repaired)

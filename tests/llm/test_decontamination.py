@@ -33,7 +33,9 @@ def leaks_by_search(text, items, window_words, item_coverage):
     return len(words), len(hit), sorted(map(str, found - {None})), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize(("window_words", "item_coverage", "block_bytes"), [(13, 1, 10**6), (6, 0.8, 10**6), (6, 1, 300)])
+@pytest.mark.parametrize(
+    ("window_words", "item_coverage", "block_bytes"), [(13, 1, 10**6), (6, 0.8, 10**6), (6, 1, 300)]
+)
 def test_leaks_match_a_search_for_every_window(spark, window_words, item_coverage, block_bytes):
     chance = random.Random(window_words)
 
@@ -43,7 +45,9 @@ def test_leaks_match_a_search_for_every_window(spark, window_words, item_coverag
     items = [(number, babble(4, 22)) for number in range(24)]
     items += [items[0], (100, items[1][1]), (101, None), (102, "?!"), (103, "W17"), (None, "two words")]
     texts = [*ODD_TEXTS, *(babble(0, 60) + chance.choice(items[:24])[1][: chance.randint(0, 60)] for _ in range(150))]
-    documents = spark.createDataFrame([(at, text, 0) for at, text in enumerate(texts)], "doc_id int, text string, leaks int")
+    documents = spark.createDataFrame(
+        [(at, text, 0) for at, text in enumerate(texts)], "doc_id int, text string, leaks int"
+    )
     found = decontamination.with_leaks(
         documents, spark.createDataFrame(items, ITEMS), window_words, item_coverage, block_bytes=block_bytes
     )

@@ -28,7 +28,8 @@ LAYOUTS = {
         <footer>Filed under roads</footer></article><section id="comments"><h2>2 comments</h2>
         <article><p>{OPINION}</p></article><article><p>{OPINION}</p></article></section></main>
         <aside><h3>About us</h3><p>{OPINION}</p></aside><footer><p>&copy; The Valley Post</p></footer>""",
-    "classes": f"""<div class="cookieBanner"><p>{NOTICE}</p><button>Accept</button></div><div id="top-menu">{LINKS}</div>
+    "classes": f"""<div class="cookieBanner"><p>{NOTICE}</p><button>Accept</button></div>
+        <div id="top-menu">{LINKS}</div>
         <div class="wrap has-sidebar"><div class="post">{BODY}<div class="ad-slot">Cheap flights this week only.</div>
         </div><div class="comment"><p>{OPINION}</p></div><div class="sidebar">{LINKS}</div></div>
         <form><p>Get the news by mail.</p><input></form><div class="site-footer">Imprint</div>""",

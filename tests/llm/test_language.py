@@ -22,7 +22,9 @@ def phrases_by_search(text: bytes, reference: bytes) -> int:
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.text("abé ", max_size=60), st.lists(st.text("abcéA ,", max_size=40), min_size=1, max_size=5), st.integers(1, 90))
+@given(
+    st.text("abé ", max_size=60), st.lists(st.text("abcéA ,", max_size=40), min_size=1, max_size=5), st.integers(1, 90)
+)
 def test_phrases_are_the_longest_matches(reference, texts, repeats):
     folded = language.fold(pa.array([reference]))[0].tobytes()
     model = language.Language("xx", 1.0, len(folded), language.suffix_automaton(folded))

@@ -1,8 +1,15 @@
 """The corpus pipeline on documents with planted faults."""
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tests.comparing import assert_rows
 from tests.llm.corpus import DOCUMENTS, prose
 
+# Names that the operators use for their own working columns.
+CLASHING = "row document rejected hash score lang_pred text_hash fingerprint stays content leaks spans ids".split()
+
 
 def write_corpus(spark, folder, texts, items):
     rows = [(doc_id, text, lang, None, text and len(text)) for doc_id, (text, lang) in texts.items()]
@@ -38,6 +45,40 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert sorted(row.doc_id for row in tokens) == sorted(left) and all(row.n_tokens > 150 for row in tokens)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", ["twice", "twice", "tied", "long", "no id", None]),
+        ("quality_rules", ["twice", "twice", "tied", "long", "no id", None]),
+        ("simhash_near_dedup", ["twice", "null", "long", "no id", None]),
+        ("decontamination", ["twice", "twice", "tied", "null", "empty", "long", "no id", None]),
+        ("bpe_encoding", ["twice", "twice", "tied", "null", "empty", "long", "no id", None]),
+    ],
+)
+def test_each_stage_takes_nulls_ties_repeats_long_texts_and_clashing_columns(spark, tmp_path, name, kept):
+    rows = [
+        *[(1, prose(1, 150), "aa", "twice", 1)] * 2,
+        (2, prose(1, 150), "aa", "tied", 1),
+        (3, None, "aa", "null", 1),
+        (4, "", "aa", "empty", 0),
+        (5, prose(5, 60_000), "aa", "long", 1),
+        (None, prose(6, 150), "aa", "no id", 1),
+        (7, prose(7, 150), None, None, None),
+    ]
+    docs = spark.createDataFrame(rows, DOCUMENTS).withColumns({column: F.lit("mine") for column in CLASHING})
+    write_corpus(spark, tmp_path, {}, [(None, prose(900, 20)), (2, None)])
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    if name == "bpe_encoding":
+        counted = result.select("source", F.col("n_tokens") > 0)
+        assert_rows(counted, [(source, source not in ("null", "empty")) for source in kept])
+    else:
+        expected = docs.fillna("aa", "lang") if name == "language_id" else docs
+        by_source = {row.source: row for row in expected.collect()}
+        assert result.dtypes == docs.dtypes
+        assert_rows(result, [by_source[source] for source in kept])
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     write_corpus(spark, tmp_path, {}, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

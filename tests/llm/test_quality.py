@@ -15,7 +15,9 @@ def base_counts(text):
     words = (text or "").encode().split()
     lines = [line for line in (text or "").encode().split(b"\n") if line.split()]
     windows = Counter(tuple(words[at : at + 8]) for at in range(len(words) - 7))
-    repeated = {at + step for at in range(len(words) - 7) if windows[tuple(words[at : at + 8])] > 1 for step in range(8)}
+    repeated = {
+        at + step for at in range(len(words) - 7) if windows[tuple(words[at : at + 8])] > 1 for step in range(8)
+    }
     joined = b"".join(words).decode()
     return len(words), len(joined), sum(map(joined.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
 

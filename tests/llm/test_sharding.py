@@ -34,7 +34,9 @@ def test_skewed_keys_and_sizes_are_balanced_and_sorted_whatever_the_partitioning
 
 def test_a_text_that_is_a_third_of_the_table_is_spread(spark):
     text = F.when(F.col("id") % 3 == 0, "the same text").otherwise(F.concat(F.lit("text no. "), "id"))
-    totals = shard_bytes(sharding.assign_shards(spark.range(9000).select(F.col("id").alias("doc_id"), text.alias("text")), 8).collect())
+    totals = shard_bytes(
+        sharding.assign_shards(spark.range(9000).select(F.col("id").alias("doc_id"), text.alias("text")), 8).collect()
+    )
     assert len(totals) == 8 and max(totals.values()) / min(totals.values()) < 1.01
 
 
@@ -49,7 +51,11 @@ def test_odd_rows_and_clashing_columns_all_come_through(spark):
 
 def test_written_shards_are_in_slot_order(spark, data_dir, tmp_path):
     sharding.write_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), str(tmp_path / "shards"), 16)
-    slots = [row.slot for file in sorted(tmp_path.glob("shards/shard=3/*.parquet")) for row in spark.read.parquet(str(file)).collect()]
+    slots = [
+        row.slot
+        for file in sorted(tmp_path.glob("shards/shard=3/*.parquet"))
+        for row in spark.read.parquet(str(file)).collect()
+    ]
     assert slots and slots == list(range(len(slots)))
 
 

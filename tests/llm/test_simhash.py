@@ -38,11 +38,15 @@ def test_groups_are_those_of_all_pairs(spark, max_distance, crowded):
     chance = random.Random(max_distance + crowded)
     fingerprints = [0, 0, 2**64 - 1, 2**63]
     for _ in range(600):
-        flipped = chance.sample(chance.choice([range(64), range(32), range(30, 64)]), chance.randint(0, max_distance + 2))
+        flipped = chance.sample(
+            chance.choice([range(64), range(32), range(30, 64)]), chance.randint(0, max_distance + 2)
+        )
         fingerprints.append(chance.choice(fingerprints[-12:]) ^ sum(1 << bit for bit in flipped))
     chance.shuffle(fingerprints)
     grouped = simhash.group_fingerprints(fingerprint_frame(spark, fingerprints), max_distance, crowded)
-    assert_rows(grouped.select("doc_id", "component_id"), enumerate(components_by_all_pairs(fingerprints, max_distance)))
+    assert_rows(
+        grouped.select("doc_id", "component_id"), enumerate(components_by_all_pairs(fingerprints, max_distance))
+    )
 
 
 def test_a_dense_group_gives_few_links(spark):

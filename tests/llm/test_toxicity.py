@@ -55,7 +55,9 @@ def test_unseen_and_odd_texts_are_told_apart(spark):
 
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([0, 0], 0), ([1, 1], 1)])
 def test_without_both_classes_all_texts_score_alike(spark, labels, predicted):
-    classifier = toxicity.train(spark.createDataFrame([("some text", label) for label in labels], "text string, label int"))
+    classifier = toxicity.train(
+        spark.createDataFrame([("some text", label) for label in labels], "text string, label int")
+    )
     scored = toxicity.with_toxicity(spark.createDataFrame([("other",), (None,)], "text string"), classifier).collect()
     assert scored[0].score == scored[1].score and scored[0].predicted == predicted
 

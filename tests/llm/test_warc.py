@@ -30,7 +30,9 @@ def test_odd_pages_come_back_exactly_and_large_copies_are_revisits(spark, tmp_pa
 
     records = warc.read_archive(spark, str(tmp_path))
     revisits = [row for row in records.collect() if row.record_type == "revisit"]
-    assert sorted((row.page_id, row.refers_to, row.payload_bytes) for row in revisits) == [(12, 14, 1000), (13, 14, 1000)]
+    assert sorted((row.page_id, row.refers_to, row.payload_bytes) for row in revisits) == [
+        (12, 14, 1000), (13, 14, 1000)
+    ]
     assert {row.payload_digest for row in revisits} == {hashlib.sha1(("é" * 500).encode()).hexdigest()}
     spelled = [(50, "about:blank", "a"), (51, "https://example.com/a%20b%0D%0AWARC-Type:%20x", "b")]
     expected = [*rows, *spelled, (None, "about:blank", "é" * 500), rows[3]]
@@ -47,7 +49,9 @@ def test_files_are_sorted_rolled_and_the_same_however_the_input_is_partitioned(s
 
     lines = b"".join(map(gzip.decompress, files.values())).decode().split("\r\n")
     assert [line[17:] for line in lines if line.startswith("WARC-Target-URI")] == sorted(url for _, url, _ in SITE)
-    manifest = [json.loads(line) for part in tmp_path.glob("first/manifest/*.json") for line in part.read_text().splitlines()]
+    manifest = [
+        json.loads(line) for part in tmp_path.glob("first/manifest/*.json") for line in part.read_text().splitlines()
+    ]
     assert {entry["file"]: entry["sha256"] for entry in manifest} == {
         name: hashlib.sha256(content).hexdigest() for name, content in files.items()
     }
@@ -70,7 +74,9 @@ def test_a_write_that_stops_before_its_commit_shows_nothing_and_can_be_repeated(
 
 
 def test_a_changed_payload_is_noticed(spark, tmp_path):
-    warc.write_archive(spark.createDataFrame([(1, "https://example.com/", "sound")], PAGES), str(tmp_path), min_ranges=1)
+    warc.write_archive(
+        spark.createDataFrame([(1, "https://example.com/", "sound")], PAGES), str(tmp_path), min_ranges=1
+    )
     [file] = tmp_path.glob("*.warc.gz")
     # Deliberately corrupted for the test.
     file.write_bytes(gzip.compress(gzip.decompress(file.read_bytes()).replace(b"sound", b"wrong")))

@@ -206,7 +206,8 @@ class Vocabulary:
         n_special = len(self._special_ids)
         words = pa.concat_arrays([pa.array(list(self._special_ids), pa.string()), *split]).dictionary_encode()
         special = pa.array([[number] for number in self._special_ids.values()], pa.list_(pa.int32()))
-        ids = pa.concat_arrays([special, self.merge_words(words.dictionary[n_special:])]).take(words.indices[n_special:])
+        ids_of_word = pa.concat_arrays([special, self.merge_words(words.dictionary[n_special:])])
+        ids = ids_of_word.take(words.indices[n_special:])
 
         byte_offsets = 4 * ids.offsets.to_numpy()[np.cumsum([0, *map(len, split)])]
         packed = ids.values.to_numpy().astype("<u4")

@@ -198,7 +198,9 @@ def _leaks(automaton: ItemAutomaton, text: Column, earlier: Column) -> Column:
                             united[-1][1] = max(united[-1][1], end)
                         else:
                             united.append([start, end])
-                    spans = [(start, end, extents[first + start, 0], extents[first + end - 1, 1]) for start, end in united]
+                    spans = [
+                        (start, end, extents[first + start, 0], extents[first + end - 1, 1]) for start, end in united
+                    ]
                     rows.append((stop - first, spans, sorted(item_ids - {None})))
                 yield pa.array(rows, _LEAKS)
 
@@ -262,7 +264,9 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, gap: str = "…",
     brought up to date if there is such a column.
     """
     scanned = with_leaks(documents.select(F.struct("*").alias("document"), "text"), benchmark, **limits)
-    kept = scanned.where(~F.col("contaminated")).select("document", "spans", F.col("text").cast("binary").alias("bytes"))
+    kept = scanned.where(~F.col("contaminated")).select(
+        "document", "spans", F.col("text").cast("binary").alias("bytes")
+    )
 
     spans = F.col("spans")
     piece_starts = F.array_prepend(spans.end_byte, 0)

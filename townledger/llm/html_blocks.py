@@ -189,7 +189,7 @@ def split_blocks(page: str) -> list[Block]:
 
     A block ends where a block-level element starts or ends, and at a line break.
     """
-    scanner, position = _Scanner(), int(page.startswith("﻿"))
+    scanner, position = _Scanner(), int(page.startswith("\N{BYTE ORDER MARK}"))
     while markup := _MARKUP.search(page, position):
         scanner.add_text(page[position : markup.start()])
         position = markup.end()

@@ -12,7 +12,9 @@ from townledger.llm.html_blocks import PART_WORDS, Block, split_blocks
 
 # Stock phrases of the parts around an article.
 PHRASES = {
-    "menu": ["Home", "About us", "Contact", "News", "Products", "Blog", "Help", "Log in", "Next page", "Skip to content"],
+    "menu": [
+        "Home", "About us", "Contact", "News", "Products", "Blog", "Help", "Log in", "Next page", "Skip to content"
+    ],
     "header": ["Your daily source of news", "Welcome to our site", "Sign in or register"],
     "footer": ["© 2024 All rights reserved.", "Copyright 2021. All rights reserved.", "Privacy policy", "Terms of use"],
     "sidebar": ["Related articles", "Most popular", "You may also like", "Read more", "Categories", "Recent posts"],
@@ -29,8 +31,11 @@ PHRASES = {
 
 _PART_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
+# How often each kind of piece occurs in an article, relative to the others.
+_BODY_WEIGHTS = {"prose": 12, "short": 2, "heading": 2, "list": 1, "table": 0.4, "aside": 1}
+
 # A private-use character flags article text on its way through the scanner, and is then removed.
-_ARTICLE_MARK = ""
+_ARTICLE_MARK = "\ue000"
 
 
 class PageComposer:
@@ -131,7 +136,8 @@ class PageComposer:
                 small_print = f"<{line}>{'© ' * self._chance(0.6)}{phrase} {self._text(1, 15)}</{line}>"
                 inner = self._links(part, 3) * self._chance(0.5) + blurb * self._chance(0.2) + small_print
             case "form":
-                inner = title + blurb * self._chance(0.3) + f"<label>{self._random.choice(PHRASES[part])}</label><input>"
+                inner = title + blurb * self._chance(0.3)
+                inner += f"<label>{self._random.choice(PHRASES[part])}</label><input>"
             case "comments":
                 inner = title + self._comments()
             case _:
@@ -144,7 +150,9 @@ class PageComposer:
     def _comments(self) -> str:
         tag = self._random.choice(["div", "div", "li", "article" if self._tagged else "div"])
         name = "comment" * self._chance(self._named)
-        body = self._random.choice(["<p>{}</p>", "<p>{}</p>", "{}", f'<div class="{name and "content"}"><p>{{}}</p></div>'])
+        body = self._random.choice(
+            ["<p>{}</p>", "<p>{}</p>", "{}", f'<div class="{name and "content"}"><p>{{}}</p></div>']
+        )
         bylines = ["<div><a>{}</a> says:</div>", "<p><b>{}</b> 2 days ago</p>", "<h4>{}</h4>", "<b>{}</b> wrote: "]
         byline = self._random.choice(bylines + [""] * 3 * bool(name))
         reply = "<div><a>Reply</a></div>" * self._chance(0.4)
@@ -158,7 +166,7 @@ class PageComposer:
         longest = self._random.choice([10, 60, 150, 150, 150])
         pieces = [paragraph.format(mark + self._prose(longest // 10, longest))]
         for _ in range(self._random.choice([0, 1, 2, 3, 4, 6, 9, 14])):
-            kind = self._random.choices(["prose", "short", "heading", "list", "table", "aside"], [12, 2, 2, 1, 0.4, 1])[0]
+            [kind] = self._random.choices(list(_BODY_WEIGHTS), list(_BODY_WEIGHTS.values()))
             if kind == "prose":
                 pieces.append(paragraph.format(mark + self._prose(6, longest)))
             elif kind == "short":
@@ -177,7 +185,7 @@ class PageComposer:
                 items = "".join(f"<li>{mark}{self._prose(1, 20)}" for _ in range(self._random.randint(2, 5)))
                 pieces.append(f"<{tag}>{items}</{tag}>")
             elif kind == "table":
-                rows = (f"<tr><{cell}>{mark}{self._text(1, 3)}<{cell}>{mark}{self._text(1, 6)}" for cell in ("th", "td"))
+                rows = (f"<tr><{tag}>{mark}{self._text(1, 3)}<{tag}>{mark}{self._text(1, 6)}" for tag in ("th", "td"))
                 pieces.append(f"<table>{''.join(rows)}</table>")
             elif self._named or self._tagged:
                 part = self._random.choice(["advert", "advert", "sidebar", "sharing", "form", "notice", "menu"])

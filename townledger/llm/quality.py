@@ -139,7 +139,9 @@ def measure(documents: DataFrame) -> DataFrame:
     # The few other texts compare the windows themselves, which sorting brings together.
     numbered = F.transform(
         run_hashes,
-        lambda _, at: F.struct(F.array_join(F.slice(words, at + 1, WINDOW_WORDS), " ").alias("window"), at.alias("start")),
+        lambda _, at: F.struct(
+            F.array_join(F.slice(words, at + 1, WINDOW_WORDS), " ").alias("window"), at.alias("start")
+        ),
     )
     repeated = F.filter(
         ordered,

@@ -59,7 +59,8 @@ def _probes_between(first: str, last: str, count: int) -> set[str]:
     prefix = commonprefix([first, last])
     end = len(prefix) + _PROBE_DIGITS
     low, high = (int(key[len(prefix) : end].ljust(_PROBE_DIGITS, "0"), 16) for key in (first, last))
-    return {last[:end], *(f"{prefix}{low + (high - low) * step // count:0{_PROBE_DIGITS}X}" for step in range(1, count))}
+    evenly_spaced = (low + (high - low) * step // count for step in range(1, count))
+    return {last[:end], *(f"{prefix}{digits:0{_PROBE_DIGITS}X}" for digits in evenly_spaced)}
 
 
 def find_ranges(keys: DataFrame, shards: int, tolerance: float, range_bytes: int, min_ranges: int = 1) -> list[Range]:
