@@ -55,7 +55,9 @@ def test_locale_amounts(spark):
 
 def test_point_amounts(spark):
     unreadable = ["1.518,00", "n/d", "", None, "1.", ".5", "1d", "NaN", "1.234"]
-    assert_maps(spark, point_cents(F.col("v")), {" 2417.35 ": 241735, "-3": -300, "0.1": 10} | dict.fromkeys(unreadable))
+    assert_maps(
+        spark, point_cents(F.col("v")), {" 2417.35 ": 241735, "-3": -300, "0.1": 10} | dict.fromkeys(unreadable)
+    )
 
 
 def test_counts(spark):
@@ -71,7 +73,12 @@ def test_every_readable_amount_is_exact_to_the_cent(spark, cents):
 
 
 def test_a_ratio_needs_a_positive_denominator(spark):
-    assert_maps(spark, ratio(F.col("a"), F.col("b")), {(1, 4): 0.25, (1, 0): None, (1, -4): None, (1, None): None}, "a int, b int")
+    assert_maps(
+        spark,
+        ratio(F.col("a"), F.col("b")),
+        {(1, 4): 0.25, (1, 0): None, (1, -4): None, (1, None): None},
+        "a int, b int",
+    )
 
 
 def test_equal_fractions_of_money_are_equal_shares(spark):
@@ -159,15 +166,24 @@ def test_quoted_fields_agree_with_the_csv_module(spark, lines):
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     line = '"' + 'x;""' * 200_000 + '";end'
-    assert evaluate(spark, feeds.split_fields(F.col("v"), feeds.INSTALMENT_DIALECT), [line]) == [['x;"' * 200_000, "end"]]
+    assert evaluate(spark, feeds.split_fields(F.col("v"), feeds.INSTALMENT_DIALECT), [line]) == [
+        ['x;"' * 200_000, "end"]
+    ]
 
 
 def test_only_line_feeds_and_crlf_end_lines(spark):
-    assert_maps(spark, feeds.decode_text(F.col("v"), feeds.BENEFIT_DIALECT), {b"a\r\n\xe9\x85\rb": "a\né\x85\rb"}, "v binary")
+    assert_maps(
+        spark, feeds.decode_text(F.col("v"), feeds.BENEFIT_DIALECT), {b"a\r\n\xe9\x85\rb": "a\né\x85\rb"}, "v binary"
+    )
     assert_maps(
         spark,
         feeds.first_line(F.col("v"), feeds.REGISTRY_DIALECT),
         {b"\xef\xbb\xbfa,\xff\r\nb": "a,\N{REPLACEMENT CHARACTER}"},
         "v binary",
     )
-    assert_maps(spark, feeds.first_line(F.col("v"), feeds.JOB_DIALECT), {b"\xe9,\xf3\n\xe9": "é,ó", b"a": "a", b"": ""}, "v binary")
+    assert_maps(
+        spark,
+        feeds.first_line(F.col("v"), feeds.JOB_DIALECT),
+        {b"\xe9,\xf3\n\xe9": "é,ó", b"a": "a", b"": ""},
+        "v binary",
+    )

@@ -31,7 +31,9 @@ def publish(spark, warehouse, tmp_path):
         places = frame(spark, schema + ", ".join(f"{amount} decimal(18,2)" for amount in amounts), towns)
         rows = panel.with_indicators(
             places.withColumns({"nome": F.col("cod_ibge"), "pop_adulta": F.col("pop_total")})
-            .withColumns({amount.replace("_massa", "_n"): 2 * (F.col(amount) != 0).cast("bigint") for amount in amounts})
+            .withColumns(
+                {amount.replace("_massa", "_n"): 2 * (F.col(amount) != 0).cast("bigint") for amount in amounts}
+            )
             .withColumns({line.base_count: F.col(line.count) for line in LINES})
             .withColumns({line.base_amount: F.col(line.amount) for line in LINES})
         )
@@ -51,7 +53,9 @@ def test_transfers_must_strictly_exceed_wages(publish):
         town("no size", (0, 0, 1, 0), population=None),
         town("larger", (10, 0, 1, 0), population=5000),
     )
-    assert_rows(findings.transfers_exceed_wages(*tables).drop("period"), [("ate_5k", 3, 2, 200 / 3), ("5k_20k", 1, 0, 0.0)])
+    assert_rows(
+        findings.transfers_exceed_wages(*tables).drop("period"), [("ate_5k", 3, 2, 200 / 3), ("5k_20k", 1, 0, 0.0)]
+    )
 
 
 def test_the_town_hall_must_strictly_exceed_each_other_line(publish):
@@ -73,7 +77,10 @@ def test_amounts_and_shares_break_ties_differently(publish):
 
 def test_lines_that_lead_nowhere_are_counted_too(publish):
     tables = publish(
-        town("a", (0, 0, 0, 9)), town("b", (0, 0, 1, 9)), town("c", (0, 9, 0, 0), uf="AC"), town("d", (0, 0, 9, 0), uf=None)
+        town("a", (0, 0, 0, 9)),
+        town("b", (0, 0, 1, 9)),
+        town("c", (0, 9, 0, 0), uf="AC"),
+        town("d", (0, 0, 9, 0), uf=None),
     )
     areas = findings.dominance_distribution(*tables).where(F.col("area").isin("N", "RO")).drop("period", "escopo")
     north = [(WELFARE, 2, 50.0, 1), (PUBLIC, 1, 25.0, 2), (PENSION, 1, 25.0, 3), (PRIVATE, 0, 0.0, 4)]
@@ -82,7 +89,9 @@ def test_lines_that_lead_nowhere_are_counted_too(publish):
 
 
 def test_rollups_divide_sums_and_never_average_ratios(publish):
-    tables = publish(town("a", (90, 0, 10, 0)), town("b", (0, 0, 300, 0), population=30), town("c", (0, 0, 50, 50), population=None))
+    tables = publish(
+        town("a", (90, 0, 10, 0)), town("b", (0, 0, 300, 0), population=30), town("c", (0, 0, 50, 50), population=None)
+    )
     assert_rows(
         panel.national_composition(*tables).drop("period", "unidade"),
         [(PRIVATE, 2, 90, 0.18, 1), (PUBLIC, 0, 0, 0.0, 0), (PENSION, 6, 360, 0.72, 3), (WELFARE, 2, 50, 0.1, 1)],
@@ -92,15 +101,22 @@ def test_rollups_divide_sums_and_never_average_ratios(publish):
 
 
 def test_equal_fractions_tie_in_percentiles_bins_and_rankings(publish):
-    tables = publish(town("a", (9, 0, 1, 0)), town("c", (4, 0, 1, 0)), town("b", (28, 0, 7, 0)), town("d", (0, 0, 3, 0)))
+    tables = publish(
+        town("a", (9, 0, 1, 0)), town("c", (4, 0, 1, 0)), town("b", (28, 0, 7, 0)), town("d", (0, 0, 3, 0))
+    )
     pensions = rankings.national_percentile(*tables).where(F.col("linha") == PENSION)
     assert_rows(pensions.select("cod_ibge", "percentile"), [("a", 0.0), ("b", 25.0), ("c", 25.0), ("d", 75.0)])
 
     bins = rankings.share_distribution(*tables).where(F.col("linha") == PENSION).drop("period", "porte", "linha")
     assert_rows(bins, [(2, 1, 10, 0.1, 25.0), (4, 2, 20, 0.2, 75.0), (19, 1, 10, 0.95, 100.0)])
 
-    top = rankings.exposure_by_size_band(*tables, top=2).select("measure", "rank_no", "cod_ibge", "n_ranked", "median_part")
-    assert_rows(top, [(PRIVATE, 1, "a", 3, 0.8), (PRIVATE, 2, "b", 3, 0.8), (PENSION, 1, "d", 4, 0.2), (PENSION, 2, "b", 4, 0.2)])
+    top = rankings.exposure_by_size_band(*tables, top=2).select(
+        "measure", "rank_no", "cod_ibge", "n_ranked", "median_part"
+    )
+    assert_rows(
+        top,
+        [(PRIVATE, 1, "a", 3, 0.8), (PRIVATE, 2, "b", 3, 0.8), (PENSION, 1, "d", 4, 0.2), (PENSION, 2, "b", 4, 0.2)],
+    )
 
 
 def test_a_line_that_is_absent_in_either_month_has_no_change(publish):
@@ -120,7 +136,9 @@ def test_the_measure_of_public_pay_can_change_the_dominant_line(spark, tmp_path)
     raw = {
         "places": [place("1100011", "Alfa"), place("1100022", "Beta")],
         "instalments": [instalment("0001", "ALFA", "A", "600,00")],
-        "job_records": [job("110001", "1244", "500", "100"), job("110001", "1244", "0", "300"), job("110002", "1244", None, "50")],
+        "job_records": [
+            job("110001", "1244", "500", "100"), job("110001", "1244", "0", "300"), job("110002", "1244", None, "50")
+        ],
     }
     assert_rows(
         findings.method_sensitivity(spark, write_tables(tmp_path, raw)).drop("period", "n_places"),
@@ -141,7 +159,13 @@ def test_fewer_distinct_places_than_profiles(publish):
 
 
 def test_the_chosen_place_is_shown_once_wherever_it_ranks(publish):
-    questions = [lookup(1, "03"), lookup(2, "30"), lookup(3, "60"), lookup(4, "60", expandido=True), lookup(5, "60", foco=PENSION)]
+    questions = [
+        lookup(1, "03"),
+        lookup(2, "30"),
+        lookup(3, "60"),
+        lookup(4, "60", expandido=True),
+        lookup(5, "60", foco=PENSION),
+    ]
     tables = publish(*(town(f"{rank:02}", (rank, 0, 55, 0)) for rank in range(1, 61)), place_lookups=questions)
     short, long = list(range(1, 11)), list(range(1, 51))
     shown = {1: short, 2: [*short, 30], 3: [*short, 60], 4: [*long, 60], 5: short}
@@ -153,7 +177,9 @@ def test_search_puts_prefix_hits_before_larger_places(spark, tmp_path):
     raw = {
         "places": [place("1", "São Beta"), place("2", "Missão"), place("3", "Santa Fé")],
         "population": [residents("1", 30, 5_000), residents("2", 30, 9_000)],
-        "place_lookups": [lookup(number, termo=term) for number, term in enumerate([" SAO ", "s", "s_o", "santa fx"], 1)],
+        "place_lookups": [
+            lookup(number, termo=term) for number, term in enumerate([" SAO ", "s", "s_o", "santa fx"], 1)
+        ],
     }
     hits = rankings.search_places(spark, write_tables(tmp_path, raw))
     assert_rows(hits.drop("cod_ibge", "uf"), [(1, 1, "São Beta", True), (1, 2, "Missão", False)])
@@ -169,7 +195,12 @@ def two_states(publish):
         arcs.append(arc(3 * cell + 2, (east, -1), (west, -1)))
     for cell, code in enumerate("abcd"):
         shapes.append(shape(code, str([[3 * cell, 3 * cell + 1, ~(3 * cell + 3), 3 * cell + 2]])))
-    towns = [town("a", (1, 0, 0, 0)), town("b", (0, 0, 2, 0)), town("c", (0, 0, 3, 0), uf="AC"), town("d", (0, 0, 0, 0), uf="AC")]
+    towns = [
+        town("a", (1, 0, 0, 0)),
+        town("b", (0, 0, 2, 0)),
+        town("c", (0, 0, 3, 0), uf="AC"),
+        town("d", (0, 0, 0, 0), uf="AC"),
+    ]
     return publish(*towns, boundary_arcs=arcs, boundary_shapes=shapes)
 
 

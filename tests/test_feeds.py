@@ -197,7 +197,9 @@ def test_byte_ranges_give_every_line_once_wherever_they_are_cut(step):
 
 def test_a_plain_file_is_read_by_several_tasks_with_exact_line_numbers(spark, tmp_path, configure):
     lines = [JOB_HEADER, *("" if number % 7 == 0 else f"{number},2062,1,1,1,0" for number in range(2, 600))]
-    download(tmp_path, {"jobs/202512/big.comt": "\r\n".join(lines).encode("latin-1"), "jobs/202512/odd.comt": b"a\n" * 999})
+    download(
+        tmp_path, {"jobs/202512/big.comt": "\r\n".join(lines).encode("latin-1"), "jobs/202512/odd.comt": b"a\n" * 999}
+    )
     configure(unpack.TASK_BYTES_SETTING, 1500)
     files = list_deliveries(spark, str(tmp_path))
     assert unpack.share_out(files, splittable=True).select(F.spark_partition_id()).distinct().count() > 5
@@ -211,7 +213,13 @@ def test_each_large_archive_has_a_task_of_its_own_and_small_ones_share(spark):
     # Made-up paths, which are never opened.
     size = F.when(F.col("id") < 7, 10**9).otherwise(10**6).cast("bigint")
     listed = spark.range(0, 400, numPartitions=3).withColumns(
-        {"file_id": F.col("id"), "competencia": F.lit("202512"), "declared_bytes": size, "n_bytes": size, "path": F.lit("file:/x")}
+        {
+            "file_id": F.col("id"),
+            "competencia": F.lit("202512"),
+            "declared_bytes": size,
+            "n_bytes": size,
+            "path": F.lit("file:/x"),
+        }
     )
     tasks = unpack.share_out(listed, splittable=False).groupBy(F.spark_partition_id()).sum("n_bytes")
     loads = sorted(load for _, load in tasks.collect())

@@ -65,7 +65,9 @@ def test_a_place_without_data_stays_with_nothing_made_up(panel):
 
 
 def test_money_is_conserved_and_agrees_with_the_official_total(spark, published):
-    ledger, report = (read_current(spark, f"{published}/{name}") for name in ("silver/inss_nao_alocado", "gold/validation"))
+    ledger, report = (
+        read_current(spark, f"{published}/{name}") for name in ("silver/inss_nao_alocado", "gold/validation")
+    )
     assert_rows(ledger, [("benefits", "202512", 5, Decimal("3447.40"), 2, Decimal(110), 40.0)])
     assert_rows(report, [("202512", 4, 4, 4, 3, 1, Decimal("103080.01"), 1, 2, 3, 1, 3, 0, 0.0, "ok")])
     assert lines_of(published, "gold/validation_text")[:5] == [
@@ -79,7 +81,8 @@ def test_money_is_conserved_and_agrees_with_the_official_total(spark, published)
 
 def test_each_source_reports_what_it_left_out(spark, published):
     jobs, welfare, registry = (
-        read_current(spark, f"{published}/reports/{name}") for name in ("job_exclusions", "welfare_totals", "registry_summary")
+        read_current(spark, f"{published}/reports/{name}")
+        for name in ("job_exclusions", "welfare_totals", "registry_summary")
     )
     assert_rows(jobs.select("n_abandoned", "n_no_december", "n_unclassified", "unallocated_rows"), [(1, 2, 1, 1)])
     assert_rows(welfare.select("valor_ref", "valor_comp"), [(Decimal(600), Decimal(1250))])
@@ -165,7 +168,9 @@ def test_composition_features(spark, published):
 def test_places_without_a_line_count_nationally_but_not_among_peers(spark, published, tmp_path):
     national = rankings.national_percentile(spark, NO_RAW_TABLES, published).where(F.col("linha") == "previdencia")
     assert_rows(national.where(F.col("cod_ibge") == BETA).select("n_below", "n_places"), [(2, 3)])
-    questions = [lookup(1, BETA), lookup(2, BETA, porte="ate_5k"), lookup(3, GAMA, scope="estado"), lookup(4, "unknown")]
+    questions = [
+        lookup(1, BETA), lookup(2, BETA, porte="ate_5k"), lookup(3, GAMA, scope="estado"), lookup(4, "unknown")
+    ]
     assert_rows(
         rankings.peer_comparison(spark, write_tables(tmp_path, {"place_lookups": questions}), published),
         [(1, 2, (0.24 + 0.4687) / 2, 0.4687, 50.0), (2, 1, 0.24, 0.4687, 100.0), (3, 0, None, None, None)],

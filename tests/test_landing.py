@@ -36,7 +36,9 @@ def test_outcomes_follow_the_order_of_arrival_and_only_held_copies_are_written(s
     log = land(table(spark, "landed_files", [*reversed(HISTORY), delivery(7, b"\x00\xff", "jobs", "b.gz")]), warehouse)
     assert outcomes(log) == ["incomplete", "stored", "skipped", "skipped", "replaced", "replaced", "stored"]
     assert held_bytes(log, warehouse) == [b"second", b"\x00\xff"]
-    assert {"/".join(path.parts[-3:]) for path in files_of(warehouse)} == {"benefits/202512/6-a.zip", "jobs/202512/7-b.gz"}
+    assert {"/".join(path.parts[-3:]) for path in files_of(warehouse)} == {
+        "benefits/202512/6-a.zip", "jobs/202512/7-b.gz"
+    }
 
 
 def test_a_later_run_starts_from_the_held_copy_and_force_replaces_it(spark, warehouse):

@@ -16,8 +16,12 @@ CUT_NAMES = [benefit("00001-Ro-Santa Maria"), benefit("00002-Ro-Santa Maria")]
 
 
 def test_colliding_names_link_in_alphabetical_order(spark, tmp_path):
-    crosswalk = pensions.benefit_crosswalk(spark, write_tables(tmp_path, {"places": SANTA_MARIAS, "benefits": CUT_NAMES}))
-    assert_rows(crosswalk.select("cod_inss", "cod_ibge", "block_size"), [("00001", "1000022", 2), ("00002", "1000011", 2)])
+    crosswalk = pensions.benefit_crosswalk(
+        spark, write_tables(tmp_path, {"places": SANTA_MARIAS, "benefits": CUT_NAMES})
+    )
+    assert_rows(
+        crosswalk.select("cod_inss", "cod_ibge", "block_size"), [("00001", "1000022", 2), ("00002", "1000011", 2)]
+    )
 
 
 def test_a_block_of_another_size_is_left_to_the_aliases(spark, tmp_path):
@@ -38,11 +42,15 @@ def misspelt(spark, tmp_path_factory):
     labels = ["00001-Ro-Assú", "00001-Ro-Açu", "00001 junk", "00002-Ro-Beta", "00002-Ro-Gama", "00003-Ro-Parati", None]
     names = ["SERRA ALTA (EX-VILA)", "SERRA ALTO", "PARATI", "PARATE", "ACU"]
     raw = {
-        "places": [place(str(code), name) for code, name in enumerate(["Serra Alta", "Paraty", "Assú", "Beta", "Gama"], 1)],
+        "places": [
+            place(str(code), name) for code, name in enumerate(["Serra Alta", "Paraty", "Assú", "Beta", "Gama"], 1)
+        ],
         "benefits": map(benefit, labels),
         "instalments": [instalment(str(code), name, "A") for code, name in enumerate(names, 1)]
         + [instalment("3", "PARATI", "B", "x"), instalment("9", "PARATY", "A", uf="rj")],
-        "place_aliases": [alias("benefits", "Açu", "3"), alias("instalments", "ACU", "3"), alias("instalments", "PARATI", "3")],
+        "place_aliases": [
+            alias("benefits", "Açu", "3"), alias("instalments", "ACU", "3"), alias("instalments", "PARATI", "3")
+        ],
     }
     return spark, write_tables(tmp_path_factory.mktemp("misspelt"), raw)
 
@@ -90,7 +98,9 @@ def test_the_audit_tells_conflicting_codes_from_shared_places(misspelt):
 
 
 def test_equally_similar_codes_go_in_order_of_code(misspelt):
-    weakest = link_review.weakest_fuzzy_links(*misspelt).select("rank_no", "municipio", "nome", "n_instalments", "valor")
+    weakest = link_review.weakest_fuzzy_links(*misspelt).select(
+        "rank_no", "municipio", "nome", "n_instalments", "valor"
+    )
     assert_rows(weakest, [(1, "PARATI", "Paraty", 2, 600), (2, "PARATE", "Paraty", 1, 600)])
     settled = link_review.link_one_to_one(*misspelt).drop("period", "uf")
     assert_rows(settled, [("3", "2", "2", 0.933333333, False), ("4", "2", None, None, True)])
@@ -108,8 +118,12 @@ def test_a_state_full_of_junk_names_is_spread_and_each_pair_of_keys_comes_once(s
         F.floor(F.col("id") / 2).cast("string").alias("key"),
         F.lit(None).cast("string").alias("cod_ibge"),
     )
-    places = frame(spark, "uf string, cod_ibge string, place_key string", [("RO", "1", "A"), ("RO", "2", "A"), ("RO", "3", "B")])
-    pairs = candidate_pairs(names, places).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.size("candidates")))
+    places = frame(
+        spark, "uf string, cod_ibge string, place_key string", [("RO", "1", "A"), ("RO", "2", "A"), ("RO", "3", "B")]
+    )
+    pairs = candidate_pairs(names, places).groupBy(F.spark_partition_id()).agg(
+        F.count("*"), F.sum(F.size("candidates"))
+    )
     _, n_pairs, n_candidates = zip(*pairs.collect())
     assert (sum(n_pairs), sum(n_candidates)) == (20_000 * 2, 40_000 * 3)
     assert max(n_pairs) < 1.2 * sum(n_pairs) / spark.sparkContext.defaultParallelism
@@ -117,7 +131,9 @@ def test_a_state_full_of_junk_names_is_spread_and_each_pair_of_keys_comes_once(s
 
 def test_a_family_paid_under_two_codes_of_a_place_counts_once(spark, tmp_path):
     payments = [instalment("0001", "ALFA", "A"), instalment("0002", "ALFA", " A"), instalment("0002", None, " ")]
-    totals = welfare.welfare_two_bases(spark, write_tables(tmp_path, {"places": [place("1", "Alfa")], "instalments": payments}))
+    totals = welfare.welfare_two_bases(
+        spark, write_tables(tmp_path, {"places": [place("1", "Alfa")], "instalments": payments})
+    )
     assert_rows(totals.select("familias_ref", "valor_ref"), [(1, Decimal(1800))])
 
 
@@ -143,9 +159,14 @@ def test_fits_need_variation_and_flag_a_swapped_link(spark, tmp_path):
     counts["202503"] = {**counts["202502"], 20: 900}
     raw = {
         "places": [place(str(n), f"Vila {n}") for n in numbers],
-        "population": [row for n in numbers for row in (residents(str(n), 30, 100 * n), residents(str(n), 30, 500, "2024"))],
+        "population": [
+            row for n in numbers for row in (residents(str(n), 30, 100 * n), residents(str(n), 30, 500, "2024"))
+        ],
         "benefits": [
-            benefit(f"{n:05}-Ro-Vila {n}", period=period) for period in counts for n in counts[period] for _ in range(counts[period][n])
+            benefit(f"{n:05}-Ro-Vila {n}", period=period)
+            for period in counts
+            for n in counts[period]
+            for _ in range(counts[period][n])
         ],
     }
     folder = write_tables(tmp_path, raw)

@@ -114,7 +114,9 @@ def test_the_published_sample_mesh_is_whole(spark, data_dir, warehouse):
     shapes = read_current(spark, f"{warehouse}/boundaries/mesh_shapes", format="json")
     assert undecodable_shapes(shapes, arcs).isEmpty()
     assert shapes.count() == representative_points(spark, data_dir).count()
-    assert all(last + 1 == count for _, last, count in arcs.groupBy("mesh_id").agg(F.max("arc_no"), F.count("*")).collect())
+    assert all(
+        last + 1 == count for _, last, count in arcs.groupBy("mesh_id").agg(F.max("arc_no"), F.count("*")).collect()
+    )
 
 
 def test_the_sample_mesh_is_lighter_and_keeps_areas(spark, data_dir):

@@ -53,7 +53,8 @@ def steps_after_record_scans(plans: str) -> list[list[str]]:
 
 
 @pytest.mark.parametrize(
-    "name", ["build_match_keys", "link_residuals", "search_places", "exposure_ranking", "modal_values", "raw_feed_profile"]
+    "name",
+    ["build_match_keys", "link_residuals", "search_places", "exposure_ranking", "modal_values", "raw_feed_profile"],
 )
 def test_records_are_reduced_before_any_shuffle_and_never_reach_python(plans_of, name):
     plans = plans_of(name)

@@ -43,7 +43,9 @@ def comparisons(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[tup
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        publishing = pool.submit(lambda: website.write_site(monthly.gold_income_panel(spark, data_dir, published), published))
+        publishing = pool.submit(
+            lambda: website.write_site(monthly.gold_income_panel(spark, data_dir, published), published)
+        )
         yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 

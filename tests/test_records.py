@@ -36,7 +36,11 @@ def test_small_places_are_paid_through_ever_larger_ones(given):
     assert_rows(pensions.location_mismatch(*tables), [("202512", 8, 7, 3, 1, 37.5)])
     assert_rows(
         pensions.payment_place_bias(*tables).drop("period"),
-        [("1100011", 3, 300, 1, 100, 1, -200 / 3), ("1100022", 1, 100, 2, 200, 0, 100.0), ("3300033", 3, 300, 4, 400, 3, 100 / 3)],
+        [
+            ("1100011", 3, 300, 1, 100, 1, -200 / 3),
+            ("1100022", 1, 100, 2, 200, 0, 100.0),
+            ("3300033", 3, 300, 4, 400, 3, 100 / 3),
+        ],
     )
     assert_rows(
         pensions.payment_hub_catchments(*tables).drop("period"),
@@ -45,7 +49,9 @@ def test_small_places_are_paid_through_ever_larger_ones(given):
 
 
 def test_each_benefit_type_is_set_against_its_official_figure(given):
-    benefits = [benefit(ALFA, kind=" 41"), benefit(None, "x", kind="41"), benefit(ALFA, kind="21"), benefit(ALFA, kind="7")]
+    benefits = [
+        benefit(ALFA, kind=" 41"), benefit(None, "x", kind="41"), benefit(ALFA, kind="21"), benefit(ALFA, kind="7")
+    ]
     sheets = [
         control_row(4, "9", "9.00"),
         control_row(5, "1", "40.00"),
@@ -81,10 +87,14 @@ def test_spellings_of_an_amount_count_together_and_ties_go_to_the_lowest(given):
 
 
 def test_a_value_is_new_unless_the_period_just_before_has_it(given):
-    texts = {"202509": ["7", "São 1"], "202510": [None, " ", "7 "], "202512": [" 7", "7", "São 1", "1.518,00", "2.000,5"]}
+    texts = {
+        "202509": ["7", "São 1"], "202510": [None, " ", "7 "], "202512": [" 7", "7", "São 1", "1.518,00", "2.000,5"]
+    }
     benefits = [benefit(ALFA, text, period) for period in texts for text in texts[period]]
     assert_rows(
-        profiling.raw_feed_profile(*given(benefits=benefits)).where(F.col("field") == "vl_liquido").drop("feed", "field"),
+        profiling.raw_feed_profile(*given(benefits=benefits)).where(
+            F.col("field") == "vl_liquido"
+        ).drop("feed", "field"),
         [
             ("202509", 2, 0, 0, 0, 2, 5, "9", 1, None),
             ("202510", 3, 1, 1, 1, 1, 1, "9", 1, 0),
@@ -112,7 +122,12 @@ def test_gaps_in_december_pay(given):
     )
     assert_rows(
         payroll.wage_mean_sensitivity(*tables).drop("ano", "uf", "setor"),
-        [("active", 7, 3600, 3600 / 7), ("kept", 6, 3500, 3500 / 6), ("paid", 2, 3500, 1750.0), ("band", 1, 3000, 3000.0)],
+        [
+            ("active", 7, 3600, 3600 / 7),
+            ("kept", 6, 3500, 3500 / 6),
+            ("paid", 2, 3500, 1750.0),
+            ("band", 1, 3000, 3000.0),
+        ],
     )
 
 
@@ -127,7 +142,9 @@ def test_arrears_are_counted_in_calendar_months(given):
 
 def test_families_stay_join_move_and_leave(given):
     before = [("1", "stays"), ("1", "moves"), ("1", "leaves"), ("1", "spreads"), ("1", "only arrears now")]
-    now = [("1", "stays"), ("1", "stays"), ("2", "moves"), ("2", "joins"), ("1", "spreads"), ("2", "spreads"), ("2", " ")]
+    now = [
+        ("1", "stays"), ("1", "stays"), ("2", "moves"), ("2", "joins"), ("1", "spreads"), ("2", "spreads"), ("2", " ")
+    ]
     payments = [instalment(code, "ALFA", nis, period="202509") for code, nis in before]
     payments += [instalment(code, "ALFA", nis) for code, nis in now]
     payments.append(instalment("1", "ALFA", "only arrears now", due="202510"))
@@ -146,7 +163,8 @@ def test_a_family_paid_twice_for_one_month(given):
         *[instalment("1", "ALFA", "B", due="202513"), instalment("1", "ALFA", " ")] * 2,
     ]
     assert_rows(
-        welfare.multiple_instalment_families(*given(instalments=payments)), [("A", "202510", 3, 2, 2, "202510", "202512", 650)]
+        welfare.multiple_instalment_families(*given(instalments=payments)),
+        [("A", "202510", 3, 2, 2, "202510", "202512", 650)],
     )
 
 

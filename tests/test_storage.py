@@ -53,7 +53,9 @@ def test_a_period_from_the_data_cannot_lead_out_of_its_table(spark, warehouse):
 def test_a_failed_write_leaves_the_period_as_it_was(spark, warehouse):
     store(frame(spark, SCHEMA, [("202512", "01")]), warehouse)
     with pytest.raises(Exception, match="lost executor"):
-        store(read_current(spark, warehouse).withColumn("code", F.raise_error("lost executor").cast("string")), warehouse)
+        store(
+            read_current(spark, warehouse).withColumn("code", F.raise_error("lost executor").cast("string")), warehouse
+        )
     assert_rows(read_current(spark, warehouse), [("202512", "01")])
 
 

@@ -31,7 +31,9 @@ class Feed:
         if crash_first:
             self._crash_after_storing()
         self.start().awaitTermination()
-        self.periods_written = {path.name.partition("=")[2] for path in set(self.state.glob("*/version=*/*=*")) - before}
+        self.periods_written = {
+            path.name.partition("=")[2] for path in set(self.state.glob("*/version=*/*=*")) - before
+        }
         return read_current(self.spark, f"{self.state}/totals")
 
     def _crash_after_storing(self) -> None:
@@ -71,7 +73,9 @@ def test_payroll_adds_up_over_files(spark, tmp_path):
 
 
 def test_a_late_label_moves_earlier_records_of_its_month_only(spark, tmp_path):
-    dimension = flatten_places(table(spark, "places", [place("1", "Santa Maria da Serra"), place("2", "Santa Maria do Sul")]))
+    dimension = flatten_places(
+        table(spark, "places", [place("1", "Santa Maria da Serra"), place("2", "Santa Maria do Sul")])
+    )
     start = partial(totals.stream_benefit_allocation, dimension=dimension, aliases=table(spark, "place_aliases", []))
     feed = Feed(spark, tmp_path, "benefits", start)
     november = ("202511", totals.UNALLOCATED, 1)
@@ -88,11 +92,17 @@ def test_a_late_label_moves_earlier_records_of_its_month_only(spark, tmp_path):
 def test_a_republished_file_withdraws_the_earlier_one(spark, tmp_path):
     feed = Feed(spark, tmp_path, "landed_files", totals.stream_benefit_deliveries)
     first = feed.deliver(
-        [delivery(2, archive("41", "87")), delivery(3, archive("41"), name="b.zip"), delivery(8, archive("07"), period="202511")]
+        [
+            delivery(2, archive("41", "87")),
+            delivery(3, archive("41"), name="b.zip"),
+            delivery(8, archive("07"), period="202511"),
+        ]
     )
     assert_rows(first.drop("period"), [("41", 2, 2, 20), ("87", 1, 1, 10), ("07", 1, 1, 10)])
     useless = [delivery(5, archive()), delivery(6, b"error"), delivery(7, archive("99"), declared_bytes=1)]
-    stored = feed.deliver([delivery(4, archive("41", "41", ""))], [delivery(1, archive("01")), *useless], crash_first=True)
+    stored = feed.deliver(
+        [delivery(4, archive("41", "41", ""))], [delivery(1, archive("01")), *useless], crash_first=True
+    )
     assert_rows(stored.drop("period"), [("41", 2, 3, 30), ("", 1, 1, 10), ("07", 1, 1, 10)])
     assert feed.periods_written == {"202512"}
 

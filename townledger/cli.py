@@ -100,7 +100,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the chosen sources of one period; the next run publishes it again."""
     inputs = _inputs(spark, args)
-    monthly.refresh_sources(inputs, args.warehouse, args.period, args.year, args.sources, args.skip_jobs, not args.lenient)
+    monthly.refresh_sources(
+        inputs, args.warehouse, args.period, args.year, args.sources, args.skip_jobs, not args.lenient
+    )
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -29,6 +29,9 @@ INSIDE_OUT_AREA = 0.01
 # About the area of a sheet of paper. Less than this is rounding noise, whose sign must not decide a ring's direction.
 _NO_AREA = 1e-15
 
+# Features and coordinates are first kept as JSON text, so that a flaw in one does not spoil its whole file.
+_COLLECTION = "struct<type: string, features: array<string>>"
+_FEATURE = "properties map<string, string>, geometry struct<type: string, coordinates: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -62,7 +65,8 @@ def arc_uses(shapes: DataFrame) -> DataFrame:
 
 def undecodable_shapes(shapes: DataFrame, arcs: DataFrame) -> DataFrame:
     """The shapes that give no rings, each with its ``problem``. No coordinates are read."""
-    problem = F.when(F.col("shape_type").isin("Polygon", "MultiPolygon"), "unreadable_arcs").otherwise("unsupported_type")
+    is_supported = F.col("shape_type").isin("Polygon", "MultiPolygon")
+    problem = F.when(is_supported, "unreadable_arcs").otherwise("unsupported_type")
     unreadable = shapes.where(_polygons().isNull()).select(*SHAPE, problem.alias("problem"))
     dangling = arc_uses(shapes).join(arcs, ARC, "left_anti").select(*SHAPE, F.lit("missing_arc").alias("problem"))
     return unreadable.unionByName(dangling.distinct())
@@ -241,16 +245,17 @@ def repair_ring_winding(spark: SparkSession, data_dir: str, warehouse: str | Non
 
 
 def geojson_features(files: DataFrame, code_property: str = "codarea") -> DataFrame:
-    """The features in the ``content`` of each ``file_id``, with their ``polygons``, or the ``problem`` that rejects them.
+    """The features in each file's ``content``, with their ``polygons`` or the ``problem`` that rejects them.
 
     A file that is not one whole FeatureCollection gives a single row, without a ``feature_no``.
     """
     # Spark's parser ignores whatever follows a document. In a list that a marker closes, it has to read to the end.
     listed = F.concat(F.lit("["), F.try_validate_utf8(F.col("content").cast("string")), F.lit(',{"type":"end"}]'))
     documents = F.col("documents")
-    is_collection = (documents["type"] == F.lit(["FeatureCollection", "end"])) & F.get(documents, 0)["features"].isNotNull()
+    is_whole = documents["type"] == F.lit(["FeatureCollection", "end"])
+    is_collection = is_whole & F.get(documents, 0)["features"].isNotNull()
     features = (
-        files.withColumn("documents", F.from_json(listed, "array<struct<type: string, features: array<string>>>", _STRICT_JSON))
+        files.withColumn("documents", F.from_json(listed, f"array<{_COLLECTION}>", _STRICT_JSON))
         .select(
             "file_id",
             F.coalesce(is_collection, F.lit(False)).alias("is_collection"),
@@ -259,7 +264,9 @@ def geojson_features(files: DataFrame, code_property: str = "codarea") -> DataFr
         .where(~F.col("is_collection") | F.col("feature_no").isNotNull())
     )
 
-    layout = "properties map<string, string>, geometry struct<type: string, coordinates: string>"
+    def is_open(ring: Column) -> Column:
+        return F.slice(ring[0], 1, 2) != F.slice(F.element_at(ring, -1), 1, 2)
+
     kind, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
     nested = F.when(kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))).otherwise(coordinates)
     rings = F.flatten("polygons")
@@ -269,10 +276,10 @@ def geojson_features(files: DataFrame, code_property: str = "codarea") -> DataFr
         .when(kind.isNull() | ~kind.isin("Polygon", "MultiPolygon"), "unsupported_geometry")
         .when(rings.isNull() | F.exists(rings, lambda ring: ring.isNull()), "unreadable_coordinates")
         .when(F.exists(rings, lambda ring: F.size(ring) < 4), "short_ring")
-        .when(F.exists(rings, lambda ring: F.slice(ring[0], 1, 2) != F.slice(F.element_at(ring, -1), 1, 2)), "open_ring")
+        .when(F.exists(rings, is_open), "open_ring")
     )
     return (
-        features.withColumn("feature", F.from_json("text", layout))
+        features.withColumn("feature", F.from_json("text", _FEATURE))
         .withColumn("cod_ibge", F.col("feature.properties")[code_property])
         .withColumn("polygons", F.from_json(nested, "array<array<array<array<double>>>>"))
         .select("file_id", "feature_no", "cod_ibge", "polygons", problem.alias("problem"))
@@ -280,7 +287,7 @@ def geojson_features(files: DataFrame, code_property: str = "codarea") -> DataFr
 
 
 def read_boundary_geojson(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The ring vertices of published GeoJSON files. Unusable files and rejected features are reported with the reason."""
+    """The ring vertices of published GeoJSON files. Files and features that are set aside are reported."""
     files = spark.read.schema(schemas.BOUNDARY_FILES).parquet(f"{data_dir}/boundary_files.parquet")
     features = materialize(geojson_features(files))
     warehouse = warehouse or new_run_folder(spark)

@@ -10,7 +10,15 @@ from townledger import schemas
 from townledger.columns import MONEY
 from townledger.domain import EVERYWHERE
 from townledger.execution import lookup_side, materialize, new_run_folder
-from townledger.geometry.boundaries import ARC, SHAPE, arc_uses, decode_rings, mercator_y, ring_pieces, undecodable_shapes
+from townledger.geometry.boundaries import (
+    ARC,
+    SHAPE,
+    arc_uses,
+    decode_rings,
+    mercator_y,
+    ring_pieces,
+    undecodable_shapes,
+)
 from townledger.graphs import connected_components
 from townledger.income.findings import dominant_lines
 from townledger.income.panel import income_panel
@@ -111,7 +119,7 @@ def in_pixels(shapes: DataFrame) -> DataFrame:
 
 
 def dominant_line_map(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish the country's map layer, rings in pixels with their dominant line; return each shape's size and bounds."""
+    """Publish the country's map, rings in pixels with their dominant line; return each shape's size and bounds."""
     shapes = spark.read.schema(schemas.BOUNDARY_SHAPES).parquet(f"{data_dir}/boundary_shapes.parquet")
     arcs = spark.read.schema(schemas.BOUNDARY_ARCS).parquet(f"{data_dir}/boundary_arcs.parquet")
     places = dominant_lines(income_panel(spark, data_dir, warehouse)).select("period", "cod_ibge", "uf", "linha")

@@ -14,7 +14,15 @@ from townledger import schemas
 from townledger.columns import ratio
 from townledger.errors import UnfitInputError
 from townledger.execution import lookup_side, materialize, new_run_folder
-from townledger.geometry.boundaries import ARC, RING, SHAPE, decode_rings, geojson_features, grid_points, signed_ring_area
+from townledger.geometry.boundaries import (
+    ARC,
+    RING,
+    SHAPE,
+    decode_rings,
+    geojson_features,
+    grid_points,
+    signed_ring_area,
+)
 from townledger.storage import new_version, read_current
 
 GRID_STEPS = 20_000
@@ -280,9 +288,8 @@ def write_topojson(mesh: Mesh, folder: str) -> None:
     transform = F.struct(
         F.array("scale_x", "scale_y").alias("scale"), F.array("translate_x", "translate_y").alias("translate")
     )
-    geometry = F.format_string(
-        '{"type":"%s","arcs":%s,"properties":%s}', "shape_type", "arcs", F.to_json(F.struct(F.col("cod_ibge").alias("id")))
-    )
+    properties = F.to_json(F.struct(F.col("cod_ibge").alias("id")))
+    geometry = F.format_string('{"type":"%s","arcs":%s,"properties":%s}', "shape_type", "arcs", properties)
 
     # A document has five sections. The even ones are the fixed text around the list of arcs and that of shapes.
     frame = F.array(

@@ -161,7 +161,8 @@ def method_sensitivity(spark: SparkSession, data_dir: str, warehouse: str | None
     """How totals and dominant lines move between December-only, annual-mean and hybrid public payroll."""
     if warehouse and stored_periods(spark, f"{warehouse}/gold/panel"):
         wages = pivot_wage_lines(read_current(spark, f"{warehouse}/silver/rais"), "period", with_alternatives=True)
-        panel = read_current(spark, f"{warehouse}/gold/panel").join(wages.select(*KEY, "december", "annual"), KEY, "left")
+        alternatives = wages.select(*KEY, "december", "annual")
+        panel = read_current(spark, f"{warehouse}/gold/panel").join(alternatives, KEY, "left")
     else:
         panel = with_indicators(assemble_panel(spark, data_dir, with_alternatives=True))
 

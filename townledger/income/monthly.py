@@ -62,7 +62,8 @@ class Inputs(NamedTuple):
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Inputs":
-        return cls(*(spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet") for name in cls._fields))
+        paths = {name: f"{data_dir}/{name}.parquet" for name in cls._fields}
+        return cls(**{name: spark.read.schema(schemas.BY_TABLE[name]).parquet(path) for name, path in paths.items()})
 
     def periods(self) -> list[str]:
         """The periods that have benefits or instalments, in ascending order."""
@@ -141,7 +142,7 @@ def write_silver(
     tables = {"silver/dim_municipio": under_periods(dimension, periods)}
     for more in concurrently(spark, *(partial(tables_of, *tally) for tally in tallies.items())):
         tables |= more
-    for period in published_periods(spark, warehouse, STAGES[0]):
+    for period in FileSystem(spark, warehouse).names(f"{warehouse}/journal"):
         if period in periods:
             note_stage(spark, warehouse, period, "unfinished")
     concurrently(spark, *(partial(write, *table) for table in tables.items()))
@@ -171,7 +172,9 @@ def write_panel(spark: SparkSession, warehouse: str, periods: Sequence[str]) ->
     FileSystem(spark, warehouse).write_text(f"{warehouse}/gold/dictionary.md", data_dictionary(panel.columns))
 
 
-def write_validation(panel: DataFrame, benefit_ledger: DataFrame, control_totals: DataFrame, warehouse: str) -> DataFrame:
+def write_validation(
+    panel: DataFrame, benefit_ledger: DataFrame, control_totals: DataFrame, warehouse: str
+) -> DataFrame:
     """Write each period's checks as a table and as text, and return the table. A deviation warns; it does not stop."""
     shares = sum(F.zeroifnull(line.share) for line in LINES)
     checks = panel.groupBy("period").agg(
@@ -205,10 +208,14 @@ def write_validation(panel: DataFrame, benefit_ledger: DataFrame, control_totals
     return report
 
 
-def finished_stages(spark: SparkSession, warehouse: str, period: str) -> tuple[str, ...]:
-    """The stages that the journal holds for ``period``."""
+def _check_period(period: str) -> None:
     if not re.fullmatch(PERIOD_PATTERN, period):
         raise ConfigurationError(f"a period is written YYYYMM, not {period!r}")
+
+
+def finished_stages(spark: SparkSession, warehouse: str, period: str) -> tuple[str, ...]:
+    """The stages that the journal holds for ``period``."""
+    _check_period(period)
     last = FileSystem(spark, warehouse).read_text(f"{warehouse}/journal/{period}")
     return STAGES[: STAGES.index(last) + 1] if last in STAGES else ()
 
@@ -218,11 +225,11 @@ def note_stage(spark: SparkSession, warehouse: str, period: str, stage: str) ->
     FileSystem(spark, warehouse).write_text(f"{warehouse}/journal/{period}", stage)
 
 
-def published_periods(spark: SparkSession, warehouse: str, stage: str = STAGES[-1]) -> list[str]:
-    """The periods that have finished ``stage``, by default the last."""
+def published_periods(spark: SparkSession, warehouse: str) -> list[str]:
+    """The periods that have finished all stages."""
     entries = FileSystem(spark, warehouse).names(f"{warehouse}/journal")
     periods = [name for name in entries if re.fullmatch(PERIOD_PATTERN, name)]
-    return [period for period in periods if stage in finished_stages(spark, warehouse, period)]
+    return [period for period in periods if finished_stages(spark, warehouse, period) == STAGES]
 
 
 def run_month(
@@ -255,7 +262,8 @@ def run_month(
         elif stage == "validation":
             panel = read_current(spark, f"{warehouse}/gold/panel", [period])
             benefit_ledger = read_current(spark, f"{warehouse}/silver/inss_nao_alocado", [period])
-            write_validation(panel, benefit_ledger, inputs.control_totals.where(F.col("competencia") == period), warehouse)
+            control_totals = inputs.control_totals.where(F.col("competencia") == period)
+            write_validation(panel, benefit_ledger, control_totals, warehouse)
         else:
             write_site(read_current(spark, f"{warehouse}/gold/panel", [period]), warehouse)
         note_stage(spark, warehouse, period, stage)
@@ -277,7 +285,7 @@ def refresh_sources(
     input stops the job before anything is written.
     """
     spark = inputs.places.sparkSession
-    finished_stages(spark, warehouse, period)
+    _check_period(period)
     if unknown := set(sources) - set(SOURCES):
         raise ConfigurationError(f"unknown sources {sorted(unknown)}; choose from {', '.join(SOURCES)}")
 
@@ -366,8 +374,9 @@ def validation_report(spark: SparkSession, data_dir: str, warehouse: str | None
     periods = inputs.periods()
 
     write_silver(inputs, tally_sources(inputs, periods, None, [*SOURCES, "population"]), warehouse, periods)
+    panel = panel_from_silver(spark, warehouse, periods)
     benefit_ledger = read_current(spark, f"{warehouse}/silver/inss_nao_alocado", periods)
-    return write_validation(panel_from_silver(spark, warehouse, periods), benefit_ledger, inputs.control_totals, warehouse)
+    return write_validation(panel, benefit_ledger, inputs.control_totals, warehouse)
 
 
 def monthly_run(spark: SparkSession, data_dir: str, warehouse: str | None = None, period: str = "202512") -> DataFrame:

@@ -47,7 +47,9 @@ def join_sources(
     households: DataFrame,
 ) -> DataFrame:
     """Join the source summaries, each with at most one row per period and place, to ``places``. Every place stays."""
-    pension_line = benefits.select(*KEY, F.col("qtde").alias("previdencia_n"), F.col("valor").alias("previdencia_massa"))
+    pension_line = benefits.select(
+        *KEY, F.col("qtde").alias("previdencia_n"), F.col("valor").alias("previdencia_massa")
+    )
     welfare_line = families.select(
         *KEY,
         F.col("familias_ref").alias("bolsa_familia_n"),
@@ -129,7 +131,8 @@ def with_indicators(panel: DataFrame) -> DataFrame:
         indicators[line.mean] = ratio(F.col(line.base_amount), F.col(line.base_count))
         indicators[line.rate] = ratio(100 * F.col(line.count), adults)
     indicators["porte"] = size_band(residents)
-    return panel.withColumn("massa_total", sum(F.col(line.amount) for line in LINES).cast(MONEY)).withColumns(indicators)
+    all_lines = sum(F.col(line.amount) for line in LINES)
+    return panel.withColumn("massa_total", all_lines.cast(MONEY)).withColumns(indicators)
 
 
 def income_panel(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

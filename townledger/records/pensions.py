@@ -34,7 +34,8 @@ def split_place_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     code, state, name = label_parts("label")
     return (
-        benefits.groupBy(F.col("competencia").alias("period"), F.coalesce(F.trim("mun_resid"), F.lit("")).alias("label"))
+        benefits.fillna("", "mun_resid")
+        .groupBy(F.col("competencia").alias("period"), F.trim("mun_resid").alias("label"))
         .agg(F.count("*").alias("n_benefits"))
         .select(
             "period",
@@ -182,7 +183,8 @@ def rerun_period_with_aliases(spark: SparkSession, data_dir: str, warehouse: str
     warehouse = warehouse or new_run_folder(spark)
 
     def load(records: DataFrame, known_aliases: DataFrame, periods: list[str]) -> None:
-        linked = materialize(link_labels(tally_labels(records, "especie_cod", "especie_nome"), dimension, known_aliases))
+        labels = tally_labels(records, "especie_cod", "especie_nome")
+        linked = materialize(link_labels(labels, dimension, known_aliases))
         for name, rows in {**benefit_tables(linked), "silver/depara_inss": crosswalk_of(linked)}.items():
             with new_version(rows, f"{warehouse}/{name}", periods) as folder:
                 rows.write.partitionBy("period").parquet(folder)

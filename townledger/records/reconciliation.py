@@ -124,7 +124,7 @@ def comparison_text() -> Column:
     """The figures of ``compare_with_official`` as the opening lines of a readable report."""
     verdict = (
         F.when(F.col("status") == "ok", "Benefits agree with the official total.")
-        .when(F.col("status") == "warn", f"WARNING: benefits are more than {MAX_DEVIATION_PCT}% off the official total.")
+        .when(F.col("status") == "warn", f"WARNING: benefits are over {MAX_DEVIATION_PCT}% off the official total.")
         .otherwise("Benefits could not be compared with an official total.")
     )
     official = F.format_string(

@@ -71,7 +71,7 @@ def decode_text(content: Column, dialect: Dialect) -> Column:
 def first_line(content: Column, dialect: Dialect) -> Column:
     """The first line of some bytes, without a byte order mark. The rest is not decoded."""
     line = F.concat(F.substring_index(content.cast("string"), "\n", 1), F.lit("\n"))
-    return F.btrim(decode_text(line.cast("binary"), dialect), F.lit("\N{ZERO WIDTH NO-BREAK SPACE}\n"))
+    return F.btrim(decode_text(line.cast("binary"), dialect), F.lit("\N{BYTE ORDER MARK}\n"))
 
 
 def split_fields(line: Column, dialect: Dialect) -> Column:
@@ -103,7 +103,7 @@ def _split_lines(blocks: DataFrame, dialect: Dialect) -> DataFrame:
 
 
 def _feed_table(lines: DataFrame, texts: Mapping[str, Column], is_whole: Column, unusable: DataFrame) -> DataFrame:
-    """Accept the whole lines, with their trimmed, non-empty ``texts``; quarantine the others; add the unusable files."""
+    """Accept the whole lines with their trimmed ``texts``, quarantine the others, and add the unusable files."""
     whole = F.col("is_whole")
     trimmed = lines.withColumns({"is_whole": is_whole, **{field: F.trim(text) for field, text in texts.items()}})
     records = trimmed.select(
@@ -221,10 +221,12 @@ def population_records(deliveries: DataFrame, scratch: str) -> DataFrame:
     blocks, unusable = cut_into_blocks(deliveries, cutter, scratch)
 
     spans = ", ".join(f"{field}: array<int>" for field in _POPULATION_FIELDS)
+    header = F.from_json(F.col("header").cast("string"), f"record_length int, fields struct<{spans}>")
     one_record = F.format_string("(?s).{%d}", "layout.record_length")
+    lines = F.regexp_extract_all(F.decode("data", "ISO-8859-1"), one_record, 0)
     records = (
-        blocks.withColumn("layout", F.from_json(F.col("header").cast("string"), f"record_length int, fields struct<{spans}>"))
-        .select("*", F.posexplode(F.regexp_extract_all(F.decode("data", "ISO-8859-1"), one_record, 0)).alias("offset", "line"))
+        blocks.withColumn("layout", header)
+        .select("*", F.posexplode(lines).alias("offset", "line"))
         .where(~F.col("line").startswith(_DELETED_RECORD))
         .withColumn("line_no", F.col("first_no") + F.col("offset"))
     )

@@ -38,7 +38,7 @@ _log = logging.getLogger(__name__)
 
 
 def unpacked_records(copies: DataFrame, feed: str) -> DataFrame:
-    """Landed benefit or welfare files that were unpacked by hand, through Spark's CSV reader. Lines are not numbered."""
+    """Landed files that were unpacked by hand, read by Spark's own CSV reader, which does not number lines."""
     layout = READERS[feed].keywords
     paths = [row.path for row in copies.select("path").collect()]
     is_whole = F.col("malformed_line").isNull()
@@ -207,7 +207,8 @@ def income_from_landed_files(spark: SparkSession, data_dir: str, warehouse: str
     concurrently(spark, *(partial(update_records, copies, feed, warehouse) for feed in MONEY_FEEDS))
 
     no_rows = {name: spark.createDataFrame([], schemas.BY_TABLE[name]).limit(0) for name in monthly.Inputs._fields}
-    inputs = monthly.Inputs(**no_rows | ingested_tables(spark, warehouse) | {"places": places, "place_aliases": aliases})
+    lists = {"places": places, "place_aliases": aliases}
+    inputs = monthly.Inputs(**no_rows | ingested_tables(spark, warehouse) | lists)
     periods = inputs.periods()
 
     layout = "period string, outcome string, mes_competencia string, valor string"
@@ -245,7 +246,8 @@ def compare_editions(deliveries: DataFrame, scratch: str) -> tuple[DataFrame, Da
         .where(F.col("outcome") == "replaced")
         .select("file_id", "feed", "period", "previous_file_id")
     )
-    sides = lookup_side(replacements.select("*", F.posexplode(F.array("previous_file_id", "file_id")).alias("side", "copy_id")))
+    before_and_after = F.posexplode(F.array("previous_file_id", "file_id"))
+    sides = lookup_side(replacements.select("*", before_and_after.alias("side", "copy_id")))
     editions = deliveries.join(sides.select(F.col("copy_id").alias("file_id")), "file_id", "left_semi")
 
     def read_editions(feed: str) -> DataFrame:

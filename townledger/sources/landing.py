@@ -110,7 +110,9 @@ def decide_outcomes(deliveries: DataFrame, log: DataFrame, force: bool = False)
     with ``force``. Force also gives a second chance to one that was skipped after the held copy had arrived.
     """
     arrival = F.struct("landed_at", "file_id")
-    held = log.where(F.col("is_held")).select(*FILE, F.col("n_bytes").alias("stored_bytes"), arrival.alias("held_since"))
+    held = log.where(F.col("is_held")).select(
+        *FILE, F.col("n_bytes").alias("stored_bytes"), arrival.alias("held_since")
+    )
     arrivals = (
         describe(deliveries)
         .select("file_id", *FILE, "n_bytes", "landed_at", "declared_bytes", "is_complete")
@@ -227,7 +229,9 @@ def held_copies(log: DataFrame, warehouse: str) -> DataFrame:
     )
 
 
-def bronze_land_files(spark: SparkSession, data_dir: str, warehouse: str | None = None, force: bool = False) -> DataFrame:
+def bronze_land_files(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, force: bool = False
+) -> DataFrame:
     """Keep a faithful copy of each published file, and tell what became of every delivery."""
     deliveries = spark.read.schema(schemas.DELIVERIES).parquet(f"{data_dir}/landed_files.parquet")
     return land(deliveries, warehouse or new_run_folder(spark), force).drop("landed_at", "copy")

@@ -213,4 +213,5 @@ def cut_into_blocks(deliveries: DataFrame, cutter: Callable, scratch: str) -> tu
         .withColumn("first_no", F.col("first_no") + F.zeroifnull("n_before"))
         .select("file_id", "period", "member_name", "header", "first_no", "data")
     )
-    return blocks, staged.where(F.col("problem").isNotNull() & (F.col("start") == 0)).select("file_id", "period", "problem")
+    unusable = staged.where(F.col("problem").isNotNull() & (F.col("start") == 0))
+    return blocks, unusable.select("file_id", "period", "problem")

@@ -118,13 +118,17 @@ def stream_benefit_allocation(
 
 
 def stream_benefit_deliveries(
-    spark: SparkSession, inbox: str, folder: str, files_per_batch: int = FILES_PER_BATCH, trigger: Mapping = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Benefits per period and type, counting only the latest usable delivery of each zipped file.
 
     What each such delivery adds is stored, so it can be withdrawn without opening any archive again.
     """
-    deliveries = spark.readStream.schema(schemas.DELIVERIES).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    files = spark.readStream.schema(schemas.DELIVERIES).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
     def replace_editions(batch: DataFrame, _batch_id: int) -> None:
         with scratch_folder(spark) as scratch:
@@ -139,7 +143,9 @@ def stream_benefit_deliveries(
 
         stored = read_current(spark, f"{folder}/contributions", periods, empty_schema=arrived.schema)
         known = stored.join(arrived, "file_id", "left_anti").unionByName(arrived)
-        latest = known.groupBy("period", "file_name").agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
+        latest = known.groupBy("period", "file_name").agg(
+            F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
+        )
         contributions = known.join(latest, "file_id", "left_semi")
         with new_version(contributions, f"{folder}/contributions") as version:
             contributions.hint("rebalance", "period").write.partitionBy("period").parquet(version)
@@ -157,7 +163,7 @@ def stream_benefit_deliveries(
             totals.write.partitionBy("period").parquet(version)
 
     return (
-        deliveries.where(F.col("feed") == "benefits")
+        files.where(F.col("feed") == "benefits")
         .writeStream.foreachBatch(replace_editions)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
@@ -166,7 +172,11 @@ def stream_benefit_deliveries(
 
 
 def stream_welfare_restatement(
-    spark: SparkSession, inbox: str, folder: str, files_per_batch: int = FILES_PER_BATCH, trigger: Mapping = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Families and money per month due and place code, and how much of both came late, restated as arrears arrive.
 
