@@ -51,6 +51,12 @@ def test_a_later_run_starts_from_the_held_copy_and_force_replaces_it(spark, ware
         assert (outcomes(log)[2:], held_bytes(log, warehouse)) == (["replaced", "replaced"], [b"much longer"])
 
 
+def test_a_delivery_that_turns_up_late_with_an_earlier_time_still_replaces_the_held_copy(spark, warehouse):
+    land(table(spark, "landed_files", [delivery(2, b"first")]), warehouse)
+    for late in (delivery(1, b"turned up late"), delivery(3, b"cut", declared_bytes=9)):
+        assert held_bytes(land(table(spark, "landed_files", [late]), warehouse), warehouse) == [b"turned up late"]
+
+
 def test_a_long_history_cut_into_runs_and_tasks_lands_as_it_does_one_delivery_at_a_time(spark, tmp_path, configure):
     random = Random(3)
     history = [

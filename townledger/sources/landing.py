@@ -191,10 +191,11 @@ def land(deliveries: DataFrame, warehouse: str, force: bool = False) -> DataFram
         .join(news, "file_id", "left_anti")
         .unionByName(news, allowMissingColumns=True)
     )
+    is_new = F.col("is_held").isNull()
     held = materialize(
-        entries.where(F.col("outcome").isin(*TAKEN))
+        entries.where(F.col("is_held") | (is_new & F.col("outcome").isin(*TAKEN)))
         .groupBy(FILE)
-        .agg(F.max(F.struct("landed_at", "file_id", F.col("copy").alias("old_copy"))).alias("last"))
+        .agg(F.max(F.struct(is_new, "landed_at", "file_id", F.col("copy").alias("old_copy"))).alias("last"))
         .select("last.file_id", "last.old_copy")
     )
 
