@@ -170,15 +170,16 @@ def _headed_records(
     blocks: DataFrame, unusable: DataFrame, dialect: Dialect, spellings: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """Read each file through its own header. One that lacks a field is unusable, and its lines are not read."""
-    resolved = _resolve_headers(blocks, dialect, spellings)
+    # Both kinds of file are picked by exploding, since a filter would be pushed down and split every header many times.
+    resolved = _resolve_headers(blocks, dialect, spellings).withColumn("width", F.size("headers"))
     lacks_fields = F.size("missing") > 0
+    report = F.when(lacks_fields, F.array(F.to_json(F.struct("missing", "headers"))))
     lacking = (
-        resolved.where(lacks_fields)
-        .select("file_id", "period", F.to_json(F.struct("missing", "headers")).alias("detail"))
+        resolved.select("file_id", "period", F.explode(report).alias("detail"))
         .distinct()
         .withColumn("problem", F.lit("missing_fields"))
     )
-    lines = _split_lines(resolved.where(~lacks_fields).withColumn("width", F.size("headers")), dialect)
+    lines = _split_lines(resolved.withColumn("data", F.when(~lacks_fields, F.col("data"))), dialect)
     texts = {field: F.get("fields", F.col(f"columns.{field}") - 1) for field in spellings}
     is_whole = F.size("fields") == F.col("width")
     return _feed_table(lines, texts, is_whole, unusable.unionByName(lacking, allowMissingColumns=True))
