@@ -119,7 +119,7 @@ def town_hall_leads() -> Column:
 def transfers_exceed_wages(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """By size band, in how many places pensions plus welfare exceed private wages."""
     return (
-        income_panel(spark, data_dir, warehouse)
+        income_panel(spark, data_dir, warehouse, with_population=True)
         .where((F.col("massa_total") != 0) & F.col("porte").isNotNull())
         .groupBy("period", "porte")
         .agg(F.count("*").alias("n_places"), F.count_if(transfers_lead()).alias("n_transfers_lead"))
@@ -164,7 +164,8 @@ def method_sensitivity(spark: SparkSession, data_dir: str, warehouse: str | None
         alternatives = wages.select(*KEY, "december", "annual")
         panel = read_current(spark, f"{warehouse}/gold/panel").join(alternatives, KEY, "left")
     else:
-        panel = with_indicators(assemble_panel(spark, data_dir, with_alternatives=True))
+        lines = assemble_panel(spark, data_dir, with_population=False, with_registry=False, with_alternatives=True)
+        panel = with_indicators(lines)
 
     public_amounts = {
         "december": F.zeroifnull("december"),

@@ -75,19 +75,34 @@ def join_sources(
     )
 
 
-def assemble_panel(spark: SparkSession, data_dir: str, with_alternatives: bool = False) -> DataFrame:
+def assemble_panel(
+    spark: SparkSession,
+    data_dir: str,
+    with_population: bool = True,
+    with_registry: bool = True,
+    with_alternatives: bool = False,
+) -> DataFrame:
     """The five sources reduced to a row for every place in every period that has benefits or instalments.
 
     The two payment feeds are scanned first, since they tell the periods; only those years of the employment register
-    are then read. Each feed is checkpointed once it is reduced, so no later step reads a record again.
+    are then read. Each feed is checkpointed once it is reduced, so no later step reads a record again. Without the
+    population or the registry, their figures are unknown everywhere.
     """
     benefits = spark.read.schema(schemas.BENEFITS).parquet(f"{data_dir}/benefits.parquet")
     instalments = spark.read.schema(schemas.INSTALMENTS).parquet(f"{data_dir}/instalments.parquet")
     job_records = spark.read.schema(schemas.JOB_RECORDS).parquet(f"{data_dir}/job_records.parquet")
-    population = spark.read.schema(schemas.POPULATION).parquet(f"{data_dir}/population.parquet")
-    registry = spark.read.schema(schemas.HOUSEHOLD_REGISTRY).parquet(f"{data_dir}/household_registry.parquet")
     dimension = flatten_places(spark.read.schema(schemas.PLACES).parquet(f"{data_dir}/places.parquet"))
     aliases = spark.read.schema(schemas.PLACE_ALIASES).parquet(f"{data_dir}/place_aliases.parquet")
+    population = (
+        spark.read.schema(schemas.POPULATION).parquet(f"{data_dir}/population.parquet")
+        if with_population
+        else spark.createDataFrame([], schemas.POPULATION).limit(0)
+    )
+    registry = (
+        spark.read.schema(schemas.HOUSEHOLD_REGISTRY).parquet(f"{data_dir}/household_registry.parquet")
+        if with_registry
+        else spark.createDataFrame([], schemas.HOUSEHOLD_REGISTRY).limit(0)
+    )
 
     payments = welfare.clean_instalments(instalments)
     labels, names = concurrently(
@@ -135,11 +150,17 @@ def with_indicators(panel: DataFrame) -> DataFrame:
     return panel.withColumn("massa_total", all_lines.cast(MONEY)).withColumns(indicators)
 
 
-def income_panel(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def income_panel(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    with_population: bool = False,
+    with_registry: bool = False,
+) -> DataFrame:
     """The panel with its indicators: as published in ``warehouse``, or else built from the raw tables."""
     if warehouse and stored_periods(spark, f"{warehouse}/gold/panel"):
         return read_current(spark, f"{warehouse}/gold/panel")
-    return with_indicators(assemble_panel(spark, data_dir))
+    return with_indicators(assemble_panel(spark, data_dir, with_population, with_registry))
 
 
 def long_panel(panel: DataFrame, *keep: str) -> DataFrame:
@@ -168,7 +189,7 @@ def in_areas(places: DataFrame) -> DataFrame:
 def line_indicators(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The panel in long form: each line's share, mean and rate per 100 adults, beside the place's total."""
     place, totals = ["uf", "regiao", "pop_total", "porte"], ["massa_total", "massa_per_capita"]
-    return long_panel(income_panel(spark, data_dir, warehouse), *place, *totals).select(
+    return long_panel(income_panel(spark, data_dir, warehouse, with_population=True), *place, *totals).select(
         *KEY, "linha", *place, "unidade", "n", "massa", *totals, "part", "medio", "por100"
     )
 
@@ -203,7 +224,7 @@ def composition_rollup(spark: SparkSession, data_dir: str, warehouse: str | None
     ]
     count, adults = F.col("n"), F.col("pop_adulta")
     return (
-        in_areas(income_panel(spark, data_dir, warehouse))
+        in_areas(income_panel(spark, data_dir, warehouse, with_population=True))
         .select(*area, "pop_adulta", F.inline(F.array(*parts)))
         .groupBy(*area, "linha")
         .agg(

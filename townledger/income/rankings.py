@@ -52,7 +52,8 @@ def share_distribution(spark: SparkSession, data_dir: str, warehouse: str | None
 
     Only places that have the line count. A share outside 0 to 1, which refunds can cause, falls in the end bin.
     """
-    places = income_panel(spark, data_dir, warehouse).where((F.col("massa_total") > 0) & F.col("porte").isNotNull())
+    panel = income_panel(spark, data_dir, warehouse, with_population=True)
+    places = panel.where((F.col("massa_total") > 0) & F.col("porte").isNotNull())
 
     step = F.floor(n_bins * F.col("massa") / F.col("massa_total"))
     bin_no = F.least(F.greatest(step, F.lit(0)), F.lit(n_bins - 1)).cast("int")
@@ -72,7 +73,8 @@ def exposure_by_size_band(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, top: int = LONG_RANKING
 ) -> DataFrame:
     """Within each size band, the 50 places most exposed to each line and to the town hall's payroll."""
-    places = income_panel(spark, data_dir, warehouse).where((F.col("massa_total") > 0) & F.col("porte").isNotNull())
+    panel = income_panel(spark, data_dir, warehouse, with_population=True)
+    places = panel.where((F.col("massa_total") > 0) & F.col("porte").isNotNull())
 
     measures = [
         F.struct(F.lit(key).alias("measure"), F.col(f"{key}_n").alias("n"), F.col(f"{key}_massa").alias("massa"))
@@ -159,8 +161,9 @@ def compare_with_peers(lines: DataFrame, questions: DataFrame) -> DataFrame:
 def peer_comparison(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """For each reader's question: the chosen place's peers, their median share, and its percentile among them."""
     questions = parse_questions(spark.read.schema(schemas.PLACE_LOOKUPS).parquet(f"{data_dir}/place_lookups.parquet"))
-    lines = materialize(long_panel(income_panel(spark, data_dir, warehouse), "uf", "regiao", "porte"))
+    panel = income_panel(spark, data_dir, warehouse, with_population=True)
 
+    lines = materialize(long_panel(panel, "uf", "regiao", "porte"))
     answered = questions.join(lookup_side(compare_with_peers(lines, questions)), _COMPARISON)
     return answered.select("lookup_id", "n_peers", "median_part", "target_part", "percentile")
 
@@ -198,8 +201,9 @@ def rank_peers(lines: DataFrame, questions: DataFrame) -> DataFrame:
 def exposure_ranking(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """For each reader's question: the peers most exposed to a line, with the chosen place always in view."""
     questions = parse_questions(spark.read.schema(schemas.PLACE_LOOKUPS).parquet(f"{data_dir}/place_lookups.parquet"))
-    panel = income_panel(spark, data_dir, warehouse).withColumn("leader", lines_by_share()[0]["linha"])
+    panel = income_panel(spark, data_dir, warehouse, with_population=True)
 
+    panel = panel.withColumn("leader", lines_by_share()[0]["linha"])
     place = ["nome", "uf", "regiao", "porte", "pop_total", "massa_per_capita", "leader"]
     lines = materialize(long_panel(panel, *place).drop("unidade", "medio", "por100"))
 

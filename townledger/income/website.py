@@ -135,7 +135,8 @@ def write_site(panel: DataFrame, warehouse: str) -> None:
 def publish_site_once(spark: SparkSession, data_dir: str, warehouse: str) -> None:
     """Publish the index and the documents, unless ``warehouse`` already has both."""
     if not all(stored_periods(spark, f"{warehouse}/site/{name}") for name in ("index", "documents")):
-        write_site(materialize(income_panel(spark, data_dir, warehouse)), warehouse)
+        panel = income_panel(spark, data_dir, warehouse, with_population=True, with_registry=True)
+        write_site(materialize(panel), warehouse)
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def document_lines(documents: DataFrame) -> DataFrame:
 
 def publish_place_documents(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The rounded JSON document of each place, as read back, one row per line."""
-    documents = place_documents(income_panel(spark, data_dir, warehouse))
+    documents = place_documents(income_panel(spark, data_dir, warehouse, with_population=True, with_registry=True))
 
     table = f"{warehouse or new_run_folder(spark)}/site/documents"
     with new_version(documents, table) as folder:
