@@ -137,6 +137,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         query = totals.stream_benefit_deliveries(spark, **options)
     elif args.name == "welfare":
         query = totals.stream_welfare_restatement(spark, **options)
+    elif not args.data:
+        raise ConfigurationError(f"the {args.name} stream needs --data, for the list of places")
     else:
         dimension = flatten_places(spark.read.schema(schemas.PLACES).parquet(f"{args.data}/places.parquet"))
         if args.name == "payroll":

@@ -42,7 +42,11 @@ def stream_payroll(
     trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Jobs, hybrid amount and mean pay per year, place and sector. The state has a row per place code and sector."""
-    records = spark.readStream.schema(schemas.JOB_RECORDS).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    records = (
+        spark.readStream.schema(schemas.JOB_RECORDS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(inbox, recursiveFileLookup=True)
+    )
 
     december, in_band = F.col("december_cents"), F.col("in_band")
     hybrid = F.coalesce(F.when(F.col("setor") == "publico", F.col("fallback_cents")), december, F.lit(0))
@@ -92,7 +96,11 @@ def stream_benefit_allocation(
     A new label changes the size of its block, which can make or break other labels' links. So totals are kept per
     label, a few thousand a month, and a batch links those of its periods afresh. No record is read twice.
     """
-    records = spark.readStream.schema(schemas.BENEFITS).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    records = (
+        spark.readStream.schema(schemas.BENEFITS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(inbox, recursiveFileLookup=True)
+    )
 
     def relink(batch: DataFrame, _batch_id: int) -> None:
         changed = materialize(batch)
@@ -128,7 +136,11 @@ def stream_benefit_deliveries(
 
     What each such delivery adds is stored, so it can be withdrawn without opening any archive again.
     """
-    files = spark.readStream.schema(schemas.DELIVERIES).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    files = (
+        spark.readStream.schema(schemas.DELIVERIES)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(inbox, recursiveFileLookup=True)
+    )
 
     def replace_editions(batch: DataFrame, _batch_id: int) -> None:
         with scratch_folder(spark) as scratch:
@@ -184,7 +196,11 @@ def stream_welfare_restatement(
     summed per family before the shuffle, so neither the largest city nor a placeholder id can swamp a task. Those
     that name no valid month go to ``quarantine`` as they came.
     """
-    records = spark.readStream.schema(schemas.INSTALMENTS).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    records = (
+        spark.readStream.schema(schemas.INSTALMENTS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(inbox, recursiveFileLookup=True)
+    )
     group = ["mes_referencia", "uf", "siafi"]
     is_dated = F.coalesce(F.trim("mes_referencia").rlike(WHOLE_PERIOD), F.lit(False))
     is_late = F.col("period") > F.col("mes_referencia")
