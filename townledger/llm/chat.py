@@ -15,7 +15,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.errors import ConfigurationError
@@ -81,7 +81,9 @@ class Repairs:
             [] if state in grammar.final else next((way for role, way in ways.items() if role in grammar.final), None)
             for state, ways in zip(self.states, routes)
         ]
-        self.ending_costs = np.array([np.inf if way is None else grammar.insert_cost * len(way) for way in self.endings])
+        self.ending_costs = np.array(
+            [np.inf if way is None else grammar.insert_cost * len(way) for way in self.endings]
+        )
 
     @staticmethod
     def _routes_from(state: str, grammar: Grammar) -> dict[str, list[str]]:
@@ -174,7 +176,7 @@ def repair_and_render(
         useArrow=True,
     )
     def render(roles, texts, entry_state, exit_state, is_last):
-        exit_costs = np.where(np.arange(n_states) == exit_state, 0, np.inf)
+        exit_costs = repairs.ending_costs if is_last else np.where(np.arange(n_states) == exit_state, 0, np.inf)
         path = cheapest_path(repairs.matrices(roles), entry_state, exit_costs)
         return _render_part(roles, texts, path, is_last, repairs, template)
 
@@ -189,45 +191,44 @@ def repair_and_render(
 
     too_long = turns.groupBy("conversation").count().where(F.col("count") > part_turns)
     too_long = lookup_side(too_long.select("conversation"))
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")
+    whole = (
+        turns.join(too_long, "conversation", "left_anti")
+        .groupBy("conversation")
+        .agg(in_order)
+        .withColumns({"part": F.lit(0), "n_parts": F.lit(1), "entry_state": F.lit(0), "exit_state": F.lit(0)})
+    )
+
+    # A long conversation is sorted across tasks and cut into runs. Their roles alone decide the states between them.
     numbered = materialize(
         turns.join(too_long, "conversation", "left_semi")
         .distinct()
         .orderBy("conversation", "turn", "role", "text")
         .withColumn("rank", F.monotonically_increasing_id())
     )
-    parts = (
-        turns.join(too_long, "conversation", "left_anti")
-        .withColumn("rank", F.lit(0))
-        .unionByName(numbered)
-        .groupBy("conversation", (F.col("rank") - F.col("rank") % part_turns).alias("first_rank"))
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    )
+    runs = numbered.groupBy("conversation", (F.col("rank") - F.col("rank") % part_turns).alias("first_rank"))
+
+    def border(part: Column, number: Column) -> Column:
+        return F.struct(
+            part.first_rank.alias("first_rank"),
+            number.alias("part"),
+            F.size("parts").alias("n_parts"),
+            F.get("states", number).alias("entry_state"),
+            F.get("states", number + 1).alias("exit_state"),
+        )
 
     borders = (
-        parts.select("conversation", "first_rank", part_matrix("turns.role").alias("costs"))
+        runs.agg(F.sort_array(F.collect_list(F.struct("rank", "role"))).alias("turns"))
+        .select("conversation", "first_rank", part_matrix("turns.role").alias("costs"))
         .groupBy("conversation")
         .agg(F.sort_array(F.collect_list(F.struct("first_rank", "costs"))).alias("parts"))
         .withColumn("states", states_between_parts(F.flatten("parts.costs")))
-        .select(
-            "conversation",
-            F.inline(
-                F.transform(
-                    "parts",
-                    lambda part, number: F.struct(
-                        part.first_rank.alias("first_rank"),
-                        number.alias("part"),
-                        F.size("parts").alias("n_parts"),
-                        F.get("states", number).alias("entry_state"),
-                        F.get("states", number + 1).alias("exit_state"),
-                    ),
-                )
-            ),
-        )
+        .select("conversation", F.inline(F.transform("parts", border)))
     )
 
     is_last = F.col("part") == F.col("n_parts") - 1
     rendered = (
-        parts.join(borders, ["conversation", "first_rank"])
+        whole.unionByName(runs.agg(in_order).join(borders, ["conversation", "first_rank"]).drop("first_rank"))
         .withColumn("rendered", render("turns.role", "turns.text", "entry_state", "exit_state", is_last))
         .select("conversation.conv_id", "part", "n_parts", F.size("turns").alias("n_turns"), "rendered.*")
     )
