@@ -25,6 +25,7 @@ HASH_BITS = 21
 _FNV_PRIME, _GOLDEN_RATIO = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 
 _SLICE_CHARS = 128 * 1024
+_RANKING_TASKS = 8
 
 # Rates are per thousand characters. Short texts are lengthened, so that one n-gram cannot decide them.
 _RATE_CHARS, _PADDING_CHARS = 1000, 200
@@ -177,8 +178,9 @@ def train(labelled: DataFrame, n_features: int = 4096, sample_per_class: int = 6
         observed * F.log(F.greatest(observed, F.lit(1)) / ((toxic + clean) * share))
         for observed, share in ((toxic, toxic_share), (clean, clean_share))
     )
-    best = counts.orderBy(g_statistic.desc(), "bucket").limit(n_features).select("bucket", ratio.alias("ratio"))
-    best = best.toArrow().sort_by("bucket")
+    # Each partition sends its own best to one task. The hash space bounds the counts, so a few partitions are enough.
+    ranked = counts.coalesce(_RANKING_TASKS).orderBy(g_statistic.desc(), "bucket")
+    best = ranked.limit(n_features).select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     buckets, ratios = best["bucket"].to_numpy(), best["ratio"].to_numpy()
 
     @F.arrow_udf("features array<int>, rates array<float>")
