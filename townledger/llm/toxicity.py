@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.execution import lookup_side, materialize
+from townledger.filesystem import scratch_folder
 from townledger.llm.batches import slices_by_size
 
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
@@ -226,6 +227,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
+    # Training reads its rows three times, so the labelled texts are joined once and set aside.
     known = labels.where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    classifier = train(documents.join(lookup_side(known), "doc_id"))
+    with scratch_folder(spark) as scratch:
+        documents.join(lookup_side(known), "doc_id").write.parquet(f"{scratch}/labelled")
+        classifier = train(spark.read.parquet(f"{scratch}/labelled"))
     return with_toxicity(documents, classifier).select("doc_id", held_out.alias("held_out"), "score", "predicted")
