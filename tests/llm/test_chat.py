@@ -82,7 +82,6 @@ def test_a_grammar_must_accept_something():
 
 
 def test_the_sample_conversations_all_become_legal(spark, data_dir):
-    turns, repaired = spark.read.parquet(
-        f"{data_dir}/conversations.parquet"
-    ), chat.format_chats(spark, data_dir).collect()
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    repaired = chat.format_chats(spark, data_dir).collect()
     assert sum(row.n_turns for row in repaired) == turns.count() and all(is_legal(row.roles) for row in repaired)

@@ -4,8 +4,8 @@ A filter that demands every rule loses a good document to any one rule's mistake
 or abstains. Expectation-maximisation (Dawid and Skene, 1979) learns from the rules' agreement how accurate each is on
 good and on bad documents, and a document is kept if its posterior probability of being good is high enough.
 
-Measures, votes and posteriors are Spark expressions, and no text is shuffled. The estimation needs only the number of
-documents with each pattern of votes, a table that the rules bound.
+Measures, votes and posteriors are Spark expressions, and judging shuffles no text. The estimation needs only the number
+of documents with each pattern of votes, a table that the rules bound.
 """
 
 import math
@@ -230,7 +230,10 @@ def assess(documents: DataFrame, rules: Sequence[Rule] = RULES, threshold: float
 
 
 def keep_good(documents: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
-    """The documents that ``assess`` keeps, with all their columns."""
+    """The documents that ``assess`` keeps, with all their columns, whatever their names.
+
+    The rejected ids are broadcast if they are measured to be few enough, and are joined by a shuffle otherwise.
+    """
     rejected = lookup_side(assess(documents, rules, threshold).where(~F.col("kept")).select("doc_id", "text_hash"))
     same_id = F.col("document.doc_id").eqNullSafe(F.col("rejected.doc_id"))
     same_text = F.xxhash64(F.coalesce("document.text", F.lit(""))) == F.col("rejected.text_hash")
