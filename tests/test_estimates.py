@@ -64,9 +64,8 @@ def test_predicted_pay_beats_the_median_on_the_held_out_year(spark, data_dir, tm
     error = np.abs(guess - pay).mean()
     assert error < 0.7 * np.abs(np.median(pay) - pay).mean()
     assert_rows(read_current(spark, f"{tmp_path}/models/december_pay_error"), [("2025", len(pay), error)])
-    assert {
-        row.trait for row in read_current(spark, f"{tmp_path}/models/december_pay").collect()
-    } == set(pay_model.TRAITS)
+    saved_model = read_current(spark, f"{tmp_path}/models/december_pay")
+    assert {row.trait for row in saved_model.collect()} == set(pay_model.TRAITS)
 
 
 def test_the_pay_of_each_of_thousands_of_occupations_reaches_its_prediction(spark, tmp_path, caplog):

@@ -91,10 +91,9 @@ def test_a_value_is_new_unless_the_period_just_before_has_it(given):
         "202509": ["7", "São 1"], "202510": [None, " ", "7 "], "202512": [" 7", "7", "São 1", "1.518,00", "2.000,5"]
     }
     benefits = [benefit(ALFA, text, period) for period in texts for text in texts[period]]
+    profile = profiling.raw_feed_profile(*given(benefits=benefits))
     assert_rows(
-        profiling.raw_feed_profile(*given(benefits=benefits)).where(
-            F.col("field") == "vl_liquido"
-        ).drop("feed", "field"),
+        profile.where(F.col("field") == "vl_liquido").drop("feed", "field"),
         [
             ("202509", 2, 0, 0, 0, 2, 5, "9", 1, None),
             ("202510", 3, 1, 1, 1, 1, 1, "9", 1, 0),

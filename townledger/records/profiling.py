@@ -86,12 +86,13 @@ def raw_feed_profile(spark: SparkSession, data_dir: str, warehouse: str | None =
     benefits = spark.read.schema(schemas.BENEFITS).parquet(f"{data_dir}/benefits.parquet")
     instalments = spark.read.schema(schemas.INSTALMENTS).parquet(f"{data_dir}/instalments.parquet")
 
-    job_cells = job_records.unpivot("ano", None, "field", "raw").withColumn("feed", F.lit("jobs"))
-    benefit_cells = benefits.unpivot("competencia", None, "field", "raw").withColumn("feed", F.lit("benefits"))
-    welfare_cells = instalments.unpivot("mes_competencia", None, "field", "raw").withColumn(
-        "feed", F.lit("instalments")
+    cells = (
+        job_records.unpivot("ano", None, "field", "raw")
+        .withColumn("feed", F.lit("jobs"))
+        .union(benefits.unpivot("competencia", None, "field", "raw").withColumn("feed", F.lit("benefits")))
+        .union(instalments.unpivot("mes_competencia", None, "field", "raw").withColumn("feed", F.lit("instalments")))
     )
-    profile = profile_fields(job_cells.union(benefit_cells).union(welfare_cells).withColumnRenamed("ano", "period"))
+    profile = profile_fields(cells.withColumnRenamed("ano", "period"))
 
     table = f"{warehouse or new_run_folder(spark)}/reports/feed_profile"
     with new_version(profile, table) as folder:

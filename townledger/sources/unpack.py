@@ -195,8 +195,12 @@ def cut_into_blocks(deliveries: DataFrame, cutter: Callable, scratch: str) -> tu
     """
     schema = from_arrow_schema(_BLOCKS)
     pieces = share_out(deliveries, splittable=cutter is text_blocks)
-    cut = pieces.mapInArrow(partial(_cut_batches, cutter=cutter), schema)
-    cut.write.option("maxRecordsPerFile", _BLOCKS_PER_FILE).parquet(scratch)
+    (
+        pieces.mapInArrow(partial(_cut_batches, cutter=cutter), schema)
+        .write.option("maxRecordsPerFile", _BLOCKS_PER_FILE)
+        .option("parquet.enable.dictionary", False)
+        .parquet(scratch)
+    )
     staged = deliveries.sparkSession.read.schema(schema).parquet(scratch)
 
     # A byte range does not know how many lines precede it, and a block does not know whether damage follows it.
