@@ -215,6 +215,18 @@ def test_frames_leave_a_margin_and_centre_the_places_with_income(two_states):
     )
 
 
+def test_the_country_map_shares_one_frame_among_all_states(two_states):
+    cell = 892 / 3
+    assert_rows(
+        maps.dominant_line_map(*two_states).select("cod_ibge", "linha", "n_rings", "n_vertices", "min_px", "max_px"),
+        [
+            ("a", PRIVATE, 1, 5, 4.0, 4 + cell),
+            ("b", PENSION, 1, 5, 4 + cell, 896 - cell),
+            ("c", PENSION, 1, 5, 896 - cell, 896.0),
+        ],
+    )
+
+
 def test_each_state_has_its_own_frame_markers_and_legend(spark, two_states, warehouse):
     # Three of a cell's five vertices lie on its western side, so its marker is two fifths of the way across.
     layer = maps.state_map_layer(*two_states)

@@ -74,6 +74,17 @@ def test_sources_can_arrive_apart_and_a_refresh_reopens_the_period(spark, wareho
     assert monthly.finished_stages(spark, warehouse, "202603") == ("silver",)
 
 
+def test_each_run_writes_only_the_tables_of_its_sources(spark, tmp_path):
+    always = [("dim_municipio", 4, 4), ("populacao", 3, 3)]
+    first = [("depara_inss", 2, 2), ("inss", 2, 2), ("inss_nao_alocado", 1, 0), ("cadunico", 1, 1)]
+    second = [("bolsa_familia", 1, 1), ("rais", 6, 3)]
+    assert_rows(
+        monthly.silver_run_selected_sources(spark, write_tables(tmp_path, TABLES)),
+        [(1, *table, True) for table in always + first]
+        + [(2, *table, table not in first) for table in always + first + second],
+    )
+
+
 @pytest.mark.parametrize(
     ("source", "change", "message"),
     [
