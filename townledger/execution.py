@@ -11,7 +11,7 @@ from typing import TypeVar
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.errors import ConfigurationError
@@ -22,6 +22,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # What a field takes up in one of Spark's rows, beside its text.
 _BYTES_PER_FIELD = 8
 
+# Keys are screened with 32 MiB of bits, in pieces of the size that Spark's bitmap aggregate builds.
+_BITMAPS, _BITS_PER_BITMAP = 8192, 32_768
+
 Result = TypeVar("Result")
 
 _checkpoint_setup = threading.Lock()
@@ -58,6 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _fits_broadcast(stored: DataFrame) -> bool:
+    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(stored.columns)
+    [(size,)] = stored.agg(F.sum(row_bytes)).collect()
+    return (size or 0) <= limit
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare derived ``rows`` to be joined to a far larger table.
 
@@ -65,10 +75,41 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     the join is a plain shuffle of both sides, the shape in which adaptive execution splits hot keys.
     """
     stored = materialize(rows)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(stored.columns)
-    [(size,)] = stored.agg(F.sum(row_bytes)).collect()
-    return F.broadcast(stored) if (size or 0) <= limit else stored.hint("merge")
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("merge")
+
+
+def screen_by_key(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Spare wide ``rows`` the shuffle of a join in which few of them find their ``key`` in ``lookup``.
+
+    Gives the rows that may match, those that cannot, and ``lookup`` as ``lookup_side`` prepares it. If that is
+    broadcast, there is no shuffle and all rows may match. Otherwise the hashes of its keys are marked in a bitmap of
+    fixed size, which is broadcast instead. It never misses a key, null included. Of the other rows it lets one in 27
+    through at ten million keys and one in three at a hundred million, and with more keys than bits it is left out.
+    """
+    stored = materialize(lookup)
+    if _fits_broadcast(stored):
+        return rows, rows.limit(0), F.broadcast(stored)
+    if stored.count() > _BITMAPS * _BITS_PER_BITMAP:
+        return rows, rows.limit(0), stored.hint("merge")
+
+    def place(value: Column) -> tuple[Column, Column]:
+        hashed = F.pmod(F.xxhash64(value.try_cast(rows.schema[key].dataType)), F.lit(_BITMAPS * _BITS_PER_BITMAP))
+        return F.floor(hashed / _BITS_PER_BITMAP), hashed % _BITS_PER_BITMAP
+
+    number, bit = place(F.col(key))
+    # The keys are shuffled before they are aggregated, since each task's partial bitmaps would be larger than they.
+    bitmaps = materialize(
+        stored.select(number.alias("number"), bit.alias("bit"))
+        .repartition("number")
+        .groupBy("number")
+        .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    )
+    number, bit = place(rows[key])
+    byte = F.conv(F.hex(F.substring(bitmaps["bitmap"], (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    is_marked = (number == bitmaps["number"]) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    may_match = rows.join(F.broadcast(bitmaps), is_marked, "left_semi")
+    cannot_match = rows.join(F.broadcast(bitmaps), is_marked, "left_anti")
+    return may_match, cannot_match, stored.hint("merge")
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
