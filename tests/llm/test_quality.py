@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, assert_agrees_with_sql, prose
+from townledger.execution import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from townledger.llm import quality
 
 
@@ -45,7 +46,9 @@ def test_the_label_model_recovers_the_accuracies_of_its_voters(spark):
     assert model.accuracy_on_bad == pytest.approx(accuracies, abs=0.1)
 
 
-def test_one_dissenting_rule_is_outvoted_and_junk_goes(spark):
+@pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_one_dissenting_rule_is_outvoted_and_junk_goes(spark, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
     good = [prose(seed, 60 + seed) for seed in range(120)] + [prose(500, 200).rstrip(".")]
     # Deliberately corrupted for the test.
     junk = [prose(seed, 80).replace(" ", "### ") for seed in range(8)]

@@ -8,6 +8,7 @@ import xxhash
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, prose
+from townledger.execution import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from townledger.llm import simhash
 
 
@@ -54,7 +55,9 @@ def test_a_dense_group_gives_few_links(spark):
     assert 4095 <= edges.count() < 10 * 4096
 
 
-def test_odd_documents_keep_one_row_for_each_group(spark):
+@pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_odd_documents_keep_one_row_for_each_group(spark, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
     long_text = prose(1, 3000)
     rows = [(text, doc_id, "mine") for doc_id, text in enumerate([*ODD_TEXTS, long_text, f"{long_text.upper()} more"])]
     unnamed = ("one", None, None)

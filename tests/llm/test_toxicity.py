@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, prose
+from townledger.execution import BROADCAST_LIMIT_SETTING
 from townledger.llm import toxicity
 
 # Made up for the tests: words that stand in for insults.
@@ -62,6 +63,12 @@ def test_without_both_classes_all_texts_score_alike(spark, labels, predicted):
     assert scored[0].score == scored[1].score and scored[0].predicted == predicted
 
 
+def test_scores_are_the_same_when_the_labels_are_too_many_to_broadcast(spark, configure, data_dir):
+    expected = dict(toxicity.score_toxicity(spark, data_dir).select("doc_id", "score").collect())
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    assert dict(toxicity.score_toxicity(spark, data_dir).select("doc_id", "score").collect()) == pytest.approx(expected)
+
+
 def test_held_out_labels_are_predicted_and_never_read(spark, samples, tmp_path):
     labels = pq.read_table(samples / "sf0.1" / "labels.parquet").to_pylist()
     truth = {row["doc_id"]: row["toxic"] for row in labels if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0}

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.errors import ConfigurationError
-from townledger.execution import lookup_side, materialize
+from townledger.execution import materialize, screen_by_key
 
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
@@ -232,12 +232,15 @@ def assess(documents: DataFrame, rules: Sequence[Rule] = RULES, threshold: float
 def keep_good(documents: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """The documents that ``assess`` keeps, with all their columns, whatever their names.
 
-    The rejected ids are broadcast if they are measured to be few enough, and are joined by a shuffle otherwise.
+    The rejected ids are broadcast if they are measured to be few enough. Otherwise they are joined by a shuffle, which
+    the documents that a bitmap of those ids clears do not enter.
     """
-    rejected = lookup_side(assess(documents, rules, threshold).where(~F.col("kept")).select("doc_id", "text_hash"))
+    rejected = assess(documents, rules, threshold).where(~F.col("kept")).select("doc_id", "text_hash")
+    suspects, cleared, rejected = screen_by_key(documents, rejected, "doc_id")
     same_id = F.col("document.doc_id").eqNullSafe(F.col("rejected.doc_id"))
     same_text = F.xxhash64(F.coalesce("document.text", F.lit(""))) == F.col("rejected.text_hash")
-    return documents.alias("document").join(rejected.alias("rejected"), same_id & same_text, "left_anti")
+    acquitted = suspects.alias("document").join(rejected.alias("rejected"), same_id & same_text, "left_anti")
+    return acquitted.unionByName(cleared)
 
 
 def assess_quality(spark: SparkSession, data_dir: str) -> DataFrame:

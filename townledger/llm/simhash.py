@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.errors import ConfigurationError
-from townledger.execution import lookup_side, materialize
+from townledger.execution import materialize, screen_by_key
 from townledger.graphs import connected_components
 from townledger.llm.batches import slices_by_size
 
@@ -175,11 +175,12 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     verdicts = grouped.groupBy("doc_id").agg(
         F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows")
     )
-    exceptions = lookup_side(verdicts.where(~F.col("stays") | (F.col("rows") > 1)).select("doc_id", "stays"))
-    kept = documents.join(exceptions, "doc_id", "left_anti")
+    exceptions = verdicts.where(~F.col("stays") | (F.col("rows") > 1)).select("doc_id", "stays")
+    suspects, cleared, exceptions = screen_by_key(documents, exceptions, "doc_id")
+    kept = suspects.join(exceptions, "doc_id", "left_anti").unionByName(cleared)
     repeated = exceptions.where(F.col("stays"))
     if not repeated.isEmpty():
-        kept = kept.unionByName(documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        kept = kept.unionByName(suspects.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     return kept.to(documents.schema)
 
 

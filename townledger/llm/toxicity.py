@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townledger.execution import lookup_side, materialize
+from townledger.execution import materialize, screen_by_key
 from townledger.filesystem import scratch_folder
 from townledger.llm.batches import slices_by_size
 
@@ -229,7 +229,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Training reads its rows three times, so the labelled texts are joined once and set aside.
     known = labels.where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    candidates, _, known = screen_by_key(documents, known, "doc_id")
     with scratch_folder(spark) as scratch:
-        documents.join(lookup_side(known), "doc_id").write.parquet(f"{scratch}/labelled")
+        candidates.join(known, "doc_id").write.parquet(f"{scratch}/labelled")
         classifier = train(spark.read.parquet(f"{scratch}/labelled"))
     return with_toxicity(documents, classifier).select("doc_id", held_out.alias("held_out"), "score", "predicted")
