@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from townledger.execution import new_run_folder
 from townledger.llm import bpe, decontamination, language, quality, simhash
 
+# Each task holds a batch of texts several times outside the Java heap, where Spark's default of 64 MiB adds up.
+# Every stage that uses Python sets this itself, since a stage can be run alone.
+ARROW_BATCH_BYTES = 8 * 1024 * 1024
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letters, or whose language is unclear among those that the corpus labels.
@@ -25,6 +29,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     A null text goes, a null ``lang`` is filled in, and repeated rows stay. A corpus without any label teaches no
     language, so nothing of it stays.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     return language.keep_identified(docs, language.train(docs))
 
 
@@ -41,6 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and blank texts form one group. Of repeated rows one stays, and rows without an id all stay.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
@@ -49,6 +55,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null texts and repeated rows without such text stay as they are.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     return decontamination.decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
@@ -57,6 +64,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no tokens, repeated rows stay, and extra columns are left behind.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return bpe.encode(docs, vocabulary, decode_again=True).select(
         "doc_id",
