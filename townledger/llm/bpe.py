@@ -28,6 +28,10 @@ from townledger.llm.batches import flat_bytes, slices_by_size
 # The word pattern that the byte-level pre-tokenizer has built in.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The usual word pattern of tokenizers that drop white space, and the normalizer that turns each run of it into a space.
+_SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
 # Byte-level tokens spell printable Latin-1 bytes as themselves, and the others with the characters from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
@@ -78,6 +82,9 @@ class Vocabulary:
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
             ]:
                 self._word = regex.compile(pattern)
+                if pattern == _SPACELESS_PATTERN:
+                    # No word holds white space, so tidying it first would cost a pass and change no id.
+                    self._normalizers = [step for step in self._normalizers if step != _SQUEEZE_SPACES]
             case _:
                 raise ConfigurationError("only byte-level pre-tokenizers with one word pattern are supported")
 
