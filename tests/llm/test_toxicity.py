@@ -1,5 +1,8 @@
 """The toxicity classifier: its counts by brute force, and its accuracy on held-out labels."""
 
+import math
+import random
+import string
 import zlib
 from collections import Counter
 
@@ -36,6 +39,44 @@ def test_every_gram_is_hashed_once_even_across_pieces(monkeypatch):
         assert sorted(buckets.values()) == sorted(grams.values())
 
 
+def bucket_counts(text):
+    padded, counts = f" {' '.join((text or '').lower().split())} ", Counter()
+    for gram in (padded[at : at + n] for n in range(3, 7) for at in range(len(padded) - n + 1)):
+        hashed = sum(ord(char) * 0x01000193**power for power, char in enumerate(reversed(gram)))
+        counts[hashed * 0x9E3779B1 % 2**32 >> 32 - toxicity.HASH_BITS] += 1
+    return counts
+
+
+def test_ratios_and_scores_match_plain_python(spark):
+    rows = [*map(labelled_text, range(30)), labelled_text(0), ("", 0), *[("É", 1)] * 2100]
+    clean, toxic = (Counter(key for text, own in rows if own == kind for key in bucket_counts(text)) for kind in (0, 1))
+    shares = [counts.total() / (clean + toxic).total() for counts in (clean, toxic)]
+    expected = np.zeros(toxicity.N_BUCKETS)
+    for bucket, total in (clean + toxic).items():
+        seen = clean[bucket], toxic[bucket]
+        evidence = sum(count * math.log(count / total / share) for count, share in zip(seen, shares) if count)
+        expected[bucket] = math.log((seen[1] / shares[1] + 2) / (seen[0] / shares[0] + 2)) * evidence / (evidence + 3)
+    labelled = spark.createDataFrame(rows, "text string, label int").coalesce(1)
+    ratios = toxicity.log_count_ratios(labelled)
+    assert np.allclose(ratios, expected, atol=1e-6)
+
+    for text, _, score, _ in toxicity.with_toxicity(labelled, toxicity.Classifier(ratios / 500, -0.25)).collect():
+        rates = {bucket: 1000 * count / (len(text) + 200) for bucket, count in bucket_counts(text).items()}
+        margin = sum(expected[bucket] / 500 * math.sqrt(rate) for bucket, rate in rates.items()) - 0.25
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-5)
+
+
+def test_fifteen_hundred_different_insults_are_all_learned(spark):
+    chance = random.Random(1)
+    # Made up for the test: random letters stand in for insults.
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(1500)]
+    rows = [(f"{prose(at, 25)} {insults[at // 2 % 1500] * (at % 2)}", at % 2) for at in range(12_000)]
+    known, unseen = (spark.createDataFrame(part, "text string, label int") for part in (rows[:9000], rows[9000:]))
+    scored = toxicity.with_toxicity(unseen, toxicity.train(known))
+    flagged = dict(scored.groupBy("label").avg("predicted").collect())
+    assert flagged[1] > 0.95 and flagged[0] < 0.02
+
+
 def test_the_minimiser_finds_the_bottom_of_a_bowl():
     scales, bottom = np.array([1, 10, 100.0]), np.array([3, -2, 0.5])
     found = toxicity._minimise(lambda x: (1 + scales @ (x - bottom) ** 2, 2 * scales * (x - bottom)), np.zeros(3))

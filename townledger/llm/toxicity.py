@@ -1,17 +1,19 @@
 """Score toxicity with a linear classifier over character n-grams scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss. Spark counts in how
-many toxic and clean texts each hashed n-gram occurs, over all labelled texts. The n-grams that tell the classes
-apart best become the features, each multiplied by its log-count ratio, and their weights are fitted on a bounded
-sample. Scoring is one pass without a shuffle.
+many toxic and clean texts each hashed n-gram occurs, over all labelled texts. Every bucket of the hash space is a
+feature, multiplied by its log-count ratio. The weights are fitted on a bounded sample of texts, whose gradients the
+executors sum. Scoring is one pass without a shuffle.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,21 +23,26 @@ from townledger.llm.batches import slices_by_size
 
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
 HASH_BITS = 21
+N_BUCKETS = 1 << HASH_BITS
 
 # The 32-bit FNV prime, and Knuth's multiplier for spreading a hash over buckets.
 _FNV_PRIME, _GOLDEN_RATIO = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 
 _SLICE_CHARS = 128 * 1024
-_RANKING_TASKS = 8
+
+# A text's number in its slice and a bucket share 32 bits.
+_SLICE_TEXTS = 1 << 32 - HASH_BITS
+
+# A ratio counts half when its counts fit it this much better, in log-likelihood, than they fit no difference at all.
+_HALF_TRUST = 3
 
 # Rates are per thousand characters. Short texts are lengthened, so that one n-gram cannot decide them.
 _RATE_CHARS, _PADDING_CHARS = 1000, 200
 
 
 class Classifier(NamedTuple):
-    """The chosen n-gram ``buckets``, and their ``weights`` with the log-count ratios multiplied in."""
+    """A weight for every bucket, with its log-count ratio multiplied in."""
 
-    buckets: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -44,7 +51,7 @@ def _hashed_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The text number and hash bucket of every n-gram, in pieces whose size does not depend on a text's length."""
     folded = [f" {' '.join((text or '').lower().split())} " for text in texts.to_pylist()]
     characters = np.frombuffer("".join(folded).encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(folded), dtype=np.int32), [len(text) for text in folded])
+    owners = np.repeat(np.arange(len(folded), dtype=np.uint32), [len(text) for text in folded])
     for start in range(0, len(characters), _SLICE_CHARS):
         piece = slice(start, start + _SLICE_CHARS + LONGEST_GRAM - 1)
         hashes, owner = characters[piece], owners[piece]
@@ -56,37 +63,74 @@ def _hashed_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield owner[:n_grams][in_one_text], hashes[:n_grams][in_one_text] * _GOLDEN_RATIO >> (32 - HASH_BITS)
 
 
-def _count_texts_per_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's clean and toxic texts each bucket occurs."""
-    counts = np.zeros((2, 1 << HASH_BITS), np.int64)
+class Features(NamedTuple):
+    """Some texts' distinct buckets end to end, how many each has, and the square roots of the buckets' rates."""
+
+    buckets: np.ndarray
+    sizes: np.ndarray
+    values: np.ndarray
+
+    def margins(self, classifier: Classifier) -> np.ndarray:
+        """Each text's log-odds of being toxic."""
+        terms = np.append(self.values * classifier.weights.take(self.buckets), np.float32(0))
+        sums = np.add.reduceat(terms, np.cumsum(self.sizes) - self.sizes, dtype=float)
+        return sums * (self.sizes > 0) + classifier.bias
+
+
+def _features(batches: Iterator[pa.Array]) -> Iterator[Features]:
+    for sized in slices_by_size(batches, _SLICE_CHARS):
+        for texts in (sized.slice(start, _SLICE_TEXTS) for start in range(0, len(sized), _SLICE_TEXTS)):
+            cells = np.concatenate([owner << HASH_BITS | bucket for owner, bucket in _hashed_grams(texts)])
+            cells, occurrences = np.unique(cells, return_counts=True)
+            starts = np.searchsorted(cells, np.arange(len(texts), dtype=np.uint32) << HASH_BITS)
+            sizes = np.diff(starts, append=len(cells))
+            scales = _RATE_CHARS / (pc.utf8_length(texts).fill_null(0).to_numpy() + _PADDING_CHARS)
+            rates = occurrences.astype(np.float32) * np.repeat(scales.astype(np.float32), sizes)
+            yield Features((cells & N_BUCKETS - 1).astype(np.intp), sizes, np.sqrt(rates))
+
+
+def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Features]]:
     for batch in batches:
         for label in (0, 1):
-            for texts in slices_by_size([batch["text"].filter(pc.equal(batch["label"], label))], _SLICE_CHARS):
-                pairs = [owner.astype(np.int64) << HASH_BITS | bucket for owner, bucket in _hashed_grams(texts)]
-                pairs = np.concatenate(pairs)
-                pairs.sort()
-                np.add.at(counts[label], pairs[np.diff(pairs, prepend=-1) > 0] & ((1 << HASH_BITS) - 1), 1)
+            for features in _features([batch["text"].filter(pc.equal(batch["label"], label))]):
+                yield label, features
+
+
+def _count_texts_per_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros((2, N_BUCKETS), np.int64)
+    for label, features in _by_label(batches):
+        np.add.at(counts[label], features.buckets, 1)
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _gram_rates(batches: Iterator[pa.Array], buckets: np.ndarray) -> Iterator[tuple]:
-    """For each slice of texts: their number, and the sparse matrix of the square roots of the n-grams' rates."""
-    feature_of = np.full(1 << HASH_BITS, -1, np.int32)
-    feature_of[buckets] = np.arange(len(buckets))
-    is_feature = feature_of >= 0
-    for texts in slices_by_size(batches, _SLICE_CHARS):
-        cells = []
-        for owner, bucket in _hashed_grams(texts):
-            found = np.flatnonzero(is_feature.take(bucket))
-            cells.append(owner[found].astype(np.int64) << HASH_BITS | feature_of[bucket[found]])
-        cells, occurrences = np.unique(np.concatenate(cells), return_counts=True)
-        rows, features = np.divmod(cells, 1 << HASH_BITS)
-        lengths = pc.utf8_length(texts).fill_null(0).to_numpy() + _PADDING_CHARS
-        yield len(texts), rows, features, np.sqrt(occurrences * _RATE_CHARS / lengths[rows])
+def log_count_ratios(labelled: DataFrame) -> np.ndarray:
+    """For each bucket, the log of how much likelier it is in a toxic text, shrunk as far as it may be chance."""
+    counts = materialize(
+        labelled.mapInArrow(_count_texts_per_gram, "bucket bigint, clean bigint, toxic bigint")
+        .groupBy("bucket")
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    )
+    ratios = np.zeros(N_BUCKETS, np.float32)
+    all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
+    if not all_clean or not all_toxic:
+        return ratios
+
+    # Two imaginary occurrences, split as all n-grams are, pull the ratio of a rare n-gram towards zero.
+    toxic, clean = F.col("toxic"), F.col("clean")
+    toxic_share, clean_share = all_toxic / (all_toxic + all_clean), all_clean / (all_toxic + all_clean)
+    ratio = F.log((toxic / toxic_share + 2) / (clean / clean_share + 2))
+    evidence = sum(
+        observed * F.log(F.greatest(observed, F.lit(1)) / ((toxic + clean) * share))
+        for observed, share in ((toxic, toxic_share), (clean, clean_share))
+    )
+    trusted = (ratio * evidence / (evidence + _HALF_TRUST)).cast("float").alias("ratio")
+    seen = counts.select(F.col("bucket").cast("int"), trusted).toArrow()
+    ratios[seen["bucket"].to_numpy()] = seen["ratio"].to_numpy()
+    return ratios
 
 
-def _minimise(objective: Callable, point: np.ndarray, max_steps: int = 100) -> np.ndarray:
+def _minimise(objective: Callable, point: np.ndarray, tolerance: float = 1e-5, max_steps: int = 100) -> np.ndarray:
     """Limited-memory BFGS with backtracking. ``objective`` gives a strictly convex loss and its gradient."""
     loss, gradient = objective(point)
     history: list[tuple[np.ndarray, np.ndarray]] = []
@@ -102,53 +146,58 @@ def _minimise(objective: Callable, point: np.ndarray, max_steps: int = 100) -> n
             direction /= max(np.linalg.norm(gradient), 1)
         for (moved, turned), factor in zip(history, reversed(factors)):
             direction += moved * (factor - turned @ direction / (moved @ turned))
-        for step in 0.5 ** np.arange(30):
+        for step in (0.5**halvings for halvings in range(30)):
             new_loss, new_gradient = objective(point - step * direction)
             if new_loss <= loss - 1e-4 * step * (gradient @ direction):
                 break
-        if loss - new_loss <= 1e-5 * loss:
-            break
-        history = [*history[-9:], (-step * direction, new_gradient - gradient)]
+        if loss - new_loss <= tolerance * loss:
+            return point - step * direction
+        history = [*history[-5:], (-step * direction, new_gradient - gradient)]
         point, loss, gradient = point - step * direction, new_loss, new_gradient
     return point
 
 
-def _fit_weights(sample: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Logistic regression on rates times ``ratios``, with both classes weighing the same."""
-    labels = sample["label"].to_numpy()
-    class_weights = len(labels) / (2 * np.bincount(labels))
-    blocks = [
-        (
-            block["label"].to_numpy(),
-            np.repeat(np.arange(len(block), dtype=np.int16), pc.list_value_length(block["features"]).to_numpy()),
-            block["features"].flatten().to_numpy(),
-            block["rates"].flatten().to_numpy(),
-        )
-        for block in sample.to_batches(max_chunksize=1024)
-    ]
+def _sum_gradients(
+    batches: Iterator[pa.RecordBatch], classifier: Broadcast, class_weights: dict[int, float]
+) -> Iterator[pa.RecordBatch]:
+    """The logistic loss of a task's texts, and its gradient by each bucket's weight and last by the bias."""
+    loss, gradient = 0.0, np.zeros(N_BUCKETS + 1)
+    for label, features in _by_label(batches):
+        margins = features.margins(classifier.value)
+        errors = class_weights[label] * (0.5 + 0.5 * np.tanh(margins / 2) - label)
+        loss += class_weights[label] * (np.logaddexp(0, margins) - label * margins).sum()
+        np.add.at(gradient, features.buckets, features.values * np.repeat(errors, features.sizes))
+        gradient[-1] += errors.sum()
+    yield pa.record_batch({"loss": [loss], "gradient": [gradient.astype(np.float32).tobytes()]})
+
+
+def _fit(sample: DataFrame, ratios: np.ndarray, penalty: float) -> Classifier:
+    """Logistic regression on rates times ``ratios``, with both classes weighing the same. Each step is a Spark job."""
+    sizes = dict(sample.groupBy("label").count().collect())
+    class_weights = {label: sum(sizes.values()) / (2 * size) for label, size in sizes.items()}
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias = point[:-1], point[-1]
-        loss, gradient = penalty / 2 * weights @ weights, np.append(penalty * weights, 0)
-        for label, rows, features, rates in blocks:
-            margins = np.bincount(rows, rates * (weights * ratios)[features], len(label)) + bias
-            errors = class_weights[label] * (0.5 + 0.5 * np.tanh(margins / 2) - label)
-            loss += class_weights[label] @ (np.logaddexp(0, margins) - label * margins)
-            gradient += np.append(ratios * np.bincount(features, rates * errors[rows], len(ratios)), errors.sum())
-        return loss, gradient
+        weights = point[:-1]
+        classifier = sample.sparkSession.sparkContext.broadcast(Classifier(weights * ratios, float(point[-1])))
+        summed = partial(_sum_gradients, classifier=classifier, class_weights=class_weights)
+        parts = sample.mapInArrow(summed, "loss double, gradient binary").collect()
+        classifier.destroy()
+        gradient = sum(np.frombuffer(part.gradient, np.float32) for part in parts)
+        gradient[:-1] = ratios * gradient[:-1] + penalty * weights
+        return sum(part.loss for part in parts) + penalty / 2 * float(weights @ weights), gradient
 
-    fitted = _minimise(objective, np.zeros(len(ratios) + 1))
-    return fitted[:-1] * ratios, float(fitted[-1])
+    fitted = _minimise(objective, np.zeros(N_BUCKETS + 1, np.float32), tolerance=1e-3)
+    return Classifier(fitted[:-1] * ratios, float(fitted[-1]))
 
 
-def train(labelled: DataFrame, n_features: int = 4096, sample_per_class: int = 6000, penalty: float = 10) -> Classifier:
+def train(labelled: DataFrame, sample_per_class: int = 6000, penalty: float = 10, tasks: int = 4) -> Classifier:
     """Learn from rows of ``text`` and ``label``, 1 for toxic and 0 for clean.
 
-    N-gram counts and ratios cover all rows. The weights are fitted on the driver, on at most ``sample_per_class``
-    distinct texts of each class, chosen by hash and reduced to at most ``n_features`` numbers each.
+    N-gram counts and ratios cover all rows. The weights are fitted on at most ``sample_per_class`` distinct texts of
+    each class, chosen by hash and shared among ``tasks``. The driver sees no text, only 8 MiB a task and step.
 
     Rows with another or a null label are ignored, a null text is empty, and repeated rows count each time in the
-    ratios. Without both classes there is nothing to tell apart, and every text gets the smoothed share of toxic rows.
+    ratios. If no n-gram tells the classes apart, as with only one class, every text gets the smoothed toxic share.
     """
     labelled = labelled.where(F.col("label").isin(0, 1)).select(
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"), F.col("label").cast("int")
@@ -159,49 +208,18 @@ def train(labelled: DataFrame, n_features: int = 4096, sample_per_class: int = 6
             F.min("hash").alias("hash"), F.count("*").alias("rows")
         )
     )
-    class_rows = dict(chosen.groupBy("label").agg(F.sum("rows")).collect())
+    ratios = log_count_ratios(labelled)
+    if not ratios.any():
+        class_rows = dict(chosen.groupBy("label").agg(F.sum("rows")).collect())
+        return Classifier(ratios, float(np.log((class_rows.get(1, 0) + 0.5) / (class_rows.get(0, 0) + 1))))
 
-    counts = materialize(
-        labelled.mapInArrow(_count_texts_per_gram, "bucket bigint, clean bigint, toxic bigint")
-        .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    )
-    all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
-    if not all_clean or not all_toxic:
-        odds = (class_rows.get(1, 0) + 0.5) / (class_rows.get(0, 0) + 1)
-        return Classifier(np.empty(0, np.int64), np.empty(0), float(np.log(odds)))
-
-    # Two imaginary occurrences, split as all n-grams are, pull the ratio of a rare n-gram towards zero.
-    toxic, clean = F.col("toxic"), F.col("clean")
-    toxic_share, clean_share = all_toxic / (all_toxic + all_clean), all_clean / (all_toxic + all_clean)
-    ratio = F.log((toxic / toxic_share + 2) / (clean / clean_share + 2))
-    g_statistic = sum(
-        observed * F.log(F.greatest(observed, F.lit(1)) / ((toxic + clean) * share))
-        for observed, share in ((toxic, toxic_share), (clean, clean_share))
-    )
-    # Each partition sends its own best to one task. The hash space bounds the counts, so a few partitions are enough.
-    ranked = counts.coalesce(_RANKING_TASKS).orderBy(g_statistic.desc(), "bucket")
-    best = ranked.limit(n_features).select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
-    buckets, ratios = best["bucket"].to_numpy(), best["ratio"].to_numpy()
-
-    @F.arrow_udf("features array<int>, rates array<float>")
-    def vectorise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for n_texts, rows, features, rates in _gram_rates(batches, buckets):
-            offsets = np.searchsorted(rows, np.arange(n_texts + 1)).astype(np.int32)
-            columns = (features.astype(np.int32), rates.astype(np.float32))
-            yield pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(offsets, values) for values in columns], ["features", "rates"]
-            )
-
-    sample = (
+    sample = materialize(
         hashed.join(F.broadcast(chosen.select("label", "hash")), ["label", "hash"], "left_semi")
         .distinct()
-        .select("label", "hash", vectorise("text").alias("vector"))
-        .select("label", "hash", "vector.*")
-        .toArrow()
-        .sort_by([("hash", "ascending"), ("label", "ascending")])
+        .repartition(tasks, "hash")
+        .sortWithinPartitions("hash", "label")
     )
-    return Classifier(buckets, *_fit_weights(sample, ratios, penalty))
+    return _fit(sample.coalesce(tasks), ratios, penalty)
 
 
 def with_toxicity(documents: DataFrame, classifier: Classifier) -> DataFrame:
@@ -210,12 +228,12 @@ def with_toxicity(documents: DataFrame, classifier: Classifier) -> DataFrame:
     A null or empty text scores as one without any known n-gram. Rows are scored one by one, so repeated rows stay
     and no rows give no rows. Columns with these two names are replaced, and all others are kept.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(classifier)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for n_texts, rows, features, rates in _gram_rates(batches, classifier.buckets):
-            margins = np.bincount(rows, rates * classifier.weights[features], n_texts) + classifier.bias
-            yield pa.array(0.5 + 0.5 * np.tanh(margins / 2))
+        for features in _features(batches):
+            yield pa.array(0.5 + 0.5 * np.tanh(features.margins(shared.value) / 2))
 
     scored = documents.withColumn("score", score(F.make_valid_utf8("text")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
