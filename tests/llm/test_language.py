@@ -1,23 +1,28 @@
 """Cross-parsing against plain substring search, and accuracy on held-out documents."""
 
+import math
+import random
+import string
+from unittest import mock
+
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, prose
+from townledger.errors import UnfitInputError
 from townledger.llm import language
 
 
 def phrases_by_search(text: bytes, reference: bytes) -> int:
     phrases = 0
-    for at in range(0, len(text), language.BLOCK_BYTES):
-        block = text[at : at + language.BLOCK_BYTES]
-        while block:
-            length = 1
-            while length < len(block) and block[: length + 1] in reference:
-                length += 1
-            block, phrases = block[length:], phrases + 1
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in reference:
+            length += 1
+        text, phrases = text[length:], phrases + 1
     return phrases
 
 
@@ -31,6 +36,29 @@ def test_phrases_are_the_longest_matches(reference, texts, repeats):
     data, offsets = language.fold(pa.array([*texts, None, texts[0] * repeats]))
     expected = [phrases_by_search(data[start:stop].tobytes(), folded) for start, stop in zip(offsets, offsets[1:])]
     assert language.count_phrases(data, offsets, [model])[:, 0].tolist() == expected
+    with mock.patch.multiple(language, BLOCK_BYTES=5, RUN_UP_BYTES=1):
+        assert language.count_phrases(data, offsets, [model])[:, 0].tolist() == expected
+
+
+def test_five_hundred_languages_and_their_ties_are_judged_as_by_plain_search(spark):
+    chance = random.Random(1)
+    references = {f"l{at:03d}": "".join(chance.choices(string.ascii_lowercase, k=30 + at % 9)) for at in range(500)}
+    references |= {"l499": references["l003"], "l400": references["l007"]}
+    labelled = [(text, name) for name, text in references.items()] + [(references["l400"], "l400")]
+    model = language.train(spark.createDataFrame(labelled, "text string, lang string"))
+
+    texts = [references["l003"], references["l007"], references["l250"] * 70, "ab"]
+    found = language.with_language(spark.createDataFrame(zip(texts), "text string"), model).collect()
+    assert [row.lang_pred for row in found[:3]] == ["l003", "l400", "l250"] and len(model.files) > 30
+    for row in found:
+        bits = {
+            name: phrases_by_search(f" {row.text} ".encode(), f" {text} ".encode()) * (math.log2(len(text) + 2) + 8)
+            - math.log2((1 + (name == "l400")) / 501)
+            for name, text in references.items()
+        }
+        best = min(bits, key=bits.get)
+        score = 1 / sum(math.exp((bits[best] - own) / 24) for own in bits.values())
+        assert (row.lang_pred, row.score) == (best, pytest.approx(score))
 
 
 def test_folding_keeps_only_lower_case_words():
@@ -42,7 +70,7 @@ def test_odd_rows_are_identified_and_filtered(spark):
     labelled = [(prose(seed, 80, lang), lang) for seed in range(20) for lang in ("aa", "bb", "cc")]
     labelled += [("q", "tiny"), (None, "aa"), ("123", "digits"), (prose(1, 80), None), *[labelled[0]] * 50]
     languages = language.train(spark.createDataFrame(labelled, "text string, lang string"))
-    assert [own.name for own in languages] == ["aa", "bb", "cc", "tiny"]
+    assert [own.name for file in languages.files for own in language.read_languages(file)] == ["aa", "bb", "cc", "tiny"]
 
     expected = {prose(99, 12, lang): lang for lang in ("aa", "bb", "cc")}
     expected[f"{prose(5, 2000, 'aa')} {prose(5, 9000, 'bb')}"] = "bb"
@@ -62,6 +90,8 @@ def test_odd_rows_are_identified_and_filtered(spark):
 def test_without_labels_nothing_is_determined(spark):
     documents = spark.createDataFrame([("some words", None)], "text string, lang string")
     assert language.with_language(documents, language.train(documents)).first().lang_pred == "und"
+    with pytest.raises(UnfitInputError, match="no language was learned"):
+        language.keep_identified(documents, language.train(documents))
 
 
 def test_held_out_languages_are_predicted_and_never_read(spark, data_dir, tmp_path):

@@ -4,30 +4,33 @@ Each language has a suffix automaton of some labelled text, which accepts exactl
 is cut greedily into the longest phrases that the automaton accepts. Phrases are long in the right language and
 short in a wrong one, and their number times the bits that name one estimates the cross entropy. The language that
 needs the fewest bits wins.
+
+The automata are stored in a shared folder, from which tasks read them a few at a time, so there may be any number.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from townledger.errors import UnfitInputError
-from townledger.execution import materialize
+from townledger.errors import MissingTableError, UnfitInputError
+from townledger.execution import lookup_side, materialize, new_run_folder
+from townledger.filesystem import FileSystem, locate
 from townledger.llm.batches import flat_bytes, slices_by_size
 
 UNDETERMINED = "und"
 
-# The parse starts afresh at each block of a text, so that all blocks of all texts can advance in step.
-BLOCK_BYTES = 1024
-
-# The automata go to every executor. More labels than this are not a list of languages.
-MAX_LANGUAGES = 400
+# Texts are parsed in blocks that all advance in step. Each guesses its first state from a run-up of the bytes before.
+BLOCK_BYTES, RUN_UP_BYTES = 1024, 128
 
+_LANGUAGES_PER_FILE = 16
 _PASSAGE_CHARS = 200
 _SLICE_BYTES = 8 * 1024 * 1024
 
@@ -51,6 +54,30 @@ class Language(NamedTuple):
     edges: np.ndarray
 
 
+class Model(NamedTuple):
+    """The files that hold the learned languages, in the order of their names."""
+
+    files: Sequence[str]
+    n_languages: int
+
+
+def load_model(spark: SparkSession, folder: str) -> Model:
+    """The model that ``train`` stored in ``folder``."""
+    store = FileSystem(spark, folder)
+    files = [store.qualified(f"{folder}/{name}") for name in store.names(folder) if name.startswith("part-")]
+    if not files:
+        raise MissingTableError(f"{folder} holds no language model")
+    return Model(files, spark.read.parquet(folder).count())
+
+
+def read_languages(file: str) -> list[Language]:
+    """The languages in one file of a model, for use inside a task."""
+    store, path = locate(file)
+    with store.open_input_file(path) as stream:
+        rows = pq.ParquetFile(stream).read(use_threads=False).to_pylist()
+    return [Language(**row | {"edges": np.frombuffer(row["edges"], np.int32).reshape(-1, 3)}) for row in rows]
+
+
 def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Texts as lower-case UTF-8 words with one space before and after each, end to end, and their offsets."""
     lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
@@ -107,34 +134,64 @@ def _parsing_table(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return columns, table
 
 
+def _parse_in_step(table: np.ndarray, columns: np.ndarray, rows: np.ndarray, steps: Sequence[np.ndarray]) -> np.ndarray:
+    """Advance ``rows`` in place through the bytes of each step, and count the phrases that begin."""
+    phrases = np.zeros(len(rows), np.int32)
+    for symbols in steps:
+        entries = table.take(rows[: len(symbols)] + columns.take(symbols))
+        phrases[: len(symbols)] += entries & 1
+        rows[: len(symbols)] = entries >> 1
+    return phrases
+
+
 def count_phrases(data: np.ndarray, offsets: np.ndarray, languages: Sequence[Language]) -> np.ndarray:
-    """How many longest-match phrases each folded text (row) takes in each language (column)."""
+    """How many longest-match phrases each whole folded text (row) takes in each language (column).
+
+    Two parses of the same bytes agree for good once they begin a phrase together, so a block's guess is nearly always
+    the state in which the block before it ends. Where it is not, the block is parsed again from the true state.
+    """
     n_blocks = -(-np.diff(offsets) // BLOCK_BYTES)
     owners = np.repeat(np.arange(len(n_blocks)), n_blocks)
     starts = offsets[owners] + BLOCK_BYTES * (np.arange(len(owners)) - (np.cumsum(n_blocks) - n_blocks)[owners])
     lengths = np.minimum(offsets[owners + 1] - starts, BLOCK_BYTES)
+    continues = np.append(starts > offsets[owners], False)
+    later = np.flatnonzero(continues)
+    run_up = [data[starts[later] - back] for back in range(RUN_UP_BYTES, 0, -1)]
 
     # With the longest blocks first, those still running at any step are a prefix.
     order = np.argsort(-lengths, kind="stable")
-    owners, starts, lengths = owners[order], starts[order], lengths[order]
-    running = np.searchsorted(-lengths, -np.arange(lengths[0]))
-    steps = [data[starts[:n_running] + step] for step, n_running in enumerate(running)]
+    first_bytes, unsorted = starts[order], np.argsort(order)
+    running = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
+    steps = [data[first_bytes[:n_running] + step] for step, n_running in enumerate(running)]
 
     counts = np.empty((len(n_blocks), len(languages)))
     for number, language in enumerate(languages):
         columns, table = _parsing_table(language.edges)
-        rows = np.full(len(owners), len(table) - columns.max() - 1, np.int32)
-        phrases = np.zeros(len(owners), np.int32)
-        for symbols in steps:
-            entries = table.take(rows[: len(symbols)] + columns.take(symbols))
-            phrases[: len(symbols)] += entries & 1
-            rows = entries >> 1
+        entered = np.full(len(owners), len(table) - columns.max() - 1, np.int32)
+        guesses = entered[later]
+        _parse_in_step(table, columns, guesses, run_up)
+        entered[later] = guesses
+        rows = entered[order]
+        phrases, left = _parse_in_step(table, columns, rows, steps)[unsorted], rows[unsorted]
+
+        moves = memoryview(table)
+        for block in later[guesses != left[later - 1]].tolist():
+            while continues[block] and entered[block] != left[block - 1]:
+                row, n_phrases = int(left[block - 1]), 0
+                entered[block] = row
+                for column in columns.take(data[starts[block] :][: lengths[block]]).tolist():
+                    entry = moves[row + column]
+                    row, n_phrases = entry >> 1, n_phrases + (entry & 1)
+                left[block], phrases[block] = row, n_phrases
+                block += 1
         counts[:, number] = np.bincount(owners, phrases, len(n_blocks))
     return counts
 
 
-def train(labelled: DataFrame, reference_chars: int = 64_000, sample_documents: int = 512) -> list[Language]:
-    """Build an automaton for each ``lang`` of the labelled ``text``.
+def train(
+    labelled: DataFrame, folder: str | None = None, reference_chars: int = 64_000, sample_documents: int = 512
+) -> Model:
+    """Store an automaton for each ``lang`` of the labelled ``text`` in a new ``folder``, by default a shared one.
 
     A language's reference is at most ``reference_chars`` of distinct passages, taken in turn from at most
     ``sample_documents`` distinct texts. Both are chosen by hash, so neither copies nor a long text can crowd it.
@@ -150,9 +207,8 @@ def train(labelled: DataFrame, reference_chars: int = 64_000, sample_documents:
             F.min("hash").alias("hash"), F.count("*").alias("rows")
         )
     )
-    sizes = dict(chosen.groupBy("lang").agg(F.sum("rows")).orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise UnfitInputError(f"lang has more than {MAX_LANGUAGES} values")
+    n_labelled = chosen.agg(F.sum("rows")).first()[0] or 1
+    priors = chosen.groupBy("lang").agg((F.sum("rows") / n_labelled).alias("prior"))
 
     @F.arrow_udf("reference_bytes int, edges binary")
     def compile_reference(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -165,7 +221,7 @@ def train(labelled: DataFrame, reference_chars: int = 64_000, sample_documents:
     shuffled = F.sort_array(F.transform(passages, lambda text: F.struct(F.xxhash64(text), text.alias("text")))).text
     in_turn = Window.partitionBy("lang").orderBy("turn", F.xxhash64("passage"), "passage")
     automata = (
-        usable.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"], "left_semi")
+        usable.join(lookup_side(chosen.select("lang", "hash")), ["lang", "hash"], "left_semi")
         .distinct()
         .select("lang", F.posexplode(shuffled).alias("turn", "passage"))
         .where(F.col("passage").rlike(r"\p{L}"))
@@ -175,44 +231,52 @@ def train(labelled: DataFrame, reference_chars: int = 64_000, sample_documents:
         .where(F.col("rank") <= max(reference_chars // _PASSAGE_CHARS, 1))
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list("passage")), " ").alias("reference"))
-        .select("lang", compile_reference("reference").alias("automaton"))
+        .join(priors, "lang")
+        .orderBy("lang")
+        .withColumn("automaton", compile_reference("reference"))
+        .select(F.col("lang").alias("name"), "prior", "automaton.*")
     )
+    folder = folder or new_run_folder(labelled.sparkSession)
+    automata.write.option("maxRecordsPerFile", _LANGUAGES_PER_FILE).parquet(folder)
+    return load_model(labelled.sparkSession, folder)
+
+
+def _best_languages(texts: pa.Array, groups: Iterator[list[Language]]) -> list[pa.Array]:
+    """Each text's language, score and bits per byte, keeping only the running best from group to group."""
+    data, offsets = fold(texts)
+    names, fewest = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), np.inf)
+    log_total = np.full(len(texts), -np.inf)
+    for languages in groups:
+        for language, phrases in zip(languages, count_phrases(data, offsets, languages).T):
+            bits = phrases * (math.log2(language.reference_bytes) + _LENGTH_BITS) - math.log2(language.prior)
+            names[bits < fewest] = language.name
+            fewest, log_total = np.minimum(fewest, bits), np.logaddexp(log_total, -bits / _BITS_PER_NAT)
+    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
     return [
-        Language(name, sizes[name] / sum(sizes.values()), n_bytes, np.frombuffer(edges, np.int32).reshape(-1, 3))
-        for name, (n_bytes, edges) in sorted(automata.collect())
+        pa.array(np.where(has_letter, names, UNDETERMINED), pa.string()),
+        pa.array(np.exp(-fewest / _BITS_PER_NAT - log_total) * has_letter),
+        pa.array(fewest / np.diff(offsets), mask=~has_letter),
     ]
 
 
-def with_language(documents: DataFrame, languages: Sequence[Language]) -> DataFrame:
+def with_language(documents: DataFrame, model: Model) -> DataFrame:
     """Add ``lang_pred`` for the whole ``text``, its ``score`` from 0 to 1, and the cross entropy ``bits_per_byte``.
 
     A text that is null or has no letter is ``und`` with score 0 and no entropy, and so is every text if no language
     was learned. Near ties go to the commoner language, and exact ones to the first name. Repeated rows stay and no
     rows give no rows. Columns with these three names are replaced, and all others are kept.
     """
-    if not languages:
+    if not model.n_languages:
         return documents.withColumns(
             {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "bits_per_byte": F.lit(None).cast("double")}
         )
-    names = np.array([language.name for language in languages], object)
-    phrase_bits = np.array([math.log2(language.reference_bytes) + _LENGTH_BITS for language in languages])
-    prior_bits = np.array([-math.log2(language.prior) for language in languages])
     fields = ["lang_pred", "score", "bits_per_byte"]
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        read = lru_cache(maxsize=1)(read_languages)
         for texts in slices_by_size(batches, _SLICE_BYTES):
-            data, offsets = fold(texts)
-            bits = count_phrases(data, offsets, languages) * phrase_bits + prior_bits
-            fewest = bits.min(axis=1)
-            scores = 1 / np.exp((fewest[:, None] - bits) / _BITS_PER_NAT).sum(axis=1)
-            has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-            columns = [
-                pa.array(np.where(has_letter, names[bits.argmin(axis=1)], UNDETERMINED), pa.string()),
-                pa.array(scores * has_letter),
-                pa.array(fewest / np.diff(offsets), mask=~has_letter),
-            ]
-            yield pa.StructArray.from_arrays(columns, fields)
+            yield pa.StructArray.from_arrays(_best_languages(texts, map(read, model.files)), fields)
 
     # Marked nondeterministic so that a filter on the result does not make Catalyst parse every text twice.
     identified = documents.withColumn("lang_pred", identify.asNondeterministic()(F.make_valid_utf8("text")))
@@ -220,16 +284,19 @@ def with_language(documents: DataFrame, languages: Sequence[Language]) -> DataFr
 
 
 def keep_identified(
-    documents: DataFrame, languages: Sequence[Language], wanted: Sequence[str] | None = None, min_score: float = 0.5
+    documents: DataFrame, model: Model, wanted: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
     """The documents that are in a ``wanted`` language, by default any learned one, with at least ``min_score``.
 
-    All columns are kept as they are, except that a null ``lang`` is filled with the prediction.
+    All columns are kept as they are, except that a null ``lang`` is filled with the prediction. A model without
+    any language would drop every document, so it stops the job instead, unless no text has a letter anyway.
     """
-    wanted = [language.name for language in languages] if wanted is None else list(wanted)
-    identified = with_language(documents.select(F.struct("*").alias("row"), "text"), languages)
+    if not model.n_languages and not documents.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise UnfitInputError("no language was learned: label some documents, or use a stored model")
+    identified = with_language(documents.select(F.struct("*").alias("row"), "text"), model)
+    is_wanted = F.col("bits_per_byte").isNotNull() if wanted is None else F.col("lang_pred").isin(list(wanted))
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
-    kept = identified.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score))
+    kept = identified.where(is_wanted & (F.col("score") >= min_score))
     return kept.select(filled.alias("row")).select("row.*")
 
 
@@ -237,7 +304,6 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language from three quarters of the labels; the rest are ``held_out``."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    languages = train(documents.where(~held_out))
-    return with_language(documents, languages).select(
+    return with_language(documents, train(documents.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
     )
