@@ -52,26 +52,36 @@ def test_a_conversation_is_rendered_with_its_edits_and_loss_spans(spark):
     assert [row.text[start:end] for start, end in row.loss_spans] == ["Hi", "é😀", "c"]
 
 
-def test_a_long_conversation_is_repaired_in_parts_at_the_same_cost(spark):
+@pytest.mark.parametrize("grammar", [GRAMMAR, chat.Grammar(merge_cost=1)])
+def test_a_long_conversation_is_cut_between_messages_into_parts_of_the_same_text(spark, configure, grammar):
     roles = ["user", "user", "assistant", "system", None, "assistant", "assistant"]
     rows = [(7, turn // 50, roles[turn * turn % 11 % 7], f"[{turn}]") for turn in range(300)]
-    rows += [(None, turn, roles[turn % 7], f"[{turn}]") for turn in range(100)] + [(8, 0, "user", "[0]")]
-    turns = spark.createDataFrame(rows, TURNS)
-    whole = {row.conv_id: row for row in chat.repair_and_render(turns).collect()}
-    cut = chat.repair_and_render(turns, part_turns=16).collect()
-    assert max(row.n_turns for row in cut) <= 16
+    rows += [(None, turn, roles[turn % 7], f"[{turn}]") for turn in range(100)] + [(8, 0, "user", "[0]")] * 20
+    turns = spark.createDataFrame(rows + [(9, None, "user", "[again]")] * 50, TURNS)
+    whole = {row.conv_id: row for row in chat.repair_and_render(turns, grammar).collect()}
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    cut = chat.repair_and_render(turns, grammar, part_turns=16).collect()
+    for n_partitions in (1, 5):
+        configure("spark.sql.shuffle.partitions", n_partitions)
+        assert sorted(chat.repair_and_render(turns, grammar, part_turns=16).collect(), key=str) == sorted(cut, key=str)
+
+    for row in cut:
+        assert row.text.startswith("<|im_start|>") and row.text.endswith("<|im_end|>\n")
+        merged = {edit.position for edit in row.edits if edit.action == "merge"}
+        assert merged >= set(range(16, row.n_turns)) and row.text.count("<|im_end|>") == len(row.roles)
     for conv_id, expected in whole.items():
         parts = sorted((row for row in cut if row.conv_id == conv_id), key=lambda row: row.part)
-        text, messages = "".join(row.text for row in parts), [role for row in parts for role in row.roles]
-        assert sum(row.cost for row in parts) == expected.cost and is_legal(messages)
-        assert text.count("[") == expected.n_turns and text.count("<|im_end|>") == len(messages)
+        assert [row.part for row in parts] == list(range(parts[0].n_parts))
+        assert "".join(row.text for row in parts) == expected.text and expected.text.count("[") == expected.n_turns
+        assert sum(row.cost for row in parts) == expected.cost and is_legal(expected.roles)
 
 
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
-    rows = [(1, None, "user", "x" * 200_000, 0)] * 2 + [(1, 3, "assistant", "b", 0), (1, 3, "assistant", "a", 0)]
+    rows = [(1, None, "user", "x" * 200_000, 0)] * 2 + [(1, 3, "assistant", "b", 0), (1, 3, "assistant", "a", 0)] * 2
     turns = spark.createDataFrame([*rows, (None, None, None, None, None)], f"{TURNS}, rank int")
     repaired = {row.conv_id: row for row in chat.repair_and_render(turns).collect()}
-    assert (repaired[1].n_turns, repaired[1].n_merged) == (3, 1) and repaired[1].text.endswith("a\n\nb<|im_end|>\n")
+    assert (repaired[1].n_turns, repaired[1].n_merged) == (4, 2) and repaired[1].text.endswith("a\n\nb<|im_end|>\n")
     assert repaired[None].roles == ["user", "assistant"]
     assert chat.repair_and_render(turns.limit(0)).collect() == []
 

@@ -4,22 +4,23 @@ The legal orders are a small automaton whose state is the role that spoke last.
 role, merged into the message before it, or preceded by empty messages. Each turn is therefore a matrix of costs
 from state to state, and the cheapest repair is a shortest path through those matrices.
 
-Matrices compose, so a very long conversation is never gathered in one task. It is cut into parts, each part is
-reduced to one matrix, the states between the parts are chosen from those, and the parts are rendered separately.
+Matrices compose, so a very long conversation is never gathered in one task. It is cut into runs of turns, each run is
+reduced to one matrix, and the states between the runs are chosen from those. Each cut then moves on to the next start
+of a message, and the parts are rendered separately. They add up to exactly the text of an uncut repair.
 """
 
 from collections import deque
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.errors import ConfigurationError
 from townledger.execution import lookup_side, materialize
+from townledger.ordering import with_positions
 
 START = ""
 
@@ -102,21 +103,62 @@ class Repairs:
         return [self._by_role.get(role, self._unknown_role) for role in roles]
 
 
-def cheapest_path(matrices: Sequence[np.ndarray], entry: int, exit_costs: np.ndarray) -> list[int]:
-    """The states before, between and after ``matrices`` on the cheapest way from ``entry``. Ties go to low states."""
+def _costs_to_go(matrices: Sequence[np.ndarray], exit_costs: np.ndarray) -> list[np.ndarray]:
+    """For each matrix, the lowest cost from every state after it to the end."""
     remaining = [exit_costs]
     for matrix in reversed(matrices[1:]):
         remaining.append((matrix + remaining[-1]).min(axis=1))
+    return remaining[::-1]
+
+
+def _follow(matrices: Sequence[np.ndarray], entry: int, costs_to_go: Sequence[np.ndarray]) -> list[int]:
     path = [entry]
-    for matrix, rest in zip(matrices, reversed(remaining)):
+    for matrix, rest in zip(matrices, costs_to_go):
         path.append(int((matrix[path[-1]] + rest).argmin()))
     return path
 
 
+def cheapest_path(matrices: Sequence[np.ndarray], entry: int, exit_costs: np.ndarray) -> list[int]:
+    """The states before, between and after ``matrices`` on the cheapest way from ``entry``. Ties go to low states."""
+    return _follow(matrices, entry, _costs_to_go(matrices, exit_costs))
+
+
+def _summarise_run(roles: list[str | None], repairs: Repairs) -> tuple:
+    """From each state to each other: a run's cost, and how many of its first turns are merged into an earlier message.
+
+    Costs are whole. Their fractions order the ways from one state as ``cheapest_path`` would break a tie between them.
+    """
+    matrices, states = repairs.matrices(roles), np.arange(len(repairs.states))
+    to_go = [_costs_to_go(matrices, np.where(states == last, 0, np.inf)) for last in states]
+    costs, n_merged = [], []
+    for entry in states.tolist():
+        paths = [_follow(matrices, entry, rest) for rest in to_go]
+        for path, rest in zip(paths, to_go):
+            costs.append(float((matrices[0][entry] + rest[0]).min()) + sorted(paths).index(path) / len(paths))
+            n_merged.append(next((at for at, move in enumerate(pairwise(path)) if move in repairs.fillers), len(roles)))
+    return costs, n_merged, len(roles)
+
+
+def _plan_parts(runs: list, repairs: Repairs) -> list[dict]:
+    """For each run, the parts that it has turns of, with their positions and the states in which they start and end."""
+    costs = np.reshape([run["costs"] for run in runs], (len(runs), len(repairs.states), -1))
+    states = _follow(costs, 0, _costs_to_go(np.floor(costs), repairs.ending_costs))
+    parts, shares, position = [], [], 0
+    for number, (run, (entry, last)) in enumerate(zip(runs, pairwise(states))):
+        if n_merged := int(run["n_merged"][entry * len(repairs.states) + last]):
+            parts[-1]["stop"] += n_merged
+            shares.append((number, parts[-1]))
+        start, position = position + n_merged, position + run["n_turns"]
+        if start < position:
+            parts.append(dict(part=len(parts), start=start, stop=position, entry_state=entry, exit_state=last))
+            shares.append((number, parts[-1]))
+    return [{"run": number, "n_parts": len(parts), **part} for number, part in shares]
+
+
 def _render_part(
     roles: list[str | None], texts: list[str], path: list[int], is_last: bool, repairs: Repairs, template: Template
 ) -> tuple:
-    """Write out one part. A message is closed by the next one, so that a merge can continue it across parts."""
+    """Write out one part, which holds whole messages."""
     steps = []
     for position, (before, after) in enumerate(pairwise(path)):
         role, fillers = repairs.states[after], repairs.fillers.get((before, after))
@@ -132,7 +174,7 @@ def _render_part(
         if "merge" in actions:
             lead = template.joiner
         else:
-            lead = (template.closing if messages or path[0] else "") + template.opening.format(role=role)
+            lead = (template.closing if messages else "") + template.opening.format(role=role)
             messages.append(role)
         for marker in template.markers:
             text = text.replace(marker, f"{marker[0]} {marker[1:]}")
@@ -140,7 +182,7 @@ def _render_part(
         length += len(lead) + len(text)
         if text and role == template.trained_role:
             spans.append({"start": length - len(text), "end": length})
-    return "".join(pieces) + (template.closing if is_last else ""), messages, edits, spans
+    return "".join(pieces) + template.closing, messages, edits, spans
 
 
 def repair_and_render(
@@ -150,25 +192,29 @@ def repair_and_render(
 
     Returns ``conv_id, part, n_parts, n_turns, text``, the ``roles`` of the repaired messages, the ``edits`` (by the
     turn's position in its part), their counts and ``cost``, and ``loss_spans``: the code-point ranges of ``text``
-    that the trained role wrote. A conversation of up to ``part_turns`` turns is one row. A longer one is several,
-    whose texts in the order of ``part`` make up the whole, at the same lowest total cost.
-
-    Turns are ordered by number (null first), then role and text. A row that repeats another is the same turn and
-    counts once. A null text is empty, a null or unknown role is relabelled, and rows with a null ``conv_id`` form one
-    conversation. Template markers inside a text are broken by a space, so that no turn can forge another. Other
-    columns are ignored, and no rows give no rows.
+    that the trained role wrote. A conversation of up to ``part_turns`` turns is one row. A longer one is cut at the
+    first start of a message from each multiple of ``part_turns`` on, so every part holds whole messages, and the
+    parts in order make up the same text as one row would. No result depends on how the rows are partitioned.
+
+    Turns are ordered by number (null first), then role and text. A numbered row that repeats another is the same turn
+    and counts once; rows without a number all count. A null text is empty, a null or unknown role is relabelled, and
+    rows with a null ``conv_id`` form one conversation. Template markers inside a text are broken by a space, so that
+    no turn can forge another. Other columns are ignored, and no rows give no rows.
     """
     repairs = Repairs(grammar)
     n_states = len(repairs.states)
 
-    @F.udf("array<double>", useArrow=True)
-    def part_matrix(roles):
-        composed = reduce(lambda first, second: (first[:, :, None] + second).min(axis=1), repairs.matrices(roles))
-        return composed.ravel().tolist()
+    @F.udf("costs array<double>, n_merged array<int>, n_turns int", useArrow=True)
+    def summarise(roles):
+        return _summarise_run(roles, repairs)
 
-    @F.udf("array<int>", useArrow=True)
-    def states_between_parts(costs):
-        return cheapest_path(np.reshape(costs, (-1, n_states, n_states)), 0, repairs.ending_costs)
+    @F.udf(
+        "array<struct<run: bigint, n_parts: int, part: int, start: bigint, stop: bigint, entry_state: int,"
+        " exit_state: int>>",
+        useArrow=True,
+    )
+    def plan_parts(runs):
+        return _plan_parts(runs, repairs)
 
     @F.udf(
         "text string, roles array<string>, edits array<struct<position: int, action: string, role: string>>,"
@@ -191,44 +237,40 @@ def repair_and_render(
 
     too_long = turns.groupBy("conversation").count().where(F.col("count") > part_turns)
     too_long = lookup_side(too_long.select("conversation"))
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")
+    turn, is_numbered = F.struct("turn", "role", "text"), F.col("turn").isNotNull()
+    distinct_turns = F.concat(F.collect_set(F.when(is_numbered, turn)), F.collect_list(F.when(~is_numbered, turn)))
     whole = (
         turns.join(too_long, "conversation", "left_anti")
         .groupBy("conversation")
-        .agg(in_order)
+        .agg(F.sort_array(distinct_turns).alias("turns"))
         .withColumns({"part": F.lit(0), "n_parts": F.lit(1), "entry_state": F.lit(0), "exit_state": F.lit(0)})
     )
 
     # A long conversation is sorted across tasks and cut into runs. Their roles alone decide the states between them.
-    numbered = materialize(
-        turns.join(too_long, "conversation", "left_semi")
-        .distinct()
-        .orderBy("conversation", "turn", "role", "text")
-        .withColumn("rank", F.monotonically_increasing_id())
+    long_turns = turns.join(too_long, "conversation", "left_semi")
+    long_turns = long_turns.where(is_numbered).distinct().union(long_turns.where(~is_numbered))
+    position = F.col("position")
+    runs = materialize(with_positions(long_turns, ["conversation"], ["turn", "role", "text"])).withColumn(
+        "run", F.floor(position / part_turns)
     )
-    runs = numbered.groupBy("conversation", (F.col("rank") - F.col("rank") % part_turns).alias("first_rank"))
-
-    def border(part: Column, number: Column) -> Column:
-        return F.struct(
-            part.first_rank.alias("first_rank"),
-            number.alias("part"),
-            F.size("parts").alias("n_parts"),
-            F.get("states", number).alias("entry_state"),
-            F.get("states", number + 1).alias("exit_state"),
-        )
-
-    borders = (
-        runs.agg(F.sort_array(F.collect_list(F.struct("rank", "role"))).alias("turns"))
-        .select("conversation", "first_rank", part_matrix("turns.role").alias("costs"))
+    shares = (
+        runs.groupBy("conversation", "run")
+        .agg(F.sort_array(F.collect_list(F.struct(position, "role"))).alias("turns"))
+        .withColumn("summary", summarise("turns.role"))
         .groupBy("conversation")
-        .agg(F.sort_array(F.collect_list(F.struct("first_rank", "costs"))).alias("parts"))
-        .withColumn("states", states_between_parts(F.flatten("parts.costs")))
-        .select("conversation", F.inline(F.transform("parts", border)))
+        .agg(F.sort_array(F.collect_list(F.struct("run", "summary"))).alias("runs"))
+        .select("conversation", F.inline(plan_parts("runs.summary")))
+    )
+    parts = (
+        runs.join(shares, ["conversation", "run"])
+        .where((F.col("start") <= position) & (position < F.col("stop")))
+        .groupBy("conversation", "part", "n_parts", "entry_state", "exit_state")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
 
     is_last = F.col("part") == F.col("n_parts") - 1
     rendered = (
-        whole.unionByName(runs.agg(in_order).join(borders, ["conversation", "first_rank"]).drop("first_rank"))
+        whole.unionByName(parts)
         .withColumn("rendered", render("turns.role", "turns.text", "entry_state", "exit_state", is_last))
         .select("conversation.conv_id", "part", "n_parts", F.size("turns").alias("n_turns"), "rendered.*")
     )
