@@ -1,5 +1,6 @@
 """Quality measures against plain Python and SQL, and the label model against known accuracies and labels."""
 
+import math
 import random
 from collections import Counter
 
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, assert_agrees_with_sql, prose
-from townledger.execution import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from townledger.llm import quality
 
 
@@ -46,16 +46,41 @@ def test_the_label_model_recovers_the_accuracies_of_its_voters(spark):
     assert model.accuracy_on_bad == pytest.approx(accuracies, abs=0.1)
 
 
-@pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, 0])
-def test_one_dissenting_rule_is_outvoted_and_junk_goes(spark, configure, broadcast_limit):
-    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+def test_white_space_after_a_sentence_changes_no_vote(spark):
+    endings = ["", " " * 7, " " * 8, "\t\r" * 5000]
+    texts = [f"{prose(1, 30)}{ending}\n“{prose(2, 30)}”{ending}\nno end. x{ending}" for ending in endings]
+    assessed = quality.assess(spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")).collect()
+    assert {(row.sentence_line_share, *row.votes) for row in assessed} == {(2 / 3, *assessed[0].votes)}
+
+
+def test_the_posterior_is_that_of_plain_expectation_maximisation(spark, samples):
+    rows = quality.assess(spark.read.parquet(f"{samples}/sf0.001/documents.parquet")).collect()
+    prior, is_good = 0.02 * len(rows) + 1, [0.5 ** row.votes.count(-1) ** 2 for row in rows]
+
+    def likelihoods(weights, right, belief):
+        accuracies = [
+            (sum(weight for weight, row in zip(weights, rows) if row.votes[rule] == right) + prior * belief)
+            / (sum(weight for weight, row in zip(weights, rows) if row.votes[rule]) + prior)
+            for rule in range(len(quality.RULES))
+        ]
+        chances = [{right: accuracy, -right: 1 - accuracy, 0: 1} for accuracy in accuracies]
+        return [(sum(weights) + prior / 2) * math.prod(map(dict.get, chances, row.votes)) for row in rows]
+
+    for _ in range(300):
+        if_good, if_bad = likelihoods(is_good, 1, 0.9), likelihoods([1 - weight for weight in is_good], -1, 0.4)
+        is_good = [good / (good + bad) for good, bad in zip(if_good, if_bad)]
+    assert [row.quality for row in rows] == pytest.approx(is_good, abs=1e-6)
+
+
+def test_one_dissenting_rule_is_outvoted_and_junk_goes(spark):
     good = [prose(seed, 60 + seed) for seed in range(120)] + [prose(500, 200).rstrip(".")]
     # Deliberately corrupted for the test.
     junk = [prose(seed, 80).replace(" ", "### ") for seed in range(8)]
     junk += [" ".join(word for word in prose(seed, 14).split() for _ in range(6)) for seed in range(4)]
     rows = [(doc_id, text, "mine") for doc_id, text in enumerate([*good, *junk, *ODD_TEXTS])]
     rows += [rows[0], (None, good[1], None), (None, junk[0], None), (2, junk[1], "mine")]
-    documents = spark.createDataFrame(rows, "doc_id bigint, text string, text_hash string")
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, row string")
+    assert "Join" not in quality.keep_good(documents)._jdf.queryExecution().executedPlan().toString()
     assert_rows(quality.keep_good(documents), [row for row in rows if row[1] in good])
     assert quality.keep_good(documents.limit(0)).collect() == []
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.errors import ConfigurationError
-from townledger.execution import materialize, screen_by_key
+from townledger.execution import materialize
 
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
@@ -32,7 +32,7 @@ MAX_RULES = 12
 _ODD_WORD = r"[0-9#$%&*+/<=>@\\^_`{|}~]\S*+"
 _CAPITALS_WORD = r"[A-Z][A-Z]\S*+"
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
-_SENTENCE_END = r"""[.!?…。！？।؟]["')»”’]?\s*+$"""
+_SENTENCE_END = r"""[.!?…。！？।؟]["')»”’]?\z"""
 
 # Before seeing data, rules are taken to seldom fault a good document, and each to notice only some kinds of junk.
 # That belief weighs as much as this share of the documents, which keeps the two classes from changing their meaning.
@@ -101,12 +101,12 @@ class LabelModel(NamedTuple):
     accuracy_on_bad: Sequence[float]
 
 
-def measure(documents: DataFrame) -> DataFrame:
+def measure(documents: DataFrame, with_rows: bool = False) -> DataFrame:
     """``doc_id``, the counts of its whole ``text``, the signals that rules vote on, and ``base_failed``.
 
     Words are runs without ASCII white space. ``n_dup_lines`` counts lines with a word that equal an earlier line.
     ``n_repeat_words`` counts words inside any eight-word window that occurs twice or more, the first time included.
-    ``text_hash`` tells apart rows that share an id.
+    ``with_rows`` adds all of a document's columns, as the struct ``row``.
     """
     words, lines, word_hashes, run_hashes = map(F.col, ("words", "lines", "word_hashes", "run_hashes"))
     ordered, starts = F.col("ordered"), F.col("starts")
@@ -119,7 +119,7 @@ def measure(documents: DataFrame) -> DataFrame:
 
     # Each array is a column of its own, since an expression inside a lambda would be computed again for every element.
     split = (
-        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("row"))
         .withColumn("words", F.array_remove(F.split(spaced, " "), ""))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(_NOT_BLANK)))
         .withColumn("odd_words", F.regexp_extract_all("text", F.lit(_ODD_WORD), 0))
@@ -153,16 +153,21 @@ def measure(documents: DataFrame) -> DataFrame:
     newly_covered = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS)))
     n_repeat_words = F.aggregate(newly_covered, F.lit(0), lambda total, covered: total + covered)
 
+    def ends_sentence(line: Column) -> Column:
+        # The pattern is at most two characters long, and matching it from every position of the line is slow.
+        trimmed = F.when(F.right(line, F.lit(1)) > " ", line).otherwise(F.rtrim(line, F.lit(" \t\v\f\r")))
+        return F.right(trimmed, F.lit(2)).rlike(_SENTENCE_END)
+
     counts = located.select(
         "doc_id",
-        F.xxhash64("text").alias("text_hash"),
+        *["row"] * with_rows,
         n_words.alias("n_words"),
         F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
         F.regexp_count(F.array_join("odd_words", ""), F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         (n_lines - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
         F.coalesce(n_repeat_words, F.lit(0)).cast("bigint").alias("n_repeat_words"),
         n_lines.alias("n_lines"),
-        F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(_SENTENCE_END))).alias("n_sentence_lines"),
+        F.size(F.filter(lines, ends_sentence)).alias("n_sentence_lines"),
         F.size("odd_words").alias("n_odd_words"),
         F.regexp_count("text", F.lit(_CAPITALS_WORD)).alias("n_capitals_words"),
         F.size(F.filter(word_hashes, lambda word, at: word == F.get(word_hashes, at - 1))).alias("n_stutters"),
@@ -210,14 +215,7 @@ def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES, max_roun
     return LabelModel(rules, float(good_share), on_good.tolist(), on_bad.tolist())
 
 
-def assess(documents: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
-    """What ``measure`` gives, with the rules' ``votes``, the posterior ``quality`` and the verdict ``kept``.
-
-    A document is kept if it passes the base limits and its quality is at least ``threshold``. A null text has no
-    words, so it fails. Every row is judged and counts in the estimate, repeated rows and null ids too. Columns
-    other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
-    """
-    measured = materialize(measure(documents))
+def _judge(measured: DataFrame, rules: Sequence[Rule], threshold: float) -> DataFrame:
     model = fit_label_model(measured, rules)
 
     log_odds = F.lit(math.log(model.good_share / (1 - model.good_share)))
@@ -229,18 +227,23 @@ def assess(documents: DataFrame, rules: Sequence[Rule] = RULES, threshold: float
     ).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
 
 
+def assess(documents: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
+    """What ``measure`` gives, with the rules' ``votes``, the posterior ``quality`` and the verdict ``kept``.
+
+    A document is kept if it passes the base limits and its quality is at least ``threshold``. A null text has no
+    words, so it fails. Every row is judged and counts in the estimate, repeated rows and null ids too. Columns
+    other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
+    """
+    return _judge(materialize(measure(documents)), rules, threshold)
+
+
 def keep_good(documents: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """The documents that ``assess`` keeps, with all their columns, whatever their names.
 
-    The rejected ids are broadcast if they are measured to be few enough. Otherwise they are joined by a shuffle, which
-    the documents that a bitmap of those ids clears do not enter.
+    Each is stored once beside its measures and then filtered on its posterior, so nothing is joined or shuffled.
     """
-    rejected = assess(documents, rules, threshold).where(~F.col("kept")).select("doc_id", "text_hash")
-    suspects, cleared, rejected = screen_by_key(documents, rejected, "doc_id")
-    same_id = F.col("document.doc_id").eqNullSafe(F.col("rejected.doc_id"))
-    same_text = F.xxhash64(F.coalesce("document.text", F.lit(""))) == F.col("rejected.text_hash")
-    acquitted = suspects.alias("document").join(rejected.alias("rejected"), same_id & same_text, "left_anti")
-    return acquitted.unionByName(cleared)
+    judged = _judge(materialize(measure(documents, with_rows=True)), rules, threshold)
+    return judged.where(F.col("kept")).select("row.*")
 
 
 def assess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
