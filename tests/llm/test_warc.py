@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException, PythonException
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, assert_agrees_with_sql, prose
 from townledger.errors import ConfigurationError
+from townledger.execution import BROADCAST_LIMIT_SETTING
 from townledger.filesystem import FileSystem
 from townledger.llm import warc
 
@@ -57,6 +58,21 @@ def test_files_are_sorted_rolled_and_the_same_however_the_input_is_partitioned(s
     }
 
 
+def test_without_a_broadcast_only_copies_enter_the_join_and_the_files_are_the_same(
+    spark, tmp_path, configure, monkeypatch
+):
+    copies = [(200 + number, f"https://example.org/{number}", prose(0, 900)) for number in range(60)]
+    pages = spark.createDataFrame(SITE + copies, PAGES)
+    warc.write_archive(pages, str(tmp_path / "broadcast"), min_ranges=3)
+
+    screened, screen = [], warc.screen_by_key
+    monkeypatch.setattr(warc, "screen_by_key", lambda *sides: screened.extend(screen(*sides)) or screened)
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    warc.write_archive(pages, str(tmp_path / "shuffled"), min_ranges=3)
+    assert archive_files(tmp_path / "shuffled") == archive_files(tmp_path / "broadcast")
+    assert_rows(screened[0].select("page_id"), zip(range(200, 259)))
+
+
 def test_a_write_that_stops_before_its_commit_shows_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("stopped")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from townledger.errors import ConfigurationError, UnfitInputError
-from townledger.execution import lookup_side, new_run_folder
+from townledger.execution import lookup_side, materialize, new_run_folder, screen_by_key
 from townledger.filesystem import FileSystem, locate
 from townledger.llm.sharding import find_ranges, range_number
 
@@ -103,30 +103,25 @@ def write_archive(
         F.col("page_id").cast("bigint"),
         F.make_valid_utf8(F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))).alias("url"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
-    ).withColumns(
-        {
-            "hex_key": F.concat_ws("00", F.hex("url"), F.lpad(F.hex("page_id"), 16, "0")),
-            "size": F.length("payload").cast("bigint") + _HEADER_BYTES,
-            # The format's own digest is SHA-1, for which collisions can be made.
-            "content": F.when(F.length("payload") >= revisit_bytes, F.sha2("payload", 256)),
-        }
     )
-    originals = (
-        records.where(F.length("payload") >= revisit_bytes)
-        .groupBy("content")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .select("content", "original")
-    )
-    ranges = find_ranges(records, shards=1, tolerance=0, range_bytes=range_bytes, min_ranges=min_ranges)
+    # The format's own digest is SHA-1, for which collisions can be made, so equal payloads are told by SHA-256.
+    is_large = F.length("payload") >= revisit_bytes
+    content = F.when(is_large, F.unhex(F.sha2("payload", 256))).alias("content")
+    sha1 = F.when(is_large, F.unhex(F.sha1("payload"))).alias("sha1")
+    digests = materialize(records.select("page_id", "url", F.length("payload").alias("n_bytes"), content, sha1))
+    responses, revisits = _part_copies(records.select("*", content), digests)
+
+    hex_key = F.concat_ws("00", F.hex("url"), F.lpad(F.hex("page_id"), 16, "0"))
+    sized = digests.withColumns({"hex_key": hex_key, "size": F.col("n_bytes").cast("bigint") + _HEADER_BYTES})
+    ranges = find_ranges(sized, shards=1, tolerance=0, range_bytes=range_bytes, min_ranges=min_ranges)
 
     manifest = (
-        records.join(lookup_side(originals), "content", "left")
-        .withColumn("original", F.when(F.col("original.page_id") != F.col("page_id"), F.col("original")))
+        responses.unionByName(revisits, allowMissingColumns=True)
+        .withColumn("hex_key", hex_key)
         .withColumn("range", range_number(F.col("hex_key"), [own.first_key for own in ranges[1:]]))
         .repartitionById(len(ranges), "range")
-        .sortWithinPartitions("hex_key", "payload")
-        .select("range", "page_id", "url", "payload", "original")
+        .sortWithinPartitions("hex_key", "payload", "original", "sha1")
+        .select("range", "page_id", "url", "payload", "original", "n_bytes", "sha1")
         .mapInArrow(
             partial(_write_ranges, folder=folder, captured_at=captured_at, file_bytes=file_bytes),
             from_arrow_schema(_MANIFEST),
@@ -137,6 +132,27 @@ def write_archive(
     files.move(pending, f"{folder}/manifest")
 
 
+def _part_copies(records: DataFrame, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages to store in full, and the revisits, which have a digest and a length instead of a payload.
+
+    Copies are found among the digests alone. If they are too many to broadcast, a copy's payload is shuffled to the
+    join that drops it, by its own id and so without a hot key, and nearly all other pages go past that join.
+    """
+    comparable = digests.dropna(subset="content")
+    originals = (
+        comparable.groupBy("content")
+        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .select("content", "original")
+    )
+    revisits = materialize(
+        comparable.join(lookup_side(originals), "content").where(F.col("original.page_id") != F.col("page_id"))
+    )
+    suspects, cleared, copies = screen_by_key(records, revisits.select("page_id", "content"), "page_id")
+    responses = suspects.join(copies, ["page_id", "content"], "left_anti").unionByName(cleared)
+    return responses.drop("content"), revisits.drop("content")
+
+
 def _write_ranges(
     batches: Iterable[pa.RecordBatch], folder: str, captured_at: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -167,8 +183,12 @@ def _write_ranges(
                 break
 
 
+def _labelled(sha1: bytes) -> str:
+    return f"sha1:{base64.b32encode(sha1).decode()}"
+
+
 def _digest(data: bytes) -> str:
-    return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
+    return _labelled(hashlib.sha1(data).digest())
 
 
 def _record_id(*identity: object) -> str:
@@ -194,8 +214,8 @@ def _info_record(stem: str, captured_at: str) -> bytes:
 def _page_record(page: dict, captured_at: str) -> bytes:
     """A response, or a revisit that keeps the HTTP header and the digest of the payload that it leaves out."""
     payload, original = page["payload"], page["original"]
-    digest = _digest(payload)
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    digest, n_bytes = (_labelled(page["sha1"]), page["n_bytes"]) if original else (_digest(payload), len(payload))
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % n_bytes
     headers = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page["page_id"], page["url"], digest, captured_at),
