@@ -4,6 +4,7 @@ import html
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, prose
@@ -39,6 +40,12 @@ LAYOUTS = {
         <div class="x3">&copy; 2020 The Valley Post. All rights reserved.</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}</table><div>&copy; The Valley Post</div>",
     "alone": BODY,
+    "foreign": f"""<div class="kopf">{LINKS}</div><div class="texto">{BODY}<div class="publicidade">{NOTICE}</div></div>
+        <div id="kommentare"><p>{OPINION}</p><p>{OPINION}</p></div><div id="disqus_thread"><p>{OPINION}</p></div>""",
+    "unknown names": f"""<div class="valikko">{LINKS}</div><div class="mainos">{NOTICE}</div><article>{BODY}</article>
+        <div class="keskustelu"><p>{OPINION}</p><p>{OPINION}</p></div><div class="alatunniste">Yhteystiedot</div>""",
+    "misleading": f"""<nav>{LINKS}</nav><div class="layout-sidebar"><article class="ad-light share-enabled">{BODY}
+        <div class="ad">Cheap flights this week only.</div></article><div class="comments"><p>{OPINION}</p></div>""",
 }
 
 
@@ -80,6 +87,25 @@ def test_the_gradient_matches_finite_differences():
         weights -= nudge
 
 
+def test_pages_in_step_get_the_logits_of_a_plain_lstm():
+    random = np.random.default_rng(2)
+    network, pages = extraction.initial_labeller(random), [random.random((n, N_FEATURES)) for n in (3, 1, 6)]
+
+    def read(blocks, direction):
+        hidden = cell = np.zeros(extraction.HIDDEN)
+        for block in blocks:
+            inputs = np.append(np.maximum(block @ network.embedding + network.embedding_bias, 0), hidden)
+            *gates, candidate = np.split(inputs @ network.gates[direction] + network.gate_bias[direction, 0], 4)
+            let_in, keep, let_out = (1 / (1 + np.exp(-2 * gate)) for gate in gates)
+            cell = let_in * np.tanh(candidate) + keep * cell
+            hidden = let_out * np.tanh(cell)
+            yield hidden @ network.output[direction]
+
+    expected = [sum(both) for page in pages for both in zip(read(page, 0), list(read(page[::-1], 1))[::-1])]
+    found = extraction.block_logits(network, np.concatenate(pages), np.array([3, 1, 6]))
+    assert found == pytest.approx(expected)
+
+
 def test_a_block_is_judged_by_both_sides_of_its_own_page_only():
     random = np.random.default_rng(1)
     network, lengths, features = extraction.initial_labeller(random), np.array([3, 2]), random.random((5, N_FEATURES))
@@ -93,11 +119,47 @@ def test_hand_written_layouts(labeller, layout):
     assert extraction.main_texts([LAYOUTS[layout]], labeller) == ["\n".join([TITLE, *STORY])]
 
 
+def test_a_list_of_links_inside_the_article_stays(labeller):
+    listed = '<ul><li>The plans<li><a href="/vote">How each councillor voted</a><li><a href="/map">The route</a></ul>'
+    page = f"<nav>{LINKS}</nav><article>{BODY}{listed}<p>{STORY[0]}</p></article><footer>{LINKS}</footer>"
+    lines = [TITLE, *STORY, "The plans", "How each councillor voted", "The route", STORY[0]]
+    assert extraction.main_texts([page], labeller) == ["\n".join(lines)]
+
+
+def article_of(page):
+    article = re.search(r"(?s)<article>(.*)</article>", page)[1].replace("<b>", "")
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))))
+
+
 def test_unseen_sample_pages_give_exactly_their_article(spark, samples, labeller):
     for page in extraction.with_main_text(spark.read.parquet(f"{samples}/sf0.1/pages.parquet"), labeller).collect():
-        article = re.search(r"(?s)<article>(.*)</article>", page.html)[1].replace("<b>", "")
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
-        assert page.text == "\n".join(filter(None, blocks)) and page.n_chars == len(page.text)
+        assert page.text == article_of(page.html) and page.n_chars == len(page.text)
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"<article>": '<article class="post comments-open">'},
+        {"<article>": '<article class="story ad-free">'},
+        {"<article>": '<article class="sidebar-left social-on newsletter-promo">'},
+        {"<article>": '<div class="entry replies-closed">', "</article>": "</div>"},
+        {"<(/?)(?:article|nav|footer|aside|header)>": r"<\1div>", ' class="[^"]*"': ""},
+    ],
+    ids=["comments", "adverts", "many", "no-tag", "no-names"],
+)
+def test_sample_pages_keep_their_article_under_misleading_or_absent_names(samples, labeller, changes):
+    changed = pages = pq.read_table(samples / "sf0.1" / "pages.parquet")["html"].to_pylist()[-400:]
+    for pattern, replacement in changes.items():
+        changed = [re.sub(pattern, replacement, page) for page in changed]
+    exact = [text == article_of(page) for page, text in zip(pages, extraction.main_texts(changed, labeller))]
+    assert np.mean(exact) >= 0.95
+
+
+def test_a_page_of_any_size_gives_its_share_of_blocks_from_anywhere_in_it(spark, monkeypatch):
+    page = "<article>" + "".join(f"<p>{number} {prose(number, 20)}" for number in range(5000))
+    monkeypatch.setattr(extraction, "learn_from_excerpts", lambda excerpts, *_: excerpts)
+    [(_, labels, words)] = extraction.train(spark.createDataFrame([(page,)], "html string"), 3000, sample_pages=2)
+    assert labels == [True] * 1500 and max(int(word) for word in words if word.isdigit()) > 4000
 
 
 def test_odd_and_very_long_pages(spark, labeller):

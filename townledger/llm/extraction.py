@@ -3,7 +3,7 @@
 The design follows Leonhardt, Anand and Khosla, "Boilerplate Removal using a Neural Sequence Labeling Model" (2020).
 A page is a sequence of leaf blocks, each a vector of its tag path and hashed words. A bidirectional LSTM reads the
 whole sequence, so a block is judged with all that stands before and after it. The network is small and written in
-numpy. It is fitted on a bounded sample of pages, and then labels all pages in one pass without a shuffle.
+numpy. It is fitted on a bounded sample of blocks, and then labels all pages in one pass without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.llm.batches import slices_by_size
-from townledger.llm.html_blocks import N_FEATURES, WORD_BUCKETS, describe_blocks, is_marked_as_article, split_blocks
+from townledger.llm.html_blocks import (
+    N_FEATURES,
+    PART_FEATURES,
+    WORD_BUCKETS,
+    describe_blocks,
+    marked_as_article,
+    split_blocks,
+)
 from townledger.llm.page_layouts import PageComposer
 
 EMBEDDING, HIDDEN = 48, 16
@@ -25,9 +32,6 @@ _SLICE_BYTES = 1024 * 1024
 _BATCH_PAGES = 24
 _DIRECTIONS = np.array([[0], [1]])
 
-# What one sampled page may add to the training set. Extraction itself has no such limits.
-_SAMPLE_PAGE_BYTES, _SAMPLE_PAGE_BLOCKS, _SAMPLE_PAGE_WORDS = 256 * 1024, 400, 1000
-
 
 class Labeller(NamedTuple):
     """The network's weights. ``gates`` and ``gate_bias`` have one slice for each direction."""
@@ -131,8 +135,9 @@ def fit_labeller(examples: Sequence[tuple[np.ndarray, np.ndarray]], epochs: int,
     for step, pages in enumerate(batches, 1):
         features = np.concatenate([examples[page][0] for page in pages], dtype=np.float32)
         labels = np.concatenate([examples[page][1] for page in pages], dtype=np.float32)
-        # Half of the blocks lose their words, so that the network cannot lean on one corpus's vocabulary.
+        # Some blocks lose their words and some pages their parts' names, so that the network leans on neither.
         features[random.random(len(features)) < 0.5, -WORD_BUCKETS:] = 0
+        features[np.repeat(random.random(len(pages)) < 0.2, lengths[pages]), PART_FEATURES] = 0
         gradient = loss_gradient(labeller, features, lengths[pages], labels)
         rate = 0.015 * min(step / 20, 1.02 - step / len(batches))
         for weights, slope, mean, variance in zip(labeller, gradient, means, variances):
@@ -142,14 +147,24 @@ def fit_labeller(examples: Sequence[tuple[np.ndarray, np.ndarray]], epochs: int,
     return labeller
 
 
-def learn_from_pages(pages: Sequence[str], composed_pages: int, epochs: int, seed: int) -> Labeller:
-    """Fit on the ``pages`` whose markup names their article, and on their words composed into other layouts."""
-    examples, words = [], []
-    for blocks in map(split_blocks, pages):
-        words += " ".join(block.text for block in blocks).split()[:_SAMPLE_PAGE_WORDS]
-        labels = np.array([is_marked_as_article(block) for block in blocks])
-        if labels.any() and len(blocks) <= _SAMPLE_PAGE_BLOCKS:
-            examples.append((describe_blocks(blocks).astype(np.float16), labels))
+def excerpt(page: str, n_blocks: int, seed: int) -> tuple[bytes, list[bool], list[str]]:
+    """The features and labels of a random run of ``n_blocks`` of a page, and as many words from anywhere in it."""
+    blocks, random = split_blocks(page), np.random.default_rng(seed)
+    start = random.integers(max(len(blocks) - n_blocks, 0) + 1)
+    run = slice(start, start + n_blocks)
+    words = [word for block in blocks for word in block.text.split()]
+    drawn = [words[at] for at in np.sort(random.permutation(len(words))[:n_blocks])]
+    return describe_blocks(blocks)[run].astype(np.float16).tobytes(), marked_as_article(blocks)[run], drawn
+
+
+def learn_from_excerpts(excerpts: Sequence[tuple], composed_pages: int, epochs: int, seed: int) -> Labeller:
+    """Fit on the excerpts whose markup names their article, and on the words of all, composed into other layouts."""
+    examples = [
+        (np.frombuffer(features, np.float16).reshape(-1, N_FEATURES), np.array(labels))
+        for features, labels, _ in excerpts
+        if any(labels)
+    ]
+    words = [word for *_, drawn in excerpts for word in drawn]
     composer = PageComposer(words, seed)
     for _ in range(composed_pages):
         blocks, labels = composer.compose()
@@ -159,18 +174,31 @@ def learn_from_pages(pages: Sequence[str], composed_pages: int, epochs: int, see
 
 
 def train(
-    pages: DataFrame, sample_pages: int = 200, composed_pages: int = 1600, epochs: int = 7, seed: int = 0
+    pages: DataFrame,
+    sample_blocks: int = 50_000,
+    sample_pages: int = 200,
+    composed_pages: int = 2400,
+    epochs: int = 7,
+    seed: int = 0,
 ) -> Labeller:
-    """Fit a labeller on the driver, from at most ``sample_pages`` distinct pages of up to 256 KiB, chosen by hash.
+    """Fit a labeller on at most ``sample_blocks`` labelled blocks, and on ``composed_pages`` made-up layouts.
 
-    No hand labels are needed. Null pages are skipped, and without any page the composed layouts alone are used.
+    The budget is shared equally by ``sample_pages`` distinct pages of any size, chosen by hash. Executors describe
+    each whole page and send the driver its share. No hand labels are needed. Null pages are skipped, and without any
+    page the composed layouts alone are used.
     """
-    candidates = pages.where(F.octet_length("html") <= _SAMPLE_PAGE_BYTES).select(
+
+    @F.udf("features binary, labels array<boolean>, words array<string>", useArrow=True)
+    def excerpt_of(page, page_hash):
+        return excerpt(page, max(sample_blocks // sample_pages, 1), abs(page_hash))
+
+    candidates = pages.dropna(subset="html").select(
         F.make_valid_utf8("html").alias("html"), F.xxhash64("html").alias("hash")
     )
     chosen = candidates.groupBy(F.pmod("hash", F.lit(sample_pages))).agg(F.min("hash").alias("hash"))
-    sample = candidates.join(F.broadcast(chosen), "hash", "left_semi").select("html").distinct()
-    return learn_from_pages(sorted(page.html for page in sample.collect()), composed_pages, epochs, seed)
+    sample = candidates.join(F.broadcast(chosen), "hash", "left_semi").distinct()
+    excerpts = [own for _, own in sorted(sample.select("hash", excerpt_of("html", "hash")).collect())]
+    return learn_from_excerpts(excerpts, composed_pages, epochs, seed)
 
 
 def main_texts(pages: Sequence[str | None], labeller: Labeller) -> list[str]:

@@ -43,9 +43,11 @@ PART_WORDS = {
     "footer": "footer foot contentinfo copyright colophon legal",
     "sidebar": "aside sidebar side complementary widget related recommended popular trending rail teaser tags",
     "notice": "notice cookie cookies consent gdpr alert dialog modal popup overlay disclaimer announcement",
-    "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion",
+    "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion"
+    " anuncio anuncios anzeige publicidad publicidade publicite reklama werbung",
     "form": "form search login signup subscribe newsletter",
-    "comments": "comment comments reply replies respond responses discussion",
+    "comments": "comment comments reply replies respond responses discussion disqus"
+    " comentario comentarios commentaire commentaires commenti kommentar kommentare",
     "sharing": "share sharing social follow",
 }
 
@@ -71,13 +73,20 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 WORD_BUCKETS = 128
 _PATH_BYTES = (2 * len(BLOCK_TAGS) + 2 * len(PART_WORDS) + 7) // 8
-_N_SHAPE_FEATURES = 12
+_N_SHAPE_FEATURES = 19
 N_FEATURES = 8 * _PATH_BYTES + _N_SHAPE_FEATURES + WORD_BUCKETS
 
+# The features that come from the names of parts, which are the last of the tag path.
+PART_FEATURES = slice(8 * _PATH_BYTES - 2 * len(PART_WORDS), 8 * _PATH_BYTES)
+
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with what it inherits from its ancestors. Tags and parts of the page are sets of bits."""
+    """An element, with what it inherits from its ancestors. Tags and parts of the page are sets of bits.
+
+    ``aside`` is the number of the nearest element that is named as another part than the article, if there is any,
+    and ``article_aside`` is what that was at the nearest ``<article>``.
+    """
 
     tag: str = ""
     number: int = 0
@@ -88,6 +97,8 @@ class Element:
     tags: int = 0
     parts: int = 0
     nearest_parts: int = 0
+    aside: int = 0
+    article_aside: int = 0
     in_link: bool = False
     is_unread: bool = False
 
@@ -167,6 +178,7 @@ class _Scanner:
 
         self._n_elements += 1
         self._open_tags[tag] += 1
+        aside = self._n_elements if parts & ~_PART_BITS["article"] else parent.aside
         self._stack.append(
             Element(
                 tag=tag,
@@ -178,6 +190,8 @@ class _Scanner:
                 tags=parent.tags | _TAG_BITS.get(tag, 0),
                 parts=parent.parts | parts,
                 nearest_parts=parts or parent.nearest_parts,
+                aside=aside,
+                article_aside=aside if tag == "article" else parent.article_aside,
                 in_link=parent.in_link or tag == "a",
                 is_unread=is_unread,
             )
@@ -206,11 +220,27 @@ def split_blocks(page: str) -> list[Block]:
     return scanner.blocks
 
 
-def is_marked_as_article(block: Block) -> bool:
-    """Whether the markup itself puts a block in an article and in no other part. A headline may be in its header."""
-    element = block.element
-    allowed = _PART_BITS["article"] | (_PART_BITS["header"] if element.block_tag in HEADINGS else 0)
-    return bool(element.tags & _TAG_BITS["article"]) and not element.parts & ~allowed
+def marked_as_article(blocks: Sequence[Block]) -> list[bool]:
+    """Whether the markup itself puts each block in an article and in no other part. A headline may be in its header.
+
+    The ``<article>`` with the headline is one whatever it is called: ``comments-open`` does not make it a comment.
+    """
+    elements = [block.element for block in blocks]
+    harmless = {0, *(element.article_aside for element in elements if element.block_tag == "h1")}
+
+    def is_marked(element: Element) -> bool:
+        is_headline = element.block_tag in HEADINGS and element.nearest_parts & _PART_BITS["header"]
+        aside = element.article_aside if is_headline else element.aside
+        return bool(element.tags & _TAG_BITS["article"]) and aside in harmless
+
+    return list(map(is_marked, elements))
+
+
+def _levels_from(blocks: Sequence[Block], anchor: int) -> np.ndarray:
+    """How many levels above the block at ``anchor`` its common ancestor with each block lies."""
+    forks, depth = [block.fork_depth for block in blocks], blocks[anchor].element.depth
+    before, after = (np.minimum.accumulate([depth, *side]) for side in (forks[anchor:0:-1], forks[anchor + 1 :]))
+    return depth - np.concatenate([before[:0:-1], after])
 
 
 def describe_blocks(blocks: Sequence[Block]) -> np.ndarray:
@@ -218,14 +248,20 @@ def describe_blocks(blocks: Sequence[Block]) -> np.ndarray:
     features = np.zeros((len(blocks), N_FEATURES), np.float32)
     if not blocks:
         return features
-    container_chars = Counter()
-    for block in blocks:
-        container_chars[block.element.container] += len(block.text) * (1 - block.link_share) + 1
+    container_chars, aside_chars = Counter(), Counter()
+    for text, element, link_share, _ in blocks:
+        container_chars[element.container] += len(text) * (1 - link_share) + 1
+        aside_chars[element.aside] += len(text) * (1 - link_share) + 1
     most_chars, all_chars = max(container_chars.values()), container_chars.total()
-    headline_containers = {block.element.container for block in blocks if block.element.block_tag == "h1"}
+    headlines = {at: block.element for at, block in enumerate(blocks) if block.element.block_tag == "h1"}
+    headline_containers = {element.container for element in headlines.values()}
+    headline_asides = {0, *(element.aside for element in headlines.values())}
+    from_headline = _levels_from(blocks, max(headlines)).tolist() if headlines else [0] * len(blocks)
+    marked = marked_as_article(blocks)
+    any_marked = any(marked)
 
     paths, shapes, previous = [], [], Element()
-    for row, (text, element, link_share, fork_depth) in zip(features, blocks):
+    for row, (text, element, link_share, fork_depth), levels, is_marked in zip(features, blocks, from_headline, marked):
         tags = element.tags << len(BLOCK_TAGS) | _TAG_BITS.get(element.block_tag, 0)
         parts = element.parts << len(PART_WORDS) | element.nearest_parts
         paths.append((tags << 2 * len(PART_WORDS) | parts).to_bytes(_PATH_BYTES))
@@ -246,6 +282,13 @@ def describe_blocks(blocks: Sequence[Block]) -> np.ndarray:
                 min(previous.depth - fork_depth, 4) / 2,
                 min(element.depth - fork_depth, 4) / 2,
                 bool(headline_containers),
+                min(levels, 4) / 2,
+                element.aside != 0,
+                element.aside in headline_asides,
+                element.aside == element.article_aside,
+                aside_chars[element.aside] / all_chars,
+                is_marked,
+                any_marked and not is_marked,
             )
         )
         previous = element

@@ -1,8 +1,8 @@
 """Training pages for the block labeller: a corpus's own words, set in many page layouts with known labels.
 
 Pages that mark their article with an ``<article>`` element label themselves, but they would teach only that element.
-These layouts name their parts by tags, by classes or not at all, so that the labeller must also learn from order,
-links, repetition and wording.
+These layouts name their parts by tags, by classes, misleadingly or not at all, so that the labeller must also learn
+from order, links, repetition and wording. A name in a language that the scanner does not know is the same as none.
 """
 
 import random
@@ -32,7 +32,7 @@ PHRASES = {
 _PART_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
 # How often each kind of piece occurs in an article, relative to the others.
-_BODY_WEIGHTS = {"prose": 12, "short": 2, "heading": 2, "list": 1, "table": 0.4, "aside": 1}
+_BODY_WEIGHTS = {"prose": 12, "short": 2, "heading": 2, "list": 1.5, "table": 0.4, "aside": 1}
 
 # A private-use character flags article text on its way through the scanner, and is then removed.
 _ARTICLE_MARK = "\ue000"
@@ -46,10 +46,12 @@ class PageComposer:
         invented = ["".join(self._random.choices("aeioudlnrstm", k=self._random.randint(2, 9))) for _ in range(2000)]
         self._words = [*(word for word in words if not {"<", "&", _ARTICLE_MARK} & set(word)), *invented]
         self._tagged = self._named = 0.0
+        self._article_shows = False
 
     def compose(self) -> tuple[list[Block], list[bool]]:
         """The blocks of a new page, and which of them are its article."""
         self._tagged, self._named = self._random.choice([(1, 1), (1, 0.5), (1, 0), (0, 1), (0.5, 0.7), (0, 0), (0, 0)])
+        self._article_shows = self._tagged == 1 or self._named == 1 or self._chance(0.2)
         above = self._some_parts(notice=0.3, header=0.6, menu=0.8, advert=0.4, form=0.1)
         below = self._some_parts(advert=0.15, form=0.2, footer=0.9, notice=0.15)
         before = self._some_parts(menu=0.15, advert=0.1, notice=0.05)
@@ -101,7 +103,7 @@ class PageComposer:
             return self._random.choice([f"<form>{inner}</form>", f'<div class="content-sidebar-wrap">{inner}</div>'])
         return f'<div id="content">{inner}</div>' if self._chance(0.1 * self._named) else inner
 
-    def _wrap(self, part: str, inner: str, tag: str | None = None, must_show: bool = False) -> str:
+    def _wrap(self, part: str, inner: str, tag: str | None = None, must_show: bool = False, also: str = "") -> str:
         """The element around a part, which tells what it is as often as the page's style has it."""
         tag = tag or _PART_TAGS.get(part)
         is_tagged = bool(tag) and self._chance(self._tagged)
@@ -112,7 +114,7 @@ class PageComposer:
             name = self._random.choice(["", "", "", "", "", "main-", "post-"]) + PART_WORDS[part].split()[0]
         if self._chance(0.2):
             inner = f'<div class="{"content" * self._chance(0.3 * self._named)}">{inner}</div>'
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f'<{tag} class="{name} {also}">{inner}</{tag}>'
 
     def _some_parts(self, **chances: float) -> str:
         return "".join(self._part(part) for part, probability in chances.items() if self._chance(probability))
@@ -121,7 +123,7 @@ class PageComposer:
         phrase = self._random.choice(PHRASES[part]) if self._chance(0.65) else self._text(1, 5)
         heading, line = self._random.choice(["h2", "h3", "h4", "div"]), self._random.choice(["p", "p", "div", "span"])
         title = f"<{heading}>{phrase}</{heading}>" * self._chance(0.7)
-        longest = 80 if self._named == 1 else 25
+        longest = 80 if self._article_shows else 25
         blurb = "".join(f"<{line}>{self._prose(3, longest)}</{line}>" for _ in range(self._random.choice([1, 1, 1, 3])))
         match part:
             case "menu" | "sharing":
@@ -154,7 +156,7 @@ class PageComposer:
             ["<p>{}</p>", "<p>{}</p>", "{}", f'<div class="{name and "content"}"><p>{{}}</p></div>']
         )
         bylines = ["<div><a>{}</a> says:</div>", "<p><b>{}</b> 2 days ago</p>", "<h4>{}</h4>", "<b>{}</b> wrote: "]
-        byline = self._random.choice(bylines + [""] * 3 * bool(name))
+        byline = self._random.choice(bylines + [""] * 3 * (bool(name) or self._article_shows))
         reply = "<div><a>Reply</a></div>" * self._chance(0.4)
         return "".join(
             f'<{tag} class="{name}">{byline.format(self._text(1, 2))}{body.format(self._prose(4, 90))}{reply}</{tag}>'
@@ -182,7 +184,9 @@ class PageComposer:
                 pieces.append(f"<section>{section}</section>" if self._chance(0.3) else section)
             elif kind == "list":
                 tag = self._random.choice(["ul", "ol"])
-                items = "".join(f"<li>{mark}{self._prose(1, 20)}" for _ in range(self._random.randint(2, 5)))
+                shapes = self._random.choice([["<li>{}"], ["<li>{}", "<li><a>{}</a>"], ["<li><a>{}</a>"]])
+                texts = [mark + self._prose(1, 20) for _ in range(self._random.randint(1, 5))]
+                items = "".join(self._random.choice(shapes).format(text) for text in texts)
                 pieces.append(f"<{tag}>{items}</{tag}>")
             elif kind == "table":
                 rows = (f"<tr><{tag}>{mark}{self._text(1, 3)}<{tag}>{mark}{self._text(1, 6)}" for tag in ("th", "td"))
@@ -202,4 +206,6 @@ class PageComposer:
             body = self._wrap("article", body)
         if self._chance(0.25) and (self._named or self._tagged):
             body += self._part(self._random.choice(["footer", "comments", "sharing"]), must_show=True)
-        return self._wrap("article", headline + body, tag="article")
+        # An article's classes often name another part, to tell of a setting such as open comments or no adverts.
+        misleading = self._random.sample(list(PHRASES), self._random.choice([0, 0, 0, 1, 1, 2]) * self._article_shows)
+        return self._wrap("article", headline + body, "article", self._article_shows, also=" ".join(misleading))
