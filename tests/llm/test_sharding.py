@@ -1,7 +1,7 @@
 """Histogram sort: balance, order, gapless slots, and a single exchange."""
 
 from collections import Counter
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import functions as F
 
@@ -32,6 +32,15 @@ def test_skewed_keys_and_sizes_are_balanced_and_sorted_whatever_the_partitioning
     assert all(abs(5 * total / sum(totals.values()) - 1) <= 0.002 for total in totals.values())
 
 
+def test_without_tolerance_the_splitters_are_those_of_a_plain_sort_and_running_sum(spark):
+    rows = sorted((f"{number * 7919 % 3001:x}", 1 + number * number % 50) for number in range(3000))
+    below = [0, *accumulate(size for _, size in rows)]
+    cuts = [min(range(len(below)), key=lambda at: abs(below[at] - below[-1] * shard // 6)) for shard in range(6)]
+    table = spark.createDataFrame(rows[::-1], "key string, size bigint")
+    sharded = sharding.histogram_sort(table, F.col("key"), F.col("size"), shards=6, tolerance=0)
+    assert [row.key for row in sorted(sharded.collect()) if row.slot == 0] == [rows[cut][0] for cut in cuts]
+
+
 def test_a_text_that_is_a_third_of_the_table_is_spread(spark):
     text = F.when(F.col("id") % 3 == 0, "the same text").otherwise(F.concat(F.lit("text no. "), "id"))
     totals = shard_bytes(

@@ -68,6 +68,13 @@ def test_odd_documents_keep_one_row_for_each_group(spark, configure, broadcast_l
     assert simhash.drop_near_copies(documents.limit(0)).collect() == []
 
 
+def test_of_different_rows_with_one_id_the_first_by_text_stays(spark):
+    rows = [(1, "z", "some other words"), (1, "b", "a few words"), (1, "a", "a few words")]
+    for arrival in (rows, rows[::-1]):
+        documents = spark.createDataFrame(arrival, "doc_id bigint, source string, text string")
+        assert_rows(simhash.drop_near_copies(documents), rows[2:])
+
+
 def test_the_sample_matches_brute_force(spark, samples):
     documents = sorted(spark.read.parquet(f"{samples}/sf0.001/documents.parquet").collect())
     fingerprints = [plain_fingerprint(row.text) for row in documents]

@@ -168,8 +168,8 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = 3, crowded:
 def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep one row for each group of near copies, that with the lowest ``doc_id``, with all its columns.
 
-    Null and blank texts form one group. Of rows that share an id, one stays. Rows without an id cannot be told apart,
-    so they all stay. No rows give no rows.
+    Null and blank texts form one group. Of rows that share an id, the first by text and then by all columns stays.
+    Rows without an id cannot be told apart, so they all stay. No rows give no rows.
     """
     grouped = group_fingerprints(fingerprint(documents, shingle_words), max_distance)
     verdicts = grouped.groupBy("doc_id").agg(
@@ -180,8 +180,10 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     kept = suspects.join(exceptions, "doc_id", "left_anti").unionByName(cleared)
     repeated = exceptions.where(F.col("stays"))
     if not repeated.isEmpty():
-        kept = kept.unionByName(suspects.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.to(documents.schema)
+        rivals = suspects.join(repeated, "doc_id", "left_semi").select("doc_id", F.struct("*").alias("row"))
+        first = F.min_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
+        kept = kept.unionByName(rivals.groupBy("doc_id").agg(first).select("row.*"))
+    return documents.limit(0).unionByName(kept)
 
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
