@@ -1,7 +1,8 @@
 """From raw documents to training tokens: language, quality, near copies, benchmark leaks, then byte-pair encoding.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result is written as
-Parquet to the shared folder and read again, so a lost executor never costs more than part of one stage.
+Parquet to the shared folder and read again, so a lost executor never costs more than part of one stage. Given a
+work folder, a run that stopped goes on after its last finished stage.
 
 Every stage reads whole texts, however long, and gives no rows for no rows. All but the last return their input's
 columns, extra ones included whatever their names. Nulls stay unless a stage says otherwise.
@@ -15,22 +16,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townledger.errors import ConfigurationError
 from townledger.execution import new_run_folder
+from townledger.filesystem import FileSystem, scratch_folder
 from townledger.llm import bpe, decontamination, language, quality, simhash
+from townledger.storage import new_version, read_current, stored_periods
 
 # Each task holds a batch of texts several times outside the Java heap, where Spark's default of 64 MiB adds up.
-# Every stage that uses Python sets this itself, since a stage can be run alone.
-ARROW_BATCH_BYTES = 8 * 1024 * 1024
+# Every stage that uses Python sets this itself, since a stage can be run alone, and ``run`` puts the setting back.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024 * 1024
+
+# The folder of a model that ``language.train`` stored, for a corpus that has no language labels of its own.
+LANGUAGE_MODEL_SETTING = "spark.townledger.languageModel"
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters, or whose language is unclear among those that the corpus labels.
+    """Drop documents that have no letters, or whose language is unclear among those that were learned.
 
-    A null text goes, a null ``lang`` is filled in, and repeated rows stay. A corpus without any label teaches no
-    language, so nothing of it stays.
+    A null text goes, a null ``lang`` is filled in, and repeated rows stay. Languages come from the stored
+    model, if the session names one, and else from the corpus's labels. With neither, the stage stops with that reason.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
-    return language.keep_identified(docs, language.train(docs))
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    stored = spark.conf.get(LANGUAGE_MODEL_SETTING, None)
+    return language.keep_identified(docs, language.load_model(spark, stored) if stored else language.train(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +52,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of documents whose fingerprints are linked.
 
-    Null and blank texts form one group. Of repeated rows one stays, and rows without an id all stay.
+    Null and blank texts form one group. Of rows with one id the first by text stays, and rows without an id all stay.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
@@ -55,7 +63,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null texts and repeated rows without such text stay as they are.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return decontamination.decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
@@ -64,7 +72,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no tokens, repeated rows stay, and extra columns are left behind.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return bpe.encode(docs, vocabulary, decode_again=True).select(
         "doc_id",
@@ -86,20 +94,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``. An empty table gives no rows."""
-    folder = new_run_folder(spark)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+def _run_stages(spark: SparkSession, sf_dir: str, outputs: list[str]) -> DataFrame:
+    """Write each stage to its folder, unless a result has been committed there."""
+    docs, batch_bytes = spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.conf.get(ARROW_BATCH_SETTING)
+    try:
+        for (_, stage), output in zip(STAGES, outputs):
+            if not stored_periods(spark, output):
+                result = stage(spark, docs, sf_dir)
+                with new_version(result, output) as version:
+                    result.write.parquet(version)
+            docs = read_current(spark, output)
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, batch_bytes)
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table in ``sf_dir``. An empty table gives no rows.
+
+    The stages' results are kept in ``work_folder``, where another run on the same input skips the finished ones.
+    Without it, only the last result outlives the run.
+    """
+    if work_folder is None:
+        with scratch_folder(spark) as scratch:
+            passing = [f"{scratch}/{name}" for name, _ in STAGES[:-1]]
+            return _run_stages(spark, sf_dir, [*passing, new_run_folder(spark)])
+
+    files, source = FileSystem(spark, work_folder), FileSystem(spark, sf_dir).qualified(sf_dir)
+    if (earlier := files.read_text(f"{work_folder}/input") or source) != source:
+        raise ConfigurationError(f"{work_folder} holds a run on {earlier}")
+    files.write_text(f"{work_folder}/input", source)
+    return _run_stages(spark, sf_dir, [f"{work_folder}/{name}" for name, _ in STAGES])
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="new folder for the tokens")
+    parser.add_argument("--work-folder", help="keep each stage's result here, and go on from the last finished one")
+    parser.add_argument("--language-model", help="folder of a stored model, for a corpus without language labels")
     arguments = parser.parse_args()
     session = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
-    run(session, arguments.data_dir).write.parquet(arguments.output_dir)
+    if arguments.language_model:
+        session.conf.set(LANGUAGE_MODEL_SETTING, arguments.language_model)
+    run(session, arguments.data_dir, arguments.work_folder).write.parquet(arguments.output_dir)
