@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.comparing import assert_rows
 from tests.llm.corpus import DOCUMENTS, prose
+from townledger.errors import ConfigurationError, UnfitInputError
+from townledger.llm import decontamination, language
 
 # Names that the operators use for their own working columns.
 CLASHING = "row document rejected hash score lang_pred text_hash fingerprint stays content leaks spans ids".split()
@@ -82,3 +84,30 @@ def test_each_stage_takes_nulls_ties_repeats_long_texts_and_clashing_columns(spa
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     write_corpus(spark, tmp_path, {}, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_corpus_without_labels_needs_a_stored_model(spark, tmp_path, configure):
+    rows = [(seed, prose(seed, 80, lang), lang, None, 1) for seed, lang in enumerate(["aa", "bb"] * 5)]
+    labelled = spark.createDataFrame(rows, DOCUMENTS)
+    crawl = labelled.withColumn("lang", F.lit(None).cast("string"))
+    with pytest.raises(UnfitInputError, match="stored model"):
+        corpus_pipeline.keep_identified_languages(spark, crawl, str(tmp_path))
+
+    language.train(labelled, f"{tmp_path}/model")
+    configure(corpus_pipeline.LANGUAGE_MODEL_SETTING, f"{tmp_path}/model")
+    assert_rows(corpus_pipeline.keep_identified_languages(spark, crawl, str(tmp_path)), rows)
+
+
+def test_a_stopped_run_resumes_with_equal_output_and_leaves_the_session_as_it_was(spark, tmp_path, configure):
+    write_corpus(spark, tmp_path, {seed: (prose(seed % 9, 150), "aa") for seed in range(12)}, [(1, prose(3, 40))])
+    configure(corpus_pipeline.ARROW_BATCH_SETTING, "12345678")
+    unbroken, work = corpus_pipeline.run(spark, str(tmp_path)).collect(), f"{tmp_path}/work"
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(decontamination, "decontaminate", lambda *_: 1 / 0)
+        corpus_pipeline.run(spark, str(tmp_path), work)
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == "12345678"
+
+    assert sorted(corpus_pipeline.run(spark, str(tmp_path), work).collect()) == sorted(unbroken) and len(unbroken) == 8
+    assert len(list(tmp_path.glob("work/*/version=*"))) == len(corpus_pipeline.STAGES)
+    with pytest.raises(ConfigurationError, match="holds a run on"):
+        corpus_pipeline.run(spark, f"{tmp_path}/other", work)
