@@ -28,7 +28,7 @@ from townledger.columns import (
 )
 from townledger.income import website
 from townledger.income.rankings import search_key
-from townledger.records.welfare import jaro_winkler
+from townledger.records.similarity import jaro_winkler
 from townledger.sources import feeds
 
 in_batches = settings(max_examples=5, deadline=None, database=None, derandomize=True)
