@@ -152,6 +152,9 @@ def test_unusable_files_and_rejected_features_are_reported_with_the_reason(spark
         feature("none"),
         feature([triangle], note={"nested": [1]}),
         None,
+        feature([[[0, 0], None, [1, 0], [0, 0]]]),
+        feature([[[0, 0], [1], [1, 0], [0, 0]]]),
+        feature([[[0, 0], [1, None], [1, 0], [0, 0]]]),
     ]
     whole = json.dumps({"features": features, "type": "FeatureCollection"}, indent=1).encode()
     broken = [b"", b"<html>", whole[:-1], whole + b"x", whole + b"," + whole, whole.replace(b"7", b"\xff")]
@@ -162,6 +165,7 @@ def test_unusable_files_and_rejected_features_are_reported_with_the_reason(spark
     vertices = boundaries.read_boundary_geojson(spark, write_tables(tmp_path, {"boundary_files": files}), warehouse)
     assert_rows(vertices, [(0, 5, 0, 0, seq, "7", float(x), float(y)) for seq, (x, y, *_) in enumerate(triangle)])
     reasons = ["no_code", "unsupported_geometry", "short_ring", "open_ring", "unreadable_coordinates", None, "no_code"]
+    reasons += ["incomplete_position"] * 3
     assert_rows(
         read_current(spark, f"{warehouse}/reports/rejected_boundaries").drop("cod_ibge"),
         [(0, feature_no, reason) for feature_no, reason in enumerate(reasons) if reason]

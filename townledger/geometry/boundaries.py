@@ -267,6 +267,9 @@ def geojson_features(files: DataFrame, code_property: str = "codarea") -> DataFr
     def is_open(ring: Column) -> Column:
         return F.slice(ring[0], 1, 2) != F.slice(F.element_at(ring, -1), 1, 2)
 
+    def lacks_a_number(position: Column) -> Column:
+        return (F.get(position, 0) + F.get(position, 1)).isNull()
+
     kind, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
     nested = F.when(kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))).otherwise(coordinates)
     rings = F.flatten("polygons")
@@ -275,6 +278,7 @@ def geojson_features(files: DataFrame, code_property: str = "codarea") -> DataFr
         .when(F.col("cod_ibge").isNull(), "no_code")
         .when(kind.isNull() | ~kind.isin("Polygon", "MultiPolygon"), "unsupported_geometry")
         .when(rings.isNull() | F.exists(rings, lambda ring: ring.isNull()), "unreadable_coordinates")
+        .when(F.exists(F.flatten(rings), lacks_a_number), "incomplete_position")
         .when(F.exists(rings, lambda ring: F.size(ring) < 4), "short_ring")
         .when(F.exists(rings, is_open), "open_ring")
     )
