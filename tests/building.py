@@ -5,6 +5,7 @@ import struct
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from townledger.execution import concurrently
 from townledger.income.monthly import Inputs
+from townledger.income.releases import REQUIRED, Catalogue, Draft
 from townledger.schemas import BY_TABLE, REGISTRY_FIELDS
 
 PERIOD = "202512"
@@ -48,6 +51,20 @@ def write_table(path: Path, name: str, rows: Rows) -> None:
     pq.write_table(_arrow(BY_TABLE[name], rows), path)
 
 
+def release_by_hand(warehouse: str, periods: Sequence[str], sources: Sequence[str] = (), **tables: DataFrame) -> None:
+    """Publish these tables as a release. The others are those of the release before it, or else have no rows."""
+    given = next(iter(tables.values()))
+    spark, catalogue = given.sparkSession, Catalogue(given.sparkSession, warehouse)
+    blank = given.select("period", given["period"].alias("value")).limit(0)
+    others = {name: catalogue.read(name) if catalogue.periods else blank for name in REQUIRED - {"dictionary"}}
+
+    draft = Draft.begin(spark, warehouse, periods)
+    draft.pin(sources)
+    draft.write_dictionary("")
+    concurrently(spark, *(partial(draft.write, *table) for table in (others | tables).items()))
+    draft.publish()
+
+
 def download(folder: Path, files: Mapping[str, bytes]) -> None:
     """Put files into a folder, by their relative paths."""
     for name, content in files.items():
@@ -139,3 +156,39 @@ def dbase(widths: Mapping[str, int], records: Sequence[Sequence[str]], deleted:
         for number, record in enumerate(records, 1)
     )
     return header + fields + b"\r" + body.encode("latin-1") + b"\x1a"
+
+
+def workbook(rows: Mapping[int, Sequence] | str) -> bytes:
+    """An XLSX file whose first tab has these rows, or this XML, and lies in the archive behind a second tab.
+
+    Text cells are shared, ``None`` has no cell, and any other value is a number.
+    """
+    shared: list[str] = []
+
+    def cell(place: str, value: object) -> str:
+        if isinstance(value, str):
+            shared.append(f"<si><r><t>{value[:1]}</t></r><r><t>{value[1:]}</t></r><rPh><t>?</t></rPh></si>")
+            return f'<c r="{place}" t="s"><v>{len(shared) - 1}</v></c>'
+        return "" if value is None else f'<c r="{place}"><v>{value}</v></c>'
+
+    def sheet(own: Mapping[int, Sequence] | str) -> str:
+        if not isinstance(own, str):
+            cells = {at: "".join(cell(f"{column}{at}", value) for column, value in zip("ABCD", own[at])) for at in own}
+            own = "".join(f'<row r="{at}">{cells[at]}</row>' for at in own)
+        return f'<worksheet xmlns="urn:sheet"><sheetData>{own}</sheetData></worksheet>'
+
+    def links(**kinds: tuple[str, str]) -> str:
+        listed = (f'<Relationship Id="{key}" Type="urn:/{kind}" Target="{to}"/>' for key, (kind, to) in kinds.items())
+        return f"<Relationships>{''.join(listed)}</Relationships>"
+
+    parts = {"other": ("worksheet", "sheet1.xml"), "first": ("worksheet", "/xl/sheet2.xml")}
+    return zipped(
+        {
+            "_rels/.rels": links(book=("officeDocument", "xl/book.xml")),
+            "xl/_rels/book.xml.rels": links(**parts, texts=("sharedStrings", "texts.xml")),
+            "xl/book.xml": '<sheets xmlns:r="urn:r"><sheet r:id="first"/><sheet r:id="other"/></sheets>',
+            "xl/sheet1.xml": sheet({5: ("ignored", 999, 999)}),
+            "xl/sheet2.xml": sheet(rows),
+            "xl/texts.xml": f"<sst>{''.join(shared)}</sst>".encode(),
+        }
+    )

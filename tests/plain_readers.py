@@ -74,7 +74,7 @@ def job_rows(deliveries: list[dict]) -> Iterator[tuple[dict, int, dict]]:
 
 def registry_rows(deliveries: list[dict]) -> Iterator[tuple]:
     for delivery in complete(deliveries, "registry"):
-        header, *rest = lines(delivery["content"], quoting=csv.QUOTE_NONE)
+        header, *rest = lines(delivery["content"])
         if not set(header) >= set(REGISTRY_FIELDS.values()) or any(len(row) not in (0, len(header)) for row in rest):
             continue
         rows, rejected = [], False

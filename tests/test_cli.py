@@ -5,16 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import dbase, download, job, write_table, write_tables, zipped
+from tests.building import dbase, download, job, workbook, write_table, write_tables, zipped
 from tests.comparing import assert_rows
 from tests.four_towns import TABLES
 from townledger import schemas
 from townledger.cli import main, read_headed_csv, read_places_json
 from townledger.errors import UnfitInputError
+from townledger.income.releases import Catalogue
 from townledger.queries import QUERIES
 from townledger.records.places import flatten_places
 from townledger.sources.feeds import JOB_HEADERS
-from townledger.storage import read_current
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -50,11 +50,11 @@ def test_from_downloads_to_a_published_month_and_its_answers(spark, tmp_path, ca
     lists = [f"--places={tmp_path}/places.json", f"--place-aliases={tmp_path}/aliases.csv"]
     lists += [f"--control-totals={tmp_path}/control.csv"]
     assert main(["run", "--period=202512", "--ingested", f"--warehouse={tmp_path}/out", *lists]) == 0
-    panel = read_current(spark, f"{tmp_path}/out/gold/panel")
+    panel = Catalogue(spark, f"{tmp_path}/out").read("panel")
     assert_rows(
         panel.select("nome", "massa_total", "massa_per_capita", "tam_medio_familia"), [("São Alfa", 4000, 50.0, 2.5)]
     )
-    assert read_current(spark, f"{tmp_path}/out/gold/validation").first().status == "ok"
+    assert Catalogue(spark, f"{tmp_path}/out").read("report").first().status == "ok"
     assert main(["query", "dominant_line", f"--warehouse={tmp_path}/out"]) == 0
     assert "|202512|1100011 |salario_privado|2400.00|previdencia|1400.00|" in capsys.readouterr().out
 
@@ -66,8 +66,26 @@ def test_a_yearly_file_fetched_twice_counts_once_and_the_lists_are_optional(spar
     assert "benefits: 1 unusable (unreadable_archive)" in caplog.text
     inputs = ["--ingested", f"--warehouse={tmp_path}/out", f"--places={tmp_path}/places.json"]
     assert main(["run", "--period=202512", *inputs]) == 0
-    assert_rows(read_current(spark, f"{tmp_path}/out/gold/panel").select("salario_privado_n", "pop_total"), [(1, 80)])
-    assert read_current(spark, f"{tmp_path}/out/gold/validation").first().status == "no_control"
+    assert_rows(Catalogue(spark, f"{tmp_path}/out").read("panel").select("salario_privado_n", "pop_total"), [(1, 80)])
+    assert Catalogue(spark, f"{tmp_path}/out").read("report").first().status == "no_control"
+
+
+def test_a_site_is_kept_current_from_landed_files_alone(spark, tmp_path, capsys):
+    official = {"inbox/places/202510/list.json": DOWNLOADS["places.json"]}
+    download(tmp_path, {**DOWNLOADS, **official, "inbox/control/202512/c.xlsx": workbook({5: ("41", 1, 1000)})})
+    warehouse = f"--warehouse={tmp_path}/out"
+
+    def ingest_and_refresh() -> str:
+        assert main(["ingest", f"--inbox={tmp_path}/inbox", warehouse]) == main(["refresh", warehouse]) == 0
+        return Catalogue(spark, f"{tmp_path}/out").read("report").first().status
+
+    assert ingest_and_refresh() == "ok"
+    download(tmp_path, {"inbox/benefits/202512/more.zip": DOWNLOADS["inbox/benefits/202512/b.zip"]})
+    assert ingest_and_refresh() == "warn"
+    assert main(["releases", "--changes=202512", warehouse]) == 0
+    assert "|previdencia|1       |1000.00     |2      |2000.00    |1000.00" in capsys.readouterr().out
+    assert main(["expire", "--days=0", warehouse]) == main(["releases", warehouse]) == 0
+    assert capsys.readouterr().out.count("|202512|") == 1
 
 
 def test_a_misplaced_download_is_not_ignored(tmp_path, capsys):

@@ -6,12 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import arc, frame, instalment, job, lookup, place, residents, shape, write_tables
+from tests.building import arc, frame, instalment, job, lookup, place, release_by_hand, residents, shape, write_tables
 from tests.comparing import assert_rows
 from townledger.domain import LINES
 from townledger.geometry import maps
 from townledger.income import findings, panel, rankings
-from townledger.storage import new_version, read_current
+from townledger.storage import read_current
 
 PRIVATE, PUBLIC, PENSION, WELFARE = (line.key for line in LINES)
 
@@ -37,8 +37,7 @@ def publish(spark, warehouse, tmp_path):
             .withColumns({line.base_count: F.col(line.count) for line in LINES})
             .withColumns({line.base_amount: F.col(line.amount) for line in LINES})
         )
-        with new_version(rows, f"{warehouse}/gold/panel") as folder:
-            rows.write.partitionBy("period").parquet(folder)
+        release_by_hand(warehouse, sorted({period for period, *_ in towns}), panel=rows)
         return spark, write_tables(tmp_path / "raw", raw_tables), warehouse
 
     return publish_towns

@@ -145,6 +145,12 @@ def test_one_bad_line_rejects_a_registry_extract(spark):
     )
 
 
+def test_registry_headers_and_fields_may_be_quoted(spark):
+    header = ",".join(f'"{name}"' for name in ("note, if any", *REGISTRY_FIELDS.values()))
+    records = read(spark, "registry", [f'{header}\r\n"a, b","1,""x""","10",25,"","2.5"\r\n'.encode()])
+    assert_rows(accepted(records).select(*REGISTRY_FIELDS.values()), [('1,"x"', "10", "25", None, "2.5")])
+
+
 def test_dbase_fields_are_found_by_name_and_a_short_table_is_reported(spark):
     widths = {"POP": 10, "obs": 3, "Idade": 3, "sexo": 1, "ano": 4, "COD_MUN": 8}
     people = [["12", "é\n", "007", "1", "2025", "1100011"], ["1"] * 6, ["1234567890", "", "-1", "", "?", ""]]

@@ -9,13 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import inputs_of, lookup, table, write_tables
+from tests.building import inputs_of, lookup, release_by_hand, table, write_tables
 from tests.comparing import assert_rows
 from tests.four_towns import ALFA, BETA, DELTA, GAMA, TABLES
 from townledger.errors import UnfitInputError
-from townledger.income import findings, monthly, rankings, website
+from townledger.income import findings, monthly, publication, rankings, website
 from townledger.income.panel import long_panel
-from townledger.storage import new_version, read_current
+from townledger.income.releases import Catalogue
+from townledger.storage import read_current
 
 NO_RAW_TABLES = "/nowhere"
 
@@ -28,12 +29,17 @@ def published(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def panel(spark, published):
-    return read_current(spark, f"{published}/gold/panel")
+def catalogue(spark, published) -> Catalogue:
+    return Catalogue(spark, published)
 
 
-def lines_of(warehouse: str, stored: str) -> list[str]:
-    [part] = Path(warehouse, stored).glob("*/period=202512/part-*")
+@pytest.fixture(scope="module")
+def panel(catalogue):
+    return catalogue.read("panel")
+
+
+def lines_of(folder: str | Path) -> list[str]:
+    [part] = Path(folder).glob("**/part-*")
     return part.read_text(encoding="utf-8").splitlines()
 
 
@@ -64,13 +70,11 @@ def test_a_place_without_data_stays_with_nothing_made_up(panel):
     )
 
 
-def test_money_is_conserved_and_agrees_with_the_official_total(spark, published):
-    ledger, report = (
-        read_current(spark, f"{published}/{name}") for name in ("silver/inss_nao_alocado", "gold/validation")
-    )
+def test_money_is_conserved_and_agrees_with_the_official_total(catalogue):
+    ledger, report = map(catalogue.read, ("silver/inss_nao_alocado", "report"))
     assert_rows(ledger, [("benefits", "202512", 5, Decimal("3447.40"), 2, Decimal(110), 40.0)])
     assert_rows(report, [("202512", 4, 4, 4, 3, 1, Decimal("103080.01"), 1, 2, 3, 1, 3, 0, 0.0, "ok")])
-    assert lines_of(published, "gold/validation_text")[:5] == [
+    assert lines_of(catalogue.folder("report_text", "202512"))[:5] == [
         "Benefits agree with the official total.",
         "In the records: 5 benefits, R$ 3447.40",
         "Unallocated: 2 benefits (40.00%), R$ 110.00",
@@ -92,10 +96,9 @@ def test_each_source_reports_what_it_left_out(spark, published):
 def test_the_tie_out_explains_every_cent_and_notices_a_changed_panel(spark, published, panel, warehouse):
     shutil.copytree(published, warehouse)
     tampered = panel.withColumn("previdencia_massa", F.least("previdencia_massa", F.lit(2000)))
-    with new_version(tampered, f"{warehouse}/gold/panel") as folder:
-        tampered.write.partitionBy("period").parquet(folder)
+    release_by_hand(warehouse, ["202512"], monthly.RELEASE_SOURCES, panel=tampered)
 
-    traced = monthly.tie_out(table(spark, "control_totals", TABLES["control_totals"]), warehouse)
+    traced = publication.tie_out(Catalogue(spark, warehouse), table(spark, "control_totals", TABLES["control_totals"]))
     layers = ("total", "unallocated", "excluded", "filled", "panel", "published", "unexplained")
     assert_rows(
         traced.select("feed", *(F.col(f"{layer}_amount").cast("double") for layer in layers), "official_n"),
@@ -105,27 +108,28 @@ def test_the_tie_out_explains_every_cent_and_notices_a_changed_panel(spark, publ
             ("instalments", 1250.0, 0.0, 650.0, 0.0, 600.0, 600.0, 0.0, None),
         ],
     )
-    warnings = [line for line in lines_of(warehouse, "reports/tie_out") if "WARNING" in line]
+    warnings = [line for line in lines_of(f"{warehouse}/reports/tie_out") if "WARNING" in line]
     assert warnings == ["WARNING: R$ 400.00 is unexplained."]
 
 
-def test_the_csv_holds_the_same_values_and_the_dictionary_explains_them(spark, published, panel):
-    assert_rows(read_current(spark, f"{published}/gold/panel_csv", format="csv", header=True), panel.collect())
-    rows = {row["cod_ibge"]: row for row in csv.DictReader(lines_of(published, "gold/panel_csv"))}
+def test_the_csv_holds_the_same_values_and_the_dictionary_explains_them(catalogue, panel):
+    assert_rows(catalogue.read("panel_csv"), panel.collect())
+    rows = {row["cod_ibge"]: row for row in csv.DictReader(lines_of(catalogue.folder("panel_csv", "202512")))}
     assert (rows[BETA]["nome"], rows[BETA]["massa_total"], rows[DELTA]["pop_total"]) == ("São Beta", "2000.00", "")
-    dictionary = Path(published, "gold/dictionary.md").read_text(encoding="utf-8")
+    dictionary = Path(catalogue.folder("dictionary", "202512"), "dictionary.md").read_text(encoding="utf-8")
     assert all(f"| `{column}` |" in dictionary for column in panel.columns)
 
 
-def test_the_index_is_sorted_by_name(published):
-    entries = list(map(json.loads, lines_of(published, "site/index")))
+def test_the_index_is_sorted_by_name(catalogue):
+    entries = list(map(json.loads, lines_of(catalogue.folder("index", "202512"))))
     assert [(entry["seq"], entry["nome"]) for entry in entries] == list(
         enumerate(["Alfa", "Delta", "Gama", "São Beta"], 1)
     )
 
 
-def test_an_absent_line_is_suppressed_and_not_zero(published):
-    documents = {document["cod_ibge"]: document for document in map(json.loads, lines_of(published, "site/documents"))}
+def test_an_absent_line_is_suppressed_and_not_zero(catalogue):
+    lines = lines_of(catalogue.folder("documents", "202512"))
+    documents = {document["cod_ibge"]: document for document in map(json.loads, lines)}
     assert documents[BETA]["supressoes"] == ["salario_privado", "bolsa_familia"]
     assert list(documents[BETA]["linhas"]) == ["salario_publico", "previdencia"]
     assert documents[DELTA]["linhas"] == {}
@@ -147,16 +151,15 @@ def test_a_statement(spark, published):
 
 
 def test_headlines_refuse_documents_without_the_municipal_payroll(spark, published, warehouse):
-    headlines = website.site_headlines(spark, NO_RAW_TABLES, published)
+    headlines = publication.site_headlines(spark, NO_RAW_TABLES, published)
     assert_rows(headlines, [("202512", 3, 1, 1, 2, 2, "salario_publico", 200 / 3)])
 
     shutil.copytree(published, warehouse)
     without_it = F.col("linhas").withField("salario_publico.massa_municipal", F.lit(None).cast("bigint"))
-    outdated = read_current(spark, f"{warehouse}/site/documents", format="json").withColumn("linhas", without_it)
-    with new_version(outdated, f"{warehouse}/site/documents") as folder:
-        outdated.write.partitionBy("period").json(folder)
+    outdated = Catalogue(spark, warehouse).read("documents").withColumn("linhas", without_it)
+    release_by_hand(warehouse, ["202512"], documents=outdated)
     with pytest.raises(UnfitInputError, match="massa_municipal"):
-        website.site_headlines(spark, NO_RAW_TABLES, warehouse)
+        publication.site_headlines(spark, NO_RAW_TABLES, warehouse)
 
 
 def test_composition_features(spark, published):
@@ -178,7 +181,8 @@ def test_places_without_a_line_count_nationally_but_not_among_peers(spark, publi
 
 
 def test_whole_answers_need_only_the_site_and_the_questions(spark, published, warehouse):
-    shutil.copytree(f"{published}/site", f"{warehouse}/site")
+    for name in ("_commits", "index", "documents"):
+        shutil.copytree(f"{published}/releases/{name}", f"{warehouse}/releases/{name}")
     questions = [lookup(1, ALFA), lookup(2, GAMA, scope="estado", porte="ate_5k"), lookup(3, None), lookup(4, ALFA)]
     alfa = (True, "Alfa", 10_000, 2400, 0.24, 2, (0.24 + 0.4687) / 2, 0.0, [BETA, ALFA], 2, "salario_publico", 2)
     assert_rows(

@@ -1,6 +1,7 @@
 """A built mesh decodes back to the rings it came from, with every shared border stored once."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,10 @@ def test_sample_rings_come_back_on_their_grid(spark, samples):
 def test_the_published_sample_mesh_is_whole(spark, data_dir, warehouse):
     arcs = build_boundary_mesh(spark, data_dir, warehouse)
     shapes = read_current(spark, f"{warehouse}/boundaries/mesh_shapes", format="json")
+    [published] = Path(warehouse).glob("boundaries/topojson/*/meshes")
+    documents = read_topojson(spark, str(published))
+    assert_rows(documents.shapes, shapes.collect())
+    assert_rows(documents.arcs, arcs.select(documents.arcs.columns).collect())
     assert undecodable_shapes(shapes, arcs).isEmpty()
     assert shapes.count() == representative_points(spark, data_dir).count()
     assert all(

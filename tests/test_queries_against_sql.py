@@ -12,16 +12,16 @@ from tests.awkward import awkward_tables
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
 from townledger import statements
-from townledger.income import monthly, website
+from townledger.income import monthly
 from townledger.queries import QUERIES
 
 STATED_IN_SQL = [name for name in QUERIES if name in statements.DEFINITIONS]
 
-ABOUT_THE_PANEL = {"publication_tie_out"} | {
+ABOUT_THE_PANEL = {
     name
     for name, query in QUERIES.items()
-    if query.__module__.endswith(("panel", "findings", "rankings", "website", "maps"))
-    and name not in ("assemble_panel", "publish_place_index")
+    if query.__module__.endswith(("panel", "findings", "rankings", "website", "publication", "maps"))
+    and name not in ("assemble_panel", "publish_place_index", "publish_period_releases")
 }
 
 
@@ -43,9 +43,7 @@ def comparisons(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[tup
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        publishing = pool.submit(
-            lambda: website.write_site(monthly.gold_income_panel(spark, data_dir, published), published)
-        )
+        publishing = pool.submit(monthly.gold_income_panel, spark, data_dir, published)
         yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -1,16 +1,31 @@
 """Stopping, restarting and rerunning: what is redone, what is left alone, and what is never published."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.building import benefit, control_row, inputs_of, job, registry_row, residents, write_tables
+from tests.building import (
+    arc,
+    benefit,
+    control_row,
+    inputs_of,
+    instalment,
+    job,
+    registry_row,
+    residents,
+    shape,
+    write_tables,
+)
 from tests.comparing import assert_rows
-from tests.four_towns import TABLES, in_months
+from tests.four_towns import ALFA, TABLES, in_months
 from townledger.errors import ConfigurationError, MissingTableError, UnfitInputError
+from townledger.execution import concurrently
+from townledger.geometry import maps
 from townledger.income import monthly
-from townledger.records import payroll, pensions, places
-from townledger.storage import read_current
+from townledger.income.releases import Catalogue, Draft
+from townledger.records import payroll, pensions, places, reconciliation, welfare
+from townledger.storage import periods_of, read_current
 
 
 def data_files(warehouse: str, pattern: str = "**") -> set[Path]:
@@ -34,7 +49,7 @@ def test_a_failed_run_is_not_published_and_resumes_where_it_failed(spark, wareho
 
     assert monthly.run_month(inputs, warehouse, "202512")
     assert data_files(warehouse, "silver/**") == silver
-    assert read_current(spark, f"{warehouse}/gold/panel").count() == 4
+    assert Catalogue(spark, warehouse).read("panel").count() == 4
     everything = data_files(warehouse)
     assert monthly.run_month(inputs, warehouse, "202512")
     assert data_files(warehouse) == everything
@@ -60,14 +75,14 @@ def test_sources_can_arrive_apart_and_a_refresh_reopens_the_period(spark, wareho
     monthly.refresh_sources(inputs, warehouse, "202603", year="2025", skip_jobs=True)
     assert monthly.finished_stages(spark, warehouse, "202603") == ()
     with pytest.raises(MissingTableError, match="silver/rais"):
-        monthly.write_panel(spark, warehouse, ["202603"])
+        Draft.begin(spark, warehouse, ["202603"]).pin(monthly.RELEASE_SOURCES)
 
     benefits = data_files(warehouse, "silver/inss/**")
     monthly.refresh_sources(inputs, warehouse, "202603", year="2025", sources=["jobs"])
     assert monthly.run_month(inputs, warehouse, "202603", year="2025", until="panel")
     assert monthly.finished_stages(spark, warehouse, "202603") == ("silver", "panel")
     assert data_files(warehouse, "silver/inss/**") == benefits
-    panel = read_current(spark, f"{warehouse}/gold/panel")
+    panel = Draft.resume(Catalogue(spark, warehouse), "202603").read("panel")
     assert_rows(panel.groupBy("period").sum("salario_privado_n", "pop_total"), [("202603", 4, 109_000)])
 
     monthly.refresh_sources(inputs, warehouse, "202603", year="2025", sources=["registry"])
@@ -122,6 +137,67 @@ def test_each_source_job_stops_before_writing_what_is_unfit(spark, warehouse, tm
     assert not Path(warehouse).exists()
 
 
+def test_a_rerun_in_which_nothing_links_empties_its_period(spark, warehouse, tmp_path):
+    outlines = {"boundary_arcs": [arc(0, (0, 0), (0, 1), (1, 0), (0, 0))], "boundary_shapes": [shape(ALFA, "[[0]]")]}
+    first = in_months("202412", "202512") | outlines
+    first["job_records"] = [job("110001", "2062", "2000", year=year) for year in ("2024", "2025")]
+    first["population"] = [residents(ALFA, 30, 9, year) for year in ("2024", "2025")]
+    second = first | {
+        "benefits": [benefit("26009-Ro-Nowhere")],
+        "instalments": [instalment("0009", "NOWHERE", "A")],
+        "household_registry": [registry_row("999999", "1", "1", "1", "1")],
+        "job_records": [job("999999", "2062", "2000")],
+        "population": [residents(ALFA, 30, 9, "2024"), residents("9999999", 30, 9)],
+    }
+    jobs = [places.population_by_place, pensions.benefits_by_type, welfare.welfare_two_bases, places.household_profile]
+    jobs += [payroll.payroll_by_sector, maps.dominant_line_map, maps.state_map_layer]
+
+    for name, tables, years in (("first", first, ["2024", "2025"]), ("second", second, ["2024"])):
+        folder = write_tables(tmp_path / name, tables)
+        for rows in concurrently(spark, *(partial(query, spark, folder, warehouse) for query in jobs)):
+            assert [period[:4] for period in periods_of(rows, rows.columns[0])] == years
+    ledgers = {"silver/inss_nao_alocado": 100, "reports/welfare_totals": 600, "yearly/job_exclusions": 2000}
+    for table, amount in ledgers.items():
+        ledger = read_current(spark, f"{warehouse}/{table}", ["2025" if "yearly" in table else "202512"])
+        assert_rows(ledger.select("total_amount", "unallocated_amount"), [(amount, amount)])
+
+
+def test_each_condition_of_the_gate_fails_in_turn_for_the_query_and_for_the_run(spark, tmp_path):
+    expected = {
+        "202501": [],
+        "202502": ["nothing usable in the benefits extract"],
+        "202503": ["nothing usable in the welfare extract"],
+        "202504": ["nothing usable in the registry extract"],
+        "202405": ["nothing usable in the jobs extract"],
+        "202306": ["nothing usable in the population extract"],
+        "202507": ["1 unreadable benefit amounts"],
+    }
+    tables = {
+        "places": TABLES["places"],
+        "benefits": [benefit("x", period=period) for period in expected if period != "202502"],
+        "instalments": [instalment("1", "X", "A", "?", period) for period in expected if period != "202503"],
+        "household_registry": [registry_row(*"11111", period=period) for period in expected if period != "202504"],
+        "job_records": [job("0", "2062", None, year=year) for year in ("2023", "2025")],
+        "population": [residents(ALFA, 1, 1), residents(ALFA, 1, 1, "2024"), residents("unknown", 1, 1, "2023")],
+    }
+    tables["benefits"].append(benefit("x", "?", "202507"))
+    assert_rows(
+        reconciliation.ingest_gate(spark, write_tables(tmp_path, tables)),
+        [
+            ("202501", 1, 100, 0, 1, 1, 1, 1, 1, True),
+            ("202502", 0, 0, 0, 1, 1, 1, 1, 1, False),
+            ("202503", 1, 100, 0, 0, 0, 1, 1, 1, False),
+            ("202504", 1, 100, 0, 1, 1, 1, 1, 0, False),
+            ("202405", 1, 100, 0, 1, 1, 0, 1, 1, False),
+            ("202306", 1, 100, 0, 1, 1, 1, 0, 1, False),
+            ("202507", 2, 100, 1, 1, 1, 1, 1, 1, False),
+        ],
+    )
+    tallies = monthly.tally_sources(inputs_of(spark, tables), list(expected), None, [*monthly.SOURCES, "population"])
+    counts = monthly.gate_counts(tallies, list(expected))
+    assert {period: reconciliation.gate_failures(own) for period, own in counts.items()} == expected
+
+
 def test_parameters_are_checked(spark, warehouse):
     inputs = inputs_of(spark, {})
     with pytest.raises(ConfigurationError, match="YYYYMM"):

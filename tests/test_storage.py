@@ -1,5 +1,7 @@
 """Stored tables and the shared folder."""
 
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,10 +9,18 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_rows
-from townledger.errors import ConfigurationError, MissingTableError
-from townledger.execution import shared_folder
+from townledger.errors import ConfigurationError, ConflictError, MissingTableError
+from townledger.execution import concurrently, shared_folder
 from townledger.filesystem import FileSystem
-from townledger.storage import new_version, read_current, stored_periods
+from townledger.storage import (
+    CommitLog,
+    expire_versions,
+    latest_commit,
+    new_version,
+    read_current,
+    stored_periods,
+    timestamp,
+)
 
 SCHEMA = "period string, code string"
 
@@ -59,7 +69,7 @@ def test_a_failed_write_leaves_the_period_as_it_was(spark, warehouse):
     assert_rows(read_current(spark, warehouse), [("202512", "01")])
 
 
-@pytest.mark.parametrize("step", ["write_text", "move"])
+@pytest.mark.parametrize("step", ["write_text", "write_once"])
 def test_a_crash_during_the_commit_leaves_every_old_period_readable(spark, warehouse, monkeypatch, step):
     old, new = [("202511", "old"), ("202512", "old")], [("202511", "new"), ("202512", "new")]
     store(frame(spark, SCHEMA, old), warehouse)
@@ -71,6 +81,75 @@ def test_a_crash_during_the_commit_leaves_every_old_period_readable(spark, wareh
     assert_rows(read_current(spark, warehouse), new)
 
 
+def test_a_partitioned_write_must_name_its_periods(spark, warehouse):
+    with pytest.raises(ConfigurationError, match="must name the periods"):
+        store(frame(spark, SCHEMA, [("202512", "01")]), warehouse, periods=None)
+    assert stored_periods(spark, warehouse) == []
+
+
+def test_racing_writers_lose_no_commit(spark, warehouse):
+    def add_five(writer: int) -> None:
+        for turn in range(5):
+            CommitLog(spark, warehouse).append(lambda latest: {"seen": [*latest.get("seen", []), 5 * writer + turn]})
+
+    concurrently(spark, *(partial(add_five, writer) for writer in range(6)))
+    assert sorted(CommitLog(spark, warehouse).latest()["seen"]) == list(range(30))
+    assert len(list(Path(warehouse, "_commits").iterdir())) == 30
+
+
+def test_a_writer_that_loses_its_number_commits_on_top_of_the_winner(spark, warehouse, monkeypatch):
+    def let_another_go_first(files, path, text):
+        monkeypatch.undo()
+        store(frame(spark, SCHEMA, [("202511", "fast")]), warehouse)
+        return files.write_once(path, text)
+
+    monkeypatch.setattr(FileSystem, "write_once", let_another_go_first)
+    store(frame(spark, SCHEMA, [("202512", "slow")]), warehouse)
+    assert_rows(read_current(spark, warehouse), [("202511", "fast"), ("202512", "slow")])
+
+
+def test_rows_derived_from_a_period_that_has_since_changed_are_refused(spark, warehouse):
+    store(frame(spark, SCHEMA, [("202512", "old")]), warehouse)
+    seen, derived = latest_commit(spark, warehouse), read_current(spark, warehouse)
+    store(frame(spark, SCHEMA, [("202512", "new")]), warehouse)
+    with pytest.raises(ConflictError, match="202512"), new_version(derived, warehouse, ["202512"], seen) as folder:
+        derived.write.partitionBy("period").parquet(folder)
+    assert_rows(read_current(spark, warehouse), [("202512", "new")])
+
+
+def test_expiry_spares_what_is_current_pinned_or_was_current_since_the_horizon(spark, warehouse):
+    moments, folders = [], []
+    for rows in ([("202511", "a"), ("202512", "a")], [("202512", "b")], [("202512", "c")]):
+        store(frame(spark, SCHEMA, rows), warehouse)
+        moments.append(timestamp())
+        folders.append(latest_commit(spark, warehouse)["folders"]["202512"])
+    first, whole_second = f"{warehouse}/{folders[0]}", f"{warehouse}/{folders[1].partition('/')[0]}"
+
+    assert expire_versions(spark, warehouse, moments[0]) == []
+    assert expire_versions(spark, warehouse, moments[1]) == [first]
+    assert expire_versions(spark, warehouse, moments[2], pinned=folders[:1]) == [whole_second]
+    assert all(map(FileSystem(spark, warehouse).discard, expire_versions(spark, warehouse, moments[2])))
+    assert not Path(first).exists() and not Path(whole_second).exists()
+    assert_rows(read_current(spark, warehouse), [("202511", "a"), ("202512", "c")])
+
+
+def test_a_write_that_expiry_took_for_abandoned_can_never_be_listed(spark, warehouse):
+    rows = frame(spark, SCHEMA, [("202512", "slow")])
+    with pytest.raises(ConflictError, match="expired"), new_version(rows, warehouse, ["202512"]) as folder:
+        rows.write.partitionBy("period").parquet(folder)
+        assert expire_versions(spark, warehouse, timestamp()) == [folder]
+    assert stored_periods(spark, warehouse) == []
+
+
+def test_only_folders_of_this_run_are_ever_removed(spark, tmp_path):
+    files = FileSystem(spark, str(tmp_path))
+    own, foreign = Path(files.claim(f"{tmp_path}/version=1")), tmp_path / "version=0" / "period=202512"
+    own.mkdir()
+    foreign.mkdir(parents=True)
+    assert not any(files.discard(str(path)) for path in (foreign, foreign.parent, tmp_path, own / ".."))
+    assert files.discard(str(own)) and not own.exists() and foreign.exists()
+
+
 def session_like(master: str, settings: dict):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

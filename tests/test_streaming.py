@@ -3,8 +3,10 @@
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.building import benefit, delivery, instalment, job, place, table, write_table, zipped
 from tests.comparing import assert_rows
@@ -12,7 +14,7 @@ from tests.four_towns import ALFA, BETA, GAMA, TABLES
 from townledger.filesystem import FileSystem
 from townledger.records.places import flatten_places
 from townledger.storage import read_current
-from townledger.streaming import totals
+from townledger.streaming import families, totals
 
 
 class Feed:
@@ -32,20 +34,21 @@ class Feed:
             self._crash_after_storing()
         self.start().awaitTermination()
         self.periods_written = {
-            path.name.partition("=")[2] for path in set(self.state.glob("*/version=*/*=*")) - before
+            path.name.partition("=")[2][:6] for path in set(self.state.glob("*/version=*/*=*")) - before
         }
         return read_current(self.spark, f"{self.state}/totals")
 
     def _crash_after_storing(self) -> None:
-        commit = FileSystem.move
+        commit = FileSystem.write_once
 
-        def commit_and_crash(files, source, target):
-            commit(files, source, target)
-            if "/totals/" in target:
+        def commit_and_crash(files, path, text):
+            is_written = commit(files, path, text)
+            if "/totals/" in path:
                 raise OSError("power cut")
+            return is_written
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(FileSystem, "move", commit_and_crash)
+            patch.setattr(FileSystem, "write_once", commit_and_crash)
             self.start().awaitTermination()
 
 
@@ -117,3 +120,37 @@ def test_arrears_restate_their_month_and_no_other(spark, tmp_path):
     assert_rows(restated.drop("uf", "siafi"), [("202510", 2, 1, 3000, 2400, "202512"), december])
     assert feed.periods_written == {"202510"}
     assert_rows(read_current(spark, f"{feed.state}/quarantine").select("nis"), [("C",)])
+
+
+def test_ten_late_instalments_do_not_rewrite_the_families_of_their_months(spark, tmp_path):
+    feed, months = Feed(spark, tmp_path, "instalments", totals.stream_welfare_restatement), ["202510", "202511"]
+    feed.deliver([instalment("0001", "ALFA", str(nis), "1,00", month) for month in months for nis in range(5000)])
+    before = set(feed.state.glob("families/*/*/part-*"))
+
+    late = [instalment("0001", "ALFA", str(nis), "1,00", due=month) for month in months for nis in range(4998, 5003)]
+    restated = feed.deliver(late, crash_first=True)
+    assert_rows(restated.drop("uf", "siafi"), [(month, 5003, 3, 5005, 5, "202512") for month in months])
+    assert sum(pq.read_metadata(file).num_rows for file in set(feed.state.glob("families/*/*/part-*")) - before) == 6
+
+
+def test_segments_are_merged_as_they_double_and_each_change_is_seen_once(spark, warehouse):
+    seen, n_segments = {}, []
+    for batch_id, (first, last) in enumerate([(0, 200), (190, 220), (215, 226), (100, 104), (150, 400)]):
+        fields = [F.lit(value).alias(name) for name, value in zip(families.GROUP, ("202510", "RO", "0001"))]
+        is_late = ((F.col("id") + batch_id) % 3 > 0).alias("is_late")
+        state = families.SeenFamilies(spark, warehouse)
+        payments = spark.range(first, last).select(*fields, F.col("id").cast("string").alias("nis"), is_late)
+        changes = state.changes(payments)
+        state.add(changes, batch_id)
+
+        now = {nis: seen.get(nis, True) and (nis + batch_id) % 3 > 0 for nis in range(first, last)}
+        expected = [(str(nis), late, seen.get(nis)) for nis, late in now.items() if late != seen.get(nis)]
+        assert_rows(changes.select("nis", "all_late", "was_late"), expected)
+        seen |= now
+        n_segments.append(read_current(spark, warehouse).select("segment").distinct().count())
+
+    # The fourth batch tells nothing new, and the fifth is large enough to absorb all segments.
+    assert n_segments == [1, 2, 3, 3, 1]
+    assert_rows(read_current(spark, warehouse).select(F.col("nis").cast("int"), "all_late"), seen.items())
+    looked_up = families.SeenFamilies(spark, warehouse).in_buckets(["202510"], [3, 4])
+    assert "PushedFilters: [In(bucket, [3,4])]" in looked_up._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,13 @@ from pyspark.sql.types import StructType
 from townledger import schemas
 from townledger.errors import ConfigurationError, TownLedgerError, UnfitInputError
 from townledger.geometry.mesh import convert_geojson
-from townledger.income import monthly
+from townledger.income import monthly, releases
+from townledger.income.publication import release_changes
+from townledger.income.refresh import refresh_site
 from townledger.queries import QUERIES
 from townledger.records.places import flatten_places
-from townledger.sources.feeds import READERS
-from townledger.sources.ingest import ingest_downloads, ingested_tables
+from townledger.sources.ingest import FEEDS, ingest_downloads, ingested_tables
+from townledger.sources.place_lists import PUBLISHED_PLACE
 from townledger.storage import read_current
 from townledger.streaming import totals
 
@@ -55,13 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def read_places_json(spark: SparkSession, path: str) -> DataFrame:
     """The official list of municipalities, a JSON array, as the raw ``places`` table."""
-    published = (
-        "id string, nome string,"
-        f" microrregiao struct<nome: string, mesorregiao: struct<nome: string, UF: {schemas.STATE_NODE}>>,"
-        " `regiao-imediata` struct<nome: string,"
-        f" `regiao-intermediaria`: struct<nome: string, UF: {schemas.STATE_NODE}>>"
-    )
-    places = spark.read.schema(published).json(path, multiLine=True, mode="FAILFAST")
+    places = spark.read.schema(f"struct<{PUBLISHED_PLACE}>").json(path, multiLine=True, mode="FAILFAST")
     return places.select(F.struct("*").cast(StructType.fromDDL(schemas.PLACES)).alias("place")).select("place.*")
 
 
@@ -74,27 +71,49 @@ def read_headed_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
-def _inputs(spark: SparkSession, args: argparse.Namespace) -> monthly.Inputs:
-    """Each raw table from its own option, else from the ingested files, else from the data folder, else empty."""
-    tables = ingested_tables(spark, args.warehouse) if args.ingested else {}
-    if args.places:
-        tables["places"] = read_places_json(spark, args.places)
-    elif not args.data:
-        raise ConfigurationError("give the list of places, with --places or --data")
+def _given_lists(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """The small raw tables that have an option of their own."""
+    tables = {"places": read_places_json(spark, args.places)} if args.places else {}
     for name in ("place_aliases", "control_totals"):
-        if path := getattr(args, name):
+        if path := getattr(args, name, None):
             tables[name] = read_headed_csv(spark, path, schemas.BY_TABLE[name])
-    for name in monthly.Inputs._fields - tables.keys():
-        if args.data:
-            tables[name] = spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{args.data}/{name}.parquet")
-        else:
-            tables[name] = spark.createDataFrame([], schemas.BY_TABLE[name]).limit(0)
-    return monthly.Inputs(**tables)
+    return tables
+
+
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> monthly.Inputs:
+    """Each raw table from its own option, else from the ingested files, else from the data folder."""
+    tables = (ingested_tables(spark, args.warehouse) if args.ingested else {}) | _given_lists(spark, args)
+    return monthly.Inputs.from_folder(spark, args.data, **tables) if args.data else monthly.Inputs.of(spark, **tables)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a copy of the published files and read the new ones into tables of records."""
-    ingest_downloads(spark, args.inbox, args.warehouse, args.period, args.feeds, args.force)
+    ingest_downloads(spark, args.inbox, args.warehouse, args.period, args.feeds, args.force, args.strict)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release the months whose ingested files have changed since their last release."""
+    given = monthly.Inputs.of(spark, **_given_lists(spark, args))
+    refresh = refresh_site(spark, args.warehouse, given.place_aliases, given.places, args.strict, args.rebuild)
+    print(f"rebuilt: {', '.join(refresh.rebuilt) or 'nothing'}")
+    if refresh.stopped:
+        raise UnfitInputError(f"input is lacking for {', '.join(refresh.stopped)}")
+
+
+def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the readable releases, or show what one of them changed."""
+    catalogue = releases.Catalogue(spark, args.warehouse)
+    if args.changes:
+        rows = release_changes(catalogue, args.changes, args.release).orderBy(F.abs("massa_change").desc(), "cod_ibge")
+    else:
+        rows = catalogue.history()
+    rows.show(args.rows, truncate=False)
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give up superseded releases and table versions, and print the folders that may now be deleted."""
+    for folder in releases.expire(spark, args.warehouse, timedelta(days=args.days)).left:
+        print(folder)
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,7 +132,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every period that is not published yet, in order."""
-    monthly.backfill(_inputs(spark, args), args.warehouse, args.limit).orderBy("period").show(args.rows, truncate=False)
+    outcomes = monthly.backfill(_inputs(spark, args), args.warehouse, args.limit, args.at_once)
+    outcomes.orderBy("period").show(args.rows, truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,12 +196,14 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the root folder of the stored tables")
 
-    inputs = argparse.ArgumentParser(add_help=False, parents=[stored])
+    lists = argparse.ArgumentParser(add_help=False, parents=[stored])
+    lists.add_argument("--places", help="the official list of municipalities, as JSON; by default the landed one")
+    lists.add_argument("--place-aliases", help="the list of former place names, as CSV")
+
+    inputs = argparse.ArgumentParser(add_help=False, parents=[lists])
     inputs.add_argument("--data", help="a folder of raw Parquet tables, for those not given in another way")
     inputs.add_argument("--ingested", action="store_true", help="use the records that the ingest command stored")
-    inputs.add_argument("--places", help="the official list of municipalities, as JSON")
-    inputs.add_argument("--place-aliases", help="the list of former place names, as CSV")
-    inputs.add_argument("--control-totals", help="the pension agency's summary sheets, as CSV")
+    inputs.add_argument("--control-totals", help="the pension agency's summary sheets, as CSV; by default those landed")
 
     month = argparse.ArgumentParser(add_help=False, parents=[inputs])
     month.add_argument("--period", required=True, help="the month, as YYYYMM")
@@ -190,7 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     options = add(_ingest, stored)
     options.add_argument("--inbox", required=True, help="a folder of <feed>/<period>/<file>")
     options.add_argument("--period", help="take only this month's files and its year's, leaving the rest as stored")
-    options.add_argument("--feeds", nargs="+", choices=READERS, default=list(READERS))
+    options.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS))
+    options.add_argument("--strict", action="store_true", help="keep the stored records if the new ones fail the gate")
     options.add_argument("--force", action="store_true", help="let a new download replace a held copy of the same size")
 
     options = add(_silver, month)
@@ -200,10 +223,22 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(_run, month)
     options.add_argument("--until", choices=monthly.STAGES, default=monthly.STAGES[-1], help="the last stage to run")
-    options.add_argument("--rebuild", action="store_true", help="redo the finished stages too")
+    options.add_argument("--rebuild", action="store_true", help="build a new release even if the period has one")
 
     options = add(_backfill, inputs)
     options.add_argument("--limit", type=int, help="stop after publishing this many periods")
+    options.add_argument("--at-once", type=int, default=1, help="how many months to build side by side")
+
+    options = add(_refresh, lists)
+    options.add_argument("--strict", action="store_true", help="do not release a month in which a feed has no rows")
+    options.add_argument("--rebuild", action="store_true", help="release all months anew, as after new aliases")
+
+    options = add(_releases, stored)
+    options.add_argument("--changes", metavar="PERIOD", help="compare a release of this month with the one before it")
+    options.add_argument("--release", type=int, help="the number of that release; by default the current one")
+
+    options = add(_expire, stored)
+    options.add_argument("--days", type=float, default=releases.DEFAULT_RETENTION.days, help="how long to keep them")
 
     summaries = (f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
     options = add(_query, epilog="queries:\n" + "\n".join(summaries))

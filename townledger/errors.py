@@ -15,3 +15,7 @@ class MissingTableError(TownLedgerError):
 
 class ConfigurationError(TownLedgerError):
     """A parameter or a session setting cannot be used."""
+
+
+class ConflictError(TownLedgerError):
+    """Another job changed the same period first, so this one's work was not committed. Running it again is safe."""

@@ -74,7 +74,11 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     They are stored and measured. Within the broadcast limit the large table is never shuffled. Beyond it
     the join is a plain shuffle of both sides, the shape in which adaptive execution splits hot keys.
     """
-    stored = materialize(rows)
+    return stored_lookup_side(materialize(rows))
+
+
+def stored_lookup_side(stored: DataFrame) -> DataFrame:
+    """``lookup_side`` for rows that are stored already."""
     return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("merge")
 
 

@@ -1,8 +1,10 @@
 """Listings, renames and small control files, on whatever file system Spark resolves a path to."""
 
+import os
 import re
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -15,6 +17,9 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _QUALIFIED_PATH = re.compile(r"(?s)([a-z0-9]+):(?://([^/]*))?(.*)")
 
+# The folders that this run has named at random. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
 
 class FileSystem:
     """The Hadoop file system that holds ``root``, with the session's configuration and credentials."""
@@ -62,6 +67,42 @@ class FileSystem:
         finally:
             stream.close()
 
+    def write_once(self, path: str, text: str) -> bool:
+        """Make a small file appear whole, unless it exists. Of several writers at once, exactly one gets true.
+
+        That takes a rename that refuses to replace a file, as on HDFS, or else a hard link. Amazon S3 has neither.
+        """
+        pending = f"{path}.{uuid.uuid4().hex}.pending"
+        self.write_text(pending, text)
+        source, target = (self._hadoop.makeQualified(self._path(name)) for name in (pending, path))
+        try:
+            if self._hadoop.getUri().getScheme() == "file":
+                # Some mounted file systems have no links, and fall back on their rename.
+                with suppress(OSError):
+                    os.link(source.toUri().getPath(), target.toUri().getPath())
+                    return True
+            if not self.exists(path) and self._hadoop.rename(source, target):
+                return True
+            if not self.exists(path):
+                raise OSError(f"cannot rename {pending} to {path}")
+            return False
+        finally:
+            self._hadoop.delete(source, False)
+
+    def claim(self, prefix: str) -> str:
+        """A path for a new folder of this run's own: ``prefix`` with a random ending."""
+        folder = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        _own_folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> bool:
+        """Remove a folder that this run claimed, or a partition directly inside one. Any other is left alone."""
+        parent, _, name = folder.rpartition("/")
+        if folder not in _own_folders and not (parent in _own_folders and "=" in name):
+            return False
+        _own_folders.discard(folder)
+        return self._hadoop.delete(self._path(folder), True)
+
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:

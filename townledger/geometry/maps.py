@@ -1,6 +1,6 @@
 """The maps of dominant income lines: frames, the layers to draw, and the belts that they show.
 
-Each job takes the places' lines from the panel published in ``warehouse`` if there is one, and then reads no record.
+Each job takes the places' lines from the releases in ``warehouse``, and reads records only for periods without one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +22,7 @@ from townledger.geometry.boundaries import (
 from townledger.graphs import connected_components
 from townledger.income.findings import dominant_lines
 from townledger.income.panel import income_panel
-from townledger.storage import new_version, read_current
+from townledger.storage import new_version, periods_of, read_current
 
 # Width and height in pixels, and the margin that stays free on every side.
 COUNTRY_FRAME = (900, 500)
@@ -122,7 +122,8 @@ def dominant_line_map(spark: SparkSession, data_dir: str, warehouse: str | None
     """Publish the country's map, rings in pixels with their dominant line; return each shape's size and bounds."""
     shapes = spark.read.schema(schemas.BOUNDARY_SHAPES).parquet(f"{data_dir}/boundary_shapes.parquet")
     arcs = spark.read.schema(schemas.BOUNDARY_ARCS).parquet(f"{data_dir}/boundary_arcs.parquet")
-    places = dominant_lines(income_panel(spark, data_dir, warehouse)).select("period", "cod_ibge", "uf", "linha")
+    panel = materialize(income_panel(spark, data_dir, warehouse))
+    places = dominant_lines(panel).select("period", "cod_ibge", "uf", "linha")
 
     drawn = materialize(project_shapes(decode_rings(shapes, arcs)).drop("marker")).join(lookup_side(places), "cod_ibge")
     frames = (
@@ -144,7 +145,7 @@ def dominant_line_map(spark: SparkSession, data_dir: str, warehouse: str | None
     )
 
     table = f"{warehouse or new_run_folder(spark)}/site/map_layer"
-    with new_version(layer, table) as folder:
+    with new_version(layer, table, periods_of(panel)) as folder:
         layer.write.partitionBy("period").parquet(folder)
     return read_current(spark, table).drop("rings")
 
@@ -156,7 +157,8 @@ def state_map_layer(spark: SparkSession, data_dir: str, warehouse: str | None =
     """
     shapes = spark.read.schema(schemas.BOUNDARY_SHAPES).parquet(f"{data_dir}/boundary_shapes.parquet")
     arcs = spark.read.schema(schemas.BOUNDARY_ARCS).parquet(f"{data_dir}/boundary_arcs.parquet")
-    places = dominant_lines(income_panel(spark, data_dir, warehouse)).select("period", "cod_ibge", "uf", "linha")
+    panel = materialize(income_panel(spark, data_dir, warehouse))
+    places = dominant_lines(panel).select("period", "cod_ibge", "uf", "linha")
 
     drawn = materialize(project_shapes(decode_rings(shapes, arcs))).join(lookup_side(places), "cod_ibge")
     outlines = materialize(drawn.drop("rings"))
@@ -191,7 +193,7 @@ def state_map_layer(spark: SparkSession, data_dir: str, warehouse: str | None =
     )
 
     table = f"{warehouse or new_run_folder(spark)}/site/state_map_layer"
-    with new_version(layer, table) as folder:
+    with new_version(layer, table, periods_of(panel)) as folder:
         layer.write.partitionBy("period").parquet(folder)
     return read_current(spark, table).drop("rings")
 

@@ -241,18 +241,24 @@ def build_mesh(rings: DataFrame, steps: int = GRID_STEPS, tolerance: float = SIM
 
 
 def build_boundary_mesh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild all rings into compact meshes and publish their arcs and shapes as JSON; return the arcs as read back."""
+    """Rebuild all rings into compact meshes, publish each as a TopoJSON document, and return the arcs as stored.
+
+    The arcs and shapes are also stored as tables, for jobs that go on with them.
+    """
     shapes = spark.read.schema(schemas.BOUNDARY_SHAPES).parquet(f"{data_dir}/boundary_shapes.parquet")
     arcs = spark.read.schema(schemas.BOUNDARY_ARCS).parquet(f"{data_dir}/boundary_arcs.parquet")
 
     mesh = build_mesh(materialize(decode_rings(shapes, arcs)))
 
-    warehouse = warehouse or new_run_folder(spark)
-    with new_version(mesh.arcs, f"{warehouse}/boundaries/mesh_arcs") as folder:
-        mesh.arcs.write.json(folder)
-    with new_version(mesh.shapes, f"{warehouse}/boundaries/mesh_shapes") as folder:
-        mesh.shapes.write.json(folder)
-    return read_current(spark, f"{warehouse}/boundaries/mesh_arcs", format="json")
+    tables = f"{warehouse or new_run_folder(spark)}/boundaries"
+    for name, rows in mesh._asdict().items():
+        with new_version(rows, f"{tables}/mesh_{name}") as folder:
+            rows.write.json(folder)
+    stored = Mesh(*(read_current(spark, f"{tables}/mesh_{name}", format="json") for name in Mesh._fields))
+
+    with new_version(stored.arcs, f"{tables}/topojson") as folder:
+        write_topojson(stored, f"{folder}/meshes")
+    return stored.arcs
 
 
 def mesh_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:

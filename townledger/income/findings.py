@@ -1,6 +1,6 @@
 """Which income line leads in each place, how often, and how that moves with time and with the method.
 
-Every job reads the panel: the one published in ``warehouse`` if there is any, or else one built from ``data_dir``.
+Every job reads the panel: each period as released in ``warehouse``, or else as built from ``data_dir``.
 A line without records counts as 0 in a comparison, and a place whose total is 0 has no leading line.
 """
 
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from townledger.columns import MONEY, ratio
 from townledger.domain import CIRCLE, LINES, PENSION, PRIVATE, PUBLIC, WELFARE, IncomeLine
 from townledger.execution import materialize, new_run_folder
-from townledger.income.panel import KEY, assemble_panel, in_areas, income_panel, long_panel, with_indicators
-from townledger.records.payroll import pivot_wage_lines
-from townledger.storage import new_version, read_current, stored_periods
+from townledger.income.panel import KEY, in_areas, income_panel, long_panel
+from townledger.income.releases import Catalogue
+from townledger.storage import new_version, periods_of, read_current
 
 SHARES = [line.share for line in LINES]
 
@@ -159,13 +159,7 @@ def dominance_distribution(spark: SparkSession, data_dir: str, warehouse: str |
 
 def method_sensitivity(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """How totals and dominant lines move between December-only, annual-mean and hybrid public payroll."""
-    if warehouse and stored_periods(spark, f"{warehouse}/gold/panel"):
-        wages = pivot_wage_lines(read_current(spark, f"{warehouse}/silver/rais"), "period", with_alternatives=True)
-        alternatives = wages.select(*KEY, "december", "annual")
-        panel = read_current(spark, f"{warehouse}/gold/panel").join(alternatives, KEY, "left")
-    else:
-        lines = assemble_panel(spark, data_dir, with_population=False, with_registry=False, with_alternatives=True)
-        panel = with_indicators(lines)
+    panel = income_panel(spark, data_dir, warehouse, with_alternatives=True)
 
     public_amounts = {
         "december": F.zeroifnull("december"),
@@ -200,21 +194,21 @@ def method_sensitivity(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def period_comparison(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Each month's stored panel against the one before. If none is published, a draft is stored first.
+    """Each month's stored panel against the one before. If some month has no release, a working copy is stored.
 
     A line that is absent in either month has no change, not a change from zero.
     """
     warehouse = warehouse or new_run_folder(spark)
-    table = f"{warehouse}/gold/panel"
-    if not stored_periods(spark, table):
-        draft, table = income_panel(spark, data_dir), f"{warehouse}/gold/draft_panel"
-        with new_version(draft, table) as folder:
-            draft.write.partitionBy("period").parquet(folder)
+    panel, table = materialize(income_panel(spark, data_dir, warehouse)), f"{warehouse}/gold/working_panel"
+    if not set(periods := periods_of(panel)) <= set(Catalogue(spark, warehouse).periods):
+        with new_version(panel, table, periods) as folder:
+            panel.write.partitionBy("period").parquet(folder)
+        panel = read_current(spark, table, periods)
 
     leader = F.when(F.col("massa_total") != 0, lines_by_amount()[0]["linha"])
     history = Window.partitionBy("cod_ibge", "linha").orderBy("period")
     paired = (
-        long_panel(read_current(spark, table).withColumn("leader", leader), "leader")
+        long_panel(panel.withColumn("leader", leader), "leader")
         .withColumn("was", F.lag(F.struct("period", "n", "massa", "leader")).over(history))
         .where(F.col("was").isNotNull())
     )

@@ -1,8 +1,8 @@
 """A month from raw records to published files, and many months in order. Both can be stopped and started again.
 
 A run has four stages. ``silver`` reduces each source to a table per place, ``panel`` joins those stored tables,
-``validation`` checks the panel, and ``site`` publishes its JSON. A journal notes each stage after its files are
-committed, so it never runs ahead of them.
+``validation`` checks the panel, and ``site`` writes its JSON. All of that goes into a draft, which notes each finished
+stage for a restart, and which becomes public only after the last, as one release.
 
 Each source is read into a small tally first. The gate and all tables follow from the tallies, so nothing is written
 for a period that is unfit, and no benefit or job is read twice.
@@ -10,8 +10,9 @@ for a period that is unfit, and no benefit or job is read twice.
 
 import logging
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial, reduce
+from itertools import batched, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,21 @@ from townledger.errors import ConfigurationError, UnfitInputError
 from townledger.execution import concurrently, materialize, new_run_folder
 from townledger.filesystem import FileSystem
 from townledger.income.dictionary import data_dictionary
-from townledger.income.panel import KEY, join_sources, long_panel, national_composition, under_periods, with_indicators
-from townledger.income.website import document_lines, write_site
+from townledger.income.panel import (
+    KEY,
+    join_sources,
+    national_lines,
+    payment_periods,
+    under_periods,
+    unreleased_periods,
+    with_indicators,
+)
+from townledger.income.releases import TABLES, Catalogue, Draft
+from townledger.income.website import place_documents, place_index
 from townledger.records import payroll, pensions, places, welfare
-from townledger.records.reconciliation import compare_with_official, comparison_text
+from townledger.records.reconciliation import compare_with_official, comparison_text, gate_failures
+from townledger.sources.place_lists import stored_dimension
+from townledger.sources.workbooks import stored_control_totals
 from townledger.storage import new_version, read_current, stored_periods
 
 SOURCES = ("benefits", "welfare", "registry", "jobs")
@@ -43,32 +55,65 @@ SILVER_TABLES = (
     "rais",
 )
 
+# The stored tables that a release is built from, and that explain it afterwards.
+RELEASE_SOURCES = (*(f"silver/{name}" for name in SILVER_TABLES), "reports/welfare_totals", "reports/job_exclusions")
+
 SHARE_TOLERANCE = 0.001
 
 _log = logging.getLogger(__name__)
 
 
 class Inputs(NamedTuple):
-    """The raw tables of a run, whether they come from Parquet or from ingested files."""
+    """The raw tables of a run, whether they come from Parquet or from ingested files.
+
+    ``places`` is the official list or the dimension made of it. Where it or ``control_totals`` is ``None``, a run takes
+    what has been landed in its warehouse.
+    """
 
-    places: DataFrame
+    places: DataFrame | None
     place_aliases: DataFrame
     population: DataFrame
     household_registry: DataFrame
     job_records: DataFrame
     benefits: DataFrame
     instalments: DataFrame
-    control_totals: DataFrame
+    control_totals: DataFrame | None
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Inputs":
-        paths = {name: f"{data_dir}/{name}.parquet" for name in cls._fields}
-        return cls(**{name: spark.read.schema(schemas.BY_TABLE[name]).parquet(path) for name, path in paths.items()})
+    def from_folder(cls, spark: SparkSession, data_dir: str, **tables: DataFrame) -> "Inputs":
+        """These ``tables``, and the others from ``data_dir``, which need not hold the places or the official totals."""
+        for name in cls._fields - tables.keys():
+            path = f"{data_dir}/{name}.parquet"
+            if name not in ("places", "control_totals") or FileSystem(spark, data_dir).exists(path):
+                tables[name] = spark.read.schema(schemas.BY_TABLE[name]).parquet(path)
+        return cls.of(spark, **tables)
+
+    @classmethod
+    def of(cls, spark: SparkSession, **tables: DataFrame | None) -> "Inputs":
+        """These tables, with the places and official totals left to the warehouse, and no rows for any other."""
+        tables = {"places": None, "control_totals": None} | tables
+        absent = [name for name in cls._fields if name not in tables]
+        return cls(**tables, **{name: spark.createDataFrame([], schemas.BY_TABLE[name]).limit(0) for name in absent})
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.benefits.sparkSession
+
+    @property
+    def dimension(self) -> DataFrame:
+        if self.places is None:
+            raise ConfigurationError("this job needs the list of places among its raw tables")
+        return self.places if "cod_ibge" in self.places.columns else places.flatten_places(self.places)
+
+    def with_places_of(self, warehouse: str, period: str) -> "Inputs":
+        """These inputs, with the stored dimension that is in force in ``period`` if they have no places."""
+        if self.places is not None:
+            return self
+        return self._replace(places=stored_dimension(self.spark, warehouse, period))
 
     def periods(self) -> list[str]:
         """The periods that have benefits or instalments, in ascending order."""
-        months = self.benefits.select("competencia").union(self.instalments.select("mes_competencia"))
-        return sorted(row.competencia for row in months.dropna().distinct().collect())
+        return payment_periods(self.benefits, self.instalments)
 
 
 def tally_sources(
@@ -78,7 +123,7 @@ def tally_sources(
 
     ``year`` is that of the jobs and the population; by default, each period's own.
     """
-    dimension = places.flatten_places(inputs.places)
+    dimension = inputs.dimension
     in_periods = F.col("competencia").isin(list(periods))
     in_years = F.col("ano").isin([year or period[:4] for period in periods])
     payments = welfare.clean_instalments(inputs.instalments).where(F.col("period").isin(list(periods)))
@@ -87,19 +132,36 @@ def tally_sources(
             pensions.tally_labels(inputs.benefits.where(in_periods), "especie_cod", "especie_nome")
         ),
         "welfare": lambda: welfare.link_exactly(payments, dimension),
-        "registry": lambda: inputs.household_registry.where(in_periods),
+        "registry": lambda: inputs.household_registry.where(in_periods).withColumn("period", F.col("competencia")),
         "jobs": lambda: materialize(payroll.tally_jobs(inputs.job_records.where(in_years))),
         "population": lambda: materialize(places.sum_population(inputs.population.where(in_years), dimension)),
     }
     return dict(zip(sources, concurrently(dimension.sparkSession, *(passes[source] for source in sources))))
 
 
-def gate_failures(tallies: dict[str, DataFrame]) -> list[str]:
-    """Why a period's tallies are unfit to process: a source without rows, or benefit amounts that cannot be read."""
-    failures = [f"nothing usable in the {source} extract" for source, tally in tallies.items() if tally.isEmpty()]
-    if "benefits" in tallies and (n_unreadable := tallies["benefits"].agg(F.sum("n_unreadable")).first()[0]):
-        failures.append(f"{n_unreadable} unreadable benefit amounts")
-    return failures
+def gate_counts(
+    tallies: dict[str, DataFrame], periods: Sequence[str], year: str | None = None
+) -> dict[str, dict[str, int]]:
+    """For each period, the counts that the gate tests, as far as the tallied sources tell them."""
+    measures = {
+        "benefits": {"benefit_rows": F.col("qtde"), "unreadable_benefits": F.col("n_unreadable")},
+        # This tally has a row per place name, which is above zero just when the instalments are.
+        "welfare": {"instalment_rows": F.lit(1)},
+        "registry": {"registry_rows": F.lit(1)},
+        "jobs": {"job_rows": F.col("vinculos")},
+        "population": {"population_places": F.lit(1)},
+    }
+    counted = [
+        (under_periods(tally, periods, year) if "ano" in tally.columns else tally).select(
+            "period", F.lit(name).alias("name"), amount.alias("amount")
+        )
+        for source, tally in tallies.items()
+        for name, amount in measures[source].items()
+    ]
+    counts = {period: {name: 0 for source in tallies for name in measures[source]} for period in periods}
+    for period, name, total in reduce(DataFrame.union, counted).groupBy("period", "name").sum("amount").collect():
+        counts[period][name] = total
+    return counts
 
 
 def write_silver(
@@ -115,7 +177,7 @@ def write_silver(
     All tables are worked out before the first is written, so a source that stops the job leaves none behind. Other
     sources and periods stay as they are. If ``strict``, an unreadable registry count stops the job.
     """
-    spark, dimension, aliases = inputs.places.sparkSession, places.flatten_places(inputs.places), inputs.place_aliases
+    spark, dimension, aliases = inputs.spark, inputs.dimension, inputs.place_aliases
 
     def tables_of(source: str, tally: DataFrame) -> dict[str, DataFrame]:
         if source == "benefits":
@@ -137,45 +199,27 @@ def write_silver(
 
     def write(name: str, rows: DataFrame) -> None:
         with new_version(rows, f"{warehouse}/{name}", periods) as folder:
-            rows.write.partitionBy("period").parquet(folder)
+            rows.where(F.col("period").isin(list(periods))).write.partitionBy("period").parquet(folder)
 
     tables = {"silver/dim_municipio": under_periods(dimension, periods)}
     for more in concurrently(spark, *(partial(tables_of, *tally) for tally in tallies.items())):
         tables |= more
-    for period in FileSystem(spark, warehouse).names(f"{warehouse}/journal"):
-        if period in periods:
-            note_stage(spark, warehouse, period, "unfinished")
     concurrently(spark, *(partial(write, *table) for table in tables.items()))
     return list(tables)
 
 
-def panel_from_silver(spark: SparkSession, warehouse: str, periods: Sequence[str]) -> DataFrame:
-    """The panel of ``periods`` from the stored per-source tables. A missing table stops the job."""
+def panel_from_silver(read: Callable[[str], DataFrame]) -> DataFrame:
+    """The panel from stored per-source tables, which ``read`` gives by their path in the warehouse."""
     dimension, population, jobs, benefits, families, households = (
-        read_current(spark, f"{warehouse}/silver/{name}", periods)
-        for name in ("dim_municipio", "populacao", "rais", "inss", "bolsa_familia", "cadunico")
+        read(f"silver/{name}") for name in ("dim_municipio", "populacao", "rais", "inss", "bolsa_familia", "cadunico")
     )
     wages = payroll.pivot_wage_lines(jobs, by="period")
     benefit_totals = benefits.groupBy(KEY).agg(F.sum("qtde").alias("qtde"), F.sum("valor").cast(MONEY).alias("valor"))
     return with_indicators(join_sources(dimension, population, wages, benefit_totals, families, households))
 
 
-def write_panel(spark: SparkSession, warehouse: str, periods: Sequence[str]) -> None:
-    """Write the panel of ``periods`` as Parquet and as CSV, one file each per period, and its data dictionary."""
-    panel = materialize(panel_from_silver(spark, warehouse, periods).repartition("period"))
-    with new_version(panel, f"{warehouse}/gold/panel", periods) as folder:
-        panel.write.partitionBy("period").parquet(folder)
-    with new_version(panel, f"{warehouse}/gold/panel_csv", periods) as folder:
-        panel.write.partitionBy("period").csv(
-            folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        )
-    FileSystem(spark, warehouse).write_text(f"{warehouse}/gold/dictionary.md", data_dictionary(panel.columns))
-
-
-def write_validation(
-    panel: DataFrame, benefit_ledger: DataFrame, control_totals: DataFrame, warehouse: str
-) -> DataFrame:
-    """Write each period's checks as a table and as text, and return the table. A deviation warns; it does not stop."""
+def validate(panel: DataFrame, benefit_ledger: DataFrame, control_totals: DataFrame) -> dict[str, DataFrame]:
+    """Each period's checks, as the table ``report`` and as ``report_text``. A deviation warns; it does not stop."""
     shares = sum(F.zeroifnull(line.share) for line in LINES)
     checks = panel.groupBy("period").agg(
         F.count("*").alias("n_places"),
@@ -194,18 +238,79 @@ def write_validation(
     comparison = compare_with_official(benefit_ledger, control_totals)
     checked = materialize(checks.join(comparison, "period", "left").fillna("no_control", "status"))
 
-    report = checked.select(*checks.columns, "amount_deviation_pct", "status")
-    with new_version(report, f"{warehouse}/gold/validation") as folder:
-        report.write.partitionBy("period").parquet(folder)
+    for row in checked.where(F.col("status") != "ok").collect():
+        if row.status == "warn":
+            _log.warning("benefits of %s are %+.2f%% off the official total", row.period, row.amount_deviation_pct)
+        else:
+            _log.warning("benefits of %s have no official total to be compared with", row.period)
 
     figures = F.format_string("\n".join(f"{name}: %s" for name in checks.columns), *checks.columns)
-    text = checked.select("period", F.concat_ws("\n\n", comparison_text(), figures).alias("value"))
-    with new_version(text, f"{warehouse}/gold/validation_text") as folder:
-        text.write.partitionBy("period").text(folder)
+    return {
+        "report": checked.select(*checks.columns, "amount_deviation_pct", "status"),
+        "report_text": checked.select("period", F.concat_ws("\n\n", comparison_text(), figures).alias("value")),
+    }
+
+
+def official_totals(spark: SparkSession, warehouse: str, given: DataFrame | None, periods: Sequence[str]) -> DataFrame:
+    """The rows of ``periods`` in the ``given`` control totals, or else in the workbooks that were landed."""
+    rows = stored_control_totals(spark, warehouse) if given is None else given
+    return rows.where(F.col("competencia").isin(list(periods)))
+
+
+def draft_from_tallies(
+    inputs: Inputs, tallies: dict[str, DataFrame], warehouse: str, periods: Sequence[str], year: str | None = None
+) -> Draft:
+    """Begin the next release of ``periods``, and take it through its first stage."""
+    draft = Draft.begin(inputs.spark, warehouse, periods, year)
+    write_silver(inputs, tallies, warehouse, periods, year)
+    draft.pin(RELEASE_SOURCES)
+    draft.save("silver")
+    return draft
+
+
+def finish_draft(draft: Draft, control_totals: DataFrame | None, until: str = STAGES[-1]) -> None:
+    """Run the stages after the draft's last, up to ``until``. The last of all makes it the current release."""
+    pending = STAGES[STAGES.index(draft.stage) + 1 : STAGES.index(until) + 1]
+
+    def write_all(tables: dict[str, DataFrame]) -> None:
+        concurrently(draft.spark, *(partial(draft.write, *table) for table in tables.items()))
+
+    def write_validation() -> None:
+        official = official_totals(draft.spark, draft.warehouse, control_totals, draft.periods)
+        write_all(validate(draft.read("panel"), draft.read("silver/inss_nao_alocado"), official))
+
+    def write_site() -> None:
+        stored = draft.read("panel")
+        write_all({"index": place_index(stored), "documents": place_documents(stored)})
+
+    if "panel" in pending:
+        panel = materialize(panel_from_silver(draft.read).repartition("period"))
+        write_all({"panel": panel, "panel_csv": panel})
+        draft.write_dictionary(data_dictionary(panel.columns))
+        draft.save("panel")
+
+    # Nothing is public yet, so the site's files need not wait for the validation.
+    later = {"validation": write_validation, "site": write_site}
+    concurrently(draft.spark, *(write for stage, write in later.items() if stage in pending))
+    if "site" in pending:
+        draft.publish()
+    elif "validation" in pending:
+        draft.save("validation")
+
+
+def release_periods(inputs: Inputs, warehouse: str, periods: Sequence[str], year: str | None = None) -> Catalogue:
+    """Build ``periods`` together, in one pass over each source and without the gate, and give each a new release."""
+    tallies = tally_sources(inputs, periods, year, [*SOURCES, "population"])
+    finish_draft(draft_from_tallies(inputs, tallies, warehouse, periods, year), inputs.control_totals)
+    return Catalogue(inputs.spark, warehouse)
+
 
-    for row in report.where(F.col("status") == "warn").collect():
-        _log.warning("benefits of %s are %+.2f%% off the official total", row.period, row.amount_deviation_pct)
-    return report
+def release_absent(spark: SparkSession, data_dir: str, warehouse: str | None) -> Catalogue:
+    """Release those periods of the raw tables that have no release yet, and leave the others as they are."""
+    catalogue = Catalogue(spark, warehouse or new_run_folder(spark))
+    if (absent := unreleased_periods(catalogue, data_dir)) or not catalogue.periods:
+        return release_periods(Inputs.from_folder(spark, data_dir), catalogue.warehouse, absent)
+    return catalogue
 
 
 def _check_period(period: str) -> None:
@@ -214,22 +319,18 @@ def _check_period(period: str) -> None:
 
 
 def finished_stages(spark: SparkSession, warehouse: str, period: str) -> tuple[str, ...]:
-    """The stages that the journal holds for ``period``."""
+    """The stages that the period's draft has finished; all of them if it has a release and no newer draft."""
     _check_period(period)
-    last = FileSystem(spark, warehouse).read_text(f"{warehouse}/journal/{period}")
-    return STAGES[: STAGES.index(last) + 1] if last in STAGES else ()
-
-
-def note_stage(spark: SparkSession, warehouse: str, period: str, stage: str) -> None:
-    _log.info("%s: %s", period, stage)
-    FileSystem(spark, warehouse).write_text(f"{warehouse}/journal/{period}", stage)
+    catalogue = Catalogue(spark, warehouse)
+    if period not in catalogue.drafts:
+        return STAGES if period in catalogue.releases else ()
+    last = catalogue.drafts[period]["stage"]
+    return STAGES[: STAGES.index(last) + 1] if last else ()
 
 
 def published_periods(spark: SparkSession, warehouse: str) -> list[str]:
-    """The periods that have finished all stages."""
-    entries = FileSystem(spark, warehouse).names(f"{warehouse}/journal")
-    periods = [name for name in entries if re.fullmatch(PERIOD_PATTERN, name)]
-    return [period for period in periods if finished_stages(spark, warehouse, period) == STAGES]
+    """The periods that readers can see."""
+    return Catalogue(spark, warehouse).periods
 
 
 def run_month(
@@ -240,33 +341,33 @@ def run_month(
     until: str = STAGES[-1],
     rebuild: bool = False,
     yearly_tallies: dict[str, DataFrame] | None = None,
+    gate: bool = True,
 ) -> bool:
-    """Bring ``period`` up to the stage ``until``, repeating no finished stage unless ``rebuild``.
+    """Bring ``period`` up to the stage ``until``, repeating no finished stage.
 
-    Returns false, having written nothing, if the period does not pass the gate. ``yearly_tallies`` are those of the
-    jobs and the population, if another month of the year has already made them.
+    With ``rebuild``, or another ``year`` than the period was built with, it starts a new release instead. Readers keep
+    the old one until that is whole. Returns false, having written nothing, if the period does not pass the ``gate``.
+    ``yearly_tallies`` are those of the jobs and the population, if another month of the year has already made them.
     """
-    spark = inputs.places.sparkSession
-    finished = finished_stages(spark, warehouse, period)
-    for stage in STAGES[0 if rebuild else len(finished) : STAGES.index(until) + 1]:
-        if stage == "silver":
-            known = yearly_tallies or {}
-            needed = [source for source in (*SOURCES, "population") if source not in known]
-            tallies = tally_sources(inputs, [period], year, needed) | known
-            if failures := gate_failures(tallies):
-                _log.warning("%s is refused: %s", period, "; ".join(failures))
-                return False
-            write_silver(inputs, tallies, warehouse, [period], year)
-        elif stage == "panel":
-            write_panel(spark, warehouse, [period])
-        elif stage == "validation":
-            panel = read_current(spark, f"{warehouse}/gold/panel", [period])
-            benefit_ledger = read_current(spark, f"{warehouse}/silver/inss_nao_alocado", [period])
-            control_totals = inputs.control_totals.where(F.col("competencia") == period)
-            write_validation(panel, benefit_ledger, control_totals, warehouse)
-        else:
-            write_site(read_current(spark, f"{warehouse}/gold/panel", [period]), warehouse)
-        note_stage(spark, warehouse, period, stage)
+    _check_period(period)
+    catalogue = Catalogue(inputs.spark, warehouse)
+    latest = catalogue.drafts.get(period) or catalogue.releases.get(period, [None])[-1]
+    goes_on = latest is not None and not rebuild and year in (None, latest["ano"])
+    if goes_on and period not in catalogue.drafts:
+        return True
+
+    if goes_on and latest["stage"]:
+        draft = Draft.resume(catalogue, period)
+    else:
+        inputs, year = inputs.with_places_of(warehouse, period), latest["ano"] if goes_on else year
+        known = yearly_tallies or {}
+        needed = [source for source in (*SOURCES, "population") if source not in known]
+        tallies = tally_sources(inputs, [period], year, needed) | known
+        if gate and (failures := gate_failures(gate_counts(tallies, [period], year)[period])):
+            _log.warning("%s is refused: %s", period, "; ".join(failures))
+            return False
+        draft = draft_from_tallies(inputs, tallies, warehouse, [period], year)
+    finish_draft(draft, inputs.control_totals, until)
     return True
 
 
@@ -281,54 +382,65 @@ def refresh_sources(
 ) -> list[str]:
     """Rebuild the places, their population and only ``sources``, as after new aliases or a corrected file.
 
-    Returns the tables written. The next run of the period redoes its later stages. If ``strict``, empty or unreadable
-    input stops the job before anything is written.
+    Returns the tables written. The period's release stays as it is until the next run, which builds a new one on them.
+    If ``strict``, empty or unreadable input stops the job before anything is written.
     """
-    spark = inputs.places.sparkSession
+    spark = inputs.spark
     _check_period(period)
     if unknown := set(sources) - set(SOURCES):
         raise ConfigurationError(f"unknown sources {sorted(unknown)}; choose from {', '.join(SOURCES)}")
 
+    inputs = inputs.with_places_of(warehouse, period)
     chosen = [source for source in sources if not (skip_jobs and source == "jobs")]
     tallies = tally_sources(inputs, [period], year, [*chosen, "population"])
-    if strict and (failures := gate_failures(tallies)):
+    if strict and (failures := gate_failures(gate_counts(tallies, [period], year)[period])):
         raise UnfitInputError(f"{'; '.join(failures)} in {period}")
     written = write_silver(inputs, tallies, warehouse, [period], year, strict)
 
-    if all(period in stored_periods(spark, f"{warehouse}/silver/{name}") for name in SILVER_TABLES):
-        note_stage(spark, warehouse, period, "silver")
+    if all(period in stored_periods(spark, f"{warehouse}/{table}") for table in RELEASE_SOURCES):
+        draft = Draft.begin(spark, warehouse, [period], year)
+        draft.pin(RELEASE_SOURCES)
+        draft.save("silver")
     return written
 
 
-def backfill(inputs: Inputs, warehouse: str, limit: int | None = None) -> DataFrame:
-    """Publish the unpublished periods in ascending order, at most ``limit``, going past those that fail the gate.
+def backfill(inputs: Inputs, warehouse: str, limit: int | None = None, at_once: int = 1) -> DataFrame:
+    """Release the periods that have no release, or a newer draft, in ascending order and past those that fail the gate.
 
-    Returns a row for each period that was stopped, and one for each published period, counted from what is stored.
-    The yearly sources are read once for all months of their year.
+    ``at_once`` months of a year run side by side, until ``limit`` have been released. The job register is read once
+    for all months of its year. Returns a row for each period that was stopped, and one for each with a release.
     """
-    spark = inputs.places.sparkSession
-    already_published = published_periods(spark, warehouse)
-    published, stopped, yearly_tallies = [], [], {}
-    for period in inputs.periods():
-        if period in already_published or len(published) == limit:
-            continue
-        if period[:4] not in yearly_tallies:
-            yearly_tallies = {period[:4]: tally_sources(inputs, [period], None, ["jobs", "population"])}
-        passed = run_month(inputs, warehouse, period, yearly_tallies=yearly_tallies[period[:4]])
-        (published if passed else stopped).append(period)
+    spark, catalogue = inputs.spark, Catalogue(inputs.spark, warehouse)
+    pending = [period for period in inputs.periods() if period in catalogue.drafts or period not in catalogue.releases]
+
+    def year_of(period: str) -> str:
+        return catalogue.drafts.get(period, {}).get("ano", period[:4])
+
+    n_released, stopped = 0, []
+    for year, months in groupby(pending, year_of):
+        jobs = None
+        for together in batched(months, at_once if limit is None else 1):
+            if n_released == limit:
+                break
+            jobs = jobs or tally_sources(inputs.with_places_of(warehouse, together[0]), together, year, ["jobs"])
+            runs = (partial(run_month, inputs, warehouse, period, year, yearly_tallies=jobs) for period in together)
+            passed = concurrently(spark, *runs)
+            n_released += sum(passed)
+            stopped += [period for period, has_passed in zip(together, passed) if not has_passed]
 
     status = spark.createDataFrame(
         [(period, "stopped", None, None) for period in stopped],
         f"period string, status string, n_places bigint, massa_total {MONEY}",
     )
-    if not (periods := already_published + published):
+    catalogue = Catalogue(spark, warehouse)
+    if not catalogue.periods:
         return status
     totals = (
-        read_current(spark, f"{warehouse}/gold/panel", periods)
+        catalogue.read("panel")
         .groupBy("period")
         .agg(F.count("*").alias("n_places"), F.sum("massa_total").cast(MONEY).alias("massa_total"))
     )
-    verdicts = read_current(spark, f"{warehouse}/gold/validation", periods).select(
+    verdicts = catalogue.read("report").select(
         "period", F.when(F.col("status") == "ok", "published").otherwise("published_with_warning").alias("status")
     )
     return status.unionByName(verdicts.join(totals, "period"))
@@ -359,13 +471,13 @@ def silver_run_selected_sources(
 
 
 def gold_income_panel(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The wide panel of all periods, built from stored per-source tables and published as Parquet and CSV."""
-    inputs, warehouse = Inputs.from_folder(spark, data_dir), warehouse or new_run_folder(spark)
-    periods = inputs.periods()
+    """The wide panel of all periods, built from stored per-source tables and published as Parquet and CSV.
 
-    write_silver(inputs, tally_sources(inputs, periods, None, [*SOURCES, "population"]), warehouse, periods)
-    write_panel(spark, warehouse, periods)
-    return read_current(spark, f"{warehouse}/gold/panel", periods)
+    Each period gets a whole new release, so the report and the site move on together with the panel.
+    """
+    inputs = Inputs.from_folder(spark, data_dir)
+    periods = inputs.periods()
+    return release_periods(inputs, warehouse or new_run_folder(spark), periods).read("panel", periods)
 
 
 def validation_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -373,129 +485,35 @@ def validation_report(spark: SparkSession, data_dir: str, warehouse: str | None
     inputs, warehouse = Inputs.from_folder(spark, data_dir), warehouse or new_run_folder(spark)
     periods = inputs.periods()
 
+    def read(table: str) -> DataFrame:
+        return read_current(spark, f"{warehouse}/{table}", periods)
+
     write_silver(inputs, tally_sources(inputs, periods, None, [*SOURCES, "population"]), warehouse, periods)
-    panel = panel_from_silver(spark, warehouse, periods)
-    benefit_ledger = read_current(spark, f"{warehouse}/silver/inss_nao_alocado", periods)
-    return write_validation(panel, benefit_ledger, inputs.control_totals, warehouse)
+    official = official_totals(spark, warehouse, inputs.control_totals, periods)
+    for name, rows in validate(panel_from_silver(read), read("silver/inss_nao_alocado"), official).items():
+        with new_version(rows, f"{warehouse}/reports/validation_{name}", periods) as folder:
+            rows.write.partitionBy("period").save(folder, **TABLES[name])
+    return read("reports/validation_report")
 
 
 def monthly_run(spark: SparkSession, data_dir: str, warehouse: str | None = None, period: str = "202512") -> DataFrame:
     """Publish one period and return its national composition of income; no rows if it fails the gate.
 
-    The run stops after the per-source tables, and a second one takes over from the journal.
+    The run stops after the per-source tables, and a second one takes over from what is stored.
     """
     inputs, warehouse = Inputs.from_folder(spark, data_dir), warehouse or new_run_folder(spark)
     if not run_month(inputs, warehouse, period, until="silver"):
         columns = f"linha string, period string, unidade string, n bigint, massa {MONEY}, part double, n_places bigint"
         return spark.createDataFrame([], columns)
     run_month(inputs, warehouse, period)
-    return national_composition(spark, data_dir, warehouse).where(F.col("period") == period)
+    return national_lines(Catalogue(spark, warehouse).read("panel", [period]))
 
 
 def backfill_periods_with_restart(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish every period that passes the gate, in order, and tell what became of each.
 
-    The backfill stops after its first period, and a second one takes over from the journal.
+    The backfill stops after its first period, and a second one takes over from what is stored.
     """
     inputs, warehouse = Inputs.from_folder(spark, data_dir), warehouse or new_run_folder(spark)
     backfill(inputs, warehouse, limit=1)
     return backfill(inputs, warehouse)
-
-
-def tie_out(control_totals: DataFrame, warehouse: str) -> DataFrame:
-    """Trace each feed's money from its records to the published documents, and write a report per period.
-
-    Every figure comes from its own layer's stored table. The records' total, less what reached no place and what the
-    lines leave out, plus the pay that was filled in, should be the panel's amount; the rest is unexplained. That, or
-    a deviation from the official total, puts a warning in the report.
-    """
-    spark = control_totals.sparkSession
-    periods = stored_periods(spark, f"{warehouse}/site/documents")
-    documents = read_current(spark, f"{warehouse}/site/documents", periods, format="json")
-    panel, jobs, families, benefit_ledger, welfare_totals, job_exclusions = (
-        read_current(spark, f"{warehouse}/{name}", periods)
-        for name in (
-            "gold/panel",
-            "silver/rais",
-            "silver/bolsa_familia",
-            "silver/inss_nao_alocado",
-            "reports/welfare_totals",
-            "reports/job_exclusions",
-        )
-    )
-
-    line, sector = F.col("linha"), F.col("setor")
-    feed = F.when(line == PENSION.key, "benefits").when(line == WELFARE.key, "instalments").otherwise("jobs")
-    layers = [
-        benefit_ledger,
-        welfare_totals.select(benefit_ledger.columns),
-        job_exclusions.withColumn("feed", F.lit("jobs")).select(benefit_ledger.columns),
-        jobs.select(
-            "period",
-            F.lit("jobs").alias("feed"),
-            F.when(sector == "ignorado", F.col("massa_salarial")).alias("excluded_amount"),
-            F.when(sector == "publico", F.col("massa_media_gap")).alias("filled_amount"),
-        ),
-        families.select(
-            "period",
-            F.lit("instalments").alias("feed"),
-            (F.zeroifnull("valor_comp") - F.col("valor_ref")).alias("excluded_amount"),
-        ),
-        long_panel(panel).select("period", feed.alias("feed"), F.col("massa").alias("panel_amount")),
-        document_lines(documents).select("period", feed.alias("feed"), F.col("massa").alias("published_amount")),
-    ]
-    expected = F.col("total_amount") - F.col("unallocated_amount") - F.col("excluded_amount") + F.col("filled_amount")
-    official = ["official_n", "official_amount", "count_deviation_pct", "amount_deviation_pct", "status"]
-    comparison = compare_with_official(benefit_ledger, control_totals).select("period", "feed", *official)
-    traced = materialize(
-        reduce(lambda stacked, layer: stacked.unionByName(layer, allowMissingColumns=True), layers)
-        .groupBy("period", "feed")
-        .agg(
-            F.zeroifnull(F.sum("total_rows")).alias("total_rows"),
-            F.zeroifnull(F.sum("total_amount")).cast(MONEY).alias("total_amount"),
-            F.zeroifnull(F.sum("unallocated_rows")).alias("unallocated_rows"),
-            F.zeroifnull(F.sum("unallocated_amount")).cast(MONEY).alias("unallocated_amount"),
-            F.max("unallocated_pct").alias("unallocated_pct"),
-            F.zeroifnull(F.sum("excluded_amount")).cast(MONEY).alias("excluded_amount"),
-            F.zeroifnull(F.sum("filled_amount")).cast(MONEY).alias("filled_amount"),
-            F.zeroifnull(F.sum("panel_amount")).cast(MONEY).alias("panel_amount"),
-            F.zeroifnull(F.sum("published_amount")).cast(MONEY).alias("published_amount"),
-        )
-        .withColumn("unexplained_amount", (expected - F.col("panel_amount")).cast(MONEY))
-        .join(comparison, ["period", "feed"], "left")
-    )
-
-    trace = F.format_string(
-        "%s: R$ %s in the records, less R$ %s unallocated and R$ %s excluded, plus R$ %s filled in\n"
-        "R$ %s in the panel, published as R$ %s after rounding",
-        "feed",
-        "total_amount",
-        "unallocated_amount",
-        "excluded_amount",
-        "filled_amount",
-        "panel_amount",
-        "published_amount",
-    )
-    unexplained = F.col("unexplained_amount")
-    paragraph = F.concat_ws(
-        "\n",
-        trace,
-        F.when(unexplained != 0, F.format_string("WARNING: R$ %s is unexplained.", unexplained)),
-        F.when(F.col("feed") == "benefits", comparison_text()),
-    )
-    text = traced.groupBy("period").agg(F.array_join(F.sort_array(F.collect_list(paragraph)), "\n\n").alias("value"))
-    with new_version(text, f"{warehouse}/reports/tie_out") as folder:
-        text.write.partitionBy("period").text(folder)
-    return traced.drop("status")
-
-
-def publication_tie_out(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Each source's money traced to the published figures, with every difference explained.
-
-    All periods are published first, unless ``warehouse`` already holds a panel and its documents.
-    """
-    control_totals = spark.read.schema(schemas.CONTROL_TOTALS).parquet(f"{data_dir}/control_totals.parquet")
-    warehouse = warehouse or new_run_folder(spark)
-    if not all(stored_periods(spark, f"{warehouse}/{name}") for name in ("gold/panel", "site/documents")):
-        write_site(gold_income_panel(spark, data_dir, warehouse), warehouse)
-    return tie_out(control_totals, warehouse)

@@ -1,9 +1,10 @@
 """The income panel: one row per period and place, with the four lines side by side, and its rollups.
 
-A question about the panel reads the published one if its warehouse has any. Otherwise ``assemble_panel`` makes it
-from the raw tables, without storing anything.
+A question about the panel takes each period from its current release in the warehouse. For the periods without one,
+``assemble_panel`` makes it from the raw tables, without storing anything.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 from townledger import schemas
 from townledger.columns import MONEY, ratio, share
 from townledger.domain import EVERYWHERE, LARGEST_SIZE_BAND, LEGAL_FORMS_BY_LEVEL, LINES, PUBLIC, SIZE_BANDS
+from townledger.errors import MissingTableError
 from townledger.execution import concurrently, materialize
+from townledger.filesystem import FileSystem
+from townledger.income.releases import Catalogue
 from townledger.records import payroll, pensions, welfare
 from townledger.records.places import flatten_places, place_households, sum_population
-from townledger.storage import read_current, stored_periods
+from townledger.storage import periods_of
 
 KEY = ["period", "cod_ibge"]
 
@@ -26,6 +30,33 @@ _ZERO_IF_ABSENT = [
     "salario_publico_municipal_massa",
 ]
 
+_log = logging.getLogger(__name__)
+
+
+def payment_periods(benefits: DataFrame, instalments: DataFrame, apart_from: Sequence[str] = ()) -> list[str]:
+    """The periods that have benefits or instalments, in ascending order. Those ``apart_from`` are not even scanned."""
+    months = benefits.select("competencia").union(instalments.select("mes_competencia"))
+    return periods_of(months.where(~F.col("competencia").isin(list(apart_from))), "competencia")
+
+
+def has_records(spark: SparkSession, data_dir: str) -> bool:
+    """Whether ``data_dir`` holds the raw records, and not just questions about a warehouse."""
+    return FileSystem(spark, data_dir).exists(f"{data_dir}/benefits.parquet")
+
+
+def unreleased_periods(catalogue: Catalogue, data_dir: str) -> list[str]:
+    """The periods of the raw tables that have no release. Without raw records, the releases are all that there is."""
+    spark = catalogue.spark
+    if has_records(spark, data_dir):
+        benefits = spark.read.schema(schemas.BENEFITS).parquet(f"{data_dir}/benefits.parquet")
+        instalments = spark.read.schema(schemas.INSTALMENTS).parquet(f"{data_dir}/instalments.parquet")
+        return payment_periods(benefits, instalments, apart_from=catalogue.periods)
+    if not catalogue.periods:
+        raise MissingTableError(f"{catalogue.warehouse} holds no release, and {data_dir} no records")
+    if unfinished := sorted(catalogue.drafts.keys() - catalogue.releases.keys()):
+        _log.warning("left out, since their first release is unfinished: %s", ", ".join(unfinished))
+    return []
+
 
 def under_periods(rows: DataFrame, periods: Sequence[str], year: str | None = None) -> DataFrame:
     """Repeat undated rows under every period, and rows with an ``ano`` under the periods that go with that year.
@@ -81,6 +112,7 @@ def assemble_panel(
     with_population: bool = True,
     with_registry: bool = True,
     with_alternatives: bool = False,
+    only_periods: Sequence[str] | None = None,
 ) -> DataFrame:
     """The five sources reduced to a row for every place in every period that has benefits or instalments.
 
@@ -103,6 +135,9 @@ def assemble_panel(
         if with_registry
         else spark.createDataFrame([], schemas.HOUSEHOLD_REGISTRY).limit(0)
     )
+    if only_periods is not None:
+        benefits = benefits.where(F.col("competencia").isin(list(only_periods)))
+        instalments = instalments.where(F.col("mes_competencia").isin(list(only_periods)))
 
     payments = welfare.clean_instalments(instalments)
     labels, names = concurrently(
@@ -112,7 +147,7 @@ def assemble_panel(
     )
 
     def reduce_yearly_sources() -> list[DataFrame]:
-        periods = [row.period for row in labels.select("period").union(names.select("period")).distinct().collect()]
+        periods = periods_of(labels.select("period").union(names.select("period")))
         in_years = F.col("ano").isin(sorted({period[:4] for period in periods}))
         jobs = payroll.place_jobs(payroll.tally_jobs(job_records.where(in_years)), dimension)
         wages = materialize(payroll.pivot_wage_lines(jobs, with_alternatives=with_alternatives))
@@ -156,11 +191,29 @@ def income_panel(
     warehouse: str | None = None,
     with_population: bool = False,
     with_registry: bool = False,
+    with_alternatives: bool = False,
 ) -> DataFrame:
-    """The panel with its indicators: as published in ``warehouse``, or else built from the raw tables."""
-    if warehouse and stored_periods(spark, f"{warehouse}/gold/panel"):
-        return read_current(spark, f"{warehouse}/gold/panel")
-    return with_indicators(assemble_panel(spark, data_dir, with_population, with_registry))
+    """The panel with its indicators: each period as released in ``warehouse``, or else built from the raw tables.
+
+    ``with_alternatives`` adds the public payroll by ``december`` pay alone and by the ``annual`` mean.
+    """
+
+    def built(periods: Sequence[str] | None) -> DataFrame:
+        parts = with_population, with_registry, with_alternatives
+        return with_indicators(assemble_panel(spark, data_dir, *parts, periods))
+
+    if not warehouse:
+        return built(None)
+    catalogue = Catalogue(spark, warehouse)
+    absent = unreleased_periods(catalogue, data_dir)
+    if not catalogue.periods:
+        return built(absent)
+
+    released = catalogue.read("panel")
+    if with_alternatives:
+        wages = payroll.pivot_wage_lines(catalogue.read("silver/rais"), "period", with_alternatives=True)
+        released = released.join(wages.select(*KEY, "december", "annual"), KEY, "left")
+    return released.unionByName(built(absent)) if absent else released
 
 
 def long_panel(panel: DataFrame, *keep: str) -> DataFrame:
@@ -194,10 +247,10 @@ def line_indicators(spark: SparkSession, data_dir: str, warehouse: str | None =
     )
 
 
-def national_composition(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Each line's count, amount and share in the whole country, for every period."""
+def national_lines(panel: DataFrame) -> DataFrame:
+    """Each line's count, amount and share in the whole country, for every period of ``panel``."""
     return (
-        long_panel(income_panel(spark, data_dir, warehouse))
+        long_panel(panel)
         .groupBy("linha", "period", "unidade")
         .agg(
             F.sum("n").alias("n"),
@@ -209,6 +262,11 @@ def national_composition(spark: SparkSession, data_dir: str, warehouse: str | No
     )
 
 
+def national_composition(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Each line's count, amount and share in the whole country, for every period."""
+    return national_lines(income_panel(spark, data_dir, warehouse))
+
+
 def composition_rollup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The four lines per state, region and country. Ratios come from summed parts, never from averaged ratios."""
     area = ["period", "escopo", "area"]

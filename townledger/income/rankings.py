@@ -13,12 +13,15 @@ from pyspark.sql.types import StringType
 from townledger import schemas
 from townledger.columns import ratio, share
 from townledger.domain import CIRCLE, EVERYWHERE, LINES
-from townledger.execution import lookup_side, materialize, new_run_folder
+from townledger.execution import lookup_side, materialize
+from townledger.filesystem import FileSystem
 from townledger.income.findings import largest_first, lines_by_share
+from townledger.income.monthly import release_absent
 from townledger.income.panel import KEY, in_areas, income_panel, long_panel
-from townledger.income.website import document_lines, publish_site_once
+from townledger.income.releases import Catalogue
+from townledger.income.website import document_lines
+from townledger.ordering import with_rows_below
 from townledger.records.places import flatten_places, sum_population
-from townledger.storage import read_current, stored_periods
 
 SHORT_RANKING = 10
 LONG_RANKING = 50
@@ -36,13 +39,15 @@ _QUESTION = [*_COMPARISON, "focus_filter", "cut"]
 
 
 def national_percentile(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """For every place with income and every line, the percentage of such places with a strictly lower share."""
-    country = Window.partitionBy("period", "linha")
+    """For every place with income and every line, the percentage of such places with a strictly lower share.
+
+    The whole country is one group, so its ranks are counted across tasks and not in a window.
+    """
+    lines = long_panel(income_panel(spark, data_dir, warehouse).where(F.col("massa_total") != 0))
+    shares = materialize(lines.select(*KEY, "linha", F.zeroifnull(F.when(F.col("n") > 0, F.col("part"))).alias("part")))
     return (
-        long_panel(income_panel(spark, data_dir, warehouse).where(F.col("massa_total") != 0))
-        .select(*KEY, "linha", F.zeroifnull(F.when(F.col("n") > 0, F.col("part"))).alias("part"))
-        .withColumn("n_below", F.rank().over(country.orderBy("part")).cast("bigint") - 1)
-        .withColumn("n_places", F.count("*").over(country))
+        with_rows_below(shares, ["period", "linha"], "part", spread_by="cod_ibge")
+        .withColumnRenamed("group_size", "n_places")
         .withColumn("percentile", 100 * F.col("n_below") / F.col("n_places"))
     )
 
@@ -216,9 +221,8 @@ def answer_questions(lookups: DataFrame, warehouse: str) -> DataFrame:
 
     Each distinct question is worked out once. One that names no published place and line is not ``found``.
     """
-    spark = lookups.sparkSession
-    index = read_current(spark, f"{warehouse}/site/index", format="json").withColumnRenamed("id", "cod_ibge")
-    documents = read_current(spark, f"{warehouse}/site/documents", format="json")
+    catalogue = Catalogue(lookups.sparkSession, warehouse)
+    index, documents = catalogue.read("index").withColumnRenamed("id", "cod_ibge"), catalogue.read("documents")
 
     leader = largest_first({line: F.zeroifnull(f"linhas.{line.key}.part") for line in CIRCLE})[0]["linha"]
     places = materialize(documents.select(*KEY, leader.alias("leader")).join(index.drop("seq", "pop", "pop18"), KEY))
@@ -270,12 +274,10 @@ def answer_questions(lookups: DataFrame, warehouse: str) -> DataFrame:
 def answers_from_published_site(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every reader's whole answer from the site's files: the place's figures, its peers, the ranking and its top line.
 
-    The site is published first, unless ``warehouse`` already holds it.
+    Periods that have no release in ``warehouse`` are released first.
     """
     lookups = spark.read.schema(schemas.PLACE_LOOKUPS).parquet(f"{data_dir}/place_lookups.parquet")
-    warehouse = warehouse or new_run_folder(spark)
-    publish_site_once(spark, data_dir, warehouse)
-    return answer_questions(lookups, warehouse)
+    return answer_questions(lookups, release_absent(spark, data_dir, warehouse).warehouse)
 
 
 def search_key(text: Column) -> Column:
@@ -293,12 +295,14 @@ def search_places(spark: SparkSession, data_dir: str, warehouse: str | None = No
     """Up to eight places for each typed term, ignoring case and accents; prefix hits and larger places first.
 
     Each distinct term is answered once. It meets only the places whose name holds its opening piece, through
-    an equi-join with an index of name pieces, and is then tested against them in full.
+    an equi-join with an index of name pieces, and is then tested against them in full. Places and their population
+    come from the raw tables, which cover every year, or else from the releases in ``warehouse``.
     """
     lookups = spark.read.schema(schemas.PLACE_LOOKUPS).parquet(f"{data_dir}/place_lookups.parquet")
-    if published := warehouse and stored_periods(spark, f"{warehouse}/gold/panel"):
-        panel = read_current(spark, f"{warehouse}/gold/panel").withColumn("ano", F.substring("period", 1, 4))
-        dimension = panel.where(F.col("period") == published[-1])
+    if warehouse and not FileSystem(spark, data_dir).exists(f"{data_dir}/population.parquet"):
+        catalogue = Catalogue(spark, warehouse)
+        panel = catalogue.read("panel").withColumn("ano", F.substring("period", 1, 4))
+        dimension = catalogue.read("panel", catalogue.periods[-1:])
         residents = panel.groupBy("ano", "cod_ibge").agg(F.max_by("pop_total", "period").alias("pop_total"))
     else:
         population = spark.read.schema(schemas.POPULATION).parquet(f"{data_dir}/population.parquet")

@@ -1,4 +1,4 @@
-"""What the public site is fed, and what it says. Values are rounded here and nowhere earlier, half to even.
+"""What the public site is fed. Values are rounded here and nowhere earlier, half to even.
 
 A line without records is listed as suppressed and never shown as zero. No field adds up people, because the
 lines count different things.
@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from townledger import schemas
 from townledger.columns import MONEY
-from townledger.domain import LEGAL_FORMS_BY_LEVEL, LINES, PUBLIC, SIZE_BANDS, WELFARE
-from townledger.errors import UnfitInputError
-from townledger.execution import materialize, new_run_folder
-from townledger.income.findings import largest_first, lines_by_amount, town_hall_leads, transfers_lead
-from townledger.income.panel import KEY, income_panel, size_band, under_periods
+from townledger.domain import LEGAL_FORMS_BY_LEVEL, LINES, PUBLIC, WELFARE
+from townledger.execution import new_run_folder
+from townledger.income.panel import KEY, income_panel, payment_periods, size_band, under_periods
 from townledger.records.places import flatten_places, sum_population
-from townledger.storage import new_version, read_current, stored_periods
+from townledger.storage import new_version, read_current
 
 # Portuguese month names.
 MONTHS = "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro".split()
@@ -38,9 +36,9 @@ _OWN_FIELDS = {
 }
 
 
-def write_index(places: DataFrame, warehouse: str) -> None:
-    """Publish the light list that search and filters run on: one JSON Lines file per period, sorted by name."""
-    index = (
+def place_index(places: DataFrame) -> DataFrame:
+    """The light list that search and filters run on, ready to be written as one file per period, sorted by name."""
+    return (
         places.repartition("period")
         .select(
             "period",
@@ -55,25 +53,27 @@ def write_index(places: DataFrame, warehouse: str) -> None:
         )
         .sortWithinPartitions("period", "seq")
     )
-    with new_version(index, f"{warehouse}/site/index") as folder:
-        index.write.partitionBy("period").json(folder)
 
 
 def publish_place_index(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The JSON index of places that search and filters run on, as read back. It needs no income figures."""
+    """The JSON index of places that search and filters run on, as read back.
+
+    Every release holds such an index. This job exports it by itself, which needs no income figures.
+    """
     benefits = spark.read.schema(schemas.BENEFITS).parquet(f"{data_dir}/benefits.parquet")
     instalments = spark.read.schema(schemas.INSTALMENTS).parquet(f"{data_dir}/instalments.parquet")
     population = spark.read.schema(schemas.POPULATION).parquet(f"{data_dir}/population.parquet")
     dimension = flatten_places(spark.read.schema(schemas.PLACES).parquet(f"{data_dir}/places.parquet"))
 
-    months = benefits.select("competencia").union(instalments.select("mes_competencia")).distinct()
-    periods = [row.competencia for row in months.collect()]
+    periods = payment_periods(benefits, instalments)
     residents = sum_population(population.where(F.col("ano").isin([period[:4] for period in periods])), dimension)
     places = under_periods(dimension, periods).join(under_periods(residents, periods), KEY, "left")
 
-    warehouse = warehouse or new_run_folder(spark)
-    write_index(places.withColumn("porte", size_band(F.col("pop_total"))), warehouse)
-    return read_current(spark, f"{warehouse}/site/index", format="json")
+    index = place_index(places.withColumn("porte", size_band(F.col("pop_total"))))
+    table = f"{warehouse or new_run_folder(spark)}/exports/place_index"
+    with new_version(index, table, periods) as folder:
+        index.write.partitionBy("period").json(folder)
+    return read_current(spark, table, format="json")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
@@ -124,21 +124,6 @@ def place_documents(panel: DataFrame) -> DataFrame:
     )
 
 
-def write_site(panel: DataFrame, warehouse: str) -> None:
-    """Publish the index and the documents of the panel's periods. A period counts as published by its documents."""
-    write_index(panel, warehouse)
-    documents = place_documents(panel)
-    with new_version(documents, f"{warehouse}/site/documents") as folder:
-        documents.write.partitionBy("period").json(folder)
-
-
-def publish_site_once(spark: SparkSession, data_dir: str, warehouse: str) -> None:
-    """Publish the index and the documents, unless ``warehouse`` already has both."""
-    if not all(stored_periods(spark, f"{warehouse}/site/{name}") for name in ("index", "documents")):
-        panel = income_panel(spark, data_dir, warehouse, with_population=True, with_registry=True)
-        write_site(materialize(panel), warehouse)
-
-
 def document_lines(documents: DataFrame) -> DataFrame:
     """Flatten documents to four rows each. A suppressed line's figures are null."""
     rows = []
@@ -154,16 +139,6 @@ def document_lines(documents: DataFrame) -> DataFrame:
     return documents.select(*KEY, F.inline(F.array(*rows)))
 
 
-def publish_place_documents(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The rounded JSON document of each place, as read back, one row per line."""
-    documents = place_documents(income_panel(spark, data_dir, warehouse, with_population=True, with_registry=True))
-
-    table = f"{warehouse or new_run_folder(spark)}/site/documents"
-    with new_version(documents, table) as folder:
-        documents.write.partitionBy("period").json(folder)
-    return document_lines(read_current(spark, table, format="json"))
-
-
 def number_text(value: Column, places: int = 0) -> Column:
     """``1234567.8`` as ``1.234.567,8``. Pass an integer or a decimal, whose halves are exact."""
     return F.translate(F.format_number(F.bround(value, places), places), ",.", ".,")
@@ -208,35 +183,3 @@ def place_statements(spark: SparkSession, data_dir: str, warehouse: str | None =
         F.when(is_shown, F.element_at(F.lit([line.unit_text for line in LINES]), seq)).otherwise("").alias("unit_text"),
         *(F.when(is_shown, text).otherwise(ABSENT_TEXT).alias(name) for name, text in figures.items()),
     )
-
-
-def site_headlines(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The front page's figures, computed from the published JSON so that any correction reaches the text."""
-    warehouse = warehouse or new_run_folder(spark)
-    publish_site_once(spark, data_dir, warehouse)
-    index = read_current(spark, f"{warehouse}/site/index", format="json").withColumnRenamed("id", "cod_ibge")
-    documents = read_current(spark, f"{warehouse}/site/documents", format="json")
-
-    public = F.col(f"linhas.{PUBLIC.key}")
-    if not documents.where(public["n"].isNotNull() & public["massa_municipal"].isNull()).isEmpty():
-        raise UnfitInputError("a published public line has no massa_municipal; publish the documents again")
-
-    places = (
-        documents.where(F.col("massa_total") != 0)
-        .withColumns({line.count: F.col(f"linhas.{line.key}.n") for line in LINES})
-        .withColumns({line.amount: F.col(f"linhas.{line.key}.massa") for line in LINES})
-        .withColumn("salario_publico_municipal_massa", F.zeroifnull(public["massa_municipal"]))
-        .withColumn("leader", lines_by_amount()[0]["linha"])
-        .join(index, KEY)
-    )
-    is_small, is_north = F.col("porte") == SIZE_BANDS[0][0], F.col("regiao") == "N"
-    top = largest_first({line: F.count_if(F.col("leader") == line.key) for line in LINES})[0]
-    return places.groupBy("period").agg(
-        F.count("*").alias("n_places"),
-        F.count_if(is_small).alias("small_places"),
-        F.count_if(is_small & transfers_lead()).alias("small_transfers_lead"),
-        F.count_if(is_north).alias("north_places"),
-        F.count_if(is_north & town_hall_leads()).alias("north_payroll_leads"),
-        top["linha"].alias("top_line"),
-        (100 * top["value"] / F.count("*")).alias("top_line_pct"),
-    )

@@ -5,7 +5,7 @@ answer from a published panel, also take a ``warehouse``; by default a new folde
 """
 
 from townledger.geometry import boundaries, maps, mesh
-from townledger.income import findings, monthly, panel, rankings, website
+from townledger.income import findings, monthly, panel, publication, rankings, refresh, website
 from townledger.records import link_review, pay_model, payroll, pensions, places, profiling, reconciliation, welfare
 from townledger.sources import feeds, ingest, landing
 
@@ -75,7 +75,9 @@ _ALL = (
     monthly.validation_report,
     monthly.monthly_run,
     monthly.backfill_periods_with_restart,
-    monthly.publication_tie_out,
+    publication.publication_tie_out,
+    publication.publish_period_releases,
+    refresh.refresh_site_from_deliveries,
     findings.dominant_line,
     findings.rank_lines_in_place,
     findings.composition_features,
@@ -86,9 +88,9 @@ _ALL = (
     findings.period_comparison,
     findings.composition_clusters,
     website.publish_place_index,
-    website.publish_place_documents,
+    publication.publish_place_documents,
     website.place_statements,
-    website.site_headlines,
+    publication.site_headlines,
     rankings.national_percentile,
     rankings.share_distribution,
     rankings.exposure_by_size_band,

@@ -19,7 +19,7 @@ from townledger.domain import MINIMUM_WAGE
 from townledger.execution import lookup_side, materialize, new_run_folder
 from townledger.records.payroll import clean_jobs, with_sector
 from townledger.records.places import flatten_places
-from townledger.storage import new_version, read_current
+from townledger.storage import new_version, periods_of, read_current
 
 TRAITS = ("occupation", "occupation_group", "schooling", "age", "hours", "legal_form", "level", "state")
 
@@ -154,7 +154,7 @@ def impute_december_pay(spark: SparkSession, data_dir: str, warehouse: str | Non
             F.avg(F.abs(F.log(F.col("predicted_pay") / F.col("remun_dez")))).alias("mean_abs_log_error"),
         )
     )
-    with new_version(error, f"{warehouse}/models/december_pay_error") as folder:
+    with new_version(error, f"{warehouse}/models/december_pay_error", periods_of(predicted, "ano")) as folder:
         error.write.partitionBy("ano").parquet(folder)
     return predicted
 

@@ -15,7 +15,7 @@ from townledger.domain import EVERYWHERE, LEGAL_FORMS_BY_LEVEL, MINIMUM_WAGE, UN
 from townledger.errors import UnfitInputError
 from townledger.execution import materialize, new_run_folder
 from townledger.records.places import flatten_places, ledger
-from townledger.storage import new_version, read_current
+from townledger.storage import new_version, periods_of, read_current
 
 # How the register has spelled "employed on 31 December" over the years.
 ACTIVE_FLAGS = ("1", "SIM", "Sim")
@@ -183,12 +183,13 @@ def payroll_by_sector(spark: SparkSession, data_dir: str, warehouse: str | None
     records = spark.read.schema(schemas.JOB_RECORDS).parquet(f"{data_dir}/job_records.parquet")
     dimension = flatten_places(spark.read.schema(schemas.PLACES).parquet(f"{data_dir}/places.parquet"))
 
-    payroll, exclusions = payroll_tables(materialize(tally_jobs(records)), dimension)
+    tally = materialize(tally_jobs(records))
+    payroll, exclusions = payroll_tables(tally, dimension)
 
-    warehouse = warehouse or new_run_folder(spark)
-    with new_version(payroll, f"{warehouse}/yearly/rais") as folder:
+    warehouse, years = warehouse or new_run_folder(spark), periods_of(tally, "ano")
+    with new_version(payroll, f"{warehouse}/yearly/rais", years) as folder:
         payroll.write.partitionBy("ano").parquet(folder)
-    with new_version(exclusions, f"{warehouse}/yearly/job_exclusions") as folder:
+    with new_version(exclusions, f"{warehouse}/yearly/job_exclusions", years) as folder:
         exclusions.write.partitionBy("ano").parquet(folder)
     return read_current(spark, f"{warehouse}/yearly/rais")
 

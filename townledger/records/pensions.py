@@ -12,7 +12,7 @@ from townledger.columns import CENT, MONEY, full_key, locale_cents, ratio, short
 from townledger.errors import UnfitInputError
 from townledger.execution import lookup_side, materialize, new_run_folder
 from townledger.records.places import flatten_places, ledger, link_problems
-from townledger.storage import new_version, read_current, stored_periods
+from townledger.storage import new_version, periods_of, read_current
 
 # A label is the agency's five-digit code, the state and the start of the name: "05045-Ce-Fortaleza".
 LABEL = r"\A *[0-9]{5}-[A-Z][a-z]-"
@@ -117,8 +117,8 @@ def benefit_crosswalk(spark: SparkSession, data_dir: str, warehouse: str | None
     aliases = spark.read.schema(schemas.PLACE_ALIASES).parquet(f"{data_dir}/place_aliases.parquet")
 
     labels = benefits.select(F.col("competencia").alias("period"), "mun_resid").distinct()
-    crosswalk = materialize(crosswalk_of(link_labels(labels, dimension, aliases)))
-    periods = [row.period for row in crosswalk.select("period").distinct().collect()]
+    linked = materialize(link_labels(labels, dimension, aliases))
+    crosswalk, periods = crosswalk_of(linked), periods_of(linked)
 
     warehouse = warehouse or new_run_folder(spark)
     for name, rows in {"silver/depara_inss": crosswalk, "reports/benefit_links": link_problems(crosswalk)}.items():
@@ -165,9 +165,9 @@ def benefits_by_type(
     if strict and (first := unreadable.where(F.col("n_unreadable") > 0).orderBy("period").first()):
         raise UnfitInputError(f"{first.n_unreadable} unreadable benefit amounts in {first.period}")
 
-    warehouse = warehouse or new_run_folder(spark)
+    warehouse, periods = warehouse or new_run_folder(spark), periods_of(linked)
     for name, rows in {**benefit_tables(linked), "reports/unreadable_benefits": unreadable}.items():
-        with new_version(rows, f"{warehouse}/{name}") as folder:
+        with new_version(rows, f"{warehouse}/{name}", periods) as folder:
             rows.write.partitionBy("period").parquet(folder)
     return read_current(spark, f"{warehouse}/silver/inss")
 
@@ -182,17 +182,18 @@ def rerun_period_with_aliases(spark: SparkSession, data_dir: str, warehouse: str
     aliases = spark.read.schema(schemas.PLACE_ALIASES).parquet(f"{data_dir}/place_aliases.parquet")
     warehouse = warehouse or new_run_folder(spark)
 
-    def load(records: DataFrame, known_aliases: DataFrame, periods: list[str]) -> None:
+    def load(records: DataFrame, known_aliases: DataFrame) -> list[str]:
         labels = tally_labels(records, "especie_cod", "especie_nome")
         linked = materialize(link_labels(labels, dimension, known_aliases))
+        periods = periods_of(linked)
         for name, rows in {**benefit_tables(linked), "silver/depara_inss": crosswalk_of(linked)}.items():
             with new_version(rows, f"{warehouse}/{name}", periods) as folder:
                 rows.write.partitionBy("period").parquet(folder)
+        return periods
 
-    load(benefits, aliases.limit(0), periods=[])
-    latest = stored_periods(spark, f"{warehouse}/silver/inss_nao_alocado")[-1:]
+    latest = load(benefits, aliases.limit(0))[-1:]
     for _ in range(2):
-        load(benefits.where(F.col("competencia").isin(latest)), aliases, latest)
+        load(benefits.where(F.col("competencia").isin(latest)), aliases)
 
     return (
         read_current(spark, f"{warehouse}/silver/inss")

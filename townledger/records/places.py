@@ -3,6 +3,8 @@
 The population gives the denominators of the panel's rates, and the household registry its family sizes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,18 +13,17 @@ from townledger.columns import MONEY, ratio, whole_number
 from townledger.domain import ADULT_AGE
 from townledger.errors import UnfitInputError
 from townledger.execution import lookup_side, materialize, new_run_folder
-from townledger.storage import new_version, read_current
+from townledger.storage import new_version, periods_of, read_current
 
 
-def flatten_places(places: DataFrame) -> DataFrame:
-    """The official list as the dimension ``cod_ibge, nome, uf, regiao``.
+def flatten_places(places: DataFrame, *keep: str) -> DataFrame:
+    """The official list as the dimension ``cod_ibge, nome, uf, regiao``, followed by ``keep``.
 
     Places created after micro-regions were abolished have none, and name their state through the newer hierarchy.
     """
     state = F.nvl2("microrregiao", "microrregiao.mesorregiao.uf", "regiao_imediata.regiao_intermediaria.uf")
-    return places.select(
-        F.col("id").alias("cod_ibge"), "nome", state["sigla"].alias("uf"), state["regiao"]["sigla"].alias("regiao")
-    )
+    region = state["regiao"]["sigla"].alias("regiao")
+    return places.select(F.col("id").alias("cod_ibge"), "nome", state["sigla"].alias("uf"), region, *keep)
 
 
 def place_dimension(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -58,7 +59,7 @@ def population_by_place(spark: SparkSession, data_dir: str, warehouse: str | Non
         raise UnfitInputError("no population code matches a place")
 
     table = f"{warehouse or new_run_folder(spark)}/yearly/populacao"
-    with new_version(residents, table) as folder:
+    with new_version(residents, table, periods_of(population, "ano")) as folder:
         residents.write.partitionBy("ano").parquet(folder)
     return read_current(spark, table)
 
@@ -122,19 +123,24 @@ def household_profile(
     if registry.isEmpty():
         raise UnfitInputError("the registry extract is empty")
 
-    warehouse = warehouse or new_run_folder(spark)
+    warehouse, periods = warehouse or new_run_folder(spark), periods_of(registry, "competencia")
     for name, rows in registry_tables(place_households(registry, dimension), strict).items():
-        with new_version(rows, f"{warehouse}/{name}") as folder:
+        with new_version(rows, f"{warehouse}/{name}", periods) as folder:
             rows.write.partitionBy("period").parquet(folder)
     return read_current(spark, f"{warehouse}/silver/cadunico")
 
 
-def candidate_pairs(names: DataFrame, keyed_places: DataFrame) -> DataFrame:
+def _every_pair(names: DataFrame, places: DataFrame, block: list[str]) -> DataFrame:
+    return names.join(lookup_side(places), block)
+
+
+def candidate_pairs(names: DataFrame, keyed_places: DataFrame, pair_up: Callable = _every_pair) -> DataFrame:
     """Pair each unlinked name's ``key`` with the ``place_key`` of every place in its state that no name has claimed.
 
     Each pair of keys comes once, however many periods, codes and spellings share it, and lists the ``candidates`` it
     stands for as ``period, uf, cod_ibge``. The list of places bounds a key's partners, and keys are spread over the
-    cluster before they are paired, so a state full of junk names does not end up in one task.
+    cluster before they are paired, so a state full of junk names does not end up in one task. A ``pair_up``
+    of the caller's may leave out the pairs that it has no use for.
     """
     unlinked = names.where(F.col("cod_ibge").isNull()).select("period", "uf", "key")
     free_places = (
@@ -143,10 +149,9 @@ def candidate_pairs(names: DataFrame, keyed_places: DataFrame) -> DataFrame:
         .join(keyed_places.select("uf", "cod_ibge", "place_key"), "uf")
         .join(names, ["period", "cod_ibge"], "left_anti")
     )
+    spread = unlinked.repartition(names.sparkSession.sparkContext.defaultParallelism, "key").distinct()
     return (
-        unlinked.repartition(names.sparkSession.sparkContext.defaultParallelism, "key")
-        .distinct()
-        .join(lookup_side(free_places), ["period", "uf"])
+        pair_up(spread, free_places, ["period", "uf"])
         .groupBy("key", "place_key")
         .agg(F.collect_list(F.struct("period", "uf", "cod_ibge")).alias("candidates"))
     )

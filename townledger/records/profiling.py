@@ -15,7 +15,7 @@ from townledger.domain import EVERYWHERE
 from townledger.execution import lookup_side, materialize, new_run_folder
 from townledger.records.payroll import clean_jobs, with_sector
 from townledger.records.places import flatten_places
-from townledger.storage import new_version, read_current
+from townledger.storage import new_version, periods_of, read_current
 
 FREQUENT_SHARE = Decimal("0.002")
 
@@ -92,10 +92,10 @@ def raw_feed_profile(spark: SparkSession, data_dir: str, warehouse: str | None =
         .union(benefits.unpivot("competencia", None, "field", "raw").withColumn("feed", F.lit("benefits")))
         .union(instalments.unpivot("mes_competencia", None, "field", "raw").withColumn("feed", F.lit("instalments")))
     )
-    profile = profile_fields(cells.withColumnRenamed("ano", "period"))
+    profile = materialize(profile_fields(cells.withColumnRenamed("ano", "period")))
 
     table = f"{warehouse or new_run_folder(spark)}/reports/feed_profile"
-    with new_version(profile, table) as folder:
+    with new_version(profile, table, periods_of(profile)) as folder:
         profile.write.partitionBy("period", "feed").parquet(folder)
     return read_current(spark, table)
 

@@ -1,19 +1,48 @@
 """Checks that stand between the raw records and publication: fit inputs, conserved money, and the official totals."""
 
+import operator
+from collections.abc import Callable, Mapping
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger import schemas
 from townledger.columns import CENT, MONEY, locale_cents, point_cents, whole_number
-from townledger.execution import new_run_folder
+from townledger.execution import materialize, new_run_folder
 from townledger.records import payroll, pensions, welfare
 from townledger.records.places import flatten_places, ledger, sum_population
-from townledger.storage import new_version, read_current
+from townledger.storage import new_version, periods_of, read_current
 
 MAX_DEVIATION_PCT = 1
 
 # The agency's summary sheets open with four rows of titles, which may look numeric.
-_FIRST_CONTROL_ROW = 5
+FIRST_CONTROL_ROW = 5
+
+
+class Condition(NamedTuple):
+    """How one of a period's counts, be it a number or a column, must compare with zero, and what to say otherwise."""
+
+    compare: Callable
+    failure: str
+
+
+# What a period needs to be fit for publication. Unreadable instalments are counted, but do not stop it.
+GATE = {
+    "benefit_rows": Condition(operator.gt, "nothing usable in the benefits extract"),
+    "instalment_rows": Condition(operator.gt, "nothing usable in the welfare extract"),
+    "registry_rows": Condition(operator.gt, "nothing usable in the registry extract"),
+    "job_rows": Condition(operator.gt, "nothing usable in the jobs extract"),
+    "population_places": Condition(operator.gt, "nothing usable in the population extract"),
+    "unreadable_benefits": Condition(operator.eq, "{} unreadable benefit amounts"),
+}
+
+
+def gate_failures(counts: Mapping[str, int]) -> list[str]:
+    """Why a period with these counts is unfit. Conditions on counts that are not given are not tested."""
+    given = [(condition, counts[name]) for name, condition in GATE.items() if name in counts]
+    return [condition.failure.format(count) for condition, count in given if not condition.compare(count, 0)]
 
 
 def ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +74,7 @@ def ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     place_counts = sum_population(population, dimension).groupBy("ano").agg(F.count("*").alias("population_places"))
     registry_counts = registry.groupBy(F.col("competencia").alias("period")).agg(F.count("*").alias("registry_rows"))
 
-    all_present = F.least("benefit_rows", "instalment_rows", "job_rows", "population_places", "registry_rows") > 0
+    passed = reduce(operator.and_, (condition.compare(F.col(name), 0) for name, condition in GATE.items()))
     return (
         benefit_counts.join(instalment_counts, "period", "full")
         .withColumn("ano", F.substring("period", 1, 4))
@@ -54,7 +83,7 @@ def ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(registry_counts, "period", "left")
         .drop("ano")
         .fillna(0)
-        .withColumn("passed", all_present & (F.col("unreadable_benefits") == 0))
+        .withColumn("passed", passed)
     )
 
 
@@ -70,29 +99,36 @@ def unallocated_ledger(spark: SparkSession, data_dir: str, warehouse: str | None
     payments = welfare.clean_instalments(instalments)
     crosswalk = welfare.link_the_rest(welfare.link_exactly(payments, dimension), dimension, aliases)
     job_totals = payroll.place_jobs(payroll.tally_jobs(job_records), dimension).withColumnRenamed("ano", "period")
-    ledgers = (
+    ledgers = materialize(
         ledger(benefit_totals, "benefits", "qtde", "valor")
         .unionByName(ledger(welfare.count_families(payments, crosswalk), "instalments", "n_instalments", "valor_comp"))
         .unionByName(ledger(job_totals, "jobs", "vinculos", "massa_salarial"))
     )
 
     table = f"{warehouse or new_run_folder(spark)}/reports/unallocated"
-    with new_version(ledgers, table) as folder:
+    with new_version(ledgers, table, periods_of(ledgers)) as folder:
         ledgers.write.partitionBy("period").parquet(folder)
     return read_current(spark, table)
 
 
+def control_figures(control_totals: DataFrame) -> DataFrame:
+    """The rows after a sheet's titles, with ``n`` and ``cents``. One ``is_usable`` if it has both, and no zero."""
+    n, cents = whole_number(F.col("quantidade")), point_cents(F.col("valor"))
+    return control_totals.where(F.col("row_no") >= FIRST_CONTROL_ROW).select(
+        "sheet_id",
+        F.col("competencia").alias("period"),
+        F.coalesce(F.regexp_extract(F.trim("especie"), "^[0-9]*", 0), F.lit("")).alias("especie"),
+        n.alias("n"),
+        cents.alias("cents"),
+        F.coalesce((n != 0) & (cents != 0), F.lit(False)).alias("is_usable"),
+    )
+
+
 def official_figures(control_totals: DataFrame, *by: str) -> DataFrame:
     """The agency's own totals per period, and per ``especie`` if asked. A row with a bad cell is skipped whole."""
     return (
-        control_totals.where(F.col("row_no") >= _FIRST_CONTROL_ROW)
-        .select(
-            F.col("competencia").alias("period"),
-            F.coalesce(F.regexp_extract(F.trim("especie"), "^[0-9]*", 0), F.lit("")).alias("especie"),
-            whole_number(F.col("quantidade")).alias("n"),
-            point_cents(F.col("valor")).alias("cents"),
-        )
-        .where((F.col("n") != 0) & (F.col("cents") != 0))
+        control_figures(control_totals)
+        .where(F.col("is_usable"))
         .groupBy("period", *by)
         .agg(F.sum("n").alias("official_n"), (F.sum("cents") * CENT).cast(MONEY).alias("official_amount"))
     )
@@ -125,7 +161,7 @@ def comparison_text() -> Column:
     verdict = (
         F.when(F.col("status") == "ok", "Benefits agree with the official total.")
         .when(F.col("status") == "warn", f"WARNING: benefits are over {MAX_DEVIATION_PCT}% off the official total.")
-        .otherwise("Benefits could not be compared with an official total.")
+        .otherwise("WARNING: benefits could not be compared with an official total.")
     )
     official = F.format_string(
         "Official total: %d benefits, R$ %s\nDeviation: %+.4f%% in count, %+.4f%% in amount",

@@ -4,26 +4,20 @@ Linking works on distinct place names, never on records. A family (``nis``) is c
 spreads even the largest city over all tasks.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from townledger import schemas
 from townledger.columns import CENT, MONEY, WHOLE_PERIOD, bare_key, full_key, locale_cents, ratio
 from townledger.domain import EVERYWHERE
 from townledger.execution import lookup_side, materialize, new_run_folder
 from townledger.records.places import candidate_pairs, flatten_places, ledger, link_problems, place_households
-from townledger.storage import new_version, read_current
+from townledger.records.similarity import keep_similar, plausible_pairs
+from townledger.storage import new_version, periods_of, read_current
 
 CODE_KEY = ["period", "uf", "siafi"]
 NAME_KEY = [*CODE_KEY, "municipio"]
 
-MIN_SIMILARITY = 0.85
-
-# Winkler's bonus for a common prefix: the Jaro score that earns it, its weight, and the characters that count.
-_BONUS_ABOVE, _BONUS_PER_CHARACTER, _BONUS_CHARACTERS = 0.7, 0.1, 4
-
 # 2 ** 15 registers: a standard error of 0.6% in at most 32 KiB.
 _SKETCH_BITS = 15
 
@@ -61,45 +55,11 @@ def link_exactly(payments: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def jaro_winkler(left: str, right: str) -> float:
-    """The similarity of two keys from 0 to 1 (Winkler, 1990), which Spark lacks. An empty key scores 0."""
-    reach = max(max(len(left), len(right)) // 2 - 1, 0)
-    matched: dict[int, str] = {}
-    for position, char in enumerate(left):
-        partner = right.find(char, max(position - reach, 0), position + reach + 1)
-        while partner in matched:
-            partner = right.find(char, partner + 1, position + reach + 1)
-        if partner >= 0:
-            matched[partner] = char
-    if not matched:
-        return 0.0
-    common = len(matched)
-    out_of_order = sum(right[at] != char for at, char in zip(sorted(matched), matched.values(), strict=True))
-    jaro = (common / len(left) + common / len(right) + (common - out_of_order // 2) / common) / 3
-    if jaro <= _BONUS_ABOVE:
-        return jaro
-    longest = min(_BONUS_CHARACTERS, len(left), len(right))
-    prefix = next((at for at in range(longest) if left[at] != right[at]), longest)
-    return jaro + prefix * _BONUS_PER_CHARACTER * (1 - jaro)
-
-
 def similar_places(exact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each name without an exact link, once for every free place of its state that resembles it, with their ``sim``."""
-
-    @F.arrow_udf(DoubleType())
-    def similarity(keys: pa.Array, place_keys: pa.Array) -> pa.Array:
-        return pa.array(list(map(jaro_winkler, keys.to_pylist(), place_keys.to_pylist())), pa.float64())
-
-    # Nondeterministic only so that Catalyst does not move the scoring below the step that makes pairs distinct.
-    # Rounded, so that scores that are equal on paper tie and the threshold does not hang on binary noise.
-    score = F.round(similarity.asNondeterministic()("key", "place_key"), 9)
     names = exact.dropna(subset=NAME_KEY)
-    close = (
-        candidate_pairs(names, dimension.withColumn("place_key", full_key(F.col("nome"))))
-        .withColumn("sim", score)
-        .where(F.col("sim") >= MIN_SIMILARITY)
-        .select("key", "sim", F.inline("candidates"))
-    )
+    pairs = candidate_pairs(names, dimension.withColumn("place_key", full_key(F.col("nome"))), pair_up=plausible_pairs)
+    close = keep_similar(pairs).select("key", "sim", F.inline("candidates"))
     unlinked = names.where(F.col("cod_ibge").isNull()).drop("cod_ibge")
     return unlinked.join(close, ["period", "uf", "key"]).select(*NAME_KEY, "cod_ibge", "sim")
 
@@ -154,8 +114,8 @@ def welfare_crosswalk(spark: SparkSession, data_dir: str, warehouse: str | None
     dimension = flatten_places(spark.read.schema(schemas.PLACES).parquet(f"{data_dir}/places.parquet"))
     aliases = spark.read.schema(schemas.PLACE_ALIASES).parquet(f"{data_dir}/place_aliases.parquet")
 
-    crosswalk = materialize(link_the_rest(link_exactly(payments, dimension), dimension, aliases))
-    periods = [row.period for row in crosswalk.select("period").distinct().collect()]
+    names = link_exactly(payments, dimension)
+    crosswalk, periods = materialize(link_the_rest(names, dimension, aliases)), periods_of(names)
 
     problems = link_problems(crosswalk)
     with new_version(problems, f"{warehouse or new_run_folder(spark)}/reports/welfare_links", periods) as folder:
@@ -214,9 +174,9 @@ def welfare_two_bases(spark: SparkSession, data_dir: str, warehouse: str | None
     crosswalk = link_the_rest(link_exactly(payments, dimension), dimension, aliases)
     by_place = materialize(count_families(payments, crosswalk))
 
-    warehouse = warehouse or new_run_folder(spark)
+    warehouse, periods = warehouse or new_run_folder(spark), periods_of(by_place)
     for name, rows in welfare_tables(by_place).items():
-        with new_version(rows, f"{warehouse}/{name}") as folder:
+        with new_version(rows, f"{warehouse}/{name}", periods) as folder:
             rows.write.partitionBy("period").parquet(folder)
     return read_current(spark, f"{warehouse}/silver/bolsa_familia")
 
@@ -348,7 +308,7 @@ def approx_welfare_families(spark: SparkSession, data_dir: str, warehouse: str |
     )
 
     table = f"{warehouse or new_run_folder(spark)}/models/family_sketches"
-    with new_version(sketches, table) as folder:
+    with new_version(sketches, table, periods_of(payments)) as folder:
         sketches.write.partitionBy("period").parquet(folder)
 
     return (

@@ -19,12 +19,16 @@ from townledger.columns import CENT, MONEY, locale_cents, point_cents, whole_num
 from townledger.execution import lookup_side, materialize, new_run_folder
 from townledger.filesystem import scratch_folder
 from townledger.records.places import registry_figures
+from townledger.sources.archives import Layout, cut_archives
 from townledger.sources.landing import describe, open_delivery
-from townledger.sources.unpack import cut_into_blocks, dbase_blocks, text_blocks, zipped_blocks
-from townledger.storage import new_version, read_current
+from townledger.sources.unpack import cut_text_files
+from townledger.storage import new_version, periods_of, read_current
 
 ACCEPTED, QUARANTINED, UNUSABLE = "accepted", "quarantined", "unusable"
 
+# In a stored table, each delivery that has been read also has one row with this outcome.
+PARSED = "parsed"
+
 # The headers under which the employment register has published each field, in order of preference.
 JOB_HEADERS = {
     "municipio": ("município - código", "municipio - codigo", "município", "municipio"),
@@ -58,7 +62,7 @@ class Dialect(NamedTuple):
 BENEFIT_DIALECT = Dialect(";", quoted=False)
 INSTALMENT_DIALECT = Dialect(";", quoted=True)
 JOB_DIALECT = Dialect(",", quoted=True)
-REGISTRY_DIALECT = Dialect(",", quoted=False, encoding="UTF-8")
+REGISTRY_DIALECT = Dialect(",", quoted=True, encoding="UTF-8")
 
 
 def decode_text(content: Column, dialect: Dialect) -> Column:
@@ -121,7 +125,7 @@ def _feed_table(lines: DataFrame, texts: Mapping[str, Column], is_whole: Column,
 
 def positional_records(deliveries: DataFrame, scratch: str, dialect: Dialect, fields: Sequence[str]) -> DataFrame:
     """The CSV members of ZIP archives, read by position whatever their header says; the benefits' repeats a name."""
-    blocks, unusable = cut_into_blocks(deliveries, partial(zipped_blocks, suffix=".csv", cutter=text_blocks), scratch)
+    blocks, unusable = cut_archives(deliveries, Layout(".csv"), scratch)
     texts = {field: F.get("fields", position) for position, field in enumerate(fields)}
     return _feed_table(_split_lines(blocks, dialect), texts, F.size("fields") == len(fields), unusable)
 
@@ -187,12 +191,12 @@ def _headed_records(
 
 def job_records(deliveries: DataFrame, scratch: str) -> DataFrame:
     """Job files, whose headers drift from year to year, stacked with their columns aligned by meaning."""
-    return _headed_records(*cut_into_blocks(deliveries, text_blocks, scratch), JOB_DIALECT, JOB_HEADERS)
+    return _headed_records(*cut_text_files(deliveries, scratch), JOB_DIALECT, JOB_HEADERS)
 
 
 def registry_records(deliveries: DataFrame, scratch: str) -> DataFrame:
     """Registry extracts. One bad line rejects the whole extract, since a partial one would pass for complete."""
-    blocks, unusable = cut_into_blocks(deliveries, text_blocks, scratch)
+    blocks, unusable = cut_text_files(deliveries, scratch)
     spellings = {field: (field,) for field in schemas.REGISTRY_FIELDS.values()}
     records = _headed_records(blocks, unusable, REGISTRY_DIALECT, spellings)
 
@@ -217,9 +221,7 @@ def registry_records(deliveries: DataFrame, scratch: str) -> DataFrame:
 
 def population_records(deliveries: DataFrame, scratch: str) -> DataFrame:
     """The first dBASE table of each ZIP archive, without its deleted records; ``line_no`` is the record's number."""
-    table_cutter = partial(dbase_blocks, fields=_POPULATION_FIELDS)
-    cutter = partial(zipped_blocks, suffix=".dbf", cutter=table_cutter, only_first=True)
-    blocks, unusable = cut_into_blocks(deliveries, cutter, scratch)
+    blocks, unusable = cut_archives(deliveries, Layout(".dbf", _POPULATION_FIELDS), scratch)
 
     spans = ", ".join(f"{field}: array<int>" for field in _POPULATION_FIELDS)
     header = F.from_json(F.col("header").cast("string"), f"record_length int, fields struct<{spans}>")
@@ -255,7 +257,7 @@ def read_benefit_archives(spark: SparkSession, data_dir: str, warehouse: str | N
     table = f"{warehouse or new_run_folder(spark)}/delivered/benefits"
     with scratch_folder(spark) as scratch:
         records = positional_records(archives, f"{scratch}/blocks", BENEFIT_DIALECT, schemas.BENEFIT_FIELDS)
-        with new_version(records, table) as folder:
+        with new_version(records, table, periods_of(archives, "competencia")) as folder:
             records.write.partitionBy("period", "outcome").parquet(folder)
 
     amount = (locale_cents(F.col("vl_liquido")) * CENT).cast(MONEY).alias("valor")
@@ -272,7 +274,7 @@ def read_instalment_archives(spark: SparkSession, data_dir: str, warehouse: str
     table = f"{warehouse or new_run_folder(spark)}/delivered/instalments"
     with scratch_folder(spark) as scratch:
         records = positional_records(archives, f"{scratch}/blocks", INSTALMENT_DIALECT, schemas.INSTALMENT_FIELDS)
-        with new_version(records, table) as folder:
+        with new_version(records, table, periods_of(archives, "competencia")) as folder:
             records.write.partitionBy("period", "outcome").parquet(folder)
 
     return (
@@ -314,7 +316,7 @@ def read_job_shards(spark: SparkSession, data_dir: str, warehouse: str | None =
     table = f"{warehouse or new_run_folder(spark)}/delivered/jobs"
     with scratch_folder(spark) as scratch:
         records = job_records(shards, f"{scratch}/blocks").withColumn("ano", F.substring("period", 1, 4))
-        with new_version(records, table) as folder:
+        with new_version(records, table, periods_of(shards, F.substring("competencia", 1, 4))) as folder:
             records.write.partitionBy("ano", "outcome").parquet(folder)
 
     return (
@@ -336,7 +338,7 @@ def read_population_dbf(spark: SparkSession, data_dir: str, warehouse: str | Non
     table = f"{warehouse or new_run_folder(spark)}/delivered/population"
     with scratch_folder(spark) as scratch:
         records = population_records(archives, f"{scratch}/blocks").withColumn("year", F.substring("period", 1, 4))
-        with new_version(records, table) as folder:
+        with new_version(records, table, periods_of(archives, F.substring("competencia", 1, 4))) as folder:
             records.write.partitionBy("year", "outcome").parquet(folder)
 
     accepted = read_current(spark, table).where(F.col("outcome") == ACCEPTED)
@@ -351,7 +353,7 @@ def read_registry_extracts(spark: SparkSession, data_dir: str, warehouse: str |
     table = f"{warehouse or new_run_folder(spark)}/delivered/registry"
     with scratch_folder(spark) as scratch:
         records = registry_records(extracts, f"{scratch}/blocks")
-        with new_version(records, table) as folder:
+        with new_version(records, table, periods_of(extracts, "competencia")) as folder:
             records.write.partitionBy("period", "outcome").parquet(folder)
 
     accepted = read_current(spark, table).where(F.col("outcome") == ACCEPTED)

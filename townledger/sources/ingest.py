@@ -1,15 +1,15 @@
-"""Keeping the five feeds' record tables in step with the files that are held, and what follows from those tables.
+"""Keeping the feeds' record tables in step with the files that are held, and what follows from those tables.
 
 Each parsed copy leaves a marker row in its feed's table, committed together with its records. Comparing the markers
 with the landing log tells what to parse and what to withdraw, so a run needs nothing but the warehouse, and one that
-stopped anywhere is finished by the next.
+stopped anywhere is finished by the next. What a run adds is counted while it is written, in time to refuse it.
 """
 
 import logging
 from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from townledger import schemas
@@ -19,11 +19,14 @@ from townledger.execution import concurrently, lookup_side, materialize, new_run
 from townledger.filesystem import scratch_folder
 from townledger.income import monthly
 from townledger.income.panel import long_panel
-from townledger.sources import landing
-from townledger.sources.feeds import ACCEPTED, QUARANTINED, READERS, UNUSABLE, read_positional_csv
-from townledger.storage import new_version, read_current, stored_periods
+from townledger.records.reconciliation import gate_failures
+from townledger.sources import landing, place_lists, workbooks
+from townledger.sources.feeds import ACCEPTED, PARSED, QUARANTINED, READERS, UNUSABLE, read_positional_csv
+from townledger.storage import latest_commit, new_version, periods_of, read_current, stored_periods
+
+# The five feeds of records, and the two official lists.
+FEEDS = {**READERS, "places": place_lists.listed_places, "control": workbooks.workbook_rows}
 
-PARSED = "parsed"
 YEARLY_FEEDS = ("jobs", "population")
 ZIPPED_CSV_FEEDS = ("benefits", "instalments")
 
@@ -34,6 +37,15 @@ MONEY_FEEDS = {
     "jobs": (schemas.JOB_FIELDS, "remun_dez", point_cents),
 }
 
+# The count by which the gate knows each feed of records.
+GATE_COUNTS = {
+    "benefits": "benefit_rows",
+    "instalments": "instalment_rows",
+    "jobs": "job_rows",
+    "registry": "registry_rows",
+    "population": "population_places",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -55,40 +67,114 @@ def unpacked_records(copies: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def update_records(copies: DataFrame, feed: str, warehouse: str, accept_unpacked: bool = False) -> None:
-    """Make ``bronze/<feed>`` hold exactly the rows of the feed's ``copies``.
+def _write_metrics(feed: str, unit: str) -> list[Column]:
+    """Counts of the rows that a write adds to a feed's table, and the periods or years that it leaves with records."""
+    is_record = F.col("outcome") == ACCEPTED
+    is_new, is_new_record = F.col("is_new"), F.col("is_new") & is_record
+    metrics = {
+        "files": F.count_if(is_new & (F.col("outcome") == PARSED)),
+        "records": F.count_if(is_new_record),
+        **{outcome: F.count_if(is_new & (F.col("outcome") == outcome)) for outcome in (QUARANTINED, UNUSABLE)},
+        "problems": F.sort_array(F.collect_set(F.when(is_new & (F.col("outcome") == UNUSABLE), F.col("problem")))),
+        "filled": F.sort_array(F.collect_set(F.when(is_record, F.col(unit)))),
+    }
+    if feed in ZIPPED_CSV_FEEDS:
+        metrics["cents"] = F.zeroifnull(F.sum(F.when(is_new_record, F.col("cents"))))
+        metrics["unreadable"] = F.count_if(is_new_record & F.col("cents").isNull())
+    if written_date := {"instalments": "mes_competencia", "population": "ano"}.get(feed):
+        metrics["misdated"] = F.count_if(is_new_record & ~F.col(written_date).eqNullSafe(F.col(unit)))
+    return [metric.alias(name) for name, metric in metrics.items()]
+
+
+def _refusals(feed: str, metrics: dict, touched: Sequence[str]) -> list[str]:
+    """The conditions of the gate that a write is seen to break."""
+    counts = {GATE_COUNTS[feed]: int(set(touched) <= set(metrics["filled"]))} if feed in GATE_COUNTS else {}
+    return gate_failures(counts | ({"unreadable_benefits": metrics["unreadable"]} if feed == "benefits" else {}))
+
+
+def update_records(
+    copies: DataFrame, feed: str, warehouse: str, accept_unpacked: bool = False, strict: bool = False
+) -> dict:
+    """Make ``bronze/<feed>`` hold exactly the rows of the feed's ``copies``, and return what was counted on the way.
 
     Only copies that it does not hold yet are parsed, and only the periods that gain or lose a copy are written.
-    Yearly feeds are stored by their delivery's year. With ``accept_unpacked``, a ``.csv`` may stand for an archive.
+    Yearly feeds are stored by their delivery's year. A list of places is never withdrawn, so that a broken successor
+    cannot put it out of force. With ``accept_unpacked``, a ``.csv`` may stand for an archive.
+
+    The counts are of the new ``files``, their ``records``, what was ``quarantined`` or ``unusable`` and its
+    ``problems``, and where they apply ``cents``, ``unreadable`` amounts and ``misdated`` records. They are also kept
+    as the commit's note. If ``strict``, nothing is committed if a period would be left without records, or if a new
+    benefit amount is unreadable.
     """
     spark, table = copies.sparkSession, f"{warehouse}/bronze/{feed}"
     unit, year = "year" if feed in YEARLY_FEEDS else "period", F.substring("period", 1, 4)
 
+    before = latest_commit(spark, table)
     held = copies.where(F.col("feed") == feed).withColumn("period", F.col("competencia"))
     stored = read_current(spark, table, empty_schema="file_id bigint, period string, outcome string")
     parsed = stored.where(F.col("outcome") == PARSED).select("file_id", "period", F.lit(True).alias("is_parsed"))
     changes = materialize(
         held.join(parsed, ["file_id", "period"], "full")
-        .where(F.col("is_parsed").isNull() | F.col("path").isNull())
+        .where(F.col("is_parsed").isNull() | (F.col("path").isNull() & F.lit(feed != "places")))
         .withColumn("year", year)
     )
-    touched = [row[unit] for row in changes.select(unit).distinct().collect()]
-    if not touched:
-        return
+    if not (touched := periods_of(changes, unit)):
+        return {}
     new, displaced = changes.where(F.col("is_parsed").isNull()), changes.where(F.col("is_parsed")).select("file_id")
 
     with scratch_folder(spark) as scratch:
         is_unpacked = F.lower("file_name").endswith(".csv") & F.lit(accept_unpacked and feed in ZIPPED_CSV_FEEDS)
-        records = READERS[feed](new.where(~is_unpacked), f"{scratch}/blocks")
+        records = FEEDS[feed](new.where(~is_unpacked), f"{scratch}/blocks")
         if not new.where(is_unpacked).isEmpty():
             records = records.unionByName(unpacked_records(new.where(is_unpacked), feed), allowMissingColumns=True)
         markers = new.select("file_id", "period", F.lit(PARSED).alias("outcome"))
         added = records.unionByName(markers, allowMissingColumns=True).withColumn("year", year)
 
         earlier = read_current(spark, table, touched, empty_schema=added.schema)
-        rows = earlier.join(lookup_side(displaced), "file_id", "left_anti").unionByName(added)
-        with new_version(rows, table, touched) as folder:
+        kept = earlier.join(lookup_side(displaced), "file_id", "left_anti")
+        if feed in ZIPPED_CSV_FEEDS:
+            _, amount, cents_of = MONEY_FEEDS[feed]
+            added = added.withColumn("cents", cents_of(F.col(amount)))
+        flagged = kept.unionByName(added.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+
+        observation, metrics = Observation(), {}
+        rows = flagged.observe(observation, *_write_metrics(feed, unit)).drop("is_new", "cents")
+        with new_version(rows, table, touched, since=before, note=metrics) as folder:
             rows.write.partitionBy(unit, "outcome").parquet(folder)
+            metrics |= observation.get
+            if strict and (refusals := _refusals(feed, metrics, touched)):
+                raise UnfitInputError(f"{feed} of {', '.join(touched)} are refused: {'; '.join(refusals)}")
+    return metrics
+
+
+def report_rejected(spark: SparkSession, warehouse: str, feed: str) -> None:
+    """Store which of a feed's deliveries were cut off or turned out unusable, in ``reports/rejected_<feed>``."""
+    log = landing.read_log(spark, warehouse).where(F.col("feed") == feed)
+    table, layout = f"{warehouse}/bronze/{feed}", "file_id bigint, outcome string, problem string"
+    unusable = read_current(spark, table, empty_schema=layout).where(F.col("outcome") == UNUSABLE)
+    problem = F.when(F.col("outcome") == "incomplete", "cut_off").otherwise(F.col("problem"))
+    rejected = (
+        log.join(unusable.select("file_id", "problem"), "file_id", "left")
+        .select("period", "file_id", "file_name", problem.alias("problem"))
+        .dropna(subset="problem")
+    )
+    with new_version(rejected, f"{warehouse}/reports/rejected_{feed}", periods_of(log)) as folder:
+        rejected.write.partitionBy("period").parquet(folder)
+
+
+def ingest_place_lists(deliveries: DataFrame, warehouse: str) -> DataFrame:
+    """Land lists of places, report those that are rejected, and return the dimension in force in each period."""
+    update_records(landing.held_copies(landing.land(deliveries, warehouse), warehouse), "places", warehouse)
+    report_rejected(deliveries.sparkSession, warehouse, "places")
+    return place_lists.update_dimensions(deliveries.sparkSession, warehouse)
+
+
+def ingest_control_workbooks(deliveries: DataFrame, warehouse: str) -> DataFrame:
+    """Land workbooks of official totals, report those that are rejected, and return the totals of each held one."""
+    copies = landing.held_copies(landing.land(deliveries, warehouse), warehouse)
+    update_records(copies, "control", warehouse)
+    report_rejected(deliveries.sparkSession, warehouse, "control")
+    return workbooks.workbook_totals(copies, warehouse)
 
 
 def ingest_downloads(
@@ -96,23 +182,25 @@ def ingest_downloads(
     inbox: str,
     warehouse: str,
     period: str | None = None,
-    feeds: Collection[str] = tuple(READERS),
+    feeds: Collection[str] = tuple(FEEDS),
     force: bool = False,
-) -> None:
-    """Land the files under ``<inbox>/<feed>/<period>/``, update the tables of ``feeds``, and log what was set aside.
+    strict: bool = False,
+) -> dict[str, dict]:
+    """Land the files under ``<inbox>/<feed>/<period>/``, update the tables of ``feeds``, and tell what each gained.
 
-    With ``period``, only that month's files and its year's are taken. A yearly file that was fetched for several
-    months counts once, in its latest copy.
+    With ``period``, only that month's files, its year's and the lists of places up to it are taken. A yearly file that
+    was fetched for several months counts once, in its latest copy. See ``update_records`` for counts and ``strict``.
     """
     month = F.col("competencia")
     edition = F.when(F.col("feed").isin(*YEARLY_FEEDS), F.substring(month, 1, 4)).otherwise(month)
     deliveries = landing.list_deliveries(spark, inbox)
     if period:
-        deliveries = deliveries.where(edition.isin(period, period[:4]))
-    if stray := deliveries.where(~F.col("feed").isin(*READERS) | ~month.rlike(WHOLE_PERIOD)).first():
+        may_be_in_force = (F.col("feed") == "places") & (month <= period)
+        deliveries = deliveries.where(edition.isin(period, period[:4]) | may_be_in_force)
+    if stray := deliveries.where(~F.col("feed").isin(*FEEDS) | ~month.rlike(WHOLE_PERIOD)).first():
         raise UnfitInputError(
             f"{stray.feed}/{stray.competencia}/{stray.file_name} is not under <feed>/<YYYYMM>/;"
-            f" the feeds are {', '.join(READERS)}"
+            f" the feeds are {', '.join(FEEDS)}"
         )
 
     copies = materialize(
@@ -120,20 +208,45 @@ def ingest_downloads(
         .withColumn("age", F.rank().over(Window.partitionBy("feed", "file_name", edition).orderBy(month.desc())))
         .where(F.col("age") == 1)
     )
-    concurrently(spark, *(partial(update_records, copies, feed, warehouse, accept_unpacked=True) for feed in feeds))
-
-    for feed in feeds:
-        rows = read_current(spark, f"{warehouse}/bronze/{feed}", empty_schema="outcome string, problem string")
-        set_aside = rows.where(F.col("outcome").isin(QUARANTINED, UNUSABLE)).groupBy("outcome", "problem").count()
-        for outcome, problem, count in set_aside.collect():
-            _log.warning("%s: %d %s (%s)", feed, count, outcome, problem)
+    update = partial(update_records, copies, warehouse=warehouse, accept_unpacked=True, strict=strict)
+    gained = dict(zip(feeds, concurrently(spark, *(partial(update, feed) for feed in feeds))))
+    if "places" in feeds and stored_periods(spark, f"{warehouse}/bronze/places"):
+        place_lists.update_dimensions(spark, warehouse)
+
+    for feed, metrics in gained.items():
+        _log.info("%s: %d new files, %d records", feed, metrics.get("files", 0), metrics.get("records", 0))
+        reasons = {
+            QUARANTINED: "field_count",
+            UNUSABLE: ", ".join(metrics.get("problems", [])),
+            "unreadable": "amounts",
+            "misdated": "left out" if feed == "population" else "counted in their delivery's month",
+        }
+        for name, reason in reasons.items():
+            if metrics.get(name):
+                _log.warning("%s: %d %s (%s)", feed, metrics[name], name, reason)
+    return gained
+
+
+def _from_latest_copies(records: DataFrame, log: DataFrame, key: list[str], *then_by: str) -> DataFrame:
+    """For each ``key``, the records of the latest copy that covers it; with ``then_by``, only the last of those."""
+    latest = (
+        records.select(*key, "file_id", *then_by)
+        .distinct()
+        .join(log.select("file_id", "landed_at"), "file_id")
+        .groupBy(key)
+        .agg(F.max(F.struct("landed_at", "file_id", *then_by)).alias("latest"))
+    )
+    return records.join(latest.select(*key, "latest.*"), [*key, "file_id", *then_by], "left_semi")
 
 
 def ingested_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The accepted records of each ingested feed, as the raw table that they stand for.
 
     A record is dated by its delivery, which is also how it is stored, so a month reads only its own partitions.
+    Population records of another year, which ingest counts as misdated, are left out. Payments and jobs are stacked,
+    but a place's population and registry line come from the latest copy that covers it.
     """
+    log = landing.read_log(spark, warehouse)
     tables = {}
     for feed, name, date, delivery_date in (
         ("benefits", "benefits", "competencia", "period"),
@@ -145,7 +258,9 @@ def ingested_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]
         if stored_periods(spark, f"{warehouse}/bronze/{feed}"):
             records = read_current(spark, f"{warehouse}/bronze/{feed}").where(F.col("outcome") == ACCEPTED)
             if feed == "population":
-                records = records.where(F.col("ano") == F.col("year"))
+                records = _from_latest_copies(records.where(F.col("ano") == F.col("year")), log, ["year", "cod_mun"])
+            elif feed == "registry":
+                records = _from_latest_copies(records, log, ["period", "codigo_ibge"], "line_no")
             tables[name] = records.withColumn(date, F.col(delivery_date))
     return tables
 
@@ -206,9 +321,7 @@ def income_from_landed_files(spark: SparkSession, data_dir: str, warehouse: str
     copies = landing.held_copies(landing.land(deliveries, warehouse), warehouse)
     concurrently(spark, *(partial(update_records, copies, feed, warehouse) for feed in MONEY_FEEDS))
 
-    no_rows = {name: spark.createDataFrame([], schemas.BY_TABLE[name]).limit(0) for name in monthly.Inputs._fields}
-    lists = {"places": places, "place_aliases": aliases}
-    inputs = monthly.Inputs(**no_rows | ingested_tables(spark, warehouse) | lists)
+    inputs = monthly.Inputs.of(spark, **ingested_tables(spark, warehouse), places=places, place_aliases=aliases)
     periods = inputs.periods()
 
     layout = "period string, outcome string, mes_competencia string, valor string"
@@ -226,7 +339,8 @@ def income_from_landed_files(spark: SparkSession, data_dir: str, warehouse: str
 
     tallies = monthly.tally_sources(inputs, periods, None, [*monthly.SOURCES, "population"])
     monthly.write_silver(inputs, tallies, warehouse, periods)
-    lines = long_panel(monthly.panel_from_silver(spark, warehouse, periods)).drop("unidade", "por100")
+    panel = monthly.panel_from_silver(lambda table: read_current(spark, f"{warehouse}/{table}", periods))
+    lines = long_panel(panel).drop("unidade", "por100")
     with new_version(lines, f"{warehouse}/gold/income_lines", periods) as folder:
         lines.write.partitionBy("period").parquet(folder)
     return read_current(spark, f"{warehouse}/gold/income_lines", periods)
@@ -297,7 +411,7 @@ def republication_changes(spark: SparkSession, data_dir: str, warehouse: str | N
             all_changes.append(changes.select(F.lit(source).alias("source"), "*"))
         replacements, changes = reduce(DataFrame.union, all_replacements), reduce(DataFrame.union, all_changes)
 
-        periods = [row.period for row in replacements.select("period").distinct().collect()]
+        periods = periods_of(replacements)
         with new_version(changes, f"{warehouse}/reports/republished_records", periods) as folder:
             changes.write.partitionBy("period", "feed").parquet(folder)
     changes = read_current(spark, f"{warehouse}/reports/republished_records")
@@ -310,6 +424,6 @@ def republication_changes(spark: SparkSession, data_dir: str, warehouse: str | N
         F.sum(F.when(gain < 0, -amount)).cast(MONEY).alias("removed_amount"),
     )
     summary = replacements.join(totals, ["source", "file_id"], "left").fillna(0)
-    with new_version(summary, f"{warehouse}/reports/republications") as folder:
+    with new_version(summary, f"{warehouse}/reports/republications", periods) as folder:
         summary.write.partitionBy("period").parquet(folder)
     return changes

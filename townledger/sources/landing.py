@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from townledger import schemas
 from townledger.execution import lookup_side, materialize, new_run_folder
 from townledger.filesystem import FileSystem, locate
-from townledger.storage import new_version, read_current
+from townledger.storage import latest_commit, new_version, periods_of, read_current
 
 FILE = ["feed", "period", "file_name"]
 TAKEN = ("stored", "replaced")
@@ -77,6 +77,25 @@ def open_delivery(content: bytes | None, path: str | None) -> BinaryIO:
     return io.BufferedReader(files.open_input_file(location))
 
 
+def with_content(deliveries: DataFrame) -> DataFrame:
+    """``describe``, with the bytes of files that are given by path read into ``content``. For small files only."""
+
+    @F.udf("binary", useArrow=True)
+    def read_whole(path: str) -> bytes:
+        with open_delivery(None, path) as stream:
+            return stream.read()
+
+    files = describe(deliveries)
+    # Nondeterministic only so that Catalyst does not read a file again for every use of its bytes.
+    content = F.col("content") if "content" in deliveries.columns else read_whole.asNondeterministic()("path")
+    return files.withColumn("content", content)
+
+
+def read_log(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The deliveries of all runs so far."""
+    return read_current(spark, f"{warehouse}/bronze/landing_log", empty_schema=LOG_SCHEMA)
+
+
 def with_latest_earlier(deliveries: DataFrame, name: str, value: Column) -> DataFrame:
     """Add, as ``name``, the last ``value`` that was not null among the earlier deliveries of the same file.
 
@@ -181,8 +200,9 @@ def land(deliveries: DataFrame, warehouse: str, force: bool = False) -> DataFram
     may be repeated, and only the periods with new deliveries are written again.
     """
     spark, table = deliveries.sparkSession, f"{warehouse}/bronze/landing_log"
+    before = latest_commit(spark, table)
     news = materialize(decide_outcomes(deliveries, read_current(spark, table, empty_schema=LOG_SCHEMA), force))
-    periods = [row.period for row in news.select("period").distinct().collect()]
+    periods = periods_of(news)
     if not periods:
         return read_current(spark, table, empty_schema=LOG_SCHEMA)
 
@@ -211,7 +231,7 @@ def land(deliveries: DataFrame, warehouse: str, force: bool = False) -> DataFram
     log = entries.join(held.join(copied, "file_id", "left"), "file_id", "left").select(
         "file_id", *FILE, "n_bytes", "outcome", copy.isNotNull().alias("is_held"), "landed_at", copy.alias("copy")
     )
-    with new_version(log, table) as version:
+    with new_version(log, table, periods, since=before) as version:
         log.write.partitionBy("period").parquet(version)
     return read_current(spark, table)
 

@@ -12,21 +12,22 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from townledger.execution import lookup_side, materialize
+from townledger.execution import materialize, stored_lookup_side
 from townledger.sources.landing import describe, open_delivery
 
 BLOCK_BYTES = 256 * 1024
 
-# The bytes of files given by path that one task should take on. An archive unpacks to some twenty times as much.
+# The bytes that one task should take on. An archive that unpacks to more is shared among tasks, if it can be.
 TASK_BYTES_SETTING = "spark.townledger.unpackTaskBytes"
 DEFAULT_TASK_BYTES = 32 * 1024 * 1024
 
@@ -43,9 +44,12 @@ _BLOCKS = pa.schema(
         "first_no": pa.int64(),
         "n_records": pa.int64(),
         "data": pa.binary(),
+        "checksum_share": pa.int64(),
+        "deferred_path": pa.string(),
         "problem": pa.string(),
     }
 )
+STAGED = from_arrow_schema(_BLOCKS)
 
 # What a damaged archive raises. Errors of the file system are not among them: those fail the task, to be retried.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError, struct.error)
@@ -61,13 +65,19 @@ _DBASE_END_OF_FIELDS = 0x0D
 
 
 class Block(NamedTuple):
-    """Consecutive records, the number of the first, and the ``header`` that says how to read them."""
+    """Consecutive records, the number of the first, and the ``header`` that says how to read them.
+
+    An empty block may carry news instead: a range's share of its member's checksum, of which those of a sound member
+    cancel out, or the path of an archive that is left to other tasks.
+    """
 
     header: bytes
     first_no: int
     n_records: int
     data: bytes
     member_name: str | None = None
+    checksum_share: int = 0
+    deferred_path: str | None = None
 
 
 class UnusableFileError(Exception):
@@ -91,11 +101,32 @@ def text_blocks(stream: BinaryIO, start: int = 0, end: int = sys.maxsize) -> Ite
         yield Block(header, line_no, 0, b"")
 
 
-def dbase_blocks(table: BinaryIO, fields: Sequence[str]) -> Iterator[Block]:
-    """The fixed-width records of a dBASE table, which must have ``fields`` and all the records that it announces.
+class DbaseTable(NamedTuple):
+    """Where a table's fixed-width records lie.
 
-    The header of each block is JSON: ``record_length``, and each field's start (from 1) and width under ``fields``.
+    ``header`` is JSON: ``record_length``, and each field's start (from 1) and width under ``fields``.
     """
+
+    header: bytes
+    n_records: int
+    header_length: int
+    record_length: int
+
+    def offset(self, record: int) -> int:
+        return self.header_length + record * self.record_length
+
+    def blocks(self, stream: BinaryIO, records: range) -> Iterator[Block]:
+        """These ``records``, counted from 0, from a stream that stands at the first of them."""
+        per_block = max(BLOCK_BYTES // self.record_length, 1)
+        for first in records[::per_block]:
+            count = min(per_block, records.stop - first)
+            if len(data := stream.read(count * self.record_length)) < count * self.record_length:
+                raise UnusableFileError("short_table")
+            yield Block(self.header, first + 1, count, data)
+
+
+def read_dbase_header(table: BinaryIO, fields: Sequence[str]) -> DbaseTable:
+    """Read up to the first record of a dBASE table, which must have ``fields``."""
     opening = table.read(_DBASE_ENTRY_BYTES).ljust(_DBASE_ENTRY_BYTES, b"\0")
     n_records, header_length, record_length = struct.unpack(_DBASE_HEADER, opening)
     if header_length <= _DBASE_ENTRY_BYTES or record_length == 0:
@@ -112,55 +143,100 @@ def dbase_blocks(table: BinaryIO, fields: Sequence[str]) -> Iterator[Block]:
         raise UnusableFileError("missing_fields")
 
     header = json.dumps({"record_length": record_length, "fields": layout}).encode()
-    per_block = max(BLOCK_BYTES // record_length, 1)
-    for done in range(0, n_records, per_block):
-        count = min(per_block, n_records - done)
-        if len(records := table.read(count * record_length)) < count * record_length:
-            raise UnusableFileError("short_table")
-        yield Block(header, done + 1, count, records)
+    return DbaseTable(header, n_records, header_length, record_length)
+
+
+def dbase_blocks(stream: BinaryIO, fields: Sequence[str]) -> Iterator[Block]:
+    """The records of a dBASE table, which must have ``fields`` and all the records that it announces."""
+    table = read_dbase_header(stream, fields)
+    return table.blocks(stream, range(table.n_records))
+
+
+@contextmanager
+def reporting_damage(problem: str = "unreadable_archive", *more_errors: type[Exception]) -> Iterator[None]:
+    """Turn what a damaged archive raises into the ``problem`` that makes its file unusable."""
+    try:
+        yield
+    except (*_DAMAGE, *more_errors, OSError) as error:
+        if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
+            raise
+        raise UnusableFileError(problem) from error
+
+
+def check_offsets(archive: zipfile.ZipFile, members: Iterable[zipfile.ZipInfo]) -> None:
+    """Notice a directory that points outside its archive, which would pass for an error of the file system."""
+    for member in members:
+        if not 0 <= member.header_offset <= archive.start_dir:
+            raise zipfile.BadZipFile(member.filename)
+
+
+def data_members(archive: zipfile.ZipFile, suffix: str, only_first: bool = False) -> list[zipfile.ZipInfo]:
+    """The members with that suffix, in any case. There must be one."""
+    members = [member for member in archive.infolist() if member.filename.lower().endswith(suffix)]
+    if not members:
+        raise UnusableFileError("no_data_member")
+    members = members[:1] if only_first else members
+    check_offsets(archive, members)
+    return members
+
+
+def member_blocks(
+    archive: zipfile.ZipFile, member: zipfile.ZipInfo, cutter: Callable[[BinaryIO], Iterator[Block]]
+) -> Iterator[Block]:
+    """The blocks of one member. It is read to its end, where its checksum is tested."""
+    with io.BufferedReader(archive.open(member)) as data:
+        yield from (block._replace(member_name=member.filename) for block in cutter(data))
+        while data.read(BLOCK_BYTES):
+            pass
 
 
 def zipped_blocks(
     stream: BinaryIO, suffix: str, cutter: Callable[[BinaryIO], Iterator[Block]], only_first: bool = False
 ) -> Iterator[Block]:
-    """The blocks of a ZIP archive's members with that suffix. Each is read to its end, where its checksum is tested."""
-    try:
+    """The blocks of a ZIP archive's members with that suffix, one member after another."""
+    with reporting_damage():
         archive = zipfile.ZipFile(stream)
-        members = [member for member in archive.infolist() if member.filename.lower().endswith(suffix)]
-        if not members:
-            raise UnusableFileError("no_data_member")
-        for member in members[:1] if only_first else members:
-            if not 0 <= member.header_offset <= archive.start_dir:
-                raise zipfile.BadZipFile(member.filename)
-            with io.BufferedReader(archive.open(member)) as data:
-                yield from (block._replace(member_name=member.filename) for block in cutter(data))
-                while data.read(BLOCK_BYTES):
-                    pass
-    except (*_DAMAGE, OSError) as error:
-        if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
-            raise
-        raise UnusableFileError("unreadable_archive") from error
+        for member in data_members(archive, suffix, only_first):
+            yield from member_blocks(archive, member, cutter)
+
+
+def block_batches(pieces: Iterable[tuple[dict, Iterator[Block]]]) -> Iterator[pa.RecordBatch]:
+    """Each piece's blocks under its ``file_id, period, start``, and after them the ``problem`` if it ran into one."""
+    rows, size = [], 0
+    for origin, blocks in pieces:
+        try:
+            for block in blocks:
+                rows.append(origin | block._asdict())
+                size += len(block.data)
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
+                    rows, size = [], 0
+        except UnusableFileError as problem:
+            rows.append(origin | {"problem": str(problem)})
+    yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch], cutter: Callable) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, size = [], 0
-        for piece in batch.to_pylist():
-            origin = {name: piece[name] for name in ("file_id", "period", "start")}
-            byte_range = () if piece["end"] is None else (piece["start"], piece["end"])
-            try:
-                if not piece["is_complete"]:
-                    raise UnusableFileError("cut_off")
-                with open_delivery(piece["content"], piece["path"]) as stream:
-                    for block in cutter(stream, *byte_range):
-                        rows.append(origin | block._asdict())
-                        size += len(block.data)
-                        if size >= _BATCH_BYTES:
-                            yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
-                            rows, size = [], 0
-            except UnusableFileError as problem:
-                rows.append(origin | {"problem": str(problem)})
-        yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
+    def blocks_of(piece: dict) -> Iterator[Block]:
+        if not piece["is_complete"]:
+            raise UnusableFileError("cut_off")
+        with open_delivery(piece["content"], piece["path"]) as stream:
+            yield from cutter(stream, piece)
+
+    return block_batches(
+        ({name: piece[name] for name in ("file_id", "period", "start")}, blocks_of(piece))
+        for batch in batches
+        for piece in batch.to_pylist()
+    )
+
+
+def cut_pieces(pieces: DataFrame, cutter: Callable[[BinaryIO, dict], Iterator[Block]]) -> DataFrame:
+    """The blocks that ``cutter`` makes of each piece of ``share_out``, given its open file and its row."""
+    return pieces.mapInArrow(partial(_cut_batches, cutter=cutter), STAGED)
+
+
+def task_bytes_of(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
 
 
 def share_out(deliveries: DataFrame, splittable: bool) -> DataFrame:
@@ -175,7 +251,7 @@ def share_out(deliveries: DataFrame, splittable: bool) -> DataFrame:
     if "content" in deliveries.columns:
         return pieces
 
-    task_bytes = int(deliveries.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    task_bytes = task_bytes_of(deliveries.sparkSession)
     if splittable:
         starts = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(task_bytes))
         pieces = files.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + task_bytes)
@@ -188,34 +264,42 @@ def share_out(deliveries: DataFrame, splittable: bool) -> DataFrame:
     return small.union(pieces.where(is_large).repartitionByRange(n_large, "file_id", "start")) if n_large else small
 
 
-def cut_into_blocks(deliveries: DataFrame, cutter: Callable, scratch: str) -> tuple[DataFrame, DataFrame]:
-    """The blocks of the sound deliveries, and ``file_id, period, problem`` for each of the others.
+def stage(blocks: DataFrame, folder: str) -> DataFrame:
+    """Write blocks to a new folder and read them back, in pieces that any number of tasks can share."""
+    writer = blocks.write.option("maxRecordsPerFile", _BLOCKS_PER_FILE).option("parquet.enable.dictionary", False)
+    writer.parquet(folder)
+    return blocks.sparkSession.read.schema(STAGED).parquet(folder)
 
-    Both are read from a new folder ``scratch``, which must last as long as they are used.
-    """
-    schema = from_arrow_schema(_BLOCKS)
-    pieces = share_out(deliveries, splittable=cutter is text_blocks)
-    (
-        pieces.mapInArrow(partial(_cut_batches, cutter=cutter), schema)
-        .write.option("maxRecordsPerFile", _BLOCKS_PER_FILE)
-        .option("parquet.enable.dictionary", False)
-        .parquet(scratch)
-    )
-    staged = deliveries.sparkSession.read.schema(schema).parquet(scratch)
 
-    # A byte range does not know how many lines precede it, and a block does not know whether damage follows it.
+def sound_and_unusable(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staged blocks of the sound deliveries, and one row of ``file_id, period, problem`` for each of the others."""
+    # A byte range does not know how many lines precede it, and a block does not know of damage elsewhere in its file.
     earlier_ranges = Window.partitionBy("file_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    corrections = (
-        staged.groupBy("file_id", "start")
-        .agg(F.sum("n_records").alias("n_records"), (F.count("problem") > 0).alias("is_damaged"))
-        .select("file_id", "start", "is_damaged", F.sum("n_records").over(earlier_ranges).alias("n_before"))
-        .where(F.col("is_damaged") | (F.col("n_before") > 0))
+    problem = F.coalesce(F.min("problem"), F.when(F.bit_xor("checksum_share") != 0, "unreadable_archive"))
+    corrections = materialize(
+        staged.groupBy("file_id", "period", "start")
+        .agg(F.sum("n_records").alias("n_records"), problem.alias("problem"))
+        .select("file_id", "period", "start", "problem", F.sum("n_records").over(earlier_ranges).alias("n_before"))
+        .where(F.col("problem").isNotNull() | (F.col("n_before") > 0))
     )
     blocks = (
-        staged.join(lookup_side(corrections), ["file_id", "start"], "left")
-        .where(~F.col("is_damaged").eqNullSafe(True))
+        staged.drop("problem")
+        .join(stored_lookup_side(corrections.drop("period")), ["file_id", "start"], "left")
+        .where(F.col("problem").isNull())
         .withColumn("first_no", F.col("first_no") + F.zeroifnull("n_before"))
         .select("file_id", "period", "member_name", "header", "first_no", "data")
     )
-    unusable = staged.where(F.col("problem").isNotNull() & (F.col("start") == 0))
+    unusable = corrections.where(F.col("problem").isNotNull() & (F.col("start") == 0))
     return blocks, unusable.select("file_id", "period", "problem")
+
+
+def _text_piece(stream: BinaryIO, piece: dict) -> Iterator[Block]:
+    return text_blocks(stream, piece["start"], piece["end"] or sys.maxsize)
+
+
+def cut_text_files(deliveries: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The blocks of the sound plain files, and ``file_id, period, problem`` for each of the others.
+
+    Both are read from a new folder ``scratch``, which must last as long as they are used.
+    """
+    return sound_and_unusable(stage(cut_pieces(share_out(deliveries, splittable=True), _text_piece), scratch))

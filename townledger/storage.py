@@ -1,67 +1,144 @@
-"""Replacing some periods of a table atomically, on plain files.
+"""Replacing some periods of a table atomically, on plain files, with any number of writers.
 
 Every write goes to a new ``version=...`` folder under the table. Once it is whole, a small numbered commit file
 records which folder now holds each period. Readers follow the latest commit, so a job that stops half-way changes
 nothing, the files of other periods are never touched, and no data is renamed, which on an object store would copy it.
 
-Nothing is deleted. A data folder that the latest commit does not list is history, and its owner may expire it.
-One job writes a table at a time.
+Writers take no lock. One that finds its commit number taken adds its periods to the winner's commit and tries the
+next. Only two writers of the same period conflict, and then the slower one stops.
 """
 
 import json
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from townledger.errors import MissingTableError
+from townledger.errors import ConfigurationError, ConflictError, MissingTableError
 from townledger.filesystem import FileSystem
 
+# The one period of a table without partitions.
+_WHOLE_TABLE = ""
 
-def _latest_commit(files: FileSystem, table: str) -> dict:
-    """Commits are numbered without gaps, so the last is found in a few probes however long the history."""
-    number, stride = 0, 1
-    while stride:
-        if files.exists(f"{table}/_commits/{number + stride:08d}.json"):
-            number, stride = number + stride, stride * 2
-        else:
-            stride //= 2
-    if number == 0:
-        return {"number": 0, "schema": None, "folders": {}}
-    return json.loads(files.read_text(f"{table}/_commits/{number:08d}.json"))
+
+def timestamp(ago: timedelta = timedelta()) -> str:
+    """A moment in UTC, as text that sorts by time."""
+    return f"{datetime.now(UTC) - ago:%Y%m%dT%H%M%S.%f}"
+
+
+class CommitLog:
+    """The numbered JSON files under ``<root>/_commits``, each of which holds a whole state."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.files, self.root = FileSystem(spark, root), root
+
+    def _path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:08d}.json"
+
+    def read(self, number: int) -> dict:
+        return json.loads(self.files.read_text(self._path(number))) if number else {"number": 0}
+
+    def latest(self) -> dict:
+        """Commits are numbered without gaps, so the last is found in a few probes however long the history."""
+        number, stride = 0, 1
+        while stride:
+            if self.files.exists(self._path(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return self.read(number)
+
+    def append(self, change: Callable[[dict], dict]) -> dict:
+        """Commit the latest state with the entries that ``change`` gives for it, asking again after a lost race."""
+        while True:
+            latest = self.latest()
+            commit = latest | change(latest) | {"number": latest["number"] + 1, "committed_at": timestamp()}
+            if self.files.write_once(self._path(commit["number"]), json.dumps(commit)):
+                return commit
+
+
+def latest_commit(spark: SparkSession, table: str) -> dict:
+    """A table's ``folders`` by period, its ``schema``, and the ``note`` that a writer last left."""
+    return {"schema": None, "folders": {}, "note": {}} | CommitLog(spark, table).latest()
+
+
+def periods_of(rows: DataFrame, column: Column | str = "period") -> list[str]:
+    """The distinct periods of ``rows``, in ascending order."""
+    return sorted(period for (period,) in rows.select(column).dropna().distinct().collect())
+
+
+def name_version(files: FileSystem, table: str) -> str:
+    """The name of a new folder under ``table``, which tells when it was begun."""
+    return files.claim(f"{table}/version={timestamp()}").rpartition("/")[2]
+
+
+def written_folders(files: FileSystem, table: str, version: str) -> dict[str, str]:
+    """The folder of each period that a finished write holds."""
+    names = files.names(f"{table}/{version}")
+    if any(name.startswith("part-") for name in names):
+        return {_WHOLE_TABLE: version}
+    return {unquote(name.partition("=")[2]): f"{version}/{name}" for name in names if "=" in name}
 
 
 @contextmanager
-def new_version(rows: DataFrame, table: str, periods: Iterable[str] = ()) -> Iterator[str]:
+def new_version(
+    rows: DataFrame,
+    table: str,
+    periods: Iterable[str] | None = None,
+    since: Mapping | None = None,
+    note: Mapping | None = None,
+) -> Iterator[str]:
     """Give the folder to write ``rows`` to, and commit it if the block succeeds.
 
-    A period is a value of the write's first partition column. Those written replace their earlier rows, the others
-    of ``periods`` become empty, and the rest stay. A write without partitions replaces the whole table.
-    """
-    version = f"version={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-    yield f"{table}/{version}"
-
-    files = FileSystem(rows.sparkSession, table)
-    latest, written = _latest_commit(files, table), files.names(f"{table}/{version}")
-    if any(name.startswith("part-") for name in written):
-        folders = {"": version}
-    else:
-        partitions = {unquote(name.partition("=")[2]): f"{version}/{name}" for name in written if "=" in name}
-        folders = latest["folders"] | dict.fromkeys(periods) | partitions
+    A partitioned write must name the ``periods`` that it rebuilds, which are values of its first partition column.
+    They are replaced whole, so one that is left without rows becomes empty. Any other write replaces the table.
 
-    # With the schema at hand, a table without rows can be read, and periods are never mistaken for numbers.
-    commit = {"number": latest["number"] + 1, "schema": rows.schema.jsonValue(), "folders": folders}
-    files.write_text(f"{table}/{version}/_commit.json", json.dumps(commit))
-    files.move(f"{table}/{version}/_commit.json", f"{table}/_commits/{commit['number']:08d}.json")
+    The commit is refused if another writer has replaced one of the periods meanwhile. A job that derives ``rows``
+    from the table itself passes the ``latest_commit`` that it saw before reading, as ``since``. A ``note`` is
+    committed together with the rows.
+    """
+    log = CommitLog(rows.sparkSession, table)
+    seen, version = (since or log.latest()).get("folders", {}), name_version(log.files, table)
+    try:
+        yield f"{table}/{version}"
+    except Exception:
+        log.files.discard(f"{table}/{version}")
+        raise
+
+    written = written_folders(log.files, table, version)
+    if periods is None and written.keys() - {_WHOLE_TABLE}:
+        raise ConfigurationError(f"a partitioned write to {table} must name the periods that it replaces")
+    replaced = {_WHOLE_TABLE: version} if periods is None else dict.fromkeys(periods) | written
+
+    def change(latest: dict) -> dict:
+        folders = latest.get("folders", {})
+        if contested := [period for period in replaced if folders.get(period) != seen.get(period)]:
+            raise ConflictError(f"another job has replaced {', '.join(contested) or 'the rows'} of {table}; run again")
+        if version < f"version={latest.get('horizon', '')}":
+            raise ConflictError(f"{table}/{version} was expired before it was finished; run again")
+        # With the schema at hand, a table without rows can be read, and periods are never mistaken for numbers.
+        commit = {"schema": rows.schema.jsonValue(), "note": latest.get("note", {}) if note is None else note}
+        return commit | {"folders": replaced if _WHOLE_TABLE in replaced else folders | replaced}
+
+    log.append(change)
 
 
 def stored_periods(spark: SparkSession, table: str) -> list[str]:
     """The periods that have been committed, be it without rows, in ascending order."""
-    return sorted(_latest_commit(FileSystem(spark, table), table)["folders"])
+    return sorted(latest_commit(spark, table)["folders"])
+
+
+def read_folders(
+    spark: SparkSession, table: str, folders: Iterable[str | None], schema: StructType | str, **options: str | bool
+) -> DataFrame:
+    """The rows in some of a table's folders. ``None`` stands for a period without rows."""
+    paths = [f"{table}/{folder}" for folder in folders if folder]
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.format("parquet").schema(schema).load(paths, basePath=table, **options).select(schema.names)
 
 
 def read_current(
@@ -76,14 +153,37 @@ def read_current(
     A table or period that was never written stops the job, unless ``empty_schema`` lets it stand for no rows.
     ``options`` are those of ``DataFrameReader.load``, such as a ``format`` other than Parquet.
     """
-    latest = _latest_commit(FileSystem(spark, table), table)
+    latest = latest_commit(spark, table)
     periods = list(latest["folders"]) if periods is None else periods
     missing = [period for period in periods if period not in latest["folders"]]
     if empty_schema is None and (missing or latest["schema"] is None):
         raise MissingTableError(f"{table} has not been built" + (f" for {', '.join(missing)}" if missing else ""))
 
     schema = StructType.fromJson(latest["schema"]) if latest["schema"] else empty_schema
-    folders = [f"{table}/{latest['folders'][period]}" for period in periods if latest["folders"].get(period)]
-    if not folders:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.format("parquet").schema(schema).load(folders, basePath=table, **options).select(schema.names)
+    return read_folders(spark, table, map(latest["folders"].get, periods), schema, **options)
+
+
+def unneeded_folders(files: FileSystem, table: str, needed: Collection[str | None], horizon: str) -> list[str]:
+    """The paths of the versions, or of their periods, that were begun before ``horizon`` and are not ``needed``."""
+    versions_in_use, unneeded = {folder.partition("/")[0] for folder in needed if folder}, []
+    for version in files.names(table):
+        if version.startswith("version=") and version < f"version={horizon}":
+            parts = written_folders(files, table, version).values() if version in versions_in_use else [version]
+            unneeded += [f"{table}/{part}" for part in parts if part not in needed]
+    return unneeded
+
+
+def expire_versions(spark: SparkSession, table: str, horizon: str, pinned: Iterable[str | None] = ()) -> list[str]:
+    """Give up the folders that no reader can have been given since the ``timestamp`` ``horizon``, and list them.
+
+    These are superseded periods and abandoned writes, but for the ``pinned`` folders. A write that was begun before
+    the horizon can no longer commit, so no commit will ever list any of them again.
+    """
+    log = CommitLog(spark, table)
+    fence = log.append(lambda latest: {"horizon": max(latest.get("horizon", ""), horizon)})
+    needed = set(pinned)
+    for commit in map(log.read, reversed(range(fence["number"]))):
+        needed.update(commit.get("folders", {}).values())
+        if commit.get("committed_at", "") <= horizon:
+            break
+    return unneeded_folders(log.files, table, needed, horizon)

@@ -1,8 +1,8 @@
 """Four streaming jobs, each of which reads Parquet files as they arrive in an inbox and keeps totals current.
 
 All of a job's state lives under its ``folder``, with the result in ``totals``, and starting it again on that folder
-carries on. A batch rewrites only the months, or years, that it touches. One that Spark replays after a failure
-changes nothing, because it stores absolute values or is recognised by its id.
+carries on. A batch rewrites only the totals of the months, or years, that it touches. One that Spark replays after a
+failure changes nothing, because it stores absolute values or is recognised by its id.
 """
 
 from collections.abc import Mapping
@@ -17,7 +17,8 @@ from townledger.execution import materialize
 from townledger.filesystem import scratch_folder
 from townledger.records import payroll, pensions, welfare
 from townledger.sources.feeds import ACCEPTED, READERS
-from townledger.storage import new_version, read_current
+from townledger.storage import latest_commit, new_version, periods_of, read_current
+from townledger.streaming.families import GROUP, SeenFamilies
 
 UNALLOCATED = "nao_alocado"
 
@@ -67,10 +68,10 @@ def stream_payroll(
         changed = materialize(placed.select(*key, "n", "massa", "medio"))
         payroll.require_minimum_wage(changed)
 
-        years = [row.ano for row in changed.select("ano").distinct().collect()]
+        years = periods_of(changed, "ano")
         stored = read_current(spark, f"{folder}/totals", years, empty_schema=PAYROLL_TOTALS)
         totals = stored.join(changed, key, "left_anti").unionByName(changed)
-        with new_version(totals, f"{folder}/totals") as version:
+        with new_version(totals, f"{folder}/totals", years) as version:
             totals.hint("rebalance", "ano").write.partitionBy("ano").parquet(version)
 
     return (
@@ -104,15 +105,15 @@ def stream_benefit_allocation(
 
     def relink(batch: DataFrame, _batch_id: int) -> None:
         changed = materialize(batch)
-        periods = [row.period for row in changed.select("period").distinct().collect()]
+        periods = periods_of(changed)
         stored = read_current(spark, f"{folder}/labels", periods, empty_schema=changed.schema)
         labels = stored.join(changed, ["period", "mun_resid"], "left_anti").unionByName(changed)
-        with new_version(labels, f"{folder}/labels") as version:
+        with new_version(labels, f"{folder}/labels", periods) as version:
             labels.hint("rebalance", "period").write.partitionBy("period").parquet(version)
 
         linked = pensions.link_labels(read_current(spark, f"{folder}/labels", periods), dimension, aliases)
         totals = pensions.sum_by_place(linked.fillna(UNALLOCATED, "code_place")).fillna(0, "valor")
-        with new_version(totals, f"{folder}/totals") as version:
+        with new_version(totals, f"{folder}/totals", periods) as version:
             totals.write.partitionBy("period").parquet(version)
 
     return (
@@ -151,7 +152,7 @@ def stream_benefit_deliveries(
                 .agg(F.count("*").alias("qtde"), F.zeroifnull(F.sum(locale_cents(F.col("vl_liquido")))).alias("cents"))
                 .join(batch.select("file_id", "file_name", "landed_at"), "file_id")
             )
-        periods = [row.period for row in arrived.select("period").distinct().collect()]
+        periods = periods_of(arrived)
 
         stored = read_current(spark, f"{folder}/contributions", periods, empty_schema=arrived.schema)
         known = stored.join(arrived, "file_id", "left_anti").unionByName(arrived)
@@ -159,7 +160,7 @@ def stream_benefit_deliveries(
             F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
         )
         contributions = known.join(latest, "file_id", "left_semi")
-        with new_version(contributions, f"{folder}/contributions") as version:
+        with new_version(contributions, f"{folder}/contributions", periods) as version:
             contributions.hint("rebalance", "period").write.partitionBy("period").parquet(version)
 
         totals = (
@@ -171,7 +172,7 @@ def stream_benefit_deliveries(
                 (F.sum("cents") * CENT).cast(MONEY).alias("valor"),
             )
         )
-        with new_version(totals, f"{folder}/totals") as version:
+        with new_version(totals, f"{folder}/totals", periods) as version:
             totals.write.partitionBy("period").parquet(version)
 
     return (
@@ -183,6 +184,39 @@ def stream_benefit_deliveries(
     )
 
 
+def _add_to_welfare_totals(table: str, payments: DataFrame, family_changes: DataFrame, batch_id: int) -> None:
+    """Add a batch's money and the families that it changes to the stored totals, unless they already have it."""
+    before = latest_commit(payments.sparkSession, table)
+    if before["note"].get("batch_id", -1) >= batch_id:
+        return
+    money = materialize(
+        payments.groupBy(GROUP).agg(
+            (F.sum("cents") * CENT).alias("amount"),
+            (F.sum(F.when(F.col("is_late"), F.col("cents"))) * CENT).alias("late_amount"),
+            # Periods are compared as numbers, since a maximum of text makes Spark sort.
+            F.format_string("%06d", F.max(F.col("period").cast("int"))).alias("last_period"),
+        )
+    )
+    families = family_changes.groupBy(GROUP).agg(
+        F.count_if(F.col("was_late").isNull()).alias("n_families"),
+        (F.count_if("all_late") - F.count_if("was_late")).alias("late_families"),
+    )
+    months = periods_of(money, "mes_referencia")
+    totals = (
+        read_current(payments.sparkSession, table, months, empty_schema=WELFARE_TOTALS)
+        .unionByName(money, allowMissingColumns=True)
+        .unionByName(families, allowMissingColumns=True)
+        .groupBy(GROUP)
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_families", "late_families")),
+            *(F.zeroifnull(F.sum(name)).cast(MONEY).alias(name) for name in ("amount", "late_amount")),
+            F.max("last_period").alias("last_period"),
+        )
+    )
+    with new_version(totals, table, months, since=before, note={"batch_id": batch_id}) as version:
+        totals.write.partitionBy("mes_referencia").parquet(version)
+
+
 def stream_welfare_restatement(
     spark: SparkSession,
     inbox: str,
@@ -192,65 +226,30 @@ def stream_welfare_restatement(
 ) -> StreamingQuery:
     """Families and money per month due and place code, and how much of both came late, restated as arrears arrive.
 
-    Families are counted exactly from a stored table with a row per month, place code and family. Instalments are
-    summed per family before the shuffle, so neither the largest city nor a placeholder id can swamp a task. Those
-    that name no valid month go to ``quarantine`` as they came.
+    Families are counted exactly: a batch looks up its own among those seen before, and adds the difference to the
+    totals. Instalments are reduced per family before the shuffle, so neither the largest city nor a placeholder id can
+    swamp a task. Those that name no valid month go to ``quarantine`` as they came.
     """
     records = (
         spark.readStream.schema(schemas.INSTALMENTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(inbox, recursiveFileLookup=True)
     )
-    group = ["mes_referencia", "uf", "siafi"]
     is_dated = F.coalesce(F.trim("mes_referencia").rlike(WHOLE_PERIOD), F.lit(False))
-    is_late = F.col("period") > F.col("mes_referencia")
 
     def restate(batch: DataFrame, batch_id: int) -> None:
         undated = batch.where(~is_dated).withColumn("batch_id", F.lit(batch_id))
-        with new_version(undated, f"{folder}/quarantine") as version:
+        with new_version(undated, f"{folder}/quarantine", [str(batch_id)]) as version:
             undated.write.partitionBy("batch_id").parquet(version)
 
-        payments = welfare.clean_instalments(batch.where(is_dated)).fillna("", ["uf", "siafi"]).select(
-            *group,
-            "nis",
-            is_late.alias("all_late"),
-            "cents",
-            F.when(is_late, F.col("cents")).alias("late_cents"),
-            F.col("period").cast("int").alias("last_period"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        months = [row.mes_referencia for row in payments.select("mes_referencia").distinct().collect()]
-
-        # All months of a batch are committed together, so one row with its id shows that it has been merged.
-        stored = read_current(spark, f"{folder}/families", months, empty_schema=payments.schema)
-        if stored.where(F.col("batch_id") == batch_id).isEmpty():
-            families = (
-                stored.unionByName(payments)
-                .groupBy(*group, "nis")
-                .agg(
-                    F.bool_and("all_late").alias("all_late"),
-                    F.sum("cents").alias("cents"),
-                    F.sum("late_cents").alias("late_cents"),
-                    F.max("last_period").alias("last_period"),
-                    F.max("batch_id").alias("batch_id"),
-                )
-            )
-            with new_version(families, f"{folder}/families") as version:
-                families.write.partitionBy("mes_referencia").parquet(version)
-
-        totals = (
-            read_current(spark, f"{folder}/families", months)
-            .groupBy(group)
-            .agg(
-                F.count("nis").alias("n_families"),
-                F.count_if(F.col("nis").isNotNull() & F.col("all_late")).alias("late_families"),
-                (F.zeroifnull(F.sum("cents")) * CENT).cast(MONEY).alias("amount"),
-                (F.zeroifnull(F.sum("late_cents")) * CENT).cast(MONEY).alias("late_amount"),
-                F.format_string("%06d", F.max("last_period")).alias("last_period"),
-            )
-        )
-        with new_version(totals, f"{folder}/totals") as version:
-            totals.write.partitionBy("mes_referencia").parquet(version)
+        # The totals are committed first. A replay thus finds the families as they were, for as long as it needs them.
+        seen = SeenFamilies(spark, f"{folder}/families")
+        if seen.batch_id < batch_id:
+            payments = welfare.clean_instalments(batch.where(is_dated)).fillna("", ["uf", "siafi"])
+            payments = payments.withColumn("is_late", F.col("period") > F.col("mes_referencia"))
+            changes = seen.changes(payments)
+            _add_to_welfare_totals(f"{folder}/totals", payments, changes, batch_id)
+            seen.add(changes, batch_id)
 
     return (
         records.writeStream.foreachBatch(restate)
