@@ -77,10 +77,17 @@ def test_fifteen_hundred_different_insults_are_all_learned(spark):
     assert flagged[1] > 0.95 and flagged[0] < 0.02
 
 
-def test_the_minimiser_finds_the_bottom_of_a_bowl():
-    scales, bottom = np.array([1, 10, 100.0]), np.array([3, -2, 0.5])
-    found = toxicity._minimise(lambda x: (1 + scales @ (x - bottom) ** 2, 2 * scales * (x - bottom)), np.zeros(3))
-    assert found == pytest.approx(bottom, abs=0.01)
+def test_the_fit_reaches_the_lowest_penalised_loss(spark):
+    rows = list(map(labelled_text, range(20)))
+    labelled = spark.createDataFrame(rows, "text string, label int").coalesce(1)
+    classifier, ratios = toxicity.train(labelled, penalty=10, epochs=60), toxicity.log_count_ratios(labelled)
+
+    # There, the pull of the texts' errors on each weight just equals the penalty's.
+    pull = np.zeros(toxicity.N_BUCKETS)
+    for text, label, score, _ in toxicity.with_toxicity(labelled, classifier).collect():
+        for bucket, count in bucket_counts(text).items():
+            pull[bucket] += (2.5 if label else 0.625) * (label - score) * math.sqrt(1000 * count / (len(text) + 200))
+    assert np.allclose(pull * ratios**2, 10 * classifier.weights, atol=1e-3) and classifier.weights.max() > 0.01
 
 
 def test_unseen_and_odd_texts_are_told_apart(spark):

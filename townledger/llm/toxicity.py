@@ -2,11 +2,12 @@
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss. Spark counts in how
 many toxic and clean texts each hashed n-gram occurs, over all labelled texts. Every bucket of the hash space is a
-feature, multiplied by its log-count ratio. The weights are fitted on a bounded sample of texts, whose gradients the
-executors sum. Scoring is one pass without a shuffle.
+feature, multiplied by its log-count ratio. The weights are fitted on a bounded sample of texts, by the dual
+coordinate descent of Yu, Huang and Lin (2011). Scoring is one pass without a shuffle.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -36,6 +37,9 @@ _SLICE_TEXTS = 1 << 32 - HASH_BITS
 # A ratio counts half when its counts fit it this much better, in log-likelihood, than they fit no difference at all.
 _HALF_TRUST = 3
 
+# The bias is the weight of a constant feature, large enough for the penalty to barely hold it back.
+_CONSTANT_FEATURE = 3
+
 # Rates are per thousand characters. Short texts are lengthened, so that one n-gram cannot decide them.
 _RATE_CHARS, _PADDING_CHARS = 1000, 200
 
@@ -89,17 +93,13 @@ def _features(batches: Iterator[pa.Array]) -> Iterator[Features]:
             yield Features((cells & N_BUCKETS - 1).astype(np.intp), sizes, np.sqrt(rates))
 
 
-def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Features]]:
+def _count_texts_per_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's clean and toxic texts each bucket occurs."""
+    counts = np.zeros((2, N_BUCKETS), np.int64)
     for batch in batches:
         for label in (0, 1):
             for features in _features([batch["text"].filter(pc.equal(batch["label"], label))]):
-                yield label, features
-
-
-def _count_texts_per_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, N_BUCKETS), np.int64)
-    for label, features in _by_label(batches):
-        np.add.at(counts[label], features.buckets, 1)
+                np.add.at(counts[label], features.buckets, 1)
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
@@ -130,71 +130,64 @@ def log_count_ratios(labelled: DataFrame) -> np.ndarray:
     return ratios
 
 
-def _minimise(objective: Callable, point: np.ndarray, tolerance: float = 1e-5, max_steps: int = 100) -> np.ndarray:
-    """Limited-memory BFGS with backtracking. ``objective`` gives a strictly convex loss and its gradient."""
-    loss, gradient = objective(point)
-    history: list[tuple[np.ndarray, np.ndarray]] = []
-    for _ in range(max_steps):
-        direction, factors = gradient.copy(), []
-        for moved, turned in reversed(history):
-            factors.append(moved @ direction / (moved @ turned))
-            direction -= factors[-1] * turned
-        if history:
-            moved, turned = history[-1]
-            direction *= moved @ turned / (turned @ turned)
-        else:
-            direction /= max(np.linalg.norm(gradient), 1)
-        for (moved, turned), factor in zip(history, reversed(factors)):
-            direction += moved * (factor - turned @ direction / (moved @ turned))
-        for step in (0.5**halvings for halvings in range(30)):
-            new_loss, new_gradient = objective(point - step * direction)
-            if new_loss <= loss - 1e-4 * step * (gradient @ direction):
-                break
-        if loss - new_loss <= tolerance * loss:
-            return point - step * direction
-        history = [*history[-5:], (-step * direction, new_gradient - gradient)]
-        point, loss, gradient = point - step * direction, new_loss, new_gradient
-    return point
-
-
-def _sum_gradients(
-    batches: Iterator[pa.RecordBatch], classifier: Broadcast, class_weights: dict[int, float]
+def _chance_of_error(margin: float, reach: float) -> float:
+    """A text's chance of being misjudged, once that chance times ``reach`` is added to its ``margin``."""
+    low, high = margin, margin + reach
+    while high - low > 1e-6:
+        middle = (low + high) / 2
+        low, high = (low, middle) if middle > margin + reach * (0.5 - 0.5 * math.tanh(middle / 2)) else (middle, high)
+    return 0.5 - 0.5 * math.tanh(low / 2)
+
+
+def _descend(
+    batches: Iterator[pa.RecordBatch], ratios: Broadcast, costs: dict[int, float], epochs: int
 ) -> Iterator[pa.RecordBatch]:
-    """The logistic loss of a task's texts, and its gradient by each bucket's weight and last by the bias."""
-    loss, gradient = 0.0, np.zeros(N_BUCKETS + 1)
-    for label, features in _by_label(batches):
-        margins = features.margins(classifier.value)
-        errors = class_weights[label] * (0.5 + 0.5 * np.tanh(margins / 2) - label)
-        loss += class_weights[label] * (np.logaddexp(0, margins) - label * margins).sum()
-        np.add.at(gradient, features.buckets, features.values * np.repeat(errors, features.sizes))
-        gradient[-1] += errors.sum()
-    yield pa.record_batch({"loss": [loss], "gradient": [gradient.astype(np.float32).tobytes()]})
-
-
-def _fit(sample: DataFrame, ratios: np.ndarray, penalty: float) -> Classifier:
-    """Logistic regression on rates times ``ratios``, with both classes weighing the same. Each step is a Spark job."""
-    sizes = dict(sample.groupBy("label").count().collect())
-    class_weights = {label: sum(sizes.values()) / (2 * size) for label, size in sizes.items()}
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = point[:-1]
-        classifier = sample.sparkSession.sparkContext.broadcast(Classifier(weights * ratios, float(point[-1])))
-        summed = partial(_sum_gradients, classifier=classifier, class_weights=class_weights)
-        parts = sample.mapInArrow(summed, "loss double, gradient binary").collect()
-        classifier.destroy()
-        gradient = sum(np.frombuffer(part.gradient, np.float32) for part in parts)
-        gradient[:-1] = ratios * gradient[:-1] + penalty * weights
-        return sum(part.loss for part in parts) + penalty / 2 * float(weights @ weights), gradient
-
-    fitted = _minimise(objective, np.zeros(N_BUCKETS + 1, np.float32), tolerance=1e-3)
-    return Classifier(fitted[:-1] * ratios, float(fitted[-1]))
-
-
-def train(labelled: DataFrame, sample_per_class: int = 6000, penalty: float = 10, tasks: int = 4) -> Classifier:
+    """Fit on texts as they stream by, once an epoch, keeping only the weights and one number for each text.
+
+    The best weights are a sum of the texts' features, each times its chance of being misjudged. Every text in turn
+    corrects its own part. The weights are averaged over the last epoch, which evens out the pull of the latest texts.
+    """
+    squares, weights, bias = ratios.value**2, np.zeros(N_BUCKETS, np.float32), 0.0
+    errors: dict[tuple[int, int], float] = {}
+    total, n_summed = np.zeros(N_BUCKETS + 1, np.float32), 0
+    for batch in batches:
+        texts = zip(*(batch[name].to_pylist() for name in ("epoch", "label", "hash")))
+        for features in _features([batch["text"]]):
+            ends = np.cumsum(features.sizes)
+            for start, end, (epoch, label, key) in zip(ends - features.sizes, ends, texts):
+                buckets, values, sign = features.buckets[start:end], features.values[start:end], 2 * label - 1
+                own, pull = weights.take(buckets), values * squares.take(buckets)
+                reach = costs[label] * (float((pull * values).sum()) + _CONSTANT_FEATURE**2)
+                margin, before = sign * (float((own * values).sum()) + bias), errors.get((label, key), 0.0)
+                errors[label, key] = _chance_of_error(margin - before * reach, reach)
+                step = sign * costs[label] * (errors[label, key] - before)
+                weights[buckets], bias = own + step * pull, bias + step * _CONSTANT_FEATURE**2
+            if epoch == epochs:
+                total, n_summed = total + np.append(weights, np.float32(bias)), n_summed + 1
+    yield pa.record_batch({"fitted": [(total / n_summed).tobytes()]})
+
+
+def _fit(sample: DataFrame, sizes: dict[int, int], ratios: np.ndarray, penalty: float, epochs: int) -> Classifier:
+    """Logistic regression on rates times ``ratios``, with both classes weighing the same whatever their ``sizes``."""
+    costs = {label: sum(sizes.values()) / (2 * size * penalty) for label, size in sizes.items()}
+    shared = sample.sparkSession.sparkContext.broadcast(ratios)
+    [(fitted,)] = (
+        sample.repartition(1)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+        .sortWithinPartitions("epoch", F.xxhash64("epoch", "hash", "label"))
+        .mapInArrow(partial(_descend, ratios=shared, costs=costs, epochs=epochs), "fitted binary")
+        .collect()
+    )
+    shared.destroy()
+    weights = np.frombuffer(fitted, np.float32)
+    return Classifier(weights[:-1], float(weights[-1]))
+
+
+def train(labelled: DataFrame, sample_per_class: int = 6000, penalty: float = 10, epochs: int = 4) -> Classifier:
     """Learn from rows of ``text`` and ``label``, 1 for toxic and 0 for clean.
 
     N-gram counts and ratios cover all rows. The weights are fitted on at most ``sample_per_class`` distinct texts of
-    each class, chosen by hash and shared among ``tasks``. The driver sees no text, only 8 MiB a task and step.
+    each class, chosen by hash, which stream through an executor ``epochs`` times. The driver sees no text.
 
     Rows with another or a null label are ignored, a null text is empty, and repeated rows count each time in the
     ratios. If no n-gram tells the classes apart, as with only one class, every text gets the smoothed toxic share.
@@ -213,13 +206,8 @@ def train(labelled: DataFrame, sample_per_class: int = 6000, penalty: float = 10
         class_rows = dict(chosen.groupBy("label").agg(F.sum("rows")).collect())
         return Classifier(ratios, float(np.log((class_rows.get(1, 0) + 0.5) / (class_rows.get(0, 0) + 1))))
 
-    sample = materialize(
-        hashed.join(F.broadcast(chosen.select("label", "hash")), ["label", "hash"], "left_semi")
-        .distinct()
-        .repartition(tasks, "hash")
-        .sortWithinPartitions("hash", "label")
-    )
-    return _fit(sample.coalesce(tasks), ratios, penalty)
+    sample = hashed.join(F.broadcast(chosen.select("label", "hash")), ["label", "hash"], "left_semi").distinct()
+    return _fit(sample, dict(chosen.groupBy("label").count().collect()), ratios, penalty, epochs)
 
 
 def with_toxicity(documents: DataFrame, classifier: Classifier) -> DataFrame:
