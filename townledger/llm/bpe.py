@@ -240,6 +240,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, decode_again: bool = Fa
     ``ids`` is binary, little-endian unsigned 32-bit integers, the layout that training loaders map into memory.
     Special tokens in a text get their ids, and none is added. A null text is empty. Repeated rows stay and no rows
     give no rows. Columns with the added names are replaced, and all others are kept.
+
+    A word of any length is encoded exactly, but takes a round for each distinct merge in it. One unbroken run of
+    600,000 random letters thus needs about 16 seconds.
     """
     fields = ["ids", "decoded"] if decode_again else ["ids"]
 
