@@ -84,7 +84,7 @@ def test_a_rerun_after_a_stop_opens_no_file_again(spark, warehouse, tmp_path, mo
     download(tmp_path / "in box", {"jobs/202512/north 100%.comt": b"abc"})
     deliveries = list_deliveries(spark, str(tmp_path / "in box"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(FileSystem, "move", lambda *_: 1 / 0)
+        patch.setattr(FileSystem, "write_once", lambda *_: 1 / 0)
         land(deliveries, warehouse)
     copied = files_of(warehouse)
     unreadable = deliveries.replace(deliveries.first().path, "file:/nowhere", "path")

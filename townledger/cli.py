@@ -58,7 +58,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def read_places_json(spark: SparkSession, path: str) -> DataFrame:
     """The official list of municipalities, a JSON array, as the raw ``places`` table."""
-    places = spark.read.schema(f"struct<{PUBLISHED_PLACE}>").json(path, multiLine=True, mode="FAILFAST")
+    published = StructType.fromDDL(f"struct<{PUBLISHED_PLACE}>")
+    places = spark.read.schema(published).json(path, multiLine=True, mode="FAILFAST")
     return places.select(F.struct("*").cast(StructType.fromDDL(schemas.PLACES)).alias("place")).select("place.*")
 
 

@@ -40,7 +40,7 @@ from townledger.records import payroll, pensions, places, welfare
 from townledger.records.reconciliation import compare_with_official, comparison_text, gate_failures
 from townledger.sources.place_lists import stored_dimension
 from townledger.sources.workbooks import stored_control_totals
-from townledger.storage import new_version, read_current, stored_periods
+from townledger.storage import new_version, read_current, replace_periods, stored_periods
 
 SOURCES = ("benefits", "welfare", "registry", "jobs")
 STAGES = ("silver", "panel", "validation", "site")
@@ -197,14 +197,11 @@ def write_silver(
             return {"silver/rais": jobs, "reports/job_exclusions": exclusions}
         return {"silver/populacao": under_periods(tally, periods, year)}
 
-    def write(name: str, rows: DataFrame) -> None:
-        with new_version(rows, f"{warehouse}/{name}", periods) as folder:
-            rows.where(F.col("period").isin(list(periods))).write.partitionBy("period").parquet(folder)
-
     tables = {"silver/dim_municipio": under_periods(dimension, periods)}
     for more in concurrently(spark, *(partial(tables_of, *tally) for tally in tallies.items())):
         tables |= more
-    concurrently(spark, *(partial(write, *table) for table in tables.items()))
+    in_periods = F.col("period").isin(list(periods))
+    replace_periods({name: rows.where(in_periods) for name, rows in tables.items()}, warehouse, list(periods))
     return list(tables)
 
 

@@ -15,7 +15,7 @@ from townledger.domain import EVERYWHERE, LEGAL_FORMS_BY_LEVEL, MINIMUM_WAGE, UN
 from townledger.errors import UnfitInputError
 from townledger.execution import materialize, new_run_folder
 from townledger.records.places import flatten_places, ledger
-from townledger.storage import new_version, periods_of, read_current
+from townledger.storage import periods_of, read_current, replace_periods
 
 # How the register has spelled "employed on 31 December" over the years.
 ACTIVE_FLAGS = ("1", "SIM", "Sim")
@@ -187,10 +187,7 @@ def payroll_by_sector(spark: SparkSession, data_dir: str, warehouse: str | None
     payroll, exclusions = payroll_tables(tally, dimension)
 
     warehouse, years = warehouse or new_run_folder(spark), periods_of(tally, "ano")
-    with new_version(payroll, f"{warehouse}/yearly/rais", years) as folder:
-        payroll.write.partitionBy("ano").parquet(folder)
-    with new_version(exclusions, f"{warehouse}/yearly/job_exclusions", years) as folder:
-        exclusions.write.partitionBy("ano").parquet(folder)
+    replace_periods({"yearly/rais": payroll, "yearly/job_exclusions": exclusions}, warehouse, years, by="ano")
     return read_current(spark, f"{warehouse}/yearly/rais")
 
 

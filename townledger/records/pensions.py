@@ -12,7 +12,7 @@ from townledger.columns import CENT, MONEY, full_key, locale_cents, ratio, short
 from townledger.errors import UnfitInputError
 from townledger.execution import lookup_side, materialize, new_run_folder
 from townledger.records.places import flatten_places, ledger, link_problems
-from townledger.storage import new_version, periods_of, read_current
+from townledger.storage import periods_of, read_current, replace_periods
 
 # A label is the agency's five-digit code, the state and the start of the name: "05045-Ce-Fortaleza".
 LABEL = r"\A *[0-9]{5}-[A-Z][a-z]-"
@@ -118,12 +118,10 @@ def benefit_crosswalk(spark: SparkSession, data_dir: str, warehouse: str | None
 
     labels = benefits.select(F.col("competencia").alias("period"), "mun_resid").distinct()
     linked = materialize(link_labels(labels, dimension, aliases))
-    crosswalk, periods = crosswalk_of(linked), periods_of(linked)
+    crosswalk = crosswalk_of(linked)
 
-    warehouse = warehouse or new_run_folder(spark)
-    for name, rows in {"silver/depara_inss": crosswalk, "reports/benefit_links": link_problems(crosswalk)}.items():
-        with new_version(rows, f"{warehouse}/{name}", periods) as folder:
-            rows.write.partitionBy("period").parquet(folder)
+    tables = {"silver/depara_inss": crosswalk, "reports/benefit_links": link_problems(crosswalk)}
+    replace_periods(tables, warehouse or new_run_folder(spark), periods_of(linked))
     return crosswalk
 
 
@@ -165,10 +163,8 @@ def benefits_by_type(
     if strict and (first := unreadable.where(F.col("n_unreadable") > 0).orderBy("period").first()):
         raise UnfitInputError(f"{first.n_unreadable} unreadable benefit amounts in {first.period}")
 
-    warehouse, periods = warehouse or new_run_folder(spark), periods_of(linked)
-    for name, rows in {**benefit_tables(linked), "reports/unreadable_benefits": unreadable}.items():
-        with new_version(rows, f"{warehouse}/{name}", periods) as folder:
-            rows.write.partitionBy("period").parquet(folder)
+    warehouse = warehouse or new_run_folder(spark)
+    replace_periods(benefit_tables(linked) | {"reports/unreadable_benefits": unreadable}, warehouse, periods_of(linked))
     return read_current(spark, f"{warehouse}/silver/inss")
 
 
@@ -186,9 +182,7 @@ def rerun_period_with_aliases(spark: SparkSession, data_dir: str, warehouse: str
         labels = tally_labels(records, "especie_cod", "especie_nome")
         linked = materialize(link_labels(labels, dimension, known_aliases))
         periods = periods_of(linked)
-        for name, rows in {**benefit_tables(linked), "silver/depara_inss": crosswalk_of(linked)}.items():
-            with new_version(rows, f"{warehouse}/{name}", periods) as folder:
-                rows.write.partitionBy("period").parquet(folder)
+        replace_periods(benefit_tables(linked) | {"silver/depara_inss": crosswalk_of(linked)}, warehouse, periods)
         return periods
 
     latest = load(benefits, aliases.limit(0))[-1:]

@@ -13,7 +13,7 @@ from townledger.columns import MONEY, ratio, whole_number
 from townledger.domain import ADULT_AGE
 from townledger.errors import UnfitInputError
 from townledger.execution import lookup_side, materialize, new_run_folder
-from townledger.storage import new_version, periods_of, read_current
+from townledger.storage import new_version, periods_of, read_current, replace_periods
 
 
 def flatten_places(places: DataFrame, *keep: str) -> DataFrame:
@@ -123,10 +123,9 @@ def household_profile(
     if registry.isEmpty():
         raise UnfitInputError("the registry extract is empty")
 
-    warehouse, periods = warehouse or new_run_folder(spark), periods_of(registry, "competencia")
-    for name, rows in registry_tables(place_households(registry, dimension), strict).items():
-        with new_version(rows, f"{warehouse}/{name}", periods) as folder:
-            rows.write.partitionBy("period").parquet(folder)
+    warehouse = warehouse or new_run_folder(spark)
+    tables = registry_tables(place_households(registry, dimension), strict)
+    replace_periods(tables, warehouse, periods_of(registry, "competencia"))
     return read_current(spark, f"{warehouse}/silver/cadunico")
 
 

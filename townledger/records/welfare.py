@@ -13,7 +13,7 @@ from townledger.domain import EVERYWHERE
 from townledger.execution import lookup_side, materialize, new_run_folder
 from townledger.records.places import candidate_pairs, flatten_places, ledger, link_problems, place_households
 from townledger.records.similarity import keep_similar, plausible_pairs
-from townledger.storage import new_version, periods_of, read_current
+from townledger.storage import new_version, periods_of, read_current, replace_periods
 
 CODE_KEY = ["period", "uf", "siafi"]
 NAME_KEY = [*CODE_KEY, "municipio"]
@@ -174,10 +174,8 @@ def welfare_two_bases(spark: SparkSession, data_dir: str, warehouse: str | None
     crosswalk = link_the_rest(link_exactly(payments, dimension), dimension, aliases)
     by_place = materialize(count_families(payments, crosswalk))
 
-    warehouse, periods = warehouse or new_run_folder(spark), periods_of(by_place)
-    for name, rows in welfare_tables(by_place).items():
-        with new_version(rows, f"{warehouse}/{name}", periods) as folder:
-            rows.write.partitionBy("period").parquet(folder)
+    warehouse = warehouse or new_run_folder(spark)
+    replace_periods(welfare_tables(by_place), warehouse, periods_of(by_place))
     return read_current(spark, f"{warehouse}/silver/bolsa_familia")
 
 

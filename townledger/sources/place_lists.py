@@ -15,7 +15,7 @@ from townledger.errors import MissingTableError
 from townledger.records.places import flatten_places
 from townledger.sources import landing
 from townledger.sources.feeds import ACCEPTED, PARSED, UNUSABLE
-from townledger.storage import latest_commit, new_version, read_current
+from townledger.storage import latest_commit, new_version, read_current, stored_periods
 
 # A place as it is published, with the keys that differ from the raw table's column names.
 PUBLISHED_PLACE = (

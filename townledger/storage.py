@@ -12,12 +12,14 @@ import json
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from townledger.errors import ConfigurationError, ConflictError, MissingTableError
+from townledger.execution import concurrently
 from townledger.filesystem import FileSystem
 
 # The one period of a table without partitions.
@@ -126,6 +128,17 @@ def new_version(
     log.append(change)
 
 
+def replace_periods(tables: Mapping[str, DataFrame], warehouse: str, periods: list[str], by: str = "period") -> None:
+    """Replace ``periods`` in several Parquet tables side by side. Each goes by its path in the warehouse."""
+
+    def write(name: str, rows: DataFrame) -> None:
+        with new_version(rows, f"{warehouse}/{name}", periods) as folder:
+            rows.write.partitionBy(by).parquet(folder)
+
+    spark = next(iter(tables.values())).sparkSession
+    concurrently(spark, *(partial(write, *table) for table in tables.items()))
+
+
 def stored_periods(spark: SparkSession, table: str) -> list[str]:
     """The periods that have been committed, be it without rows, in ascending order."""
     return sorted(latest_commit(spark, table)["folders"])
