@@ -17,8 +17,8 @@ def with_running_sums(
 ) -> DataFrame:
     """Add, for each of ``amounts``, its sum over the group's earlier rows and over all of them.
 
-    The new columns are ``<amount>_before`` and ``<amount>_total``. Null is a group like any other, and rows that tie
-    in ``order`` follow each other in no set order. ``rows`` is read twice, first to choose the ranges.
+    The new columns are ``<amount>_before`` and ``<amount>_total``. A null amount is 0, null is a group like any other,
+    and rows that tie in ``order`` follow each other in no set order. ``rows`` is read twice, first to choose ranges.
     """
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("range_no", F.spark_partition_id()))
 
@@ -28,7 +28,7 @@ def with_running_sums(
     earlier_ranges = whole_group.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*group, "range_no")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        .agg(*(F.zeroifnull(F.sum(amount)).alias(amount) for amount in amounts))
         .select(
             stretch,
             *(F.sum(amount).over(earlier_ranges).alias(f"{amount}_before") for amount in amounts),
