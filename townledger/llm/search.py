@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from townledger.errors import ConfigurationError
-from townledger.execution import lookup_side, materialize, new_run_folder, screen_by_key
+from townledger.execution import lookup_side, materialize, screen_by_key
+from townledger.filesystem import scratch_folder
 from townledger.llm.batches import flat_bytes, slices_by_size
 from townledger.ordering import with_running_sums
 
@@ -340,7 +341,8 @@ def search(
     """``item_id, rank, doc_id, score`` of the ``top`` documents with a positive score for each ``item_id, text``.
 
     ``index`` is what ``build_index`` made of ``documents``. Items are taken in blocks of at most ``block_items``, and
-    of ``block_terms`` terms plus one item's. Each block reads the signatures and the texts twice.
+    of ``block_terms`` terms plus one item's. Each block reads the signatures and the texts twice, and its result is
+    stored, so the index is not needed once this returns.
 
     Terms are runs of letters and digits, where all beyond ASCII counts as a letter and only A to Z have a case. A
     null text has none, and a text without any is never found and finds nothing. Equal scores go by ``doc_id``, null
@@ -380,5 +382,6 @@ def search(
 def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that best match each benchmark item, which is where its paraphrases would be."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    index = build_index(documents, f"{new_run_folder(spark)}/signatures")
-    return search(index, documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"), top=50)
+    with scratch_folder(spark) as scratch:
+        index = build_index(documents, f"{scratch}/signatures")
+        return search(index, documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"), top=50)
