@@ -1,4 +1,4 @@
 """Jobs that prepare text for training language models. Nothing else in the library depends on them.
 
-Each module holds one operator, and ends with a function of ``(spark, data_dir)`` that applies it to a whole table.
+Each module holds one operator, and most end with a function of ``(spark, data_dir)`` that applies it to a whole table.
 """
