@@ -85,8 +85,9 @@ def test_sources_can_arrive_apart_and_a_refresh_reopens_the_period(spark, wareho
     panel = Draft.resume(Catalogue(spark, warehouse), "202603").read("panel")
     assert_rows(panel.groupBy("period").sum("salario_privado_n", "pop_total"), [("202603", 4, 109_000)])
 
-    monthly.refresh_sources(inputs, warehouse, "202603", year="2025", sources=["registry"])
+    monthly.refresh_sources(inputs, warehouse, "202603", sources=["registry"])
     assert monthly.finished_stages(spark, warehouse, "202603") == ("silver",)
+    assert Catalogue(spark, warehouse).year_of("202603") == "2025"
 
 
 def test_each_run_writes_only_the_tables_of_its_sources(spark, tmp_path):

@@ -380,14 +380,15 @@ def refresh_sources(
     """Rebuild the places, their population and only ``sources``, as after new aliases or a corrected file.
 
     Returns the tables written. The period's release stays as it is until the next run, which builds a new one on them.
-    If ``strict``, empty or unreadable input stops the job before anything is written.
+    The period keeps the ``year`` that it was built with, unless another is given. If ``strict``, empty or unreadable
+    input stops the job before anything is written.
     """
     spark = inputs.spark
     _check_period(period)
     if unknown := set(sources) - set(SOURCES):
         raise ConfigurationError(f"unknown sources {sorted(unknown)}; choose from {', '.join(SOURCES)}")
 
-    inputs = inputs.with_places_of(warehouse, period)
+    inputs, year = inputs.with_places_of(warehouse, period), year or Catalogue(spark, warehouse).year_of(period)
     chosen = [source for source in sources if not (skip_jobs and source == "jobs")]
     tallies = tally_sources(inputs, [period], year, [*chosen, "population"])
     if strict and (failures := gate_failures(gate_counts(tallies, [period], year)[period])):
@@ -410,11 +411,8 @@ def backfill(inputs: Inputs, warehouse: str, limit: int | None = None, at_once:
     spark, catalogue = inputs.spark, Catalogue(inputs.spark, warehouse)
     pending = [period for period in inputs.periods() if period in catalogue.drafts or period not in catalogue.releases]
 
-    def year_of(period: str) -> str:
-        return catalogue.drafts.get(period, {}).get("ano", period[:4])
-
     n_released, stopped = 0, []
-    for year, months in groupby(pending, year_of):
+    for year, months in groupby(pending, catalogue.year_of):
         jobs = None
         for together in batched(months, at_once if limit is None else 1):
             if n_released == limit:

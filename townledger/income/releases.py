@@ -93,6 +93,11 @@ class Catalogue:
         """The periods whose current release holds the table ``name``."""
         return [period for period in self.periods if _table_of(name) in self.releases[period][-1]["folders"]]
 
+    def year_of(self, period: str) -> str:
+        """The year of the jobs and the population in the period's draft, or else its release; by default its own."""
+        latest = self.drafts.get(period) or self.releases.get(period, [{}])[-1]
+        return latest.get("ano", period[:4])
+
     def _release(self, period: str, release_no: int | None) -> dict:
         for release in reversed(self.releases.get(period, [])):
             if release_no in (None, release["release_no"]):
