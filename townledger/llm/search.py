@@ -237,8 +237,9 @@ def _bounded_blocks(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iter
 
 def _most_promising(batches: Iterator[pa.RecordBatch], queries: Broadcast, count: int) -> Iterator[pa.RecordBatch]:
     """For each query, the ``count`` documents of a task that have the highest bounds."""
-    best = ids = np.empty((len(queries.value.offsets) - 1, 0), np.int64)
-    for doc_ids, bounds in _bounded_blocks(batches, queries.value):
+    block = Queries(*queries.value)
+    best = ids = np.empty((len(block.offsets) - 1, 0), np.int64)
+    for doc_ids, bounds in _bounded_blocks(batches, block):
         best = np.hstack([best, bounds])
         ids = np.hstack([ids, np.broadcast_to(doc_ids.fill_null(0).to_numpy(), bounds.shape)])
         if best.shape[1] > count:
@@ -252,14 +253,14 @@ def _not_excluded(
     batches: Iterator[pa.RecordBatch], queries: Broadcast, floors: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """The pairs of query and document whose bound reaches the query's floor."""
-    for doc_ids, bounds in _bounded_blocks(batches, queries.value):
+    for doc_ids, bounds in _bounded_blocks(batches, Queries(*queries.value)):
         askers, members = np.nonzero(bounds >= floors[:, None])
         yield pa.record_batch([askers.astype(np.int32), doc_ids.take(members), bounds[askers, members]], _PAIRS)
 
 
 def _exact_scores(batches: Iterator[pa.RecordBatch], queries: Broadcast) -> Iterator[pa.RecordBatch]:
     """Score each ``text`` for the queries that are ``asking`` about it. A text is split once, however many they are."""
-    block: Queries = queries.value
+    block = Queries(*queries.value)
     for batch in batches:
         done = 0
         for texts in slices_by_size([batch["text"]], _BLOCK_BYTES):
@@ -305,7 +306,7 @@ def candidates_for(index: DataFrame, documents: DataFrame, queries: Broadcast, t
     n_seeds = _SEEDS_PER_RESULT * top
     seeds = _best(signatures.mapInArrow(partial(_most_promising, queries=queries, count=n_seeds), schema), n_seeds)
 
-    floors = np.ones(len(queries.value.offsets) - 1, np.int64)
+    floors = np.ones(len(Queries(*queries.value).offsets) - 1, np.int64)
     for last in _best(_rescore(seeds, documents, queries), top).where(F.col("rank") == top).collect():
         floors[last.query] = max(last.score, 1)
     return signatures.mapInArrow(partial(_not_excluded, queries=queries, floors=floors), schema)
@@ -365,7 +366,8 @@ def search(
         lists = block["terms"].combine_chunks()
         terms, weights = lists.flatten().flatten()
         queries = Queries(terms, weights.to_numpy(), lists.offsets.to_numpy(), n_documents, n_terms)
-        queries = spark.sparkContext.broadcast(queries)
+        # A broadcast refers to a class by its name, which a worker without this package could not look up.
+        queries = spark.sparkContext.broadcast(tuple(queries))
 
         scored = _rescore(candidates_for(index, documents, queries, top), documents, queries)
         names = spark.createDataFrame(pa.table({"query": np.arange(len(block)), "item_id": block["item_id"]}))

@@ -216,12 +216,13 @@ def with_toxicity(documents: DataFrame, classifier: Classifier) -> DataFrame:
     A null or empty text scores as one without any known n-gram. Rows are scored one by one, so repeated rows stay
     and no rows give no rows. Columns with these two names are replaced, and all others are kept.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(classifier)
+    # A broadcast refers to a class by its name, which a worker without this package could not look up.
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(classifier))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for features in _features(batches):
-            yield pa.array(0.5 + 0.5 * np.tanh(features.margins(shared.value) / 2))
+            yield pa.array(0.5 + 0.5 * np.tanh(features.margins(Classifier(*shared.value)) / 2))
 
     scored = documents.withColumn("score", score(F.make_valid_utf8("text")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
