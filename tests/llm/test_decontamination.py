@@ -4,6 +4,8 @@ import math
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_rows
@@ -57,6 +59,56 @@ def test_leaks_match_a_search_for_every_window(spark, window_words, item_coverag
     )
 
 
+@pytest.mark.parametrize("window_words", [1, 2, 5, 13, 150])
+def test_states_are_sets_of_end_places_and_lanes_find_the_longest_matches(window_words):
+    chance = random.Random(window_words)
+    items = ["".join(chance.choices("abc", k=length)) for length in (0, 1, 7, 7, 30, 170)] + ["a" * 20] * 2
+    texts = pa.array(" ".join(item) for item in items)
+    automaton = decontamination.build_automaton(texts, texts, window_words, 1.0)
+
+    ends = {}
+    for number, item in enumerate(items):
+        for end in range(1, len(item) + 1):
+            for start in range(max(end - window_words, 0), end):
+                ends.setdefault(item[start:end], set()).add((number, end))
+    assert len(automaton.link) == len(set(map(frozenset, ends.values()))) + 1
+
+    stream = "".join(chance.choice(items)[chance.randrange(3) :] + chance.choice(["", "z"]) for _ in range(40))
+    numbers = {word.decode(): number for number, word in enumerate(automaton.vocabulary.to_pylist())}
+    _, lengths = automaton.longest_matches(np.array([numbers.get(word, -1) for word in stream]))
+    assert lengths.tolist() == [
+        sum(stream[start:end] in ends for start in range(max(end - window_words, 0), end))
+        for end in range(1, len(stream) + 1)
+    ]
+
+
+def test_a_window_never_runs_from_one_text_into_the_next():
+    automaton = decontamination.build_automaton(pa.array(["abc", "c"]), pa.array(["a b c", "c"]), 13, 1.0)
+    words, words_before, _ = decontamination.split_words(pa.array(["a b", None, "c a", "b c"]))
+    assert list(automaton.scan(words, words_before)) == [([], set()), ([], set()), ([(0, 1)], {"c"}), ([(1, 2)], {"c"})]
+
+
+def test_megabytes_of_items_take_one_pass_over_the_documents(spark):
+    items = [(number, prose(number, 100, "bb")) for number in range(6000)]
+    assert sum(len(text) for _, text in items) > 4 * 1024 * 1024
+    texts = [f"{prose(at, 200)} {items[at * 97][1][: at * 9]}" for at in range(60)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    documents = documents.mapInArrow(counted, documents.schema)
+    found = decontamination.with_leaks(documents, spark.createDataFrame(items, ITEMS))
+    assert_rows(
+        found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"),
+        [(at, *leaks_by_search(text, [items[at * 97]], 13, 1)) for at, text in enumerate(texts)],
+    )
+    assert n_read.value == len(texts)
+
+
 def test_a_twentieth_is_dropped_and_less_is_cut_out(spark):
     item = prose(1, 13, "cc")
     before, after = prose(2, 123, "bb"), prose(3, 124, "bb")

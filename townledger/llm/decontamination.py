@@ -2,14 +2,17 @@
 
 The test items go into one generalised suffix automaton over words. A document's words stream through it once, and at
 each word it knows the longest run ending there that occurs in any item. A run is a leak when it reaches a length
-limit, or covers enough of a short item. Matching is exact, without hashes, and no text is shuffled.
+limit, or covers enough of a short item. Matching is exact, without hashes, and no text is shuffled. An executor builds
+the automaton and leaves it in the shared folder, so the items never pass through the driver.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII, with A to Z in lower case.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from townledger.execution import lookup_side
+from townledger.errors import ConfigurationError
+from townledger.execution import lookup_side, new_run_folder
+from townledger.filesystem import FileSystem, locate
 from townledger.llm.batches import flat_bytes, slices_by_size
 
 _SLICE_BYTES = 2 * 1024 * 1024
+_LANE_WORDS = 128
 
 # A byte's lower-case form if it is part of a word, and 0 if it separates words.
 _FOLDED = np.array(
@@ -88,107 +94,197 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.Array.from_buffers(pa.large_binary(), len(extents), buffers), words_before, extents
 
 
-class ItemAutomaton:
-    """A suffix automaton of many items, whose states know the windows of which items end in them.
+class ItemAutomaton(NamedTuple):
+    """A suffix automaton of many items, in flat arrays.
 
-    An item's windows are its runs of ``window_words`` words, or of ``item_coverage`` of its words if that is fewer.
+    A state stands for the runs of words that end at the same places in the items, and state 0 for the empty run. Its
+    ``link`` leads to what is left of its ``shortest`` run without the first word. ``edges`` ascend, and each is a state
+    times the size of the vocabulary, plus a word's number.
+
+    ``windows`` ascend too. Each is a state times ``window_words``, plus the size, less one, of a window that ends in
+    it, and has the numbers of its items as ``owners``. ``nearest`` is the first state with windows along the links.
     """
 
-    def __init__(self, item_ids: Sequence[str | None], texts: pa.Array, window_words: int, item_coverage: float):
-        words, words_before, _ = split_words(texts)
-        encoded = words.dictionary_encode()
-        self.vocabulary = encoded.dictionary
-        items = [encoded.indices[start:stop].to_pylist() for start, stop in pairwise(words_before)]
-
-        self.moves: list[dict[int, int]] = [{}]
-        self.link, self.longest = [-1], [0]
-        for tokens in items:
-            state = 0
-            for token in tokens:
-                state = self._extend(state, token)
-
-        self.windows: dict[int, dict[int, set]] = {}
-        for item_id, tokens in zip(item_ids, items):
-            size, state = max(1, min(window_words, math.ceil(item_coverage * len(tokens)))), 0
-            for n_read, token in enumerate(tokens, 1):
-                state = self.moves[state][token]
-                while self.longest[self.link[state]] >= size:
-                    state = self.link[state]
-                if n_read >= size:
-                    self.windows.setdefault(state, {}).setdefault(size, set()).add(item_id)
-
-        # The first state with windows among each state and its suffixes, or the root if there is none.
-        self.nearest = [0] * len(self.moves)
-        for state in sorted(range(1, len(self.moves)), key=self.longest.__getitem__):
-            self.nearest[state] = state if state in self.windows else self.nearest[self.link[state]]
-
-    def _extend(self, state: int, token: int) -> int:
-        """The state for the longest run of ``state`` followed by ``token``; another item may have made it already."""
-        if token in self.moves[state]:
-            return self._follow_exactly(state, token)
-        added = len(self.moves)
-        self.moves.append({})
-        self.link.append(0)
-        self.longest.append(self.longest[state] + 1)
-        while state >= 0 and token not in self.moves[state]:
-            self.moves[state][token] = added
-            state = self.link[state]
-        if state >= 0:
-            self.link[added] = self._follow_exactly(state, token)
-        return added
-
-    def _follow_exactly(self, state: int, token: int) -> int:
-        """Follow an edge, first splitting its target if that also stands for longer runs."""
-        target = self.moves[state][token]
-        if self.longest[target] == self.longest[state] + 1:
-            return target
-        clone = len(self.moves)
-        self.moves.append(dict(self.moves[target]))
-        self.link.append(self.link[target])
-        self.longest.append(self.longest[state] + 1)
-        self.link[target] = clone
-        while state >= 0 and self.moves[state][token] == target:
-            self.moves[state][token] = clone
-            state = self.link[state]
-        return clone
-
-    def scan(self, tokens: list[int]) -> tuple[list[tuple[int, int]], set]:
-        """The word ranges at which windows occur, and their items. A word of no item is the token -1."""
-        moves, link, longest, nearest = self.moves, self.link, self.longest, self.nearest
-        state = matched = 0
-        ranges, found = [], set()
-        for n_read, token in enumerate(tokens, 1):
-            if token < 0:
-                state = matched = 0
+    vocabulary: pa.Array
+    item_ids: pa.Array
+    edges: np.ndarray
+    targets: np.ndarray
+    link: np.ndarray
+    shortest: np.ndarray
+    nearest: np.ndarray
+    windows: np.ndarray
+    owners: pa.Array
+    window_words: int
+
+    def _edge_numbers(self, wanted: np.ndarray) -> np.ndarray:
+        """Where edges are or would be. State 0 has one for every word; others are sought in order, for the cache."""
+        numbers, sought = wanted.copy(), np.flatnonzero(wanted >= len(self.vocabulary))
+        sought = sought[np.argsort(wanted[sought])]
+        numbers[sought] = np.searchsorted(self.edges[:-1], wanted[sought])
+        return numbers
+
+    def longest_matches(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """At each token, the state and length of the longest run ending there that is in an item, up to a window.
+
+        The stream is cut into lanes that advance together. Each starts a window early, which is all the history that
+        such a run has. A word of no item is the token -1.
+        """
+        lead, n_lanes = self.window_words - 1, math.ceil(len(tokens) / _LANE_WORDS)
+        padded = np.pad(tokens, (lead, _LANE_WORDS), constant_values=-1)
+        state, matched = np.zeros((2, n_lanes), np.int64)
+        trace = np.zeros((2, _LANE_WORDS, n_lanes), np.int32)
+        for step in range(lead + _LANE_WORDS):
+            token = padded[step::_LANE_WORDS][:n_lanes]
+            # A run that fills a window gives up its first word.
+            state = np.where(self.shortest[state] > lead, self.link[state], state) * (token >= 0)
+            matched = np.minimum(matched, lead) * (token >= 0)
+            lanes = np.flatnonzero(token >= 0)
+            while len(lanes):
+                wanted = state[lanes] * len(self.vocabulary) + token[lanes]
+                edge = self._edge_numbers(wanted)
+                moves = self.edges[edge] == wanted
+                matched[lanes] = np.where(moves, matched[lanes] + 1, self.shortest[state[lanes]] - 1)
+                state[lanes] = np.where(moves, self.targets[edge], self.link[state[lanes]])
+                lanes = lanes[~moves]
+            trace[:, max(step - lead, 0)] = state, matched
+        return trace[0].T.ravel()[: len(tokens)], trace[1].T.ravel()[: len(tokens)]
+
+    def scan(self, words: pa.Array, words_before: np.ndarray) -> Iterator[tuple[list[tuple[int, int]], set]]:
+        """For each text of ``split_words``, the word ranges at which windows occur, and their items."""
+        states, matched = self.longest_matches(pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy())
+        n_read = _words_read(words_before)
+        at = np.flatnonzero(self.nearest[states])
+        suffix, room = self.nearest[states[at]].astype(np.int64), np.minimum(matched, n_read)[at]
+
+        # Each round takes the widest window of a state that still fits, or else moves on to the next state with any.
+        hits = [np.empty((3, 0), np.int64)]
+        while len(at):
+            window = np.searchsorted(self.windows, suffix * self.window_words + room) - 1
+            size = self.windows[window] - suffix * self.window_words + 1
+            fits = (size > 0) & (size <= room)
+            hits.append(np.stack([at, size, window])[:, fits])
+            suffix, room = np.where(fits, suffix, self.nearest[self.link[suffix]]), np.where(fits, size - 1, room)
+            at, suffix, room = at[suffix > 0], suffix[suffix > 0], room[suffix > 0]
+
+        hits = np.hstack(hits)
+        at, size, window = hits[:, np.argsort(hits[0])]
+        for first, stop in pairwise(np.searchsorted(at, words_before).tolist()):
+            if first == stop:
+                yield [], set()
                 continue
-            while token not in moves[state]:
-                state = link[state]
-                matched = longest[state]
-            state = moves[state][token]
-            matched += 1
-            suffix = nearest[state]
-            while suffix:
-                for size in self.windows[suffix]:
-                    if size <= matched:
-                        ranges.append((n_read - size, n_read))
-                        found.add((suffix, size))
-                suffix = nearest[link[suffix]]
-        return ranges, {item_id for suffix, size in found for item_id in self.windows[suffix][size]}
-
-
-def _leaks(automaton: ItemAutomaton, text: Column, earlier: Column) -> Column:
-    """The leaks that ``automaton`` finds in ``text``, united with ``earlier`` ones from other blocks of items."""
+            ends, items = n_read[at[first:stop]], self.owners.take(np.unique(window[first:stop])).flatten().unique()
+            ranges = zip((ends - size[first:stop]).tolist(), ends.tolist())
+            yield list(ranges), set(self.item_ids.take(items).to_pylist())
+
+
+def _words_read(words_before: np.ndarray) -> np.ndarray:
+    """Each word's number in its own text, from 1."""
+    return (np.arange(1, words_before[-1] + 1) - np.repeat(words_before[:-1], np.diff(words_before))).astype(np.int32)
+
+
+def build_automaton(item_ids: pa.Array, texts: pa.Array, window_words: int, item_coverage: float) -> ItemAutomaton:
+    """An item's windows are its runs of ``window_words`` words, or of ``item_coverage`` of its words if that is fewer.
+
+    Each round makes all runs one word longer. A run that ends in as many places as it does without its first word
+    shares that run's state, and any other begins a state. States beyond the widest window could change no result.
+    """
+    words, words_before = split_words(texts)[:2]
+    words, lengths, n_read = words.dictionary_encode(), np.diff(words_before), _words_read(words_before)
+    tokens, n_tokens = words.indices.to_numpy(), np.int64(len(words.dictionary))
+    item = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    size = np.clip(np.ceil(item_coverage * lengths), 1, window_words).astype(np.int32)[item]
+
+    state, window_state = np.zeros((2, len(tokens)), np.int32)
+    n_ends = np.full(len(tokens), len(tokens) + 1, np.int32)
+    edges, targets, link, states_before = [], [], [np.zeros(1, np.int32)], [0, 1]
+
+    def lengthen(length: int) -> None:
+        ends = np.flatnonzero(n_read >= length).astype(np.int32)
+        moves = state[ends - 1] * n_tokens + tokens[ends]
+        ends = ends[np.argsort(moves)]
+        moves, counts = np.unique(moves, return_counts=True)
+        example = ends[np.cumsum(counts) - 1]
+        reached, is_new = state[example], counts < n_ends[example]
+        link.append(reached[is_new])
+        reached[is_new] = states_before[-1] + np.arange(len(link[-1]))
+
+        # All runs of a state have the same edges, so only those of the last round's states are still unknown.
+        is_unknown = moves >= states_before[-2] * n_tokens
+        edges.append(moves[is_unknown])
+        targets.append(reached[is_unknown])
+        states_before.append(states_before[-1] + len(link[-1]))
+        state[ends], n_ends[ends] = np.repeat(reached, counts), np.repeat(counts.astype(np.int32), counts)
+        np.copyto(window_state, state, where=size == length)
+
+    for length in range(1, window_words + 1):
+        lengthen(length)
+    edges, targets, link = np.concatenate(edges), np.concatenate(targets), np.concatenate(link)
+    shortest = np.repeat(np.arange(window_words + 1, dtype=np.int32), np.diff(states_before))
+
+    ends_window = n_read >= size
+    window_state, size, item = window_state[ends_window], size[ends_window], item[ends_window]
+    nearest = np.zeros(len(link), np.int32)
+    nearest[window_state] = window_state
+    for first, stop in pairwise(states_before):
+        nearest[first:stop] = np.maximum(nearest[first:stop], nearest[link[first:stop]])
+
+    windows = window_state * np.int64(window_words) + size - 1
+    item = item[np.argsort(windows)]
+    windows, counts = np.unique(windows, return_counts=True)
+    owners = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), item)
+    return ItemAutomaton(
+        words.dictionary, item_ids, edges, targets, link, shortest, nearest, windows, owners, window_words
+    )
+
+
+def store_automaton(items: DataFrame, window_words: int, item_coverage: float) -> str:
+    """Have one task build the automaton of a block of ``item_id, text``, and give the path of its Arrow file."""
+    folder = new_run_folder(items.sparkSession)
+    shared = FileSystem(items.sparkSession, folder)
+    shared.make_folder(folder)
+    folder = shared.qualified(folder)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *arrays, _ = build_automaton(*batch["items"].flatten().flatten(), window_words, item_coverage)
+            columns = [pa.LargeListArray.from_arrays([0, len(values)], values) for values in arrays]
+            row = pa.record_batch([*columns, pa.array([window_words])], ItemAutomaton._fields)
+            # Every attempt has a file of its own, so one that was lost half-way is never read.
+            path = f"{folder}/{uuid.uuid4().hex}.arrow"
+            files, name = locate(path)
+            with files.open_output_stream(name) as stream, pa.ipc.new_file(stream, row.schema) as writer:
+                writer.write(row)
+            yield pa.record_batch({"path": [path]})
+
+    block = items.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    [(path,)] = block.mapInArrow(build, "path string").collect()
+    return path
+
+
+def load_automaton(path: str) -> ItemAutomaton:
+    files, name = locate(path)
+    with files.open_input_file(name) as file:
+        *columns, window_words = pa.ipc.open_file(file).get_batch(0).columns
+    arrays = (column.values for column in columns)
+    arrays = (values.to_numpy() if pa.types.is_integer(values.type) else values for values in arrays)
+    return ItemAutomaton(*arrays, window_words[0].as_py())
+
+
+def _leaks(spark: SparkSession, path: str, text: Column, earlier: Column) -> Column:
+    """The leaks that the automaton at ``path`` finds in ``text``, united with ``earlier`` ones from other blocks."""
+    # A worker keeps a broadcast's value from task to task, so it reads the file only once.
+    loaded = spark.sparkContext.broadcast({})
 
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        automaton = loaded.value[path] = loaded.value.get(path) or load_automaton(path)
         for batch, earlier_leaks in batches:
             earlier_leaks = iter(earlier_leaks.to_pylist())
             for texts in slices_by_size([batch], _SLICE_BYTES):
                 words, words_before, extents = split_words(texts)
-                tokens = pc.index_in(words, automaton.vocabulary).fill_null(-1).to_numpy()
+                found = zip(pairwise(words_before.tolist()), automaton.scan(words, words_before), earlier_leaks)
                 rows = []
-                for (first, stop), known in zip(pairwise(words_before.tolist()), earlier_leaks):
-                    ranges, item_ids = automaton.scan(tokens[first:stop].tolist())
+                for (first, stop), (ranges, item_ids), known in found:
                     if known:
                         ranges += [(span["start"], span["end"]) for span in known["spans"]]
                         item_ids.update(known["item_ids"])
@@ -214,7 +310,7 @@ def with_leaks(
     window_words: int = 13,
     item_coverage: float = 1.0,
     contaminated_percent: int = 5,
-    block_bytes: int = 2 * 1024 * 1024,
+    block_bytes: int = 24 * 1024 * 1024,
 ) -> DataFrame:
     """Add what the whole ``text`` of each document shares with the ``item_id, text`` of ``benchmark``.
 
@@ -222,13 +318,15 @@ def with_leaks(
     lie in them, and ``item_ids`` lists the items as sorted strings. A document is ``contaminated`` if there are hits
     and they make up at least ``contaminated_percent`` of its words.
 
-    One automaton takes about ``block_bytes`` of items, and some hundred times that in memory. A larger benchmark is
-    dealt into blocks by hash, and the documents are read once for each, with the same result.
+    One automaton takes about ``block_bytes`` of items, and ten times that in each worker's memory. A larger benchmark
+    is dealt into blocks by hash, and the documents are read once for each, with the same result.
 
     Null texts have no words. An item without an id hits words but is not listed, and repeated items count once.
     Repeated documents stay, no documents give no rows, and an empty benchmark hits nothing. Columns with these five
     names are replaced, and all others are kept.
     """
+    if min(window_words, block_bytes) < 1:
+        raise ConfigurationError("the sizes of a window and of a block must be positive")
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna(subset="text")
     items = items.distinct()
     n_blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_bytes))
@@ -239,10 +337,9 @@ def with_leaks(
         if block_no:
             so_far = scanned.where(F.size("leaks.spans") > 0).select("content", "leaks").distinct()
             scanned = rows.join(lookup_side(so_far), "content", "left")
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block_no).collect()
-        texts = pa.array([item.text for item in block], pa.binary())
-        automaton = ItemAutomaton([item.item_id for item in block], texts, window_words, item_coverage)
-        scanned = scanned.withColumn("leaks", _leaks(automaton, F.col("text"), F.col("leaks")))
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block_no)
+        path = store_automaton(block, window_words, item_coverage)
+        scanned = scanned.withColumn("leaks", _leaks(documents.sparkSession, path, F.col("text"), F.col("leaks")))
 
     n_hit = F.aggregate("leaks.spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
     described = (
