@@ -55,6 +55,15 @@ def test_a_dense_group_gives_few_links(spark):
     assert 4095 <= edges.count() < 10 * 4096
 
 
+def test_a_third_of_all_rows_being_copies_does_not_fill_one_task(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    fingerprints = spark.range(6000).selectExpr("id AS doc_id", "xxhash64(if(id % 3 = 0, 0, id)) AS fingerprint")
+    grouped = simhash.group_fingerprints(fingerprints).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert all(row.component_id == (row.doc_id if row.doc_id % 3 else 0) for row in grouped) and len(grouped) == 6000
+    assert np.bincount([row.task for row in grouped]).max() < 1000
+
+
 @pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, 0])
 def test_odd_documents_keep_one_row_for_each_group(spark, configure, broadcast_limit):
     configure(BROADCAST_LIMIT_SETTING, broadcast_limit)

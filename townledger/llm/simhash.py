@@ -29,6 +29,9 @@ HASH_SEED = 42
 
 _SLICE_ITEMS = 256 * 1024
 
+# Salts reach tasks by a hash, so it takes several for each task to fill them evenly.
+_SALTS_PER_TASK = 16
+
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The signed number whose bits are those set in more than half of the hashes of a text's shingles."""
@@ -156,13 +159,17 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = 3, crowded:
     An id must name one text, though its row may repeat, and repeated rows stay. A row without an id cannot be
     pointed to: it links nothing, and has a component only if a row with an id has the same fingerprint.
     """
-    fingerprints = materialize(fingerprints.select("doc_id", "fingerprint"))
-    distinct = materialize(fingerprints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    # Copies are dealt over the tasks by a hash of their id, and their label follows them to each salt that they use.
+    n_salts = _SALTS_PER_TASK * int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.hash("doc_id"), F.lit(n_salts)).alias("salt")
+    salted = materialize(fingerprints.select("doc_id", "fingerprint", salt))
+    lowest_id, salts = F.min("doc_id").alias("doc_id"), F.collect_set("salt").alias("salts")
+    distinct = materialize(salted.groupBy("fingerprint").agg(lowest_id, salts).dropna())
     components = connected_components(materialize(link_fingerprints(distinct, max_distance, crowded)), scope=[])
     labels = distinct.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
+        "fingerprint", F.explode("salts").alias("salt"), F.coalesce("component", "doc_id").alias("component_id")
     )
-    return fingerprints.join(labels, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return salted.join(labels, ["fingerprint", "salt"], "left").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
