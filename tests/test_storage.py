@@ -25,8 +25,8 @@ from townledger.storage import (
 SCHEMA = "period string, code string"
 
 
-def store(rows, table, periods=(), by=("period",)):
-    with new_version(rows, table, periods) as folder:
+def store(rows, table, periods=(), by=("period",), **options):
+    with new_version(rows, table, periods, **options) as folder:
         rows.write.partitionBy(*by).parquet(folder)
 
 
@@ -141,6 +141,27 @@ def test_a_write_that_expiry_took_for_abandoned_can_never_be_listed(spark, wareh
     assert stored_periods(spark, warehouse) == []
 
 
+def test_an_extended_period_keeps_all_its_folders_until_it_is_replaced(spark, warehouse):
+    def write(*codes: str, **options) -> None:
+        store(frame(spark, SCHEMA, [("202512", code) for code in codes]), warehouse, ["202512"], **options)
+
+    write("01", extend=["202512"])
+    before, reader = latest_commit(spark, warehouse), read_current(spark, warehouse)
+    write("02", "02", extend=["202512"])
+    write(extend=["202512"])
+    store(frame(spark, SCHEMA, [("202511", "09")]), warehouse)
+    assert_rows(read_current(spark, warehouse, ["202512"]).select("code"), [("01",), ("02",), ("02",)])
+    assert_rows(reader, [("202512", "01")])
+    [without_rows] = expire_versions(spark, warehouse, timestamp())
+    assert not list(Path(without_rows).glob("period=*"))
+
+    with pytest.raises(ConflictError, match="202512"):
+        write("would lose 02", since=before)
+    write("03")
+    assert_rows(read_current(spark, warehouse), [("202511", "09"), ("202512", "03")])
+    assert len(expire_versions(spark, warehouse, timestamp())) == 4
+
+
 def test_only_folders_of_this_run_are_ever_removed(spark, tmp_path):
     files = FileSystem(spark, str(tmp_path))
     own, foreign = Path(files.claim(f"{tmp_path}/version=1")), tmp_path / "version=0" / "period=202512"

@@ -16,13 +16,13 @@ from townledger import schemas
 from townledger.columns import CENT, MONEY, WHOLE_PERIOD, locale_cents, point_cents
 from townledger.errors import UnfitInputError
 from townledger.execution import concurrently, lookup_side, materialize, new_run_folder
-from townledger.filesystem import scratch_folder
+from townledger.filesystem import FileSystem, scratch_folder
 from townledger.income import monthly
 from townledger.income.panel import long_panel
 from townledger.records.reconciliation import gate_failures
 from townledger.sources import landing, place_lists, workbooks
 from townledger.sources.feeds import ACCEPTED, PARSED, QUARANTINED, READERS, UNUSABLE, read_positional_csv
-from townledger.storage import latest_commit, new_version, periods_of, read_current, stored_periods
+from townledger.storage import latest_commit, new_version, periods_of, read_current, segments, stored_periods
 
 # The five feeds of records, and the two official lists.
 FEEDS = {**READERS, "places": place_lists.listed_places, "control": workbooks.workbook_rows}
@@ -46,6 +46,9 @@ GATE_COUNTS = {
     "population": "population_places",
 }
 
+# A period that has grown to this many folders is written as one again when it next gains a file.
+MAX_SEGMENTS = 16
+
 _log = logging.getLogger(__name__)
 
 
@@ -92,12 +95,25 @@ def _refusals(feed: str, metrics: dict, touched: Sequence[str]) -> list[str]:
     return gate_failures(counts | ({"unreadable_benefits": metrics["unreadable"]} if feed == "benefits" else {}))
 
 
+def _extendable(spark: SparkSession, table: str, commit: dict, periods: Collection[str]) -> set[str]:
+    """Those of ``periods`` that hold records already, in few enough folders to take another."""
+    files = FileSystem(spark, table)
+    return {
+        period
+        for period in periods
+        if (first := commit["folders"].get(period))
+        and len(segments(commit, period)) < MAX_SEGMENTS
+        and files.exists(f"{table}/{first}/outcome={ACCEPTED}")
+    }
+
+
 def update_records(
     copies: DataFrame, feed: str, warehouse: str, accept_unpacked: bool = False, strict: bool = False
 ) -> dict:
     """Make ``bronze/<feed>`` hold exactly the rows of the feed's ``copies``, and return what was counted on the way.
 
-    Only copies that it does not hold yet are parsed, and only the periods that gain or lose a copy are written.
+    Only copies that it does not hold yet are parsed, and only the periods that gain or lose a copy are written. One
+    that only gains copies gets their rows beside its files, so a late file costs its own size and not its period's.
     Yearly feeds are stored by their delivery's year. A list of places is never withdrawn, so that a broken successor
     cannot put it out of force. With ``accept_unpacked``, a ``.csv`` may stand for an archive.
 
@@ -120,7 +136,9 @@ def update_records(
     )
     if not (touched := periods_of(changes, unit)):
         return {}
-    new, displaced = changes.where(F.col("is_parsed").isNull()), changes.where(F.col("is_parsed")).select("file_id")
+    new, displaced = changes.where(F.col("is_parsed").isNull()), changes.where(F.col("is_parsed"))
+    if extended := _extendable(spark, table, before, touched):
+        extended -= set(periods_of(displaced, unit))
 
     with scratch_folder(spark) as scratch:
         is_unpacked = F.lower("file_name").endswith(".csv") & F.lit(accept_unpacked and feed in ZIPPED_CSV_FEEDS)
@@ -130,8 +148,8 @@ def update_records(
         markers = new.select("file_id", "period", F.lit(PARSED).alias("outcome"))
         added = records.unionByName(markers, allowMissingColumns=True).withColumn("year", year)
 
-        earlier = read_current(spark, table, touched, empty_schema=added.schema)
-        kept = earlier.join(lookup_side(displaced), "file_id", "left_anti")
+        earlier = read_current(spark, table, sorted(set(touched) - extended), empty_schema=added.schema)
+        kept = earlier.join(lookup_side(displaced.select("file_id")), "file_id", "left_anti")
         if feed in ZIPPED_CSV_FEEDS:
             _, amount, cents_of = MONEY_FEEDS[feed]
             added = added.withColumn("cents", cents_of(F.col(amount)))
@@ -139,9 +157,10 @@ def update_records(
 
         observation, metrics = Observation(), {}
         rows = flagged.observe(observation, *_write_metrics(feed, unit)).drop("is_new", "cents")
-        with new_version(rows, table, touched, since=before, note=metrics) as folder:
+        with new_version(rows, table, touched, since=before, note=metrics, extend=extended) as folder:
             rows.write.partitionBy(unit, "outcome").parquet(folder)
             metrics |= observation.get
+            metrics["filled"] = sorted(extended.union(metrics["filled"]))
             if strict and (refusals := _refusals(feed, metrics, touched)):
                 raise UnfitInputError(f"{feed} of {', '.join(touched)} are refused: {'; '.join(refusals)}")
     return metrics

@@ -67,6 +67,11 @@ def latest_commit(spark: SparkSession, table: str) -> dict:
     return {"schema": None, "folders": {}, "note": {}} | CommitLog(spark, table).latest()
 
 
+def segments(commit: Mapping, period: str) -> list[str | None]:
+    """The folder with which a period was last replaced, and those that have extended it since."""
+    return [commit.get("folders", {}).get(period), *commit.get("extensions", {}).get(period, [])]
+
+
 def periods_of(rows: DataFrame, column: Column | str = "period") -> list[str]:
     """The distinct periods of ``rows``, in ascending order."""
     return sorted(period for (period,) in rows.select(column).dropna().distinct().collect())
@@ -92,18 +97,20 @@ def new_version(
     periods: Iterable[str] | None = None,
     since: Mapping | None = None,
     note: Mapping | None = None,
+    extend: Collection[str] = (),
 ) -> Iterator[str]:
     """Give the folder to write ``rows`` to, and commit it if the block succeeds.
 
     A partitioned write must name the ``periods`` that it rebuilds, which are values of its first partition column.
-    They are replaced whole, so one that is left without rows becomes empty. Any other write replaces the table.
+    They are replaced whole, so one that is left without rows becomes empty. Those also named in ``extend`` keep their
+    files instead, and gain the new rows beside them. Any other write replaces the table.
 
-    The commit is refused if another writer has replaced one of the periods meanwhile. A job that derives ``rows``
+    The commit is refused if another writer has changed one of the periods meanwhile. A job that derives ``rows``
     from the table itself passes the ``latest_commit`` that it saw before reading, as ``since``. A ``note`` is
     committed together with the rows.
     """
     log = CommitLog(rows.sparkSession, table)
-    seen, version = (since or log.latest()).get("folders", {}), name_version(log.files, table)
+    seen, version = since or log.latest(), name_version(log.files, table)
     try:
         yield f"{table}/{version}"
     except Exception:
@@ -116,14 +123,22 @@ def new_version(
     replaced = {_WHOLE_TABLE: version} if periods is None else dict.fromkeys(periods) | written
 
     def change(latest: dict) -> dict:
-        folders = latest.get("folders", {})
-        if contested := [period for period in replaced if folders.get(period) != seen.get(period)]:
+        if contested := [period for period in replaced if segments(latest, period) != segments(seen, period)]:
             raise ConflictError(f"another job has replaced {', '.join(contested) or 'the rows'} of {table}; run again")
         if version < f"version={latest.get('horizon', '')}":
             raise ConflictError(f"{table}/{version} was expired before it was finished; run again")
+
+        listed = {} if _WHOLE_TABLE in replaced else {old: segments(latest, old) for old in latest.get("folders", {})}
+        for period, folder in replaced.items():
+            kept = listed.get(period, []) if period in extend else []
+            listed[period] = [segment for segment in (*kept, folder) if segment] or [None]
         # With the schema at hand, a table without rows can be read, and periods are never mistaken for numbers.
-        commit = {"schema": rows.schema.jsonValue(), "note": latest.get("note", {}) if note is None else note}
-        return commit | {"folders": replaced if _WHOLE_TABLE in replaced else folders | replaced}
+        return {
+            "schema": rows.schema.jsonValue(),
+            "note": latest.get("note", {}) if note is None else note,
+            "folders": {period: first for period, (first, *_) in listed.items()},
+            "extensions": {period: later for period, (_, *later) in listed.items() if later},
+        }
 
     log.append(change)
 
@@ -173,7 +188,8 @@ def read_current(
         raise MissingTableError(f"{table} has not been built" + (f" for {', '.join(missing)}" if missing else ""))
 
     schema = StructType.fromJson(latest["schema"]) if latest["schema"] else empty_schema
-    return read_folders(spark, table, map(latest["folders"].get, periods), schema, **options)
+    folders = [folder for period in periods for folder in segments(latest, period)]
+    return read_folders(spark, table, folders, schema, **options)
 
 
 def unneeded_folders(files: FileSystem, table: str, needed: Collection[str | None], horizon: str) -> list[str]:
@@ -196,7 +212,7 @@ def expire_versions(spark: SparkSession, table: str, horizon: str, pinned: Itera
     fence = log.append(lambda latest: {"horizon": max(latest.get("horizon", ""), horizon)})
     needed = set(pinned)
     for commit in map(log.read, reversed(range(fence["number"]))):
-        needed.update(commit.get("folders", {}).values())
+        needed.update(*(segments(commit, period) for period in commit.get("folders", {})))
         if commit.get("committed_at", "") <= horizon:
             break
     return unneeded_folders(log.files, table, needed, horizon)
