@@ -84,6 +84,8 @@ def test_a_site_is_kept_current_from_landed_files_alone(spark, tmp_path, capsys)
     assert ingest_and_refresh() == "warn"
     assert main(["releases", "--changes=202512", warehouse]) == 0
     assert "|previdencia|1       |1000.00     |2      |2000.00    |1000.00" in capsys.readouterr().out
+    assert main(["restore", "--period=202512", "--release=1", warehouse]) == 0
+    assert main(["restore", "--period=202512", "--release=9", warehouse]) == 1
     assert main(["expire", "--days=0", warehouse]) == main(["releases", warehouse]) == 0
     assert capsys.readouterr().out.count("|202512|") == 1
 

@@ -21,7 +21,7 @@ ABOUT_THE_PANEL = {
     name
     for name, query in QUERIES.items()
     if query.__module__.endswith(("panel", "findings", "rankings", "website", "publication", "maps"))
-    and name not in ("assemble_panel", "publish_place_index", "publish_period_releases")
+    and name not in ("assemble_panel", "publish_place_index", "publish_period_releases", "revision_changes")
 }
 
 

@@ -10,7 +10,7 @@ from tests.building import delivery, place, table, write_tables, zipped
 from tests.comparing import assert_rows, duckdb_over
 from townledger.execution import concurrently
 from townledger.income import refresh
-from townledger.income.releases import Catalogue
+from townledger.income.releases import Catalogue, restore
 from townledger.schemas import BENEFIT_FIELDS, INSTALMENT_FIELDS, REGISTRY_FIELDS
 from townledger.sources import ingest, landing
 from townledger.statements import with_definitions
@@ -100,3 +100,40 @@ def test_only_changed_months_are_rebuilt_and_one_that_loses_its_records_is_empti
     assert catalogue.read("silver/inss", ["202512"]).isEmpty()
     recorded = catalogue.read("deliveries", ["202512"]).selectExpr("file_id", "minute(landed_at)")
     assert_rows(recorded, [(3, 3), (4, 4)])
+
+
+def test_an_alias_rebuilds_just_the_months_whose_links_it_changes(spark, warehouse):
+    alfa, beta = "1100011", "1100022"
+    places = table(spark, "places", [place(alfa, "Alfa"), place(beta, "Beta")])
+    # Made-up records under two former names, one in each month.
+    files = [
+        delivery(1, zipped({"b.csv": "h\n;;;;;;;;00001-Ro-Velha;10,00;;;41;Idade\n"}), period="202511"),
+        delivery(2, zipped({"b.csv": "h\n;;;;;;;;00001-Ro-Alfa;20,00;;;41;Idade\n"})),
+        delivery(3, zipped({"i.csv": "h\n202512;202512;RO;0001;OUTRORO;;1;X;600,00\n"}), "instalments"),
+    ]
+    copies = landing.held_copies(landing.land(table(spark, "landed_files", files), warehouse), warehouse)
+    concurrently(spark, *(partial(ingest.update_records, copies, feed, warehouse) for feed in refresh.CROSSWALKS))
+
+    def aliases(*entries: tuple):
+        rows = [dict(zip(("feed", "nome", "cod_ibge"), entry), uf="RO") for entry in entries]
+        return table(spark, "place_aliases", rows)
+
+    def relinked(*entries: tuple):
+        found = refresh.relinked_names(Catalogue(spark, warehouse), aliases(*entries))
+        return found.select("period", "nome", "released_place", "new_place")
+
+    velha, outroro = ("benefits", "Velha", alfa), ("instalments", "OUTRORO", beta)
+    assert refresh.refresh_site(spark, warehouse, aliases(velha), places).rebuilt == ["202511", "202512"]
+    assert_rows(relinked(velha, ("benefits", "Alfa", beta), ("instalments", "Velha", beta)), [])
+    assert_rows(relinked(("benefits", "Velha", beta)), [("202511", "Velha", alfa, beta)])
+    assert_rows(relinked(outroro), [("202511", "Velha", alfa, None), ("202512", "OUTRORO", None, beta)])
+
+    assert refresh.refresh_site(spark, warehouse, aliases(velha, outroro), places).rebuilt == ["202512"]
+    catalogue = Catalogue(spark, warehouse)
+    figures = refresh.site_figures(catalogue, []).where("massa_total > 0").select("period", "cod_ibge", "massa_total")
+    assert_rows(figures, [("202511", alfa, 10), ("202512", alfa, 20), ("202512", beta, 600)])
+    assert_rows(refresh.aliases_in_use(catalogue).select("feed", "nome", "cod_ibge"), [velha, outroro])
+    assert refresh.refresh_site(spark, warehouse, None, places).rebuilt == []
+
+    restore(spark, warehouse, "202512", 1)
+    assert refresh.refresh_site(spark, warehouse, aliases(velha, outroro), places).rebuilt == []

@@ -14,7 +14,7 @@ from townledger.errors import ConflictError, MissingTableError
 from townledger.execution import concurrently
 from townledger.geometry import maps
 from townledger.income import findings, monthly, publication, rankings
-from townledger.income.releases import REQUIRED, Catalogue, Draft, expire
+from townledger.income.releases import REQUIRED, Catalogue, Draft, expire, restore
 from townledger.storage import periods_of
 
 MONTHS = ["202510", "202511", "202512"]
@@ -118,6 +118,26 @@ def test_expiry_removes_only_its_own_files_and_none_that_a_readable_release_need
         abandoned.save("panel")
 
 
+def test_a_restored_release_is_whole_without_new_data_and_outlives_the_one_it_brought_back(spark, released):
+    monthly.release_periods(inputs_of(spark, REVISED), released, ["202512"])
+    under_way, files = Draft.begin(spark, released, ["202512"]), files_of(released, "202512")
+    assert restore(spark, released, "202512", 1) == 3 and files_of(released, "202512") == files
+    with pytest.raises(ConflictError):
+        under_way.save("silver")
+    changes = publication.release_changes(Catalogue(spark, released), "202512")
+    assert_rows(changes, [("202512", ALFA, "previdencia", 3, 2900, 2, 2400, -500)])
+
+    for folder in expire(spark, released, older_than=timedelta()).left:
+        shutil.rmtree(folder)
+    catalogue = Catalogue(spark, released)
+    assert seen_by_readers(spark, released) == (3, *OLD[1:])
+    assert catalogue.read("silver/inss", ["202512"]).groupBy().sum("qtde").first()[0] == 3
+    assert_rows(catalogue.history().select("period", "release_no", "restores"), [("202511", 1, None), ("202512", 3, 1)])
+    for period, release_no in (("202512", 2), ("202512", 3), ("202510", 1)):
+        with pytest.raises(MissingTableError, match="no readable release"):
+            restore(spark, released, period, release_no)
+
+
 def test_a_draft_must_be_whole_and_has_one_writer(spark, warehouse):
     first, second = (Draft.begin(spark, warehouse, ["202512"]) for _ in range(2))
     with pytest.raises(ConflictError, match="taken over"):

@@ -93,9 +93,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Release the months whose ingested files have changed since their last release."""
-    given = monthly.Inputs.of(spark, **_given_lists(spark, args))
-    refresh = refresh_site(spark, args.warehouse, given.place_aliases, given.places, args.strict, args.rebuild)
+    """Release the months whose ingested files, or whose links by alias, have changed since their last release."""
+    aliases, places = map(_given_lists(spark, args).get, ("place_aliases", "places"))
+    refresh = refresh_site(spark, args.warehouse, aliases, places, args.strict, args.rebuild)
     print(f"rebuilt: {', '.join(refresh.rebuilt) or 'nothing'}")
     if refresh.stopped:
         raise UnfitInputError(f"input is lacking for {', '.join(refresh.stopped)}")
@@ -111,6 +111,11 @@ def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=False)
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make an earlier release of a month public again."""
+    print(f"{args.period}: release {releases.restore(spark, args.warehouse, args.period, args.release)}")
+
+
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give up superseded releases and table versions, and print the folders that may now be deleted."""
     for folder in releases.expire(spark, args.warehouse, timedelta(days=args.days)).left:
@@ -232,12 +237,16 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(_refresh, lists)
     options.add_argument("--strict", action="store_true", help="do not release a month in which a feed has no rows")
-    options.add_argument("--rebuild", action="store_true", help="release all months anew, as after new aliases")
+    options.add_argument("--rebuild", action="store_true", help="release all months anew, restored ones too")
 
     options = add(_releases, stored)
     options.add_argument("--changes", metavar="PERIOD", help="compare a release of this month with the one before it")
     options.add_argument("--release", type=int, help="the number of that release; by default the current one")
 
+    options = add(_restore, stored)
+    options.add_argument("--period", required=True, help="the month, as YYYYMM")
+    options.add_argument("--release", type=int, required=True, help="the number of the release to bring back")
+
     options = add(_expire, stored)
     options.add_argument("--days", type=float, default=releases.DEFAULT_RETENTION.days, help="how long to keep them")
 

@@ -56,7 +56,12 @@ SILVER_TABLES = (
 )
 
 # The stored tables that a release is built from, and that explain it afterwards.
-RELEASE_SOURCES = (*(f"silver/{name}" for name in SILVER_TABLES), "reports/welfare_totals", "reports/job_exclusions")
+RELEASE_SOURCES = (
+    *(f"silver/{name}" for name in SILVER_TABLES),
+    "registers/welfare_crosswalk",
+    "reports/welfare_totals",
+    "reports/job_exclusions",
+)
 
 SHARE_TOLERANCE = 0.001
 
@@ -189,7 +194,8 @@ def write_silver(
             crosswalk = materialize(welfare.link_the_rest(tally, dimension, aliases))
             payments = welfare.clean_instalments(inputs.instalments).where(F.col("period").isin(list(periods)))
             by_place = materialize(welfare.count_families(payments, crosswalk))
-            return welfare.welfare_tables(by_place) | {"reports/welfare_links": places.link_problems(crosswalk)}
+            links = {"registers/welfare_crosswalk": crosswalk, "reports/welfare_links": places.link_problems(crosswalk)}
+            return welfare.welfare_tables(by_place) | links
         if source == "registry":
             return places.registry_tables(places.place_households(tally, dimension), strict)
         if source == "jobs":

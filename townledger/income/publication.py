@@ -233,3 +233,20 @@ def release_changes(catalogue: Catalogue, period: str, release_no: int | None =
     is_same = F.col("n_before").eqNullSafe(F.col("n_after")) & F.col("massa_before").eqNullSafe(F.col("massa_after"))
     change = (F.zeroifnull("massa_after") - F.zeroifnull("massa_before")).cast(MONEY)
     return old.join(new, line, "full").where(~is_same).withColumn("massa_change", change)
+
+
+def revision_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The published lines that change when the latest month is revised with its own year's employment register.
+
+    The month is first released with the register of the year before, as it is until the new one comes out.
+    """
+    inputs, warehouse = monthly.Inputs.from_folder(spark, data_dir), warehouse or new_run_folder(spark)
+    if not (periods := inputs.periods()):
+        figures = f"n_before bigint, massa_before {MONEY}, n_after bigint, massa_after {MONEY}, massa_change {MONEY}"
+        return spark.createDataFrame([], f"period string, cod_ibge string, linha string, {figures}")
+
+    period = periods[-1]
+    monthly.release_periods(inputs, warehouse, [period], f"{int(period[:4]) - 1:04d}")
+    monthly.refresh_sources(inputs, warehouse, period, period[:4], sources=["jobs"], strict=False)
+    monthly.run_month(inputs, warehouse, period)
+    return release_changes(Catalogue(spark, warehouse), period)

@@ -1,8 +1,8 @@
-"""Keeping the site current from the landed files, by rebuilding only the months whose files have changed.
+"""Keeping the site current from the landed files, by rebuilding only the months whose files or links have changed.
 
 Every release that is built here lists the deliveries behind it. A month is out of date when that list differs from
 the copies that its records now come from, so a run needs nothing but the warehouse, and the next one finishes
-whatever a stopped one left.
+whatever a stopped one left. A release also keeps its crosswalks, which tell whether a changed alias concerns it.
 """
 
 import logging
@@ -26,6 +26,13 @@ from townledger.storage import new_version, periods_of, read_current
 
 MONTHLY_FEEDS = ("benefits", "instalments", "registry")
 
+# For each feed that has aliases: the stored crosswalk, and its column of names as the feed writes them.
+CROSSWALKS = {
+    "benefits": ("silver/depara_inss", "nome_inss"),
+    "instalments": ("registers/welfare_crosswalk", "municipio"),
+}
+ALIAS_KEY = ["feed", "uf", "nome"]
+
 SITE_FIGURES = (
     "period string, cod_ibge string, rebuilt boolean, n_files bigint, pop bigint, pop18 bigint, massa_total bigint,"
     " massa_per_capita bigint, pessoas bigint"
@@ -71,35 +78,72 @@ def deliveries_behind(catalogue: Catalogue, with_place_list: bool) -> DataFrame:
     return materialize(behind)
 
 
-def outdated_periods(catalogue: Catalogue, behind: DataFrame) -> list[str]:
-    """The periods whose current release, if any, was not built from exactly the deliveries ``behind`` them."""
-    if not catalogue.periods_with("deliveries"):
-        return periods_of(behind)
-    now, then = (rows.select("period", "file_id") for rows in (behind, catalogue.read("deliveries")))
-    return periods_of(now.union(then).groupBy("period", "file_id").count().where(F.col("count") == 1))
+def consulted_aliases(catalogue: Catalogue) -> DataFrame:
+    """The names that each ``period``'s release left to the alias list, with the ``cod_ibge`` that it gave, if any."""
+    names = catalogue.spark.createDataFrame([], "period string, feed string, uf string, nome string, cod_ibge string")
+    for feed, (table, name) in CROSSWALKS.items():
+        if periods := catalogue.periods_with(table):
+            left_over = catalogue.read(table, periods).where(F.col("origem").isNull() | (F.col("origem") == "alias"))
+            names = names.union(left_over.select("period", F.lit(feed), "uf", name, "cod_ibge"))
+    return names.distinct()
+
+
+def relinked_names(catalogue: Catalogue, aliases: DataFrame) -> DataFrame:
+    """The names whose ``released_place`` in a period is not the ``new_place`` that ``aliases`` would give them.
+
+    Aliases are the last resort of both crosswalks and sway no other link, so these are exactly the links that a
+    rebuild would change. They are found without reading a record.
+    """
+    released = consulted_aliases(catalogue).withColumnRenamed("cod_ibge", "released_place")
+    compared = released.join(aliases.select(*ALIAS_KEY, F.col("cod_ibge").alias("new_place")), ALIAS_KEY, "left")
+    return compared.where(~F.col("released_place").eqNullSafe(F.col("new_place")))
+
+
+def aliases_in_use(catalogue: Catalogue) -> DataFrame:
+    """The aliases that the current releases rest on. Where they disagree, the latest period's holds."""
+    latest = consulted_aliases(catalogue).groupBy(ALIAS_KEY).agg(F.max_by("cod_ibge", "period").alias("cod_ibge"))
+    return latest.dropna(subset="cod_ibge")
+
+
+def outdated_periods(catalogue: Catalogue, behind: DataFrame, aliases: DataFrame | None) -> list[str]:
+    """The periods whose release, if any, does not follow from the deliveries ``behind`` them and from ``aliases``."""
+    differences = behind.select("period", "file_id")
+    if from_deliveries := catalogue.periods_with("deliveries"):
+        both = differences.union(catalogue.read("deliveries").select("period", "file_id"))
+        differences = both.groupBy("period", "file_id").count().where(F.col("count") == 1).select("period")
+        if aliases is not None:
+            relinked = relinked_names(catalogue, aliases).where(F.col("period").isin(from_deliveries))
+            differences = differences.union(relinked.select("period"))
+
+    outdated = set(periods_of(differences))
+    for period in sorted(outdated.intersection(catalogue.restored_periods)):
+        _log.warning("%s keeps its restored release until it is rebuilt", period)
+    return sorted(outdated.difference(catalogue.restored_periods))
 
 
 def refresh_site(
     spark: SparkSession,
     warehouse: str,
-    aliases: DataFrame,
+    aliases: DataFrame | None,
     places: DataFrame | None = None,
     strict: bool = False,
     rebuild: bool = False,
 ) -> Refresh:
-    """Release every period whose ingested files have changed since its last release, and no other.
+    """Release every period whose ingested files, or links by ``aliases``, differ from its last release, and no other.
 
     Without ``places``, each period takes the landed list that is in force, and is stopped if there is none. A period
     is published if it has benefits or instalments, and one that has lost them all gets an empty release. A feed without
-    rows is reported, and with ``strict`` stops its period. ``rebuild`` takes all periods as outdated, as after a change
-    of ``aliases``.
+    rows is reported, and with ``strict`` stops its period. Without ``aliases``, those in use stay in force.
+
+    A period whose release was restored by hand is left as it is. ``rebuild`` takes all periods as outdated, those too.
     """
     catalogue = Catalogue(spark, warehouse)
     behind = deliveries_behind(catalogue, with_place_list=places is None)
     refresh = Refresh([], [], {})
-    if not (outdated := periods_of(behind) if rebuild else outdated_periods(catalogue, behind)):
+    if not (outdated := periods_of(behind) if rebuild else outdated_periods(catalogue, behind, aliases)):
         return refresh
 
+    aliases = aliases_in_use(catalogue) if aliases is None else aliases
     inputs = monthly.Inputs.of(spark, **ingest.ingested_tables(spark, warehouse), places=places, place_aliases=aliases)
     months = inputs.benefits.select("competencia").union(inputs.instalments.select("mes_competencia"))
     paid = periods_of(months.where(F.col("competencia").isin(outdated)), "competencia")

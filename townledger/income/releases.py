@@ -6,7 +6,7 @@ the old release or the new one, whole. Files never change once written, and each
 for, so a release leaves the other periods alone.
 
 A release also records which version of each per-source table it was built from. It stays readable, with those, after
-a later one has superseded it, until it is expired.
+a later one has superseded it, and can be restored until it is expired.
 """
 
 import copy
@@ -48,7 +48,7 @@ TABLES = {
 # Only a release that was built from landed files lists its deliveries.
 REQUIRED = {*TABLES, "dictionary"} - {"deliveries"}
 
-HISTORY = "period string, release_no int, ano string, released_at string, is_current boolean"
+HISTORY = "period string, release_no int, ano string, released_at string, restores int, is_current boolean"
 
 DEFAULT_RETENTION = timedelta(days=7)
 
@@ -89,6 +89,11 @@ class Catalogue:
         """The periods that have a release, in ascending order."""
         return sorted(self.releases)
 
+    @property
+    def restored_periods(self) -> list[str]:
+        """The periods whose current release brought an earlier one back."""
+        return [period for period in self.periods if "restores" in self.releases[period][-1]]
+
     def periods_with(self, name: str) -> list[str]:
         """The periods whose current release holds the table ``name``."""
         return [period for period in self.periods if _table_of(name) in self.releases[period][-1]["folders"]]
@@ -120,7 +125,7 @@ class Catalogue:
     def history(self) -> DataFrame:
         """A row for every readable release."""
         rows = [
-            (period, release["release_no"], release["ano"], release["released_at"], release is releases[-1])
+            (period, *map(release.get, ("release_no", "ano", "released_at", "restores")), release is releases[-1])
             for period, releases in sorted(self.releases.items())
             for release in releases
         ]
@@ -216,6 +221,24 @@ class Draft:
             _log.info("%s: release %d", period, releases[period][-1]["release_no"])
 
 
+def restore(spark: SparkSession, warehouse: str, period: str, release_no: int) -> int:
+    """Make an earlier release of ``period`` public again, under the next number, which is returned.
+
+    That is one commit and writes no data: the new release names the old one's files and sources. A draft of the period
+    is abandoned, since it may rest on the same bad input. Only a rebuild that is asked for replaces such a release.
+    """
+
+    def change(latest: dict) -> dict:
+        history = latest.get("releases", {}).get(period, [])
+        if not (wanted := [release for release in history[:-1] if release["release_no"] == release_no]):
+            raise MissingTableError(f"{period} has no readable release {release_no} before its current one")
+        again = {"release_no": history[-1]["release_no"] + 1, "released_at": timestamp(), "restores": release_no}
+        drafts = {other: draft for other, draft in latest["drafts"].items() if other != period}
+        return {"releases": latest["releases"] | {period: [*history, wanted[0] | again]}, "drafts": drafts}
+
+    return _manifest_log(spark, warehouse).append(change)["releases"][period][-1]["release_no"]
+
+
 class Expiry(NamedTuple):
     """The folders that nothing needs any more: those that were ``removed``, and those ``left`` to their owner."""
 

@@ -77,6 +77,7 @@ _ALL = (
     monthly.backfill_periods_with_restart,
     publication.publication_tie_out,
     publication.publish_period_releases,
+    publication.revision_changes,
     refresh.refresh_site_from_deliveries,
     findings.dominant_line,
     findings.rank_lines_in_place,
