@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from townledger.errors import ConfigurationError
+from townledger.errors import ConfigurationError, MissingTableError
 from townledger.execution import lookup_side, materialize, screen_by_key
-from townledger.filesystem import scratch_folder
+from townledger.filesystem import FileSystem, scratch_folder
 from townledger.llm.batches import flat_bytes, slices_by_size
 from townledger.ordering import with_running_sums
 
@@ -51,9 +51,14 @@ _BLOCK_DOCUMENTS, _BLOCK_BYTES = 2048, 4 * 1024 * 1024
 # Sums of this many weights stay below 2 ** 24, so they are exact in single precision.
 _TERMS_AT_ONCE = 512
 
+# Bounds are held for this many queries at a time, however many share a pass over the corpus.
+_QUERIES_AT_ONCE = 512
+
 _SEEDS_PER_RESULT = 2
 _TOP_TASKS = 64
 
+_FINISHED = "_FINISHED"
+
 _INDEX = pa.schema(
     {
         "doc_ids": pa.list_(pa.int64()),
@@ -115,8 +120,17 @@ class Queries(NamedTuple):
 
     def gains(self, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """What a term's count is worth, in millionths: BM25 with k1 = 2 and b = 0.5."""
-        norms = 50 + 50 * lengths * self.n_documents // self.n_terms
-        return 1000 * _FULL_GAIN * counts // (1000 * counts + 20 * norms)
+        # A long text among billions takes the product beyond 64 bits, though not the quotient.
+        fits = 50 * int(lengths.max(initial=0)) * self.n_documents < 2**63
+        norms = 50 + (50 * self.n_documents * (lengths if fits else lengths.astype(object)) // self.n_terms)
+        return 1000 * _FULL_GAIN * counts // (1000 * counts + 20 * norms.astype(np.int64))
+
+    def parts(self) -> Iterator[tuple[int, "Queries"]]:
+        """Runs of a few hundred of these queries, each with the number of its first."""
+        for first in range(0, len(self.offsets) - 1, _QUERIES_AT_ONCE):
+            offsets = self.offsets[first : first + _QUERIES_AT_ONCE + 1]
+            own = slice(offsets[0], offsets[-1])
+            yield first, self._replace(terms=self.terms[own], weights=self.weights[own], offsets=offsets - offsets[0])
 
 
 def count_terms(texts: pa.Array) -> TermCounts:
@@ -189,10 +203,9 @@ def build_index(documents: DataFrame, folder: str) -> DataFrame:
 
     The index serves any queries. Beside its slices, a block lists its terms and how many documents hold each.
     """
-    schema = from_arrow_schema(_INDEX)
     (
         _searchable(documents)
-        .mapInArrow(_index_blocks, schema)
+        .mapInArrow(_index_blocks, from_arrow_schema(_INDEX))
         # A row takes up to a few megabytes, and a reader holds a whole row group.
         .write.option("parquet.block.size", 4 * _BLOCK_BYTES)
         .option("parquet.page.size.row.check.min", 1)
@@ -200,12 +213,27 @@ def build_index(documents: DataFrame, folder: str) -> DataFrame:
         .option("parquet.enable.dictionary", False)
         .parquet(folder)
     )
-    return documents.sparkSession.read.schema(schema).parquet(folder)
+    FileSystem(documents.sparkSession, folder).write_text(f"{folder}/{_FINISHED}", "")
+    return read_index(documents.sparkSession, folder)
+
 
+def read_index(spark: SparkSession, *folders: str) -> DataFrame:
+    """One index over all the documents that ``build_index`` wrote to these folders.
 
-def upper_bounds(slices: np.ndarray, lengths: np.ndarray, queries: Queries) -> np.ndarray:
+    A signature knows nothing of the rest of the corpus, so new documents need only a folder of their own. One whose
+    write did not finish stops the job, since its missing documents would silently never be found.
+    """
+    for folder in folders:
+        if not FileSystem(spark, folder).exists(f"{folder}/{_FINISHED}"):
+            raise MissingTableError(f"{folder} holds no finished index")
+    return spark.read.schema(from_arrow_schema(_INDEX)).parquet(*folders)
+
+
+def upper_bounds(
+    slices: np.ndarray, lengths: np.ndarray, queries: Queries, hashes: np.ndarray | None = None
+) -> np.ndarray:
     """For each query (row) and document of a block (column), a score that it cannot exceed."""
-    hashes, n_queries = _hash_terms(queries.terms), len(queries.offsets) - 1
+    hashes, n_queries = _hash_terms(queries.terms) if hashes is None else hashes, len(queries.offsets) - 1
     askers = np.repeat(np.arange(n_queries), np.diff(queries.offsets))
 
     # A count that passes one step may be as high as the next, so each step adds the gain between the two.
@@ -228,34 +256,39 @@ def upper_bounds(slices: np.ndarray, lengths: np.ndarray, queries: Queries) -> n
     return bounds
 
 
-def _bounded_blocks(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _bounded_blocks(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+    """For each block of documents and each part of the queries: the first query's number, the ids and the bounds."""
+    parts = [(first, part, _hash_terms(part.terms)) for first, part in queries.parts()]
     for batch in batches:
         for doc_ids, lengths, slices in zip(*batch.columns):
             rows = np.frombuffer(slices.as_buffer(), np.uint8).reshape(-1, math.ceil(len(doc_ids) / 8))
-            yield doc_ids.values, upper_bounds(rows, lengths.values.to_numpy(), queries)
+            for first, part, hashes in parts:
+                yield first, doc_ids.values, upper_bounds(rows, lengths.values.to_numpy(), part, hashes)
 
 
 def _most_promising(batches: Iterator[pa.RecordBatch], queries: Broadcast, count: int) -> Iterator[pa.RecordBatch]:
     """For each query, the ``count`` documents of a task that have the highest bounds."""
-    block = Queries(*queries.value)
-    best = ids = np.empty((len(block.offsets) - 1, 0), np.int64)
-    for doc_ids, bounds in _bounded_blocks(batches, block):
-        best = np.hstack([best, bounds])
-        ids = np.hstack([ids, np.broadcast_to(doc_ids.fill_null(0).to_numpy(), bounds.shape)])
+    leaders: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for first, doc_ids, best in _bounded_blocks(batches, Queries(*queries.value)):
+        ids = np.broadcast_to(doc_ids.fill_null(0).to_numpy(), best.shape)
+        if first in leaders:
+            best, ids = map(np.hstack, zip(leaders[first], (best, ids)))
         if best.shape[1] > count:
             kept = np.argpartition(best, -count, axis=1)[:, -count:]
             best, ids = np.take_along_axis(best, kept, 1), np.take_along_axis(ids, kept, 1)
-    hits = np.nonzero(best)
-    yield pa.record_batch([hits[0].astype(np.int32), ids[hits], best[hits]], _PAIRS)
+        leaders[first] = best, ids
+    for first, (best, ids) in leaders.items():
+        hits = np.nonzero(best)
+        yield pa.record_batch([(first + hits[0]).astype(np.int32), ids[hits], best[hits]], _PAIRS)
 
 
 def _not_excluded(
     batches: Iterator[pa.RecordBatch], queries: Broadcast, floors: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """The pairs of query and document whose bound reaches the query's floor."""
-    for doc_ids, bounds in _bounded_blocks(batches, Queries(*queries.value)):
-        askers, members = np.nonzero(bounds >= floors[:, None])
-        yield pa.record_batch([askers.astype(np.int32), doc_ids.take(members), bounds[askers, members]], _PAIRS)
+    for first, doc_ids, bounds in _bounded_blocks(batches, Queries(*queries.value)):
+        hits = np.nonzero(bounds >= floors[first : first + len(bounds), None])
+        yield pa.record_batch([(first + hits[0]).astype(np.int32), doc_ids.take(hits[1]), bounds[hits]], _PAIRS)
 
 
 def _exact_scores(batches: Iterator[pa.RecordBatch], queries: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -336,14 +369,14 @@ def search(
     documents: DataFrame,
     items: DataFrame,
     top: int = 50,
-    block_items: int = 1024,
-    block_terms: int = 262_144,
+    block_items: int = 16_384,
+    block_terms: int = 1_048_576,
 ) -> DataFrame:
     """``item_id, rank, doc_id, score`` of the ``top`` documents with a positive score for each ``item_id, text``.
 
     ``index`` is what ``build_index`` made of ``documents``. Items are taken in blocks of at most ``block_items``, and
-    of ``block_terms`` terms plus one item's. Each block reads the signatures and the texts twice, and its result is
-    stored, so the index is not needed once this returns.
+    of ``block_terms`` terms plus one item's. Each block is broadcast and reads the signatures and the texts twice. Its
+    result is stored, so the index is not needed once this returns.
 
     Terms are runs of letters and digits, where all beyond ASCII counts as a letter and only A to Z have a case. A
     null text has none, and a text without any is never found and finds nothing. Equal scores go by ``doc_id``, null
