@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS
 from tests.llm.plain_merkle import manifest_of
-from townledger.errors import ConfigurationError
+from townledger.errors import ConfigurationError, UnfitInputError
 from townledger.llm import merkle
 
 
@@ -73,6 +74,28 @@ def test_only_copies_that_differ_fail_their_audit(spark):
     assert [row.verified for row in audited.orderBy("doc_id").collect()] == [True, True, False, False, False]
 
 
+def test_a_stored_manifest_reveals_dropped_repeated_and_altered_rows(spark, tmp_path):
+    rows = [(at, text, ["aa", None][at % 2], "web", at) for at, text in enumerate(ODD_TEXTS)] + [(None,) * 5] * 3
+    clashing = {name: F.lit("mine") for name in ("key", "leaf", "surplus", "change")}
+    documents, folder = spark.createDataFrame(rows, DOCUMENTS).withColumns(clashing), f"{tmp_path}/manifest"
+    root = merkle.write_manifest(documents, folder)
+    assert root == manifest_of([row.asDict() for row in documents.collect()])[0][3]
+    assert merkle.audit_dataset(documents, folder, root).collect() == []
+
+    # Deliberately corrupted for the test.
+    received = spark.createDataFrame([(0, "", "aa", "web", 0), *rows[2:-2], rows[4], (99, *rows[3][1:])], DOCUMENTS)
+    assert_rows(
+        merkle.audit_dataset(received, folder, root),
+        [(0, 1, 1, "altered"), (1, 1, 0, "missing"), (None, 2, 0, "missing"), (4, 0, 1, "added"), (99, 0, 1, "added")],
+    )
+    merkle.write_manifest(received, folder)
+    with pytest.raises(UnfitInputError, match="does not lead to the root"):
+        merkle.audit_dataset(received, folder, root)
+
+    assert merkle.write_manifest(documents.limit(0), folder) is None
+    assert_rows(merkle.audit_dataset(documents.where("doc_id = 3"), folder, None), [(3, 0, 1, "added")])
+
+
 def test_a_tree_must_branch(spark):
     with pytest.raises(ConfigurationError):
         merkle.build_manifest(groups_of(spark, [1]), merkle.Layout(fanout=1))

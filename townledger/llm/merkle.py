@@ -10,12 +10,13 @@ of its group, and unfolds into the proofs of its leaves. No proof is ever joined
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townledger.errors import ConfigurationError
+from townledger.errors import ConfigurationError, UnfitInputError
 from townledger.execution import materialize
 from townledger.ordering import with_positions
+from townledger.storage import new_version, read_current
 
 # One step per level, from the leaf up: the digests to the left and to the right of the node, each side concatenated.
 PROOF = "array<struct<left: string, right: string>>"
@@ -32,6 +33,10 @@ class Layout(NamedTuple):
     fanout: int = 8
     block_levels: int = 3
 
+    @property
+    def leaf(self) -> Column:
+        return leaf_hash([F.col(name) for name in self.fields])
+
 
 def leaf_hash(values: Sequence[Column]) -> Column:
     """The SHA-256 of values as text, each behind its UTF-8 length and a colon, or ``-`` if null."""
@@ -118,6 +123,24 @@ def _unfold(tiers: Sequence[DataFrame], paths: DataFrame, layout: Layout) -> Dat
     return paths
 
 
+def _leaves(rows: DataFrame, leaf: Column, layout: Layout, carry: Sequence[Column | str] = ()) -> DataFrame:
+    if layout.fanout < 2 or layout.block_levels < 1:
+        raise ConfigurationError("a tree needs a fan-out of at least 2 and blocks of at least one level")
+    node = F.struct(leaf.alias("hash"), F.struct(layout.group_by, layout.order_by, *carry).alias("entry"))
+    return materialize(rows.select(F.col(layout.group_by).alias("tree"), node.alias("node")))
+
+
+def _grow(leaves: DataFrame, layout: Layout) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The tiers of the groups' trees, and those of the tree over their tops."""
+    groups = _build_tiers(leaves, [f"node.entry.{layout.order_by}", "node.hash"], layout)
+    subroots = groups[-1].select(F.lit(0).alias("tree"), F.struct("node.hash", "tree").alias("node"))
+    return groups, _build_tiers(subroots, ["node.tree"], layout)
+
+
+def _root_of(leaves: DataFrame, layout: Layout) -> str | None:
+    return _grow(leaves, layout)[1][-1].agg(F.max("node.hash")).first()[0]
+
+
 def build_manifest(rows: DataFrame, layout: Layout = Layout(), carry: Sequence[Column | str] = ()) -> DataFrame:
     """For each row: its group and order columns, ``carry``, and ``leaf, subroot, root, proof`` in hexadecimal.
 
@@ -129,15 +152,7 @@ def build_manifest(rows: DataFrame, layout: Layout = Layout(), carry: Sequence[C
     that tie follow their leaves' order, and each repeat of a row is a leaf with its own proof. A lone row is its own
     root, with an empty proof, and no rows give no rows. Other columns are ignored, whatever their names.
     """
-    if layout.fanout < 2 or layout.block_levels < 1:
-        raise ConfigurationError("a tree needs a fan-out of at least 2 and blocks of at least one level")
-    leaf = leaf_hash([F.col(name) for name in layout.fields]).alias("hash")
-    entry = F.struct(layout.group_by, layout.order_by, *carry).alias("entry")
-    leaves = materialize(rows.select(F.col(layout.group_by).alias("tree"), F.struct(leaf, entry).alias("node")))
-    groups = _build_tiers(leaves, [f"node.entry.{layout.order_by}", "node.hash"], layout)
-
-    subroots = groups[-1].select(F.lit(0).alias("tree"), F.struct("node.hash", "tree").alias("node"))
-    crown = _build_tiers(subroots, ["node.tree"], layout)
+    groups, crown = _grow(_leaves(rows, layout.leaf, layout, carry), layout)
 
     own_hash = F.col("node.hash")
     top = crown[-1].withColumns({"subroot": own_hash, "root": own_hash, "proof": F.array().cast(PROOF)})
@@ -152,8 +167,7 @@ def verify(rows: DataFrame, root: str, layout: Layout = Layout()) -> DataFrame:
 
     A row without a proof is not verified. Columns with these two names are replaced, and all others are kept.
     """
-    leaf = leaf_hash([F.col(name) for name in layout.fields])
-    folded = rows.withColumn("folded_root", fold_proof(leaf, F.col("proof")))
+    folded = rows.withColumn("folded_root", fold_proof(layout.leaf, F.col("proof")))
     return folded.withColumn("verified", F.col("folded_root").eqNullSafe(root))
 
 
@@ -172,3 +186,47 @@ def audit_copies(rows: DataFrame, copies: Mapping[str, str], layout: Layout = La
         .withColumn("verified", F.col("folded_root") == F.col("root"))
         .drop("copy_leaf")
     )
+
+
+def write_manifest(rows: DataFrame, folder: str, layout: Layout = Layout()) -> str | None:
+    """Commit the leaves of ``rows`` to ``folder``, and return the root; ``None`` if there are no rows.
+
+    That is all that ``audit_dataset`` needs, at one digest a row where a proof takes dozens. Odd rows are treated as
+    in ``build_manifest``.
+    """
+    leaves = _leaves(rows, layout.leaf, layout)
+    root, listed = _root_of(leaves, layout), leaves.select("node.entry.*", F.col("node.hash").alias("leaf"))
+    with new_version(listed, folder) as version:
+        listed.write.parquet(version)
+    return root
+
+
+def read_manifest(spark: SparkSession, folder: str, root: str | None, layout: Layout = Layout()) -> DataFrame:
+    """The leaves that ``write_manifest`` stored. The job stops unless they lead to the trusted ``root``."""
+    leaves = _leaves(read_current(spark, folder), F.col("leaf"), layout)
+    if _root_of(leaves, layout) != root:
+        raise UnfitInputError(f"the manifest in {folder} does not lead to the root {root}")
+    return leaves.select("node.entry.*", F.col("node.hash").alias("leaf"))
+
+
+def audit_dataset(rows: DataFrame, folder: str, root: str | None, layout: Layout = Layout()) -> DataFrame:
+    """Where ``rows`` depart from the data set with that ``root``: the order column, ``n_missing, n_added, change``.
+
+    A proof shows that a row belongs, but not that none was dropped or repeated. This shows both: the result is empty
+    only if ``rows`` are that data set. An id is ``missing`` if rows of it are lacking, ``added`` if it has rows too
+    many, and ``altered`` if both. Null is an id like any other, and repeats are counted. Only digests are shuffled.
+    """
+    listed = read_manifest(rows.sparkSession, folder, root, layout)
+    key, surplus = F.col(layout.order_by).alias("key"), F.col("surplus")
+    change = F.when(F.col("n_added") == 0, "missing").when(F.col("n_missing") == 0, "added").otherwise("altered")
+    return (
+        rows.select(key, layout.leaf.alias("leaf"), F.lit(1).alias("surplus"))
+        .union(listed.select(key, "leaf", F.lit(-1)))
+        .groupBy("key", "leaf")
+        .agg(F.sum(surplus).alias("surplus"))
+        .where(surplus != 0)
+        .groupBy("key")
+        .agg(F.sum(-F.least(surplus, F.lit(0))).alias("n_missing"), F.sum(surplus).alias("surplus"))
+        .withColumn("n_added", surplus + F.col("n_missing"))
+        .select(F.col("key").alias(layout.order_by), "n_missing", "n_added", change.alias("change"))
+    )
