@@ -63,6 +63,21 @@ def test_better_documents_are_drawn_in_proportion_and_a_larger_budget_only_adds(
     assert drawn < {row.doc_id for row in mixing.mix(documents.repartition(5), weights, 0.3, quality=quality).collect()}
 
 
+def test_in_training_order_every_stretch_is_mixed_and_epochs_follow_each_other(spark):
+    source = F.when(F.col("id") < 2000, "rare").when(F.col("id") < 20_000, "common").alias("source")
+    text = F.when(F.col("id") < 20_000, "one copy").alias("text")
+    documents = spark.range(20_005).select(F.col("id").alias("doc_id"), text, source, F.lit("old").alias("at"))
+    weights = spark.createDataFrame([("rare", 1.0), ("common", 3.0), (None, 1.0)], WEIGHTS)
+    ordered = mixing.mix(documents, weights, max_epochs=3, progress="at").orderBy("at").collect()
+    assert len(ordered) == 20_000 and 0 < ordered[0].at < ordered[-1].at < 1
+    for start in range(0, 20_000, 2000):
+        assert sum(row.source == "rare" for row in ordered[start : start + 2000]) == pytest.approx(500, abs=70)
+
+    rare = [row for row in ordered if row.source == "rare"]
+    assert [row.epoch for row in rare] == [0] * 2000 + [1] * 2000 + [2] * 1000
+    assert [row.doc_id for row in rare[:2000]] != [row.doc_id for row in rare[2000:4000]]
+
+
 def test_prose_weighs_more_than_junk_and_scraps(spark):
     # Deliberately corrupted for the test.
     texts = ["Plain words in a row. " * 40, "A scrap.", "$$ 12 ## <b> " * 60, None]

@@ -58,12 +58,16 @@ def prose_quality(text: Column) -> Column:
     return F.greatest(n_chars / (n_chars + _HALF_WEIGHT_CHARS * blemishes), F.lit(_QUALITY_FLOOR))
 
 
+def _uniform(*values: Column | str) -> Column:
+    """A hash of ``values``, strictly between 0 and 1."""
+    return (F.shiftrightunsigned(F.xxhash64(*values), 64 - _UNIFORM_BITS) + 0.5) / 2**_UNIFORM_BITS
+
+
 def sampling_key(quality: Column | None, seed: int) -> Column:
     """An exponential draw from ``doc_id`` and ``text``, divided by ``quality``; by default by ``prose_quality``."""
     quality = F.nanvl((prose_quality(F.col("text")) if quality is None else quality).cast("double"), F.lit(0.0))
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _UNIFORM_BITS)
     # The least weight is so small that its keys come after all others, and still differ from each other.
-    return -F.log((bits + 0.5) / 2**_UNIFORM_BITS) / F.greatest(quality, F.lit(1e-200))
+    return -F.log(_uniform(F.lit(seed), "doc_id", "text")) / F.greatest(quality, F.lit(1e-200))
 
 
 def draw_keys(documents: DataFrame, quality: Column | None = None, seed: int = 0) -> DataFrame:
@@ -158,19 +162,29 @@ def mix(
     max_epochs: int = 2,
     quality: Column | None = None,
     seed: int = 0,
+    progress: str | None = None,
 ) -> DataFrame:
     """The mixed corpus: each document once for every ``epoch``, from 0, that takes it. See ``plan_quotas``.
 
+    ``progress`` names a further column, between 0 and 1, to sort the mix by for training. In that order every stretch
+    holds the sources in about their target proportions, each epoch is shuffled anew, and a source finishes one epoch
+    before it begins the next.
+
     A null or blank text has no words, so it costs nothing. A document whose ``quality`` is null or not positive is
     drawn last. Repeated rows are taken or left together, and no rows give no rows. A column called ``epoch`` is
     replaced, and all others are kept. No text is shuffled while the quotas are within the broadcast limit.
     """
     quotas = plan_quotas(draw_keys(documents, quality, seed), weights, budget_share, max_epochs)
     keyed = documents.select(F.struct("*").alias("row"), "source", sampling_key(quality, seed).alias("key"))
+    epoch, n_epochs = F.col("epoch"), F.col("target") / F.col("source_size")
+    row = F.col("row").withField("epoch", epoch)
+    if progress is not None:
+        within_epoch = _uniform(F.lit(seed), epoch, "key") * F.least(n_epochs - epoch, F.lit(1))
+        row = row.withField(progress, (epoch + within_epoch) / n_epochs)
     return (
         _with_copies(keyed, quotas)
-        .select("row", F.posexplode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("epoch", "unused"))
-        .select(F.col("row").withField("epoch", F.col("epoch")).alias("row"))
+        .select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("epoch", "unused"))
+        .select(row.alias("row"))
         .select("row.*")
     )
 
