@@ -1,5 +1,6 @@
 """Archives that are shared among tasks give the same rows as in one. The files are made up, some damaged on purpose."""
 
+import io
 import operator
 import zipfile
 import zlib
@@ -59,6 +60,29 @@ def test_the_source_serves_alone_and_small_archives_do_without_it(spark, tmp_pat
     assert tasks_that_unpacked(archives.stage_archives(small, archives.Layout(".csv"), new_run_folder(spark))) == 0
 
 
+def test_the_source_reads_all_archives_below_a_folder(spark, tmp_path):
+    files = {"a b/1.ZIP": zipped(MEMBERS), "a b/later/2.zip": b"<html>", "a b/notes.txt": b"x", "none/notes.txt": b"x"}
+    download(tmp_path, files)
+    spark.dataSource.register(archives.ZipMembers)
+    blocks, nothing = (spark.read.format("zip_members").load(f"file:{tmp_path}/{name}") for name in ("a b/", "none"))
+    expected = [*((0, name, None) for name in MEMBERS), (1, None, "unreadable_archive")]
+    assert_rows(blocks.select("file_id", "member_name", "problem"), expected)
+    assert nothing.collect() == []
+
+
+def test_thousands_of_tiny_members_share_tasks_and_keep_their_own_line_numbers(spark, configure):
+    tiny = {f"tiny{member}.csv": f"h\n;;;;;;;;;{member},00;;;41;\n" for member in range(3000)}
+    plan = archives.plan_pieces(zipfile.ZipFile(io.BytesIO(zipped(tiny))), archives.Layout(".csv"), 10_000)
+    assert len(plan) <= 256 and [number for members, _ in plan for number in members] == list(range(3000))
+
+    members = {"large.csv": "h" * 3_000_000 + "\n", **tiny, "empty.csv": ""}
+    files = table(spark, "landed_files", [delivery(1, zipped(members))])
+    configure(unpack.TASK_BYTES_SETTING, 100_000)
+    assert 2 < tasks_that_unpacked(archives.stage_archives(files, archives.Layout(".csv"), new_run_folder(spark))) < 10
+    records = feeds.READERS["benefits"](files, new_run_folder(spark)).select("member_name", "line_no", "vl_liquido")
+    assert_rows(records, [(name, 2, f"{member},00") for member, name in enumerate(tiny)])
+
+
 def test_a_stored_table_is_read_in_ranges_with_exact_numbers_and_its_checksum_tested(spark, configure):
     deleted = range(7, 5001, 7)
     whole = dbase(WIDTHS, [["1100011", "2025", "1", "30", str(number)] for number in range(1, 5001)], deleted)

@@ -120,3 +120,16 @@ def locate(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system and path for a path with a scheme. Python workers have no Hadoop client."""
     scheme, authority, path = _QUALIFIED_PATH.fullmatch(qualified_path).groups("")
     return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+
+
+def put_file(qualified_path: str, content: bytes) -> bool:
+    """Make a file appear whole from inside a task, and tell whether it is new. One that exists is left as it is."""
+    files, location = locate(qualified_path)
+    if files.get_file_info(location).is_file:
+        return False
+    pending = f"{location}.{uuid.uuid4().hex}.pending"
+    files.create_dir(location.rpartition("/")[0])
+    with files.open_output_stream(pending, compression=None) as sink:
+        sink.write(content)
+    files.move(pending, location)
+    return True

@@ -5,25 +5,26 @@ into ranges of records, since the header gives each record's place. Small archiv
 unpacked by the task that meets them. The others are handed to the data source ``zip_members``, which also serves alone:
 
     spark.dataSource.register(ZipMembers)
-    spark.read.format("zip_members").option("suffix", ".csv").load("hdfs://cluster/benefits.zip")
+    spark.read.format("zip_members").option("suffix", ".csv").load("hdfs://cluster/benefits/202512")
 """
 
 import json
-import uuid
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
-from townledger.filesystem import FileSystem, locate
+from townledger.filesystem import FileSystem, locate, put_file
 from townledger.sources.landing import open_delivery
 from townledger.sources.unpack import (
     BLOCK_BYTES,
@@ -49,6 +50,12 @@ from townledger.sources.unpack import (
 # The polynomial of CRC-32, and x to the eighth power, both with their bits reflected as in ZIP.
 _CRC_POLYNOMIAL, _ONE_BYTE = 0xEDB88320, 1 << 23
 
+# Every task reads the archive's whole directory, so members below this share of it do not get a task each.
+_LEAST_SHARE = 1 / 256
+
+# How many archives' directories are fetched at once.
+_PLANNING_THREADS = 16
+
 
 class Layout(NamedTuple):
     """The ``suffix`` of an archive's data members. With ``dbase_fields`` only the first counts, as such a table."""
@@ -66,24 +73,32 @@ class Layout(NamedTuple):
 
 @dataclass
 class Piece(InputPartition):
-    """What one task reads: a data member by its number, or only some of its ``records``."""
+    """What one task reads: data ``members`` by their numbers, or only some ``records`` of one."""
 
     origin: dict
     path: str
-    member_no: int = 0
+    members: range
     records: range | None = None
 
 
-def plan_pieces(archive: zipfile.ZipFile, layout: Layout, task_bytes: int) -> list[tuple[int, range | None]]:
-    """The member number and records of each piece. Nothing is read but the directory and a dBASE header."""
+def plan_pieces(archive: zipfile.ZipFile, layout: Layout, task_bytes: int) -> list[tuple[range, range | None]]:
+    """The member numbers and records of each piece. Nothing is read but the directory and a dBASE header."""
     members = layout.members(archive)
     if layout.dbase_fields and members[0].compress_type == zipfile.ZIP_STORED:
         with archive.open(members[0]) as stream:
             table = read_dbase_header(stream, layout.dbase_fields)
         records, step = range(table.n_records), max(task_bytes // table.record_length, 1)
         if len(records) > step and table.offset(len(records)) <= members[0].file_size:
-            return [(0, records[first : first + step]) for first in records[::step]]
-    return [(member_no, None) for member_no in range(len(members))]
+            return [(range(1), records[first : first + step]) for first in records[::step]]
+
+    enough = min(task_bytes, _LEAST_SHARE * sum(member.file_size for member in members))
+    pieces, first, size = [], 0, 0
+    for stop, member in enumerate(members, 1):
+        size += member.file_size
+        if size > enough or stop == len(members):
+            pieces.append((range(first, stop), None))
+            first, size = stop, 0
+    return pieces
 
 
 def _times(left: int, right: int) -> int:
@@ -122,38 +137,50 @@ class _PieceReader(DataSourceReader):
     def __init__(self, files: list[dict], layout: Layout, task_bytes: int):
         self.files, self.layout, self.task_bytes = files, layout, task_bytes
 
+    def _pieces_of(self, file: dict) -> list[Piece]:
+        origin = {"file_id": file.get("file_id"), "period": file.get("period"), "start": 0}
+        try:
+            with open_delivery(None, file["path"]) as stream, reporting_damage():
+                plan = plan_pieces(zipfile.ZipFile(stream), self.layout, self.task_bytes)
+        except UnusableFileError:
+            # A task will run into the same problem, and report it as a row.
+            plan = [(range(1), None)]
+        return [Piece(origin, file["path"], *piece) for piece in plan]
+
     def partitions(self) -> list[Piece]:
-        pieces = []
-        for file in self.files:
-            origin = {"file_id": file.get("file_id"), "period": file.get("period"), "start": 0}
-            try:
-                with open_delivery(None, file["path"]) as stream, reporting_damage():
-                    plan = plan_pieces(zipfile.ZipFile(stream), self.layout, self.task_bytes)
-            except UnusableFileError:
-                # A task will run into the same problem, and report it as a row.
-                plan = [(0, None)]
-            pieces += [Piece(origin, file["path"], *piece) for piece in plan]
-        return pieces
+        with ThreadPoolExecutor(_PLANNING_THREADS) as pool:
+            return [piece for pieces in pool.map(self._pieces_of, self.files) for piece in pieces]
 
     def _blocks(self, piece: Piece) -> Iterator[Block]:
         with open_delivery(None, piece.path) as stream, reporting_damage():
             archive = zipfile.ZipFile(stream)
-            member = self.layout.members(archive)[piece.member_no]
-            if piece.records is None:
-                yield from member_blocks(archive, member, self.layout.cutter)
-            else:
-                yield from _range_blocks(archive, member, self.layout, piece.records)
+            for member in self.layout.members(archive)[piece.members.start : piece.members.stop]:
+                if piece.records is None:
+                    yield from member_blocks(archive, member, self.layout.cutter)
+                else:
+                    yield from _range_blocks(archive, member, self.layout, piece.records)
+
+    def read(self, partition: Piece | None) -> Iterator[pa.RecordBatch]:
+        return block_batches([(partition.origin, self._blocks(partition))] if partition else [])
 
-    def read(self, partition: Piece) -> Iterator[pa.RecordBatch]:
-        return block_batches([(partition.origin, self._blocks(partition))])
+
+def archives_at(path: str) -> list[str]:
+    """The archive at a path with a scheme, or all those below a folder, in the order of their paths."""
+    files, location = locate(path)
+    if files.get_file_info(location).is_file:
+        return [path]
+    below = files.get_file_info(pyarrow.fs.FileSelector(location, recursive=True))
+    found = sorted(entry.path for entry in below if entry.is_file and entry.path.lower().endswith(".zip"))
+    return [f"{path.rstrip('/')}/{name.removeprefix(location).lstrip('/')}" for name in found]
 
 
 class ZipMembers(DataSource):
     """Blocks of undecoded records from ZIP archives, with a partition for each member or range of records.
 
-    The options are the ``path`` of one archive, with its scheme, or ``files``, a JSON list of ``file_id, period,
-    path``; the members' ``suffix``; the comma-separated ``dbaseFields`` that a table must have; and ``taskBytes``, the
-    size of a range. Damage gives a row with a ``problem``, which condemns the whole archive.
+    The options are a ``path``, whose ``archives_at`` get a ``file_id`` from 0, or ``files``, a JSON list of ``file_id,
+    period, path``; the members' ``suffix``; the comma-separated ``dbaseFields`` that a table must have; and
+    ``taskBytes``, the size of a range. Tiny members share a partition. Damage gives a row with a ``problem``, which
+    condemns the whole archive.
     """
 
     @classmethod
@@ -164,23 +191,15 @@ class ZipMembers(DataSource):
         return STAGED
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        files = json.loads(self.options["files"]) if "files" in self.options else [{"path": self.options["path"]}]
+        if "files" in self.options:
+            files = json.loads(self.options["files"])
+        else:
+            files = [{"file_id": number, "path": path} for number, path in enumerate(archives_at(self.options["path"]))]
         fields = [field for field in self.options.get("dbaseFields", "").split(",") if field]
         layout = Layout(self.options.get("suffix", ".csv"), fields)
         return _PieceReader(files, layout, int(self.options.get("taskBytes", DEFAULT_TASK_BYTES)))
 
 
-def _set_down(content: bytes, path: str) -> str:
-    """Give an archive that came as bytes a file, which other tasks can seek in."""
-    files, location = locate(path)
-    pending = f"{location}.{uuid.uuid4().hex}.pending"
-    files.create_dir(location.rpartition("/")[0])
-    with files.open_output_stream(pending, compression=None) as sink:
-        sink.write(content)
-    files.move(pending, location)
-    return path
-
-
 def _unpack_or_defer(stream: BinaryIO, file: dict, layout: Layout, task_bytes: int, folder: str) -> Iterator[Block]:
     """All blocks of an archive, unless it is worth sharing; then only a marker with its path."""
     with reporting_damage():
@@ -188,7 +207,10 @@ def _unpack_or_defer(stream: BinaryIO, file: dict, layout: Layout, task_bytes: i
         is_large = sum(member.file_size for member in layout.members(archive)) > task_bytes
         is_shared = is_large and len(plan_pieces(archive, layout, task_bytes)) > 1
     if is_shared:
-        path = file["path"] or _set_down(file["content"], f"{folder}/{file['file_id']}.zip")
+        path = file["path"] or f"{folder}/{file['file_id']}.zip"
+        # An archive that came as bytes gets a file, which other tasks can seek in.
+        if not file["path"]:
+            put_file(path, file["content"])
         yield Block(b"", 0, 0, b"", deferred_path=path)
     else:
         yield from zipped_blocks(stream, layout.suffix, layout.cutter, only_first=bool(layout.dbase_fields))
