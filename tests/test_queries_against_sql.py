@@ -22,7 +22,7 @@ ABOUT_THE_PANEL = {
     for name, query in QUERIES.items()
     if query.__module__.endswith(("panel", "findings", "rankings", "website", "publication", "maps"))
     and name not in ("assemble_panel", "publish_place_index", "publish_period_releases", "revision_changes")
-}
+} | {"release_audit", "export_static_site"}
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,7 @@
 """Releases: whole or absent whatever stops, safe between writers, and readable until they expire."""
 
+import hashlib
+import json
 import shutil
 from datetime import timedelta
 from functools import partial
@@ -10,12 +12,13 @@ import pytest
 from tests.building import arc, benefit, inputs_of, lookup, residents, shape, write_tables
 from tests.comparing import assert_rows
 from tests.four_towns import ALFA, in_months
-from townledger.errors import ConflictError, MissingTableError
+from townledger.cli import main
+from townledger.errors import ConflictError, DamagedFilesError, MissingTableError
 from townledger.execution import concurrently
 from townledger.geometry import maps
-from townledger.income import findings, monthly, publication, rankings
+from townledger.income import findings, integrity, monthly, publication, rankings, static_site
 from townledger.income.releases import REQUIRED, Catalogue, Draft, expire, restore
-from townledger.storage import periods_of
+from townledger.storage import CommitLog, periods_of, read_current, replace_periods
 
 MONTHS = ["202510", "202511", "202512"]
 FIRST = in_months(*MONTHS)
@@ -148,3 +151,89 @@ def test_a_draft_must_be_whole_and_has_one_writer(spark, warehouse):
     assert len(Catalogue(spark, warehouse).drafts) == 13
     with pytest.raises(MissingTableError, match="holds no release"):
         findings.dominant_line(spark, "/nowhere", warehouse)
+
+
+def test_a_release_is_built_from_its_own_tables_though_another_job_replaces_them(spark, released, monkeypatch):
+    write_silver = monthly.write_silver
+
+    def write_and_be_overtaken(*given):
+        written = write_silver(*given)
+        replace_periods({"silver/inss": read_current(spark, f"{released}/silver/inss").limit(0)}, released, ["202512"])
+        return written
+
+    monkeypatch.setattr(monthly, "write_silver", write_and_be_overtaken)
+    monthly.release_periods(inputs_of(spark, REVISED), released, ["202512"])
+    assert seen_by_readers(spark, released) == NEW
+
+
+def one_file(catalogue: Catalogue, name: str, period: str = "202512") -> Path:
+    return min(Path(catalogue.folder(name, period)).glob("[a-z]*"))
+
+
+def test_files_that_are_lost_changed_or_added_after_publication_are_named(spark, released):
+    catalogue = Catalogue(spark, released)
+    checked = integrity.check_files(catalogue).collect()
+    assert {row.status for row in checked} == {"intact"} and main(["verify", f"--warehouse={released}"]) == 0
+    assert {row.table_name for row in checked} == {*REQUIRED, *monthly.RELEASE_SOURCES}
+    for row in catalogue.read("inventory").collect():
+        assert hashlib.sha256(Path(released, row.folder, row.file_name).read_bytes()).hexdigest() == row.sha256
+
+    # Deliberately corrupted for the test; the index loses the file system's own checksum too.
+    documents, index, text = (one_file(catalogue, name) for name in ("documents", "index", "report_text"))
+    documents.unlink()
+    index.write_text(index.read_text().replace("Alfa", "Alfo"))
+    index.with_name(f".{index.name}.crc").unlink()
+    text.write_text(text.read_text().swapcase())
+    shutil.copy(one_file(catalogue, "panel_csv"), Path(catalogue.folder("panel_csv", "202512"), "second.csv"))
+    shutil.rmtree(catalogue.folder("silver/rais", "202512"))
+
+    problems = integrity.check_files(catalogue).where("status != 'intact'").select("period", "table_name", "status")
+    expected = {"documents": "missing", "silver/rais": "missing", "index": "altered", "report_text": "altered"}
+    assert_rows(problems.distinct(), [("202512", *problem) for problem in (expected | {"panel_csv": "stray"}).items()])
+    assert_rows(
+        integrity.release_audit(spark, "/nowhere", released).drop("massa_total"),
+        [("202511", name, 4, 0, True) for name in ("documents", "index", "panel_csv")]
+        + [("202512", *counts, False) for counts in (("documents", 0, 4), ("index", 4, 1), ("panel_csv", 8, 4))],
+    )
+    assert main(["verify", f"--warehouse={released}"]) == 1
+    with pytest.raises(DamagedFilesError, match=f"{documents.name} is missing"):
+        static_site.export_site(catalogue, f"{released}/public")
+    assert not Path(released, "public").exists()
+
+    shutil.rmtree(catalogue.folder("inventory", "202511"))
+    assert_rows(integrity.check_files(catalogue, [("202511", None)]).select("status").distinct(), [("unsealed",)])
+
+
+def browse(site: Path, edition: str, period: str) -> dict[str, int]:
+    """Each place's total, fetched by name alone and in the order of the index."""
+    pages = json.loads(Path(edition).read_text())["periods"][period]["index"]
+    entries = [entry for page in pages for entry in json.loads((site / page).read_text())]
+    assert [entry["seq"] for entry in entries] == [1, 2, 3, 4]
+    states = {entry["id"]: json.loads((site / entry["file"]).read_text()) for entry in entries}
+    return {code: state[code]["massa_total"] for code, state in states.items()}
+
+
+def test_a_static_site_gains_only_what_a_revision_changed_and_keeps_older_editions_whole(spark, released, tmp_path):
+    site, stale = tmp_path / "public site", Catalogue(spark, released)
+    export = partial(static_site.export_site, target=str(site), places_per_file=2)
+    first, before = export(stale), {file: file.stat().st_mtime_ns for file in site.glob("2025*/*")}
+    assert first[1:] == (MONTHS[1:], len(before)) and export(stale) == (first.path, [], 0)
+    totals = dict(stale.read("documents", ["202512"]).select("cod_ibge", "massa_total").collect())
+    assert browse(site, first.path, "202512") == totals
+
+    revised = monthly.release_periods(inputs_of(spark, REVISED), released, ["202512"])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(CommitLog, "append", lambda *_: 1 / 0)
+        export(revised)
+    seen = static_site.read_site(spark, str(site)).where("period = '202512'")
+    assert dict(seen.select("cod_ibge", "massa_total").collect()) == totals
+
+    second, after = export(revised), {file: file.stat().st_mtime_ns for file in site.glob("2025*/*")}
+    assert second[1:] == (["202512"], 0) and before.items() < after.items()
+    assert [file.parent.name for file in after.keys() - before if file.name.startswith("places")] == ["202512"]
+    assert browse(site, second.path, "202512") == totals | {ALFA: 10_500}
+    assert browse(site, first.path, "202512") == totals and export(stale) == (second.path, [], 0)
+
+    one_file(stale, "panel").unlink()
+    assert main(["restore", f"--warehouse={released}", "--period=202512", "--release=1"]) == 1
+    assert main(["export", f"--warehouse={released}", f"--target={site}"]) == 0

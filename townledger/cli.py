@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from townledger import schemas
-from townledger.errors import ConfigurationError, TownLedgerError, UnfitInputError
+from townledger.errors import ConfigurationError, DamagedFilesError, TownLedgerError, UnfitInputError
 from townledger.geometry.mesh import convert_geojson
-from townledger.income import monthly, releases
+from townledger.income import integrity, monthly, releases
 from townledger.income.publication import release_changes
 from townledger.income.refresh import refresh_site
+from townledger.income.static_site import export_site
 from townledger.queries import QUERIES
 from townledger.records.places import flatten_places
 from townledger.sources.ingest import FEEDS, ingest_downloads, ingested_tables
@@ -93,7 +94,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Release the months whose ingested files, or whose links by alias, have changed since their last release."""
+    """Release the months whose ingested files, places or links by alias have changed since their last release."""
     aliases, places = map(_given_lists(spark, args).get, ("place_aliases", "places"))
     refresh = refresh_site(spark, args.warehouse, aliases, places, args.strict, args.rebuild)
     print(f"rebuilt: {', '.join(refresh.rebuilt) or 'nothing'}")
@@ -112,10 +113,25 @@ def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Make an earlier release of a month public again."""
+    """Make an earlier release of a month public again, unless its files are damaged."""
+    integrity.require_intact(releases.Catalogue(spark, args.warehouse), [(args.period, args.release)])
     print(f"{args.period}: release {releases.restore(spark, args.warehouse, args.period, args.release)}")
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hash the files of all readable releases again, and list those that are not as they were published."""
+    files = integrity.check_files(releases.Catalogue(spark, args.warehouse))
+    doubtful = files.where(F.col("status") != integrity.INTACT)
+    doubtful.orderBy(doubtful.columns).show(args.rows, truncate=False)
+    if n_doubtful := doubtful.count():
+        raise DamagedFilesError(f"{n_doubtful} of {files.count()} files could not be verified")
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a folder for a static host up to the current releases, and print the edition that its page should load."""
+    print(export_site(releases.Catalogue(spark, args.warehouse), args.target).path)
+
+
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give up superseded releases and table versions, and print the folders that may now be deleted."""
     for folder in releases.expire(spark, args.warehouse, timedelta(days=args.days)).left:
@@ -247,6 +263,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--period", required=True, help="the month, as YYYYMM")
     options.add_argument("--release", type=int, required=True, help="the number of the release to bring back")
 
+    add(_verify, stored)
+
+    options = add(_export, stored)
+    options.add_argument("--target", required=True, help="the folder that the host serves")
+
     options = add(_expire, stored)
     options.add_argument("--days", type=float, default=releases.DEFAULT_RETENTION.days, help="how long to keep them")
 

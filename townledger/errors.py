@@ -13,6 +13,10 @@ class MissingTableError(TownLedgerError):
     """A stage needs a stored table that the stage before it has not written."""
 
 
+class DamagedFilesError(TownLedgerError):
+    """Stored files are no longer as they were published."""
+
+
 class ConfigurationError(TownLedgerError):
     """A parameter or a session setting cannot be used."""
 

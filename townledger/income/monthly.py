@@ -176,8 +176,8 @@ def write_silver(
     periods: Sequence[str],
     year: str | None = None,
     strict: bool = False,
-) -> list[str]:
-    """Link the tallied sources to places, write their tables and reports under ``periods``, and name them.
+) -> dict[str, dict]:
+    """Link the tallied sources to places, write their tables and reports under ``periods``, and tell where each went.
 
     All tables are worked out before the first is written, so a source that stops the job leaves none behind. Other
     sources and periods stay as they are. If ``strict``, an unreadable registry count stops the job.
@@ -207,8 +207,7 @@ def write_silver(
     for more in concurrently(spark, *(partial(tables_of, *tally) for tally in tallies.items())):
         tables |= more
     in_periods = F.col("period").isin(list(periods))
-    replace_periods({name: rows.where(in_periods) for name, rows in tables.items()}, warehouse, list(periods))
-    return list(tables)
+    return replace_periods({name: rows.where(in_periods) for name, rows in tables.items()}, warehouse, list(periods))
 
 
 def panel_from_silver(read: Callable[[str], DataFrame]) -> DataFrame:
@@ -265,8 +264,7 @@ def draft_from_tallies(
 ) -> Draft:
     """Begin the next release of ``periods``, and take it through its first stage."""
     draft = Draft.begin(inputs.spark, warehouse, periods, year)
-    write_silver(inputs, tallies, warehouse, periods, year)
-    draft.pin(RELEASE_SOURCES)
+    draft.pin(RELEASE_SOURCES, write_silver(inputs, tallies, warehouse, periods, year))
     draft.save("silver")
     return draft
 
@@ -403,9 +401,9 @@ def refresh_sources(
 
     if all(period in stored_periods(spark, f"{warehouse}/{table}") for table in RELEASE_SOURCES):
         draft = Draft.begin(spark, warehouse, [period], year)
-        draft.pin(RELEASE_SOURCES)
+        draft.pin(RELEASE_SOURCES, written)
         draft.save("silver")
-    return written
+    return list(written)
 
 
 def backfill(inputs: Inputs, warehouse: str, limit: int | None = None, at_once: int = 1) -> DataFrame:

@@ -6,17 +6,20 @@ the old release or the new one, whole. Files never change once written, and each
 for, so a release leaves the other periods alone.
 
 A release also records which version of each per-source table it was built from. It stays readable, with those, after
-a later one has superseded it, and can be restored until it is expired.
+a later one has superseded it, and can be restored until it is expired. Its inventory lists the size and SHA-256 of
+every one of these files, by which ``integrity`` finds those that were lost or changed afterwards.
 """
 
 import copy
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from townledger.errors import ConflictError, MissingTableError
@@ -43,15 +46,19 @@ TABLES = {
     "index": {"format": "json"},
     "documents": {"format": "json"},
     "deliveries": {"format": "parquet"},
+    "inventory": {"format": "parquet"},
 }
 
-# Only a release that was built from landed files lists its deliveries.
-REQUIRED = {*TABLES, "dictionary"} - {"deliveries"}
+# Only a release that was built from landed files lists its deliveries, and publishing adds the inventory.
+REQUIRED = {*TABLES, "dictionary"} - {"deliveries", "inventory"}
 
 HISTORY = "period string, release_no int, ano string, released_at string, restores int, is_current boolean"
 
 DEFAULT_RETENTION = timedelta(days=7)
 
+# A file's folder within the warehouse, and its name.
+_STORED_FILE = r"([^/]+/[^/]+/version=[^/]+(?:/period=[^/]+)?)/([^/]+)$"
+
 _NOTHING_YET = {"releases": {}, "drafts": {}, "schemas": {}}
 
 _log = logging.getLogger(__name__)
@@ -74,6 +81,33 @@ def _read(spark: SparkSession, warehouse: str, name: str, entries: Iterable[dict
     return read_folders(spark, f"{warehouse}/{table}", folders, schema, **TABLES.get(name, {}))
 
 
+def folders_of(spark: SparkSession, entries: Iterable[tuple[str, dict]]) -> DataFrame:
+    """``period, release_no, seal, table_name, folder`` for each folder of some periods' releases or drafts."""
+    text = pa.string()
+    schema = pa.schema({"period": text, "release_no": pa.int32(), "seal": text, "table_name": text, "folder": text})
+    rows = [
+        (period, entry.get("release_no"), entry.get("draft_id"), table.removeprefix("releases/"), f"{table}/{folder}")
+        for period, entry in entries
+        for table, folder in entry["folders"].items()
+        if folder
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
+def files_in(spark: SparkSession, warehouse: str, folders: Iterable[str], **options: bool) -> DataFrame:
+    """``folder, file_name, n_bytes, sha256`` of the files in some folders. Executors read them, if the hash is used."""
+    if paths := [f"{warehouse}/{folder}" for folder in sorted(set(folders))]:
+        files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True, **options)
+    else:
+        files = spark.createDataFrame([], "path string, length bigint, content binary").limit(0)
+    return files.select(
+        F.regexp_extract("path", _STORED_FILE, 1).alias("folder"),
+        F.regexp_extract("path", _STORED_FILE, 2).alias("file_name"),
+        F.col("length").alias("n_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+    )
+
+
 class Catalogue:
     """The releases of a warehouse at one moment. All that is read through one catalogue belongs together."""
 
@@ -103,7 +137,8 @@ class Catalogue:
         latest = self.drafts.get(period) or self.releases.get(period, [{}])[-1]
         return latest.get("ano", period[:4])
 
-    def _release(self, period: str, release_no: int | None) -> dict:
+    def release(self, period: str, release_no: int | None = None) -> dict:
+        """The manifest's entry for a release, by default the current one."""
         for release in reversed(self.releases.get(period, [])):
             if release_no in (None, release["release_no"]):
                 return release
@@ -114,12 +149,12 @@ class Catalogue:
 
         ``release_no`` asks for an earlier release instead. One that never was, or has expired, stops the job.
         """
-        releases = [self._release(period, release_no) for period in (self.periods if periods is None else periods)]
+        releases = [self.release(period, release_no) for period in (self.periods if periods is None else periods)]
         return _read(self.spark, self.warehouse, name, releases, self.schemas)
 
     def folder(self, name: str, period: str, release_no: int | None = None) -> str | None:
         """The folder with a release's files of one kind, such as a web server would serve; ``None`` if it has none."""
-        folder = self._release(period, release_no)["folders"].get(_table_of(name))
+        folder = self.release(period, release_no)["folders"].get(_table_of(name))
         return folder and f"{self.warehouse}/{_table_of(name)}/{folder}"
 
     def history(self) -> DataFrame:
@@ -158,10 +193,13 @@ class Draft:
         for period, entry in self._entries.items():
             entry["folders"][table] = folders.get(period)
 
-    def pin(self, sources: Iterable[str]) -> None:
-        """Build on these tables of the warehouse as they are now. One that lacks a period stops the job."""
+    def pin(self, sources: Iterable[str], written: Mapping[str, dict] | None = None) -> None:
+        """Build on these tables of the warehouse as they are now. One that lacks a period stops the job.
+
+        Those that this job has ``written`` are taken as it wrote them, even if another has replaced them since.
+        """
         for table in sources:
-            commit = latest_commit(self.spark, f"{self.warehouse}/{table}")
+            commit = (written or {}).get(table) or latest_commit(self.spark, f"{self.warehouse}/{table}")
             if missing := [period for period in self.periods if period not in commit["folders"]]:
                 raise MissingTableError(f"{self.warehouse}/{table} has not been built for {', '.join(missing)}")
             self._schemas[table] = commit["schema"]
@@ -202,18 +240,26 @@ class Draft:
         self.stage = stage
         _log.info("%s: %s", ", ".join(self.periods), stage)
 
+    def _take_inventory(self) -> None:
+        for entry in self._entries.values():
+            entry["folders"].pop(_table_of("inventory"), None)
+        folders = folders_of(self.spark, self._entries.items()).drop("release_no")
+        files = files_in(self.spark, self.warehouse, [row.folder for row in folders.collect()])
+        self.write("inventory", folders.join(files, "folder").repartition("period"))
+
     def publish(self) -> None:
-        """Make the draft the current release of its periods, in one commit. An incomplete draft is refused."""
+        """Seal the draft and make it the current release of its periods, in one commit, unless it is incomplete."""
         for period, entry in self._entries.items():
             if lacking := sorted(name for name in REQUIRED if _table_of(name) not in entry["folders"]):
                 raise MissingTableError(f"the draft of {period} still lacks {', '.join(lacking)}")
+        self._take_inventory()
 
         def change(latest: dict) -> dict:
             releases, schemas = dict(latest.get("releases", {})), latest.get("schemas", {}) | self._schemas
             for period, entry in self._entries.items():
                 earlier = releases.get(period, [])
                 release = {"release_no": earlier[-1]["release_no"] + 1 if earlier else 1, "released_at": timestamp()}
-                releases[period] = [*earlier, release | {"ano": entry["ano"], "folders": entry["folders"]}]
+                releases[period] = [*earlier, release | {key: entry[key] for key in ("draft_id", "ano", "folders")}]
             return {"drafts": self._other_drafts(latest), "releases": releases, "schemas": schemas}
 
         releases = self._log.append(change)["releases"]

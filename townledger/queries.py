@@ -5,7 +5,7 @@ answer from a published panel, also take a ``warehouse``; by default a new folde
 """
 
 from townledger.geometry import boundaries, maps, mesh
-from townledger.income import findings, monthly, panel, publication, rankings, refresh, website
+from townledger.income import findings, integrity, monthly, panel, publication, rankings, refresh, static_site, website
 from townledger.records import link_review, pay_model, payroll, pensions, places, profiling, reconciliation, welfare
 from townledger.sources import feeds, ingest, landing
 
@@ -78,6 +78,8 @@ _ALL = (
     publication.publication_tie_out,
     publication.publish_period_releases,
     publication.revision_changes,
+    integrity.release_audit,
+    static_site.export_static_site,
     refresh.refresh_site_from_deliveries,
     findings.dominant_line,
     findings.rank_lines_in_place,

@@ -37,17 +37,17 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.files, self.root = FileSystem(spark, root), root
 
-    def _path(self, number: int) -> str:
+    def path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:08d}.json"
 
     def read(self, number: int) -> dict:
-        return json.loads(self.files.read_text(self._path(number))) if number else {"number": 0}
+        return json.loads(self.files.read_text(self.path(number))) if number else {"number": 0}
 
     def latest(self) -> dict:
         """Commits are numbered without gaps, so the last is found in a few probes however long the history."""
         number, stride = 0, 1
         while stride:
-            if self.files.exists(self._path(number + stride)):
+            if self.files.exists(self.path(number + stride)):
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
@@ -58,7 +58,7 @@ class CommitLog:
         while True:
             latest = self.latest()
             commit = latest | change(latest) | {"number": latest["number"] + 1, "committed_at": timestamp()}
-            if self.files.write_once(self._path(commit["number"]), json.dumps(commit)):
+            if self.files.write_once(self.path(commit["number"]), json.dumps(commit)):
                 return commit
 
 
@@ -143,15 +143,22 @@ def new_version(
     log.append(change)
 
 
-def replace_periods(tables: Mapping[str, DataFrame], warehouse: str, periods: list[str], by: str = "period") -> None:
-    """Replace ``periods`` in several Parquet tables side by side. Each goes by its path in the warehouse."""
+def replace_periods(
+    tables: Mapping[str, DataFrame], warehouse: str, periods: list[str], by: str = "period"
+) -> dict[str, dict]:
+    """Replace ``periods`` in several Parquet tables side by side. Each goes by its path in the warehouse.
 
-    def write(name: str, rows: DataFrame) -> None:
+    Gives the ``schema`` and the ``folders`` that were written for each, which a later writer may replace at once.
+    """
+    spark = next(iter(tables.values())).sparkSession
+
+    def write(name: str, rows: DataFrame) -> dict:
         with new_version(rows, f"{warehouse}/{name}", periods) as folder:
             rows.write.partitionBy(by).parquet(folder)
+        written = written_folders(FileSystem(spark, warehouse), *folder.rsplit("/", 1))
+        return {"schema": rows.schema.jsonValue(), "folders": dict.fromkeys(periods) | written}
 
-    spark = next(iter(tables.values())).sparkSession
-    concurrently(spark, *(partial(write, *table) for table in tables.items()))
+    return dict(zip(tables, concurrently(spark, *(partial(write, *table) for table in tables.items()))))
 
 
 def stored_periods(spark: SparkSession, table: str) -> list[str]:
