@@ -11,6 +11,7 @@ from tests.comparing import assert_rows, duckdb_over
 from townledger.execution import concurrently
 from townledger.income import refresh
 from townledger.income.releases import Catalogue, restore
+from townledger.records.places import flatten_places
 from townledger.schemas import BENEFIT_FIELDS, INSTALMENT_FIELDS, REGISTRY_FIELDS
 from townledger.sources import ingest, landing
 from townledger.statements import with_definitions
@@ -137,3 +138,18 @@ def test_an_alias_rebuilds_just_the_months_whose_links_it_changes(spark, warehou
 
     restore(spark, warehouse, "202512", 1)
     assert refresh.refresh_site(spark, warehouse, aliases(velha, outroro), places).rebuilt == []
+
+
+def test_another_list_of_places_rebuilds_the_month(spark, warehouse):
+    files = [delivery(1, zipped({"b.csv": "h\n;;;;;;;;00001-Ro-Nova;10,00;;;41;Idade\n"}))]
+    copies = landing.held_copies(landing.land(table(spark, "landed_files", files), warehouse), warehouse)
+    ingest.update_records(copies, "benefits", warehouse)
+    first = table(spark, "places", [place("1100011", "Alfa"), place("1100022", "Beta"), place("1100033", "Gama")])
+    second = table(spark, "places", [place("1100011", "Alfa"), place("1100022", "Nova"), place("1100044", "Delta")])
+
+    assert refresh.refresh_site(spark, warehouse, None, first).rebuilt == ["202512"]
+    changed = refresh.changed_places(Catalogue(spark, warehouse), ["202512"], flatten_places(second))
+    assert_rows(changed, [("202512", code) for code in ("1100022", "1100033", "1100044")])
+    assert [refresh.refresh_site(spark, warehouse, None, second).rebuilt for _ in range(2)] == [["202512"], []]
+    paid = Catalogue(spark, warehouse).read("panel").where("massa_total > 0")
+    assert_rows(paid.select("nome", "massa_total"), [("Nova", 10)])

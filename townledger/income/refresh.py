@@ -32,6 +32,7 @@ CROSSWALKS = {
     "instalments": ("registers/welfare_crosswalk", "municipio"),
 }
 ALIAS_KEY = ["feed", "uf", "nome"]
+PLACE_FIELDS = ("cod_ibge", "nome", "uf", "regiao")
 
 SITE_FIGURES = (
     "period string, cod_ibge string, rebuilt boolean, n_files bigint, pop bigint, pop18 bigint, massa_total bigint,"
@@ -105,8 +106,20 @@ def aliases_in_use(catalogue: Catalogue) -> DataFrame:
     return latest.dropna(subset="cod_ibge")
 
 
-def outdated_periods(catalogue: Catalogue, behind: DataFrame, aliases: DataFrame | None) -> list[str]:
-    """The periods whose release, if any, does not follow from the deliveries ``behind`` them and from ``aliases``."""
+def changed_places(catalogue: Catalogue, periods: list[str], dimension: DataFrame) -> DataFrame:
+    """``period, cod_ibge`` of the places that ``dimension`` adds, drops or describes otherwise than a release does.
+
+    A release without places was emptied for lack of records, which no list of places changes.
+    """
+    released = catalogue.read("silver/dim_municipio", periods).select("period", *PLACE_FIELDS)
+    given = under_periods(dimension.select(*PLACE_FIELDS), periods_of(released))
+    return released.exceptAll(given).union(given.exceptAll(released)).select(*KEY).distinct()
+
+
+def outdated_periods(
+    catalogue: Catalogue, behind: DataFrame, aliases: DataFrame | None, dimension: DataFrame | None = None
+) -> list[str]:
+    """The periods whose release, if any, does not follow from the deliveries ``behind`` them and from these lists."""
     differences = behind.select("period", "file_id")
     if from_deliveries := catalogue.periods_with("deliveries"):
         both = differences.union(catalogue.read("deliveries").select("period", "file_id"))
@@ -114,6 +127,8 @@ def outdated_periods(catalogue: Catalogue, behind: DataFrame, aliases: DataFrame
         if aliases is not None:
             relinked = relinked_names(catalogue, aliases).where(F.col("period").isin(from_deliveries))
             differences = differences.union(relinked.select("period"))
+        if dimension is not None:
+            differences = differences.union(changed_places(catalogue, from_deliveries, dimension).select("period"))
 
     outdated = set(periods_of(differences))
     for period in sorted(outdated.intersection(catalogue.restored_periods)):
@@ -129,7 +144,7 @@ def refresh_site(
     strict: bool = False,
     rebuild: bool = False,
 ) -> Refresh:
-    """Release every period whose ingested files, or links by ``aliases``, differ from its last release, and no other.
+    """Release just the periods whose ingested files, ``places`` or links by ``aliases`` differ from their release's.
 
     Without ``places``, each period takes the landed list that is in force, and is stopped if there is none. A period
     is published if it has benefits or instalments, and one that has lost them all gets an empty release. A feed without
@@ -140,7 +155,8 @@ def refresh_site(
     catalogue = Catalogue(spark, warehouse)
     behind = deliveries_behind(catalogue, with_place_list=places is None)
     refresh = Refresh([], [], {})
-    if not (outdated := periods_of(behind) if rebuild else outdated_periods(catalogue, behind, aliases)):
+    dimension = None if places is None else monthly.Inputs.of(spark, places=places).dimension
+    if not (outdated := periods_of(behind) if rebuild else outdated_periods(catalogue, behind, aliases, dimension)):
         return refresh
 
     aliases = aliases_in_use(catalogue) if aliases is None else aliases
