@@ -3,6 +3,8 @@
 import hashlib
 import json
 import os
+import random
+import string
 import sys
 from pathlib import Path
 
@@ -44,6 +46,21 @@ def test_any_texts_get_the_same_ids(both, texts):
     assert_same_as_library(both, texts)
 
 
+@settings(deadline=None, max_examples=60)
+@given(alphabet=st.sampled_from(["aeol", "-=._*!", "ing", "ха"]), seed=st.integers())
+def test_long_words_with_runs_of_any_length_get_the_same_ids(both, alphabet, seed):
+    chance = random.Random(seed)
+    word = "".join(chance.choice(alphabet) * chance.choice([1, 1, 1, 2, 3, chance.randrange(300)]) for _ in range(200))
+    assert_same_as_library(both, [f"some short words {word} and more", word[1:]])
+
+
+def test_the_rounds_of_a_long_word_do_not_grow_with_its_length(both, monkeypatch):
+    rounds, rank_pairs = [], bpe.Vocabulary._rank_pairs
+    monkeypatch.setattr(bpe.Vocabulary, "_rank_pairs", lambda *given: rounds.append(1) or rank_pairs(*given))
+    assert_same_as_library(both, ["".join(random.Random(0).choices(string.ascii_lowercase, k=200_000))])
+    assert len(rounds) < 600
+
+
 def test_every_assigned_plane_is_encoded_alike(both):
     codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 97)]
     assert_same_as_library(both, [f"Aͅ{chr(code)}̴1" for code in codes])

@@ -2,7 +2,8 @@
 
 A task splits its texts into words and keeps the distinct ones. Their symbols lie in one flat array. In each round
 every word merges its lowest-ranked pair, ranks being found by binary search in the sorted pair keys, and words with
-nothing left to merge leave the array. Nothing is shuffled.
+nothing left to merge leave the array. A long word also merges the pairs that are lowest for a token's length around,
+so its rounds do not grow with its length. Nothing is shuffled.
 
 Vocabularies are byte-level BPE files of the ``tokenizers`` library, and ids and decoded texts are the same as its.
 """
@@ -41,6 +42,9 @@ _BYTE_OF = {character: byte for byte, character in enumerate(_SPELLING)}
 _NO_MERGE = np.iinfo(np.int32).max
 _SLICE_BYTES = 4 * 1024 * 1024
 
+# Shorter words need too few rounds to repay a search for more pairs to merge in each. The ids are the same either way.
+_LONG_WORD = 512
+
 
 def _recent_characters() -> str:
     """A pattern for the letters, marks and digits that are newer than Unicode 3.2.
@@ -101,6 +105,7 @@ class Vocabulary:
         if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
             raise ConfigurationError("only plain BPE models are supported")
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        self._longest_token = max(map(len, ids))
         self._byte_ids = np.array([ids[character] for character in _SPELLING], np.int32)
         self._last_byte_ids = np.array([ids[character + word_end] for character in _SPELLING], np.int32)
 
@@ -164,6 +169,19 @@ class Vocabulary:
         found = np.searchsorted(self._pair_keys, keys)
         return np.where(self._pair_keys[found] == keys, self._pair_ranks[found], _NO_MERGE)
 
+    def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """Which pairs are sure to merge, whatever happens further away.
+
+        Only a merge of lower rank can take a symbol from a pair first, and that would grow from a pair of lower rank
+        that lies within a token's length now. Overlapping pairs also depend on where their run starts.
+        """
+        lowest = np.minimum.reduceat(ranks, np.arange(0, len(ranks), self._longest_token))
+        padded = np.pad(lowest, 1, "edge")
+        around = np.minimum(lowest, np.minimum(padded[:-2], padded[2:]))
+        is_lowest = (ranks == np.repeat(around, self._longest_token)[: len(ranks)]) & (ranks != _NO_MERGE)
+        run_starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        return is_lowest & np.repeat(is_lowest[run_starts], np.diff(run_starts, append=len(ranks)))
+
     def merge_words(self, words: pa.Array) -> pa.Array:
         """The list of ids of each word, none of which is empty."""
         data, offsets = flat_bytes(words)
@@ -188,8 +206,12 @@ class Vocabulary:
             done_lengths.append(lengths[is_done] - 1)
             done_symbols.append(symbols[~stays & ~is_separator])
 
+            merges = stays & (ranks == lowest_of_word)
+            if lengths.max() > _LONG_WORD:
+                merges |= self._lowest_nearby(ranks)
+
             # In a run of one symbol the pairs overlap, and every other one merges, from the left.
-            at = np.flatnonzero(stays & (ranks == lowest_of_word))
+            at = np.flatnonzero(merges)
             run_starts = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
             at = at[(at - run_starts) & 1 == 0]
             symbols[at] = self._merged_ids[ranks[at]]
