@@ -1,5 +1,6 @@
 """A site that follows the landed files, against a fresh build in SQL and on made-up deliveries."""
 
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 from tests import plain_readers
 from tests.building import delivery, place, table, write_tables, zipped
 from tests.comparing import assert_rows, duckdb_over
+from townledger.cli import main
 from townledger.execution import concurrently
 from townledger.income import refresh
 from townledger.income.releases import Catalogue, restore
@@ -153,3 +155,29 @@ def test_another_list_of_places_rebuilds_the_month(spark, warehouse):
     assert [refresh.refresh_site(spark, warehouse, None, second).rebuilt for _ in range(2)] == [["202512"], []]
     paid = Catalogue(spark, warehouse).read("panel").where("massa_total > 0")
     assert_rows(paid.select("nome", "massa_total"), [("Nova", 10)])
+
+
+def test_a_replaced_file_is_given_up_only_once_no_records_or_release_rest_on_it(spark, warehouse, capsys):
+    places = table(spark, "places", [place("1100011", "Alfa")])
+
+    def land(file_id: int):
+        edition = delivery(file_id, zipped({f"{'b' * file_id}.csv": "h\n;;;;;;;;00001-Ro-Alfa;10,00;;;41;Idade\n"}))
+        return landing.held_copies(landing.land(table(spark, "landed_files", [edition]), warehouse), warehouse)
+
+    def unneeded(days: int = 0) -> list[int]:
+        copies = refresh.unneeded_copies(Catalogue(spark, warehouse), timedelta(days=days))
+        return sorted(row.file_id for row in copies.collect())
+
+    assert unneeded() == []
+    ingest.update_records(land(1), "benefits", warehouse)
+    land(2)
+    latest = land(3)
+    assert (unneeded(days=7), unneeded()) == ([], [2])
+
+    refresh.refresh_site(spark, warehouse, None, places)
+    ingest.update_records(latest, "benefits", warehouse)
+    assert refresh.refresh_site(spark, warehouse, None, places).rebuilt == ["202512"] and unneeded() == [2]
+
+    assert main(["expire", f"--warehouse={warehouse}", "--days=0"]) == 0 and unneeded(days=7) == [1, 2]
+    assert capsys.readouterr().out.count("/bronze/files/") == 2
+    assert len(list(Path(warehouse, "bronze/files").glob("*/*/*"))) == 3

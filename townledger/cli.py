@@ -17,7 +17,7 @@ from townledger.errors import ConfigurationError, DamagedFilesError, TownLedgerE
 from townledger.geometry.mesh import convert_geojson
 from townledger.income import integrity, monthly, releases
 from townledger.income.publication import release_changes
-from townledger.income.refresh import refresh_site
+from townledger.income.refresh import refresh_site, unneeded_copies
 from townledger.income.static_site import export_site
 from townledger.queries import QUERIES
 from townledger.records.places import flatten_places
@@ -133,9 +133,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Give up superseded releases and table versions, and print the folders that may now be deleted."""
+    """Give up superseded releases and table versions, and print the folders and files that may now be deleted."""
     for folder in releases.expire(spark, args.warehouse, timedelta(days=args.days)).left:
         print(folder)
+    for copy in unneeded_copies(releases.Catalogue(spark, args.warehouse), timedelta(days=args.days)).toLocalIterator():
+        print(copy.path)
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ whatever a stopped one left. A release also keeps its crosswalks, which tell whe
 """
 
 import logging
+from datetime import timedelta
 from functools import partial, reduce
 from itertools import groupby
 from typing import NamedTuple
@@ -15,14 +16,15 @@ from pyspark.sql import functions as F
 
 from townledger import schemas
 from townledger.execution import concurrently, materialize, new_run_folder
+from townledger.filesystem import FileSystem
 from townledger.income import monthly
 from townledger.income.panel import KEY, under_periods
-from townledger.income.releases import Catalogue
+from townledger.income.releases import DEFAULT_RETENTION, Catalogue
 from townledger.records.reconciliation import gate_failures
 from townledger.sources import ingest, landing
 from townledger.sources.feeds import PARSED, READERS
 from townledger.sources.place_lists import lists_in_force
-from townledger.storage import new_version, periods_of, read_current
+from townledger.storage import new_version, periods_of, read_as_of, read_current, timestamp
 
 MONTHLY_FEEDS = ("benefits", "instalments", "registry")
 
@@ -50,21 +52,26 @@ class Refresh(NamedTuple):
     lacking: dict[str, list[str]]
 
 
-def deliveries_behind(catalogue: Catalogue, with_place_list: bool) -> DataFrame:
-    """For each ``period``, the copies that its records now come from, usable or not: the month's and its year's.
-
-    ``with_place_list`` adds the list of places that is in force.
-    """
-    spark, warehouse = catalogue.spark, catalogue.warehouse
+def _parsed_copies(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ``file_id`` of each copy that the stored records now come from."""
     markers = [
         read_current(spark, f"{warehouse}/bronze/{feed}", empty_schema="file_id bigint, outcome string")
         .where(F.col("outcome") == PARSED)
         .select("file_id")
         for feed in (*READERS, "control")
     ]
+    return reduce(DataFrame.union, markers)
+
+
+def deliveries_behind(catalogue: Catalogue, with_place_list: bool) -> DataFrame:
+    """For each ``period``, the copies that its records now come from, usable or not: the month's and its year's.
+
+    ``with_place_list`` adds the list of places that is in force.
+    """
+    spark, warehouse = catalogue.spark, catalogue.warehouse
     described = ["file_id", "feed", F.col("period").alias("competencia"), "file_name", "n_bytes", "landed_at"]
     log = landing.read_log(spark, warehouse).select(described)
-    copies = materialize(log.join(reduce(DataFrame.union, markers), "file_id", "left_semi"))
+    copies = materialize(log.join(_parsed_copies(spark, warehouse), "file_id", "left_semi"))
 
     months = periods_of(copies.where(F.col("feed").isin(*MONTHLY_FEEDS)), "competencia")
     periods = sorted({*months, *catalogue.periods_with("deliveries")})
@@ -79,6 +86,32 @@ def deliveries_behind(catalogue: Catalogue, with_place_list: bool) -> DataFrame:
     return materialize(behind)
 
 
+def unneeded_copies(catalogue: Catalogue, older_than: timedelta = DEFAULT_RETENTION) -> DataFrame:
+    """``file_id, path, n_bytes`` of the landed files that their owner may delete. Nothing is deleted here.
+
+    These were replaced by a republished file over ``older_than`` ago, and can never be held again. One that the stored
+    records still come from, or that a readable release was built from, is kept as the evidence for it. So is every list
+    of places, which stays in force if its replacement is rejected.
+    """
+    spark, warehouse = catalogue.spark, catalogue.warehouse
+    if not FileSystem(spark, warehouse).exists(folder := f"{warehouse}/bronze/files"):
+        return spark.createDataFrame([], "file_id bigint, path string, n_bytes bigint")
+    log = read_as_of(spark, f"{warehouse}/bronze/landing_log", timestamp(older_than), landing.LOG_SCHEMA)
+    replaced = log.where(F.col("outcome").isin(*landing.TAKEN) & ~F.col("is_held") & (F.col("feed") != "places"))
+
+    needed = _parsed_copies(spark, warehouse)
+    if "releases/deliveries" in catalogue.schemas:
+        needed = needed.union(catalogue.read_all_releases("deliveries").select("file_id"))
+    file_id = F.regexp_extract("path", r"/(-?\d+)-[^/]*$", 1).try_cast("bigint").alias("file_id")
+    return (
+        spark.read.format("binaryFile")
+        .load(folder, recursiveFileLookup=True)
+        .select(file_id, "path", F.col("length").alias("n_bytes"))
+        .join(replaced, "file_id", "left_semi")
+        .join(needed, "file_id", "left_anti")
+    )
+
+
 def consulted_aliases(catalogue: Catalogue) -> DataFrame:
     """The names that each ``period``'s release left to the alias list, with the ``cod_ibge`` that it gave, if any."""
     names = catalogue.spark.createDataFrame([], "period string, feed string, uf string, nome string, cod_ibge string")

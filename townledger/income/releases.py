@@ -152,6 +152,11 @@ class Catalogue:
         releases = [self.release(period, release_no) for period in (self.periods if periods is None else periods)]
         return _read(self.spark, self.warehouse, name, releases, self.schemas)
 
+    def read_all_releases(self, name: str) -> DataFrame:
+        """A table's rows in every readable release, superseded ones included."""
+        releases = [release for history in self.releases.values() for release in history]
+        return _read(self.spark, self.warehouse, name, releases, self.schemas)
+
     def folder(self, name: str, period: str, release_no: int | None = None) -> str | None:
         """The folder with a release's files of one kind, such as a web server would serve; ``None`` if it has none."""
         folder = self.release(period, release_no)["folders"].get(_table_of(name))

@@ -9,6 +9,7 @@ next. Only two writers of the same period conflict, and then the slower one stop
 """
 
 import json
+from bisect import bisect_right
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -199,6 +200,16 @@ def read_current(
     return read_folders(spark, table, folders, schema, **options)
 
 
+def read_as_of(spark: SparkSession, table: str, moment: str, schema: str) -> DataFrame:
+    """A Parquet table's rows at the ``timestamp`` ``moment``, or its oldest readable ones if those have expired."""
+    log = CommitLog(spark, table)
+    latest = log.latest()
+    moment, numbers = max(moment, latest.get("horizon", "")), range(1, latest["number"] + 1)
+    commit = log.read(bisect_right(numbers, moment, key=lambda number: log.read(number)["committed_at"]))
+    folders = [folder for period in commit.get("folders", {}) for folder in segments(commit, period)]
+    return read_folders(spark, table, folders, StructType.fromDDL(schema))
+
+
 def unneeded_folders(files: FileSystem, table: str, needed: Collection[str | None], horizon: str) -> list[str]:
     """The paths of the versions, or of their periods, that were begun before ``horizon`` and are not ``needed``."""
     versions_in_use, unneeded = {folder.partition("/")[0] for folder in needed if folder}, []
