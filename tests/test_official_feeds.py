@@ -1,9 +1,11 @@
 """Lists of places and workbooks of official totals as landed feeds. The files are made up, some damaged on purpose."""
 
 import json
+import tracemalloc
 from decimal import Decimal
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +92,26 @@ def test_no_damage_to_a_workbook_fails_the_job_or_alters_a_row(spark):
     assert_rows(rows.select("row_no", "especie", "quantidade", "valor").distinct(), [(5, "41", "3", "7.50")])
 
 
+def test_a_long_worksheet_is_read_whole_in_little_memory_and_late_damage_still_rejects_it():
+    rows = "<row><c><v>41</v></c><c><v>3</v></c><c><v>7.5</v></c></row>" * 15_000
+    files = [
+        {"file_id": number, "period": "202512", "is_complete": True, "content": workbook(sheet), "path": None}
+        for number, sheet in enumerate([rows, rows + "<row>"])
+    ]
+    deliveries = pa.RecordBatch.from_pylist(files)
+
+    tracemalloc.start()
+    try:
+        parts = list(workbooks._read_workbooks(iter([deliveries])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert peak < 5_000_000
+    read = [(row["file_id"], row["row_no"], row["problem"]) for part in parts for row in part.to_pylist()]
+    assert read == [*((0, row_no, None) for row_no in range(1, 15_001)), (1, None, "not_a_workbook")]
+
+
 def test_a_run_that_is_given_no_lists_takes_the_stored_ones(spark, warehouse, caplog):
     lists = [delivery(1, listing(OLD_TOWN), "places", period="202510")]
     lists.append(delivery(2, listing(OLD_TOWN, NEW_TOWN), "places"))

@@ -8,6 +8,7 @@ import posixpath
 import string
 import zipfile
 from collections.abc import Iterator
+from itertools import batched
 from typing import BinaryIO
 from xml.etree import ElementTree
 
@@ -33,6 +34,9 @@ _ROWS = pa.schema(
 )
 _STORED = "file_id bigint, period string, outcome string, row_no int, especie string, quantidade string, valor string"
 
+# How many rows of a worksheet are Python objects at a time.
+_ROWS_AT_ONCE = 1024
+
 
 def _related_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
     """The members of one ``kind`` that a part of the package points to, by the id that it knows them under."""
@@ -90,15 +94,16 @@ def _read_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 open_delivery(file["content"], file["path"]) as stream,
                 reporting_damage("not_a_workbook", LookupError, OverflowError, ElementTree.ParseError),
             ):
-                rows = [
+                rows = (
                     origin | {"row_no": row_no} | {name: cells.get(column) for column, name in COLUMNS.items()}
                     for row_no, cells in worksheet_rows(stream)
                     if any(text.strip(" ") for text, _ in cells.values())
-                ]
-                batch = pa.RecordBatch.from_pylist(rows, _ROWS)
+                )
+                # Damage anywhere rejects the whole file, so its rows wait in Arrow's compact form until it is read.
+                parts = [pa.RecordBatch.from_pylist(part, _ROWS) for part in batched(rows, _ROWS_AT_ONCE)]
         except UnusableFileError as problem:
-            batch = pa.RecordBatch.from_pylist([origin | {"problem": str(problem)}], _ROWS)
-        yield batch
+            parts = [pa.RecordBatch.from_pylist([origin | {"problem": str(problem)}], _ROWS)]
+        yield from parts
 
 
 def workbook_rows(deliveries: DataFrame, scratch: str | None = None) -> DataFrame:
