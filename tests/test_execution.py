@@ -27,3 +27,13 @@ def test_screening_keeps_every_row_and_misses_no_key(spark, configure, monkeypat
     assert fewest <= n_candidates <= most and n_candidates + cannot_match.count() == 200_000
     assert may_match.where(is_wanted).count() == 40_001
     assert may_match.columns == cannot_match.columns == rows.columns
+
+
+def test_a_setting_is_put_back_even_after_a_failure(spark):
+    key = execution.BROADCAST_LIMIT_SETTING
+    with execution.session_setting(spark, key, "1"):
+        with pytest.raises(RuntimeError), execution.session_setting(spark, key, "2"):
+            assert spark.conf.get(key) == "2"
+            raise RuntimeError
+        assert spark.conf.get(key) == "1"
+    assert spark.conf.get(key, None) is None

@@ -66,6 +66,14 @@ def test_records_are_reduced_before_any_shuffle_and_never_reach_python(plans_of,
     assert not re.search("CartesianProduct|NestedLoopJoin", plans)
 
 
+def test_each_feed_is_scanned_once_and_counted_before_the_feeds_are_united(plans_of):
+    plans = plans_of("raw_feed_profile")
+    paths = steps_after_record_scans(plans)
+    assert len(paths) == 3
+    assert not any("Union" in path for path in paths)
+    assert len(re.findall(r"hashpartitioning\(period#\d+, field#\d+, raw#", plans)) == 3
+
+
 @pytest.mark.parametrize("name", ["line_indicators", "monthly_run"])
 def test_records_are_read_once_but_for_the_welfare_names_and_only_for_the_years_in_use(plans_of, name):
     scans = list(RECORD_SCAN.finditer(plans_of(name)))

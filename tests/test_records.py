@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import benefit, control_row, instalment, job, place, registry_row, write_tables
+from tests.building import benefit, control_row, frame, instalment, job, place, registry_row, write_tables
 from tests.comparing import assert_rows
 from townledger.records import payroll, pensions, profiling, reconciliation, welfare
 
 ALFA, BETA, GAMA = "00001-Ro-Alfa", "00002-Ro-Beta", "00003-Rj-Gama"
+CELLS = "feed string, period string, field string, raw string"
 
 
 @pytest.fixture
@@ -102,6 +103,18 @@ def test_a_value_is_new_unless_the_period_just_before_has_it(given):
     )
 
 
+@pytest.mark.parametrize(("feed", "period"), [("jobs", None), ("another", ""), (None, "2025")])
+def test_paddings_of_a_value_count_as_one_value_under_any_feed_and_period(spark, feed, period):
+    texts = ["7", "7", " 7", "7  ", "7  ", "\t7", "", "  ", None, None]
+    cells = frame(spark, CELLS, [(feed, period, "f", text) for text in texts])
+    profile = profiling.profile_fields(cells)
+    assert list(map(tuple, profile.collect())) == [(feed, period, "f", 10, 2, 2, 3, 2, 2, "9", 5, None)]
+
+
+def test_no_cells_give_no_profile(spark):
+    assert profiling.profile_fields(frame(spark, CELLS, [])).isEmpty()
+
+
 def test_gaps_in_december_pay(given):
     pays = [("3000", None), ("500", None), ("0", "1000"), (None, "0"), ("n/d", "1500")]
     jobs = [job("110001", "1244", *pay) for pay in pays]

Make counting cells cheaper in raw_feed_profile

Symptom: raw_feed_profile took 1017 CPU seconds a GB to profile the three feeds.
Evidence: The first aggregate took two thirds of the CPU. Every cell was copied through a union, trimmed, compared, and hashed byte by byte with its feed's name for a small map that ids and amounts soon fill.
Fix: Count raw texts per feed in the loop that scans them, with one hash map, and trim only the distinct texts. Their history is sorted by value first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1248 -> 740 s, shuffle 1.53 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 5511 -> 3236 s, shuffle 5.81 -> 6.53 GB, spill 1.42 -> 0.00 GB, read 5.81 -> 5.81 GB, longest task 65 -> 39 s, peak JVM execution memory of a task 1141 -> 919 MB; with hot keys, at 1 GB of input CPU 1075 -> 826 s, shuffle 1.46 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -5,8 +5,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlsplit
 
@@ -61,6 +62,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for all that the session runs during the block, and then put it back."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _fits_broadcast(stored: DataFrame) -> bool:
     limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(stored.columns)

@@ -5,6 +5,7 @@ so a value that fills a third of a feed costs nothing, and the costly patterns r
 """
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,38 +13,63 @@ from pyspark.sql import functions as F
 from townledger import schemas
 from townledger.columns import CENT, MONEY, locale_cents
 from townledger.domain import EVERYWHERE
-from townledger.execution import lookup_side, materialize, new_run_folder
+from townledger.execution import lookup_side, materialize, new_run_folder, session_setting
 from townledger.records.payroll import clean_jobs, with_sector
 from townledger.records.places import flatten_places
 from townledger.storage import new_version, periods_of, read_current
 
 FREQUENT_SHARE = Decimal("0.002")
 
+_LARGE_FEEDS = ["jobs", "benefits", "instalments"]
 
-def profile_fields(cells: DataFrame) -> DataFrame:
-    """Profile rows of ``feed, period, field, raw``, where ``raw`` is one record's text in that field.
+# Spark tries a small map before an aggregate's real one. It hashes text byte by byte, and ids and amounts soon fill it.
+_SMALL_MAP_SETTING = "spark.sql.codegen.aggregate.map.twolevel.enabled"
 
-    Values are trimmed. Null and blank ones are only counted; the other figures cover the rest. A value's format has
-    9 for each run of digits and A for each run of letters. A value is new if the period before lacks it.
+
+def _count_formats(cells: DataFrame, *by: str) -> DataFrame:
+    """Each field's rows and distinct values per period, ``format``, and period in which the value was ``last_seen``.
+
+    Texts are counted before they are trimmed, so a value that is padded in several ways repeats within its period.
     """
-    key = ["feed", "period", "field"]
-    n_rows, value_format = F.col("n_rows"), F.col("format")
-    value_history = Window.partitionBy("feed", "field", "value").orderBy("period")
-    formats = materialize(
-        cells.withColumn("value", F.trim("raw"))
-        .groupBy(*key, "value")
-        .agg(F.count("*").alias("n_rows"), F.count_if(F.col("raw") != F.col("value")).alias("n_padded"))
-        .withColumn("last_seen", F.lag("period").over(value_history))
+    key = [*by, "period", "field"]
+    value_history = Window.partitionBy("value", "field", *by).orderBy("period")
+    has_history = F.lag(F.lit(True), default=False).over(value_history)
+    last_seen = F.lag("period").over(value_history)
+    is_repeat = F.col("has_history") & F.col("last_seen").eqNullSafe(F.col("period"))
+    return (
+        cells.groupBy(*key, "raw")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("value", F.trim("raw"))
+        .withColumn("n_padded", F.when(F.col("raw") != F.col("value"), F.col("n_rows")).otherwise(0))
+        .withColumns({"has_history": has_history, "last_seen": last_seen})
         .withColumn("format", F.regexp_replace(F.regexp_replace("value", "[0-9]+", "9"), r"\p{L}+", "A"))
         .groupBy(*key, "format", "last_seen")
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_padded").alias("n_padded"),
-            F.count("*").alias("n_values"),
+            F.count_if(~is_repeat).alias("n_values"),
             F.max(F.length("value")).alias("max_length"),
         )
     )
 
+
+def profile_fields(cells: DataFrame) -> DataFrame:
+    """Profile rows of ``feed, period, field, raw``, where ``raw`` is one record's text in that field.
+
+    Values are trimmed. Null and blank ones are only counted; the other figures cover the rest. A value's format has
+    9 for each run of digits and A for each run of letters. A value is new if the period before lacks it.
+    """
+    key = ["feed", "period", "field"]
+    n_rows, value_format = F.col("n_rows"), F.col("format")
+
+    # A filter on the feed picks its branch of a union, so its cells are counted in the loop that scans them, without
+    # being copied and without the feed's name in the key. Catalyst drops the last part if there are no other feeds.
+    feed = F.col("feed")
+    parts = [_count_formats(cells.where(feed == name)).withColumn("feed", F.lit(name)) for name in _LARGE_FEEDS]
+    parts.append(_count_formats(cells.where(feed.isNull() | ~feed.isin(_LARGE_FEEDS)), "feed"))
+    with session_setting(cells.sparkSession, _SMALL_MAP_SETTING, "false"):
+        formats = materialize(reduce(DataFrame.unionByName, parts))
+
     is_filled = value_format != ""
     profile = (
         formats.groupBy(*key, "format")
