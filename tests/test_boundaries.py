@@ -24,6 +24,13 @@ def grid_points(deltas) -> list[tuple[int, int]]:
     return list(zip(*map(accumulate, zip(*deltas))))
 
 
+def shuffled_schemas(rows) -> list[str]:
+    nodes = [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(position) for position in range(node.children().size())]
+    return [node.schema().catalogString() for node in nodes if node.nodeName() == "Exchange"]
+
+
 def douglas_peucker(points: list[complex], first: int, last: int) -> list[int]:
     def distance(position: int) -> float:
         point, segment = points[position] - points[first], points[last] - points[first]
@@ -42,6 +49,30 @@ def test_a_ring_chains_its_arcs(spark, tmp_path):
     assert_rows(vertices.select("seq", "lon", "lat"), [(seq, *corner) for seq, corner in enumerate(corners)])
 
 
+def test_points_are_exact_on_both_sides_of_each_integer_limit(spark):
+    ends = [limit + step for limit in (2**15, -(2**15), 2**31, -(2**31)) for step in (-1, 0, 1)]
+    lines = [[(0, 0), (end // 2, 1), (end, 2)] for end in ends] + [[(0, 0), (1, end // 2), (2, end)] for end in ends]
+    arcs = table(spark, "boundary_arcs", [arc(number, *line, scale=0.1) for number, line in enumerate(lines)])
+    shapes = table(spark, "boundary_shapes", [shape("a", str([[number] for number in range(len(lines))]))])
+    rings = boundaries.decode_rings(shapes, arcs).orderBy("ring_no").collect()
+    for ring, line in zip(rings, lines, strict=True):
+        assert list(zip(ring.lon, ring.lat)) == [(x * 0.1, y * 0.1) for x, y in line]
+
+
+def test_null_keys_and_empty_or_repeated_arcs(spark):
+    arcs = table(spark, "boundary_arcs", [arc(2), *SQUARE, SQUARE[1]]).coalesce(1)
+    shapes = [shape(None, "[[0]]"), shape("empty", "[[2]]"), shape("twice", "[[1]]"), shape("lost", "[[0]]", mesh=None)]
+    rings = boundaries.decode_rings(table(spark, "boundary_shapes", shapes), arcs)
+    assert dict(rings.select("cod_ibge", "lon").collect()) == {None: [0, 2, 2], "empty": [], "twice": [0, 0, 2] * 2}
+
+
+def test_no_degrees_are_shuffled_on_the_way_to_rings(spark):
+    shapes, arcs = table(spark, "boundary_shapes", [shape("a", "[[0,-2]]")]), table(spark, "boundary_arcs", SQUARE)
+    shuffled = shuffled_schemas(boundaries.decode_rings(shapes, arcs))
+    assert len(shuffled) == 3
+    assert not any("array<double>" in schema for schema in shuffled)
+
+
 def test_a_shape_is_decoded_whole_or_reported(spark, warehouse, tmp_path):
     unreadable = [None, "", "[[0", "[[0]] x", "[0]", "[[[0]]]", "[[0.5]]", "[[null]]", '[["0"]]', "[[00]]"]
     shapes = [shape(f"bad {text}", text) for text in unreadable]

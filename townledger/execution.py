Shuffle grid points, not degrees, in state_map_layer

Symptom: state_map_layer wrote and read 160 MB of shuffle for 0.10 GB of input.
Evidence: 97 MB were arcs, turned into doubles that hardly compress and then shuffled twice, to their uses and to their shapes.
Fix: Keep each arc's points in the narrowest integer type that holds them, and turn them into degrees after the last shuffle. That shuffle keeps its partitions, so tasks do not grow.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 860 -> 973 s, shuffle 3.35 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.94 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2812 -> 3008 s, shuffle 20.86 -> 10.73 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 5.50 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 801 -> 934 s, shuffle 3.36 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.90 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -62,6 +62,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting for all that the session runs during the block, and then put it back."""

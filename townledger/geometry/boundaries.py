@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from townledger import schemas
-from townledger.execution import materialize, new_run_folder
+from townledger.execution import materialize, new_run_folder, shuffle_partitions
 from townledger.storage import new_version, read_current
 
 SHAPE = ["mesh_id", "cod_ibge"]
@@ -29,6 +29,9 @@ INSIDE_OUT_AREA = 0.01
 # About the area of a sheet of paper. Less than this is rounding noise, whose sign must not decide a ring's direction.
 _NO_AREA = 1e-15
 
+# An arc's grid points are shuffled in the first of these types that holds them all.
+_GRID_TYPES = ["smallint", "int", "bigint"]
+
 # Features and coordinates are first kept as JSON text, so that a flaw in one does not spoil its whole file.
 _COLLECTION = "struct<type: string, features: array<string>>"
 _FEATURE = "properties map<string, string>, geometry struct<type: string, coordinates: string>"
@@ -83,31 +86,44 @@ def grid_points(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return sums - np.repeat((sums - steps)[:, offsets[:-1]], np.diff(offsets), axis=1), offsets
 
 
-def ring_pieces(shapes: DataFrame, arcs: DataFrame) -> DataFrame:
+def _arcs_on_grid(arcs: DataFrame) -> DataFrame:
+    """Each arc's transform, and its grid points as arrays ``x, y`` in the column of their type; the others are null."""
+
+    @F.arrow_udf("x array<bigint>, y array<bigint>")
+    def decode(lines: pa.Array) -> pa.Array:
+        points, offsets = grid_points(lines)
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, axis) for axis in points], ["x", "y"])
+
+    grid = F.col("grid")
+    reach = F.greatest(*(F.abs(extreme(grid[axis])) for extreme in (F.array_min, F.array_max) for axis in "xy"))
+    narrowest = F.when(reach < 2**15, "smallint").when(reach < 2**31, "int").otherwise("bigint")
+    by_type = [
+        F.when(narrowest == kind, grid.cast(f"struct<x: array<{kind}>, y: array<{kind}>>")).alias(kind)
+        for kind in _GRID_TYPES
+    ]
+    transform = ["scale_x", "scale_y", "translate_x", "translate_y"]
+    return arcs.withColumn("grid", decode("deltas")).select(*ARC, *transform, *by_type)
+
+
+def ring_pieces(shapes: DataFrame, arcs: DataFrame, by_shape: bool = False) -> DataFrame:
     """What each arc adds to each ring, as arrays ``lon`` and ``lat``; both are null if the arc is missing.
 
-    An arc after a ring's first starts where the one before it ended, so it loses its first point.
+    An arc after a ring's first starts where the one before it ended, so it loses its first point. ``by_shape`` also
+    partitions the pieces by shape. Points become degrees only after the last shuffle, since those hardly compress.
     """
 
-    @F.arrow_udf("lon array<double>, lat array<double>")
-    def decode(lines: pa.Array, scale_x: pa.Array, scale_y: pa.Array, shift_x: pa.Array, shift_y: pa.Array) -> pa.Array:
-        points, offsets = grid_points(lines)
-        scales = np.repeat([scale_x.to_numpy(), scale_y.to_numpy()], np.diff(offsets), axis=1)
-        shifts = np.repeat([shift_x.to_numpy(), shift_y.to_numpy()], np.diff(offsets), axis=1)
-        degrees = [pa.ListArray.from_arrays(offsets, axis) for axis in points * scales + shifts]
-        return pa.StructArray.from_arrays(degrees, ["lon", "lat"])
-
-    def oriented(points: Column) -> Column:
+    def degrees(axis: str) -> Column:
+        points = F.coalesce(*(F.col(kind)[axis] for kind in _GRID_TYPES))
         in_ring_order = F.when(F.col("is_reversed"), F.reverse(points)).otherwise(points)
-        return F.slice(in_ring_order, F.when(F.col("position") == 0, 1).otherwise(2), F.array_size(points))
+        added = F.slice(in_ring_order, F.when(F.col("position") == 0, 1).otherwise(2), F.array_size(points))
+        return F.transform(added, lambda point: point * F.col(f"scale_{axis}") + F.col(f"translate_{axis}"))
 
     # Decoded arcs are many times the size of their file, by which Spark would otherwise size a broadcast.
-    decoded = arcs.select(*ARC, decode("deltas", "scale_x", "scale_y", "translate_x", "translate_y").alias("line"))
-    return (
-        arc_uses(shapes)
-        .join(decoded.hint("merge"), ARC, "left")
-        .select(*RING, "position", oriented(F.col("line.lon")).alias("lon"), oriented(F.col("line.lat")).alias("lat"))
-    )
+    pieces = arc_uses(shapes).join(_arcs_on_grid(arcs).hint("merge"), ARC, "left")
+    if by_shape:
+        # Adaptive execution would merge the partitions by their size before the points grow into degrees.
+        pieces = pieces.repartition(shuffle_partitions(pieces.sparkSession), *SHAPE)
+    return pieces.select(*RING, "position", degrees("x").alias("lon"), degrees("y").alias("lat"))
 
 
 def decode_rings(shapes: DataFrame, arcs: DataFrame) -> DataFrame:
@@ -116,8 +132,7 @@ def decode_rings(shapes: DataFrame, arcs: DataFrame) -> DataFrame:
     A ring is gathered from the arcs that a single row of ``shapes`` lists, so it does not grow with the table.
     """
     return (
-        ring_pieces(shapes, arcs)
-        .repartition(*SHAPE)
+        ring_pieces(shapes, arcs, by_shape=True)
         .groupBy(RING)
         .agg(
             F.sort_array(F.collect_list(F.struct("position", "lon", "lat"))).alias("pieces"),
