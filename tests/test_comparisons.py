@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import arc, frame, instalment, job, lookup, place, release_by_hand, residents, shape, write_tables
 from tests.comparing import assert_rows
 from townledger.domain import LINES
+from townledger.execution import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from townledger.geometry import maps
 from townledger.income import findings, panel, rankings
 from townledger.storage import read_current
@@ -244,6 +245,33 @@ def test_each_state_has_its_own_frame_markers_and_legend(spark, two_states, ware
     assert stored.marker_py == pytest.approx(280 + half_height / 5)
 
 
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_LIMIT, 0], ids=["broadcast", "shuffled"])
+def test_close_ups_of_places_that_move_repeat_or_have_no_state(publish, configure, limit):
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    arcs = [arc(cell, (10 * cell, -1), (10 * cell + 10, 1)) for cell in range(3)] + [arc(3, (0, 0), (30, 0))]
+    shapes = [shape(code, f"[[{cell}]]") for cell, code in enumerate(["a", "b", "stateless", "flat"])]
+    tables = publish(
+        town("a", (1, 0, 0, 0), period="202511"),
+        *[town("b", (0, 0, 1, 0), period="202511")] * 3,
+        town("a", (0, 0, 0, 1)),
+        town("b", (0, 1, 0, 0), uf="AC"),
+        town("stateless", (1, 0, 0, 0), uf=None),
+        town("flat", (1, 0, 0, 0), uf="AM"),
+        boundary_arcs=arcs,
+        boundary_shapes=shapes,
+    )
+    assert_rows(
+        maps.state_map_layer(*tables).select("period", "cod_ibge", "uf", "linha", "max_px", "national_px", "line_pct"),
+        [
+            ("202511", "a", "RO", PRIVATE, 350.0, 4 + 892 / 4, 25.0),
+            *[("202511", "b", "RO", PENSION, 696.0, 4 + 892 * 3 / 4, 75.0)] * 3,
+            ("202512", "a", "RO", WELFARE, 696.0, 4 + 892 / 6, 100.0),
+            ("202512", "b", "AC", PUBLIC, 696.0, 450.0, 100.0),
+            ("202512", "flat", "AM", PRIVATE, None, 450.0, 100.0),
+        ],
+    )
+
+
 def test_a_belt_crosses_a_state_border_but_not_a_change_of_line(two_states):
     assert_rows(
         maps.dominant_line_regions(*two_states).drop("period"),

Fit each close-up of state_map_layer in one pass

Symptom: state_map_layer shuffled its outlines three times, and its rings once per period when the legends were too many to broadcast.
Evidence: State frames, country frames and legends were separate aggregates that were joined again, with 17 MB of shuffle and a 19 MB broadcast on 0.10 GB.
Fix: Reduce the shapes to one row per period, mesh and state, and take both frames and the legend from those rows. Rings get their periods in the join with them, so they cross that shuffle at most once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 860 -> 973 s, shuffle 3.35 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.94 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2812 -> 3008 s, shuffle 20.86 -> 10.73 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 5.50 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 801 -> 934 s, shuffle 3.36 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.90 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -102,6 +102,18 @@ def stored_lookup_side(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("merge")
 
 
+def fan_out(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Repeat wide ``rows`` for each of their matches in a derived ``lookup``, which is measured as in ``lookup_side``.
+
+    A shuffle gets twice the usual tasks, since each sorts its rows for the join and their repeats for the next step.
+    Adaptive execution would size the tasks by the rows alone.
+    """
+    stored = materialize(lookup)
+    if _fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), keys)
+    return rows.repartition(2 * shuffle_partitions(rows.sparkSession), *keys).join(stored.hint("merge"), keys)
+
+
 def screen_by_key(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Spare wide ``rows`` the shuffle of a join in which few of them find their ``key`` in ``lookup``.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from townledger import schemas
 from townledger.columns import MONEY
-from townledger.domain import EVERYWHERE
-from townledger.execution import lookup_side, materialize, new_run_folder
+from townledger.domain import EVERYWHERE, LINES
+from townledger.execution import fan_out, lookup_side, materialize, new_run_folder
 from townledger.geometry.boundaries import (
     ARC,
     SHAPE,
@@ -30,11 +30,11 @@ STATE_FRAME = (700, 560)
 FRAME_MARGIN = 4
 
 
-def fit_frames(shapes: DataFrame) -> DataFrame:
+def fit_frames(shapes: DataFrame, *summed: str) -> DataFrame:
     """The scale and offsets that centre each mesh, and each state within it, in its frame.
 
     ``shapes`` has the projected bounds and the ``uf`` of what is drawn in each ``period``. An area without width or
-    height cannot be fitted, and gets nulls.
+    height cannot be fitted, and gets nulls. The columns named in ``summed`` are added up for each area.
     """
     is_country = F.col("area") == EVERYWHERE
     width = F.when(is_country, COUNTRY_FRAME[0]).otherwise(STATE_FRAME[0])
@@ -50,6 +50,7 @@ def fit_frames(shapes: DataFrame) -> DataFrame:
             F.min(min_y).alias("min_y"),
             F.max(max_x).alias("max_x"),
             F.max(max_y).alias("max_y"),
+            *(F.sum(name).alias(name) for name in summed),
         )
         .withColumn("frame_scale", F.when((max_x > min_x) & (max_y > min_y), tightest))
         .withColumn("offset_x", width / 2 - F.col("frame_scale") * (min_x + max_x) / 2)
@@ -150,6 +151,29 @@ def dominant_line_map(spark: SparkSession, data_dir: str, warehouse: str | None
     return read_current(spark, table).drop("rings")
 
 
+def fit_close_ups(shapes: DataFrame) -> DataFrame:
+    """One row per period, mesh and state: its ``frame``, the ``country``'s, and a count of its places for each line.
+
+    Shapes are first reduced to their states, so only a row per state is gathered for a mesh, however large it is.
+    """
+    lines, mesh = [line.key for line in LINES], ["period", "mesh_id"]
+    states = shapes.groupBy(*mesh, "uf").agg(
+        F.min("min_x").alias("min_x"),
+        F.min("min_y").alias("min_y"),
+        F.max("max_x").alias("max_x"),
+        F.max("max_y").alias("max_y"),
+        *(F.count_if(F.col("linha") == line).alias(line) for line in lines),
+    )
+    is_country = F.col("area") == EVERYWHERE
+    return (
+        fit_frames(states.repartition(*mesh), *lines)
+        .withColumn("frame", F.struct("frame_scale", "offset_x", "offset_y"))
+        .withColumn("country", F.max(F.when(is_country, F.col("frame"))).over(Window.partitionBy(*mesh)))
+        .where(~is_country)
+        .select(*mesh, F.col("area").alias("uf"), "frame", "country", *lines)
+    )
+
+
 def state_map_layer(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish every state's close-up: rings fitted to the state's frame, dominant lines, markers and legend shares.
 
@@ -160,22 +184,16 @@ def state_map_layer(spark: SparkSession, data_dir: str, warehouse: str | None =
     panel = materialize(income_panel(spark, data_dir, warehouse))
     places = dominant_lines(panel).select("period", "cod_ibge", "uf", "linha")
 
-    drawn = materialize(project_shapes(decode_rings(shapes, arcs))).join(lookup_side(places), "cod_ibge")
-    outlines = materialize(drawn.drop("rings"))
-
-    # Frames and legends are worked out on the narrow rows, so that the rings themselves need not be shuffled again.
-    close_up = ["period", "mesh_id", "uf"]
-    frames = fit_frames(outlines).withColumn("frame", F.struct("frame_scale", "offset_x", "offset_y"))
-    states = frames.where(F.col("area") != EVERYWHERE).select("period", "mesh_id", F.col("area").alias("uf"), "frame")
-    country = frames.where(F.col("area") == EVERYWHERE).select("period", "mesh_id", F.col("frame").alias("country"))
-    legends = (
-        outlines.groupBy(*close_up, "linha")
-        .count()
-        .withColumn("line_pct", 100 * F.col("count") / F.sum("count").over(Window.partitionBy(*close_up)))
-        .join(states, close_up)
-        .join(country, ["period", "mesh_id"])
-    )
-    layer = in_pixels(drawn.join(lookup_side(legends), [*close_up, "linha"])).select(
+    # A shape gets its periods from the close-ups. If those are too many to broadcast, its rings are shuffled only once.
+    histories = places.groupBy("cod_ibge", "uf").agg(F.collect_list(F.struct("period", "linha")).alias("history"))
+    projected = materialize(project_shapes(decode_rings(shapes, arcs))).join(lookup_side(histories), "cod_ibge")
+    close_ups = fit_close_ups(projected.select("*", F.inline("history")))
+    in_period = F.filter("history", lambda entry: entry["period"] == F.col("period"))
+    drawn = fan_out(projected, close_ups, ["mesh_id", "uf"]).withColumn("linha", F.explode(in_period["linha"]))
+
+    n_alike = F.coalesce(*(F.when(F.col("linha") == line.key, F.col(line.key)) for line in LINES))
+    n_places = sum(F.col(line.key) for line in LINES)
+    layer = in_pixels(drawn).select(
         "period",
         *SHAPE,
         "uf",
@@ -188,7 +206,7 @@ def state_map_layer(spark: SparkSession, data_dir: str, warehouse: str | None =
         pixel(F.col("marker.y"), "y").alias("marker_py"),
         pixel(F.col("marker.x"), "x", frame="country").alias("national_px"),
         pixel(F.col("marker.y"), "y", frame="country").alias("national_py"),
-        "line_pct",
+        (100 * n_alike / n_places).alias("line_pct"),
         "rings",
     )
 
