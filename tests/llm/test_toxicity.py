@@ -47,6 +47,15 @@ def bucket_counts(text):
     return counts
 
 
+def test_a_task_sends_all_its_counts_in_few_rows():
+    texts = ["".join(random.Random(1).choices(string.ascii_lowercase, k=10_000))] * 2 + [None, ""]
+    [sent] = toxicity._count_texts_per_gram([pa.record_batch({"text": texts, "label": [1, 1, 0, 0]})])
+    assert sent.num_rows < len(bucket_counts(texts[0])) / 10
+    counts = zip(*(sent[name].flatten().to_pylist() for name in ("bucket", "clean", "toxic")))
+    assert list(counts) == [(bucket, 0, 2) for bucket in sorted(bucket_counts(texts[0]))]
+    assert [batch.num_rows for batch in toxicity._count_texts_per_gram([])] == [0]
+
+
 def test_ratios_and_scores_match_plain_python(spark):
     rows = [*map(labelled_text, range(30)), labelled_text(0), ("", 0), *[("É", 1)] * 2100]
     clean, toxic = (Counter(key for text, own in rows if own == kind for key in bucket_counts(text)) for kind in (0, 1))

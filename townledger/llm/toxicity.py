@@ -34,6 +34,9 @@ _SLICE_CHARS = 128 * 1024
 # A text's number in its slice and a bucket share 32 bits.
 _SLICE_TEXTS = 1 << 32 - HASH_BITS
 
+# A task sends its counts in one row for each range of this many buckets.
+_RANGE_BUCKETS = 1024
+
 # A ratio counts half when its counts fit it this much better, in log-likelihood, than they fit no difference at all.
 _HALF_TRUST = 3
 
@@ -94,22 +97,30 @@ def _features(batches: Iterator[pa.Array]) -> Iterator[Features]:
 
 
 def _count_texts_per_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's clean and toxic texts each bucket occurs."""
+    """In how many of a task's clean and toxic texts each bucket occurs, as lists for each ``range`` of buckets."""
     counts = np.zeros((2, N_BUCKETS), np.int64)
     for batch in batches:
         for label in (0, 1):
             for features in _features([batch["text"].filter(pc.equal(batch["label"], label))]):
                 np.add.at(counts[label], features.buckets, 1)
     seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+    ranges, starts = np.unique(seen // _RANGE_BUCKETS, return_index=True)
+    columns = seen.astype(np.int32), *counts[:, seen]
+    lists = [pa.ListArray.from_arrays(np.append(starts, len(seen)), column) for column in columns]
+    yield pa.record_batch([ranges, *lists], ["range", "bucket", "clean", "toxic"])
 
 
 def log_count_ratios(labelled: DataFrame) -> np.ndarray:
     """For each bucket, the log of how much likelier it is in a toxic text, shrunk as far as it may be chance."""
+    # A task reports each bucket once, so there is nothing to add up before the shuffle.
+    schema = "range bigint, bucket array<int>, clean array<bigint>, toxic array<bigint>"
     counts = materialize(
-        labelled.mapInArrow(_count_texts_per_gram, "bucket bigint, clean bigint, toxic bigint")
-        .groupBy("bucket")
+        labelled.mapInArrow(_count_texts_per_gram, schema)
+        .repartition("range")
+        .select("range", F.inline(F.arrays_zip("bucket", "clean", "toxic")))
+        .groupBy("range", "bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .drop("range")
     )
     ratios = np.zeros(N_BUCKETS, np.float32)
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
